@@ -1,0 +1,17 @@
+"""Submitting independent Spark actions at the same time."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def for_each[T](spark: SparkSession, names: Iterable[str], action: Callable[[str], T]) -> dict[str, T]:
+    """Run ``action`` for every name side by side, so that a small table leaves no executors idle.
+
+    All actions run to their end; then the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        pending = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+    return {name: future.result() for name, future in pending.items()}

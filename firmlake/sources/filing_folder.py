@@ -1,0 +1,28 @@
+"""A tree of small filing files, read as one row per file."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmlake.errors import MissingInput
+from firmlake.sources import filesystem
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_filing_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+    """Every file under ``root`` as (``file_path``, ``stored_at``, ``body``).
+
+    ``file_path`` is relative to ``root``, so a filing's is ``{company}/{year}/{reference}.csv``. A
+    file that is not UTF-8 gets a null body. Listing millions of small files is slow: store the
+    result as a table once, or read the folder as a stream, rather than scan it for each job.
+    """
+    if not filesystem.exists(spark, root):
+        raise MissingInput(f"There is no folder of filings at {root}.")
+    reader = spark.readStream if streaming else spark.read
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
+    prefix = filesystem.absolute(spark, root).rstrip("/") + "/"
+    return files.select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.col("modificationTime").alias("stored_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    )
