@@ -52,6 +52,11 @@ def workforce_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.workforce_kpis(load_filings(spark, data_dir))
 
 
+def select_filing(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """The figures of one filing per company: that of ``year`` if given and on file, else the latest."""
+    return kpis.select_filing(filing_kpis(spark, data_dir), year)
+
+
 def financial_history(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Build and store each company's financial history, and return it."""
     lake = Lake.scratch(spark)

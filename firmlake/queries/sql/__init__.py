@@ -1,7 +1,7 @@
 """What the queries return, stated a second time as plain DuckDB SQL that the tests compare them with.
 
 Each file holds one statement over the input tables and is named for what it computes. A statement
-reads another file's result by that name, after listing it in a first line ``-- uses: a, b``.
+reads another file's result by that name, after listing it in a comment ``-- uses: a, b``.
 """
 
 import re
@@ -13,7 +13,7 @@ def statements(*more_folders: Path) -> dict[str, str]:
     """Every statement by name, made self-contained by a ``WITH`` clause of those that it uses."""
     files = [path for folder in (Path(__file__).parent, *more_folders) for path in sorted(folder.glob("*.sql"))]
     texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
-    uses = {name: re.findall(r"\w+", re.match(r"(?:-- uses:(.*))?", text)[1] or "") for name, text in texts.items()}
+    uses = {name: re.findall(r"\w+", " ".join(re.findall("-- uses:(.*)", text))) for name, text in texts.items()}
 
     def needs(name: str) -> dict[str, list[str]]:
         return {name: uses[name]} | {key: used for other in uses[name] for key, used in needs(other).items()}
