@@ -27,14 +27,18 @@ SCHEMAS = {
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    path = f"{data_dir}/{name}.parquet"
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, with the declared schema of the input table ``name``."""
     if not filesystem.exists(spark, path):
         raise MissingInput(f"There is no table at {path}.")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table of a folder."""
+    return read_input(spark, f"{data_dir}/{name}.parquet", name)
+
+
 def load_registry(spark: SparkSession, data_dir: str) -> Registry:
     """The registry snapshot; each of its tables is opened when it is first needed."""
     return Registry(lambda name: load_table(spark, data_dir, name))

@@ -1,16 +1,21 @@
 """Building small inputs and comparing results."""
 
+import csv
 import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from firmlake.sources.datasets import SCHEMAS
+from firmlake.sources.registry_layout import REGISTRY_FILES
+from firmlake.sources.tables import Table
 
 NOW = datetime(2027, 1, 1, 6, tzinfo=UTC)
 
@@ -47,6 +52,16 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def write_extract(folder, tables):
+    """Write registry tables, given as tuples, as the CSV files of an extract in a new folder."""
+    folder.mkdir()
+    for name, layout in REGISTRY_FILES.items():
+        if layout.table in tables:
+            with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+                csv.writer(file, quoting=csv.QUOTE_ALL).writerows([layout.columns, *tables[layout.table]])
+    return str(folder)
+
+
 def body(entries):
     """The text of a filing."""
     return "\n" + "".join(f'"{key}","{value}"\n' for key, value in entries.items())
@@ -115,3 +130,22 @@ def configured(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """A job was stopped on purpose."""
+
+
+@contextmanager
+def stopping_at_write(nth):
+    """Stop whatever runs in the block right after its ``nth`` write to a stored table."""
+    write, numbers = Table._write, count(1)
+
+    def write_then_stop(*arguments):
+        stored = write(*arguments)
+        if next(numbers) == nth:
+            raise Stopped
+        return stored
+
+    with patch.object(Table, "_write", write_then_stop):
+        yield
