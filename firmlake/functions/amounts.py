@@ -8,10 +8,14 @@ from firmlake.functions.text import matches_whole
 MONEY = "decimal(20,2)"
 
 
+def is_amount(text: Column | str) -> Column:
+    """Whether text is a plain number, with at most one decimal point or comma."""
+    return matches_whole(text, "[+-]?[0-9]{1,15}(?:[.,][0-9]+)?")
+
+
 def parse_amount(text: Column | str) -> Column:
-    """A plain number with a decimal point or comma, rounded to cents; null for any other text."""
-    is_number = matches_whole(text, "[+-]?[0-9]{1,15}(?:[.,][0-9]+)?")
-    return F.when(is_number, F.replace(text, F.lit(","), F.lit(".")).try_cast(MONEY))
+    """A plain number rounded to cents, halves away from zero; null for any other text."""
+    return F.when(is_amount(text), F.replace(text, F.lit(","), F.lit(".")).try_cast(MONEY))
 
 
 def ratio(numerator: Column | str, divisor: Column | str, decimals: int) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmlake.functions.text import WHITE_SPACE, empty_to_null, without
+from firmlake.functions.text import WHITE_SPACE, without
 
 
 def bare_number(number: Column | str) -> Column:
@@ -11,11 +11,6 @@ def bare_number(number: Column | str) -> Column:
     return without(number, "." + WHITE_SPACE)
 
 
-def clean_number(number: Column | str) -> Column:
-    """The join key of the registry: the bare number, or null if nothing remains of it."""
-    return empty_to_null(bare_number(number))
-
-
 def dotted_number(number: Column) -> Column:
     """A clean ten-character number as ``XXXX.XXX.XXX``; other lengths are left alone."""
     dotted = F.concat_ws(".", number.substr(1, 4), number.substr(5, 3), number.substr(8, 3))
@@ -23,5 +18,6 @@ def dotted_number(number: Column) -> Column:
 
 
 def leading_number(text: Column | str) -> Column:
-    """The company number that a text starts with, dotted or not, as a clean number."""
-    return clean_number(F.regexp_extract(text, r"\A([0-9]{10}|[0-9]{4}\.[0-9]{3}\.[0-9]{3})(?![0-9])", 1))
+    """The company number that a text starts with, dotted or not, without its dots; else null."""
+    number = F.regexp_substr(text, F.lit(r"\A(?:[0-9]{10}|[0-9]{4}\.[0-9]{3}\.[0-9]{3})(?![0-9])"))
+    return without(number, ".")

@@ -22,6 +22,7 @@ def computed_once(value: Column) -> Column:
     """The same value, for use as a column of its own that later filters cannot duplicate.
 
     Spark moves a filter below a projection by copying the projected expression into it, once for
-    each mention. That would parse a body many times over. The output of a generator is never copied.
+    each mention, and every join adds such filters. A body would be parsed, or a number cleaned, many
+    times over. The output of a generator is never copied.
     """
     return F.explode(F.array(value))

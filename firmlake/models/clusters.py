@@ -1,9 +1,10 @@
 """Grouping companies by the shape of their balance sheet."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.concurrency import for_each
 from firmlake.functions.amounts import clamp
 from firmlake.models.features import feature_array, feature_vector, share_of_assets
 from firmlake.operators.kpis import select_filing
@@ -30,7 +31,11 @@ def financial_peer_clusters(solvency: DataFrame, k: int = 5, starts: int = 3) ->
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
     vectors = points.select("*", feature_array(map(F.col, COORDINATES))).select(*points.columns, feature_vector())
-    fits = [KMeans(k=k, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster_id").fit(vectors) for seed in range(starts)]
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster_id").fit(vectors)
+
+    fits = for_each(solvency.sparkSession, range(starts), fit).values()
     members = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
     # There are ``k`` means, whatever the number of companies.
     means = F.broadcast(members.groupBy("cluster_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in COORDINATES]))

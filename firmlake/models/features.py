@@ -2,14 +2,15 @@
 
 from collections.abc import Iterable
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmlake.functions.amounts import quotient
 
+WEIGHT_DECIMALS = 6
+
 
 def share_of_assets(measure: Column | str) -> Column:
     """A measure over ``total_assets``, which makes companies of any size comparable."""
@@ -27,7 +28,10 @@ def feature_vector() -> Column:
     return array_to_vector(F.col("inputs")).alias("features")
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """A fitted model's weighted sum of ``inputs``, as an expression that Spark compiles with the rest."""
-    weights = enumerate(model.coefficients.toArray().tolist())
-    return sum((F.col("inputs")[place] * weight for place, weight in weights), F.lit(model.intercept))
+def linear_score(model: LinearRegressionModel | GeneralizedLinearRegressionModel) -> Column:
+    """A fitted model's weighted sum of ``inputs``, as an expression that Spark compiles with the rest.
+
+    The last digits of a weight depend on the order in which tasks finished, so they are left out.
+    """
+    intercept, *weights = (round(float(weight), WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients))
+    return sum((F.col("inputs")[place] * weight for place, weight in enumerate(weights)), F.lit(intercept))

@@ -1,6 +1,6 @@
 """Scoring the risk that a company's next year ends in a loss."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +45,8 @@ def _probability(train: DataFrame) -> Column:
     loss_share = labelled.agg(F.avg("label")).first()[0]
     if loss_share in (None, 0.0, 1.0):
         return F.lit(loss_share).cast("double")
-    model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5).fit(labelled)
+    # With this few inputs, reweighted least squares needs far fewer passes than gradient descent.
+    model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-3).fit(labelled)
     return 1 / (1 + F.exp(-linear_score(model)))
 
 

@@ -51,7 +51,7 @@ def split_activities(registry: Registry, n_other: int = 3) -> DataFrame:
     is_main = F.col("classification") == MAIN
     item = F.struct("nace_code", "nace_version", F.coalesce(empty_to_null("nace_label"), "nace_code").alias("label"))
     lists = (
-        by_company(distinct_activities(registry.activities, registry.labels))
+        by_company(distinct_activities(registry.of_companies.activities, registry.labels))
         .groupBy(COMPANY)
         .agg(
             ordered_list(item, "line_no", where=is_main).alias("main"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.addresses import compact_line, postal_line
 from firmlake.functions.text import NOT_AVAILABLE, or_else
 from firmlake.operators.cleaning import drop_blank_keys, prefer_language
-from firmlake.operators.picks import first_per_key, last_per_key, preference
+from firmlake.operators.picks import best_row, first_per_key, last_per_key, preference
 from firmlake.operators.registry import COMPANY, ENTITY, by_company
 
 # Registry codes for kinds of name, name languages, the registered office and the main activity.
@@ -76,7 +76,7 @@ def registered_address(addresses: DataFrame, types: Sequence[str] = (REGISTERED_
 def best_address(addresses: DataFrame) -> DataFrame:
     """An entity's first registered office or, failing that, its first address of any type."""
     rank = preference(F.col("type_of_address"), REGISTERED_OFFICE)
-    return first_per_key(drop_blank_keys(addresses, ENTITY), [ENTITY], rank, "line_no").drop("line_no")
+    return best_row(drop_blank_keys(addresses, ENTITY), [ENTITY], rank, "line_no").drop("line_no")
 
 
 def address_lines(addresses: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from firmlake.functions.identifiers import bare_number
 from firmlake.operators.filings import (
     METADATA_KEYS,
     account_column,
-    account_entries,
+    has_account,
     is_filing_path,
     locate_filings,
     with_entries,
     with_filing_key,
     with_final_entries,
 )
-from firmlake.operators.registry import COMPANY, ENTITY, Registry
+from firmlake.operators.registry import COMPANY, COMPANY_TABLES, ENTITY, ENTITY_TABLES, Registry
 from firmlake.operators.reports import stack
 
 # Published totals are rounded, so they may miss their parts by this much.
@@ -48,8 +48,8 @@ def registry_integrity_audit(registry: Registry) -> DataFrame:
     entities = companies.union(registry.establishments.select("establishment_number"))
     links = {
         "enterprises": (COMPANY, None),
-        **dict.fromkeys(("establishments", "branches"), (COMPANY, companies)),
-        **dict.fromkeys(("denominations", "addresses", "activities", "contacts"), (ENTITY, entities)),
+        **dict.fromkeys(COMPANY_TABLES, (COMPANY, companies)),
+        **dict.fromkeys(ENTITY_TABLES, (ENTITY, entities)),
     }
     return stack("table_name", {name: _audit(registry.table(name), *link) for name, link in links.items()})
 
@@ -62,8 +62,8 @@ def validate_filings(files: DataFrame) -> DataFrame:
     checks = {
         "broken_line": F.col("line_count") > F.col("entry_count"),
         "repeated_key": F.col("entry_count") > F.size("final_entries"),
-        "text_amount": F.size(account_entries(with_amount=False)) > 0,
-        "no_amounts": F.size(account_entries()) == 0,
+        "text_amount": has_account(with_amount=False),
+        "no_amounts": ~has_account(with_amount=True),
         "wrong_number": bare_number("stated_number") != F.col(COMPANY),
         "wrong_year": ~F.col("period_end").startswith(F.lpad(F.col("fiscal_year").cast("string"), 4, "0")),
         "unbalanced": F.abs(assets - liabilities) > TOLERANCE,
@@ -82,7 +82,7 @@ def filing_coverage(companies: DataFrame, files: DataFrame, missing: DataFrame,
     """For each company and year, whether its accounts are held, can be fetched, or do not exist."""
     keys = [COMPANY, "fiscal_year"]
     stored = with_final_entries(locate_filings(files)).select(
-        *keys, (F.col("entry_count") > 0).alias("readable"), (F.size(account_entries()) > 0).alias("has_figures")
+        *keys, (F.col("entry_count") > 0).alias("readable"), has_account(with_amount=True).alias("has_figures")
     )
     # Missing filings join the stored ones as rows of nulls, so that one shuffle counts both.
     known = stored.unionByName(missing.select(*keys), allowMissingColumns=True).where(F.col("fiscal_year").isin(*years))

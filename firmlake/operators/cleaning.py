@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.dates import calendar_day, iso_date_text
-from firmlake.functions.identifiers import clean_number, dotted_number
+from firmlake.functions.identifiers import bare_number, dotted_number
+from firmlake.functions.lists import computed_once
+from firmlake.functions.text import empty_to_null
 
 NUMBER_COLUMNS = ("enterprise_number", "entity_number", "establishment_number")
 LAYERS = ("bronze", "silver", "gold")
@@ -20,7 +22,9 @@ def number_columns(df: DataFrame) -> list[str]:
 
 def normalize_ids(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn registry numbers into join keys: no dots or white space, and null if blank."""
-    return df.withColumns({column: clean_number(column) for column in columns or number_columns(df)})
+    for column in columns or number_columns(df):
+        df = df.withColumn(column, computed_once(bare_number(column))).withColumn(column, empty_to_null(column))
+    return df
 
 
 def drop_blank_keys(df: DataFrame, key: str) -> DataFrame:

@@ -46,7 +46,8 @@ def assemble(roots: DataFrame, *lists: DataFrame) -> DataFrame:
 
 def nest_enterprises(registry: Registry) -> DataFrame:
     """One raw document per company, with all its names, addresses, activities and contacts."""
-    return assemble(document_roots(registry), *[child_list(registry.table(name), name) for name in CHILD_LISTS])
+    lists = [child_list(registry.of_companies.table(name), name) for name in CHILD_LISTS]
+    return assemble(document_roots(registry), *lists)
 
 
 def rank_names(names: Column | str) -> Column:
@@ -82,7 +83,7 @@ def clean_documents(raw: DataFrame, labels: DataFrame) -> DataFrame:
 
 def enterprise_documents(registry: Registry) -> DataFrame:
     """:func:`clean_documents` straight from the tables, without first nesting repeated activities."""
-    return _clean(nest_enterprises(registry), registry.activities, registry.labels)
+    return _clean(nest_enterprises(registry), registry.of_companies.activities, registry.labels)
 
 
 def enterprise_dossier(documents: DataFrame, history: DataFrame, state: DataFrame) -> DataFrame:

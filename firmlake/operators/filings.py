@@ -4,13 +4,13 @@ The input has one row per file (``file_path``, ``body``). A filing is parsed wit
 of these operators shuffles.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions import entries
-from firmlake.functions.amounts import parse_amount
+from firmlake.functions.amounts import is_amount, parse_amount
 from firmlake.functions.lists import computed_once, or_empty
 from firmlake.functions.text import matches_whole
 from firmlake.operators.registry import COMPANY
@@ -88,39 +88,45 @@ def with_entries(files: DataFrame, texts: Mapping[str, str], accounts: Iterable[
 
 
 def with_final_entries(files: DataFrame) -> DataFrame:
-    """Add ``final_entries``, the last (``entry_key``, ``amount``) of every key, in key order.
+    """Add ``final_entries``: every ``key`` with the last ``line`` that has it, in key order.
 
     ``entry_count`` and ``line_count`` tell how many entries and non-empty lines the body has.
     """
-    lines = F.col("_lines")
-    by_key = F.transform(
-        F.filter(lines, entries.is_entry),
-        lambda line, place: F.struct(entries.entry_key(line).alias("key"), place, line.alias("line")),
-    )
-    finals = F.transform(
-        F.filter("_by_key", lambda entry, place: ~entry["key"].eqNullSafe(F.get("_by_key", place + 1)["key"])),
-        lambda entry: F.struct(entry["key"].alias("entry_key"), entries.entry_value(entry["line"]).alias("text")),
-    )
-    parsed = F.transform(finals, lambda entry: entry.withField("amount", parse_amount(entry["text"])).dropFields("text"))
+
+    def keyed(line: Column, place: Column) -> Column:
+        return F.struct(entries.entry_key(line).alias("key"), place.alias("place"), line.alias("line"))
+
+    def is_last_of_its_key(entry: Column, place: Column) -> Column:
+        return ~entry["key"].eqNullSafe(F.get("_by_key", place + 1)["key"])
+
+    by_key = F.sort_array(F.transform(F.filter("_lines", entries.is_entry), keyed))
     return (
         files.withColumn("_lines", F.array_remove(or_empty(entries.body_lines("body")), ""))
-        .withColumn("_by_key", computed_once(F.sort_array(by_key)))
-        .withColumn("final_entries", computed_once(parsed))
-        .withColumns({"entry_count": F.size("_by_key"), "line_count": F.size(lines)})
+        .withColumn("_by_key", computed_once(by_key))
+        .withColumn("final_entries", F.filter("_by_key", is_last_of_its_key))
+        .withColumns({"entry_count": F.size("_by_key"), "line_count": F.size("_lines")})
         .drop("_lines", "_by_key")
     )
 
 
-def account_entries(with_amount: bool = True) -> Column:
-    """The ``final_entries`` whose key is an account code and that have, or else lack, an amount."""
-    return F.filter(
-        "final_entries",
-        lambda entry: entry["entry_key"].substr(1, 1).between("0", "9") & (entry["amount"].isNotNull() == with_amount),
-    )
+def _final_accounts() -> Column:
+    return F.filter("final_entries", lambda entry: entry["key"].substr(1, 1).between("0", "9"))
+
+
+def has_account(with_amount: bool) -> Column:
+    """Whether ``final_entries`` has an account code with an amount, or else one with other text."""
+    return F.exists(_final_accounts(), lambda entry: is_amount(entries.entry_value(entry["line"])) == with_amount)
 
 
-def pivot_filings(files: DataFrame, accounts: Iterable[str] = ("70", "9904", "10/15", "20/58")) -> DataFrame:
+def pivot_filings(files: DataFrame, accounts: Sequence[str] = ("70", "9904", "10/15", "20/58")) -> DataFrame:
     """One row per readable filing: its description, the chosen accounts, and all its ``amounts``."""
-    accounts = list(accounts)
     wide = with_final_entries(with_entries(readable_filings(files), METADATA_KEYS, accounts))
-    return wide.select(*FILING_KEY, *METADATA_KEYS, *map(account_column, accounts), account_entries().alias("amounts"))
+    parsed = F.zip_with(
+        "_accounts.key",
+        F.transform("_accounts.line", entries.entry_value),
+        lambda key, text: F.struct(key.alias("entry_key"), parse_amount(text).alias("amount")),
+    )
+    return wide.withColumn("_accounts", _final_accounts()).select(
+        *(*FILING_KEY, *METADATA_KEYS, *map(account_column, accounts)),
+        F.filter(parsed, lambda entry: entry["amount"].isNotNull()).alias("amounts"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.amounts import MONEY, percentage, quotient, ratio
 from firmlake.operators.filings import FILING_KEY, METADATA_KEYS, account_column, readable_filings, with_entries
-from firmlake.operators.picks import first_per_key, preference
+from firmlake.operators.picks import best_row, preference
 from firmlake.operators.registry import COMPANY
 
 # The account code of each measure.
@@ -150,10 +150,10 @@ def workforce_kpis(files: DataFrame) -> DataFrame:
 
 def yearly_filings(figures: DataFrame) -> DataFrame:
     """One filing per company and year: of several, the one with the lowest reference."""
-    return first_per_key(figures, [COMPANY, "fiscal_year"], "reference")
+    return best_row(figures, [COMPANY, "fiscal_year"], "reference")
 
 
 def select_filing(figures: DataFrame, year: int | None = None) -> DataFrame:
     """One filing per company: its first of ``year`` if it has any, else its first of its latest year."""
     wanted = [] if year is None else [preference(F.col("fiscal_year"), year)]
-    return first_per_key(figures, [COMPANY], *wanted, -F.col("fiscal_year"), "reference")
+    return best_row(figures, [COMPANY], *wanted, -F.col("fiscal_year"), "reference")

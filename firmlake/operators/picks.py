@@ -32,6 +32,11 @@ def last_per_key(df: DataFrame, keys: Sequence[str], *order: Column | str) -> Da
     return _pick(df, keys, F.max_by, order)
 
 
+def best_row(df: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Like :func:`first_per_key`, but cheaper for wide rows in an order of several columns."""
+    return top_n_per_key(df, keys, 1, *order).drop("position")
+
+
 def top_k(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first ``k`` rows in ``order``, led by their ``position`` from 1."""
     return df.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")

@@ -15,6 +15,9 @@ from firmlake.sources.scratch import materialize
 HOT_GROUP_SETTING = "spark.firmlake.hotGroupRows"
 HOT_GROUP_ROWS = 50_000
 
+# With more hot groups than this, they are not singled out: every group is sliced.
+MOST_HOT_GROUPS = 1000
+
 # An aggregate, and how to combine two of its results when either can be null.
 Fold = tuple[Callable[[Column], Column], Callable[[Column, Column], Column]]
 SUM: Fold = (F.sum, lambda left, right: F.coalesce(left + right, left, right))
@@ -36,13 +39,15 @@ def with_running(
     least as many rows for every key.
     """
     limit = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    sizes = (df if sized_by is None else sized_by).groupBy(*keys).count().dropna()
-    hot = sizes.where(F.col("count") > limit).select(*keys)
-    if hot.isEmpty():
+    # Both ways are exact, so it does no harm if an ordinary key shares its hash with a hot one.
+    group = F.xxhash64(*keys)
+    sizes = (df if sized_by is None else sized_by).dropna(subset=list(keys)).groupBy(group.alias("group")).count()
+    hot = [row.group for row in sizes.where(F.col("count") > limit).take(MOST_HOT_GROUPS + 1)]
+    if not hot:
         return _windowed(df, keys, order, measures, fold)
-    hot = materialize(hot, "hot-groups")
-    ordinary = _windowed(df.join(hot, list(keys), "left_anti"), keys, order, measures, fold)
-    return ordinary.unionByName(_sliced(df.join(hot, list(keys), "left_semi"), keys, order, measures, fold))
+    is_hot = group.isin(hot) if len(hot) <= MOST_HOT_GROUPS else F.lit(True)
+    ordinary = _windowed(df.where(~is_hot), keys, order, measures, fold)
+    return ordinary.unionByName(_sliced(df.where(is_hot), keys, order, measures, fold))
 
 
 def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence, measures: Mapping, fold: Fold) -> DataFrame:

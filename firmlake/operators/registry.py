@@ -13,6 +13,11 @@ from firmlake.operators.picks import first_per_key
 COMPANY = "enterprise_number"
 ENTITY = "entity_number"
 
+# The tables whose rows belong to a company, and those whose rows belong to any entity.
+COMPANY_TABLES = ("establishments", "branches")
+ENTITY_TABLES = ("denominations", "addresses", "activities", "contacts")
+REGISTRY_TABLES = ("enterprises", *COMPANY_TABLES, *ENTITY_TABLES, "code_labels")
+
 # Extracts spell the language of a code label in either of two ways.
 FRENCH_LABELS = ("FR", "1")
 DUTCH_LABELS = ("NL", "2")
@@ -61,6 +66,11 @@ class Registry:
         """The ``code_labels`` rows in the chosen language."""
         return self.table("code_labels").where(F.col("lang").isin(*self.label_language))
 
+    @cached_property
+    def of_companies(self) -> "Registry":
+        """The registry without the rows of establishments and of unknown numbers, however many those are."""
+        return self.only(self.companies)
+
     def only(self, companies: DataFrame) -> "Registry":
         """The part of the registry that is filed under the numbers of ``companies``."""
 

@@ -43,7 +43,8 @@ def current_responses(payloads: DataFrame, source: str) -> DataFrame:
 
 def good_responses(payloads: DataFrame, source: str) -> DataFrame:
     """The current responses that are good. An older success never stands in for a newer failure."""
-    return current_responses(payloads, source).where(is_good())
+    # Judged before the shuffle, so that bodies travel only if the caller reads them.
+    return current_responses(payloads.withColumn("_good", is_good()), source).where("_good").drop("_good")
 
 
 def with_json(responses: DataFrame) -> DataFrame:

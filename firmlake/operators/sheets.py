@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from firmlake.functions.lists import or_empty, ordered_list
+from firmlake.functions.lists import ordered_list
 from firmlake.functions.text import NOT_AVAILABLE, or_else
 from firmlake.operators.activities import described_activities
 from firmlake.operators.attributes import DUTCH, FRENCH, address_lines, main_activity, name_in_language
@@ -28,8 +28,8 @@ def _with_address_line(companies: DataFrame, registry: Registry) -> DataFrame:
     return companies.join(by_company(_address_line(registry)), COMPANY, "left").fillna({"address_line": NOT_AVAILABLE})
 
 
-def _per_company(rows: DataFrame):
-    return drop_blank_keys(by_company(rows), COMPANY).groupBy(COMPANY)
+def _per_company(rows: DataFrame) -> GroupedData:
+    return by_company(rows).groupBy(COMPANY)
 
 
 def _contact_lists(contacts: DataFrame, types: Mapping[str, str] = CONTACT_LISTS) -> DataFrame:
@@ -70,30 +70,28 @@ def general_info(registry: Registry) -> DataFrame:
 
 def contact_sheet(registry: Registry) -> DataFrame:
     """All of each company's phones, faxes, emails and sites as running text, with its address."""
-    sheet = _with_address_line(registry.companies, registry).join(_contact_lists(registry.contacts), COMPANY, "left")
-    texts = [
-        F.when(F.size(or_empty(name)) > 0, F.array_join(name, ", ")).otherwise(DASH).alias(name)
-        for name in CONTACT_LISTS
-    ]
+    sheet = assemble(_with_address_line(registry.companies, registry), _contact_lists(registry.of_companies.contacts))
+    texts = [F.when(F.size(name) > 0, F.array_join(name, ", ")).otherwise(DASH).alias(name) for name in CONTACT_LISTS]
     return sheet.select(COMPANY, *texts, "address_line")
 
 
 def entity_sheet(registry: Registry) -> DataFrame:
     """Everything that the registry holds on each company, on one row."""
-    names = _per_company(registry.denominations).agg(
+    own = registry.of_companies
+    names = _per_company(own.denominations).agg(
         ordered_list(F.struct(*CHILD_LISTS["denominations"]), "line_no").alias("denominations")
     )
     activity = F.struct("nace_version", "nace_code", "classification_label", "group_label")
-    activities = _per_company(described_activities(registry.activities, registry.labels)).agg(
+    activities = _per_company(described_activities(own.activities, registry.labels)).agg(
         F.reverse(ordered_list(activity, "nace_version", -F.col("line_no"))).alias("activities")
     )
-    sites = _per_company(registry.establishments).agg(
+    sites = _per_company(own.establishments).agg(
         ordered_list(F.col("establishment_number"), "line_no").alias("establishment_numbers")
     )
     roots = _with_address_line(legal_info(registry), registry)
-    sheet = assemble(roots, names, activities, _contact_lists(registry.contacts), sites)
+    sheet = assemble(roots, names, activities, _contact_lists(own.contacts), sites)
 
-    def first_name_in(language: str):
+    def first_name_in(language: str) -> Column:
         named = F.filter("denominations", lambda name: (name["lang"] == language) & name["denomination"].isNotNull())
         return F.get(named, 0)["denomination"]
 

@@ -101,20 +101,18 @@ def similar_company_names(companies: DataFrame, threshold: Decimal = THRESHOLD,
     """
     named = _named_companies(companies)
     bearers = named.groupBy("name_id").agg(F.count("*").alias("bearers"))
-    tiles = bearers.select("name_id", F.ceil(F.col("bearers") / tile_size).alias("tiles"))
-    members = attach(named.drop("pieces"), tiles, ["name_id"]).select(
-        "name_id", F.pmod(F.xxhash64(COMPANY), "tiles").alias("tile"), COMPANY, "zipcode"
-    )
     repeated = bearers.where("bearers > 1").select("name_id", "name_id", F.lit(1.0))
-    pairs = _similar_names(named, threshold).union(repeated)
-    for side in "ab":
-        pairs = attach(pairs, tiles.toDF(f"name_{side}", "tiles"), [f"name_{side}"])
-        pairs = pairs.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
-    for side in "ab":
-        tile = [f"name_{side}", f"tile_{side}"]
-        # A fixed number of tasks: these rows are few, but each becomes a whole tile of pairs.
-        spread = pairs.drop("zipcode").repartition(_task_count(pairs), "name_a", "name_b", "tile_a", "tile_b")
-        pairs = spread.join(members.toDF(*tile, f"company_{side}", "zipcode"), tile)
+    name_pairs = _similar_names(named, threshold).union(repeated)
+
+    tiles = bearers.select(F.col("name_id").alias("name_b"), F.ceil(F.col("bearers") / tile_size).alias("tiles"))
+    side_a = named.select("name_id", COMPANY, "zipcode").toDF("name_a", "company_a", "zipcode")
+    side_a = side_a.join(attach(name_pairs, tiles, ["name_b"]), "name_a")
+    side_a = side_a.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    side_b = attach(named.select("name_id", COMPANY).toDF("name_b", "company_b"), tiles, ["name_b"])
+    side_b = side_b.withColumn("tile", F.pmod(F.xxhash64("company_b"), "tiles"))
+    # Each row becomes a whole tile of pairs, so Spark must not merge these partitions for being small.
+    tasks = int(companies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = side_a.repartition(tasks, "name_b", "tile").join(side_b, ["name_b", "tile"])
     once = (F.col("name_a") != F.col("name_b")) | (F.col("company_a") < F.col("company_b"))
     return pairs.where(once).select(
         F.least("company_a", "company_b").alias("number_a"),
@@ -124,10 +122,6 @@ def similar_company_names(companies: DataFrame, threshold: Decimal = THRESHOLD,
     )
 
 
-def _task_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def similar_name_groups(companies: DataFrame, threshold: Decimal = THRESHOLD) -> DataFrame:
     """The companies that similar names connect, directly or not, in groups named by their lowest number."""
     named = _named_companies(companies)

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.lists import ordered_list
+from firmlake.operators.cleaning import drop_blank_keys
 from firmlake.operators.cohorts import ACTIVE
 from firmlake.operators.picks import top_k
+from firmlake.operators.ranking import with_position
 from firmlake.operators.registry import COMPANY, ENTITY, by_company
 from firmlake.operators.reports import stack
 
 CAPITAL_POSTCODES = tuple(str(postcode) for postcode in range(1000, 1211))
 SECTOR_LABEL_LENGTH = 50
+LOCATION = ("establishment_number", "zipcode", "municipality", "street")
 
 
 def with_child_counts(companies: DataFrame, establishments: DataFrame, activities: DataFrame) -> DataFrame:
@@ -42,11 +45,27 @@ def activity_stats(activities: DataFrame, sector_labels: DataFrame) -> DataFrame
 
 
 def establishment_stats(establishments: DataFrame) -> DataFrame:
-    """Per owner in the establishment profile, its number of establishments and all their locations."""
-    location = F.struct("establishment_number", "zipcode", "municipality", "street")
+    """Per owner in the establishment profile, its number of establishments and all their locations.
+
+    An owner's list is one value and has to fit in one task; :func:`establishment_pages` has no such limit.
+    """
     return establishments.groupBy(COMPANY, "parent_name").agg(
         F.count("establishment_number").alias("establishment_count"),
-        ordered_list(location, "line_no").alias("establishments"),
+        ordered_list(F.struct(*LOCATION), "line_no").alias("establishments"),
+    )
+
+
+def establishment_pages(establishments: DataFrame, page_size: int = 100, sized_by: DataFrame | None = None) -> DataFrame:
+    """Every owner's locations in file order, cut into numbered pages so that an owner of any size fits.
+
+    ``sized_by`` can be the bare establishment rows, which are cheaper to count than their profile.
+    """
+    owned = drop_blank_keys(establishments, COMPANY).select(COMPANY, "parent_name", "line_no", *LOCATION)
+    page_no = F.ceil(F.col("position") / page_size).cast("int").alias("page_no")
+    return (
+        with_position(owned, [COMPANY], "line_no", sized_by=sized_by)
+        .groupBy(COMPANY, "parent_name", page_no)
+        .agg(ordered_list(F.struct(*LOCATION), "position").alias("establishments"))
     )
 
 

@@ -29,8 +29,8 @@ def catalog_documents(archive: Table, records: DataFrame, downloads: DataFrame,
     """
     request = [COMPANY, id_column]
     records = materialize(records, "archive-records")
-    bodies = downloads.select(COMPANY, F.col("resource_id").alias(id_column), F.encode("body", "UTF-8").alias("content"))
-    bodies = bodies.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+    content = F.col("body").cast("binary").alias("content")
+    bodies = downloads.select(COMPANY, F.col("resource_id").alias(id_column), "size_bytes", content)
     named = first_per_key(records.dropna(subset="file_name"), [*request, "file_name"], "position")
     fetched = named.select(*request, "file_name", "position").join(bodies, request)
     archive.insert_absent(first_per_key(fetched, ["file_name"], COMPANY, "position").drop("position"))
@@ -42,6 +42,10 @@ def catalog_documents(archive: Table, records: DataFrame, downloads: DataFrame,
     return sizes.select(*records.columns, size.isNotNull().alias("is_stored"), size.alias("size_bytes"))
 
 
+def _downloads(payloads: DataFrame, source: str) -> DataFrame:
+    return good_responses(payloads.withColumn("size_bytes", F.octet_length("body").cast("bigint")), source)
+
+
 def _pdf_name(*parts: Column | str) -> Column:
     """The parts joined by underscores as a ``file_name``; null if any part is."""
     separated = [piece for part in parts for piece in (F.lit("_"), part)][1:]
@@ -52,13 +56,13 @@ def archive_deposit_pdfs(lake: Lake, payloads: DataFrame) -> DataFrame:
     """Archive the PDF of every listed deposit as ``{number}_{year}_{reference}.pdf``."""
     name = _pdf_name("listed_number", "period_end_year", "reference")
     listed = extract_deposits(current_listings(payloads)).select(COMPANY, "position", "deposit_id", name)
-    return catalog_documents(lake.deposit_pdfs, listed, good_responses(payloads, "deposit_pdf"), "deposit_id")
+    return catalog_documents(lake.deposit_pdfs, listed, _downloads(payloads, "deposit_pdf"), "deposit_id")
 
 
 def archive_statutes(lake: Lake, payloads: DataFrame) -> DataFrame:
     """Archive every finished deed as ``{number}_{date}_{document}.pdf``, unless an error page came instead."""
     name = _pdf_name(COMPANY, or_else(without("deed_date", "-"), "unknown"), "document_id")
     deeds = extract_statutes(payloads).select(COMPANY, "position", "document_id", "deed_date", "title", name)
-    is_document = F.col("content_type").contains("pdf") | (F.octet_length("body") >= SMALLEST_UNTYPED_PDF)
-    downloads = good_responses(payloads, "statute_pdf").where(is_document)
+    is_document = F.col("content_type").contains("pdf") | (F.col("size_bytes") >= SMALLEST_UNTYPED_PDF)
+    downloads = _downloads(payloads, "statute_pdf").where(is_document)
     return catalog_documents(lake.statute_pdfs, deeds, downloads, "document_id")

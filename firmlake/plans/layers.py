@@ -4,7 +4,7 @@ Each layer reads only what the one before it stored, so a run can start again at
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 import pyarrow as pa
@@ -13,12 +13,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.concurrency import for_each
 from firmlake.errors import LayerFailed, MissingInput
 from firmlake.operators import profiles, statistics
 from firmlake.operators.cleaning import with_lineage
 from firmlake.operators.registry import Registry
 from firmlake.operators.reports import count_as, stack, table_census
-from firmlake.plans.concurrency import for_each
 from firmlake.sources.lake import Lake
 from firmlake.sources.registry_csv import read_registry_file
 from firmlake.sources.registry_layout import REGISTRY_FILES

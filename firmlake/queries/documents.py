@@ -45,6 +45,11 @@ def enterprise_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result card of every company, for loading into a search index."""
+    return search.search_cards(documents.enterprise_documents(load_registry(spark, data_dir)))
+
+
 def search_enterprises(spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCHES) -> DataFrame:
     """The first twenty matches of each search as result cards. Only their documents are built."""
     registry = load_registry(spark, data_dir)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.operators import audits
+from firmlake.operators import audits, reports
 from firmlake.operators.cleaning import normalize_dates
-from firmlake.operators.registry import COMPANY
-from firmlake.operators.reports import stack
+from firmlake.operators.registry import COMPANY, REGISTRY_TABLES
 from firmlake.plans.companies import store_companies, upsert_companies
 from firmlake.sources import registry_csv
 from firmlake.sources.datasets import load_registry, load_table
@@ -32,9 +31,17 @@ def upsert_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_start_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start date of every enterprise, establishment and branch row as ISO text and as a date."""
-    tables = ("enterprises", "establishments", "branches")
-    dated = stack("source_table", {t: load_table(spark, data_dir, t).select("line_no", "start_date") for t in tables})
-    return normalize_dates(dated, "start_date", "start_date_text", "start_day").drop("start_date")
+    dates = {
+        name: load_table(spark, data_dir, name).select("line_no", "start_date")
+        for name in ("enterprises", "establishments", "branches")
+    }
+    stacked = reports.stack("source_table", dates)
+    return normalize_dates(stacked, "start_date", "start_date_text", "start_day").drop("start_date")
+
+
+def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and columns of each table in the registry snapshot."""
+    return reports.table_census({name: load_table(spark, data_dir, name) for name in REGISTRY_TABLES})
 
 
 def registry_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
--- uses: enterprise_documents
+-- uses: search_cards
 SELECT search_text, (row_number() OVER (PARTITION BY search_text ORDER BY enterprise_number))::INT AS position,
-    enterprise_number, primary_name, status_label, form_label,
-    coalesce(address.municipality_fr, '') AS city, coalesce(address.zipcode, '') AS zipcode,
-    [a.nace_label FOR a IN activities IF a.nace_label <> ''][:2] AS activity_labels
+    * EXCLUDE (search_text)
 FROM (
     SELECT *, unnest([' hôtel ', '^gîte .*n$', 'QUORVANTEL', '04.1', '0200-000-123', 'e']) AS search_text
-    FROM enterprise_documents)
+    FROM search_cards)
 WHERE length(search_text) >= 2 AND CASE
     WHEN regexp_full_match(translate(trim(search_text), '.-', ''), '\d+')
         THEN starts_with(enterprise_number, translate(trim(search_text), '.-', ''))

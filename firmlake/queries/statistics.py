@@ -19,6 +19,13 @@ def establishment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.establishment_stats(establishment_profile(spark, data_dir))
 
 
+def establishment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner, all its locations in pages of a hundred."""
+    registry = load_registry(spark, data_dir)
+    sites = profiles.establishment_profile(registry, profiles.enterprise_profile(registry))
+    return statistics.establishment_pages(sites, sized_by=registry.establishments)
+
+
 def geo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies and distinct sectors per postcode and municipality."""
     return statistics.geo_stats(enterprise_profile(spark, data_dir))

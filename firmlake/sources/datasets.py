@@ -52,5 +52,7 @@ def load_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = load_table(spark, data_dir, "filing_files")
     cores = spark.sparkContext.defaultParallelism
+    if len(files.inputFiles()) >= cores:
+        return files
     size = filesystem.size_in_bytes(spark, f"{data_dir}/filing_files.parquet")
     return files.repartition(cores, "file_path") if size < cores * SMALLEST_SPLIT_BYTES else files

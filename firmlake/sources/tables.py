@@ -81,6 +81,10 @@ class Table:
             self.replace(self.read())
         return self._write(self._aligned(rows), "upsert")
 
+    def write_count(self) -> int:
+        """How many writes make up the table, from its last replacement on."""
+        return len(self._live_folders())
+
     def superseded(self) -> list[str]:
         """Folders from before the last replacement, which new readers no longer need."""
         live = self._live_folders()

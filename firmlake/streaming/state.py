@@ -3,6 +3,9 @@
 An event may be weeks late and an interrupt concerns every running company, so a state row cannot be
 updated from a new event alone. Events are therefore kept in a table, without a watermark, and the
 companies that a batch can affect are folded again from there.
+
+The events are the only source of truth here. Do not also run the batch acquisition jobs on the same
+lake: they write outcomes straight into the state table, and the next fold would overrule them.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +21,7 @@ from firmlake.operators.state import (
     INTERRUPT,
     INTERRUPTED,
     acquisition_state,
+    decisive_events,
     progress_stats,
     recent_completions,
 )
@@ -25,12 +29,17 @@ from firmlake.plans.acquisition import COHORT_DETAILS, restore_state
 from firmlake.sources.lake import Lake
 from firmlake.streaming.runner import start
 
+# The kept events are pruned this often, so that they grow with the companies and not with time.
+BATCHES_BEFORE_PRUNING = 16
+
 
 def apply_events(lake: Lake, events: DataFrame) -> None:
     """Record a batch of events and upsert the state of the companies that it can have changed.
 
     Repeated events do not change a fold, so neither does a repeated batch.
     """
+    if lake.events.write_count() >= BATCHES_BEFORE_PRUNING:
+        lake.events.replace(decisive_events(lake.events.read()))
     batch = lake.events.append(events)
     log = lake.events.read()
     if not lake.state.exists():

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators import kpis
@@ -30,7 +31,9 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_hot_group_is_numbered_in_several_tasks(spark, small_hot_groups):
+@pytest.mark.parametrize("most_hot_groups", [1000, 1])
+def test_a_hot_group_is_numbered_in_several_tasks(spark, small_hot_groups, monkeypatch, most_hot_groups):
+    monkeypatch.setattr("firmlake.operators.ranking.MOST_HOT_GROUPS", most_hot_groups)
     rows = skewed_rows()
     numbered = with_position(as_frame(spark, rows), ["key"], F.desc("value"), "id")
     sizes, seen, expected = Counter(key for key, _, _ in rows), Counter(), []

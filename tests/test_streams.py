@@ -63,7 +63,8 @@ def test_a_stream_equals_its_batch_form(spark, lake, tmp_path, job, source, targ
     assert_same_rows(records(getattr(lake, target).read().select(expected.columns)), records(expected))
 
 
-def test_late_events_can_bring_on_move_and_undo_an_interrupt(spark, lake):
+def test_late_events_can_bring_on_move_and_undo_an_interrupt(spark, lake, monkeypatch):
+    monkeypatch.setattr("firmlake.streaming.state.BATCHES_BEFORE_PRUNING", 4)
     arrivals = [
         ((10, "1", "start"), ("in_progress", None, minute(10))),
         ((30, None, "interrupt"), ("failed", "interrupted", minute(30))),
