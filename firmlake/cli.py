@@ -84,7 +84,7 @@ def enqueue(lake: Lake, args: Namespace) -> DataFrame:
 
 def acquire(lake: Lake, args: Namespace) -> DataFrame:
     """Land the fetched filings of the pending and failed companies."""
-    return acquisition.acquire_filings(lake, _filing_store(lake, args), _payloads(lake, args), args.now)
+    return acquisition.acquire_filings(lake, _filing_store(lake, args), _payloads(lake, args), args.now, args.limit)
 
 
 def history(lake: Lake, args: Namespace) -> DataFrame:
@@ -129,6 +129,7 @@ ARGUMENTS = {
     "--from-pass": {"type": int, "choices": range(len(PASSES)), "default": 0, "help": "pass to resume from"},
     "--payloads": {"required": True, "help": "Parquet log of fetched responses"},
     "--filings": {"help": "filings held outside the lake: a tree of CSV files, or a table ending in .parquet"},
+    "--limit": {"type": int, "help": "trial run on this many companies; the others stay queued"},
     "--since": {"type": _moment, "help": "rebuild only companies with a filing stored from this time on"},
     "--compare-paths": {"action": "store_true", "help": "detect changes by missing files instead of by counts"},
     "texts": {"nargs": "+"},
@@ -143,7 +144,7 @@ JOBS = {
     documents: ("--from-pass",),
     search: ("texts", "--literal"),
     enqueue: ("--now",),
-    acquire: ("--payloads", "--filings", "--now"),
+    acquire: ("--payloads", "--filings", "--limit", "--now"),
     history: ("--filings", "--since", "--now"),
     refresh: ("--payloads", "--filings", "--compare-paths", "--now"),
     archive: ("--payloads",),

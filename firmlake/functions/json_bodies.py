@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def json_root(body: Column | str) -> Column:
-    """The body as a variant, or null unless all of it is one valid JSON value.
+    """The body as a variant, or null unless all of it is one valid JSON value without repeated keys.
 
     Spark stops reading after the first value. Enclosing the body in an object makes text that
     trails it a syntax error, or else keeps the closing marker from being read.

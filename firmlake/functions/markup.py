@@ -5,6 +5,7 @@ into rows and cells; choosing tables and rows is left to Spark expressions.
 """
 
 import sys
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -38,95 +39,106 @@ ROWS = pa.list_(
 
 @dataclass(slots=True)
 class _Element:
-    """An element's text runs are ``start`` to ``end``; ``tables_before`` counts earlier tables."""
+    """An element, whose text is the page's runs from ``start`` to ``end``."""
 
     tag: str
-    tables_before: int
     start: int
     end: int | None = None
 
 
 class _Page(HTMLParser):
-    """Collects a page's text runs, possible headings and table rows, closing what it left open."""
+    """Collects a page's text runs, table rows and possible headings, closing what the page left open."""
 
     def __init__(self, html: str):
         super().__init__()
-        self.runs: list[str] = []
-        self.headings: list[_Element] = []
         self.rows: list[dict] = []
-        self._open: list[_Element] = []
+        self._runs: list[str] = []
         self._pending: list[str] = []
         self._in_script = False
+        self._open: list[_Element] = []
+        self._open_tags: Counter[str] = Counter()
         self._table = {"table_no": 0}
+        self._headings: list[tuple[_Element, int]] = []
         self.feed(html)
         self.close()
         self._end_run()
 
     def text(self, element: _Element) -> str:
-        return "".join(self.runs[element.start : element.end])
+        return "".join(self._runs[element.start : element.end])
+
+    def table_after(self, words: Sequence[str]) -> int | None:
+        """The number of the first table that starts after the first heading with one of the words."""
+        titles = ((self.text(heading).lower(), next_table) for heading, next_table in self._headings)
+        return next((next_table for title, next_table in titles if any(word in title for word in words)), None)
 
     def handle_data(self, data):
         if not self._in_script:
             self._pending.append(data)
 
     def handle_starttag(self, tag, attrs):
-        if tag in SCRIPT_TAGS:
-            self._in_script = True
+        self._in_script = tag in SCRIPT_TAGS
+        if self._in_script:
             return
         self._end_run()
-        if tag == "table":
+        if tag in ("td", "th") and self._open_tags["tr"]:
+            self._close_inside("tr")
+            cell = self._enter(tag)
+            if tag == "td":
+                self.rows[-1]["cells"].append(cell)
+        elif tag == "tr" and self._open_tags["table"]:
+            self._close_inside("table")
+            self._enter(tag)
+            self._table["row_no"] += 1
+            self.rows.append({**self._table, "cells": []})
+        elif tag == "table":
+            self._enter(tag)
             classes = (dict(attrs).get("class") or "").split()
             self._table = {"table_no": self._table["table_no"] + 1, "table_classes": classes, "row_no": 0}
-        elif tag == "tr" and (depth := self._depth_of("table")):
-            self._close_from(depth)
-            self._table["row_no"] += 1
-            self.rows.append({**self._table, "cells": [], "href": None})
-        elif tag == "a" and self._row_depth() and self.rows[-1]["href"] is None:
-            self.rows[-1]["href"] = next((value or "" for name, value in attrs if name == "href"), None)
-            return
-        elif tag not in HEADING_TAGS:
-            return
-        element = _Element(tag, self._table["table_no"], len(self.runs))
-        if tag in ("td", "th") and (depth := self._row_depth()):
-            self._close_from(depth)
-            if tag == "td":
-                self.rows[-1]["cells"].append(element)
-        if tag in HEADING_TAGS:
-            self.headings.append(element)
-        self._open.append(element)
+        elif tag == "a" and self._open_tags["tr"] and "href" in (link := dict(attrs)):
+            self.rows[-1].setdefault("href", link["href"])
+        elif tag in HEADING_TAGS:
+            self._enter(tag)
 
     def handle_endtag(self, tag):
-        if tag in SCRIPT_TAGS:
+        if self._in_script:
             self._in_script = False
             return
         self._end_run()
-        if depth := self._depth_of(tag):
-            self._close_from(depth - 1)
+        if self._open_tags[tag]:
+            self._close_inside(tag)
+            self._leave()
 
     def _end_run(self):
         if self._pending:
-            self.runs.append("".join(self._pending).strip(BLANKS))
+            self._runs.append("".join(self._pending).strip(BLANKS))
             self._pending.clear()
 
-    def _row_depth(self) -> int:
-        return self._depth_of("tr")
+    def _enter(self, tag: str) -> _Element:
+        element = _Element(tag, len(self._runs))
+        # A heading inside another can never be the first to match, since the outer one has its text too.
+        if tag in HEADING_TAGS and (not self._headings or self._headings[-1][0].end is not None):
+            self._headings.append((element, self._table["table_no"] + 1))
+        self._open.append(element)
+        self._open_tags[tag] += 1
+        return element
 
-    def _depth_of(self, tag: str) -> int:
-        """How deep the innermost open ``tag`` lies, from 1; 0 if none is open."""
-        for depth in range(len(self._open), 0, -1):
-            if self._open[depth - 1].tag == tag:
-                return depth
-        return 0
+    def _leave(self):
+        element = self._open.pop()
+        element.end = len(self._runs)
+        self._open_tags[element.tag] -= 1
 
-    def _close_from(self, depth: int):
-        while len(self._open) > depth:
-            self._open.pop().end = len(self.runs)
+    def _close_inside(self, tag: str):
+        while self._open[-1].tag != tag:
+            self._leave()
 
 
 def _rows_of(html: str, heading_words: Sequence[str]) -> list[dict]:
-    page = _Page(html)
-    titles = ((heading, page.text(heading).lower()) for heading in page.headings if heading_words)
-    headed = next((h.tables_before + 1 for h, title in titles if any(w in title for w in heading_words)), None)
+    try:
+        page = _Page(html)
+    except (AssertionError, ValueError):
+        # The parser gives up on some malformed declarations and character references.
+        return []
+    headed = page.table_after(heading_words) if heading_words else None
     for row in page.rows:
         row["cells"] = [page.text(cell) for cell in row["cells"]]
         row["follows_heading"] = row["table_no"] == headed
@@ -145,4 +157,4 @@ def table_rows(html: Column | str, heading_words: Sequence[str] = ()) -> Column:
     def html_table_rows(pages: pa.Array) -> pa.Array:
         return pa.array([_rows_of(page.as_py() or "", heading_words) for page in pages], ROWS)
 
-    return html_table_rows(html)
+    return html_table_rows(F.make_valid_utf8(html))

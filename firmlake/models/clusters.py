@@ -9,7 +9,7 @@ from firmlake.functions.amounts import clamp
 from firmlake.models.features import feature_array, feature_vector, share_of_assets
 from firmlake.operators.kpis import select_filing
 from firmlake.operators.registry import COMPANY
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 # Each coordinate of a company's point, with the measure whose share of the assets it is.
 COORDINATES = {

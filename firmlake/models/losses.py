@@ -9,7 +9,7 @@ from firmlake.models.features import feature_array, feature_vector, linear_score
 from firmlake.operators.filings import FILING_KEY
 from firmlake.operators.kpis import resolve_accounts, yearly_filings
 from firmlake.operators.registry import COMPANY
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 MEASURES = ("net_result", "ebit", "operating_margin", "equity", "cash", "total_debt", "total_assets")
 
@@ -60,5 +60,5 @@ def predict_next_year_loss(files: DataFrame, last_train_year: int) -> DataFrame:
     examples = _examples(yearly_filings(filings).where(F.col("net_result") != 0))
     split = F.when(F.isnull("next_year_loss"), "unlabelled").when(F.col("fiscal_year") <= last_train_year, "train")
     examples = materialize(examples.withColumn("data_split", split.otherwise("test")), "loss-inputs")
-    probability = _probability(examples.where(F.col("data_split") == "train"))
-    return examples.select(COMPANY, "fiscal_year", "data_split", "next_year_loss", probability.alias("loss_probability"))
+    probability = _probability(examples.where(F.col("data_split") == "train")).alias("loss_probability")
+    return examples.select(COMPANY, "fiscal_year", "data_split", "next_year_loss", probability)

@@ -8,7 +8,7 @@ from firmlake.functions.amounts import clamp
 from firmlake.models.features import feature_array, feature_vector, linear_score, share_of_assets
 from firmlake.operators.filings import FILING_KEY
 from firmlake.operators.kpis import resolve_accounts
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 # Measures that every filing model has and that move with turnover. Purchases and stock changes are
 # published only together with revenue, so they are of no use where it has to be estimated.

@@ -10,7 +10,7 @@ from firmlake.operators.picks import first_per_key, preference
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.reports import stack
 from firmlake.operators.responses import good_responses, listed_records, named_cells, numbered, with_table_rows
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 # The JSON fields behind each column of a set of accounts, and the column's default.
 ACCOUNT_FIELDS = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.merges import attach, union_all
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 
 def undirected(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from firmlake.operators.kpis import RATIOS, yearly_filings
 from firmlake.operators.merges import attach
 from firmlake.operators.ranking import exact_medians, value_distribution
 from firmlake.operators.registry import COMPANY
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 HEADLINE = ("fiscal_year", "reference", "revenue", "net_result", "net_margin_pct", "roe_pct", "debt_ratio_pct")
 QUANTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}

@@ -1,8 +1,4 @@
-"""Joins and keyed merges of two tables.
-
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under its threshold
-and shuffles it otherwise.
-"""
+"""Joins and keyed merges of two tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -10,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark's estimate starts from compressed file sizes, so this leaves room for a table to unpack.
+LARGEST_BROADCAST_BYTES = 8 * 1024 * 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -27,6 +26,13 @@ def attach(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.withColumns(key_hash).join(dimension.withColumns(key_hash), [*key_hash, *keys], how).drop(*key_hash)
 
 
+def attach_dictionary(facts: DataFrame, dictionary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table that is expected to be small: broadcast if it really is, else :func:`attach`."""
+    if dictionary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= LARGEST_BROADCAST_BYTES:
+        return facts.join(F.broadcast(dictionary), list(keys), "left")
+    return attach(facts, dictionary, keys)
+
+
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key also occurs in ``other``."""
     return rows.join(other.select(*keys), list(keys), "left_semi").select(rows.columns)

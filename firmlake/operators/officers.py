@@ -12,12 +12,15 @@ from firmlake.operators.graph import chain_tops
 from firmlake.operators.merges import attach
 from firmlake.operators.picks import first_per_key
 from firmlake.operators.registry import COMPANY
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 # In a shorter name or word, one letter less is as likely another name as a slip.
 SHORTEST_NAME_WITH_SLIP = 10
 SHORTEST_WORD_WITH_SLIP = 4
 
+# A longer text is no personal name, and matches only on its exact key.
+LONGEST_PERSONAL_NAME = 200
+
 
 def name_key(name: Column | str) -> Column:
     """A name without its case, accents, punctuation and word order."""
@@ -29,7 +32,8 @@ def _slips(keys: DataFrame) -> DataFrame:
 
     Every key is looked up under its one-letter-shorter forms, so names are never compared in pairs.
     """
-    words = keys.where(F.length("key") > SHORTEST_NAME_WITH_SLIP).withColumn("words", F.split("key", " "))
+    personal = keys.where(F.length("key").between(SHORTEST_NAME_WITH_SLIP, LONGEST_PERSONAL_NAME))
+    words = personal.withColumn("words", F.split("key", " "))
     word, letter = F.col("word"), F.col("letter")
     letters = (
         words.select("key", "words", F.posexplode("words").alias("place", "word"))

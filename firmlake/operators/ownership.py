@@ -7,7 +7,7 @@ from firmlake.operators.graph import chain_tops, connected_components, neighbour
 from firmlake.operators.merges import attach
 from firmlake.operators.picks import first_per_key
 from firmlake.operators.registry import COMPANY
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 SUBSIDIARY_OF = "Filiale de"
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.firmlake.hotGroupRows"
 HOT_GROUP_ROWS = 50_000

@@ -16,7 +16,7 @@ from firmlake.functions.text import plain_words
 from firmlake.operators.graph import connected_components, undirected
 from firmlake.operators.merges import attach
 from firmlake.operators.registry import COMPANY
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 PIECE_LENGTH = 3
 THRESHOLD = Decimal("0.8")
@@ -90,10 +90,13 @@ def _similar_names(named: DataFrame, threshold: Decimal) -> DataFrame:
         candidates = candidates.join(shared, f"name_{side}")
     common, either = F.col("common"), F.col("size_a") + F.col("size_b") - F.col("common")
     compared = candidates.withColumn("common", computed_once(F.size(F.array_intersect("shared_a", "shared_b"))))
-    return compared.where(common >= either * threshold).select("name_a", "name_b", (common / either).alias("similarity"))
+    similar = compared.where(common >= either * threshold)
+    return similar.select("name_a", "name_b", (common / either).alias("similarity"))
 
 
-def similar_company_names(companies: DataFrame, threshold: Decimal = THRESHOLD, tile_size: int = TILE_SIZE) -> DataFrame:
+def similar_company_names(
+    companies: DataFrame, threshold: Decimal = THRESHOLD, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Every pair of companies with one ``zipcode`` and a similar ``legal_name``.
 
     ``n`` companies of one name make ``n(n-1)/2`` pairs. Where that is too many to be of use,

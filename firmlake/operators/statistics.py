@@ -55,7 +55,9 @@ def establishment_stats(establishments: DataFrame) -> DataFrame:
     )
 
 
-def establishment_pages(establishments: DataFrame, page_size: int = 100, sized_by: DataFrame | None = None) -> DataFrame:
+def establishment_pages(
+    establishments: DataFrame, page_size: int = 100, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Every owner's locations in file order, cut into numbered pages so that an owner of any size fits.
 
     ``sized_by`` can be the bare establishment rows, which are cheaper to count than their profile.

@@ -17,11 +17,11 @@ from firmlake.operators.kpis import REFRESH_RULES, RatioRules, filing_kpis
 from firmlake.operators.merges import present_in
 from firmlake.operators.registry import COMPANY, Registry
 from firmlake.operators.reports import count_as, side_by_side
-from firmlake.operators.responses import RATE_LIMITED, is_good
+from firmlake.operators.responses import RATE_LIMITED, good_responses, is_good
 from firmlake.operators.state import DONE, FAILED, PENDING, acquisition_state, in_status, progress_stats
 from firmlake.plans.financials import files_of, store_history
+from firmlake.scratch import materialize
 from firmlake.sources.lake import FilingStore, Lake
-from firmlake.sources.scratch import materialize
 
 # What the state table knows of a company that was enqueued from a cohort, and the column types.
 COHORT_DETAILS = {"primary_name": "string", "nace_codes": "array<string>"}
@@ -60,7 +60,7 @@ def land_filings(store: FilingStore, eligible: DataFrame, payloads: DataFrame, n
     )
 
 
-def _work_list(lake: Lake, job: str, now: datetime, payloads: DataFrame, *statuses: str) -> DataFrame:
+def _work_list(lake: Lake, job: str, now: datetime, companies: DataFrame, payloads: DataFrame) -> DataFrame:
     """A run's companies with their listed ``deposits``, which are null without a usable listing.
 
     The list is stored first and reused by a retry, which may find the state already changed.
@@ -68,17 +68,22 @@ def _work_list(lake: Lake, job: str, now: datetime, payloads: DataFrame, *status
     table = lake.table("runs", f"{job}-{now.astimezone(UTC):%Y%m%dT%H%M%S%f}")
     if table.exists():
         return table.read()
-    listings = deposits.current_listings(payloads).select(COMPANY, "deposits")
-    return table.replace(in_status(lake.state.read(), *statuses).join(listings, COMPANY, "left"))
+    listings = deposits.parse_listings(present_in(good_responses(payloads, "deposits"), companies, [COMPANY]))
+    return table.replace(companies.join(listings.select(COMPANY, "deposits"), COMPANY, "left"))
 
 
-def acquire_filings(lake: Lake, store: FilingStore, payloads: DataFrame, now: datetime) -> DataFrame:
+def acquire_filings(
+    lake: Lake, store: FilingStore, payloads: DataFrame, now: datetime, limit: int | None = None
+) -> DataFrame:
     """Land the filings of the pending and failed companies, and record and return each one's outcome.
 
     A company fails without a usable listing, or if a download is absent or failed. One that was only
-    rate limited is left to the next refresh and does not fail its company.
+    rate limited is left to the next refresh and does not fail its company. A trial run with a ``limit``
+    takes that many companies and leaves the others queued.
     """
-    queue = _work_list(lake, "acquire", now, payloads, PENDING, FAILED)
+    waiting = in_status(lake.state.read(), PENDING, FAILED)
+    taken = waiting if limit is None else waiting.orderBy(COMPANY).limit(limit)
+    queue = _work_list(lake, "acquire", now, taken, payloads)
     eligible = deposits.eligible_deposits(queue.select(COMPANY, "deposits"))
     land_filings(store, eligible, payloads, now)
 
@@ -123,7 +128,7 @@ def annual_refresh(
     A company has changed if it lists more filings than were recorded. That misses a deposit that
     replaces another; with ``compare_paths`` it has changed if it lists any filing that is not stored.
     """
-    done = _work_list(lake, "refresh", now, payloads, DONE)
+    done = _work_list(lake, "refresh", now, in_status(lake.state.read(), DONE), payloads)
     offered = deposits.eligible_deposits(done.select(COMPANY, "deposits"))
     if compare_paths:
         held_before = store.read().where(F.col("stored_at") != F.lit(now))

@@ -13,8 +13,8 @@ from firmlake.operators.picks import first_per_key
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.responses import good_responses
 from firmlake.operators.statutes import extract_statutes
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 from firmlake.sources.tables import Table
 
 # A smaller body that does not claim to be a PDF is taken for an error page.

@@ -7,8 +7,8 @@ from firmlake.operators.merges import absent_from
 from firmlake.operators.pages import first_officer_lists
 from firmlake.operators.picks import first_per_key
 from firmlake.operators.registry import COMPANY, Registry
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 
 
 def store_companies(lake: Lake, registry: Registry) -> None:

@@ -113,9 +113,10 @@ def build_silver(lake: Lake, registry: Registry, now: datetime) -> DataFrame:
 
 def gold_tables(profile: DataFrame, establishments: DataFrame, activities: DataFrame) -> dict[str, DataFrame]:
     """The four aggregates of the silver profiles."""
+    sector_labels = activities.select("nace_code", "nace_label").distinct()
     return {
         "company_directory": statistics.with_child_counts(profile, establishments, activities),
-        "activity_stats": statistics.activity_stats(activities, activities.select("nace_code", "nace_label").distinct()),
+        "activity_stats": statistics.activity_stats(activities, sector_labels),
         "establishment_stats": statistics.establishment_stats(establishments),
         "geo_stats": statistics.geo_stats(profile),
     }

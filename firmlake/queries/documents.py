@@ -12,9 +12,9 @@ from firmlake.operators.registry import COMPANY, ENTITY
 from firmlake.operators.responses import from_source
 from firmlake.operators.state import acquisition_state
 from firmlake.plans.documents import ingest_documents, rebuild_clean_documents
+from firmlake.scratch import materialize
 from firmlake.sources.datasets import load_filings, load_registry, load_table
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 
 # A word, a pattern, a name in capitals, a number prefix, a whole number, and a text that is too short.
 SEARCHES = (" hôtel ", "^gîte .*n$", "QUORVANTEL", "04.1", "0200-000-123", "e")

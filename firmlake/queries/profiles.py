@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.operators import profiles, statistics
 from firmlake.plans import layers
 from firmlake.queries import RUN_TIME
+from firmlake.scratch import materialize
 from firmlake.sources.datasets import load_registry
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 
 
 def enterprise_profile(spark: SparkSession, data_dir: str) -> DataFrame:

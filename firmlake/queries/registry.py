@@ -1,24 +1,28 @@
 """Reading, checking and updating the registry itself."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from firmlake.operators import audits, reports
 from firmlake.operators.cleaning import normalize_dates
 from firmlake.operators.registry import COMPANY, REGISTRY_TABLES
 from firmlake.plans.companies import store_companies, upsert_companies
 from firmlake.sources import registry_csv
-from firmlake.sources.datasets import load_registry, load_table
+from firmlake.sources.datasets import SCHEMAS, load_registry, load_table
 from firmlake.sources.lake import Lake
+from firmlake.sources.registry_layout import REGISTRY_FILES
 
 
-def read_registry(spark: SparkSession, data_dir: str, name: str = "address") -> DataFrame:
-    """Every record of one CSV file of the later extract, bound by header and kept as text."""
-    return registry_csv.read_registry(load_table(spark, data_dir, "extract_lines"), name).drop("line_no")
+def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address record of the later extract with its remark, bound by header and kept as text."""
+    records = registry_csv.read_registry(load_table(spark, data_dir, "extract_lines"), "address")
+    return records.to(StructType.fromDDL(SCHEMAS["addresses"]).add("remark", "string")).drop("line_no")
 
 
 def read_registry_lenient(spark: SparkSession, data_dir: str, name: str = "denomination") -> DataFrame:
     """The records of one CSV file of the later extract that are neither too long nor without a number."""
-    return registry_csv.read_registry_lenient(load_table(spark, data_dir, "extract_lines"), name)
+    records = registry_csv.read_registry_lenient(load_table(spark, data_dir, "extract_lines"), name)
+    return records.select("line_no", *REGISTRY_FILES[name].columns.values())
 
 
 def upsert_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:

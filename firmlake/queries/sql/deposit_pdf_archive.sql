@@ -4,4 +4,5 @@ SELECT d.enterprise_number, position, deposit_id,
     file_name IS NOT NULL AND body IS NOT NULL AS is_stored, if(is_stored, strlen(body), NULL) AS size_bytes
 FROM extract_deposits d
 LEFT JOIN current_responses r
-    ON source_name = 'deposit_pdf' AND is_good AND r.enterprise_number = d.enterprise_number AND resource_id = deposit_id
+    ON source_name = 'deposit_pdf' AND is_good
+    AND r.enterprise_number = d.enterprise_number AND resource_id = deposit_id

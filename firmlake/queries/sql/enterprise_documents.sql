@@ -18,8 +18,8 @@ SELECT enterprise_number, status,
     coalesce(ranked[1].denomination, '') AS primary_name,
     ranked AS denominations,
     [a FOR a IN addresses IF a.type_of_address = 'REGO'][1] AS address,
-    (SELECT coalesce(
-            list(struct_pack(activity_group, nace_version, nace_code, classification, nace_label) ORDER BY position), [])
+    (SELECT coalesce(list(struct_pack(activity_group, nace_version, nace_code, classification, nace_label)
+            ORDER BY position), [])
         FROM dedup_activities WHERE entity_number = enterprise_number) AS activities,
     contacts
 FROM (

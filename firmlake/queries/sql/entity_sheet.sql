@@ -2,7 +2,8 @@
 SELECT enterprise_number,
     (SELECT coalesce(upper(replace(first(denomination ORDER BY lang, line_no), 'ß', 'SS')), 'N/A')
         FROM clean_denominations n
-        WHERE n.entity_number = l.enterprise_number AND lang IN ('1', '2') AND denomination IS NOT NULL) AS display_name,
+        WHERE n.entity_number = l.enterprise_number AND lang IN ('1', '2') AND denomination IS NOT NULL)
+        AS display_name,
     formatted_number, status_label, situation_label, form_label, type_label, start_date,
     coalesce(postal_line, 'N/A') AS address_line,
     (SELECT coalesce(list(struct_pack(lang, type_of_denomination, denomination) ORDER BY line_no), [])

@@ -1 +1 @@
-"""Readers, stored tables and scratch space."""
+"""Readers of the raw inputs, and the stored tables of a lake."""

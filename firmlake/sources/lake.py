@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.filings import FILING_KEY
 from firmlake.operators.registry import COMPANY
-from firmlake.sources.scratch import scratch_folder
+from firmlake.scratch import scratch_folder
 from firmlake.sources.tables import Table
 
 

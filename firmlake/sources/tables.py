@@ -104,8 +104,9 @@ class Table:
         return live
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the stored columns in their stored order; a missing column is an error."""
-        return rows.select(self._scan(self._live_folders()[:1]).columns)
+        """``rows`` with the stored columns in their stored order and types; a missing one is an error."""
+        stored = self._scan(self._live_folders()[:1])
+        return rows.select(stored.columns).to(stored.schema)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]

@@ -11,8 +11,8 @@ from firmlake.operators.kpis import filing_kpis
 from firmlake.operators.merges import present_in, upsert
 from firmlake.operators.registry import COMPANY
 from firmlake.plans.financials import store_history
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 from firmlake.streaming.runner import start
 
 

@@ -171,7 +171,8 @@ class OddTables:
     def html_table(self, *pools):
         def row():
             cell = self.pick(["<td>{}</td>", "<TD>\n {}&nbsp;</TD>", "<td>{}", "<td><b> {} </b></td>"])
-            return "<tr>" + "".join(cell.format(self.pick(pool)) for pool in pools[: self.pick([1, 2, 3, 4, 4])]) + "</tr>"
+            width = self.pick([1, 2, 3, 4, 4])
+            return "<tr>" + "".join(cell.format(self.pick(pool)) for pool in pools[:width]) + "</tr>"
 
         classes = self.pick(['"table"', '"wide table"', "table", '"tablette"'])
         hidden = self.pick(["", "<!-- <tr><td>x</td></tr> -->", "<script>'<table><tr><td>x'</script>"])
@@ -184,7 +185,8 @@ class OddTables:
         officers = (["Dupré, Zoé", "DUPRE ZOE", "Dupr&eacute; &amp; Fils", ""], ["Gérant", ""], ["01-01-2020"])
         linked = NUMBERS[:9] + ["0410.000.123 (Nord)", "04100001234", "Sud", ""]
         links = (linked, ["Filiale de", "Filiale de", "Participation dans"], ["2020"])
-        notices = (["01-01-2020", "01-01-2020", "Date"], ["N1"], ["Statuts"], ['<a href="/n?a&amp;b">x</a>', "<a>x</a>"])
+        anchors = ['<a href="/n?a&amp;b">x</a>', "<a>x</a>"]
+        notices = (["01-01-2020", "01-01-2020", "Date"], ["N1"], ["Statuts"], anchors)
         years, languages, models = [2024, "2020", "2024", "", None], ["fr", "NL", "de", ""], ["m01", "m01", "MC-1", ""]
 
         def company_page():

@@ -75,7 +75,8 @@ def response(number, source, content, at=0, **fields):
     """A good response, unless ``fields`` say otherwise. Content other than text is sent as JSON."""
     text = content if content is None or isinstance(content, str) else json.dumps(content)
     defaults = {"page_no": 1, "http_status": 200, "content_type": "application/json"}
-    return {"enterprise_number": number, "source_name": source, "fetched_at": minute(at), "body": text} | defaults | fields
+    given = {"enterprise_number": number, "source_name": source, "fetched_at": minute(at), "body": text}
+    return given | defaults | fields
 
 
 def html_table(rows, attributes=""):

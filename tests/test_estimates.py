@@ -19,7 +19,8 @@ FILING_KEY = ["enterprise_number", "fiscal_year", "reference"]
 
 def test_sector_reach_is_close_to_the_exact_count(spark, sample_dir):
     exact = {}
-    for code, entity in tuples(load_registry(spark, sample_dir).activities.select("nace_code", "entity_number").dropna()):
+    activities = load_registry(spark, sample_dir).activities
+    for code, entity in tuples(activities.select("nace_code", "entity_number").dropna()):
         for sector in (("code", code), ("division", code[:2]), ("all", "all")):
             exact.setdefault(sector, []).append(entity)
     estimates = tuples(statistics.approx_sector_reach(spark, sample_dir))

@@ -15,10 +15,13 @@ def rows_of(spark, html, *heading_words):
     ("html", "cells"),
     [
         ("<TABLE><TR><TD>a<TD>b<th>c<TR><td>d</table>e", [["a", "b"], ["d"]]),
-        ("<table><tr><td>\n Du <b> pont </b>&nbsp;</td><td>&lt;b&gt;&amp;&#233;&euro;</td></table>", [["Dupont", "<b>&é€"]]),
+        ("<table><tr><td>\n Du <b> pont </b>&nbsp;</td></table>", [["Dupont"]]),
+        ("<table><tr><td>&lt;b&gt;&amp;&#233;&euro;</td></table>", [["<b>&é€"]]),
         ("<table><!-- <tr><td>x --><tr><td>a <!-- y -->b<script>'<td>z'</script></td></tr></table>", [["a b"]]),
         ('<table><tr><td title="a > b">1 < 2</td><td/><td>cut off', [["1 < 2", "", "cut off"]]),
         ("<tr><td>outside</td></tr><table></table><tr><td>outside</td></tr>", []),
+        pytest.param("<div>" * 50_000 + "<table><tr><td>deep" + "</p>" * 50_000, [["deep"]], id="deep nesting"),
+        pytest.param("<![x &#" + "9" * 5000 + "; ]]> &#" + "9" * 5000 + ";", [], id="unreadable"),
         ("", []),
     ],
 )
@@ -73,7 +76,8 @@ def test_eligible_deposits_fall_back_to_the_period_and_the_id(spark):
         {"periodEndDateYear": 2024},
     ]
     listings = deposits.current_listings(table(spark, "payloads", [response("1", "deposits", {"content": content})]))
-    assert tuples(deposits.eligible_deposits(listings), "file_path") == [("1/2021/by-year.csv",), ("1/2022/by-date.csv",)]
+    paths = tuples(deposits.eligible_deposits(listings), "file_path")
+    assert paths == [("1/2021/by-year.csv",), ("1/2022/by-date.csv",)]
 
 
 def test_statute_pages_end_at_a_gap_or_at_the_announced_total(spark):

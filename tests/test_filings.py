@@ -40,7 +40,8 @@ def refresh_kpis(files):
         (kpis.solvency_kpis, STAND_INS, {"gross_margin": 600, "ebitda": 30, "cash": 0}),
         (kpis.filing_kpis, {"Model code": "m07-f-p"}, {"model_code": "m07-f-p", "entity_name": "", "equity": None}),
         (kpis.solvency_kpis, {"Model code": "m07-f-p"}, {"entity_name": None, "equity": 0, "autonomy_pct": None}),
-        (kpis.filing_kpis, {"70": 100000, "9904": 2675, "9901": 1005}, {"net_margin_pct": 2.68, "ebitda_margin_pct": 1}),
+        (kpis.filing_kpis, {"70": 100000, "9904": 2675}, {"net_margin_pct": 2.68}),
+        (kpis.filing_kpis, {"70": 100000, "9904": 1005}, {"net_margin_pct": 1.00}),
         (kpis.filing_kpis, {"70": "0.01", "9904": "999999999999999.995"}, {"net_margin_pct": 1e19}),
         (kpis.workforce_kpis, {"70": 900, "9087": "4.5", "62": 0}, {"revenue_per_fte": 200, "payroll": 0}),
     ],

@@ -69,6 +69,12 @@ def test_acquisition_ends_the_same_after_a_stop(spark, lake, stop_after):
     assert ("done", minute(0)) in tuples(lake.state.read(), "enterprise_number", "updated_at")
 
 
+def test_a_trial_run_leaves_the_other_companies_queued(spark, lake):
+    store = prepare(spark, lake, [(number, "enqueue", None) for number in "12"], [])
+    acquisition.acquire_filings(lake, store, table(spark, "payloads", [listing("1"), listing("2")]), NOW, limit=1)
+    assert tuples(lake.state.read(), "enterprise_number", "status") == [("1", "done"), ("2", "pending")]
+
+
 @pytest.mark.parametrize("stop_after", [1, 2, 3, 4])
 def test_the_yearly_refresh_ends_the_same_after_a_stop_at_any_step(spark, lake, stop_after):
     numbers = ("grown", "same", "fileless")
@@ -147,7 +153,8 @@ def test_the_first_list_of_officers_stays_for_good(spark, lake):
     def page(number, at, *names):
         return response(number, "officers", html_table([(name, "", "") for name in names], " class=table"), at)
 
-    first, second = [page("1", 2, "Later"), page("1", 1, "Ana", "Ana"), page("2", 1)], [page("1", 3, "X"), page("2", 3, "Bo")]
+    first = [page("1", 2, "Later"), page("1", 1, "Ana", "Ana"), page("2", 1)]
+    second = [page("1", 3, "X"), page("2", 3, "Bo")]
     for batch in (first, second, second):
         companies.merge_officers(lake, table(spark, "payloads", batch))
     cached = tuples(lake.officers.read(), "enterprise_number", "scraped_at", "officers.officer_name")
@@ -159,7 +166,9 @@ def test_an_archived_deed_is_stored_once_and_never_replaced(spark, lake):
     listed = response("1", "statutes", {"statutes": deeds})
 
     def run(*downloads):
-        bodies = [response("1", "statute_pdf", text, resource_id=name, content_type=kind) for name, text, kind in downloads]
+        bodies = [
+            response("1", "statute_pdf", text, resource_id=name, content_type=kind) for name, text, kind in downloads
+        ]
         catalog = archives.archive_statutes(lake, table(spark, "payloads", [listed, *bodies]))
         return [size for _, size in tuples(catalog, "position", "size_bytes")]
 

@@ -43,7 +43,8 @@ def test_files_and_lines_are_read_by_the_same_rules(spark, tmp_path):
     expected = [("0400000001", None, 'Le "Coin", C:\\', None), ("2", None, "long", "x"), (None, None, " short ", None)]
     assert tuples(read_registry_file(spark, str(tmp_path), "denomination"), *columns) == expected
     assert tuples(read_registry(as_table, "denomination"), *columns) == expected
-    assert tuples(read_registry_lenient(as_table, "denomination"), *columns) == [("0400000001", "", 'Le "Coin", C:\\', "")]
+    lenient = read_registry_lenient(as_table, "denomination")
+    assert tuples(lenient, *columns) == [("0400000001", "", 'Le "Coin", C:\\', "")]
 
 
 def test_file_order_survives_splits_and_parts(spark, tmp_path):

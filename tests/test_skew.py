@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators import kpis
-from firmlake.operators.merges import attach
+from firmlake.operators.merges import attach, attach_dictionary
 from firmlake.operators.picks import top_n_per_key
 from firmlake.operators.ranking import exact_medians, value_distribution, with_position
 from firmlake.queries.markets import lodging_cohort
@@ -71,6 +71,13 @@ def test_a_hot_join_key_is_split_where_a_plain_join_would_not_be(spark):
         assert not is_split(type(facts).join)
 
 
+@pytest.mark.parametrize(("entries", "broadcast"), [(1000, True), (10**9, False)])
+def test_a_dictionary_is_broadcast_only_while_it_is_small(spark, entries, broadcast):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        labelled = attach_dictionary(spark.range(10**9), spark.range(entries).withColumn("label", F.lit("a")), ["id"])
+        assert ("BroadcastHashJoin" in plan_of(labelled)) == broadcast
+
+
 def test_the_top_rows_of_a_group_are_chosen_before_the_shuffle(spark):
     plan = plan_of(top_n_per_key(as_frame(spark, skewed_rows()).repartition(3), ["key"], 2, "id"))
     assert "WindowGroupLimit" in plan.partition("Exchange hashpartitioning")[2]

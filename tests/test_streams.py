@@ -10,6 +10,7 @@ from firmlake.operators.history import financial_history
 from firmlake.operators.kpis import filing_kpis
 from firmlake.operators.responses import fetch_health
 from firmlake.operators.state import acquisition_state
+from firmlake.sources.filing_folder import read_filing_folder
 from firmlake.sources.lake import Lake
 from firmlake.streaming.financials import stream_financials
 from firmlake.streaming.responses import stream_fetch_health, stream_new_deposits
@@ -19,6 +20,7 @@ from tests.odd_tables import OddTables
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    body,
     minute,
     records,
     response,
@@ -87,3 +89,12 @@ def test_offers_and_health_count_responses(spark):
         ("deposits", minute(0), 2, 2, 0, 0, 0, 2 * len(rows[0]["body"])),
         ("deposits", minute(60), 3, 0, 1, 1, 1, 0),
     ]
+
+
+def test_files_dropped_into_a_tree_reach_the_history(spark, lake, tmp_path):
+    root = tmp_path / "filings"
+    for year, years in ((2024, [2024]), (2021, [2024, 2021])):
+        (root / "0400" / str(year)).mkdir(parents=True)
+        (root / "0400" / str(year) / "a.csv").write_text(body({"70": year}))
+        stream_financials(lake, read_filing_folder(spark, str(root), streaming=True)).awaitTermination()
+        assert tuples(lake.history.read(), "enterprise_number", "years.revenue") == [("0400", years)]

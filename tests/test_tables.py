@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from firmlake.errors import MissingInput
 from firmlake.operators.merges import insert_if_absent, upsert
+from firmlake.scratch import materialize, scratch_folder
 from firmlake.sources import tables
-from firmlake.sources.scratch import materialize, scratch_folder
 from firmlake.sources.tables import Table
 from tests.support import frame, tuples
 

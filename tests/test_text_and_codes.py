@@ -17,7 +17,8 @@ def registry_of(spark, label_language=("FR", "1"), **tables):
 
 def test_numbers_lose_dots_and_white_space_but_keep_zeros(spark):
     numbers = frame(spark, enterprise_number=[" 0400.000\t001", "123.456.789", ". .", None])
-    assert records(cleaning.format_ids(cleaning.drop_blank_keys(cleaning.normalize_ids(numbers), "enterprise_number"))) == [
+    clean = cleaning.drop_blank_keys(cleaning.normalize_ids(numbers), "enterprise_number")
+    assert records(cleaning.format_ids(clean)) == [
         {
             "enterprise_number": "0400000001",
             "formatted_number": "0400.000.001",
@@ -104,7 +105,8 @@ def test_an_activity_keeps_its_first_place_and_its_newest_comparable_edition(spa
 
 
 def test_a_cohort_takes_sidelines_and_unknown_forms_but_no_public_or_stopped_companies(spark):
-    enterprises = [("1", "AC"), ("2", "AC", None, None, "014"), ("3", "AC", None, None, "416"), ("4", "ST"), ("4", "AC")]
+    known = [("1", "AC", None), ("2", "AC", "014"), ("3", "AC", "416"), ("4", "ST", None), ("4", "AC", None)]
+    enterprises = [(number, status, None, None, form) for number, status, form in known]
     activities = [(number, "001", "2008", "55100", "SECO" if number == "1" else "MAIN") for number in "1234"]
     cohort = sector_cohort(registry_of(spark, enterprises=enterprises, activities=activities))
     assert tuples(cohort) == [("1", "", []), ("2", "", ["55100"])]
@@ -116,7 +118,8 @@ def test_search_folds_case_but_not_accents(spark):
     def found(*texts, **options):
         return tuples(search_enterprises(companies, texts, **options), "search_text", "enterprise_number")
 
-    assert found(" hôtel ", "04.0", "h") == [(" hôtel ", "0401"), (" hôtel ", "0503"), ("04.0", "0401"), ("04.0", "0402")]
+    assert found(" hôtel ", "h") == [(" hôtel ", "0401"), (" hôtel ", "0503")]
+    assert found("04.0") == [("04.0", "0401"), ("04.0", "0402")]
     assert found("l (a)") == [("l (a)", "0402")]
     assert found("l (a)", literal=True) == [("l (a)", "0401")]
     assert found("tel", limit=1) == [("tel", "0401")]
