@@ -9,6 +9,7 @@ from firmlake.operators.attributes import MAIN
 from firmlake.operators.cleaning import drop_blank_keys
 from firmlake.operators.codes import decode_or_bracket, label_nace_versioned
 from firmlake.operators.merges import attach
+from firmlake.operators.picks import top_n_per_key
 from firmlake.operators.ranking import with_position
 from firmlake.operators.registry import COMPANY, ENTITY, Registry, by_company
 
@@ -48,21 +49,22 @@ def dedup_activities(activities: DataFrame, labels: DataFrame) -> DataFrame:
 
 def split_activities(registry: Registry, n_other: int = 3) -> DataFrame:
     """Each company's main activities, its first ``n_other`` others, and how many more it has."""
+    activities = by_company(distinct_activities(registry.of_companies.activities, registry.labels))
     is_main = F.col("classification") == MAIN
+    others = activities.where(~is_main)
     item = F.struct("nace_code", "nace_version", F.coalesce(empty_to_null("nace_label"), "nace_code").alias("label"))
-    lists = (
-        by_company(distinct_activities(registry.of_companies.activities, registry.labels))
-        .groupBy(COMPANY)
-        .agg(
-            ordered_list(item, "line_no", where=is_main).alias("main"),
-            ordered_list(item, "line_no", where=~is_main).alias("others"),
-        )
-    )
-    return registry.companies.join(lists, COMPANY, "left").select(
+    split = registry.companies
+    for rows, summary in (
+        (activities.where(is_main), ordered_list(item, "line_no").alias("main")),
+        (top_n_per_key(others, [COMPANY], n_other, "line_no"), ordered_list(item, "line_no").alias("shown")),
+        (others, F.count("*").alias("other_count")),
+    ):
+        split = split.join(rows.groupBy(COMPANY).agg(summary), COMPANY, "left")
+    return split.select(
         COMPANY,
         or_empty("main").alias("main_activities"),
-        F.slice(or_empty("others"), 1, n_other).alias("other_activities"),
-        F.greatest(F.size(or_empty("others")) - n_other, F.lit(0)).cast("bigint").alias("hidden_count"),
+        or_empty("shown").alias("other_activities"),
+        F.greatest(F.col("other_count") - n_other, F.lit(0)).alias("hidden_count"),
     )
 
 

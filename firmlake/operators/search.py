@@ -6,10 +6,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.lists import or_empty, ordered_list
 from firmlake.functions.text import or_else
+from firmlake.operators.activities import distinct_activities
+from firmlake.operators.attributes import REGISTERED_OFFICE, with_primary_name
+from firmlake.operators.codes import decode_padded
 from firmlake.operators.merges import attach
-from firmlake.operators.picks import top_n_per_key
-from firmlake.operators.registry import COMPANY
+from firmlake.operators.picks import first_per_key, top_n_per_key
+from firmlake.operators.registry import COMPANY, Registry, by_company
 from firmlake.operators.reports import stack
 
 SHORTEST_SEARCH = 2
@@ -39,14 +43,29 @@ def search_enterprises(companies: DataFrame, texts: Sequence[str], limit: int =
     return best.select("search_text", "position", *companies.columns)
 
 
+def _card(city: str, zipcode: str, labels: Column) -> list[Column | str]:
+    place = [or_else(city, "").alias("city"), or_else(zipcode, "").alias("zipcode")]
+    return [COMPANY, "primary_name", "status_label", "form_label", *place, labels.alias("activity_labels")]
+
+
 def search_cards(documents: DataFrame) -> DataFrame:
     """What a list of results shows of each clean document."""
-    labels = F.filter(F.col("activities")["nace_label"], lambda label: label != "")
-    return documents.select(
-        *(COMPANY, "primary_name", "status_label", "form_label"),
-        or_else("address.municipality_fr", "").alias("city"),
-        or_else("address.zipcode", "").alias("zipcode"),
-        F.slice(labels, 1, LABELS_ON_A_CARD).alias("activity_labels"),
+    labels = F.slice(F.array_remove("activities.nace_label", ""), 1, LABELS_ON_A_CARD)
+    return documents.select(_card("address.municipality_fr", "address.zipcode", labels))
+
+
+def registry_cards(registry: Registry) -> DataFrame:
+    """:func:`search_cards` straight from the tables, picking the few rows that a card shows instead of nesting all."""
+    offices = by_company(registry.addresses).where(F.col("type_of_address") == REGISTERED_OFFICE)
+    labelled = by_company(distinct_activities(registry.activities, registry.labels)).where(F.col("nace_label") != "")
+    shown = top_n_per_key(labelled, [COMPANY], LABELS_ON_A_CARD, "line_no").groupBy(COMPANY)
+    cards = (
+        with_primary_name(registry.companies, registry.denominations)
+        .join(first_per_key(offices, [COMPANY], "line_no"), COMPANY, "left")
+        .join(shown.agg(ordered_list(F.col("nace_label"), "line_no").alias("labels")), COMPANY, "left")
+    )
+    return decode_padded(cards, registry.labels, "status", "juridical_form").select(
+        _card("municipality_fr", "zipcode", or_empty("labels"))
     )
 
 

@@ -47,15 +47,15 @@ def enterprise_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result card of every company, for loading into a search index."""
-    return search.search_cards(documents.enterprise_documents(load_registry(spark, data_dir)))
+    return search.registry_cards(load_registry(spark, data_dir))
 
 
 def search_enterprises(spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCHES) -> DataFrame:
-    """The first twenty matches of each search as result cards. Only their documents are built."""
+    """The first twenty matches of each search as result cards. Only those cards are built."""
     registry = load_registry(spark, data_dir)
     names = with_primary_name(registry.companies.select(COMPANY), registry.denominations)
     hits = materialize(search.search_enterprises(names, texts).drop("primary_name"), "hits")
-    cards = search.search_cards(documents.enterprise_documents(registry.only(hits)))
+    cards = search.registry_cards(registry.only(hits))
     return hits.join(cards, COMPANY).select("search_text", "position", *cards.columns)
 
 

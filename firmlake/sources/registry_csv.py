@@ -7,6 +7,7 @@ order, because the registry's rules often say that the first row wins.
 import csv
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,6 +94,11 @@ def _bind(records: DataFrame, name: str, header: Sequence[str], fields: Sequence
     return rows.withColumns({column: bare_number(column) for column in number_columns(rows)})
 
 
+def _natural_order(path: str) -> list[str | int]:
+    """A sort key under which ``part-9`` comes before ``part-10``."""
+    return [int(piece) if place % 2 else piece for place, piece in enumerate(re.split("([0-9]+)", unquote(path)))]
+
+
 def _in_file_order(records: DataFrame) -> DataFrame:
     """Add ``_line_no``, with gaps, in the same pass that reads the files.
 
@@ -106,7 +112,7 @@ def _in_file_order(records: DataFrame) -> DataFrame:
             "_line_no": F.col("_metadata.file_block_start") + row_in_task + 1,
         }
     )
-    files = sorted(re.sub(_URI_SCHEME, "", uri) for uri in records.inputFiles())
+    files = sorted((re.sub(_URI_SCHEME, "", uri) for uri in records.inputFiles()), key=_natural_order)
     if len(files) <= 1:
         return numbered
     starts = pa.table({"_file": files, "_start": [place * ((1 << 62) // len(files)) for place in range(len(files))]})

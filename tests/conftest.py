@@ -8,6 +8,13 @@ from firmlake.session import build_session
 from firmlake.sources.lake import Lake
 from tests.support import configured
 
+# The tests run thousands of tiny tasks, whose time goes into allocating pages and loading classes.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        **LOW_OVERHEAD,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

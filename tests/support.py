@@ -105,7 +105,8 @@ def _comparable(value):
 def assert_same_rows(actual, expected):
     """Two lists of records are equal but for row order and the last digits of doubles."""
     got, wanted = Counter(map(_comparable, actual)), Counter(map(_comparable, expected))
-    assert sorted(got - wanted, key=repr)[:3] == sorted(wanted - got, key=repr)[:3]
+    surplus, missing = sorted(got - wanted, key=repr), sorted(wanted - got, key=repr)
+    assert not surplus and not missing, f"surplus rows: {surplus[:2]}; missing rows: {missing[:2]}"
 
 
 def run_sql(data_dir, statement):

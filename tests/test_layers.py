@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from firmlake.errors import LayerFailed, MissingInput
-from firmlake.operators.documents import nest_enterprises
+from firmlake.operators.documents import enterprise_documents, nest_enterprises
+from firmlake.operators.search import registry_cards, search_cards
 from firmlake.plans import layers
 from firmlake.plans.documents import ingest_documents, rebuild_clean_documents
 from firmlake.queries.sql import statements
@@ -50,7 +51,7 @@ def test_files_and_lines_are_read_by_the_same_rules(spark, tmp_path):
 def test_file_order_survives_splits_and_parts(spark, tmp_path):
     parts = tmp_path / "an extract" / "meta.csv"
     parts.mkdir(parents=True)
-    for name, numbers in {"part 1": range(50), "part 2": range(50, 3000), "part 3": range(3000, 3010)}.items():
+    for name, numbers in {"part 1": range(50), "part 2": range(50, 3000), "part 10": range(3000, 3010)}.items():
         (parts / name).write_text("Value\n" + "".join(f"{n}\n" for n in numbers))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}):
         read = sorted(tuples(read_registry_file(spark, str(parts.parent), "meta"), "line_no", "value"))
@@ -98,6 +99,11 @@ def test_publishing_replaces_a_collection(spark, lake):
     ]
 
 
+def test_cards_are_the_same_from_documents_as_from_tables(spark, tmp_path):
+    registry = load_registry(spark, write_tables(tmp_path, OddTables(seed=3).registry()))
+    assert_same_rows(records(search_cards(enterprise_documents(registry))), records(registry_cards(registry)))
+
+
 def test_ingestion_resumes_at_a_pass_without_repeating_children(spark, lake, tmp_path):
     registry = load_registry(spark, write_tables(tmp_path, OddTables(seed=3).registry()))
     with pytest.raises(Stopped), stopping_at_write(4):
