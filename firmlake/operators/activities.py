@@ -49,7 +49,7 @@ def dedup_activities(activities: DataFrame, labels: DataFrame) -> DataFrame:
 
 def split_activities(registry: Registry, n_other: int = 3) -> DataFrame:
     """Each company's main activities, its first ``n_other`` others, and how many more it has."""
-    activities = by_company(distinct_activities(registry.of_companies.activities, registry.labels))
+    activities = by_company(distinct_activities(registry.activities, registry.labels))
     is_main = F.col("classification") == MAIN
     others = activities.where(~is_main)
     item = F.struct("nace_code", "nace_version", F.coalesce(empty_to_null("nace_label"), "nace_code").alias("label"))

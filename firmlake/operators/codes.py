@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import empty_to_null, or_else, strip
-from firmlake.operators.merges import attach_dictionary
+from firmlake.operators.merges import attach_small
 from firmlake.operators.picks import first_per_key, last_per_key
 
 # Each coded column, with its dictionary category and the column that receives its label.
@@ -37,7 +37,7 @@ def _dictionary(labels: DataFrame, category: str, pick: Callable = first_per_key
 
 def _look_up(df: DataFrame, dictionary: DataFrame, code: Column, into: str) -> DataFrame:
     entries = dictionary.select(F.col("code").alias("_code"), F.col("description").alias(into))
-    return attach_dictionary(df.withColumn("_code", code), entries, ["_code"]).drop("_code")
+    return attach_small(df.withColumn("_code", code), entries, ["_code"]).drop("_code")
 
 
 def decode_codes(df: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -81,7 +81,7 @@ def nace_labels(labels: DataFrame) -> DataFrame:
 
 def label_nace(df: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``nace_label`` regardless of the row's edition, so that one code always reads the same."""
-    return attach_dictionary(df, nace_labels(labels), ["nace_code"]).select(*df.columns, "nace_label")
+    return attach_small(df, nace_labels(labels), ["nace_code"]).select(*df.columns, "nace_label")
 
 
 def label_nace_versioned(df: DataFrame, labels: DataFrame) -> DataFrame:
@@ -92,6 +92,6 @@ def label_nace_versioned(df: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("code").alias("nace_code"),
         empty_to_null("description").alias("_own"),
     )
-    own = attach_dictionary(df, editions, ["nace_version", "nace_code"])
+    own = attach_small(df, editions, ["nace_version", "nace_code"])
     both = _look_up(own, _dictionary(labels, NACE_ANY_EDITION, last_per_key), F.col("nace_code"), "_general")
     return both.select(*df.columns, F.coalesce("_own", "_general", F.lit("")).alias("nace_label"))

@@ -1,11 +1,13 @@
 """Joins and keyed merges of two tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.scratch import materialize
+
 # Spark's estimate starts from compressed file sizes, so this leaves room for a table to unpack.
 LARGEST_BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -26,11 +28,21 @@ def attach(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.withColumns(key_hash).join(dimension.withColumns(key_hash), [*key_hash, *keys], how).drop(*key_hash)
 
 
-def attach_dictionary(facts: DataFrame, dictionary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that is expected to be small: broadcast if it really is, else :func:`attach`."""
-    if dictionary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= LARGEST_BROADCAST_BYTES:
-        return facts.join(F.broadcast(dictionary), list(keys), "left")
-    return attach(facts, dictionary, keys)
+def attach_small(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table that is expected to be small: by broadcast if it really is, else by :func:`attach`."""
+    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= LARGEST_BROADCAST_BYTES:
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return attach(facts, dimension, keys, how)
+
+
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a large table whose key occurs in ``wanted``.
+
+    Spark takes keys that come from a large table to be many, and would start shuffling the rows at
+    once. They are stored first so that their real size is known: if they are few, no row moves.
+    """
+    stored = materialize(wanted.select(*keys).distinct(), "wanted-keys")
+    return lambda rows: attach_small(rows, stored, keys, "left_semi").select(rows.columns)
 
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

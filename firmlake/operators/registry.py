@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.cleaning import drop_blank_keys, normalize_ids
-from firmlake.operators.merges import attach
+from firmlake.operators.merges import present_in
 from firmlake.operators.picks import first_per_key
 
 COMPANY = "enterprise_number"
@@ -68,7 +68,7 @@ class Registry:
 
     @cached_property
     def of_companies(self) -> "Registry":
-        """The registry without the rows of establishments and of unknown numbers, however many those are."""
+        """The registry without the rows of establishments and unknown numbers, which no company's list needs."""
         return self.only(self.companies)
 
     def only(self, companies: DataFrame) -> "Registry":
@@ -77,6 +77,6 @@ class Registry:
         def load(name: str) -> DataFrame:
             rows = self.table(name)
             key = next((column for column in (COMPANY, ENTITY) if column in rows.columns), None)
-            return attach(rows, companies.select(F.col(COMPANY).alias(key)), [key], "left_semi") if key else rows
+            return present_in(rows, companies.select(F.col(COMPANY).alias(key)), [key]) if key else rows
 
         return Registry(load, self.label_language)

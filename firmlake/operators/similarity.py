@@ -6,7 +6,7 @@ names meet only if they share their rarest pieces (prefix filtering; Xiao et al.
 Similarity Joins for Near Duplicate Detection").
 """
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from firmlake.operators.registry import COMPANY
 from firmlake.scratch import materialize
 
 PIECE_LENGTH = 3
-THRESHOLD = Decimal("0.8")
+THRESHOLD = Fraction("0.8")
 
 # Names of up to this many pieces meet on two shared pieces. Longer ones would have too many such
 # keys, and are rare enough to meet on one.
@@ -44,27 +44,32 @@ def _named_companies(companies: DataFrame) -> DataFrame:
     return materialize(named.withColumn("name_id", name_id), "company-names")
 
 
+def _fingerprint() -> Column:
+    """64 bits, of which each piece flips one. Two names differ in at least as many pieces as bits."""
+    return F.expr("aggregate(pieces, 0L, (bits, piece) -> bits ^ shiftleft(1L, pmod(hash(piece), 64)))")
+
+
 def _distinct_names(named: DataFrame) -> DataFrame:
-    """One row per ``name_id`` with its ``size`` and its ``shared`` pieces, rarest in its postcode first.
+    """One row per ``name_id``: its ``size``, ``bits`` and ``shared`` pieces, rarest in its postcode first.
 
     Pieces that no other name in the postcode has can match nothing, so they are only counted.
     """
-    pieces = named.dropDuplicates(["name_id"]).select(
-        "name_id", "zipcode", F.size("pieces").alias("size"), F.explode("pieces").alias("piece")
-    )
+    name = ["name_id", "zipcode", "size", "bits"]
+    names = named.dropDuplicates(["name_id"]).withColumns({"size": F.size("pieces"), "bits": _fingerprint()})
+    pieces = names.select(*name, F.explode("pieces").alias("piece"))
     uses = pieces.groupBy("zipcode", "piece").agg(F.count("*").alias("uses")).where("uses > 1")
-    ranked = attach(pieces, uses, ["zipcode", "piece"], "inner").groupBy("name_id", "zipcode", "size")
+    ranked = attach(pieces, uses, ["zipcode", "piece"], "inner").groupBy(*name)
     return materialize(ranked.agg(ordered_list(F.col("piece"), "uses").alias("shared")), "distinct-names")
 
 
-def _meeting_keys(threshold: Decimal) -> Column:
+def _meeting_keys(threshold: Fraction) -> Column:
     """Keys of which any two similar names have at least one in common.
 
     They share at least ``needed`` pieces. So the first of those lies before the last ``needed - 1``
     pieces of either name, and the second before the last ``needed - 2``.
     """
     size = F.col("size")
-    needed = F.ceil(size * threshold).cast("int")
+    needed = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
 
     def rarest(spare: int) -> Column:
         return F.slice("shared", 1, F.greatest(F.size("shared") - needed + spare, F.lit(0)))
@@ -73,29 +78,35 @@ def _meeting_keys(threshold: Decimal) -> Column:
         return F.transform(F.slice("shared", 1, place), lambda earlier: F.concat(earlier, piece))
 
     twos = F.when(size <= LONGEST_PAIR_KEYED, F.flatten(F.transform(rarest(2), with_earlier)))
-    ones = F.when((size > LONGEST_PAIR_KEYED * threshold) | (needed < 2), rarest(1))
+    ones = F.when((size > int(LONGEST_PAIR_KEYED * threshold)) | (needed < 2), rarest(1))
     return F.flatten(F.array_compact(F.array(twos, ones)))
 
 
-def _similar_names(named: DataFrame, threshold: Decimal) -> DataFrame:
+def _similar_names(named: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs (``name_a``, ``name_b``) of different names whose ``similarity`` reaches the threshold."""
+    both = F.col("size_a") + F.col("size_b")
+
+    def suffices(common: Column) -> Column:
+        return common * threshold.denominator >= (both - common) * threshold.numerator
+
     names = _distinct_names(named)
-    keyed = names.select("name_id", "zipcode", "size", F.explode(_meeting_keys(threshold)).alias("key"))
-    keyed = keyed.select(F.xxhash64("zipcode", "key"), "name_id", "size")
-    met = keyed.toDF("key", "name_a", "size_a").join(keyed.toDF("key", "name_b", "size_b"), "key")
-    alike_in_size = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold
-    candidates = met.where((F.col("name_a") < F.col("name_b")) & alike_in_size).drop("key").distinct()
+    keyed = names.withColumn("key", F.explode(_meeting_keys(threshold)))
+    keyed = keyed.select(F.xxhash64("zipcode", "key"), "name_id", "size", "bits")
+    side_a, side_b = (keyed.toDF("key", f"name_{side}", f"size_{side}", f"bits_{side}") for side in "ab")
+    # Sizes and fingerprints rule out nearly all chance meetings before a row is built for them.
+    most_common = F.least("size_a", "size_b", (both - F.bit_count(F.expr("bits_a ^ bits_b"))) / 2)
+    met = side_a.join(side_b, "key").where(suffices(most_common) & (F.col("name_a") < F.col("name_b")))
+    candidates = met.select("name_a", "size_a", "name_b", "size_b").distinct()
     for side in "ab":
-        shared = names.select(F.col("name_id").alias(f"name_{side}"), F.col("shared").alias(f"shared_{side}"))
+        shared = names.select("name_id", "shared").toDF(f"name_{side}", f"shared_{side}")
         candidates = candidates.join(shared, f"name_{side}")
-    common, either = F.col("common"), F.col("size_a") + F.col("size_b") - F.col("common")
+    common = F.col("common")
     compared = candidates.withColumn("common", computed_once(F.size(F.array_intersect("shared_a", "shared_b"))))
-    similar = compared.where(common >= either * threshold)
-    return similar.select("name_a", "name_b", (common / either).alias("similarity"))
+    return compared.where(suffices(common)).select("name_a", "name_b", (common / (both - common)).alias("similarity"))
 
 
 def similar_company_names(
-    companies: DataFrame, threshold: Decimal = THRESHOLD, tile_size: int = TILE_SIZE
+    companies: DataFrame, threshold: Fraction = THRESHOLD, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Every pair of companies with one ``zipcode`` and a similar ``legal_name``.
 
@@ -125,7 +136,7 @@ def similar_company_names(
     )
 
 
-def similar_name_groups(companies: DataFrame, threshold: Decimal = THRESHOLD) -> DataFrame:
+def similar_name_groups(companies: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
     """The companies that similar names connect, directly or not, in groups named by their lowest number."""
     named = _named_companies(companies)
     edges = materialize(undirected(_similar_names(named, threshold).select("name_a", "name_b")), "similar-names")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.text import or_else, without
 from firmlake.operators.deposits import current_listings, extract_deposits
+from firmlake.operators.merges import absent_from
 from firmlake.operators.picks import first_per_key
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.responses import good_responses
@@ -28,18 +29,20 @@ def catalog_documents(archive: Table, records: DataFrame, downloads: DataFrame,
     never replaced, and it stays held when a later download of it fails.
     """
     request = [COMPANY, id_column]
-    records = materialize(records, "archive-records")
-    content = F.col("body").cast("binary").alias("content")
-    bodies = downloads.select(COMPANY, F.col("resource_id").alias(id_column), "size_bytes", content)
-    named = first_per_key(records.dropna(subset="file_name"), [*request, "file_name"], "position")
-    fetched = named.select(*request, "file_name", "position").join(bodies, request)
-    archive.insert_absent(first_per_key(fetched, ["file_name"], COMPANY, "position").drop("position"))
-
-    keys = [*request, "file_name"]
-    sizes = records.join(archive.read().select(*keys, F.col("size_bytes").alias("archived")), keys, "left")
-    sizes = sizes.join(fetched.select(*keys, F.col("size_bytes").alias("fetched")), keys, "left")
-    size = F.coalesce("archived", "fetched")
-    return sizes.select(*records.columns, size.isNotNull().alias("is_stored"), size.alias("size_bytes"))
+    downloads = downloads.withColumnRenamed("resource_id", id_column)
+    matched = materialize(records.join(downloads.select(*request, "size_bytes"), request, "left"), "archive-records")
+
+    # Which download becomes which file is settled without the bodies, so that they move only once.
+    files = first_per_key(matched.dropna(subset=["file_name", "size_bytes"]), ["file_name"], COMPANY, "position")
+    if archive.exists():
+        files = absent_from(files, archive.read(), ["file_name"])
+    bodies = downloads.select(*request, F.col("body").cast("binary").alias("content"))
+    archive.append(files.select(*request, "file_name", "size_bytes").join(bodies, request))
+
+    held = archive.read().select(*request, "file_name", F.col("size_bytes").alias("held_bytes"))
+    size = F.when(F.col("file_name").isNotNull(), F.coalesce("held_bytes", "size_bytes"))
+    catalog = matched.join(held, [*request, "file_name"], "left")
+    return catalog.select(*records.columns, size.isNotNull().alias("is_stored"), size.alias("size_bytes"))
 
 
 def _downloads(payloads: DataFrame, source: str) -> DataFrame:

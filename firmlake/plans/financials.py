@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.operators.filings import locate_filings
 from firmlake.operators.history import financial_history
 from firmlake.operators.kpis import BUILD_RULES, RatioRules, filing_kpis
-from firmlake.operators.merges import attach
+from firmlake.operators.merges import key_filter
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.reports import count_as, side_by_side
 from firmlake.sources.lake import Lake
@@ -33,7 +33,7 @@ def build_history(lake: Lake, files: DataFrame, now: datetime, rules: RatioRules
 
 def files_of(files: DataFrame, companies: DataFrame) -> DataFrame:
     """The filings of some companies, picked by path so that no other body is parsed."""
-    return attach(locate_filings(files), companies.select(COMPANY).distinct(), [COMPANY], "left_semi")
+    return locate_filings(files).transform(key_filter(companies, [COMPANY]))
 
 
 def refresh_financials(lake: Lake, files: DataFrame, since: datetime, now: datetime) -> DataFrame:

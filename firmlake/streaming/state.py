@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.functions.lists import ordered_list
-from firmlake.operators.merges import attach
+from firmlake.operators.merges import key_filter
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.reports import side_by_side
 from firmlake.operators.state import (
@@ -51,9 +51,9 @@ def apply_events(lake: Lake, events: DataFrame) -> None:
     if not batch.where(is_interrupt).isEmpty():
         unfinished = (F.col("status") == IN_PROGRESS) | (F.col("error_text") == INTERRUPTED)
         affected = affected.union(state.where(unfinished).select(COMPANY))
-    their_events = attach(log.where(~is_interrupt), affected.distinct(), [COMPANY], "left_semi")
-    folded = acquisition_state(their_events.unionByName(log.where(is_interrupt)))
-    lake.state.upsert(folded.join(state.select(COMPANY, *COHORT_DETAILS), COMPANY, "left"))
+    of_affected = key_filter(affected, [COMPANY])
+    folded = acquisition_state(of_affected(log.where(~is_interrupt)).unionByName(log.where(is_interrupt)))
+    lake.state.upsert(folded.join(of_affected(state).select(COMPANY, *COHORT_DETAILS), COMPANY, "left"))
 
 
 def progress_snapshot(state: DataFrame) -> DataFrame:

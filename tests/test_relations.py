@@ -2,7 +2,7 @@
 
 import random
 import re
-from decimal import Decimal
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pytest
@@ -66,10 +66,10 @@ def test_similar_names_are_exactly_those_that_comparing_all_pairs_finds(spark, t
     expected = [
         (a, b, zip_a, len(x & y) / len(x | y))
         for (a, x, zip_a), (b, y, zip_b) in combinations([(n, pieces(name), z) for n, name, z in companies], 2)
-        if zip_a and zip_a == zip_b and x and len(x & y) >= Decimal(threshold) * len(x | y)
+        if zip_a and zip_a == zip_b and x and len(x & y) >= Fraction(threshold) * len(x | y)
     ]
     given = frame(spark, **dict(zip(("enterprise_number", "legal_name", "zipcode"), zip(*companies))))
-    assert tuples(similar_company_names(given, Decimal(threshold), tile_size=4)) == expected
+    assert tuples(similar_company_names(given, Fraction(threshold), tile_size=4)) == expected
 
 
 def test_spellings_of_one_officer_are_merged_and_near_namesakes_are_not(spark):

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators import kpis
-from firmlake.operators.merges import attach, attach_dictionary
+from firmlake.operators.filings import locate_filings
+from firmlake.operators.merges import attach, attach_small
 from firmlake.operators.picks import top_n_per_key
 from firmlake.operators.ranking import exact_medians, value_distribution, with_position
+from firmlake.plans.financials import files_of
 from firmlake.queries.markets import lodging_cohort
 from firmlake.queries.statistics import legal_form_distribution
 from firmlake.sources.datasets import load_table
@@ -74,7 +76,7 @@ def test_a_hot_join_key_is_split_where_a_plain_join_would_not_be(spark):
 @pytest.mark.parametrize(("entries", "broadcast"), [(1000, True), (10**9, False)])
 def test_a_dictionary_is_broadcast_only_while_it_is_small(spark, entries, broadcast):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        labelled = attach_dictionary(spark.range(10**9), spark.range(entries).withColumn("label", F.lit("a")), ["id"])
+        labelled = attach_small(spark.range(10**9), spark.range(entries).withColumn("label", F.lit("a")), ["id"])
         assert ("BroadcastHashJoin" in plan_of(labelled)) == broadcast
 
 
@@ -89,6 +91,12 @@ def test_filings_are_parsed_once_and_without_a_shuffle(spark, sample_dir):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_picking_the_files_of_a_few_companies_shuffles_no_body(spark, sample_dir):
+    files = load_table(spark, sample_dir, "filing_files")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning" not in plan_of(files_of(files, locate_filings(files).where("fiscal_year = 2025")))
+
+
 def test_reports_read_only_the_tables_and_rows_that_they_need(spark, sample_dir):
     assert plan_of(legal_form_distribution(spark, sample_dir)).count("FileScan") == 2
     assert "PushedFilters: [In(nace_code" in plan_of(lodging_cohort(spark, sample_dir))
