@@ -13,19 +13,15 @@ _FIELD = r'[^"\n]*+(?:""[^"\n]*+)*+'
 _BLANKS = r"[ \t\r]*+"
 _QUOTES = r'(?:"")*+'
 _SEPARATOR = '","'
-_LINE_END = r"(?=\r?\n|\z)"
+_ANY_ENTRY = f"{_FIELD}{_SEPARATOR}{_FIELD}"
 
 
-def _entry_pattern(key: str) -> str:
-    """Matches an entry with the line break before it; group 1 is what its outer quotes enclose."""
-    return rf'\n"({key}{_SEPARATOR}{_FIELD})"{_LINE_END}'
+def _search(body: Column | str, entry: str) -> tuple[Column, Column]:
+    """The text and the pattern that find the lines of a body whose outer quotes enclose ``entry``."""
+    return F.concat(F.lit("\n"), body), F.lit(rf'\n"{entry}"(?=\r?\n|\z)')
 
 
-def _from_line_break(body: Column | str) -> Column:
-    return F.concat(F.lit("\n"), body)
-
-
-def _field_text(field: Column) -> Column:
+def field_text(field: Column) -> Column:
     """A field with doubled quotes undone, stripped of white space and then of quotes."""
     return strip(strip(F.replace(field, F.lit('""'), F.lit('"'))), '"')
 
@@ -37,27 +33,33 @@ def body_lines(body: Column | str) -> Column:
 
 def is_entry(line: Column | str) -> Column:
     """Whether a line is exactly two quoted fields joined by a comma."""
-    return matches_whole(line, f'"{_FIELD}{_SEPARATOR}{_FIELD}"')
+    return matches_whole(line, f'"{_ANY_ENTRY}"')
 
 
 def entry_key(line: Column | str) -> Column:
     """The key of a line that is an entry."""
-    return _field_text(F.regexp_extract(line, rf'\A"({_FIELD})', 1))
+    return field_text(F.regexp_extract(line, rf'\A"({_FIELD})', 1))
 
 
 def entry_value(line: Column | str) -> Column:
     """The value of a line that is an entry."""
-    return _field_text(F.regexp_extract(line, rf'\A"{_FIELD}{_SEPARATOR}({_FIELD})', 1))
+    return field_text(F.regexp_extract(line, rf'\A"{_FIELD}{_SEPARATOR}({_FIELD})', 1))
 
 
 def has_entry(body: Column | str) -> Column:
-    """Whether a body is readable, that is, has at least one entry. False for a null body."""
-    return F.coalesce(_from_line_break(body).rlike(_entry_pattern(_FIELD)), F.lit(False))
+    """Whether a body has at least one entry."""
+    return F.rlike(*_search(body, _ANY_ENTRY))
 
 
 def entry_count(body: Column | str) -> Column:
     """The number of entries in a body."""
-    return F.regexp_count(_from_line_break(body), F.lit(_entry_pattern(_FIELD))).cast("bigint")
+    return F.regexp_count(*_search(body, _ANY_ENTRY)).cast("bigint")
+
+
+def all_entries(body: Column | str) -> Column:
+    """Every entry of a body, in order: its ``key``, and its ``value`` still to go through :func:`field_text`."""
+    keys, values = (F.regexp_extract_all(*_search(body, f"({_FIELD}){_SEPARATOR}({_FIELD})"), n) for n in (1, 2))
+    return F.zip_with(keys, values, lambda key, value: F.struct(field_text(key).alias("key"), value.alias("value")))
 
 
 def wanted_entries(body: Column | str, keys: Iterable[str]) -> Column:
@@ -65,17 +67,16 @@ def wanted_entries(body: Column | str, keys: Iterable[str]) -> Column:
 
     One pass over the body finds them all, and no text is built for the other lines.
     """
-    wanted = "|".join(re.escape(key) for key in keys)
-    pattern = _entry_pattern(f"{_BLANKS}{_QUOTES}(?:{wanted}){_QUOTES}{_BLANKS}")
-    found = F.reverse(F.regexp_extract_all(_from_line_break(body), F.lit(pattern), 1))
 
     def keyed(text: Column) -> Column:
         return F.struct(strip(F.substring_index(text, _SEPARATOR, 1), ' \t\r"').alias("key"), text.alias("text"))
 
-    return F.transform(found, keyed)
+    wanted = "|".join(re.escape(key) for key in keys)
+    entry = f"({_BLANKS}{_QUOTES}(?:{wanted}){_QUOTES}{_BLANKS}{_SEPARATOR}{_FIELD})"
+    return F.transform(F.reverse(F.regexp_extract_all(*_search(body, entry), 1)), keyed)
 
 
 def last_value(entries: Column, key: str) -> Column:
     """The value of the last entry with ``key`` among :func:`wanted_entries`, or null."""
     text = F.get(entries, F.array_position(entries["key"], key).cast("int") - 1)["text"]
-    return _field_text(F.substr(text, F.instr(text, _SEPARATOR) + len(_SEPARATOR)))
+    return field_text(F.substr(text, F.instr(text, _SEPARATOR) + len(_SEPARATOR)))

@@ -49,22 +49,26 @@ def dedup_activities(activities: DataFrame, labels: DataFrame) -> DataFrame:
 
 def split_activities(registry: Registry, n_other: int = 3) -> DataFrame:
     """Each company's main activities, its first ``n_other`` others, and how many more it has."""
-    activities = by_company(distinct_activities(registry.activities, registry.labels))
     is_main = F.col("classification") == MAIN
-    others = activities.where(~is_main)
+    activities = by_company(distinct_activities(registry.activities, registry.labels))
+    # Each main activity is a group of its own, so the limit applies to the others only.
+    grouped = activities.withColumn("main_line", F.when(is_main, F.col("line_no")))
+    shown = top_n_per_key(grouped, [COMPANY, "main_line"], max(n_other, 1), "line_no")
     item = F.struct("nace_code", "nace_version", F.coalesce(empty_to_null("nace_label"), "nace_code").alias("label"))
-    split = registry.companies
-    for rows, summary in (
-        (activities.where(is_main), ordered_list(item, "line_no").alias("main")),
-        (top_n_per_key(others, [COMPANY], n_other, "line_no"), ordered_list(item, "line_no").alias("shown")),
-        (others, F.count("*").alias("other_count")),
-    ):
-        split = split.join(rows.groupBy(COMPANY).agg(summary), COMPANY, "left")
-    return split.select(
-        COMPANY,
-        or_empty("main").alias("main_activities"),
-        or_empty("shown").alias("other_activities"),
-        F.greatest(F.col("other_count") - n_other, F.lit(0)).alias("hidden_count"),
+    lists = shown.groupBy(COMPANY).agg(
+        ordered_list(item, "line_no", where=is_main).alias("main"),
+        ordered_list(item, "line_no", where=~is_main & (F.col("position") <= n_other)).alias("others"),
+    )
+    other_counts = activities.where(~is_main).groupBy(COMPANY).count()
+    return (
+        registry.companies.join(lists, COMPANY, "left")
+        .join(other_counts, COMPANY, "left")
+        .select(
+            COMPANY,
+            or_empty("main").alias("main_activities"),
+            or_empty("others").alias("other_activities"),
+            F.greatest(F.col("count") - n_other, F.lit(0)).alias("hidden_count"),
+        )
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.entries import body_lines
 from firmlake.functions.identifiers import bare_number
 from firmlake.operators.filings import (
     METADATA_KEYS,
@@ -60,7 +61,7 @@ def validate_filings(files: DataFrame) -> DataFrame:
     assets, liabilities, accumulated, of_the_year, brought_forward = (F.col(account_column(code)) for code in codes)
     texts = {"stated_number": "Entity number", "period_end": METADATA_KEYS["period_end"]}
     checks = {
-        "broken_line": F.col("line_count") > F.col("entry_count"),
+        "broken_line": F.size(F.array_remove(body_lines("body"), "")) > F.col("entry_count"),
         "repeated_key": F.col("entry_count") > F.size("final_entries"),
         "text_amount": has_account(with_amount=False),
         "no_amounts": ~has_account(with_amount=True),

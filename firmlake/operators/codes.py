@@ -25,6 +25,7 @@ CODED_COLUMNS = {
 LEGAL_ATTRIBUTES = ("status", "juridical_situation", "juridical_form", "type_of_enterprise")
 
 # The dictionary categories of the editions of the activity codes, and the one without an edition.
+NACE_PREFIX = "Nace"
 NACE_EDITIONS = ("Nace2003", "Nace2008", "Nace2025")
 NACE_ANY_EDITION = "NaceCode"
 
@@ -86,12 +87,13 @@ def label_nace(df: DataFrame, labels: DataFrame) -> DataFrame:
 
 def label_nace_versioned(df: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``nace_label`` from the row's own edition, else from the general list, else as empty text."""
-    editions = last_per_key(labels.where(F.col("category").startswith("Nace")), ["category", "code"], "line_no")
-    editions = editions.select(
-        F.substr("category", F.lit(len("Nace") + 1)).alias("nace_version"),
+    entries = labels.where(F.col("category").startswith(NACE_PREFIX)).select(
+        F.substr("category", F.lit(len(NACE_PREFIX) + 1)).alias("nace_version"),
         F.col("code").alias("nace_code"),
         empty_to_null("description").alias("_own"),
+        "line_no",
     )
+    editions = last_per_key(entries, ["nace_version", "nace_code"], "line_no").drop("line_no")
     own = attach_small(df, editions, ["nace_version", "nace_code"])
     both = _look_up(own, _dictionary(labels, NACE_ANY_EDITION, last_per_key), F.col("nace_code"), "_general")
     return both.select(*df.columns, F.coalesce("_own", "_general", F.lit("")).alias("nace_label"))

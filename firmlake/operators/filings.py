@@ -88,45 +88,43 @@ def with_entries(files: DataFrame, texts: Mapping[str, str], accounts: Iterable[
 
 
 def with_final_entries(files: DataFrame) -> DataFrame:
-    """Add ``final_entries``: every ``key`` with the last ``line`` that has it, in key order.
+    """Add the body's ``entry_count``, and as ``final_entries`` the last entry of each of its keys."""
 
-    ``entry_count`` and ``line_count`` tell how many entries and non-empty lines the body has.
-    """
-
-    def keyed(line: Column, place: Column) -> Column:
-        return F.struct(entries.entry_key(line).alias("key"), place.alias("place"), line.alias("line"))
+    def placed(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry.alias("entry"))
 
-    def is_last_of_its_key(entry: Column, place: Column) -> Column:
-        return ~entry["key"].eqNullSafe(F.get("_by_key", place + 1)["key"])
+    def is_last_of_its_key(item: Column, place: Column) -> Column:
+        return ~item["key"].eqNullSafe(F.get("_by_key", place + 1)["key"])
 
-    by_key = F.sort_array(F.transform(F.filter("_lines", entries.is_entry), keyed))
+    # Few filings repeat a key, and only those have to be sorted.
+    repeats_a_key = F.size(F.array_distinct("_all.key")) < F.size("_all")
+    final = F.coalesce(F.filter("_by_key", is_last_of_its_key)["entry"], "_all")
     return (
-        files.withColumn("_lines", F.array_remove(or_empty(entries.body_lines("body")), ""))
-        .withColumn("_by_key", computed_once(by_key))
-        .withColumn("final_entries", F.filter("_by_key", is_last_of_its_key))
-        .withColumns({"entry_count": F.size("_by_key"), "line_count": F.size("_lines")})
-        .drop("_lines", "_by_key")
+        files.withColumn("_all", computed_once(or_empty(entries.all_entries("body"))))
+        .withColumn("_by_key", computed_once(F.when(repeats_a_key, F.sort_array(F.transform("_all", placed)))))
+        .withColumns({"entry_count": F.size("_all"), "final_entries": final})
+        .drop("_all", "_by_key")
     )
 
 
 def _final_accounts() -> Column:
-    return F.filter("final_entries", lambda entry: entry["key"].substr(1, 1).between("0", "9"))
+    return F.filter("final_entries", lambda entry: F.ascii(entry["key"]).between(ord("0"), ord("9")))
 
 
 def has_account(with_amount: bool) -> Column:
     """Whether ``final_entries`` has an account code with an amount, or else one with other text."""
-    return F.exists(_final_accounts(), lambda entry: is_amount(entries.entry_value(entry["line"])) == with_amount)
+    return F.exists(_final_accounts(), lambda entry: is_amount(entries.field_text(entry["value"])) == with_amount)
 
 
 def pivot_filings(files: DataFrame, accounts: Sequence[str] = ("70", "9904", "10/15", "20/58")) -> DataFrame:
-    """One row per readable filing: its description, the chosen accounts, and all its ``amounts``."""
+    """One row per readable filing: its description, the chosen accounts, and all its ``amounts`` by code."""
     wide = with_final_entries(with_entries(readable_filings(files), METADATA_KEYS, accounts))
     parsed = F.zip_with(
         "_accounts.key",
-        F.transform("_accounts.line", entries.entry_value),
+        F.transform("_accounts.value", entries.field_text),
         lambda key, text: F.struct(key.alias("entry_key"), parse_amount(text).alias("amount")),
     )
     return wide.withColumn("_accounts", _final_accounts()).select(
         *(*FILING_KEY, *METADATA_KEYS, *map(account_column, accounts)),
-        F.filter(parsed, lambda entry: entry["amount"].isNotNull()).alias("amounts"),
+        F.sort_array(F.filter(parsed, lambda entry: entry["amount"].isNotNull())).alias("amounts"),
     )

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Web pages and JSON compress well, so a small shuffle partition can still be a lot of parsing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A sketch per activity code fits in memory; past the default of 128 groups Spark would sort instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Unlike the default encoding, this one has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One job has more than the default hundred generated classes, so each batch would compile them anew.
