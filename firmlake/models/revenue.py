@@ -13,8 +13,8 @@ from firmlake.scratch import materialize
 # Measures that every filing model has and that move with turnover. Purchases and stock changes are
 # published only together with revenue, so they are of no use where it has to be estimated.
 SIGNALS = (
-    *("operating_margin", "payroll", "staff_fte", "depreciation", "ebit"),
-    *("receivables", "cash", "trade_debt", "fixed_assets"),
+    "operating_margin", "payroll", "staff_fte", "depreciation", "ebit",
+    "receivables", "cash", "trade_debt", "fixed_assets",
 )
 
 # Logarithms are kept within this range, so that one absurd amount cannot steer the fit.

@@ -81,7 +81,7 @@ def annual_accounts_catalog(payloads: DataFrame) -> DataFrame:
     linked_pdf = (F.col("origin") == "json") & F.col("has_pdf") & (year != "")
     linked_csv = F.col("has_csv") & matches_whole(year, "[0-9]{4}") & (year >= str(FIRST_YEAR))
     return one_filing_per_year(listed_accounts(payloads)).select(
-        *(COMPANY, "year_text", "origin", "language_text", "model_code", "deposit_date", "has_pdf", "has_csv"),
+        COMPANY, "year_text", "origin", "language_text", "model_code", "deposit_date", "has_pdf", "has_csv",
         F.when(linked_pdf, path("pdf")).alias("pdf_path"),
         F.when(linked_csv, path("csv")).alias("csv_path"),
     )

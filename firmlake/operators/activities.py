@@ -82,8 +82,8 @@ def activity_listing(activities: DataFrame, labels: DataFrame) -> DataFrame:
     order = (F.desc_nulls_last("nace_version"), F.asc_nulls_last("classification"), "line_no")
     numbered = with_position(drop_blank_keys(activities, ENTITY), [ENTITY], *order)
     return described_activities(numbered, labels).select(
-        *("line_no", ENTITY, "position", "nace_version", "nace_code"),
-        *("classification", "classification_label", "activity_group", "group_label"),
+        "line_no", ENTITY, "position", "nace_version", "nace_code",
+        "classification", "classification_label", "activity_group", "group_label",
     )
 
 

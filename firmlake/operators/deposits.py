@@ -35,7 +35,7 @@ def parse_listings(responses: DataFrame, *keep: str) -> DataFrame:
         ),
     )
     listings = with_json(responses).select(
-        *(COMPANY, *keep),
+        COMPANY, *keep,
         computed_once(deposits).alias("deposits"),
         F.try_variant_get("root", "$.totalElements", "bigint").alias("total_elements"),
         F.try_variant_get("root", "$.totalPages", "bigint").alias("total_pages"),
@@ -86,7 +86,7 @@ def newest_deposits(listings: DataFrame, n: int = 10) -> DataFrame:
     return numbered(listings.withColumn("remaining_count", remaining), newest, "remaining_count").select(
         COMPANY,
         F.col("position").alias("recency"),
-        *("item.deposit_id", "item.reference", "item.period_end_date", "item.deposit_date", "remaining_count"),
+        "item.deposit_id", "item.reference", "item.period_end_date", "item.deposit_date", "remaining_count",
     )
 
 

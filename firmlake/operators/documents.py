@@ -17,8 +17,8 @@ from firmlake.operators.registry import COMPANY, ENTITY, Registry, by_company
 CHILD_LISTS = {
     "denominations": ("lang", "type_of_denomination", "denomination"),
     "addresses": (
-        *("type_of_address", "zipcode", "municipality_fr", "municipality_nl", "street_fr", "street_nl"),
-        *("house_number", "box", "country_fr", "country_nl"),
+        "type_of_address", "zipcode", "municipality_fr", "municipality_nl", "street_fr", "street_nl",
+        "house_number", "box", "country_fr", "country_nl",
     ),
     "activities": ACTIVITY_FIELDS,
     "contacts": ("entity_contact", "contact_type", "contact_value"),
@@ -67,11 +67,11 @@ def _clean(raw: DataFrame, activities: DataFrame, labels: DataFrame) -> DataFram
     distinct = child_list(distinct_activities(activities, labels), "activities", "nace_label")
     documents = decode_padded(assemble(tidied.drop("activities"), distinct), labels, "status", "juridical_form")
     return documents.select(
-        *(COMPANY, "status", "status_label", "juridical_situation", "type_of_enterprise"),
-        *("juridical_form", "form_label"),
+        COMPANY, "status", "status_label", "juridical_situation", "type_of_enterprise",
+        "juridical_form", "form_label",
         iso_date_text("start_date").alias("start_date"),
         or_else(F.get("denominations", 0)["denomination"], "").alias("primary_name"),
-        *("denominations", "address", "activities", "contacts"),
+        "denominations", "address", "activities", "contacts",
     )
 
 

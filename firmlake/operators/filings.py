@@ -125,6 +125,6 @@ def pivot_filings(files: DataFrame, accounts: Sequence[str] = ("70", "9904", "10
         lambda key, text: F.struct(key.alias("entry_key"), parse_amount(text).alias("amount")),
     )
     return wide.withColumn("_accounts", _final_accounts()).select(
-        *(*FILING_KEY, *METADATA_KEYS, *map(account_column, accounts)),
+        *FILING_KEY, *METADATA_KEYS, *map(account_column, accounts),
         F.sort_array(F.filter(parsed, lambda entry: entry["amount"].isNotNull())).alias("amounts"),
     )

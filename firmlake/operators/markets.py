@@ -66,7 +66,7 @@ def sector_peer_ranking(companies: DataFrame, kpis: DataFrame) -> DataFrame:
     returns = value_distribution(peers, keys, "roe_pct")
     standings = attach(returns, exact_medians(returns, keys, "roe_pct"), keys)
     return attach(peers, standings, [*keys, "roe_pct"]).select(
-        *(COMPANY, "fiscal_year", "nace_code", "roe_pct"),
+        COMPANY, "fiscal_year", "nace_code", "roe_pct",
         F.col("size").alias("peer_count"),
         (F.col("size") - F.col("below") - F.col("equal") + 1).alias("roe_rank"),
         (F.col("below") / F.col("size")).alias("share_below"),

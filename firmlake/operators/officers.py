@@ -69,7 +69,7 @@ def resolve_officer_identities(mentions: DataFrame) -> DataFrame:
     mandates = first_per_key(resolved, ["person_id", COMPANY], -F.col("mentions"), "officer_name")
     persons = names.join(mandates.groupBy("person_id").agg(F.count("*").alias("company_count")), "person_id")
     return attach(mandates, persons, ["person_id"]).select(
-        *("person_id", "person_name", COMPANY),
+        "person_id", "person_name", COMPANY,
         F.col("officer_name").alias("name_on_page"),
-        *("company_count", "spelling_count"),
+        "company_count", "spelling_count",
     )

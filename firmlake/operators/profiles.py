@@ -34,10 +34,10 @@ def enterprise_profile(registry: Registry) -> DataFrame:
         profile = profile.join(by_company(part), COMPANY, "left")
     profile = label_nace(decode_codes(profile, registry.labels, *LEGAL_ATTRIBUTES), registry.labels)
     return profile.select(
-        *(COMPANY, "legal_name", "trade_name", "status", "status_label", "juridical_situation", "situation_label"),
-        *("juridical_form", "form_label", "type_of_enterprise", "type_label", "start_date"),
-        *("zipcode", "municipality", "street", "house_number", "box", "country"),
-        *("nace_code", "nace_version", "nace_label", "tel", "email", "web", "fax"),
+        COMPANY, "legal_name", "trade_name", "status", "status_label", "juridical_situation", "situation_label",
+        "juridical_form", "form_label", "type_of_enterprise", "type_label", "start_date",
+        "zipcode", "municipality", "street", "house_number", "box", "country",
+        "nace_code", "nace_version", "nace_label", "tel", "email", "web", "fax",
     )
 
 
@@ -56,8 +56,8 @@ def establishment_profile(
     own = names.join(registered_address(registry.addresses, address_types), ENTITY, "full")
     sites = attach(registry.establishments, by_establishment(own), ["establishment_number"])
     return _with_parent(sites, profile).select(
-        *("line_no", "establishment_number", COMPANY, "parent_name", "parent_form_label", "start_date"),
-        *("establishment_name", "zipcode", "municipality", "street", "house_number", "country"),
+        "line_no", "establishment_number", COMPANY, "parent_name", "parent_form_label", "start_date",
+        "establishment_name", "zipcode", "municipality", "street", "house_number", "country",
     )
 
 

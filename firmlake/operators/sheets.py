@@ -43,8 +43,8 @@ def _contact_lists(contacts: DataFrame, types: Mapping[str, str] = CONTACT_LISTS
 def legal_info(registry: Registry) -> DataFrame:
     """Each company's number in its official formats, and its legal attributes in words."""
     return decode_or_bracket(format_ids(registry.companies), registry.labels, *LEGAL_ATTRIBUTES).select(
-        *(COMPANY, "formatted_number", "vat_number", "public_key"),
-        *("form_label", "situation_label", "type_label", "status_label"),
+        COMPANY, "formatted_number", "vat_number", "public_key",
+        "form_label", "situation_label", "type_label", "status_label",
         or_else("start_date", NOT_AVAILABLE).alias("start_date"),
     )
 
@@ -63,8 +63,8 @@ def general_info(registry: Registry) -> DataFrame:
         "main_activity": f"{NOT_AVAILABLE} {DASH} {NOT_AVAILABLE}",
     }
     return sheet.fillna(placeholders).select(
-        *(COMPANY, "name_fr", "name_nl", "formatted_number", "vat_number"),
-        *("address_line", "main_activity", "start_date", "status_label"),
+        COMPANY, "name_fr", "name_nl", "formatted_number", "vat_number",
+        "address_line", "main_activity", "start_date", "status_label",
     )
 
 
@@ -99,8 +99,8 @@ def entity_sheet(registry: Registry) -> DataFrame:
     return sheet.select(
         COMPANY,
         display_name.alias("display_name"),
-        *("formatted_number", "status_label", "situation_label", "form_label", "type_label", "start_date"),
-        *("address_line", "denominations", "activities", "phones", "emails", "websites", "establishment_numbers"),
+        "formatted_number", "status_label", "situation_label", "form_label", "type_label", "start_date",
+        "address_line", "denominations", "activities", "phones", "emails", "websites", "establishment_numbers",
         F.size("establishment_numbers").cast("bigint").alias("establishment_count"),
     )
 

@@ -67,7 +67,7 @@ def income_stages(kpis: DataFrame, revenue_fallback: bool = True) -> DataFrame:
         [*FILING_KEY, "largest", "from_fallback"], list(STAGES), "stage", "amount"
     )
     return stages.select(
-        *(*FILING_KEY, "stage", "amount"),
+        *FILING_KEY, "stage", "amount",
         quotient(F.abs("amount"), F.col("largest")).alias("share"),
         (F.col("from_fallback") & (F.col("stage") == "revenue")).alias("from_fallback"),
     )

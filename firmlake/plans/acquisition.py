@@ -72,6 +72,27 @@ def _work_list(lake: Lake, job: str, now: datetime, companies: DataFrame, payloa
     return table.replace(companies.join(listings.select(COMPANY, "deposits"), COMPANY, "left"))
 
 
+def _state_after_fetch(queue: DataFrame, stored: DataFrame, payloads: DataFrame, now: datetime) -> DataFrame:
+    """The queue's state rows, marked as done or failed by what is stored now."""
+    eligible = deposits.eligible_deposits(queue)
+    unlanded = deposits.with_downloads(deposits.missing_filings(eligible, stored), payloads)
+    message = F.format_string("%d download(s) failed, among them %s", F.count("*"), F.min("reference"))
+    failures = (
+        unlanded.where(~F.col("http_status").eqNullSafe(RATE_LIMITED))
+        .groupBy(COMPANY)
+        .agg(message.alias("download_error"))
+    )
+    judged = queue.join(failures, COMPANY, "left").join(deposits.held_counts(eligible, stored), COMPANY, "left")
+    error = F.when(F.col("deposits").isNull(), "no usable deposit listing").otherwise(F.col("download_error"))
+    outcome = {
+        "status": F.when(error.isNull(), DONE).otherwise(FAILED),
+        "filings_count": F.when(error.isNull(), F.zeroifnull("held_count")).otherwise(F.col("filings_count")),
+        "error_text": error,
+        "updated_at": F.lit(now),
+    }
+    return judged.withColumns(outcome).drop("deposits", "download_error", "held_count")
+
+
 def acquire_filings(
     lake: Lake, store: FilingStore, payloads: DataFrame, now: datetime, limit: int | None = None
 ) -> DataFrame:
@@ -84,32 +105,13 @@ def acquire_filings(
     waiting = in_status(lake.state.read(), PENDING, FAILED)
     taken = waiting if limit is None else waiting.orderBy(COMPANY).limit(limit)
     queue = _work_list(lake, "acquire", now, taken, payloads)
-    eligible = deposits.eligible_deposits(queue.select(COMPANY, "deposits"))
-    land_filings(store, eligible, payloads, now)
-
-    stored = store.read()
-    unlanded = deposits.with_downloads(deposits.missing_filings(eligible, stored), payloads)
-    failures = unlanded.where(~F.col("http_status").eqNullSafe(RATE_LIMITED)).groupBy(COMPANY)
-    message = F.format_string("%d download(s) failed, among them %s", F.count("*"), F.min("reference"))
-    error = F.when(F.col("deposits").isNull(), "no usable deposit listing").otherwise(F.col("download_error"))
-    outcomes = (
-        queue.join(failures.agg(message.alias("download_error")), COMPANY, "left")
-        .join(deposits.held_counts(eligible, stored), COMPANY, "left")
-        .withColumns(
-            {
-                "status": F.when(error.isNull(), DONE).otherwise(FAILED),
-                "filings_count": F.when(error.isNull(), F.zeroifnull("held_count")).otherwise(F.col("filings_count")),
-                "error_text": error,
-                "updated_at": F.lit(now),
-            }
-        )
-    )
-    recorded = lake.state.upsert(outcomes.drop("deposits", "download_error", "held_count"))
+    land_filings(store, deposits.eligible_deposits(queue), payloads, now)
+    recorded = lake.state.upsert(_state_after_fetch(queue, store.read(), payloads, now))
 
     landed = store.landed_at(now).groupBy(COMPANY).agg(F.count("*").alias("files_landed"))
     report = queue.select(COMPANY, F.col("status").alias("previous_status")).join(recorded, COMPANY)
     return report.join(landed, COMPANY, "left").select(
-        *(COMPANY, "previous_status", "status", "filings_count"),
+        COMPANY, "previous_status", "status", "filings_count",
         F.zeroifnull("files_landed").alias("files_landed"),
         "error_text",
     )
@@ -129,7 +131,7 @@ def annual_refresh(
     replaces another; with ``compare_paths`` it has changed if it lists any filing that is not stored.
     """
     done = _work_list(lake, "refresh", now, in_status(lake.state.read(), DONE), payloads)
-    offered = deposits.eligible_deposits(done.select(COMPANY, "deposits"))
+    offered = deposits.eligible_deposits(done)
     if compare_paths:
         held_before = store.read().where(F.col("stored_at") != F.lit(now))
         changed = present_in(done, deposits.missing_filings(offered, held_before), [COMPANY])
@@ -137,10 +139,12 @@ def annual_refresh(
         changed = present_in(done, deposits.detect_new_deposits(done, offered), [COMPANY])
     changed = materialize(changed, "changed-companies")
 
-    eligible = deposits.eligible_deposits(changed.select(COMPANY, "deposits"))
+    eligible = deposits.eligible_deposits(changed)
     land_filings(store, eligible, payloads, now)
     files = store.read()
     rebuilt = store_history(lake, filing_kpis(files_of(files, changed), rules, keep=["stored_at"]), now)
+
+    # The counts go last: once they are raised, a new run no longer sees these companies as changed.
     counted = changed.join(deposits.held_counts(eligible, files), COMPANY, "left")
     updates = {"filings_count": F.zeroifnull("held_count"), "updated_at": F.lit(now)}
     lake.state.upsert(counted.withColumns(updates).drop("deposits", "held_count"))

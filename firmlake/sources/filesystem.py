@@ -1,6 +1,7 @@
-"""Folder listings on any file system that Spark can read."""
+"""Listing and watching folders on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,3 +33,8 @@ def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, the way Spark reports the files under it."""
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString()
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip a file that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")

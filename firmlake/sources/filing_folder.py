@@ -18,7 +18,7 @@ def read_filing_folder(spark: SparkSession, root: str, streaming: bool = False)
     """
     if not filesystem.exists(spark, root):
         raise MissingInput(f"There is no folder of filings at {root}.")
-    reader = spark.readStream if streaming else spark.read
+    reader = filesystem.file_stream(spark) if streaming else spark.read
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
     prefix = filesystem.absolute(spark, root).rstrip("/") + "/"
     return files.select(

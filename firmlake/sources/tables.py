@@ -3,8 +3,8 @@
 Plain files have no ``MERGE``, and overwriting them destroys the old rows before the new ones
 exist. So every write goes to a new numbered folder, and counts once Spark has marked it complete::
 
-    gold/financial_history/00000001-replace/
-    gold/financial_history/00000002-upsert/
+    documents/financial_history/00000001-replace/
+    documents/financial_history/00000002-upsert/
 
 A write that stops halfway is never read, and a merge writes only the rows that it changes. Nothing
 is deleted here: :meth:`Table.superseded` names the folders that a retention job may remove. A table

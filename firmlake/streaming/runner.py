@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.sources.datasets import SCHEMAS
+from firmlake.sources.filesystem import file_stream
 
 
 def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = file_stream(spark).schema(SCHEMAS[table])
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 

@@ -12,8 +12,8 @@ NUMBERS = [f"04{n:02d}000123" for n in range(8, 20)] + ["0200000123", "123456789
 SITES = [f"20000000{n:02d}" for n in range(10)]
 DATES = ["01-02-2003", " 29-02-2020\t", "31-02-2020", "2019-12-31", "0000-01-01", "01-01-0001", "1/2/2003", "", None]
 NAMES = [
-    *("Hôtel du Parc", "HÔTEL DU PARC!", "Hôtel du Parcs", "Ho\N{COMBINING CIRCUMFLEX ACCENT}tel", "Gîte du Moulin"),
-    *('Le "Coin", \\ bis ', "Straße", "Quorvantel", "宿屋さくら", "ab", " ", "", None),
+    "Hôtel du Parc", "HÔTEL DU PARC!", "Hôtel du Parcs", "Ho\N{COMBINING CIRCUMFLEX ACCENT}tel", "Gîte du Moulin",
+    'Le "Coin", \\ bis ', "Straße", "Quorvantel", "宿屋さくら", "ab", " ", "", None,
 ]
 CODES = ["55100", "55100", "55201", "70290", "01110", " 55100", "5", "", None]
 VERSIONS = ["2003", "2008", "2008", "2025", "2025", "93", "02025", "n.d.", "1234567890", "", None]
@@ -31,8 +31,8 @@ LABELLED = {
 }
 ACCOUNTS = "70 60 71 62 630 9901 9904 9905 9906 14P 670/3 54/58 54 5 17 43 10/15 10 100 20/58 10/49 9087".split()
 AMOUNTS = [
-    *("0", "-0.00", "1", "-1", "8", "16", "400", "800", "800", "-160", "2000", "+3200", " 50,5 ", "0.005", "-2.675"),
-    *("0.004", '""7""', "1.234,50", "1e3", "NaN", "1234567890123456", "5.", ""),
+    "0", "-0.00", "1", "-1", "8", "16", "400", "800", "800", "-160", "2000", "+3200", " 50,5 ", "0.005", "-2.675",
+    "0.004", '""7""', "1.234,50", "1e3", "NaN", "1234567890123456", "5.", "",
 ]
 TEXT_ENTRIES = {
     "Entity name": ['Le ""Coin"", bis', ' ""Nord"" ', "Hôtel\rSud", 'a"",""b', ""],

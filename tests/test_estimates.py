@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against years that they have not seen."""
 
+import random
 from bisect import bisect_left, bisect_right
 
 import numpy as np
@@ -12,28 +13,61 @@ from firmlake.operators.kpis import RATIOS
 from firmlake.operators.markets import QUANTILES
 from firmlake.queries import financials, markets, statistics
 from firmlake.sources.datasets import load_registry, load_table
-from tests.support import filing, records, table, tuples
+from tests.odd_tables import OddTables
+from tests.support import filing, records, table, tuples, write_tables
 
 FILING_KEY = ["enterprise_number", "fiscal_year", "reference"]
 
-
-def test_sector_reach_is_close_to_the_exact_count(spark, sample_dir):
+# Equity, financial debt and cash as shares of the assets, for five kinds of company.
+SHAPES = [(0.9, 0.0, 0.8), (0.9, 0.0, 0.1), (0.1, 0.8, 0.1), (-0.8, 0.9, 0.1), (-0.7, 0.1, 0.7)]
+
+
+def made_up_filings():
+    """Companies whose revenue follows their payroll and whose results persist, among damaged filings."""
+    draw = random.Random(0)
+    for company in range(150):
+        assets, turnover, usual_return = draw.lognormvariate(13, 1), draw.lognormvariate(0, 0.8), draw.gauss(0.02, 0.05)
+        for year in range(2021, 2026):
+            shares = {
+                "20/58": 1,
+                "62": 0.3 * turnover * draw.lognormvariate(0, 0.1),
+                "9904": draw.gauss(usual_return, 0.02),
+                **{code: draw.gauss(share, 0.02) for code, share in zip(("10/15", "17", "54/58"), SHAPES[company % 5])},
+                **({"70": turnover} if company % 3 else {}),
+            }
+            yield filing(f"{company}/{year}/a.csv", {code: f"{share * assets:.2f}" for code, share in shares.items()})
+
+
+@pytest.fixture(scope="module", params=["sample", "made up"])
+def data_dir(request, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    odd = OddTables(seed=8)
+    crowd = [(f"{n:04d}.{n % 7}", None, None, f"5{n % 3}10{n % 2}") for n in range(40_000)]
+    tables = {
+        "filing_files": [*made_up_filings(), *odd.filing_files()],
+        "activities": crowd + odd.registry()["activities"],
+    }
+    return write_tables(tmp_path_factory.mktemp("made-up"), tables)
+
+
+def test_sector_reach_is_close_to_the_exact_count(spark, data_dir):
     exact = {}
-    activities = load_registry(spark, sample_dir).activities
+    activities = load_registry(spark, data_dir).activities
     for code, entity in tuples(activities.select("nace_code", "entity_number").dropna()):
         for sector in (("code", code), ("division", code[:2]), ("all", "all")):
             exact.setdefault(sector, []).append(entity)
-    estimates = tuples(statistics.approx_sector_reach(spark, sample_dir))
+    estimates = tuples(statistics.approx_sector_reach(spark, data_dir))
     assert len(estimates) == len(exact)
     for level, sector, rows, estimate in estimates:
         assert rows == len(exact[level, sector])
         assert estimate == pytest.approx(len(set(exact[level, sector])), rel=0.03, abs=1)
 
 
-def test_ratio_quantiles_are_values_near_their_exact_place(spark, sample_dir):
-    figures = financials.filing_kpis(spark, sample_dir).toPandas().melt("fiscal_year", list(RATIOS)).dropna()
+def test_ratio_quantiles_are_values_near_their_exact_place(spark, data_dir):
+    figures = financials.filing_kpis(spark, data_dir).toPandas().melt("fiscal_year", list(RATIOS)).dropna()
     exact = {key: sorted(values) for key, values in figures.groupby(["fiscal_year", "variable"]).value}
-    estimates = records(markets.approx_ratio_quantiles(spark, sample_dir))
+    estimates = records(markets.approx_ratio_quantiles(spark, data_dir))
     assert len(estimates) == len(exact)
     for row in estimates:
         values = exact[row["fiscal_year"], row["ratio_name"]]
@@ -45,9 +79,9 @@ def test_ratio_quantiles_are_values_near_their_exact_place(spark, sample_dir):
             assert first - slack <= share * len(values) <= last + slack
 
 
-def test_revenue_estimates_beat_a_fixed_turnover_on_later_years(spark, sample_dir):
-    assets = financials.solvency_kpis(spark, sample_dir).select(*FILING_KEY, "total_assets")
-    rows = markets.estimate_revenue(spark, sample_dir).join(assets, FILING_KEY).toPandas()
+def test_revenue_estimates_beat_a_fixed_turnover_on_later_years(spark, data_dir):
+    assets = financials.solvency_kpis(spark, data_dir).select(*FILING_KEY, "total_assets")
+    rows = markets.estimate_revenue(spark, data_dir).join(assets, FILING_KEY).toPandas()
     assert len(rows) == assets.where("total_assets > 0").count()
     assert (rows.estimated_revenue > 0).all() and np.isfinite(rows.estimated_revenue).all()
     rows = rows.astype({"reported_revenue": float, "total_assets": float})
@@ -60,8 +94,8 @@ def test_revenue_estimates_beat_a_fixed_turnover_on_later_years(spark, sample_di
     assert error(test.estimated_revenue) < 0.5 * error(baseline)
 
 
-def test_held_out_revenue_does_not_leak_into_the_estimates(spark, sample_dir):
-    files = load_table(spark, sample_dir, "filing_files")
+def test_held_out_revenue_does_not_leak_into_the_estimates(spark, data_dir):
+    files = load_table(spark, data_dir, "filing_files")
     inflated = F.regexp_replace("body", '"(70|60|71)","', '"$1","9')
     changed = files.withColumn("body", F.when(F.col("file_path").rlike("/202[45]/"), inflated).otherwise(files.body))
     before, after = (
@@ -71,8 +105,8 @@ def test_held_out_revenue_does_not_leak_into_the_estimates(spark, sample_dir):
     assert after == pytest.approx(before, rel=1e-9)
 
 
-def test_loss_scores_rank_and_calibrate_on_later_years(spark, sample_dir):
-    rows = markets.predict_next_year_loss(spark, sample_dir).toPandas()
+def test_loss_scores_rank_and_calibrate_on_later_years(spark, data_dir):
+    rows = markets.predict_next_year_loss(spark, data_dir).toPandas()
     assert rows.loss_probability.between(0, 1).all()
     test = rows[rows.data_split == "test"]
     lost, score = test.next_year_loss.to_numpy(bool), test.loss_probability.to_numpy()
@@ -99,8 +133,8 @@ def test_models_cope_with_one_example_or_none(spark):
     assert tuples(predict_next_year_loss(files, 2024), "loss_probability") == [(None,)]
 
 
-def test_clusters_are_tight_and_companies_are_in_their_nearest(spark, sample_dir):
-    rows = markets.financial_peer_clusters(spark, sample_dir).toPandas()
+def test_clusters_are_tight_and_companies_are_in_their_nearest(spark, data_dir):
+    rows = markets.financial_peer_clusters(spark, data_dir).toPandas()
     points = rows[["equity_share", "debt_share", "cash_share", "return_on_assets"]]
     means = points.groupby(rows.cluster_id).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)

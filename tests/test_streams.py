@@ -1,5 +1,8 @@
 """Each stream ends where its batch form does, despite late rows, a crash inside a batch and a restart."""
 
+import os
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -91,10 +94,12 @@ def test_offers_and_health_count_responses(spark):
     ]
 
 
-def test_files_dropped_into_a_tree_reach_the_history(spark, lake, tmp_path):
+def test_files_dropped_into_a_tree_reach_the_history_however_old_they_are(spark, lake, tmp_path):
     root = tmp_path / "filings"
     for year, years in ((2024, [2024]), (2021, [2024, 2021])):
-        (root / "0400" / str(year)).mkdir(parents=True)
-        (root / "0400" / str(year) / "a.csv").write_text(body({"70": year}))
+        file = root / "0400" / str(year) / "a.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text(body({"70": year}))
+        os.utime(file, (0, datetime(year, 12, 31).timestamp()))
         stream_financials(lake, read_filing_folder(spark, str(root), streaming=True)).awaitTermination()
         assert tuples(lake.history.read(), "enterprise_number", "years.revenue") == [("0400", years)]
