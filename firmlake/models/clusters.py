@@ -33,7 +33,8 @@ def financial_peer_clusters(solvency: DataFrame, k: int = 5, starts: int = 3) ->
     vectors = points.select("*", feature_array(map(F.col, COORDINATES))).select(*points.columns, feature_vector())
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster_id").fit(vectors)
+        # The default solver fails when there are fewer distinct points than clusters.
+        return KMeans(k=k, seed=seed, solver="row", maxIter=50, tol=2e-3, predictionCol="cluster_id").fit(vectors)
 
     fits = for_each(solvency.sparkSession, range(starts), fit).values()
     members = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)

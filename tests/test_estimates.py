@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firmlake.models.clusters import financial_peer_clusters
 from firmlake.models.losses import predict_next_year_loss
 from firmlake.models.revenue import estimate_revenue
-from firmlake.operators.kpis import RATIOS
+from firmlake.operators.kpis import RATIOS, solvency_kpis
 from firmlake.operators.markets import QUANTILES
 from firmlake.queries import financials, markets, statistics
 from firmlake.sources.datasets import load_registry, load_table
@@ -142,3 +143,22 @@ def test_clusters_are_tight_and_companies_are_in_their_nearest(spark, data_dir):
     assert rows.distance.to_numpy() == pytest.approx(distances[np.arange(len(rows)), rows.cluster_id])
     assert (distances.argmin(axis=1) == rows.cluster_id).mean() >= 0.95
     assert (rows.distance**2).sum() <= 0.4 * ((points - points.mean()) ** 2).to_numpy().sum()
+
+
+@pytest.mark.parametrize("shapes", [1, 2])
+def test_fewer_distinct_companies_than_clusters_each_get_their_own(spark, shapes):
+    files = [filing(f"{n}/2024/a.csv", {"20/58": 10, "10/15": n % shapes}) for n in range(30)]
+    clustered = financial_peer_clusters(solvency_kpis(table(spark, "filing_files", files)))
+    found = tuples(clustered.select("equity_share", "cluster_id", F.round("distance", 9)).distinct())
+    assert [distance for _, _, distance in found] == [0] * shapes
+    assert len({cluster for _, cluster, _ in found}) == shapes
+
+
+def test_models_cope_with_examples_that_are_all_alike(spark):
+    def accounts(company, year):
+        return {"20/58": 100, "70": 50 if company % 2 else 200, "9904": -1 if year == 2022 and company < 2 else 1}
+
+    filings = [filing(f"{n}/{year}/a.csv", accounts(n, year)) for n in range(8) for year in (2021, 2022)]
+    files = table(spark, "filing_files", filings)
+    assert tuples(estimate_revenue(files, 2023), "estimated_revenue") == [(pytest.approx(100, rel=0.01),)] * 16
+    assert tuples(predict_next_year_loss(files, 2023), "loss_probability") == [(pytest.approx(0.25, abs=0.01),)] * 16
