@@ -23,6 +23,7 @@ MAIN = "MAIN"
 
 NAME_TYPES = {"legal_name": LEGAL_NAME, "trade_name": TRADE_NAME}
 NAME_LANGUAGES = {"name_fr": FRENCH, "name_nl": DUTCH}
+ADDRESS_COLUMNS = ("zipcode", "municipality", "street", "house_number", "box", "country")
 CONTACT_TYPES = {"tel": "TEL", "email": "EMAIL", "web": "WEB", "fax": "FAX"}
 
 
@@ -68,9 +69,7 @@ def registered_address(addresses: DataFrame, types: Sequence[str] = (REGISTERED_
     """An entity's first address of the given types, in French where available and else in Dutch."""
     offices = drop_blank_keys(addresses, ENTITY).where(F.col("type_of_address").isin(*types))
     offices = prefer_language(offices, ["municipality", "street", "country"])
-    return first_per_key(offices, [ENTITY], "line_no").select(
-        ENTITY, "zipcode", "municipality", "street", "house_number", "box", "country"
-    )
+    return first_per_key(offices, [ENTITY], "line_no").select(ENTITY, *ADDRESS_COLUMNS)
 
 
 def best_address(addresses: DataFrame) -> DataFrame:

@@ -29,10 +29,10 @@ def active_companies(companies: DataFrame, excluded_forms: Sequence[str]) -> Dat
     return companies.where((F.col("status") == ACTIVE) & (form.isNull() | ~form.isin(list(excluded_forms))))
 
 
-def sector_cohort(
+def sector_members(
     registry: Registry, nace_codes: Sequence[str] = LODGING_CODES, excluded_forms: Sequence[str] = PUBLIC_FORMS
 ) -> DataFrame:
-    """The active private companies with any activity in a sector, and their names.
+    """The active private companies with any activity in a sector.
 
     ``nace_codes`` lists the sector's codes that are a company's main activity, in file order; it is
     empty for a company that is in the sector only as a sideline.
@@ -42,8 +42,15 @@ def sector_cohort(
     per_code = in_sector.groupBy(COMPANY, "nace_code").agg(first_main)
     main_codes = ordered_list(F.col("nace_code"), "first_main", where=F.col("first_main").isNotNull())
     members = per_code.groupBy(COMPANY).agg(main_codes.alias("nace_codes"))
-    cohort = members.join(active_companies(registry.companies, excluded_forms), COMPANY, "left_semi")
-    return with_primary_name(cohort, registry.denominations).select(COMPANY, "primary_name", "nace_codes")
+    return members.join(active_companies(registry.companies, excluded_forms), COMPANY, "left_semi")
+
+
+def sector_cohort(
+    registry: Registry, nace_codes: Sequence[str] = LODGING_CODES, excluded_forms: Sequence[str] = PUBLIC_FORMS
+) -> DataFrame:
+    """The :func:`sector_members` with their primary names."""
+    members = sector_members(registry, nace_codes, excluded_forms)
+    return with_primary_name(members, registry.denominations).select(COMPANY, "primary_name", "nace_codes")
 
 
 def notary_candidates(companies: DataFrame) -> DataFrame:

@@ -6,61 +6,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.attributes import (
+    ADDRESS_COLUMNS,
+    CONTACT_TYPES,
     LEGAL_NAME,
+    NAME_TYPES,
     REGISTERED_OFFICE,
     main_activity,
     pivot_contacts,
     preferred_name,
     registered_address,
 )
-from firmlake.operators.codes import LEGAL_ATTRIBUTES, decode_codes, label_nace
+from firmlake.operators.codes import CODED_COLUMNS, decode_codes, label_nace
 from firmlake.operators.merges import attach
-from firmlake.operators.registry import COMPANY, ENTITY, Registry, by_company, by_establishment
+from firmlake.operators.registry import COMPANY, ENTITY, ESTABLISHMENT, Registry, by_company, by_establishment
 
+LEGAL_COLUMNS = (
+    "status", "status_label", "juridical_situation", "situation_label",
+    "juridical_form", "form_label", "type_of_enterprise", "type_label", "start_date",
+)
+ACTIVITY_COLUMNS = ("nace_code", "nace_version", "nace_label")
+PROFILE_COLUMNS = (*NAME_TYPES, *LEGAL_COLUMNS, *ADDRESS_COLUMNS, *ACTIVITY_COLUMNS, *CONTACT_TYPES)
+
+# Each child table, with what reduces it to one row per entity and the profile columns that need it.
+_CHILDREN = {
+    "denominations": (preferred_name, NAME_TYPES),
+    "addresses": (registered_address, ADDRESS_COLUMNS),
+    "activities": (main_activity, ACTIVITY_COLUMNS),
+    "contacts": (pivot_contacts, CONTACT_TYPES),
+}
+
+# The profile columns that describe an owner, and what they are called beside its establishments and branches.
+PARENT_COLUMNS = {"legal_name": "parent_name", "form_label": "parent_form_label"}
 
-def enterprise_profile(registry: Registry) -> DataFrame:
+
+def enterprise_profile(registry: Registry, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
     """One row per company: names, legal attributes, registered office, main activity and contacts.
 
-    Each child table is reduced to one row per number before it is joined. Spark skips the joins
-    whose columns a caller does not use, so selecting a few columns reads only the tables behind them.
+    Each child table is reduced to one row per number before it is joined, so all joins share one
+    partitioning. Only the tables behind the wanted ``columns`` are opened.
     """
     profile = registry.companies
-    for part in (
-        preferred_name(registry.denominations),
-        registered_address(registry.addresses),
-        main_activity(registry.activities),
-        pivot_contacts(registry.contacts),
-    ):
-        profile = profile.join(by_company(part), COMPANY, "left")
-    profile = label_nace(decode_codes(profile, registry.labels, *LEGAL_ATTRIBUTES), registry.labels)
-    return profile.select(
-        COMPANY, "legal_name", "trade_name", "status", "status_label", "juridical_situation", "situation_label",
-        "juridical_form", "form_label", "type_of_enterprise", "type_label", "start_date",
-        "zipcode", "municipality", "street", "house_number", "box", "country",
-        "nace_code", "nace_version", "nace_label", "tel", "email", "web", "fax",
-    )
+    for table, (reduce, provided) in _CHILDREN.items():
+        if any(column in provided for column in columns):
+            profile = profile.join(by_company(reduce(registry.table(table))), COMPANY, "left")
+    for code, (_, label) in CODED_COLUMNS.items():
+        if label in columns:
+            profile = decode_codes(profile, registry.labels, code)
+    if "nace_label" in columns:
+        profile = label_nace(profile, registry.labels)
+    return profile.select(COMPANY, *columns)
 
 
-def _with_parent(children: DataFrame, profile: DataFrame) -> DataFrame:
-    parents = profile.select(
-        COMPANY, F.col("legal_name").alias("parent_name"), F.col("form_label").alias("parent_form_label")
-    )
-    return attach(children, parents, [COMPANY])
+def with_parent(children: DataFrame, profile: DataFrame) -> DataFrame:
+    """Add the owner's name and legal form, as far as ``profile`` has them."""
+    described = [F.col(column).alias(name) for column, name in PARENT_COLUMNS.items() if column in profile.columns]
+    return attach(children, profile.select(COMPANY, *described), [COMPANY])
+
+
+def establishment_names(registry: Registry) -> DataFrame:
+    """The legal name of every entity, as the name that an establishment goes by."""
+    return preferred_name(registry.denominations, {"establishment_name": LEGAL_NAME})
+
+
+def establishments_with(registry: Registry, attributes: DataFrame) -> DataFrame:
+    """Every establishment row with the ``attributes`` that are filed under its own number."""
+    return attach(registry.establishments, by_establishment(attributes), [ESTABLISHMENT])
 
 
 def establishment_profile(
     registry: Registry, profile: DataFrame, address_types: Sequence[str] = (REGISTERED_OFFICE,)
 ) -> DataFrame:
     """Every establishment row with its own name and address, and its owner's name and legal form."""
-    names = preferred_name(registry.denominations, {"establishment_name": LEGAL_NAME})
-    own = names.join(registered_address(registry.addresses, address_types), ENTITY, "full")
-    sites = attach(registry.establishments, by_establishment(own), ["establishment_number"])
-    return _with_parent(sites, profile).select(
-        "line_no", "establishment_number", COMPANY, "parent_name", "parent_form_label", "start_date",
+    own = establishment_names(registry).join(registered_address(registry.addresses, address_types), ENTITY, "full")
+    return with_parent(establishments_with(registry, own), profile).select(
+        "line_no", ESTABLISHMENT, COMPANY, "parent_name", "parent_form_label", "start_date",
         "establishment_name", "zipcode", "municipality", "street", "house_number", "country",
     )
 
 
+def establishment_locations(registry: Registry) -> DataFrame:
+    """The part of :func:`establishment_profile` that says where each one is and whose it is."""
+    located = establishments_with(registry, registered_address(registry.addresses))
+    return with_parent(located, enterprise_profile(registry, ["legal_name"]))
+
+
 def all_activities(registry: Registry, profile: DataFrame) -> DataFrame:
     """Every activity row with its sector label and, if a company filed it, that company's name."""
     names = profile.select(F.col(COMPANY).alias(ENTITY), F.col("legal_name").alias("company_name"))
@@ -72,6 +101,6 @@ def all_activities(registry: Registry, profile: DataFrame) -> DataFrame:
 
 def branch_profile(registry: Registry, profile: DataFrame) -> DataFrame:
     """Every branch row with its owner's name and legal form."""
-    return _with_parent(registry.branches, profile).select(
+    return with_parent(registry.branches, profile).select(
         "line_no", "branch_id", COMPANY, "parent_name", "parent_form_label", "start_date"
     )

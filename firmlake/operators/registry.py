@@ -12,6 +12,7 @@ from firmlake.operators.picks import first_per_key
 
 COMPANY = "enterprise_number"
 ENTITY = "entity_number"
+ESTABLISHMENT = "establishment_number"
 
 # The tables whose rows belong to a company, and those whose rows belong to any entity.
 COMPANY_TABLES = ("establishments", "branches")
@@ -30,7 +31,7 @@ def by_company(df: DataFrame) -> DataFrame:
 
 def by_establishment(df: DataFrame) -> DataFrame:
     """Rows filed under an entity number, keyed for a join with establishments."""
-    return df.withColumnRenamed(ENTITY, "establishment_number")
+    return df.withColumnRenamed(ENTITY, ESTABLISHMENT)
 
 
 def _table(name: str) -> property:

@@ -4,7 +4,7 @@ Each layer reads only what the one before it stored, so a run can start again at
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 import pyarrow as pa
@@ -32,6 +32,8 @@ SILVER_TABLES = {
     "all_activities": ("company_name", "nace_label"),
     "branch_profile": ("parent_name", "parent_form_label"),
 }
+GOLD_INPUTS = ("enterprise_profile", "establishment_profile", "all_activities")
+
 # Each gold table, with the column that is summed as its control total.
 GOLD_TABLES = {
     "company_directory": "activity_count",
@@ -92,23 +94,22 @@ def _store(lake: Lake, layer: str, tables: Mapping[str, DataFrame], now: datetim
     )
 
 
-def build_silver(lake: Lake, registry: Registry, now: datetime) -> DataFrame:
-    """Store the four profiles, and report how many rows of each found a company name and a label."""
+def build_silver(lake: Lake, registry: Registry, now: datetime, tables: Collection[str] = SILVER_TABLES) -> DataFrame:
+    """Store the company profile and the other ``tables``, and report how many rows found a name and a label."""
     stored = _store(lake, "silver", {"enterprise_profile": profiles.enterprise_profile(registry)}, now)
-    profile = stored["enterprise_profile"]
     dependants = {
-        "establishment_profile": profiles.establishment_profile(registry, profile),
-        "all_activities": profiles.all_activities(registry, profile),
-        "branch_profile": profiles.branch_profile(registry, profile),
-    }
-    stored |= _store(lake, "silver", dependants, now)
-    filled = {
-        table: stored[table].agg(
-            F.count("*").alias("row_count"), F.count(name).alias("named_rows"), F.count(label).alias("labelled_rows")
-        )
-        for table, (name, label) in SILVER_TABLES.items()
+        "establishment_profile": profiles.establishment_profile,
+        "all_activities": profiles.all_activities,
+        "branch_profile": profiles.branch_profile,
     }
-    return stack("table_name", filled)
+    profile = stored["enterprise_profile"]
+    built = {table: build(registry, profile) for table, build in dependants.items() if table in tables}
+    stored |= _store(lake, "silver", built, now)
+
+    def filled(rows: DataFrame, name: str, label: str) -> DataFrame:
+        return rows.agg(F.count("*"), F.count(name), F.count(label)).toDF("row_count", "named_rows", "labelled_rows")
+
+    return stack("table_name", {table: filled(rows, *SILVER_TABLES[table]) for table, rows in stored.items()})
 
 
 def gold_tables(profile: DataFrame, establishments: DataFrame, activities: DataFrame) -> dict[str, DataFrame]:
@@ -133,8 +134,7 @@ def export_documents(lake: Lake, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def build_gold(lake: Lake, now: datetime) -> DataFrame:
     """Aggregate the stored silver tables, store and publish the results, and report control totals."""
-    silver = ("enterprise_profile", "establishment_profile", "all_activities")
-    stored = _store(lake, "gold", gold_tables(*[lake.table("silver", name).read() for name in silver]), now)
+    stored = _store(lake, "gold", gold_tables(*[lake.table("silver", name).read() for name in GOLD_INPUTS]), now)
     totals = {
         name: stored[name].agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(column)).alias("control_total"))
         for name, column in GOLD_TABLES.items()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.operators import documents, profiles, search
 from firmlake.operators.attributes import with_primary_name
+from firmlake.operators.codes import label_nace
 from firmlake.operators.history import aligned_lists, financial_history
 from firmlake.operators.kpis import filing_kpis
 from firmlake.operators.registry import COMPANY, ENTITY
@@ -62,12 +63,11 @@ def search_enterprises(spark: SparkSession, data_dir: str, texts: Sequence[str]
 def lookup_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile, establishments, activities and filings of every company whose page was requested."""
     registry = load_registry(spark, data_dir)
-    profile = profiles.enterprise_profile(registry)
-    sites = profiles.establishment_profile(registry, profile)
+    sites = profiles.establishments_with(registry, profiles.establishment_names(registry))
     sources = {
-        "profile": profile.select(COMPANY, COMPANY, "legal_name"),
+        "profile": profiles.enterprise_profile(registry, ["legal_name"]).select(COMPANY, COMPANY, "legal_name"),
         "establishment": sites.select(COMPANY, "establishment_number", "establishment_name"),
-        "activity": profiles.all_activities(registry, profile).select(ENTITY, "nace_code", "nace_label"),
+        "activity": label_nace(registry.activities, registry.labels).select(ENTITY, "nace_code", "nace_label"),
         "filing": filing_kpis(load_filings(spark, data_dir)).select(COMPANY, "reference", "entity_name"),
     }
     return search.lookup_enterprises(from_source(load_table(spark, data_dir, "payloads"), "company_page"), sources)

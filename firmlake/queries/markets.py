@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.models import clusters, losses, revenue
 from firmlake.operators import cohorts, markets
-from firmlake.operators.attributes import main_activity, registered_address
-from firmlake.operators.merges import present_in
+from firmlake.operators.attributes import registered_address
+from firmlake.operators.profiles import enterprise_profile
 from firmlake.operators.registry import COMPANY, by_company
 from firmlake.queries.financials import filing_kpis, solvency_kpis
 from firmlake.sources.datasets import load_filings, load_registry
@@ -32,14 +32,14 @@ def lodging_latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def lodging_market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and health of the lodging market per year, by postcode, by postal zone and overall."""
     registry = load_registry(spark, data_dir)
-    located = cohorts.sector_cohort(registry).join(by_company(registered_address(registry.addresses)), COMPANY, "left")
+    offices = by_company(registered_address(registry.addresses))
+    located = cohorts.sector_members(registry).join(offices, COMPANY, "left")
     return markets.market_rollup(located, filing_kpis(spark, data_dir))
 
 
 def sector_peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's return on equity, ranked among those of the same main activity and year."""
-    registry = load_registry(spark, data_dir)
-    sectors = present_in(by_company(main_activity(registry.activities)), registry.companies, [COMPANY])
+    sectors = enterprise_profile(load_registry(spark, data_dir), ["nace_code"])
     return markets.sector_peer_ranking(sectors, filing_kpis(spark, data_dir))
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.operators import profiles, statistics
+from firmlake.operators.codes import label_nace
 from firmlake.plans import layers
 from firmlake.queries import RUN_TIME
 from firmlake.scratch import materialize
@@ -20,19 +21,19 @@ def enterprise_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def establishment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each establishment with its own name and address, and its owner's name and legal form."""
     registry = load_registry(spark, data_dir)
-    return profiles.establishment_profile(registry, profiles.enterprise_profile(registry))
+    return profiles.establishment_profile(registry, profiles.enterprise_profile(registry, ["legal_name", "form_label"]))
 
 
 def all_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered activity with its sector label and its company's name."""
     registry = load_registry(spark, data_dir)
-    return profiles.all_activities(registry, profiles.enterprise_profile(registry))
+    return profiles.all_activities(registry, profiles.enterprise_profile(registry, ["legal_name"]))
 
 
 def branch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch with its owner's name and legal form."""
     registry = load_registry(spark, data_dir)
-    return profiles.branch_profile(registry, profiles.enterprise_profile(registry))
+    return profiles.branch_profile(registry, profiles.enterprise_profile(registry, ["legal_name", "form_label"]))
 
 
 def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,9 @@ def silver_build(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -
 
 
 def gold_build(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Store a silver layer, aggregate and publish it as gold, and report the control totals."""
+    """Store the silver tables that gold needs, aggregate and publish them, and report the control totals."""
     lake = Lake.scratch(spark)
-    layers.build_silver(lake, load_registry(spark, data_dir), now)
+    layers.build_silver(lake, load_registry(spark, data_dir), now, layers.GOLD_INPUTS)
     return layers.build_gold(lake, now)
 
 
@@ -59,6 +60,6 @@ def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     registry = load_registry(spark, data_dir)
     profile = materialize(profiles.enterprise_profile(registry), "profile")
-    sites, activities = profiles.establishment_profile(registry, profile), profiles.all_activities(registry, profile)
+    sites, activities = profiles.establishment_locations(registry), label_nace(registry.activities, registry.labels)
     layers.export_documents(lake, layers.gold_tables(profile, sites, activities))
     return lake.collection("company_directory").read()

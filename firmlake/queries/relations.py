@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.operators import officers, ownership, similarity
+from firmlake.operators.profiles import enterprise_profile
 from firmlake.queries.extraction import extract_entity_links, extract_officers, extract_officers_by_heading
-from firmlake.queries.profiles import enterprise_profile
+from firmlake.sources.datasets import load_registry
 
 
 def corporate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,14 +18,18 @@ def ultimate_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.ultimate_parents(extract_entity_links(spark, data_dir))
 
 
+def _located_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enterprise_profile(load_registry(spark, data_dir), ["legal_name", "zipcode"])
+
+
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of companies in one postcode whose legal names are nearly the same."""
-    return similarity.similar_company_names(enterprise_profile(spark, data_dir))
+    return similarity.similar_company_names(_located_names(spark, data_dir))
 
 
 def similar_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same look-alikes as groups, with one row per company instead of one per pair."""
-    return similarity.similar_name_groups(enterprise_profile(spark, data_dir))
+    return similarity.similar_name_groups(_located_names(spark, data_dir))
 
 
 def resolve_officer_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.operators import activities, profiles, statistics
+from firmlake.operators import activities, statistics
 from firmlake.operators.codes import nace_labels
-from firmlake.queries.profiles import enterprise_profile, establishment_profile
+from firmlake.operators.profiles import enterprise_profile, establishment_locations
 from firmlake.sources.datasets import load_registry
 
 
@@ -16,39 +16,38 @@ def activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def establishment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, its number of establishments and all their locations."""
-    return statistics.establishment_stats(establishment_profile(spark, data_dir))
+    return statistics.establishment_stats(establishment_locations(load_registry(spark, data_dir)))
 
 
 def establishment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, all its locations in pages of a hundred."""
     registry = load_registry(spark, data_dir)
-    sites = profiles.establishment_profile(registry, profiles.enterprise_profile(registry))
-    return statistics.establishment_pages(sites, sized_by=registry.establishments)
+    return statistics.establishment_pages(establishment_locations(registry), sized_by=registry.establishments)
 
 
 def geo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies and distinct sectors per postcode and municipality."""
-    return statistics.geo_stats(enterprise_profile(spark, data_dir))
+    profile = enterprise_profile(load_registry(spark, data_dir), ["zipcode", "municipality", "nace_code"])
+    return statistics.geo_stats(profile)
 
 
 def legal_form_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest legal forms."""
-    return statistics.legal_form_distribution(enterprise_profile(spark, data_dir))
+    return statistics.legal_form_distribution(enterprise_profile(load_registry(spark, data_dir), ["form_label"]))
 
 
 def active_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten municipalities of the capital region with most active companies."""
-    return statistics.active_by_municipality(enterprise_profile(spark, data_dir))
+    profile = enterprise_profile(load_registry(spark, data_dir), ["status", "zipcode", "municipality"])
+    return statistics.active_by_municipality(profile)
 
 
 def registry_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest sectors, the densest municipalities and the owners of most establishments."""
-    registry = load_registry(spark, data_dir)
-    profile = profiles.enterprise_profile(registry)
     return statistics.leaderboards(
-        sectors=statistics.activity_stats(registry.activities, nace_labels(registry.labels)),
-        places=statistics.geo_stats(profile),
-        owners=statistics.establishment_stats(profiles.establishment_profile(registry, profile)),
+        sectors=activity_stats(spark, data_dir),
+        places=geo_stats(spark, data_dir),
+        owners=establishment_stats(spark, data_dir),
     )
 
 

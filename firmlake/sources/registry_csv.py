@@ -37,7 +37,8 @@ def read_registry_file(spark: SparkSession, folder: str, name: str, multi_line:
     if not filesystem.exists(spark, path):
         raise MissingInput(f"{name}.csv was not delivered.")
     records = spark.read.csv(path, header=True, multiLine=multi_line, recursiveFileLookup=True, **DIALECT)
-    header = records.columns
+    if not (header := records.columns):
+        raise MissingInput(f"{name}.csv is empty, without even a header.")
     fields = [F.col("`" + title.replace("`", "``") + "`") for title in header]
     return _bind(_in_file_order(records), name, header, fields)
 

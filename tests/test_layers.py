@@ -87,6 +87,17 @@ def test_a_missing_file_fails_its_table_and_stops_the_run_after_bronze(lake, tmp
         layers.run_lake(lake, extract, NOW, "platinum")
 
 
+@pytest.mark.parametrize(("part", "content"), [("part.gz", b"made-up bytes that are not gzip"), ("part", b"")])
+def test_an_unreadable_or_headerless_file_leaves_its_table_as_it_was(lake, tmp_path, part, content):
+    layers.ingest_bronze(lake, write_extract(tmp_path / "good", {"enterprises": [("1", "AC")]}), NOW)
+    damaged = write_extract(tmp_path / "damaged", {"branches": [("9", "1")]})
+    Path(damaged, "enterprise.csv").mkdir()
+    Path(damaged, "enterprise.csv", part).write_bytes(content)
+    statuses = dict(tuples(layers.ingest_bronze(lake, damaged, NOW), "table_name", "status"))
+    assert (statuses["enterprise"], statuses["branch"]) == ("FAILED", "OK")
+    assert lake.table("bronze", "enterprises").read().count() == 1
+
+
 def test_publishing_replaces_a_collection(spark, lake):
     layers.export_documents(lake, {"places": frame(spark, zipcode=["old"])})
     places = frame(spark, zipcode=["0612", None], companies=[None, 2], loaded_at=[NOW, NOW])
