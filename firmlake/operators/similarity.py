@@ -18,8 +18,7 @@ from firmlake.operators.merges import attach
 from firmlake.operators.registry import COMPANY
 from firmlake.scratch import materialize
 
-PIECE_LENGTH = 3
-THRESHOLD = Fraction("0.8")
+THRESHOLD = 0.8
 
 # Names of up to this many pieces meet on two shared pieces. Longer ones would have too many such
 # keys, and are rare enough to meet on one.
@@ -31,14 +30,11 @@ TILE_SIZE = 1000
 
 def _named_companies(companies: DataFrame) -> DataFrame:
     """Each company's ``pieces``, and a ``name_id`` that equal pieces in one postcode share."""
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.length(words) - PIECE_LENGTH + 1)
-    pieces = F.array_distinct(F.transform(starts, lambda start: F.substr(words, start, F.lit(PIECE_LENGTH))))
+    overlapping = F.regexp_extract_all(plain_words("legal_name"), F.lit("(?=(...))."), 1)
     named = (
         companies.dropna(subset=["legal_name", "zipcode"])
-        .withColumn("words", computed_once(plain_words("legal_name")))
-        .where(F.length(words) >= PIECE_LENGTH)
-        .select(COMPANY, "zipcode", F.sort_array(pieces).alias("pieces"))
+        .select(COMPANY, "zipcode", computed_once(F.sort_array(F.array_distinct(overlapping))).alias("pieces"))
+        .where(F.size("pieces") > 0)
     )
     name_id = F.unhex(F.md5(F.concat_ws("|", F.array_join("pieces", ""), "zipcode")))
     return materialize(named.withColumn("name_id", name_id), "company-names")
@@ -82,8 +78,9 @@ def _meeting_keys(threshold: Fraction) -> Column:
     return F.flatten(F.array_compact(F.array(twos, ones)))
 
 
-def _similar_names(named: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (``name_a``, ``name_b``) of different names whose ``similarity`` reaches the threshold."""
+def _similar_names(named: DataFrame, at_least: float) -> DataFrame:
+    """The pairs (``name_a``, ``name_b``) of different names whose ``similarity`` is ``at_least`` that."""
+    threshold = Fraction(at_least).limit_denominator(1000)
     both = F.col("size_a") + F.col("size_b")
 
     def suffices(common: Column) -> Column:
@@ -105,19 +102,10 @@ def _similar_names(named: DataFrame, threshold: Fraction) -> DataFrame:
     return compared.where(suffices(common)).select("name_a", "name_b", (common / (both - common)).alias("similarity"))
 
 
-def similar_company_names(
-    companies: DataFrame, threshold: Fraction = THRESHOLD, tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """Every pair of companies with one ``zipcode`` and a similar ``legal_name``.
-
-    ``n`` companies of one name make ``n(n-1)/2`` pairs. Where that is too many to be of use,
-    :func:`similar_name_groups` says the same in ``n`` rows.
-    """
-    named = _named_companies(companies)
+def _company_pairs(named: DataFrame, similar: DataFrame, tile_size: int) -> DataFrame:
+    """Pair up the companies that bear two similar names, or one and the same name."""
     bearers = named.groupBy("name_id").agg(F.count("*").alias("bearers"))
-    repeated = bearers.where("bearers > 1").select("name_id", "name_id", F.lit(1.0))
-    name_pairs = _similar_names(named, threshold).union(repeated)
-
+    name_pairs = similar.union(bearers.where("bearers > 1").select("name_id", "name_id", F.lit(1.0)))
     tiles = bearers.select(F.col("name_id").alias("name_b"), F.ceil(F.col("bearers") / tile_size).alias("tiles"))
     side_a = named.select("name_id", COMPANY, "zipcode").toDF("name_a", "company_a", "zipcode")
     side_a = side_a.join(attach(name_pairs, tiles, ["name_b"]), "name_a")
@@ -125,7 +113,7 @@ def similar_company_names(
     side_b = attach(named.select("name_id", COMPANY).toDF("name_b", "company_b"), tiles, ["name_b"])
     side_b = side_b.withColumn("tile", F.pmod(F.xxhash64("company_b"), "tiles"))
     # Each row becomes a whole tile of pairs, so Spark must not merge these partitions for being small.
-    tasks = int(companies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = side_a.repartition(tasks, "name_b", "tile").join(side_b, ["name_b", "tile"])
     once = (F.col("name_a") != F.col("name_b")) | (F.col("company_a") < F.col("company_b"))
     return pairs.where(once).select(
@@ -136,7 +124,17 @@ def similar_company_names(
     )
 
 
-def similar_name_groups(companies: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
+def similar_company_names(companies: DataFrame, threshold: float = THRESHOLD, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Every pair of companies with one ``zipcode`` and a similar ``legal_name``.
+
+    ``n`` companies of one name make ``n(n-1)/2`` pairs. Where that is too many to be of use,
+    :func:`similar_name_groups` says the same in ``n`` rows.
+    """
+    named = _named_companies(companies)
+    return _company_pairs(named, _similar_names(named, threshold), tile_size)
+
+
+def similar_name_groups(companies: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The companies that similar names connect, directly or not, in groups named by their lowest number."""
     named = _named_companies(companies)
     edges = materialize(undirected(_similar_names(named, threshold).select("name_a", "name_b")), "similar-names")

@@ -54,7 +54,7 @@ def test_similar_names_are_exactly_those_that_comparing_all_pairs_finds(spark, t
     draw = random.Random(1)
     names = ["Hôtel du Parc"] * 25 + ["HÔTEL, DU  PARC!", "Hotel du Parc", "abc", "abcd", "ab", "--", None]
     for length in [*range(5, 30, 2), *range(60, 110, 4), 400]:
-        name = "".join(draw.choices("abcdeéfghij  ", k=length))
+        name = "".join(draw.choices("abcdeéfghij𠮷  ", k=length))
         cuts = [draw.randint(0, length // 5) for _ in range(3)]
         names += [name, name + "s", name[cuts[0] :], name[: length - cuts[1]], name[: cuts[2]] + "x" + name[cuts[2] :]]
     companies = [(f"{n:04d}", name, draw.choice(["1000"] * 8 + ["2000", None])) for n, name in enumerate(names)]
@@ -69,7 +69,7 @@ def test_similar_names_are_exactly_those_that_comparing_all_pairs_finds(spark, t
         if zip_a and zip_a == zip_b and x and len(x & y) >= Fraction(threshold) * len(x | y)
     ]
     given = frame(spark, **dict(zip(("enterprise_number", "legal_name", "zipcode"), zip(*companies))))
-    assert tuples(similar_company_names(given, Fraction(threshold), tile_size=4)) == expected
+    assert tuples(similar_company_names(given, float(threshold), tile_size=4)) == expected
 
 
 def test_spellings_of_one_officer_are_merged_and_near_namesakes_are_not(spark):
