@@ -20,6 +20,7 @@ from firmlake.session import build_session
 from firmlake.sources.datasets import SCHEMAS, read_input
 from firmlake.sources.filing_folder import read_filing_folder
 from firmlake.sources.lake import FilingStore, Lake
+from firmlake.sources.registry_csv import read_registry_file_lenient
 from firmlake.streaming.financials import stream_financials
 from firmlake.streaming.responses import stream_fetch_health, stream_new_deposits
 from firmlake.streaming.runner import read_stream
@@ -63,6 +64,14 @@ def build(lake: Lake, args: Namespace) -> DataFrame:
     return layers.run_lake(lake, args.extract, args.now, args.stage, args.multi_line)
 
 
+def merge(lake: Lake, args: Namespace) -> DataFrame:
+    """Merge a later extract into the company table, which starts as the companies of the bronze layer."""
+    records = read_registry_file_lenient(lake.spark, args.extract, "enterprise")
+    if not lake.companies.exists():
+        companies.store_companies(lake, layers.bronze_registry(lake))
+    return companies.upsert_companies(lake, records).groupBy("outcome").count()
+
+
 def documents(lake: Lake, args: Namespace) -> DataFrame:
     """Rebuild the raw and clean company documents from the bronze layer."""
     registry = layers.bronze_registry(lake)
@@ -124,6 +133,7 @@ ARGUMENTS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--now": {"type": _moment, "help": "time of the run (ISO, UTC by default); give the same one to retry a run"},
     "--extract": {"help": "folder of registry CSV files"},
+    "extract": {"help": "folder that holds the later enterprise.csv"},
     "--stage": {"choices": layers.STAGES, "default": "all"},
     "--multi-line": {"action": "store_true", "help": "quoted fields can hold line breaks"},
     "--from-pass": {"type": int, "choices": range(len(PASSES)), "default": 0, "help": "pass to resume from"},
@@ -141,6 +151,7 @@ ARGUMENTS = {
 }
 JOBS = {
     build: ("--extract", "--stage", "--multi-line", "--now"),
+    merge: ("extract",),
     documents: ("--from-pass",),
     search: ("texts", "--literal"),
     enqueue: ("--now",),
@@ -183,8 +194,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:30}{inspect.getdoc(query)}")
+        print("\n".join(f"{name:30}{inspect.getdoc(query)}" for name, query in all_queries().items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

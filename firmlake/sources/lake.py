@@ -19,7 +19,7 @@ def _named(layer: str, name: str, *key: str) -> property:
 class Lake:
     """The stored tables under one root folder, at ``{layer}/{name}``."""
 
-    companies = _named("silver", "companies", COMPANY)
+    companies = _named("registry", "companies", COMPANY)
     raw_documents = _named("documents", "raw", COMPANY)
     clean_documents = _named("documents", "clean", COMPANY)
     officers = _named("documents", "officers", COMPANY)

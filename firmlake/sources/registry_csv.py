@@ -23,6 +23,7 @@ from firmlake.sources.registry_layout import REGISTRY_FILES, column_name
 # Quotes are doubled inside quoted fields; a backslash is an ordinary character.
 DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+_LINE_COLUMNS = ("file_name", "line_no", "line_text")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _URI_SCHEME = "^[^/]*/+"
 
@@ -33,9 +34,7 @@ def read_registry_file(spark: SparkSession, folder: str, name: str, multi_line:
     The path can also be a folder of parts, each with the header, which are taken in name order.
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
-    path = f"{folder}/{name}.csv"
-    if not filesystem.exists(spark, path):
-        raise MissingInput(f"{name}.csv was not delivered.")
+    path = _delivered(spark, folder, name)
     records = spark.read.csv(path, header=True, multiLine=multi_line, recursiveFileLookup=True, **DIALECT)
     if not (header := records.columns):
         raise MissingInput(f"{name}.csv is empty, without even a header.")
@@ -43,6 +42,15 @@ def read_registry_file(spark: SparkSession, folder: str, name: str, multi_line:
     return _bind(_in_file_order(records), name, header, fields)
 
 
+def read_registry_file_lenient(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The records of ``{folder}/{name}.csv``, or of its parts, by the rules of :func:`read_registry_lenient`."""
+    text = spark.read.text(_delivered(spark, folder, name), recursiveFileLookup=True)
+    lines = _in_file_order(text).select(F.lit(f"{name}.csv"), "_line_no", "value").toDF(*_LINE_COLUMNS)
+    if len(text.inputFiles()) > 1 and (header := lines.orderBy("line_no").first()):
+        lines = lines.where((F.col("line_no") == header.line_no) | (F.col("line_text") != header.line_text))
+    return read_registry_lenient(lines, name)
+
+
 def read_registry(lines: DataFrame, name: str) -> DataFrame:
     """Every record of one file in a table of (``file_name``, ``line_no``, ``line_text``).
 
@@ -65,6 +73,13 @@ def read_registry_lenient(lines: DataFrame, name: str) -> DataFrame:
     return drop_blank_keys(rows, keys[0]) if keys else rows
 
 
+def _delivered(spark: SparkSession, folder: str, name: str) -> str:
+    path = f"{folder}/{name}.csv"
+    if not filesystem.exists(spark, path):
+        raise MissingInput(f"{name}.csv was not delivered.")
+    return path
+
+
 def _header_and_records(lines: DataFrame, name: str) -> tuple[list[str], DataFrame]:
     """The titles in a file's lowest line, and its later lines that are not blank."""
     lines = lines.where(F.col("file_name") == f"{name}.csv")

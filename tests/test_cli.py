@@ -20,19 +20,25 @@ def test_the_jobs_chain_from_an_extract_to_a_history(lake, tmp_path, capsys):
     payloads = ["--payloads", write_tables(tmp_path, {"payloads": responses}) + "/payloads.parquet"]
     commands = [
         ["build", "--stage", "bronze", "--extract", write_extract(tmp_path / "extract", registry)],
+        ["merge", write_extract(tmp_path / "later", {"enterprises": [("0400.000.002", "ST")]})],
         ["documents"],
         ["search", "HÔTEL"],
         ["enqueue"],
         ["acquire", *payloads, "--now", "2027-01-01"],
         ["enqueue"],
         ["history", "--since", "2027-01-01"],
+        ["refresh", *payloads],
+        ["archive", *payloads],
         ["officers", *payloads],
+        ["stream", "health", "--inbox", str(tmp_path / "payloads*")],
     ]
     assert [main([*command, "--lake", lake.root]) for command in commands] == [0] * len(commands)
     assert "Hôtel Exemple" in capsys.readouterr().out
+    assert tuples(lake.companies.read(), "enterprise_number", "status") == [(NUMBER, "AC"), ("0400000002", "ST")]
     assert tuples(lake.state.read(), "status", "filings_count", "nace_codes") == [("done", 1, ["55100"])]
     assert tuples(lake.history.read(), "years.ratios.net_margin_pct") == [([25.0],)]
     assert lake.officers.read().count() == 1
+    assert lake.fetch_health.read().count() == len(responses)
 
 
 def test_a_query_can_be_listed_and_written(spark, tmp_path, capsys):

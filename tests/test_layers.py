@@ -12,7 +12,12 @@ from firmlake.plans import layers
 from firmlake.plans.documents import ingest_documents, rebuild_clean_documents
 from firmlake.queries.sql import statements
 from firmlake.sources.datasets import load_registry
-from firmlake.sources.registry_csv import read_registry, read_registry_file, read_registry_lenient
+from firmlake.sources.registry_csv import (
+    read_registry,
+    read_registry_file,
+    read_registry_file_lenient,
+    read_registry_lenient,
+)
 from tests.odd_tables import OddTables
 from tests.support import (
     NOW,
@@ -46,15 +51,17 @@ def test_files_and_lines_are_read_by_the_same_rules(spark, tmp_path):
     assert tuples(read_registry(as_table, "denomination"), *columns) == expected
     lenient = read_registry_lenient(as_table, "denomination")
     assert tuples(lenient, *columns) == [("0400000001", "", 'Le "Coin", C:\\', "")]
+    assert tuples(read_registry_file_lenient(spark, str(tmp_path), "denomination")) == tuples(lenient)
 
 
-def test_file_order_survives_splits_and_parts(spark, tmp_path):
+@pytest.mark.parametrize("read_file", [read_registry_file, read_registry_file_lenient])
+def test_file_order_survives_splits_and_parts(spark, tmp_path, read_file):
     parts = tmp_path / "an extract" / "meta.csv"
     parts.mkdir(parents=True)
     for name, numbers in {"part 1": range(50), "part 2": range(50, 3000), "part 10": range(3000, 3010)}.items():
         (parts / name).write_text("Value\n" + "".join(f"{n}\n" for n in numbers))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}):
-        read = sorted(tuples(read_registry_file(spark, str(parts.parent), "meta"), "line_no", "value"))
+        read = sorted(tuples(read_file(spark, str(parts.parent), "meta"), "line_no", "value"))
     assert [int(value) for _, value in read] == list(range(3010))
     assert len(dict(read)) == 3010
 
