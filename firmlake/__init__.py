@@ -9,4 +9,11 @@
 ``queries``    ready-made reports over a folder of input tables
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they need with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

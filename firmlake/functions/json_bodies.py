@@ -1,32 +1,127 @@
-"""Reading JSON responses whose shape is only loosely known."""
+"""Reading the list of records in a JSON response.
 
+Spark's parser reads nearly every body. It turns down some valid ones too: those with a repeated key, a very
+long value or very deep nesting. So what it turns down gets a second reading, by Python's parser.
+"""
+
+import json
+import re
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+_END_MARK = uuid.uuid4().hex
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[\[\]{}])', re.DOTALL)
+
+# Fields lie three levels down. What is nested deeper than this is checked, and then read as null.
+_KEPT_DEPTH = 100
 
 
 def json_root(body: Column | str) -> Column:
-    """The body as a variant, or null unless all of it is one valid JSON value without repeated keys.
+    """The body as a variant, or null unless Spark reads all of it as one value.
 
-    Spark stops reading after the first value. Enclosing the body in an object makes text that
-    trails it a syntax error, or else keeps the closing marker from being read.
+    Spark stops after the first value. In a list that must end with a mark which no body can guess,
+    anything that trails the value is noticed.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit('{"root":'), body, F.lit(',"complete":true}')))
-    parsed = F.array(enclosed.try_cast("struct<root:variant,complete:boolean>"))
-    return F.get(F.filter(parsed, lambda envelope: envelope["complete"]), 0)["root"]
+    enclosed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))).try_cast("array<variant>")
 
+    def is_whole(parts: Column) -> Column:
+        return F.get(parts, 1).try_cast("string") == _END_MARK
 
-def text_records(fields: Sequence[str]) -> str:
-    """The type of a JSON list of objects whose ``fields`` are read as text, numbers included."""
-    return "array<struct<" + ",".join(f"`{field}`:string" for field in fields) + ">>"
+    return F.get(F.get(F.filter(F.array(enclosed), is_whole), 0), 0)
 
 
-def record_list(root: Column, members: Sequence[str], fields: Sequence[str]) -> Column:
-    """The list that a response holds: the root itself, else the first of its ``members`` present.
+@dataclass(frozen=True)
+class ListShape:
+    """Where a kind of response has its list, and what is read from it.
 
-    A member that is JSON null counts as absent. Null if what is found is not a list.
+    The list is the first of the root's ``members`` that is present and not null or, if ``bare``, may be
+    the root itself. Both readings give a struct of ``records``, null without a list, and the root's whole
+    numbers ``totals``. A record has its ``fields`` as text, and ``flags`` that say whether a value is true.
     """
-    values = [F.try_variant_get(root, f"$.{member}", "variant") for member in members]
-    found = F.coalesce(*[F.when(~F.is_variant_null(value), value) for value in values], root)
-    return found.try_cast(text_records(fields))
+
+    members: Sequence[str]
+    fields: Sequence[str]
+    flags: Sequence[str] = ()
+    totals: Sequence[str] = ()
+    bare: bool = False
+
+    def from_root(self, root: Column) -> Column:
+        """The reading of a :func:`json_root`."""
+        values = [F.try_variant_get(root, f"$.{member}", "variant") for member in self.members]
+        found = F.coalesce(*[F.when(~F.is_variant_null(value), value) for value in values], *[root] * self.bare)
+        types = [f"`{name}`:string" for name in self.fields] + [f"`{name}`:variant" for name in self.flags]
+        records = found.try_cast(f"array<struct<{','.join(types)}>>")
+
+        def with_flags(record: Column) -> Column:
+            flags = [F.to_json(record[name]).eqNullSafe("true").alias(name) for name in self.flags]
+            return F.struct(*[record[name].alias(name) for name in self.fields], *flags)
+
+        totals = [F.try_variant_get(root, f"$.{name}", "bigint").alias(name) for name in self.totals]
+        return F.struct((F.transform(records, with_flags) if self.flags else records).alias("records"), *totals)
+
+    def from_text(self, body: Column) -> Column:
+        """The reading of a body by Python; null if the body is null or not valid JSON."""
+        record = pa.struct(dict.fromkeys(self.fields, pa.string()) | dict.fromkeys(self.flags, pa.bool_()))
+        reading = pa.struct({"records": pa.list_(record)} | dict.fromkeys(self.totals, pa.int64()))
+
+        @F.arrow_udf(from_arrow_type(reading))
+        def read_json(bodies: pa.Array) -> pa.Array:
+            return pa.array([self._read(text) if text else None for text in bodies.to_pylist()], reading)
+
+        return read_json(F.make_valid_utf8(body))
+
+    def _read(self, body: str) -> dict | None:
+        try:
+            root = _parse(_without_depths(body))
+        except (ValueError, RecursionError):
+            return None
+        values = (_member(root, name) for name in self.members)
+        found = next((value for value in values if value is not None), root if self.bare else None)
+        totals = {name: _whole_number(_member(root, name)) for name in self.totals}
+        return {"records": list(map(self._record, found)) if isinstance(found, list) else None, **totals}
+
+    def _record(self, element: object) -> dict:
+        texts = {name: _text(_member(element, name)) for name in self.fields}
+        return texts | {name: _member(element, name) is True for name in self.flags}
+
+
+def _parse(text: str) -> object:
+    """Strict JSON, with numbers as they were written. NaN and Infinity fail as the integers that they are not."""
+    return json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
+
+
+def _without_depths(body: str) -> str:
+    """The body with its deepest lists and objects checked one at a time, innermost first, and replaced by null."""
+    parts, openings = [], []
+    for part in _STRING_OR_BRACKET.split(body):
+        parts.append(part)
+        if part in ("[", "{"):
+            openings.append(len(parts) - 1)
+        elif part in ("]", "}") and openings:
+            start = openings.pop()
+            if len(openings) >= _KEPT_DEPTH:
+                _parse("".join(parts[start:]))
+                parts[start:] = [" null "]
+    return "".join(parts)
+
+
+def _member(value: object, name: str) -> object:
+    return value.get(name) if isinstance(value, dict) else None
+
+
+def _text(value: object) -> bytes | None:
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text.encode(errors="replace")
+
+
+def _whole_number(value: object) -> int | None:
+    match = re.fullmatch(r"(-?[0-9]{1,18})(\.[0-9]*)?", value) if isinstance(value, str) else None
+    return int(match[1]) if match else None

@@ -4,25 +4,25 @@ Spark has no HTML tokenizer, so this one step runs in Python, on Arrow batches.
 into rows and cells; choosing tables and rows is left to Spark expressions.
 """
 
-import sys
-from collections import Counter
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# Tasks receive this module with the function, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 HEADING_TAGS = frozenset({"h2", "h3", "caption", "th", "div", "td"})
+TABLE_TAGS = ("table", "tr", "td", "th")
 SCRIPT_TAGS = frozenset({"script", "style"})
 BLANKS = " \t\r\n\N{NO-BREAK SPACE}"
 
+# Eight digits are past the last code point already, and thousands of them would stop the parser.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{8})[0-9]*")
+
 ROWS = pa.list_(
     pa.struct(
         {
@@ -56,10 +56,10 @@ class _Page(HTMLParser):
         self._pending: list[str] = []
         self._in_script = False
         self._open: list[_Element] = []
-        self._open_tags: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._table = {"table_no": 0}
         self._headings: list[tuple[_Element, int]] = []
-        self.feed(html)
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._end_run()
 
@@ -71,6 +71,10 @@ class _Page(HTMLParser):
         titles = ((self.text(heading).lower(), next_table) for heading, next_table in self._headings)
         return next((next_table for title, next_table in titles if any(word in title for word in words)), None)
 
+    def parse_html_declaration(self, i):
+        """Skip ``<![...]>`` up to the next ``>`` as browsers do; the base class gives up on most of them."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def handle_data(self, data):
         if not self._in_script:
             self._pending.append(data)
@@ -80,12 +84,12 @@ class _Page(HTMLParser):
         if self._in_script:
             return
         self._end_run()
-        if tag in ("td", "th") and self._open_tags["tr"]:
+        if tag in ("td", "th") and self._depths["tr"]:
             self._close_inside("tr")
             cell = self._enter(tag)
             if tag == "td":
                 self.rows[-1]["cells"].append(cell)
-        elif tag == "tr" and self._open_tags["table"]:
+        elif tag == "tr" and self._depths["table"]:
             self._close_inside("table")
             self._enter(tag)
             self._table["row_no"] += 1
@@ -94,7 +98,7 @@ class _Page(HTMLParser):
             self._enter(tag)
             classes = (dict(attrs).get("class") or "").split()
             self._table = {"table_no": self._table["table_no"] + 1, "table_classes": classes, "row_no": 0}
-        elif tag == "a" and self._open_tags["tr"] and "href" in (link := dict(attrs)):
+        elif tag == "a" and self._depths["tr"] and "href" in (link := dict(attrs)):
             self.rows[-1].setdefault("href", link["href"])
         elif tag in HEADING_TAGS:
             self._enter(tag)
@@ -104,10 +108,15 @@ class _Page(HTMLParser):
             self._in_script = False
             return
         self._end_run()
-        if self._open_tags[tag]:
+        if self._depths[tag] and not self._is_fenced_off(tag):
             self._close_inside(tag)
             self._leave()
 
+    def _is_fenced_off(self, tag: str) -> bool:
+        """Whether the open element lies outside the current table or cell, which a stray end tag must not close."""
+        depth, fences = self._depths[tag][-1], ("table",) if tag in TABLE_TAGS else TABLE_TAGS
+        return depth < len(self._open) - 1 and any(self._depths[fence][-1:] > [depth] for fence in fences)
+
     def _end_run(self):
         if self._pending:
             self._runs.append("".join(self._pending).strip(BLANKS))
@@ -118,14 +127,14 @@ class _Page(HTMLParser):
         # A heading inside another can never be the first to match, since the outer one has its text too.
         if tag in HEADING_TAGS and (not self._headings or self._headings[-1][0].end is not None):
             self._headings.append((element, self._table["table_no"] + 1))
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
         return element
 
     def _leave(self):
         element = self._open.pop()
         element.end = len(self._runs)
-        self._open_tags[element.tag] -= 1
+        self._depths[element.tag].pop()
 
     def _close_inside(self, tag: str):
         while self._open[-1].tag != tag:
@@ -133,11 +142,7 @@ class _Page(HTMLParser):
 
 
 def _rows_of(html: str, heading_words: Sequence[str]) -> list[dict]:
-    try:
-        page = _Page(html)
-    except (AssertionError, ValueError):
-        # The parser gives up on some malformed declarations and character references.
-        return []
+    page = _Page(html)
     headed = page.table_after(heading_words) if heading_words else None
     for row in page.rows:
         row["cells"] = [page.text(cell) for cell in row["cells"]]

@@ -1,15 +1,15 @@
 """Deposits, the sets of annual accounts on offer, and which of them still have to be stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.lists import computed_once
+from firmlake.functions.json_bodies import ListShape
 from firmlake.functions.text import matches_whole, or_else
 from firmlake.operators.filings import FILING_KEY
 from firmlake.operators.merges import absent_from, present_in
 from firmlake.operators.picks import first_per_key
 from firmlake.operators.registry import COMPANY
-from firmlake.operators.responses import current_responses, from_source, good_responses, is_good, numbered, with_json
+from firmlake.operators.responses import current_responses, from_source, good_responses, is_good, numbered, with_records
 
 FIRST_YEAR = 2021
 
@@ -22,25 +22,18 @@ DEPOSIT_FIELDS = {
     "period_end_date": "periodEndDate",
     "deposit_date": "depositDate",
 }
-_CONTENT = "array<struct<" + "".join(f"{field}:string," for field in DEPOSIT_FIELDS.values()) + "migration:variant>>"
+LISTING = ListShape(["content"], list(DEPOSIT_FIELDS.values()), ["migration"], ["totalElements", "totalPages"])
 
 
 def parse_listings(responses: DataFrame, *keep: str) -> DataFrame:
     """The responses that are usable listings, each with its list of ``deposits``, possibly empty."""
-    deposits = F.transform(
-        F.try_variant_get("root", "$.content", _CONTENT),
-        lambda element: F.struct(
-            *[element[field].alias(column) for column, field in DEPOSIT_FIELDS.items()],
-            F.to_json(element["migration"]).eqNullSafe("true").alias("migrated"),
-        ),
-    )
-    listings = with_json(responses).select(
+    renamed = "array<struct<" + "".join(f"{column}:string," for column in DEPOSIT_FIELDS) + "migrated:boolean>>"
+    return with_records(responses, LISTING).dropna(subset="records").select(
         COMPANY, *keep,
-        computed_once(deposits).alias("deposits"),
-        F.try_variant_get("root", "$.totalElements", "bigint").alias("total_elements"),
-        F.try_variant_get("root", "$.totalPages", "bigint").alias("total_pages"),
+        F.col("records").cast(renamed).alias("deposits"),
+        F.col("totalElements").alias("total_elements"),
+        F.col("totalPages").alias("total_pages"),
     )
-    return listings.where(F.col("deposits").isNotNull())
 
 
 def current_listings(payloads: DataFrame) -> DataFrame:
@@ -54,23 +47,33 @@ def extract_deposits(listings: DataFrame) -> DataFrame:
     return numbered(listings, "deposits", *others).select(COMPANY, "position", "item.*", *others)
 
 
-def eligible_deposits(listings: DataFrame, *keep: str, first_year: int = FIRST_YEAR) -> DataFrame:
+def _downloadable(first_year: int) -> Column:
+    """A listing's deposits that can be downloaded, each with its ``position``, ``deposit_id`` and ``filing``."""
+
+    def described(deposit: Column, place: Column) -> Column:
+        stated = or_else(deposit["period_end_year"], "")
+        year = F.when(stated.isin("", "0"), F.substring(deposit["period_end_date"], 1, 4)).otherwise(stated)
+        filing = F.struct(
+            F.when(matches_whole(year, "[0-9]{4}"), year.try_cast("int")).alias("fiscal_year"),
+            F.coalesce(deposit["reference"], deposit["deposit_id"]).alias("reference"),
+        )
+        fields = (place + 1).alias("position"), deposit["deposit_id"].alias("deposit_id"), filing.alias("filing")
+        return F.when(~deposit["migrated"], F.struct(*fields))
+
+    def is_wanted(deposit: Column) -> Column:
+        return (deposit["filing"]["fiscal_year"] >= first_year) & deposit["filing"]["reference"].isNotNull()
+
+    return F.filter(F.transform("deposits", described), is_wanted)
+
+
+def eligible_deposits(listings: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """The listed deposits that can be downloaded as a filing, with the path to store each under.
 
     Migrated deposits exist as PDF only. A deposit without a year takes that of its period's end,
     and one without a reference goes by its id.
     """
-    stated = or_else("period_end_year", "")
-    year = F.when(stated.isin("", "0"), F.substring("period_end_date", 1, 4)).otherwise(stated)
-    deposits = extract_deposits(listings).withColumns(
-        {
-            "fiscal_year": F.when(matches_whole(year, "[0-9]{4}"), year.try_cast("int")),
-            "reference": F.coalesce("reference", "deposit_id"),
-        }
-    )
-    wanted = (F.col("fiscal_year") >= first_year) & ~F.col("migrated") & F.col("reference").isNotNull()
-    path = F.concat(F.concat_ws("/", *FILING_KEY), F.lit(".csv")).alias("file_path")
-    return deposits.where(wanted).select(COMPANY, "position", "deposit_id", "fiscal_year", "reference", path, *keep)
+    deposits = listings.select(COMPANY, F.inline(_downloadable(first_year))).select("*", "filing.*").drop("filing")
+    return deposits.withColumn("file_path", F.concat(F.concat_ws("/", *FILING_KEY), F.lit(".csv")))
 
 
 def newest_deposits(listings: DataFrame, n: int = 10) -> DataFrame:
@@ -122,9 +125,8 @@ def offered_filings(payloads: DataFrame) -> DataFrame:
 
     ``sightings`` counts responses, so a deposit that one listing repeats is seen once.
     """
-    stamps = ("payload_id", "fetched_at")
-    listings = parse_listings(from_source(payloads, "deposits").where(is_good()), *stamps)
-    sightings = eligible_deposits(listings, *stamps).select(*FILING_KEY, *stamps).dropDuplicates()
+    listings = parse_listings(from_source(payloads, "deposits").where(is_good()), "fetched_at")
+    sightings = listings.select(COMPANY, "fetched_at", F.inline(F.array_distinct(_downloadable(FIRST_YEAR)["filing"])))
     return sightings.groupBy(*FILING_KEY).agg(
         F.min("fetched_at").alias("first_seen_at"),
         F.max("fetched_at").alias("last_seen_at"),

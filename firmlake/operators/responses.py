@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.json_bodies import json_root, record_list
+from firmlake.functions.json_bodies import ListShape, json_root
 from firmlake.functions.lists import computed_once
 from firmlake.functions.markup import table_rows
 from firmlake.functions.text import or_else
@@ -47,9 +47,13 @@ def good_responses(payloads: DataFrame, source: str) -> DataFrame:
     return current_responses(payloads.withColumn("_good", is_good()), source).where("_good").drop("_good")
 
 
-def with_json(responses: DataFrame) -> DataFrame:
-    """Replace the body by ``root``, its JSON value, which is null for an invalid body."""
-    return responses.withColumn("root", computed_once(json_root("body"))).drop("body")
+def with_records(responses: DataFrame, shape: ListShape) -> DataFrame:
+    """Replace the body by the ``records`` and totals of its JSON list, which are null for an invalid body."""
+    root = F.col("root")
+    parsed = responses.withColumn("root", computed_once(json_root("body")))
+    tried = parsed.withColumns({"body": F.when(root.isNull(), F.col("body")), "root": shape.from_root(root)})
+    read = tried.withColumn("read", computed_once(F.coalesce(shape.from_text(F.col("body")), root)))
+    return read.select(*responses.drop("body").columns, "read.*")
 
 
 def with_table_rows(responses: DataFrame, heading_words: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +75,7 @@ def listed_records(
     ``columns`` gives each output column its JSON field names, in order of preference, and its default.
     """
     fields = [field for names, _ in columns.values() for field in names]
-    records = numbered(with_json(responses), record_list(F.col("root"), members, fields))
+    records = numbered(with_records(responses, ListShape(members, fields, bare=True)), "records")
     values = [
         F.coalesce(*[F.col("item")[name] for name in names], F.lit(default)).alias(column)
         for column, (names, default) in columns.items()

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.json_bodies import text_records
-from firmlake.functions.lists import computed_once
+from firmlake.functions.json_bodies import ListShape
 from firmlake.functions.text import NOT_AVAILABLE
 from firmlake.operators.ranking import with_running
 from firmlake.operators.registry import COMPANY
-from firmlake.operators.responses import from_source, good_responses, listed_records, numbered, with_json
+from firmlake.operators.responses import from_source, good_responses, listed_records, numbered, with_records
 
 DEED_FIELDS = ("documentId", "documentStatus", "deedDate", "documentTitle")
+DEED_PAGE = ListShape(["statutes"], DEED_FIELDS, totals=["totalItems"])
 
 # The JSON fields behind each column of a deed's summary, and the column's default.
 SUMMARY_FIELDS = {
@@ -24,11 +24,8 @@ SUMMARY_FIELDS = {
 def _filled_pages(payloads: DataFrame) -> DataFrame:
     """The current result pages that list at least one deed, with the total that each announces."""
     responses = good_responses(payloads, "statutes").where(F.col("content_type").contains("application/json"))
-    pages = with_json(responses.where(F.col("page_no") >= 1)).select(
-        COMPANY,
-        "page_no",
-        F.zeroifnull(F.try_variant_get("root", "$.totalItems", "bigint")).alias("announced"),
-        computed_once(F.try_variant_get("root", "$.statutes", text_records(DEED_FIELDS))).alias("deeds"),
+    pages = with_records(responses.where(F.col("page_no") >= 1), DEED_PAGE).select(
+        COMPANY, "page_no", F.zeroifnull("totalItems").alias("announced"), F.col("records").alias("deeds")
     )
     return pages.where(F.size("deeds") > 0)
 

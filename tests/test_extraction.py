@@ -1,6 +1,9 @@
 """Reading fetched JSON and HTML. The pages, names and damaged bodies are made up for the tests."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.functions.markup import table_rows
 from firmlake.operators import accounts, deposits, pages, statutes
@@ -29,6 +32,21 @@ def test_cells_of_untidy_tables(spark, html, cells):
     assert [row["cells"] for row in rows_of(spark, html)] == cells
 
 
+@pytest.mark.parametrize(
+    ("token", "shown"),
+    [
+        ("<![foo]>", ""),
+        ("<![ ]]>", ""),
+        ("</div>", ""),
+        pytest.param("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}", id="huge reference"),
+        pytest.param("&#" + "0" * 5000 + "65;", "A", id="padded reference"),
+    ],
+)
+def test_an_odd_token_before_inside_or_after_a_table_costs_no_row(spark, token, shown):
+    page = f"{token}<div><table><tr><td>a{token}<td>b</td></tr>{token}<tr><td>c</td></tr></table></div>{token}"
+    assert [row["cells"] for row in rows_of(spark, page)] == [["a" + shown, "b"], ["c"]]
+
+
 @pytest.mark.parametrize(
     ("html", "chosen"),
     [
@@ -66,6 +84,43 @@ def test_only_a_whole_and_current_listing_is_usable(spark):
     assert tuples(listings, "enterprise_number") == [("empty",), ("whole",)]
 
 
+def listed_deposits(payloads):
+    return deposits.extract_deposits(deposits.current_listings(payloads))
+
+
+@pytest.mark.parametrize(
+    ("extract", "source", "member", "field", "column"),
+    [
+        (listed_deposits, "deposits", "content", "id", "deposit_id"),
+        (accounts.extract_accounts, "accounts_json", "items", "year", "year_text"),
+        (statutes.extract_statutes, "statutes", "statutes", "documentId", "document_id"),
+        (statutes.extract_statute_summaries, "statute_summary", "items", "title", "description"),
+    ],
+)
+def test_any_valid_json_is_read_and_nothing_else(spark, extract, source, member, field, column):
+    def body(other="0", value="d"):
+        return f'{{"x": {other}, "{member}": [{{"documentStatus": "DONE", "{field}": "{value}"}}]}}'
+
+    valid = {
+        "repeated key": body('1, "x": 2'),
+        "long value": body(value="d" * 21_000_000),
+        "deep": body("[" * 100_000 + '"]"' + "]" * 100_000),
+    }
+    invalid = [body() + ',"x":1', body() + ",1", body() + ',"x"]', body("NaN"), body("[" * 2000 + "1,," + "]" * 2000)]
+    payloads = [response(str(name), source, text) for name, text in [*valid.items(), *enumerate(invalid)]]
+    found = tuples(extract(table(spark, "payloads", payloads)), "enterprise_number", F.length(column))
+    assert found == [("deep", 1), ("long value", 21_000_000), ("repeated key", 1)]
+
+
+def test_both_readings_of_a_listing_agree(spark):
+    content = [{"id": 7, "reference": "", "enterpriseNumber": None, "migration": True}, {"id": "é", "migration": 1}]
+    listing = json.dumps({"totalElements": 2, "totalPages": "many", "content": content})
+    payloads = [response("1", "deposits", listing), response("2", "deposits", '{"content": [], ' + listing[1:])]
+    columns = ("deposit_id", "reference", "listed_number", "migrated", "total_elements", "total_pages")
+    found = tuples(listed_deposits(table(spark, "payloads", payloads)), *columns)
+    assert found == [("7", "", None, True, 2, None)] * 2 + [("é", None, None, False, 2, None)] * 2
+
+
 def test_eligible_deposits_fall_back_to_the_period_and_the_id(spark):
     content = [
         {"id": "by-date", "periodEndDateYear": 0, "periodEndDate": "2022-12-31"},
