@@ -2,6 +2,7 @@
 
 import unicodedata
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +51,19 @@ def plain_words(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", " "))
 
 
+def composed(text: Column) -> Column:
+    """The text in Unicode's composed form, NFC.
+
+    Spark has no function for it, so texts that it could change, those with a character from U+0300 on, go to Python.
+    """
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        return pa.array([text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()], pa.string())
+
+    return F.coalesce(compose(F.when(text.rlike(r"[^\x00-\u02FF]"), F.make_valid_utf8(text))), text)
+
+
 def without_accents(text: Column | str) -> Column:
     """Latin letters without their accents, whether those are composed or written as separate marks."""
     return F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), r"\p{InCombiningDiacriticalMarks}", "")

@@ -4,6 +4,8 @@ Pages give nothing but a name, so namesakes cannot be told apart. The rules err
 keeping people separate, since a wrong merge would credit somebody with a stranger's companies.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,20 @@ from firmlake.operators.picks import first_per_key
 from firmlake.operators.registry import COMPANY
 from firmlake.scratch import materialize
 
-# In a shorter name or word, one letter less is as likely another name as a slip.
-SHORTEST_NAME_WITH_SLIP = 10
-SHORTEST_WORD_WITH_SLIP = 4
 
-# A longer text is no personal name, and matches only on its exact key.
-LONGEST_PERSONAL_NAME = 200
+@dataclass(frozen=True)
+class SlipRules:
+    """When a name that lacks one letter of another is taken for a slip, and not for somebody else.
+
+    The full name and the word concerned must have ``shortest_name`` and ``shortest_word`` letters. Then the
+    two names must serve the same company, or the short spelling must be rare: the full name has
+    ``name_ratio`` times its mandates and, over all names, the full word has ``word_ratio`` times as many.
+    """
+
+    shortest_name: int = 10
+    shortest_word: int = 4
+    name_ratio: float = 2
+    word_ratio: float = 5
 
 
 def name_key(name: Column | str) -> Column:
@@ -27,39 +37,60 @@ def name_key(name: Column | str) -> Column:
     return F.array_join(F.sort_array(F.split(plain_words(without_accents(name)), " ")), " ")
 
 
-def _slips(keys: DataFrame) -> DataFrame:
-    """(``node``, ``parent``) for each key that is exactly one other key with one letter left out.
+def _words(mandates: DataFrame) -> DataFrame:
+    """One row per word of each key, with a hash of the ``rest`` of the key and the mandates of key and word."""
+    names = mandates.groupBy("key").agg(F.count("*").alias("name_uses")).withColumn("words", F.split("key", " "))
+    rest = F.xxhash64(F.filter("words", lambda _, place: place != F.col("place")))
+    words = names.select("*", F.posexplode("words").alias("place", "word")).select(
+        F.sha2("key", 256).alias("name"), F.length("key").alias("letters"), "name_uses", "word", rest.alias("rest")
+    )
+    uses = words.groupBy("word").agg(F.sum("name_uses").alias("word_uses"))
+    return materialize(attach(words, uses, ["word"]), "words")
 
-    Every key is looked up under its one-letter-shorter forms, so names are never compared in pairs.
+
+def _slips(mandates: DataFrame, rules: SlipRules) -> DataFrame:
+    """(``node``, ``parent``, ``matched_by``) for each name that is a slip of exactly one other.
+
+    Every name is looked up under hashes of its one-letter-shorter forms, so names are never compared in pairs.
     """
-    personal = keys.where(F.length("key").between(SHORTEST_NAME_WITH_SLIP, LONGEST_PERSONAL_NAME))
-    words = personal.withColumn("words", F.split("key", " "))
-    word, letter = F.col("word"), F.col("letter")
-    letters = (
-        words.select("key", "words", F.posexplode("words").alias("place", "word"))
-        .where((F.length(word) >= SHORTEST_WORD_WITH_SLIP) & ~word.rlike("[0-9]"))
-        .withColumn("letter", F.explode(F.sequence(F.lit(1), F.length(word))))
+    words, word, letter = _words(mandates), F.col("word"), F.col("letter")
+    can_slip = (F.col("letters") >= rules.shortest_name) & (F.length(word) >= rules.shortest_word)
+    letters = words.where(can_slip & ~word.rlike("[0-9]")).withColumn(
+        "letter", F.explode(F.sequence(F.lit(1), F.length(word)))
     )
     shortened = F.concat(F.left(word, letter - 1), F.substr(word, letter + 1))
-    slipped = F.transform("words", lambda other, place: F.when(place == F.col("place"), shortened).otherwise(other))
-    forms = letters.select(F.array_join(F.sort_array(slipped), " ").alias("node"), "key")
-    seen = attach(forms, keys.toDF("node"), ["node"], "left_semi")
-    fuller = seen.groupBy("node").agg(F.min("key").alias("parent"), F.max("key").alias("rival"))
-    return fuller.where("parent = rival").drop("rival")
+    usage = F.struct("name", "name_uses", "word_uses")
+    forms = letters.select("rest", F.xxhash64(shortened).alias("form"), usage.alias("full"))
+    seen = words.select("rest", F.xxhash64(word).alias("form"), usage.alias("short"))
+    is_rare = (F.col("full.name_uses") >= rules.name_ratio * F.col("short.name_uses")) & (
+        F.col("full.word_uses") >= rules.word_ratio * F.col("short.word_uses")
+    )
+    pairs = forms.join(seen, ["rest", "form"]).groupBy(F.col("short.name").alias("node"))
+    fuller = pairs.agg(F.min("full.name"), F.max("full.name"), F.max(is_rare)).toDF("node", "parent", "rival", "rare")
+    unrivalled = materialize(fuller.where("parent = rival"), "possible-slips")
+
+    served = mandates.select(F.sha2("key", 256), COMPANY)
+    at_companies = served.toDF("node", COMPANY).join(unrivalled, "node")
+    together = at_companies.join(served.toDF("parent", COMPANY), ["parent", COMPANY], "left_semi")
+    shared = together.select("node", F.lit("shared company").alias("shared")).distinct()
+    evidence = F.coalesce("shared", F.when(F.col("rare"), "rare spelling")).alias("matched_by")
+    return materialize(unrivalled.join(shared, "node", "left").select("node", "parent", evidence).dropna(), "slips")
 
 
-def resolve_officer_identities(mentions: DataFrame) -> DataFrame:
+def resolve_officer_identities(mentions: DataFrame, rules: SlipRules = SlipRules()) -> DataFrame:
     """One row per person and company that they run, from (company, ``officer_name``) mentions.
 
-    Names with the same :func:`name_key` are one person. So is a name that lacks one letter of exactly
-    one other name. ``person_name`` is the commonest spelling of the full name, ``name_on_page`` the
-    commonest at that company. ``company_count`` and ``spelling_count`` are the person's totals.
+    Names with the same :func:`name_key` are one person, and so is a name that the ``rules`` take for a slip.
+    ``person_name`` is the commonest spelling of the full name, and ``name_on_page`` the commonest at that
+    company. ``matched_by`` says how the two were tied: ``same name``, ``shared company`` or ``rare spelling``.
+    ``company_count`` and ``spelling_count`` are the person's totals.
     """
     counted = mentions.groupBy(COMPANY, "officer_name").agg(F.count("*").alias("mentions"))
     spellings = materialize(counted.withColumn("key", name_key("officer_name")), "officers").where("key != ''")
-    full_keys = chain_tops(_slips(spellings.select("key").distinct())).select(F.col("node").alias("key"), "top")
-    person_id = F.substring(F.sha2(F.coalesce("top", "key"), 256), 1, 24)
-    resolved = materialize(attach(spellings, full_keys, ["key"]).withColumn("person_id", person_id), "persons")
+    slips = _slips(spellings.select("key", COMPANY).distinct(), rules)
+    full_names = chain_tops(slips.select("node", "parent")).join(slips, "node").select("node", "top", "matched_by")
+    matched = attach(spellings.withColumn("node", F.sha2("key", 256)), full_names, ["node"])
+    resolved = materialize(matched.withColumn("person_id", F.substring(F.coalesce("top", "node"), 1, 24)), "persons")
 
     per_spelling = resolved.groupBy("person_id", "officer_name", "top").agg(F.sum("mentions").alias("mentions"))
     best_first = F.struct(F.col("top").isNotNull(), -F.col("mentions"), "officer_name")
@@ -71,5 +102,6 @@ def resolve_officer_identities(mentions: DataFrame) -> DataFrame:
     return attach(mandates, persons, ["person_id"]).select(
         "person_id", "person_name", COMPANY,
         F.col("officer_name").alias("name_on_page"),
+        F.coalesce("matched_by", F.lit("same name")).alias("matched_by"),
         "company_count", "spelling_count",
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.lists import computed_once, ordered_list
-from firmlake.functions.text import plain_words
+from firmlake.functions.text import composed
 from firmlake.operators.graph import connected_components, undirected
 from firmlake.operators.merges import attach
 from firmlake.operators.registry import COMPANY
@@ -24,13 +24,14 @@ THRESHOLD = 0.8
 # keys, and are rare enough to meet on one.
 LONGEST_PAIR_KEYED = 80
 
-# Companies with the same name are paired in tiles of about this many, each tile in its own task.
+# Names with one key, and companies with one name, are paired in tiles of about this many, each tile in its own task.
 TILE_SIZE = 1000
 
 
 def _named_companies(companies: DataFrame) -> DataFrame:
     """Each company's ``pieces``, and a ``name_id`` that equal pieces in one postcode share."""
-    overlapping = F.regexp_extract_all(plain_words("legal_name"), F.lit("(?=(...))."), 1)
+    words = F.trim(F.regexp_replace(composed(F.lower("legal_name")), r"[^\p{L}\p{M}\p{Nd}]+", " "))
+    overlapping = F.regexp_extract_all(words, F.lit("(?=(...))."), 1)
     named = (
         companies.dropna(subset=["legal_name", "zipcode"])
         .select(COMPANY, "zipcode", computed_once(F.sort_array(F.array_distinct(overlapping))).alias("pieces"))
@@ -78,7 +79,16 @@ def _meeting_keys(threshold: Fraction) -> Column:
     return F.flatten(F.array_compact(F.array(twos, ones)))
 
 
-def _similar_names(named: DataFrame, at_least: float) -> DataFrame:
+def _tiled_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> DataFrame:
+    """Join on a ``key`` whose right rows are dealt into as many ``tiles`` as both sides say."""
+    left = left.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
+    right = right.withColumn("tile", F.pmod(F.xxhash64(right_id), "tiles")).drop("tiles")
+    # Each row becomes a whole tile of pairs, so Spark must not merge these partitions for being small.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, key, "tile").join(right, [key, "tile"])
+
+
+def _similar_names(named: DataFrame, at_least: float, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs (``name_a``, ``name_b``) of different names whose ``similarity`` is ``at_least`` that."""
     threshold = Fraction(at_least).limit_denominator(1000)
     both = F.col("size_a") + F.col("size_b")
@@ -88,11 +98,14 @@ def _similar_names(named: DataFrame, at_least: float) -> DataFrame:
 
     names = _distinct_names(named)
     keyed = names.withColumn("key", F.explode(_meeting_keys(threshold)))
-    keyed = keyed.select(F.xxhash64("zipcode", "key"), "name_id", "size", "bits")
-    side_a, side_b = (keyed.toDF("key", f"name_{side}", f"size_{side}", f"bits_{side}") for side in "ab")
+    keyed = keyed.select(F.xxhash64("zipcode", "key").alias("key"), "name_id", "size", "bits")
+    meetings = keyed.groupBy("key").count().where("count > 1")
+    tiles = meetings.select("key", F.ceil(F.col("count") / tile_size).alias("tiles"))
+    keyed = materialize(attach(keyed, tiles, ["key"], "inner"), "meetings")
+    side_a, side_b = (keyed.toDF("key", f"name_{side}", f"size_{side}", f"bits_{side}", "tiles") for side in "ab")
     # Sizes and fingerprints rule out nearly all chance meetings before a row is built for them.
     most_common = F.least("size_a", "size_b", (both - F.bit_count(F.expr("bits_a ^ bits_b"))) / 2)
-    met = side_a.join(side_b, "key").where(suffices(most_common) & (F.col("name_a") < F.col("name_b")))
+    met = _tiled_join(side_a, side_b, "key", "name_b").where(suffices(most_common)).where("name_a < name_b")
     candidates = met.select("name_a", "size_a", "name_b", "size_b").distinct()
     for side in "ab":
         shared = names.select("name_id", "shared").toDF(f"name_{side}", f"shared_{side}")
@@ -109,12 +122,8 @@ def _company_pairs(named: DataFrame, similar: DataFrame, tile_size: int) -> Data
     tiles = bearers.select(F.col("name_id").alias("name_b"), F.ceil(F.col("bearers") / tile_size).alias("tiles"))
     side_a = named.select("name_id", COMPANY, "zipcode").toDF("name_a", "company_a", "zipcode")
     side_a = side_a.join(attach(name_pairs, tiles, ["name_b"]), "name_a")
-    side_a = side_a.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     side_b = attach(named.select("name_id", COMPANY).toDF("name_b", "company_b"), tiles, ["name_b"])
-    side_b = side_b.withColumn("tile", F.pmod(F.xxhash64("company_b"), "tiles"))
-    # Each row becomes a whole tile of pairs, so Spark must not merge these partitions for being small.
-    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = side_a.repartition(tasks, "name_b", "tile").join(side_b, ["name_b", "tile"])
+    pairs = _tiled_join(side_a, side_b, "name_b", "company_b")
     once = (F.col("name_a") != F.col("name_b")) | (F.col("company_a") < F.col("company_b"))
     return pairs.where(once).select(
         F.least("company_a", "company_b").alias("number_a"),
@@ -131,7 +140,7 @@ def similar_company_names(companies: DataFrame, threshold: float = THRESHOLD, ti
     :func:`similar_name_groups` says the same in ``n`` rows.
     """
     named = _named_companies(companies)
-    return _company_pairs(named, _similar_names(named, threshold), tile_size)
+    return _company_pairs(named, _similar_names(named, threshold, tile_size), tile_size)
 
 
 def similar_name_groups(companies: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

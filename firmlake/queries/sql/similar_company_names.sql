@@ -1,6 +1,7 @@
 -- uses: enterprise_profile
 WITH names AS (
-    SELECT enterprise_number, zipcode, trim(regexp_replace(lower(legal_name), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS words,
+    SELECT enterprise_number, zipcode,
+        trim(regexp_replace(nfc_normalize(lower(legal_name)), '[^\p{L}\p{M}\p{Nd}]+', ' ', 'g')) AS words,
         list_distinct([words[i:i + 2] FOR i IN range(1, length(words) - 1)]) AS pieces
     FROM enterprise_profile),
 postings AS (SELECT enterprise_number, zipcode, len(pieces) AS size, unnest(pieces) AS piece FROM names)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -72,18 +73,59 @@ def test_similar_names_are_exactly_those_that_comparing_all_pairs_finds(spark, t
     assert tuples(similar_company_names(given, float(threshold), tile_size=4)) == expected
 
 
+def test_an_accent_matches_however_it_is_written_and_never_splits_a_word(spark):
+    names = ["Gîte Été", unicodedata.normalize("NFD", "GÎTE, ÉTÉ"), "Gi te E te", "aq\N{COMBINING TILDE}b", "aq b"]
+    companies = frame(spark, enterprise_number=list("12345"), legal_name=names, zipcode=["1000"] * 5)
+    assert tuples(similar_company_names(companies)) == [("1", "2", "1000", 1.0)]
+
+
+def resolved(spark, mentions):
+    """The result row of each (company, name) mention that is its person's commonest spelling at that company."""
+    companies, names = zip(*mentions)
+    rows = records(resolve_officer_identities(frame(spark, enterprise_number=companies, officer_name=names)))
+    return {(row["enterprise_number"], row["name_on_page"]): row for row in rows}
+
+
 def test_spellings_of_one_officer_are_merged_and_near_namesakes_are_not(spark):
+    long = " ".join(f"Fondation{letter}" for letter in "abcdefghijklmnopqrstuvwxyz")
     persons = [
         ["Vandermeulën, Zoé", "Vandermeulën, Zoé", "VANDERMEULEN , ZOE", "Zoe\N{COMBINING ACUTE ACCENT} Vandermeulën"],
-        ["Kerbrackx, Marzelyth", "Kerbrackx, Marzelyt", "Kerbrackx, Marzelyt", "Marzelyt Kerbrakx"],
-        *(["Dorpelman, Marc"], ["Dorpelman, Mark"], ["Dorpelman, Mar"]),
-        *(["Li, Anna"], ["Li, Ana"], ["Holding Noord 1001"], ["Holding Noord 101"], ["山田 花子"]),
+        ["Kerbrackx, Marzelyth"] * 5 + ["Marzelyt Kerbrackx"],
+        [f"{long} Quorvantel"] * 5 + [f"{long} Quorvantl"],
+        *(["Dorpelman, Marc"] * 5, ["Dorpelman, Mark"] * 5, ["Dorpelman, Mar"]),
+        *(["Martin, Louise"] * 5, ["Martin, Louis"], ["Dubois, Louis"], ["Simon, Daniel"], ["Simon, Daniela"]),
+        *(["Li, Anna"] * 5, ["Li, Ana"], ["Holding Noord 1001"] * 5, ["Holding Noord 101"], ["山田 花子"]),
     ]
     names = [name for spellings in persons for name in spellings] + ["", " - "]
-    mentions = frame(spark, enterprise_number=[str(n) for n in range(len(names))] * 2, officer_name=names * 2)
     found = {}
-    for row in records(resolve_officer_identities(mentions)):
+    for row in resolved(spark, [(str(n), name) for n, name in enumerate(names)] * 2).values():
         found.setdefault((row["person_id"], row["person_name"], row["company_count"]), []).append(row["name_on_page"])
     assert sorted((name, count, sorted(seen)) for (_, name, count), seen in found.items()) == sorted(
         (spellings[0], len(spellings), sorted(spellings)) for spellings in persons
     )
+
+
+def test_a_shared_company_is_evidence_of_a_slip(spark):
+    rows = resolved(spark, [("1", "Kerbrackx, Marzelyth"), ("1", "Kerbrakx, Marzelyth"), ("2", "Kerbrakx, Marzelyth")])
+    assert {company: (row["person_name"], row["matched_by"]) for (company, _), row in rows.items()} == {
+        "1": ("Kerbrackx, Marzelyth", "same name"),
+        "2": ("Kerbrackx, Marzelyth", "shared company"),
+    }
+
+
+def test_precision_and_recall_on_labelled_officers(spark):
+    draw = random.Random(2)
+    given_names = "Louis Louise Daniel Daniela Jan Jean Martin Martine Simon Simone Paul Paula Hendrik Fatima".split()
+    surnames = ["".join(draw.choices("bdklmnrstv", k=7)).title() for _ in range(40)]
+    people = draw.sample([f"{surname}, {given}" for surname in surnames for given in given_names], 300)
+    mandates = [person for person in people for _ in range(draw.randint(1, 8))]
+    cuts = [draw.randrange(7) if draw.random() < 0.06 else len(person) for person in mandates]
+    mentions = [(str(n), person[:cut] + person[cut + 1 :]) for n, (person, cut) in enumerate(zip(mandates, cuts))]
+    rows = resolved(spark, mentions)
+
+    # Only pairs that are spelled differently count, since the others need no judgement.
+    pairs = [(a, b) for a, b in combinations(range(len(mentions)), 2) if mentions[a][1] != mentions[b][1]]
+    same = {(a, b) for a, b in pairs if mandates[a] == mandates[b]}
+    merged = {(a, b) for a, b in pairs if rows[mentions[a]]["person_id"] == rows[mentions[b]]["person_id"]}
+    assert len(same & merged) / len(merged) >= 0.99
+    assert len(same & merged) / len(same) >= 0.85
