@@ -16,10 +16,3 @@ Documents are rows with a string ``text`` and a bigint ``doc_id`` that names it,
 an id are repeats of one document. They may have any other columns. An operator that adds a column
 replaces one of the same name, and a filter returns its input's columns untouched.
 """
-
-from pyspark import cloudpickle
-
-import firmlake
-
-# Tasks carry the code that they need with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(firmlake)

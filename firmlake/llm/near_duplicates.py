@@ -155,9 +155,8 @@ class _Linker:
         total = visitors.agg(F.sum(F.col("weight") * F.size(tiles))).first()[0] or 0
         n_batches = 16 * total // self.chunk_shingles + 1
         batches = F.array_distinct(F.transform(tiles, lambda tile: F.pmod(tile, F.lit(n_batches))))
-        visits = attach_small(self.texts, visitors, ["doc_id"], "inner").select(
-            F.col("component").cast("long"), valid_text().alias("text"), F.explode(batches).alias("batch")
-        )
+        visits = attach_small(self.texts, visitors, ["doc_id"], "inner").withColumn("batch", F.explode(batches))
+        visits = visits.select("batch", F.col("component").cast("long"), valid_text().alias("text"))
         return visits.groupBy("batch").applyInArrow(verify, "node long, component long")
 
     def _chunks_for(self, weight: Column) -> Column:
