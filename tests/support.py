@@ -118,6 +118,25 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 
+def plan_of(df):
+    """The physical plan, which is the final one once the DataFrame has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watching_reads():
+    """Gives a dict that fills with the buckets which the block reads of each stored table, by table name."""
+    read, seen = Table.read, {}
+
+    def watched(stored, buckets=None):
+        rows = read(stored, buckets)
+        seen.setdefault(Path(stored.path).name, set()).update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    with patch.object(Table, "read", watched):
+        yield seen
+
+
 @contextmanager
 def configured(spark, settings):
     """Apply session settings for the length of a block."""
