@@ -4,8 +4,9 @@ import argparse
 import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,14 @@ from firmlake.errors import LayerFailed, MissingInput
 from firmlake.operators import search as searches
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.reports import count_as, stack, table_census
-from firmlake.plans import acquisition, archives, companies, financials, layers
+from firmlake.plans import acquisition, archives, companies, financials, layers, serving
 from firmlake.plans.documents import PASSES, ingest_documents, rebuild_clean_documents
+from firmlake.plans.filing_loads import store_filings
+from firmlake.plans.lodging import STAGES as LODGING_STAGES
+from firmlake.plans.lodging import run_lodging
 from firmlake.queries.catalog import all_queries
 from firmlake.session import build_session
-from firmlake.sources.datasets import SCHEMAS, read_input
+from firmlake.sources.datasets import empty_input, read_input
 from firmlake.sources.filing_folder import read_filing_folder
 from firmlake.sources.lake import FilingStore, Lake
 from firmlake.sources.registry_csv import read_registry_file_lenient
@@ -51,12 +55,12 @@ def _payloads(lake: Lake, args: Namespace) -> DataFrame:
 
 def _filing_store(lake: Lake, args: Namespace) -> FilingStore:
     if args.filings is None:
-        existing = lake.spark.createDataFrame([], SCHEMAS["filing_files"])
+        outside = empty_input(lake.spark, "filing_files")
     elif args.filings.endswith(".parquet"):
-        existing = read_input(lake.spark, args.filings, "filing_files")
+        outside = read_input(lake.spark, args.filings, "filing_files")
     else:
-        existing = read_filing_folder(lake.spark, args.filings)
-    return FilingStore(existing, lake.landed_filings)
+        outside = read_filing_folder(lake.spark, args.filings)
+    return FilingStore(outside, lake.filings)
 
 
 def build(lake: Lake, args: Namespace) -> DataFrame:
@@ -86,6 +90,21 @@ def search(lake: Lake, args: Namespace) -> DataFrame:
     return searches.search_enterprises(cards, args.texts, literal=args.literal).orderBy("search_text", COMPANY)
 
 
+def dossiers(lake: Lake, args: Namespace) -> None:
+    """Print the stored dossier of each given company as a line of JSON."""
+    print(*serving.open_dossiers(lake, args.numbers, args.year).toJSON().collect(), sep="\n")
+
+
+def progress(lake: Lake, args: Namespace) -> DataFrame:
+    """Report how far the fetch has come, from the stored state and history."""
+    return serving.stored_progress(lake)
+
+
+def load(lake: Lake, args: Namespace) -> DataFrame:
+    """Add the new filings in a folder to the lake's table, which the other jobs then use in its place."""
+    return store_filings(lake, read_filing_folder(lake.spark, args.folder))
+
+
 def enqueue(lake: Lake, args: Namespace) -> DataFrame:
     """Add the new lodging companies of the bronze layer to the fetch state."""
     return acquisition.enqueue_cohort(lake, layers.bronze_registry(lake), args.now)
@@ -93,15 +112,22 @@ def enqueue(lake: Lake, args: Namespace) -> DataFrame:
 
 def acquire(lake: Lake, args: Namespace) -> DataFrame:
     """Land the fetched filings of the pending and failed companies."""
-    return acquisition.acquire_filings(lake, _filing_store(lake, args), _payloads(lake, args), args.now, args.limit)
+    return acquisition.acquire_filings(lake, _filing_store(lake, args), _payloads(lake, args), args.now)
 
 
 def history(lake: Lake, args: Namespace) -> DataFrame:
     """Build the financial history of all companies, or of those with newly stored filings."""
-    files = _filing_store(lake, args).read()
+    store = _filing_store(lake, args)
     if args.since:
-        return financials.refresh_financials(lake, files, args.since, args.now)
-    return financials.build_history(lake, files, args.now)
+        return financials.refresh_financials(lake, store, args.since, args.now)
+    return financials.build_history(lake, store.read(), args.now)
+
+
+def lodging(lake: Lake, args: Namespace) -> DataFrame | None:
+    """Take the bronze layer through documents, queue and fetched filings to the financial history."""
+    registry = layers.bronze_registry(lake)
+    run_lodging(lake, registry, _filing_store(lake, args), _payloads(lake, args), args.now, args.step)
+    return serving.stored_progress(lake) if lake.state.exists() else None
 
 
 def refresh(lake: Lake, args: Namespace) -> DataFrame:
@@ -123,6 +149,12 @@ def officers(lake: Lake, args: Namespace) -> DataFrame:
     return count_as(lake.officers.read(), "cached_companies")
 
 
+def superseded(lake: Lake, args: Namespace) -> None:
+    """Print the folders that new readers no longer need, for a retention job to remove."""
+    for folder in lake.superseded():
+        print(folder)
+
+
 def stream(lake: Lake, args: Namespace) -> None:
     """Keep a lake table current from the Parquet files that arrive in an inbox."""
     job, table = STREAMS[args.stream]
@@ -139,7 +171,10 @@ ARGUMENTS = {
     "--from-pass": {"type": int, "choices": range(len(PASSES)), "default": 0, "help": "pass to resume from"},
     "--payloads": {"required": True, "help": "Parquet log of fetched responses"},
     "--filings": {"help": "filings held outside the lake: a tree of CSV files, or a table ending in .parquet"},
-    "--limit": {"type": int, "help": "trial run on this many companies; the others stay queued"},
+    "folder": {"help": "tree of files laid out as {company}/{year}/{reference}.csv"},
+    "--step": {"choices": LODGING_STAGES, "default": "all", "help": "the one stage to run, on what is stored"},
+    "numbers": {"nargs": "+"},
+    "--year": {"type": int, "help": "fiscal year to select a filing of; by default the latest"},
     "--since": {"type": _moment, "help": "rebuild only companies with a filing stored from this time on"},
     "--compare-paths": {"action": "store_true", "help": "detect changes by missing files instead of by counts"},
     "texts": {"nargs": "+"},
@@ -154,25 +189,49 @@ JOBS = {
     merge: ("extract",),
     documents: ("--from-pass",),
     search: ("texts", "--literal"),
+    dossiers: ("numbers", "--year"),
+    progress: (),
+    load: ("folder",),
+    lodging: ("--payloads", "--filings", "--step", "--now"),
     enqueue: ("--now",),
-    acquire: ("--payloads", "--filings", "--limit", "--now"),
+    acquire: ("--payloads", "--filings", "--now"),
     history: ("--filings", "--since", "--now"),
     refresh: ("--payloads", "--filings", "--compare-paths", "--now"),
     archive: ("--payloads",),
     officers: ("--payloads",),
+    superseded: (),
     stream: ("stream", "--inbox", "--files-per-batch", "--every"),
 }
 
 
+def _options(query: Callable) -> list[inspect.Parameter]:
+    """A query's parameters after ``spark`` and ``data_dir``."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
+def _add_query_arguments(parser: argparse.ArgumentParser, query: Callable) -> None:
+    parser.add_argument("--data", required=True, help="folder of {table}.parquet")
+    parser.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
+    parser.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
+    for option in _options(query):
+        kind = next(iter(get_args(option.annotation)), option.annotation)
+        parser.add_argument(
+            "--" + option.name.replace("_", "-"),
+            type=_moment if kind is datetime else kind,
+            nargs="+" if get_origin(option.annotation) is Sequence else None,
+            default=option.default,
+            help="by default %(default)s",
+        )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
-    query = commands.add_parser("query", help="Run a ready-made query over a folder of input tables.")
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of {table}.parquet")
-    query.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
-    query.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
+    runner = commands.add_parser("query", help="Run a ready-made query over a folder of input tables.")
+    queries = runner.add_subparsers(dest="query", required=True, metavar="name")
+    for name, query in all_queries().items():
+        _add_query_arguments(queries.add_parser(name, description=query.__doc__), query)
     for job, names in JOBS.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         for name in ("--lake", *names):
@@ -186,7 +245,8 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.command != "query":
         log.info("Starting %s at %s.", args.command, args.now.isoformat())
         return args.job(Lake(spark, args.lake), args)
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.query]
+    result = query(spark, args.data, **{option.name: getattr(args, option.name) for option in _options(query)})
     return result.write.save(args.output, args.format) if args.output else result
 
 

@@ -53,6 +53,16 @@ def sector_cohort(
     return with_primary_name(members, registry.denominations).select(COMPANY, "primary_name", "nace_codes")
 
 
+def document_cohort(
+    documents: DataFrame, nace_codes: Sequence[str] = LODGING_CODES, excluded_forms: Sequence[str] = PUBLIC_FORMS
+) -> DataFrame:
+    """:func:`sector_cohort` from clean company documents, which takes no join."""
+    in_sector = F.filter("activities", lambda activity: activity["nace_code"].isin(list(nace_codes)))
+    main_codes = F.filter(in_sector, lambda activity: activity["classification"] == MAIN)["nace_code"]
+    members = active_companies(documents, excluded_forms).where(F.size(in_sector) > 0)
+    return members.select(COMPANY, "primary_name", main_codes.alias("nace_codes"))
+
+
 def notary_candidates(companies: DataFrame) -> DataFrame:
     """The active companies whose founding deeds a notary should hold."""
     return active_companies(companies, FORMS_WITHOUT_DEEDS).select(COMPANY, "juridical_form")

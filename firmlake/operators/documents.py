@@ -9,10 +9,13 @@ from firmlake.functions.lists import or_empty, ordered_list
 from firmlake.functions.text import or_else
 from firmlake.operators.activities import ACTIVITY_FIELDS, distinct_activities
 from firmlake.operators.attributes import REGISTERED_OFFICE, name_rank
-from firmlake.operators.cleaning import drop_blank_keys
 from firmlake.operators.codes import decode_padded
+from firmlake.operators.ranking import gather
 from firmlake.operators.registry import COMPANY, ENTITY, Registry, by_company
 
+# The fetch status of a company that was never enqueued.
+NOT_SCRAPED = "not_scraped"
+
 # The lists of a company document, in loading order, and the fields of their elements.
 CHILD_LISTS = {
     "denominations": ("lang", "type_of_denomination", "denomination"),
@@ -30,10 +33,14 @@ def document_roots(registry: Registry) -> DataFrame:
     return registry.companies.fillna("", [column for column in registry.companies.columns if column != COMPANY])
 
 
-def child_list(rows: DataFrame, name: str, *extra_fields: str) -> DataFrame:
-    """The rows of one child table as one list per number, in file order."""
-    element = F.struct(*[or_else(field, "").alias(field) for field in (*CHILD_LISTS[name], *extra_fields)])
-    return by_company(drop_blank_keys(rows, ENTITY)).groupBy(COMPANY).agg(ordered_list(element, "line_no").alias(name))
+def _element(*fields: str) -> Column:
+    return F.struct(*[or_else(field, "").alias(field) for field in fields])
+
+
+def child_list(registry: Registry, name: str) -> DataFrame:
+    """The rows of one child table as one list per company, in file order."""
+    rows = by_company(registry.of_companies.table(name))
+    return gather(rows, [COMPANY], ["line_no"], registry.hot_numbers, **{name: _element(*CHILD_LISTS[name])})
 
 
 def assemble(roots: DataFrame, *lists: DataFrame) -> DataFrame:
@@ -46,8 +53,7 @@ def assemble(roots: DataFrame, *lists: DataFrame) -> DataFrame:
 
 def nest_enterprises(registry: Registry) -> DataFrame:
     """One raw document per company, with all its names, addresses, activities and contacts."""
-    lists = [child_list(registry.of_companies.table(name), name) for name in CHILD_LISTS]
-    return assemble(document_roots(registry), *lists)
+    return assemble(document_roots(registry), *[child_list(registry, name) for name in CHILD_LISTS])
 
 
 def rank_names(names: Column | str) -> Column:
@@ -64,7 +70,9 @@ def _clean(raw: DataFrame, activities: DataFrame, labels: DataFrame) -> DataFram
     # The cast makes the fields nullable; Arrow cannot hold an absent address whose fields are required.
     address = F.get(offices, 0).cast(StructType([StructField(name, StringType()) for name in CHILD_LISTS["addresses"]]))
     tidied = raw.withColumns({"denominations": rank_names("denominations"), "address": address})
-    distinct = child_list(distinct_activities(activities, labels), "activities", "nace_label")
+    # No company has more distinct activities than there are codes and classifications.
+    listed = ordered_list(_element(*ACTIVITY_FIELDS, "nace_label"), "line_no").alias("activities")
+    distinct = by_company(distinct_activities(activities, labels)).groupBy(COMPANY).agg(listed)
     documents = decode_padded(assemble(tidied.drop("activities"), distinct), labels, "status", "juridical_form")
     return documents.select(
         COMPANY, "status", "status_label", "juridical_situation", "type_of_enterprise",
@@ -90,4 +98,4 @@ def enterprise_dossier(documents: DataFrame, history: DataFrame, state: DataFram
     """Each clean document with the company's financial history, if any, and how far its fetch is."""
     progress = state.select(COMPANY, F.col("status").alias("scrape_status"), "filings_count")
     dossiers = documents.join(history, COMPANY, "left").join(progress, COMPANY, "left")
-    return dossiers.fillna({"scrape_status": "not_scraped", "filings_count": 0})
+    return dossiers.fillna({"scrape_status": NOT_SCRAPED, "filings_count": 0})

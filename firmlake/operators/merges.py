@@ -1,6 +1,6 @@
 """Joins and keyed merges of two tables."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -35,14 +35,22 @@ def attach_small(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], ho
     return attach(facts, dimension, keys, how)
 
 
-def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows of a large table whose key occurs in ``wanted``.
+class KeySet:
+    """The distinct values of one column, for picking their rows out of large tables.
 
-    Spark takes keys that come from a large table to be many, and would start shuffling the rows at
-    once. They are stored first so that their real size is known: if they are few, no row moves.
+    Spark takes keys that come from a large table to be many, and would start shuffling the rows at once.
+    They are stored first, so that their real size is known: if they are few, no row moves, and if they
+    are many, the join is one whose hot keys Spark can split.
     """
-    stored = materialize(wanted.select(*keys).distinct(), "wanted-keys")
-    return lambda rows: attach_small(rows, stored, keys, "left_semi").select(rows.columns)
+
+    def __init__(self, wanted: DataFrame, key: str):
+        self.key = key
+        self.rows = materialize(wanted.select(key).distinct(), "wanted-keys")
+
+    def filter(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """The rows whose column ``key``, by default the one of the same name, is in the set."""
+        key = key or self.key
+        return attach_small(rows, self.rows.toDF(key), [key], "left_semi").select(rows.columns)
 
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,11 +63,6 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(other.select(*keys), list(keys), "left_anti").select(rows.columns)
 
 
-def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` unchanged, plus the rows of keys that it lacks."""
-    return target.unionByName(absent_from(rows, target, keys))
-
-
 def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows``, plus the rows of ``target`` that they do not replace. No key is lost."""
     return absent_from(target, rows, keys).unionByName(rows)

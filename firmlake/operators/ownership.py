@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.graph import chain_tops, connected_components, neighbours, undirected
+from firmlake.operators.kpis import yearly_filings
 from firmlake.operators.merges import attach
 from firmlake.operators.picks import first_per_key
 from firmlake.operators.registry import COMPANY
 from firmlake.scratch import materialize
 
 SUBSIDIARY_OF = "Filiale de"
+GROUP_AMOUNTS = ("revenue", "net_result", "equity", "financial_debt")
 
 
 def corporate_groups(links: DataFrame) -> DataFrame:
@@ -29,3 +31,20 @@ def ultimate_parents(links: DataFrame) -> DataFrame:
     parents = first_per_key(upward, [COMPANY], "position").select(COMPANY, "linked_number").toDF("node", "parent")
     chains = chain_tops(parents).toDF(COMPANY, "parent_number", "ultimate_parent", "depth")
     return chains.withColumn("is_circular", F.col("ultimate_parent").isNull())
+
+
+def group_financials(parents: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Per top company of :func:`ultimate_parents` and year, plain sums over one filing of each group member.
+
+    Nothing is weighted by stake or removed as internal to the group. Circular companies are in no group.
+    """
+    subsidiaries = parents.dropna(subset="ultimate_parent").select(COMPANY, "ultimate_parent")
+    members = subsidiaries.union(subsidiaries.select("ultimate_parent", "ultimate_parent").distinct())
+    sizes = members.groupBy("ultimate_parent").agg(F.count("*").alias("member_count"))
+    totals = yearly_filings(kpis).join(members, COMPANY).groupBy("ultimate_parent", "fiscal_year").agg(
+        F.count("*").alias("filing_members"),
+        F.count("revenue").alias("with_revenue"),
+        F.count_if(F.col("net_result") < 0).alias("loss_makers"),
+        *[F.zeroifnull(F.sum(amount)).alias(f"total_{amount}") for amount in GROUP_AMOUNTS],
+    )
+    return totals.join(sizes, "ultimate_parent").select(*totals.columns[:2], "member_count", *totals.columns[2:])

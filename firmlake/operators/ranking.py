@@ -1,15 +1,16 @@
-"""Positions, running totals and exact medians within groups of any size.
+"""Positions, running totals, ordered lists and exact medians within groups of any size.
 
 A window sends a whole group to one task. These operators count the groups first. Ordinary groups
 get a plain window; a hot one is cut into ordered slices that are handled side by side, and each
 slice then starts from the total of the slices before it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.functions.lists import ordered_list
 from firmlake.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.firmlake.hotGroupRows"
@@ -18,10 +19,41 @@ HOT_GROUP_ROWS = 50_000
 # With more hot groups than this, they are not singled out: every group is sliced.
 MOST_HOT_GROUPS = 1000
 
-# An aggregate, and how to combine two of its results when either can be null.
-Fold = tuple[Callable[[Column], Column], Callable[[Column, Column], Column]]
-SUM: Fold = (F.sum, lambda left, right: F.coalesce(left + right, left, right))
-MIN: Fold = (F.min, F.least)
+
+class HotGroups:
+    """The groups that have too many rows for one task, found by counting them."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+        # Both ways are exact, so it does no harm if an ordinary key shares its hash with a hot one.
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("group")).count()
+        self._hashes = [row.group for row in sizes.where(F.col("count") > limit).take(MOST_HOT_GROUPS + 1)]
+
+    def __bool__(self) -> bool:
+        return bool(self._hashes)
+
+    def split(self, df: DataFrame, keys: Sequence[str], order: Sequence) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary groups, and those of hot ones with the ``_slice`` of their group that they are in."""
+        is_hot = F.xxhash64(*keys).isin(self._hashes) if len(self._hashes) <= MOST_HOT_GROUPS else F.lit(True)
+        sliced = df.where(is_hot).repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        # Range bounds come from a random sample, so the slices are stored before anything relies on them.
+        return df.where(~is_hot), materialize(sliced, "slices")
+
+
+def gather(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: HotGroups, **lists: Column
+) -> DataFrame:
+    """One row per group with each of the ``lists``: its values that are not null, in ascending ``order``.
+
+    A hot group is gathered and sorted slice by slice, and one task only lays those pieces end to end.
+    """
+    gathered = [ordered_list(value, *order, where=value.isNotNull()).alias(name) for name, value in lists.items()]
+    if not hot:
+        return df.groupBy(*keys).agg(*gathered)
+    ordinary, sliced = hot.split(df, keys, order)
+    pieces = sliced.groupBy(*keys, "_slice").agg(*gathered)
+    joined = pieces.groupBy(*keys).agg(*[F.flatten(ordered_list(F.col(name), "_slice")).alias(name) for name in lists])
+    return ordinary.groupBy(*keys).agg(*gathered).unionByName(joined)
 
 
 def with_running(
@@ -29,29 +61,22 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[Column | str],
     measures: Mapping[str, Column],
-    fold: Fold = SUM,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Fold each measure over a row's group: ``{name}_before`` over earlier rows, ``{name}_total`` over all.
+    """Sum each measure over a row's group: ``{name}_before`` over earlier rows, ``{name}_total`` over all.
 
     ``{name}_before`` is null on a group's first row. Keys must not be null, and ``order`` must tell
     the rows of a group apart. If ``df`` is costly, pass as ``sized_by`` a cheaper frame that has at
     least as many rows for every key.
     """
-    limit = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    # Both ways are exact, so it does no harm if an ordinary key shares its hash with a hot one.
-    group = F.xxhash64(*keys)
-    sizes = (df if sized_by is None else sized_by).dropna(subset=list(keys)).groupBy(group.alias("group")).count()
-    hot = [row.group for row in sizes.where(F.col("count") > limit).take(MOST_HOT_GROUPS + 1)]
+    hot = HotGroups((df if sized_by is None else sized_by).dropna(subset=list(keys)), keys)
     if not hot:
-        return _windowed(df, keys, order, measures, fold)
-    is_hot = group.isin(hot) if len(hot) <= MOST_HOT_GROUPS else F.lit(True)
-    ordinary = _windowed(df.where(~is_hot), keys, order, measures, fold)
-    return ordinary.unionByName(_sliced(df.where(is_hot), keys, order, measures, fold))
+        return _windowed(df, keys, order, measures)
+    ordinary, sliced = hot.split(df, keys, order)
+    return _windowed(ordinary, keys, order, measures).unionByName(_across_slices(sliced, keys, order, measures))
 
 
-def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence, measures: Mapping, fold: Fold) -> DataFrame:
-    aggregate, _ = fold
+def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence, measures: Mapping) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     frames = {
         "before": group.rowsBetween(Window.unboundedPreceding, -1),
@@ -59,24 +84,25 @@ def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence, measures: Map
     }
     return df.withColumns(
         {
-            f"{name}_{span}": aggregate(measure).over(frame)
+            f"{name}_{span}": F.sum(measure).over(frame)
             for name, measure in measures.items()
             for span, frame in frames.items()
         }
     )
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence, measures: Mapping, fold: Fold) -> DataFrame:
-    aggregate, combine = fold
-    # Range bounds come from a random sample, so the slices are stored before they are read twice.
-    rows = materialize(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+def _across_slices(rows: DataFrame, keys: Sequence[str], order: Sequence, measures: Mapping) -> DataFrame:
+    def before(name: str) -> Column:
+        earlier_slices, own_slice = F.col(f"_{name}_before"), F.col(f"{name}_before")
+        return F.coalesce(earlier_slices + own_slice, earlier_slices, own_slice).alias(f"{name}_before")
+
     slice_keys = [*keys, "_slice"]
-    totals = rows.groupBy(*slice_keys).agg(*[aggregate(value).alias(f"_{name}") for name, value in measures.items()])
-    offsets = _windowed(totals, keys, ["_slice"], {f"_{name}": F.col(f"_{name}") for name in measures}, fold)
-    within = _windowed(rows, slice_keys, order, measures, fold).join(offsets, slice_keys)
+    totals = rows.groupBy(*slice_keys).agg(*[F.sum(value).alias(f"_{name}") for name, value in measures.items()])
+    offsets = _windowed(totals, keys, ["_slice"], {f"_{name}": F.col(f"_{name}") for name in measures})
+    within = _windowed(rows, slice_keys, order, measures).join(offsets, slice_keys)
     return within.select(
-        *df.columns,
-        *[combine(F.col(f"_{name}_before"), F.col(f"{name}_before")).alias(f"{name}_before") for name in measures],
+        *rows.drop("_slice").columns,
+        *map(before, measures),
         *[F.col(f"_{name}_total").alias(f"{name}_total") for name in measures],
     )
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.cleaning import drop_blank_keys, normalize_ids
-from firmlake.operators.merges import present_in
+from firmlake.operators.merges import KeySet, union_all
 from firmlake.operators.picks import first_per_key
+from firmlake.operators.ranking import HotGroups
 
 COMPANY = "enterprise_number"
 ENTITY = "entity_number"
@@ -70,14 +71,21 @@ class Registry:
     @cached_property
     def of_companies(self) -> "Registry":
         """The registry without the rows of establishments and unknown numbers, which no company's list needs."""
-        return self.only(self.companies)
+        return self.only(self.enterprises)
+
+    @cached_property
+    def hot_numbers(self) -> HotGroups:
+        """The numbers that have too many names, addresses, activities, contacts and establishments for one task."""
+        children = [by_company(self.table(name)).select(COMPANY) for name in (*ENTITY_TABLES, "establishments")]
+        return HotGroups(union_all(children).dropna(), [COMPANY])
 
     def only(self, companies: DataFrame) -> "Registry":
         """The part of the registry that is filed under the numbers of ``companies``."""
+        wanted = KeySet(companies, COMPANY)
 
         def load(name: str) -> DataFrame:
             rows = self.table(name)
             key = next((column for column in (COMPANY, ENTITY) if column in rows.columns), None)
-            return present_in(rows, companies.select(F.col(COMPANY).alias(key)), [key]) if key else rows
+            return wanted.filter(rows, key) if key else rows
 
         return Registry(load, self.label_language)

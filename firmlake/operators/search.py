@@ -11,7 +11,7 @@ from firmlake.functions.text import or_else
 from firmlake.operators.activities import distinct_activities
 from firmlake.operators.attributes import REGISTERED_OFFICE, with_primary_name
 from firmlake.operators.codes import decode_padded
-from firmlake.operators.merges import key_filter
+from firmlake.operators.merges import KeySet
 from firmlake.operators.picks import first_per_key, top_n_per_key
 from firmlake.operators.registry import COMPANY, Registry, by_company
 from firmlake.operators.reports import stack
@@ -72,4 +72,4 @@ def registry_cards(registry: Registry) -> DataFrame:
 def lookup_enterprises(wanted: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """The records of the wanted companies in several sources of (company, key, label) rows."""
     records = stack("record_type", {name: rows.toDF(COMPANY, "record_key", "label") for name, rows in sources.items()})
-    return records.transform(key_filter(wanted, [COMPANY])).select(COMPANY, "record_type", "record_key", "label")
+    return KeySet(wanted, COMPANY).filter(records).select(COMPANY, "record_type", "record_key", "label")

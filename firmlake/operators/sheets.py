@@ -1,11 +1,8 @@
 """Fact sheets for people to read: codes in words, and placeholders instead of nulls."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.lists import ordered_list
 from firmlake.functions.text import NOT_AVAILABLE, or_else
 from firmlake.operators.activities import described_activities
 from firmlake.operators.attributes import DUTCH, FRENCH, address_lines, main_activity, name_in_language
@@ -13,7 +10,7 @@ from firmlake.operators.cleaning import drop_blank_keys, format_ids, normalize_d
 from firmlake.operators.codes import LEGAL_ATTRIBUTES, decode_or_bracket
 from firmlake.operators.documents import CHILD_LISTS, assemble
 from firmlake.operators.merges import attach
-from firmlake.operators.ranking import with_position
+from firmlake.operators.ranking import gather, with_position
 from firmlake.operators.registry import COMPANY, ENTITY, Registry, by_company, by_establishment
 
 DASH = "—"
@@ -28,16 +25,14 @@ def _with_address_line(companies: DataFrame, registry: Registry) -> DataFrame:
     return companies.join(by_company(_address_line(registry)), COMPANY, "left").fillna({"address_line": NOT_AVAILABLE})
 
 
-def _per_company(rows: DataFrame) -> GroupedData:
-    return by_company(rows).groupBy(COMPANY)
+def _lists(registry: Registry, rows: DataFrame, *order: Column | str, **lists: Column) -> DataFrame:
+    return gather(by_company(rows), [COMPANY], order, registry.hot_numbers, **lists)
 
 
-def _contact_lists(contacts: DataFrame, types: Mapping[str, str] = CONTACT_LISTS) -> DataFrame:
-    value = F.col("contact_value")
-    lists = [
-        ordered_list(value, "line_no", where=F.col("contact_type") == code).alias(name) for name, code in types.items()
-    ]
-    return _per_company(contacts.where(value.isNotNull())).agg(*lists)
+def _contact_lists(registry: Registry) -> DataFrame:
+    kind, value = F.col("contact_type"), F.col("contact_value")
+    lists = {name: F.when(kind == code, value) for name, code in CONTACT_LISTS.items()}
+    return _lists(registry, registry.of_companies.contacts.dropna(subset="contact_value"), "line_no", **lists)
 
 
 def legal_info(registry: Registry) -> DataFrame:
@@ -70,7 +65,7 @@ def general_info(registry: Registry) -> DataFrame:
 
 def contact_sheet(registry: Registry) -> DataFrame:
     """All of each company's phones, faxes, emails and sites as running text, with its address."""
-    sheet = assemble(_with_address_line(registry.companies, registry), _contact_lists(registry.of_companies.contacts))
+    sheet = assemble(_with_address_line(registry.companies, registry), _contact_lists(registry))
     texts = [F.when(F.size(name) > 0, F.array_join(name, ", ")).otherwise(DASH).alias(name) for name in CONTACT_LISTS]
     return sheet.select(COMPANY, *texts, "address_line")
 
@@ -78,18 +73,16 @@ def contact_sheet(registry: Registry) -> DataFrame:
 def entity_sheet(registry: Registry) -> DataFrame:
     """Everything that the registry holds on each company, on one row."""
     own = registry.of_companies
-    names = _per_company(own.denominations).agg(
-        ordered_list(F.struct(*CHILD_LISTS["denominations"]), "line_no").alias("denominations")
-    )
+    names = _lists(registry, own.denominations, "line_no", denominations=F.struct(*CHILD_LISTS["denominations"]))
     activity = F.struct("nace_version", "nace_code", "classification_label", "group_label")
-    activities = _per_company(described_activities(own.activities, registry.labels)).agg(
-        F.reverse(ordered_list(activity, "nace_version", -F.col("line_no"))).alias("activities")
-    )
-    sites = _per_company(own.establishments).agg(
-        ordered_list(F.col("establishment_number"), "line_no").alias("establishment_numbers")
+    described = described_activities(own.activities, registry.labels)
+    backwards = _lists(registry, described, "nace_version", -F.col("line_no"), activities=activity)
+    activities = backwards.withColumn("activities", F.reverse("activities"))
+    sites = _lists(registry, own.establishments, "line_no", sites=F.struct("establishment_number")).select(
+        COMPANY, F.col("sites.establishment_number").alias("establishment_numbers")
     )
     roots = _with_address_line(legal_info(registry), registry)
-    sheet = assemble(roots, names, activities, _contact_lists(own.contacts), sites)
+    sheet = assemble(roots, names, activities, _contact_lists(registry), sites)
 
     def first_name_in(language: str) -> Column:
         named = F.filter("denominations", lambda name: (name["lang"] == language) & name["denomination"].isNotNull())

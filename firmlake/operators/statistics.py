@@ -9,7 +9,7 @@ from firmlake.functions.lists import ordered_list
 from firmlake.operators.cleaning import drop_blank_keys
 from firmlake.operators.cohorts import ACTIVE
 from firmlake.operators.picks import top_k
-from firmlake.operators.ranking import with_position
+from firmlake.operators.ranking import HotGroups, gather, with_position
 from firmlake.operators.registry import COMPANY, ENTITY, by_company
 from firmlake.operators.reports import stack
 
@@ -44,15 +44,22 @@ def activity_stats(activities: DataFrame, sector_labels: DataFrame) -> DataFrame
     )
 
 
+def establishment_counts(establishments: DataFrame) -> DataFrame:
+    """Per owner in the establishment profile, its name and its number of establishments."""
+    owners = establishments.groupBy(COMPANY, "parent_name")
+    return owners.agg(F.count("establishment_number").alias("establishment_count"))
+
+
 def establishment_stats(establishments: DataFrame) -> DataFrame:
-    """Per owner in the establishment profile, its number of establishments and all their locations.
+    """:func:`establishment_counts` with all of each owner's locations. The input is read twice, so store it first.
 
-    An owner's list is one value and has to fit in one task; :func:`establishment_pages` has no such limit.
+    An owner's list is one value, which Spark limits to 2 GB; :func:`establishment_pages` has no such limit.
     """
-    return establishments.groupBy(COMPANY, "parent_name").agg(
-        F.count("establishment_number").alias("establishment_count"),
-        ordered_list(F.struct(*LOCATION), "line_no").alias("establishments"),
-    )
+    owner = [COMPANY, "parent_name"]
+    hot = HotGroups(establishments, owner)
+    listed = gather(establishments, owner, ["line_no"], hot, establishments=F.struct(*LOCATION))
+    count = F.size(F.array_compact("establishments.establishment_number")).cast("bigint")
+    return listed.select(*owner, count.alias("establishment_count"), "establishments")
 
 
 def establishment_pages(
@@ -104,7 +111,7 @@ def _board(stats: DataFrame, k: int, key: str, label: Column, count: str) -> Dat
 def leaderboards(
     sectors: DataFrame, places: DataFrame, owners: DataFrame, sizes: tuple[int, int, int] = (20, 15, 10)
 ) -> DataFrame:
-    """The tops of :func:`activity_stats`, :func:`geo_stats` and :func:`establishment_stats` in one table."""
+    """The tops of :func:`activity_stats`, :func:`geo_stats` and :func:`establishment_counts` in one table."""
     sector_label = F.substring(F.coalesce("nace_label", "nace_code"), 1, SECTOR_LABEL_LENGTH)
     boards = {
         "sectors": _board(sectors, sizes[0], "nace_code", sector_label, "entity_count"),

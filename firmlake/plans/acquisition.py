@@ -6,9 +6,10 @@ its time ``now``. Running it again with the same time, after a stop at any step,
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.concurrency import for_each
 from firmlake.errors import MissingInput
 from firmlake.operators import deposits
 from firmlake.operators.cohorts import sector_cohort
@@ -18,8 +19,17 @@ from firmlake.operators.merges import present_in
 from firmlake.operators.registry import COMPANY, Registry
 from firmlake.operators.reports import count_as, side_by_side
 from firmlake.operators.responses import RATE_LIMITED, good_responses, is_good
-from firmlake.operators.state import DONE, FAILED, PENDING, acquisition_state, in_status, progress_stats
-from firmlake.plans.financials import files_of, store_history
+from firmlake.operators.state import (
+    DONE,
+    FAILED,
+    PENDING,
+    acquisition_state,
+    as_events,
+    filed_by_company,
+    in_status,
+    progress_stats,
+)
+from firmlake.plans.financials import store_history
 from firmlake.scratch import materialize
 from firmlake.sources.lake import FilingStore, Lake
 
@@ -27,17 +37,27 @@ from firmlake.sources.lake import FilingStore, Lake
 COHORT_DETAILS = {"primary_name": "string", "nace_codes": "array<string>"}
 
 
+def without_details(state: DataFrame) -> DataFrame:
+    """State rows in the form of the state table, for companies that came from no cohort."""
+    return state.withColumns({column: F.lit(None).cast(kind) for column, kind in COHORT_DETAILS.items()})
+
+
 def restore_state(lake: Lake, events: DataFrame) -> DataFrame:
-    """Replace the state table by the state that the event log leads to, and return it."""
-    unknown = {column: F.lit(None).cast(kind) for column, kind in COHORT_DETAILS.items()}
-    return lake.state.replace(acquisition_state(events).withColumns(unknown))
+    """Replace the lake's event log by this one and the state table by what it leads to, and return the state."""
+    contents = {lake.events: filed_by_company(events), lake.state: without_details(acquisition_state(events))}
+    return for_each(lake.spark, contents, lambda table: table.replace(contents[table]))[lake.state]
 
 
-def enqueue_cohort(lake: Lake, registry: Registry, now: datetime) -> DataFrame:
-    """Add the lodging companies that the state does not know as pending, and report companies per status."""
-    if registry.enterprises.dropna(subset=COMPANY).isEmpty():
-        raise MissingInput("The registry has no companies.")
-    pending = sector_cohort(registry).select(
+def _record(lake: Lake, state: DataFrame, kind: Column) -> DataFrame:
+    """Store new state rows. They go into the event log first, from which the state stream folds them again."""
+    state = materialize(state, "outcomes")
+    lake.events.append(as_events(state, kind))
+    return lake.state.upsert(state)
+
+
+def enqueue(lake: Lake, cohort: DataFrame, now: datetime) -> DataFrame:
+    """Add the companies of a cohort that the state does not know as pending, and report companies per status."""
+    pending = cohort.select(
         COMPANY,
         F.lit(PENDING).alias("status"),
         F.lit(0).alias("filings_count"),
@@ -49,15 +69,21 @@ def enqueue_cohort(lake: Lake, registry: Registry, now: datetime) -> DataFrame:
     return progress_stats(lake.state.read())
 
 
+def enqueue_cohort(lake: Lake, registry: Registry, now: datetime) -> DataFrame:
+    """:func:`enqueue` the lodging companies of a registry, which must not be empty."""
+    if registry.enterprises.dropna(subset=COMPANY).isEmpty():
+        raise MissingInput("The registry has no companies.")
+    return enqueue(lake, sector_cohort(registry), now)
+
+
 def land_filings(store: FilingStore, eligible: DataFrame, payloads: DataFrame, now: datetime) -> DataFrame:
     """Store the downloaded bodies of the eligible deposits that are missing, and return what was added.
 
     Bodies are stored as they came, and a stored file is never written again.
     """
     fetched = deposits.with_downloads(deposits.missing_filings(eligible, store.read()), payloads).where(is_good())
-    return store.landed.append(
-        fetched.select("file_path", *FILING_KEY, "payload_id", F.lit(now).alias("stored_at"), "body")
-    )
+    stamps = [F.lit(None).cast("int").alias("load_no"), F.lit(now).alias("stored_at")]
+    return store.stored.append(fetched.select("file_path", *FILING_KEY, "payload_id", *stamps, "body"))
 
 
 def _work_list(lake: Lake, job: str, now: datetime, companies: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -93,20 +119,16 @@ def _state_after_fetch(queue: DataFrame, stored: DataFrame, payloads: DataFrame,
     return judged.withColumns(outcome).drop("deposits", "download_error", "held_count")
 
 
-def acquire_filings(
-    lake: Lake, store: FilingStore, payloads: DataFrame, now: datetime, limit: int | None = None
-) -> DataFrame:
+def acquire_filings(lake: Lake, store: FilingStore, payloads: DataFrame, now: datetime) -> DataFrame:
     """Land the filings of the pending and failed companies, and record and return each one's outcome.
 
     A company fails without a usable listing, or if a download is absent or failed. One that was only
-    rate limited is left to the next refresh and does not fail its company. A trial run with a ``limit``
-    takes that many companies and leaves the others queued.
+    rate limited is left to the next refresh and does not fail its company.
     """
-    waiting = in_status(lake.state.read(), PENDING, FAILED)
-    taken = waiting if limit is None else waiting.orderBy(COMPANY).limit(limit)
-    queue = _work_list(lake, "acquire", now, taken, payloads)
+    queue = _work_list(lake, "acquire", now, in_status(lake.state.read(), PENDING, FAILED), payloads)
     land_filings(store, deposits.eligible_deposits(queue), payloads, now)
-    recorded = lake.state.upsert(_state_after_fetch(queue, store.read(), payloads, now))
+    outcome = F.when(F.col("status") == DONE, "success").otherwise("failure")
+    recorded = _record(lake, _state_after_fetch(queue, store.read(), payloads, now), outcome)
 
     landed = store.landed_at(now).groupBy(COMPANY).agg(F.count("*").alias("files_landed"))
     report = queue.select(COMPANY, F.col("status").alias("previous_status")).join(recorded, COMPANY)
@@ -141,13 +163,13 @@ def annual_refresh(
 
     eligible = deposits.eligible_deposits(changed)
     land_filings(store, eligible, payloads, now)
-    files = store.read()
-    rebuilt = store_history(lake, filing_kpis(files_of(files, changed), rules, keep=["stored_at"]), now)
+    files = store.read_of(changed)
+    rebuilt = store_history(lake, filing_kpis(files, rules, keep=["stored_at"]), now)
 
     # The counts go last: once they are raised, a new run no longer sees these companies as changed.
     counted = changed.join(deposits.held_counts(eligible, files), COMPANY, "left")
     updates = {"filings_count": F.zeroifnull("held_count"), "updated_at": F.lit(now)}
-    lake.state.upsert(counted.withColumns(updates).drop("deposits", "held_count"))
+    _record(lake, counted.withColumns(updates).drop("deposits", "held_count"), F.lit("refresh"))
 
     return side_by_side(
         done.agg(F.count("*").alias("done_companies"), F.count_if(F.isnull("deposits")).alias("listing_errors")),

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from firmlake.concurrency import for_each
 from firmlake.errors import MissingInput
 from firmlake.operators.documents import CHILD_LISTS, assemble, child_list, clean_documents, document_roots
 from firmlake.operators.registry import Registry
@@ -17,18 +18,20 @@ PASSES = ("roots", *CHILD_LISTS)
 def ingest_documents(lake: Lake, registry: Registry, from_pass: int = 0) -> int:
     """Replace the raw documents, and return how many there are.
 
-    Pass 0 stores the roots, and passes 1 to 4 store one list each. A pass replaces its own part
-    instead of adding to the documents, so it can be stopped and run again with ``from_pass``
-    without repeating a child. The old collection stays in place until the parts are put together.
+    Pass 0 stores the roots, and passes 1 to 4 store one list each. They run side by side, and each replaces
+    its own part instead of adding to the documents. So after a stop, ``from_pass`` can skip those that are
+    logged as stored, and no child is repeated. The old collection stays until the parts are put together.
     """
     if from_pass not in range(len(PASSES)):
         raise ValueError(f"There is no pass {from_pass}; passes run from 0 to {len(PASSES) - 1}.")
-    parts = {name: lake.table("document_parts", name) for name in PASSES}
-    if from_pass == 0:
-        parts["roots"].replace(document_roots(registry))
-    of_companies = registry.only(parts["roots"].read())
-    for name in PASSES[max(from_pass, 1) :]:
-        parts[name].replace(child_list(of_companies.table(name), name))
+    parts, due = {name: lake.table("document_parts", name) for name in PASSES}, PASSES[from_pass:]
+    rows = {name: child_list(registry, name) if name in CHILD_LISTS else document_roots(registry) for name in due}
+
+    def store(name: str) -> None:
+        parts[name].replace(rows[name])
+        log.info("Stored pass %d, the %s.", PASSES.index(name), name)
+
+    for_each(lake.spark, due, store)
     stored = lake.raw_documents.replace(assemble(*[part.read() for part in parts.values()])).count()
     log.info("Stored %d raw documents.", stored)
     return stored

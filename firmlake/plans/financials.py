@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from firmlake.operators.filings import locate_filings
 from firmlake.operators.history import financial_history
 from firmlake.operators.kpis import BUILD_RULES, RatioRules, filing_kpis
-from firmlake.operators.merges import key_filter
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.reports import count_as, side_by_side
-from firmlake.sources.lake import Lake
+from firmlake.sources.lake import FilingStore, Lake
 
 
 def store_history(lake: Lake, kpis: DataFrame, now: datetime) -> DataFrame:
@@ -31,12 +30,10 @@ def build_history(lake: Lake, files: DataFrame, now: datetime, rules: RatioRules
     )
 
 
-def files_of(files: DataFrame, companies: DataFrame) -> DataFrame:
-    """The filings of some companies, picked by path so that no other body is parsed."""
-    return locate_filings(files).transform(key_filter(companies, [COMPANY]))
+def refresh_financials(lake: Lake, store: FilingStore, since: datetime, now: datetime) -> DataFrame:
+    """Rebuild, from all their files, only the companies with a filing stored at or after ``since``.
 
-
-def refresh_financials(lake: Lake, files: DataFrame, since: datetime, now: datetime) -> DataFrame:
-    """Rebuild, from all their files, only the companies with a filing stored at or after ``since``."""
-    changed = locate_filings(files).where(F.col("stored_at") >= F.lit(since))
-    return build_history(lake, files_of(files, changed), now)
+    Those are found from paths and times alone, and no other company's filing is parsed.
+    """
+    changed = locate_filings(store.read().where(F.col("stored_at") >= F.lit(since)))
+    return build_history(lake, store.read_of(changed), now)

@@ -62,7 +62,7 @@ def ingest_bronze(lake: Lake, extract: str, now: datetime, multi_line: bool = Fa
     def load(name: str) -> tuple[int, str | None]:
         try:
             rows = with_lineage(read_registry_file(lake.spark, extract, name, multi_line), "bronze", now, f"{name}.csv")
-            return lake.table("bronze", REGISTRY_FILES[name].table).replace(rows).count(), None
+            return lake.snapshot("bronze", REGISTRY_FILES[name].table).replace(rows).count(), None
         except (MissingInput, PySparkException, Py4JJavaError) as error:
             log.warning("Could not load %s.csv: %s", name, error)
             return 0, str(error)
@@ -83,14 +83,14 @@ def bronze_registry(lake: Lake) -> Registry:
 
     def load(name: str) -> DataFrame:
         layout = next(layout for layout in REGISTRY_FILES.values() if layout.table == name)
-        return lake.table("bronze", name).read().select("line_no", *layout.columns.values())
+        return lake.snapshot("bronze", name).read().select("line_no", *layout.columns.values())
 
     return Registry(load)
 
 
 def _store(lake: Lake, layer: str, tables: Mapping[str, DataFrame], now: datetime) -> dict[str, DataFrame]:
     return for_each(
-        lake.spark, tables, lambda name: lake.table(layer, name).replace(with_lineage(tables[name], layer, now))
+        lake.spark, tables, lambda name: lake.snapshot(layer, name).replace(with_lineage(tables[name], layer, now))
     )
 
 
@@ -134,7 +134,7 @@ def export_documents(lake: Lake, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def build_gold(lake: Lake, now: datetime) -> DataFrame:
     """Aggregate the stored silver tables, store and publish the results, and report control totals."""
-    stored = _store(lake, "gold", gold_tables(*[lake.table("silver", name).read() for name in GOLD_INPUTS]), now)
+    stored = _store(lake, "gold", gold_tables(*[lake.snapshot("silver", name).read() for name in GOLD_INPUTS]), now)
     totals = {
         name: stored[name].agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(column)).alias("control_total"))
         for name, column in GOLD_TABLES.items()
@@ -146,7 +146,8 @@ def lake_census(lake: Lake) -> DataFrame:
     """The rows and columns of every table stored in the bronze, silver and gold layers."""
     layers = {}
     for layer, names in LAYER_TABLES.items():
-        if stored := {name: lake.table(layer, name).read() for name in names if lake.table(layer, name).exists()}:
+        tables = {name: lake.snapshot(layer, name) for name in names}
+        if stored := {name: table.read() for name, table in tables.items() if table.exists()}:
             layers[layer] = table_census(stored)
     if not layers:
         raise MissingInput(f"The lake at {lake.root} is empty.")

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firmlake.concurrency import for_each
 from firmlake.operators import documents, profiles, search
 from firmlake.operators.attributes import with_primary_name
 from firmlake.operators.codes import label_nace
@@ -12,7 +14,12 @@ from firmlake.operators.kpis import filing_kpis
 from firmlake.operators.registry import COMPANY, ENTITY
 from firmlake.operators.responses import from_source
 from firmlake.operators.state import acquisition_state
+from firmlake.plans import serving
+from firmlake.plans.acquisition import restore_state
+from firmlake.plans.companies import merge_officers
 from firmlake.plans.documents import ingest_documents, rebuild_clean_documents
+from firmlake.plans.financials import build_history
+from firmlake.queries import RUN_TIME
 from firmlake.scratch import materialize
 from firmlake.sources.datasets import load_filings, load_registry, load_table
 from firmlake.sources.lake import Lake
@@ -20,6 +27,9 @@ from firmlake.sources.lake import Lake
 # A word, a pattern, a name in capitals, a number prefix, a whole number, and a text that is too short.
 SEARCHES = (" hôtel ", "^gîte .*n$", "QUORVANTEL", "04.1", "0200-000-123", "e")
 
+# A number with white space around it, the same with dots, which does not match, and an unknown one.
+TYPED_NUMBERS = (" 0200000123 ", "0200.000.123", "0999999999")
+
 
 def nest_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the registry pass by pass, and return the raw document of each company."""
@@ -46,6 +56,23 @@ def enterprise_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_dossiers(spark: SparkSession, data_dir: str, numbers: Sequence[str] = (), year: int = 2024) -> DataFrame:
+    """Store all companies, then open ``numbers``: by default search hits, the latest with officers, and typed ones."""
+    lake, registry = Lake.scratch(spark), load_registry(spark, data_dir)
+    jobs = (
+        lambda: lake.clean_documents.replace(documents.enterprise_documents(registry)),
+        lambda: build_history(lake, load_filings(spark, data_dir), RUN_TIME),
+        lambda: restore_state(lake, load_table(spark, data_dir, "state_events")),
+        lambda: merge_officers(lake, load_table(spark, data_dir, "payloads")),
+    )
+    for_each(spark, jobs, lambda job: job())
+    if not numbers:
+        hits = search.search_enterprises(lake.clean_documents.read(), SEARCHES).select(COMPANY)
+        latest = lake.officers.read().orderBy(F.desc("scraped_at"), COMPANY).limit(10).select(COMPANY)
+        numbers = [*(row[COMPANY] for row in hits.union(latest).collect()), *TYPED_NUMBERS]
+    return serving.open_dossiers(lake, numbers, year)
+
+
 def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result card of every company, for loading into a search index."""
     return search.registry_cards(load_registry(spark, data_dir))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from firmlake.operators import audits, filings, kpis, trends
 from firmlake.operators.history import aligned_lists
 from firmlake.plans import financials
+from firmlake.plans.filing_loads import store_filings
 from firmlake.queries import REPORT_YEARS, RUN_TIME
 from firmlake.sources.datasets import load_filings, load_table
-from firmlake.sources.lake import Lake
+from firmlake.sources.lake import FilingStore, Lake
 
 # When the history is taken to have been built last.
 LAST_BUILD = datetime(2026, 9, 1, tzinfo=UTC)
@@ -71,10 +72,20 @@ def refresh_financials(
     lake = Lake.scratch(spark)
     files = load_filings(spark, data_dir)
     financials.build_history(lake, files.where(F.col("stored_at") < F.lit(last_build)), last_build)
-    financials.refresh_financials(lake, files, last_build, now)
+    financials.refresh_financials(lake, FilingStore(files, lake.filings), last_build, now)
     return aligned_lists(lake.history.read()).drop("last_stored_at")
 
 
+def store_filing_folder(spark: SparkSession, data_dir: str, first_load: datetime = LAST_BUILD) -> DataFrame:
+    """Load the files into the lake's table, as they were at ``first_load`` and as they are now, and return it."""
+    lake = Lake.scratch(spark)
+    files = load_filings(spark, data_dir)
+    store_filings(lake, files.where(F.col("stored_at") < F.lit(first_load)))
+    store_filings(lake, files)
+    size = F.octet_length("body").cast("bigint").alias("size_bytes")
+    return lake.filings.read().select("file_path", *filings.FILING_KEY, "load_no", size, "body")
+
+
 def margin_growth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's margins, net debt and revenue growth per year."""
     return trends.revenue_growth(trends.margin_table(solvency_kpis(spark, data_dir)))

@@ -60,6 +60,6 @@ def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     registry = load_registry(spark, data_dir)
     profile = materialize(profiles.enterprise_profile(registry), "profile")
-    sites, activities = profiles.establishment_locations(registry), label_nace(registry.activities, registry.labels)
-    layers.export_documents(lake, layers.gold_tables(profile, sites, activities))
+    sites = materialize(profiles.establishment_locations(registry), "locations")
+    layers.export_documents(lake, layers.gold_tables(profile, sites, label_nace(registry.activities, registry.labels)))
     return lake.collection("company_directory").read()

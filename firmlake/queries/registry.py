@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmlake.operators import audits, reports
+from firmlake.operators import audits, changes, reports
 from firmlake.operators.cleaning import normalize_dates
 from firmlake.operators.registry import COMPANY, REGISTRY_TABLES
 from firmlake.plans.companies import store_companies, upsert_companies
@@ -33,6 +33,12 @@ def upsert_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.companies.read().join(outcomes, COMPANY, "left").fillna({"outcome": "kept"})
 
 
+def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the later extract changes: new companies, and other names, seats, statuses, forms and activities."""
+    later = registry_csv.extract_registry(load_table(spark, data_dir, "extract_lines"))
+    return changes.registry_changes(load_registry(spark, data_dir), later)
+
+
 def normalize_start_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start date of every enterprise, establishment and branch row as ISO text and as a date."""
     dates = {

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.operators import officers, ownership, similarity
 from firmlake.operators.profiles import enterprise_profile
 from firmlake.queries.extraction import extract_entity_links, extract_officers, extract_officers_by_heading
+from firmlake.queries.financials import filing_kpis
 from firmlake.sources.datasets import load_registry
 
 
@@ -18,6 +19,11 @@ def ultimate_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.ultimate_parents(extract_entity_links(spark, data_dir))
 
 
+def group_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly accounts of each ownership group, added up under the company at its top."""
+    return ownership.group_financials(ultimate_parents(spark, data_dir), filing_kpis(spark, data_dir))
+
+
 def _located_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return enterprise_profile(load_registry(spark, data_dir), ["legal_name", "zipcode"])
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.operators import activities, statistics
 from firmlake.operators.codes import nace_labels
 from firmlake.operators.profiles import enterprise_profile, establishment_locations
+from firmlake.scratch import materialize
 from firmlake.sources.datasets import load_registry
 
 
@@ -16,7 +17,8 @@ def activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def establishment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, its number of establishments and all their locations."""
-    return statistics.establishment_stats(establishment_locations(load_registry(spark, data_dir)))
+    located = establishment_locations(load_registry(spark, data_dir))
+    return statistics.establishment_stats(materialize(located, "locations"))
 
 
 def establishment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def registry_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.leaderboards(
         sectors=activity_stats(spark, data_dir),
         places=geo_stats(spark, data_dir),
-        owners=establishment_stats(spark, data_dir),
+        owners=statistics.establishment_counts(establishment_locations(load_registry(spark, data_dir))),
     )
 
 

@@ -23,9 +23,6 @@ SCHEMAS = {
     ),
 }
 
-# By default Spark cuts no file into pieces smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet file or folder at ``path``, with the declared schema of the input table ``name``."""
@@ -45,14 +42,10 @@ def load_registry(spark: SparkSession, data_dir: str) -> Registry:
 
 
 def load_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored filings, one row per file, ready to be parsed on every core.
-
-    Filings compress so well that a table too small to give each core a split is still a lot of
-    parsing. Only such a table is shuffled; a larger one is parsed where it is read.
-    """
-    files = load_table(spark, data_dir, "filing_files")
-    cores = spark.sparkContext.defaultParallelism
-    if len(files.inputFiles()) >= cores:
-        return files
-    size = filesystem.size_in_bytes(spark, f"{data_dir}/filing_files.parquet")
-    return files.repartition(cores, "file_path") if size < cores * SMALLEST_SPLIT_BYTES else files
+    """The stored filings, one row per file."""
+    return load_table(spark, data_dir, "filing_files")
+
+
+def empty_input(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.createDataFrame([], SCHEMAS[name]).limit(0)

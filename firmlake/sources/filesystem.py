@@ -1,11 +1,16 @@
-"""Listing and watching folders on any file system that Spark can read."""
+"""Listing, renaming and watching folders on any file system that Spark can read.
+
+PySpark has no interface for these, so this module alone reaches through to Hadoop's.
+"""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,6 +40,29 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    filesystem, location = _locate(spark, target)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears only once it is whole."""
+    filesystem, location = _locate(spark, f"{path}.part")
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    rename(spark, f"{path}.part", path)
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip a file that is a week older than the newest."""
     return spark.readStream.option("maxFileAge", "36500d")

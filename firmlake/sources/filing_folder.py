@@ -1,5 +1,8 @@
 """A tree of small filing files, read as one row per file."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +15,27 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def read_filing_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Every file under ``root`` as (``file_path``, ``stored_at``, ``body``).
 
-    ``file_path`` is relative to ``root``, so a filing's is ``{company}/{year}/{reference}.csv``. A
-    file that is not UTF-8 gets a null body. Listing millions of small files is slow: store the
-    result as a table once, or read the folder as a stream, rather than scan it for each job.
+    ``file_path`` is relative to ``root``, so a filing's is ``{company}/{year}/{reference}.csv``. A file that is
+    not UTF-8 gets a null body. An empty one counts as stored in 1970, and a stream does not see it at all.
+    Listing millions of small files is slow: load them into the lake with ``store_filings``, or read the
+    folder as a stream, rather than scan it for each job.
     """
     if not filesystem.exists(spark, root):
         raise MissingInput(f"There is no folder of filings at {root}.")
     reader = filesystem.file_stream(spark) if streaming else spark.read
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
+    if not streaming:
+        files = files.drop("length").union(_empty_files(files))
     prefix = filesystem.absolute(spark, root).rstrip("/") + "/"
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("modificationTime").alias("stored_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that Spark has listed but gives no row for, because they have no bytes."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listed.join(files, "path", "left_anti").select("path", F.timestamp_seconds(F.lit(0)), F.lit(b""))

@@ -6,14 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.operators.filings import FILING_KEY
+from firmlake.operators.filings import FILING_KEY, locate_filings
+from firmlake.operators.merges import KeySet
 from firmlake.operators.registry import COMPANY
 from firmlake.scratch import scratch_folder
+from firmlake.sources import filesystem
+from firmlake.sources.snapshots import Snapshot
 from firmlake.sources.tables import Table
 
 
-def _named(layer: str, name: str, *key: str) -> property:
-    return property(lambda lake: lake.table(layer, name, key), doc=f"The table ``{layer}/{name}``.")
+def _named(layer: str, name: str, *key: str, bucketed_by: str | None = None) -> property:
+    return property(lambda lake: lake.table(layer, name, key, bucketed_by), doc=f"The table ``{layer}/{name}``.")
 
 
 class Lake:
@@ -21,55 +24,74 @@ class Lake:
 
     companies = _named("registry", "companies", COMPANY)
     raw_documents = _named("documents", "raw", COMPANY)
-    clean_documents = _named("documents", "clean", COMPANY)
-    officers = _named("documents", "officers", COMPANY)
-    history = _named("documents", "financial_history", COMPANY)
-    state = _named("fetch", "state", COMPANY)
-    events = _named("fetch", "events")
+    clean_documents = _named("documents", "clean", COMPANY, bucketed_by=COMPANY)
+    officers = _named("documents", "officers", COMPANY, bucketed_by=COMPANY)
+    history = _named("documents", "financial_history", COMPANY, bucketed_by=COMPANY)
+    state = _named("fetch", "state", COMPANY, bucketed_by=COMPANY)
+    events = _named("fetch", "events", bucketed_by=COMPANY)
+    bucket_progress = _named("fetch", "bucket_progress")
     progress = _named("fetch", "progress")
     offered_filings = _named("fetch", "offered_filings", *FILING_KEY)
     fetch_health = _named("fetch", "health", "source_name", "hour_start")
-    landed_filings = _named("archive", "filings", "file_path")
+    filings = _named("archive", "filings", "file_path", bucketed_by=COMPANY)
+    filing_loads = _named("runs", "filing_loads")
     deposit_pdfs = _named("archive", "deposit_pdfs", "file_name")
     statute_pdfs = _named("archive", "statute_pdfs", "file_name")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._tables: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared checkpoint folder."""
         return cls(spark, scratch_folder(spark, "lake"))
 
-    def table(self, layer: str, name: str, key: Sequence[str] = (), file_format: str = "parquet") -> Table:
-        """The table ``{layer}/{name}``, whether or not it has been written yet."""
-        path = f"{self.root}/{layer}/{name}"
-        return self._tables.setdefault(path, Table(self.spark, path, key, file_format))
+    def table(self, layer: str, name: str, key: Sequence[str] = (), bucketed_by: str | None = None) -> Table:
+        """The table ``{layer}/{name}`` that jobs merge into, whether or not it has been written yet."""
+        return Table(self.spark, f"{self.root}/{layer}/{name}", key, bucketed_by)
 
-    def collection(self, name: str) -> Table:
+    def snapshot(self, layer: str, name: str) -> Snapshot:
+        """A table of the bronze, silver or gold layer."""
+        return Snapshot(self.spark, f"{self.root}/{layer}/{name}")
+
+    def collection(self, name: str) -> Snapshot:
         """The JSON documents that are served for a gold table."""
-        return self.table("serving", name, file_format="json")
+        return Snapshot(self.spark, f"{self.root}/serving/{name}", "json")
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its progress, beside the tables that it feeds."""
         return f"{self.root}/checkpoints/{stream}"
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables that new readers no longer need."""
+        return [
+            folder
+            for layer in filesystem.list_names(self.spark, self.root)
+            for name in filesystem.list_names(self.spark, f"{self.root}/{layer}")
+            for folder in (*self.table(layer, name).superseded(), *self.snapshot(layer, name).superseded())
+        ]
+
 
 class FilingStore:
-    """All filings on hand: those that were there before, which are only read, and those landed since."""
+    """All filings on hand: those held outside the lake, which are only read, and those in its table."""
 
-    def __init__(self, existing: DataFrame, landed: Table):
-        self.existing = existing.select("file_path", "stored_at", "body")
-        self.landed = landed
+    def __init__(self, outside: DataFrame, stored: Table):
+        self.outside = outside.select("file_path", "stored_at", "body")
+        self.stored = stored
 
     def read(self) -> DataFrame:
         """One row per file: ``file_path``, ``stored_at`` and ``body``."""
-        if not self.landed.exists():
-            return self.existing
-        return self.existing.unionByName(self.landed.read().select(self.existing.columns))
+        if not self.stored.exists():
+            return self.outside
+        return self.outside.unionByName(self.stored.read().select(self.outside.columns))
+
+    def read_of(self, companies: DataFrame) -> DataFrame:
+        """The filings of some companies. Of the lake's table, only their buckets are read."""
+        wanted = KeySet(companies, COMPANY)
+        files = wanted.filter(locate_filings(self.outside)).select(self.outside.columns)
+        return files.unionByName(self.stored.read_of(wanted).select(files.columns)) if self.stored.exists() else files
 
     def landed_at(self, now: datetime) -> DataFrame:
-        """The files landed by the run of that time, in any of its attempts."""
-        return self.landed.read().where(F.col("stored_at") == F.lit(now))
+        """The downloads landed by the run of that time, in any of its attempts."""
+        return self.stored.read().where(F.col("payload_id").isNotNull() & (F.col("stored_at") == F.lit(now)))

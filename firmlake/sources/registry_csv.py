@@ -17,6 +17,7 @@ from firmlake.errors import MissingInput
 from firmlake.functions.identifiers import bare_number
 from firmlake.functions.text import strip
 from firmlake.operators.cleaning import drop_blank_keys, number_columns
+from firmlake.operators.registry import Registry
 from firmlake.sources import filesystem
 from firmlake.sources.registry_layout import REGISTRY_FILES, column_name
 
@@ -73,6 +74,17 @@ def read_registry_lenient(lines: DataFrame, name: str) -> DataFrame:
     return drop_blank_keys(rows, keys[0]) if keys else rows
 
 
+def extract_registry(lines: DataFrame) -> Registry:
+    """The files in a table of lines as a registry. They are read leniently, and empty fields are null."""
+    files = {layout.table: name for name, layout in REGISTRY_FILES.items()}
+
+    def load(table: str) -> DataFrame:
+        records = read_registry_lenient(lines, files[table])
+        return records.select("line_no", *REGISTRY_FILES[files[table]].columns.values()).replace("", None)
+
+    return Registry(load)
+
+
 def _delivered(spark: SparkSession, folder: str, name: str) -> str:
     path = f"{folder}/{name}.csv"
     if not filesystem.exists(spark, path):

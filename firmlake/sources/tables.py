@@ -1,73 +1,88 @@
-"""Tables on plain Parquet or JSON folders that can be replaced and merged into safely.
+"""Tables on plain Parquet folders that can be merged into safely, and read a few companies at a time.
 
-Plain files have no ``MERGE``, and overwriting them destroys the old rows before the new ones
-exist. So every write goes to a new numbered folder, and counts once Spark has marked it complete::
+Plain files have no ``MERGE``. So every write goes to a new numbered folder, and counts once its
+description lies beside the rows::
 
-    documents/financial_history/00000001-replace/
-    documents/financial_history/00000002-upsert/
+    documents/financial_history/00000001-replace/bucket=0/
+    documents/financial_history/00000002-upsert/bucket=5/
 
 A write that stops halfway is never read, and a merge writes only the rows that it changes. Nothing
 is deleted here: :meth:`Table.superseded` names the folders that a retention job may remove. A table
 has one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.errors import MissingInput
-from firmlake.operators.merges import absent_from, union_all, upsert
+from firmlake.operators.merges import KeySet, absent_from, union_all, upsert
 from firmlake.operators.picks import last_per_key
 from firmlake.sources import filesystem
 
-# After this many upserts in a row, the table is rewritten so that reading it stays cheap.
-UPSERTS_BEFORE_REWRITE = 16
+BUCKETS_SETTING = "spark.firmlake.tableBuckets"
 
-_WRITE_FOLDER = re.compile(r"[0-9]{8}-(replace|append|upsert)")
-_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
-}
+# This many changes are folded into one folder, so that reading stays cheap.
+CHANGES_BEFORE_FOLDING = 16
 
+# A folder of ``all-`` changes stands for all those since the last replacement.
+_WRITE_FOLDER = re.compile(r"[0-9]{8}-(replace|(all-)?(append|upsert))")
+_DESCRIPTION = "_table.json"
 
-@dataclass
+
+@dataclass(frozen=True)
 class Table:
-    """A stored table. Merges need a ``key`` that is unique and never null in the rows given to them."""
+    """A stored table. Merges need a ``key`` that is unique and never null in the rows given to them.
+
+    With ``bucketed_by``, rows are filed by a hash of that column and sorted by it. The number of buckets
+    is fixed when the table is replaced: that of ``spark.firmlake.tableBuckets``, or else of shuffle partitions.
+    """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    file_format: str = "parquet"
-    schema: StructType | None = None
+    bucketed_by: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._live_folders())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the DataFrame."""
-        folders = self._live_folders()
-        if not folders:
-            raise MissingInput(f"Nothing is stored at {self.path}.")
-        upserts = [folder for folder in folders if folder.endswith("upsert")]
-        rows = self._scan([folder for folder in folders if folder not in upserts])
-        if not upserts:
-            return rows
-        changes = union_all(self._scan([folder]).withColumn("_write", F.lit(n)) for n, folder in enumerate(upserts))
-        newest = last_per_key(changes, self.key, "_write") if len(upserts) > 1 else changes
-        return upsert(rows, newest.drop("_write"), self.key)
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now, all or those of some buckets. Later writes do not affect the DataFrame."""
+        return self._merged(self._stored_folders(), buckets)
+
+    def read_of(self, wanted: KeySet) -> DataFrame:
+        """The rows whose ``bucketed_by`` column is wanted. The files of other buckets are not even listed."""
+        buckets = [row[0] for row in wanted.rows.select(self.bucket()).distinct().collect()]
+        return wanted.filter(self.read(buckets))
+
+    def bucket(self) -> Column:
+        """The bucket that a row is filed in."""
+        return _bucket(self.bucketed_by, self._description(self._stored_folders()[0])["buckets"])
+
+    def last_write(self) -> int:
+        """The number of the latest complete write."""
+        return _number(self._stored_folders()[-1])
+
+    def buckets_changed_after(self, write: int) -> set[int] | None:
+        """The buckets that later writes have touched, or None if the whole table was replaced since."""
+        folders = self._stored_folders()
+        later = [folder for folder in folders if _number(folder) > write]
+        return None if later == folders else {bucket for folder in later for bucket in self._buckets_in(folder)}
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "replace")
+        buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.conf.get("spark.sql.shuffle.partitions")
+        return self._write(rows, "replace", int(buckets))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new, and return them as stored."""
-        return self._write(self._aligned(rows), "append") if self.exists() else self.replace(rows)
+        return self._change(rows, "append")
 
     def insert_absent(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is new, and return those as stored. Known keys are not touched."""
@@ -75,47 +90,95 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace the rows whose key is known and add the others; return ``rows`` as stored."""
-        if not self.exists():
-            return self.replace(rows)
-        if sum(folder.endswith("upsert") for folder in self._live_folders()) >= UPSERTS_BEFORE_REWRITE:
-            self.replace(self.read())
-        return self._write(self._aligned(rows), "upsert")
+        return self._change(rows, "upsert")
 
-    def write_count(self) -> int:
-        """How many writes make up the table, from its last replacement on."""
-        return len(self._live_folders())
+    def is_due_for_rewrite(self) -> bool:
+        """Whether the changes are many and weigh half as much as the rest, so that a rewrite is in proportion."""
+        folders = self._live_folders()
+        if len(folders) <= CHANGES_BEFORE_FOLDING:
+            return False
+        base, *changes = (filesystem.size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
+        return 2 * sum(changes) >= base
 
     def superseded(self) -> list[str]:
-        """Folders from before the last replacement, which new readers no longer need."""
+        """Folders that a later write stands for, and those of stopped writes, which new readers do not need."""
         live = self._live_folders()
-        return [f"{self.path}/{folder}" for folder in self._folders() if live and folder < live[0]]
+        return [f"{self.path}/{name}" for name in self._folders() if live and name < live[-1] and name not in live]
+
+    def _change(self, rows: DataFrame, kind: str) -> DataFrame:
+        if self.is_due_for_rewrite():
+            self.replace(self.read())
+        if not (folders := self._live_folders()):
+            return self.replace(rows)
+        changes, description = folders[1:], self._description(folders[0])
+        if len(changes) >= CHANGES_BEFORE_FOLDING:
+            folded = "all-upsert" if any(folder.endswith("upsert") for folder in changes) else "all-append"
+            self._write(self._merged(changes), folded, description["buckets"])
+        schema = StructType.fromJson(description["schema"]).toNullable()
+        return self._write(rows.select(schema.names).to(schema), kind, description["buckets"])
+
+    def _write(self, rows: DataFrame, kind: str, buckets: int) -> DataFrame:
+        folder = f"{max(map(_number, self._folders()), default=0) + 1:08d}-{kind}"
+        writer = self._bucketed(rows, buckets).write.partitionBy("bucket") if self.bucketed_by else rows.write
+        writer.parquet(f"{self.path}/{folder}")
+        description = {"schema": rows.schema.jsonValue(), "buckets": buckets}
+        filesystem.write_text(self.spark, f"{self.path}/{folder}/{_DESCRIPTION}", json.dumps(description))
+        return self._scan([folder], rows.schema)
+
+    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        rows = rows.withColumn("bucket", _bucket(self.bucketed_by, buckets))
+        # A bucket is one of Spark's own hash partitions, so rows that were just grouped by their key do not move
+        # again. Where a company has many rows, rebalancing lets Spark split the bucket of a hot one.
+        one_each = list(self.key) == [self.bucketed_by]
+        dealt = rows.repartition(buckets, self.bucketed_by) if one_each else rows.hint("rebalance", "bucket")
+        return dealt.sortWithinPartitions("bucket", self.bucketed_by)
+
+    def _merged(self, folders: Sequence[str], buckets: Collection[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._description(folders[0])["schema"])
+        upserts = [folder for folder in folders if folder.endswith("upsert")]
+        rows = self._scan([folder for folder in folders if folder not in upserts], schema, buckets)
+        if not upserts:
+            return rows
+        changes = union_all(self._scan([name], schema, buckets).withColumn("_write", F.lit(name)) for name in upserts)
+        newest = last_per_key(changes, self.key, "_write") if len(upserts) > 1 else changes
+        return upsert(rows, newest.drop("_write"), self.key)
+
+    def _scan(self, folders: Sequence[str], schema: StructType, buckets: Collection[int] | None = None) -> DataFrame:
+        if buckets is not None:
+            folders = [f"{folder}/bucket={n}" for folder in folders for n in self._buckets_in(folder) & set(buckets)]
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _description(self, folder: str) -> dict:
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{folder}/{_DESCRIPTION}"))
+
+    def _buckets_in(self, folder: str) -> set[int]:
+        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
+        return {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
 
     def _folders(self) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, self.path) if _WRITE_FOLDER.fullmatch(name)]
 
     def _live_folders(self) -> list[str]:
-        """The last complete replacement and the complete writes after it, oldest first."""
+        """The last complete replacement and the complete changes that count after it, oldest first."""
         live = []
         for folder in reversed(self._folders()):
-            if filesystem.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
+            is_covered = live and "all-" in live[0] and not folder.endswith("replace")
+            if not is_covered and filesystem.exists(self.spark, f"{self.path}/{folder}/{_DESCRIPTION}"):
                 live.insert(0, folder)
                 if folder.endswith("replace"):
                     break
         return live
 
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the stored columns in their stored order and types; a missing one is an error."""
-        stored = self._scan(self._live_folders()[:1])
-        return rows.select(stored.columns).to(stored.schema)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self.file_format, self.schema, **_OPTIONS[self.file_format])
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((int(folder.partition("-")[0]) for folder in self._folders()), default=0) + 1
-        folder = f"{number:08d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{folder}", self.file_format, **_OPTIONS[self.file_format])
-        self.schema = rows.schema
-        return self._scan([folder])
+    def _stored_folders(self) -> list[str]:
+        if not (folders := self._live_folders()):
+            raise MissingInput(f"Nothing is stored at {self.path}.")
+        return folders
+
+
+def _number(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.hash(column), F.lit(buckets))

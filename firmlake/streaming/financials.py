@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firmlake.operators.filings import FILING_KEY
 from firmlake.operators.history import history_filings
 from firmlake.operators.kpis import filing_kpis
-from firmlake.operators.merges import present_in, upsert
+from firmlake.operators.merges import KeySet, upsert
 from firmlake.operators.registry import COMPANY
 from firmlake.plans.financials import store_history
 from firmlake.scratch import materialize
@@ -25,7 +25,7 @@ def apply_filings(lake: Lake, files: DataFrame, now: datetime) -> None:
     kpis = filing_kpis(files, keep=["stored_at"])
     if lake.history.exists():
         kpis = materialize(kpis, "landed-figures")
-        documents = present_in(lake.history.read(), kpis.select(COMPANY).distinct(), [COMPANY])
+        documents = lake.history.read_of(KeySet(kpis, COMPANY))
         earlier = history_filings(documents).withColumnRenamed("last_stored_at", "stored_at")
         kpis = upsert(earlier.select(kpis.columns), kpis, FILING_KEY)
     store_history(lake, kpis, now)

@@ -2,10 +2,8 @@
 
 An event may be weeks late and an interrupt concerns every running company, so a state row cannot be
 updated from a new event alone. Events are therefore kept in a table, without a watermark, and the
-companies that a batch can affect are folded again from there.
-
-The events are the only source of truth here. Do not also run the batch acquisition jobs on the same
-lake: they write outcomes straight into the state table, and the next fold would overrule them.
+companies that a batch can affect are folded again from their buckets of it. The batch jobs record
+their outcomes in the same table, so a fold never undoes them.
 """
 
 from pyspark.sql import DataFrame
@@ -13,54 +11,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.functions.lists import ordered_list
-from firmlake.operators.merges import key_filter
+from firmlake.operators.merges import KeySet
+from firmlake.operators.picks import top_n_per_key
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.reports import side_by_side
 from firmlake.operators.state import (
+    DONE,
+    EVERY_COMPANY,
     IN_PROGRESS,
     INTERRUPT,
     INTERRUPTED,
+    RECENT_COMPLETIONS,
     acquisition_state,
     decisive_events,
+    filed_by_company,
+    in_status,
     progress_stats,
     recent_completions,
 )
-from firmlake.plans.acquisition import COHORT_DETAILS, restore_state
+from firmlake.plans.acquisition import COHORT_DETAILS, without_details
 from firmlake.sources.lake import Lake
 from firmlake.streaming.runner import start
 
-# The kept events are pruned this often, so that they grow with the companies and not with time.
-BATCHES_BEFORE_PRUNING = 16
+_COMPLETION = (COMPANY, "filings_count", "updated_at")
 
 
 def apply_events(lake: Lake, events: DataFrame) -> None:
     """Record a batch of events and upsert the state of the companies that it can have changed.
 
-    Repeated events do not change a fold, so neither does a repeated batch.
+    Repeated events do not change a fold, so neither does a repeated batch. Only a batch with an
+    interrupt has to look through the whole state, for the companies that are unfinished.
     """
-    if lake.events.write_count() >= BATCHES_BEFORE_PRUNING:
+    if lake.events.is_due_for_rewrite():
         lake.events.replace(decisive_events(lake.events.read()))
-    batch = lake.events.append(events)
-    log = lake.events.read()
+    batch = lake.events.append(filed_by_company(events))
     if not lake.state.exists():
-        restore_state(lake, log)
+        lake.state.replace(without_details(acquisition_state(lake.events.read())))
         return
-    state = lake.state.read()
-    is_interrupt = F.col("kind") == INTERRUPT
-    affected = batch.where(~is_interrupt).select(COMPANY)
-    if not batch.where(is_interrupt).isEmpty():
+    affected = batch.select(COMPANY).union(lake.spark.range(1).select(F.lit(EVERY_COMPANY)))
+    if not batch.where(F.col("kind") == INTERRUPT).isEmpty():
         unfinished = (F.col("status") == IN_PROGRESS) | (F.col("error_text") == INTERRUPTED)
-        affected = affected.union(state.where(unfinished).select(COMPANY))
-    of_affected = key_filter(affected, [COMPANY])
-    folded = acquisition_state(of_affected(log.where(~is_interrupt)).unionByName(log.where(is_interrupt)))
-    lake.state.upsert(folded.join(of_affected(state).select(COMPANY, *COHORT_DETAILS), COMPANY, "left"))
+        affected = affected.union(lake.state.read().where(unfinished).select(COMPANY))
+    wanted = KeySet(affected, COMPANY)
+    details = lake.state.read_of(wanted).select(COMPANY, *COHORT_DETAILS)
+    lake.state.upsert(acquisition_state(lake.events.read_of(wanted)).join(details, COMPANY, "left"))
 
 
 def progress_snapshot(state: DataFrame) -> DataFrame:
     """One row with the progress figures and the ``recent`` completions."""
-    completion = F.struct(COMPANY, "filings_count", "updated_at")
-    recent = recent_completions(state).agg(ordered_list(completion, "position").alias("recent"))
-    return side_by_side(progress_stats(state), recent)
+    return _snapshot(progress_stats(state), state)
+
+
+def update_progress(lake: Lake) -> None:
+    """Replace the stored :func:`progress_snapshot`, reading only the buckets of the state that have changed.
+
+    For that, a few rows are kept per bucket: a total for each status, and its latest completions.
+    """
+    earlier = lake.bucket_progress.read() if lake.bucket_progress.exists() else None
+    summarized = 0 if earlier is None else earlier.agg(F.zeroifnull(F.max("state_write"))).first()[0]
+    changed = lake.state.buckets_changed_after(summarized)
+    state = lake.state.read(changed).withColumn("bucket", lake.state.bucket())
+    sums = F.count("*").alias("companies"), F.sum("filings_count").alias("filings")
+    totals = state.groupBy("bucket", "status").agg(*sums)
+    latest = top_n_per_key(in_status(state, DONE), ["bucket"], RECENT_COMPLETIONS, F.desc("updated_at"), COMPANY)
+    rows = totals.unionByName(latest.select("bucket", "status", *_COMPLETION), allowMissingColumns=True)
+    if changed is not None:
+        rows = rows.unionByName(earlier.where(~F.col("bucket").isin(list(changed))).drop("state_write"))
+    rows = lake.bucket_progress.replace(rows.withColumn("state_write", F.lit(lake.state.last_write())))
+    figures = progress_stats(rows, companies=F.col("companies"), filings=F.col("filings"))
+    lake.progress.replace(_snapshot(figures, rows.dropna(subset=COMPANY)))
+
+
+def _snapshot(figures: DataFrame, companies: DataFrame) -> DataFrame:
+    recent = recent_completions(companies).agg(ordered_list(F.struct(*_COMPLETION), "position").alias("recent"))
+    return side_by_side(figures, recent)
 
 
 def stream_acquisition_state(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -76,6 +100,6 @@ def stream_progress(lake: Lake, events: DataFrame, every: str | None = None) ->
 
     def step(batch: DataFrame) -> None:
         apply_events(lake, batch)
-        lake.progress.replace(progress_snapshot(lake.state.read()))
+        update_progress(lake)
 
     return start(events, lake.checkpoint("state"), step, every)

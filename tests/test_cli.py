@@ -1,7 +1,7 @@
 """The command line, from a registry extract to a financial history. The company is made up for the test."""
 
 from firmlake.cli import main
-from tests.support import body, html_table, response, tuples, write_extract, write_tables
+from tests.support import body, filing, html_table, response, tuples, write_extract, write_tables
 
 NUMBER = "0400000001"
 
@@ -18,6 +18,7 @@ def test_the_jobs_chain_from_an_extract_to_a_history(lake, tmp_path, capsys):
         response(NUMBER, "officers", html_table([("Exemple, Ana", "Gérante", "2020")], " class=table")),
     ]
     payloads = ["--payloads", write_tables(tmp_path, {"payloads": responses}) + "/payloads.parquet"]
+    (tmp_path / "filings").mkdir()
     commands = [
         ["build", "--stage", "bronze", "--extract", write_extract(tmp_path / "extract", registry)],
         ["merge", write_extract(tmp_path / "later", {"enterprises": [("0400.000.002", "ST")]})],
@@ -30,10 +31,16 @@ def test_the_jobs_chain_from_an_extract_to_a_history(lake, tmp_path, capsys):
         ["refresh", *payloads],
         ["archive", *payloads],
         ["officers", *payloads],
+        ["load", str(tmp_path / "filings")],
+        ["lodging", *payloads, "--step", "history"],
+        ["dossiers", NUMBER, "--year", "2024"],
+        ["progress"],
+        ["superseded"],
         ["stream", "health", "--inbox", str(tmp_path / "payloads*")],
     ]
     assert [main([*command, "--lake", lake.root]) for command in commands] == [0] * len(commands)
-    assert "Hôtel Exemple" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "|Hôtel Exemple|" in printed and '"selected_reference":"d1"' in printed
     assert tuples(lake.companies.read(), "enterprise_number", "status") == [(NUMBER, "AC"), ("0400000002", "ST")]
     assert tuples(lake.state.read(), "status", "filings_count", "nace_codes") == [("done", 1, ["55100"])]
     assert tuples(lake.history.read(), "years.ratios.net_margin_pct") == [([25.0],)]
@@ -49,5 +56,17 @@ def test_a_query_can_be_listed_and_written(spark, tmp_path, capsys):
     assert tuples(spark.read.parquet(output)) == [(NUMBER, None)]
 
 
+def test_a_query_takes_its_parameters(spark, tmp_path):
+    files = [filing(f"{NUMBER}/{year}/a.csv", {"70": 1}) for year in (2022, 2023)]
+    data_dir = write_tables(tmp_path, {"filing_files": files})
+
+    def query(name, *options):
+        assert main(["query", name, "--data", data_dir, "--output", str(tmp_path / name), *options]) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert tuples(query("select_filing", "--year", "2022"), "fiscal_year") == [(2022,)]
+    assert query("compare_companies", "--years", "2022", "2023").columns[2:] == ["y2022", "y2023"]
+
+
 def test_a_missing_input_ends_with_an_error_status(lake):
     assert main(["enqueue", "--lake", lake.root]) == 1

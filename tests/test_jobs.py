@@ -44,10 +44,10 @@ def prepare(spark, lake, events, stored_paths):
     acquisition.restore_state(lake, table(spark, "state_events", [(n, minute(0), *e) for n, e in enumerate(events)]))
     files = table(spark, "filing_files", [filing(path, FIGURES) for path in stored_paths])
     financials.build_history(lake, files, minute(0))
-    return FilingStore(files, lake.landed_filings)
+    return FilingStore(files, lake.filings)
 
 
-@pytest.mark.parametrize("stop_after", [2, 3])
+@pytest.mark.parametrize("stop_after", [2, 3, 4])
 def test_acquisition_ends_the_same_after_a_stop(spark, lake, stop_after):
     events = [(number, "enqueue", None) for number in ("ok", "limited", "broken", "unlisted")]
     store = prepare(spark, lake, [*events, ("broken", "refresh", 7), ("done", "success", 0)], ["ok/2024/a.csv"])
@@ -69,13 +69,7 @@ def test_acquisition_ends_the_same_after_a_stop(spark, lake, stop_after):
     assert ("done", minute(0)) in tuples(lake.state.read(), "enterprise_number", "updated_at")
 
 
-def test_a_trial_run_leaves_the_other_companies_queued(spark, lake):
-    store = prepare(spark, lake, [(number, "enqueue", None) for number in "12"], [])
-    acquisition.acquire_filings(lake, store, table(spark, "payloads", [listing("1"), listing("2")]), NOW, limit=1)
-    assert tuples(lake.state.read(), "enterprise_number", "status") == [("1", "done"), ("2", "pending")]
-
-
-@pytest.mark.parametrize("stop_after", [1, 2, 3, 4])
+@pytest.mark.parametrize("stop_after", [1, 2, 3, 4, 5])
 def test_the_yearly_refresh_ends_the_same_after_a_stop_at_any_step(spark, lake, stop_after):
     numbers = ("grown", "same", "fileless")
     events = [("grown", "success", 1), ("same", "success", 2), ("fileless", "success", 0), ("unlisted", "success", 0)]
@@ -133,8 +127,9 @@ def test_an_incremental_refresh_rebuilds_only_companies_with_new_files(spark, la
     old = [filing("1/2024/a.csv", FIGURES), filing("2/2024/a.csv", FIGURES)]
     new = [filing("1/2021/late.csv", FIGURES, at=5), ("3/2024/unreadable.csv", minute(6), None)]
     financials.build_history(lake, table(spark, "filing_files", old), minute(5))
+    store = FilingStore(table(spark, "filing_files", old + new), lake.filings)
     for _ in range(2):
-        report = financials.refresh_financials(lake, table(spark, "filing_files", old + new), minute(5), NOW)
+        report = financials.refresh_financials(lake, store, minute(5), NOW)
         assert records(report) == [{"companies_built": 1, "companies_skipped": 1}]
         history = tuples(lake.history.read(), "enterprise_number", "last_updated", "years.fiscal_year")
         assert history == [("1", NOW, [2024, 2021]), ("2", minute(5), [2024])]

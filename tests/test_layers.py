@@ -12,6 +12,7 @@ from firmlake.plans import layers
 from firmlake.plans.documents import ingest_documents, rebuild_clean_documents
 from firmlake.queries.sql import statements
 from firmlake.sources.datasets import load_registry
+from firmlake.sources.lake import Lake
 from firmlake.sources.registry_csv import (
     read_registry,
     read_registry_file,
@@ -77,14 +78,14 @@ def test_the_layers_hold_what_the_sql_computes_whether_run_together_or_apart(lak
     for layer in ("silver", "gold"):
         for name in layers.LAYER_TABLES[layer]:
             expected = [row | {f"{layer}_loaded_at": NOW} for row in run_sql(data_dir, statements()[name])]
-            assert_same_rows(records(lake.table(layer, name).read()), expected)
+            assert_same_rows(records(lake.spark.read.parquet(f"{lake.root}/{layer}/{name}")), expected)
 
 
 def test_a_missing_file_fails_its_table_and_stops_the_run_after_bronze(lake, tmp_path):
     extract = write_extract(tmp_path / "extract", {"enterprises": [("0400.000.001", "AC")], "branches": []})
     report = tuples(layers.ingest_bronze(lake, extract, NOW).where("status = 'OK'"), "table_name", "row_count")
     assert report == [("branch", 0), ("enterprise", 1)]
-    stored = lake.table("bronze", "enterprises").read()
+    stored = lake.snapshot("bronze", "enterprises").read()
     assert tuples(stored, "enterprise_number", "bronze_source") == [("0400000001", "enterprise.csv")]
     with pytest.raises(LayerFailed, match="address.csv"):
         layers.run_lake(lake, extract, NOW)
@@ -102,7 +103,7 @@ def test_an_unreadable_or_headerless_file_leaves_its_table_as_it_was(lake, tmp_p
     Path(damaged, "enterprise.csv", part).write_bytes(content)
     statuses = dict(tuples(layers.ingest_bronze(lake, damaged, NOW), "table_name", "status"))
     assert (statuses["enterprise"], statuses["branch"]) == ("FAILED", "OK")
-    assert lake.table("bronze", "enterprises").read().count() == 1
+    assert lake.snapshot("bronze", "enterprises").read().count() == 1
 
 
 def test_publishing_replaces_a_collection(spark, lake):
@@ -115,6 +116,14 @@ def test_publishing_replaces_a_collection(spark, lake):
         {"zipcode": "0612", "companies": None, "loaded_at": "2027-01-01T06:00:00.000000Z"},
         {"zipcode": "", "companies": 2, "loaded_at": "2027-01-01T06:00:00.000000Z"},
     ]
+    plain = spark.read.json(f"{lake.root}/serving/places", recursiveFileLookup=True)
+    assert tuples(plain, "zipcode") == [("",), ("0612",)]
+    assert lake.superseded() == [f"{lake.root}/serving/_versions/places/00000002-retired"]
+
+
+def test_a_collection_keeps_its_types_for_a_later_reader(spark, lake):
+    layers.export_documents(lake, {"places": spark.sql("SELECT '0612' AS zipcode, bigint(NULL) AS companies")})
+    assert Lake(spark, lake.root).collection("places").read().dtypes == [("zipcode", "string"), ("companies", "bigint")]
 
 
 def test_cards_are_the_same_from_documents_as_from_tables(spark, tmp_path):

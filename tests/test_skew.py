@@ -7,16 +7,37 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from firmlake.operators import kpis
+from firmlake.operators import documents, kpis, sheets
 from firmlake.operators.filings import locate_filings
 from firmlake.operators.merges import attach, attach_small
 from firmlake.operators.picks import top_n_per_key
 from firmlake.operators.ranking import exact_medians, value_distribution, with_position
-from firmlake.plans.financials import files_of
+from firmlake.operators.registry import Registry
+from firmlake.operators.statistics import establishment_stats
 from firmlake.queries.markets import lodging_cohort
 from firmlake.queries.statistics import legal_form_distribution
 from firmlake.sources.datasets import load_table
-from tests.support import configured, frame, tuples
+from firmlake.sources.lake import FilingStore
+from tests.support import configured, frame, plan_of, records, table, tuples
+
+# Spark calls a partition skewed at five times the median, which a third of the rows is only among many.
+SMALL_SKEW = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+def skewed_registry(spark, count):
+    """A made-up registry in which a company and an unknown number each hold a third of the contacts and sites."""
+    owners = [("known", "unknown", str(n % 900))[n % 3] for n in range(count)]
+    rows = {
+        "enterprises": [(number,) for number in ("known", *map(str, range(900)))],
+        "contacts": [(owner, "ENT", "TEL", str(n)) for n, owner in enumerate(owners)],
+        "establishments": [(str(n), owner) for n, owner in enumerate(owners)],
+    }
+    return Registry(lambda name: table(spark, name, rows.get(name, [])).repartition(8))
 
 
 def skewed_rows(count=900):
@@ -29,10 +50,6 @@ def as_frame(spark, rows):
     return frame(spark, **dict(zip(("key", "value", "id"), zip(*rows))))
 
 
-def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("most_hot_groups", [1000, 1])
 def test_a_hot_group_is_numbered_in_several_tasks(spark, small_hot_groups, monkeypatch, most_hot_groups):
     monkeypatch.setattr("firmlake.operators.ranking.MOST_HOT_GROUPS", most_hot_groups)
@@ -54,13 +71,6 @@ def test_medians_are_exact(spark, small_hot_groups):
 
 
 def test_a_hot_join_key_is_split_where_a_plain_join_would_not_be(spark):
-    # Spark calls a partition skewed at five times the median, which a third of the rows is only among many.
-    settings = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
     facts = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 5000)"))
 
     def is_split(join):
@@ -68,11 +78,44 @@ def test_a_hot_join_key_is_split_where_a_plain_join_would_not_be(spark):
         assert tuple(joined.collect()[0]) == (59_999, 60_000)
         return "skew=true" in plan_of(joined)
 
-    with configured(spark, settings):
+    with configured(spark, SMALL_SKEW):
         assert is_split(attach)
         assert not is_split(type(facts).join)
 
 
+@pytest.mark.parametrize(
+    ("operator", "values"),
+    [
+        (documents.nest_enterprises, "contacts.contact_value"),
+        (documents.enterprise_documents, "contacts.contact_value"),
+        (sheets.contact_sheet, "split(phones, ', ')"),
+        (sheets.entity_sheet, "establishment_numbers"),
+    ],
+)
+def test_the_list_of_a_hot_company_is_sorted_in_slices_and_comes_out_whole(spark, small_hot_groups, operator, values):
+    result = operator(skewed_registry(spark, 600)).selectExpr("enterprise_number", values)
+    assert dict(tuples(result))["known"] == [str(n) for n in range(0, 600, 3)]
+    assert sum("/slices-" in file for file in result.inputFiles()) >= 4
+
+
+def test_hot_owners_and_the_missing_owner_are_sorted_in_slices(spark, small_hot_groups):
+    owners, blank = [("hot", None, str(n))[n % 3] for n in range(300)], F.lit(None).cast("string")
+    sites = frame(spark, enterprise_number=owners, establishment_number=[None, *range(1, 300)], line_no=range(300))
+    unknown = dict.fromkeys(("parent_name", "zipcode", "municipality", "street"), blank)
+    stats = establishment_stats(sites.withColumns(unknown))
+    found = {owner: rest for owner, *rest in tuples(stats, *stats.columns[::2], "establishments.establishment_number")}
+    assert (found["hot"], found[None]) == ([99, [None, *range(3, 300, 3)]], [100, list(range(1, 300, 3))])
+    assert len(stats.inputFiles()) >= 4
+
+
+def test_the_rows_of_hot_numbers_are_split_when_companies_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("firmlake.operators.merges.LARGEST_BROADCAST_BYTES", 0)
+    with configured(spark, SMALL_SKEW):
+        counted = skewed_registry(spark, 30_000).of_companies.contacts.agg(F.count("contact_value").alias("rows"))
+        assert records(counted) == [{"rows": 20_000}]
+        assert "skew=true" in plan_of(counted)
+
+
 @pytest.mark.parametrize(("entries", "broadcast"), [(1000, True), (10**9, False)])
 def test_a_dictionary_is_broadcast_only_while_it_is_small(spark, entries, broadcast):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -91,10 +134,11 @@ def test_filings_are_parsed_once_and_without_a_shuffle(spark, sample_dir):
     assert plan.count("regexp_extract_all") == 1
 
 
-def test_picking_the_files_of_a_few_companies_shuffles_no_body(spark, sample_dir):
+def test_picking_the_files_of_a_few_companies_shuffles_no_body(spark, sample_dir, lake):
     files = load_table(spark, sample_dir, "filing_files")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "hashpartitioning" not in plan_of(files_of(files, locate_filings(files).where("fiscal_year = 2025")))
+        picked = FilingStore(files, lake.filings).read_of(locate_filings(files).where("fiscal_year = 2025"))
+        assert "hashpartitioning" not in plan_of(picked)
 
 
 def test_reports_read_only_the_tables_and_rows_that_they_need(spark, sample_dir):

@@ -13,23 +13,32 @@ from firmlake.operators.history import financial_history
 from firmlake.operators.kpis import filing_kpis
 from firmlake.operators.responses import fetch_health
 from firmlake.operators.state import acquisition_state
+from firmlake.plans.acquisition import acquire_filings
 from firmlake.sources.filing_folder import read_filing_folder
-from firmlake.sources.lake import Lake
-from firmlake.streaming.financials import stream_financials
+from firmlake.sources.lake import FilingStore, Lake
+from firmlake.streaming.financials import apply_filings, stream_financials
 from firmlake.streaming.responses import stream_fetch_health, stream_new_deposits
 from firmlake.streaming.runner import read_stream
-from firmlake.streaming.state import apply_events, progress_snapshot, stream_acquisition_state, stream_progress
+from firmlake.streaming.state import (
+    apply_events,
+    progress_snapshot,
+    stream_acquisition_state,
+    stream_progress,
+    update_progress,
+)
 from tests.odd_tables import OddTables
 from tests.support import (
     arrow_table,
     assert_same_rows,
     body,
+    filing,
     minute,
     records,
     response,
     stopping_at_write,
     table,
     tuples,
+    watching_reads,
 )
 
 
@@ -69,7 +78,7 @@ def test_a_stream_equals_its_batch_form(spark, lake, tmp_path, job, source, targ
 
 
 def test_late_events_can_bring_on_move_and_undo_an_interrupt(spark, lake, monkeypatch):
-    monkeypatch.setattr("firmlake.streaming.state.BATCHES_BEFORE_PRUNING", 4)
+    monkeypatch.setattr("firmlake.sources.tables.CHANGES_BEFORE_FOLDING", 3)
     arrivals = [
         ((10, "1", "start"), ("in_progress", None, minute(10))),
         ((30, None, "interrupt"), ("failed", "interrupted", minute(30))),
@@ -82,6 +91,43 @@ def test_late_events_can_bring_on_move_and_undo_an_interrupt(spark, lake, monkey
         assert tuples(lake.state.read(), "status", "error_text", "updated_at") == [expected]
 
 
+def test_a_redelivered_event_does_not_undo_a_batch_job(spark, lake):
+    enqueued = table(spark, "state_events", [(1, minute(0), "1", "enqueue")])
+    listing = response("1", "deposits", {"content": [{"id": "a", "periodEndDateYear": 2024}]})
+    store = FilingStore(table(spark, "filing_files", [filing("1/2024/a.csv", {})]), lake.filings)
+    apply_events(lake, enqueued)
+    acquire_filings(lake, store, table(spark, "payloads", [listing]), minute(5))
+    apply_events(lake, enqueued)
+    assert tuples(lake.state.read(), "status", "filings_count", "updated_at") == [("done", 1, minute(5))]
+
+
+def test_a_batch_for_one_company_reads_only_its_bucket(spark, lake):
+    def run(at, numbers, kind):
+        apply_events(lake, table(spark, "state_events", [(at + n, minute(at), str(n), kind, 2) for n in numbers]))
+        update_progress(lake)
+        files = [filing(f"{n}/{at}/a.csv", {"70": 1}) for n in numbers]
+        apply_filings(lake, table(spark, "filing_files", files), minute(at))
+
+    run(2000, range(50), "enqueue")
+    with watching_reads() as buckets:
+        run(2100, [7], "success")
+    # The state and the events are also read in the one bucket that holds the interrupts.
+    assert len(buckets["financial_history"]) == 1 and len(buckets["state"] | buckets["events"]) <= 2
+    progress = tuples(lake.progress.read(), "pending", "done", "filings_counted", "recent.enterprise_number")
+    assert progress == [(49, 1, 2, ["7"])]
+    assert ("7", [2100, 2000]) in tuples(lake.history.read(), "enterprise_number", "years.fiscal_year")
+
+
+def test_many_sightings_of_a_filing_leave_one_row_of_state(spark, lake, tmp_path):
+    listing = {"content": [{"id": "a", "periodEndDateYear": 2024}]}
+    responses = [response("1", "deposits", listing, at) for at in range(500)]
+    pq.write_to_dataset(arrow_table("payloads", responses), tmp_path / "inbox")
+    stream = stream_new_deposits(lake, read_stream(spark, str(tmp_path / "inbox"), "payloads"))
+    stream.awaitTermination()
+    assert [operator.numRowsTotal for operator in stream.lastProgress.stateOperators] == [1]
+    assert tuples(lake.offered_filings.read(), "sightings") == [(500,)]
+
+
 def test_offers_and_health_count_responses(spark):
     twice = {"content": [{"id": "é", "periodEndDateYear": 2024}] * 2}
     statuses = [(0, 200), (59, 200), (60, 429), (61, None), (62, 500)]

@@ -7,26 +7,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.errors import MissingInput
-from firmlake.operators.merges import insert_if_absent, upsert
+from firmlake.operators.merges import KeySet, upsert
 from firmlake.scratch import materialize, scratch_folder
 from firmlake.sources import tables
+from firmlake.sources.snapshots import Snapshot
 from firmlake.sources.tables import Table
-from tests.support import frame, tuples
+from tests.support import configured, frame, tuples
 
 
-@pytest.fixture
-def stored(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), ["key"])
+@pytest.fixture(params=[None, "key"], ids=["plain", "bucketed"])
+def stored(request, spark, tmp_path):
+    return Table(spark, str(tmp_path / "table"), ["key"], request.param)
 
 
 def rows(spark, **values):
     return frame(spark, key=list(values), value=list(values.values()))
 
 
+def write_folders(stored):
+    return sorted({Path.from_uri(file).relative_to(stored.path).parts[0] for file in stored.read().inputFiles()})
+
+
 def test_merges_lose_no_key(spark):
     target, incoming = rows(spark, a=1, b=1), rows(spark, b=2, c=2)
     assert dict(tuples(upsert(target, incoming, ["key"]))) == {"a": 1, "b": 2, "c": 2}
-    assert dict(tuples(insert_if_absent(target, incoming, ["key"]))) == {"a": 1, "b": 1, "c": 2}
 
 
 def test_writes_apply_in_order_and_earlier_readers_are_unaffected(spark, stored):
@@ -56,11 +60,44 @@ def test_a_write_that_stops_halfway_leaves_the_table_as_it_was(spark, stored, wr
 
 
 def test_a_run_of_upserts_is_folded_into_one_folder(spark, stored, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(tables, "CHANGES_BEFORE_FOLDING", 2)
     for n in range(4):
         stored.upsert(rows(spark, same=n, **{f"k{n}": n}))
     assert dict(tuples(stored.read())) == {"same": 3, "k0": 0, "k1": 1, "k2": 2, "k3": 3}
-    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
+    assert len(write_folders(stored)) == 2
+
+
+@pytest.mark.parametrize("kind", ["append", "upsert"])
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, stored, monkeypatch, kind):
+    monkeypatch.setattr(tables, "CHANGES_BEFORE_FOLDING", 2)
+    stored.replace(spark.range(5000).select(F.md5(F.col("id").cast("string")).alias("key"), F.col("id").alias("value")))
+    for n in range(1, 5):
+        getattr(stored, kind)(rows(spark, **{f"k{n}": -n}))
+    assert write_folders(stored) == ["00000001-replace", f"00000006-all-{kind}", f"00000007-{kind}"]
+    assert dict(tuples(stored.read().where("value < 0"))) == {"k1": -1, "k2": -2, "k3": -3, "k4": -4}
+    assert (stored.read().count(), len(stored.superseded())) == (5004, 4)
+
+
+def test_one_key_is_read_from_its_bucket_whatever_the_settings_are_now(spark, tmp_path):
+    stored = Table(spark, str(tmp_path / "table"), ["key"], bucketed_by="key")
+    with configured(spark, {tables.BUCKETS_SETTING: "5"}):
+        stored.replace(rows(spark, **{f"k{n}": n for n in range(100)}))
+    stored.upsert(rows(spark, k7=-7, k8=-8))
+    found = stored.read_of(KeySet(rows(spark, k7=0), "key"))
+    assert tuples(found) == [("k7", -7)]
+    assert len({Path(file).parent.name for file in found.inputFiles() if stored.path in file}) == 1
+    assert tuples(stored.read_of(KeySet(rows(spark, k7=0).limit(0), "key"))) == []
+
+
+def test_a_snapshot_outlasts_a_write_that_stops_halfway(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path / "layer" / "table"))
+    snapshot.replace(rows(spark, a=1))
+    with pytest.raises(Exception, match="executor lost"):
+        snapshot.replace(spark.range(4).where(F.raise_error("executor lost").isNull()))
+    assert tuples(snapshot.read()) == [("a", 1)]
+    snapshot.replace(snapshot.read().withColumn("value", F.col("value") + 1))
+    assert tuples(spark.read.parquet(snapshot.path)) == [("a", 2)]
+    assert [tuples(spark.read.parquet(folder)) for folder in snapshot.superseded()] == [[("a", 1)]]
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
