@@ -62,9 +62,9 @@ class ShardPlan:
 def plan_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 64, range_rows: int = 1_000_000) -> ShardPlan:
     """Choose the key ranges of ``n_shards`` shards for these documents.
 
-    A range is overfull beyond twice its share of the bytes or twice ``range_rows``. Equal texts stay in
-    one shard unless together they outweigh a shard. So a shard is off its share by at most one range or
-    one such group. With fewer documents than shards, or none, some shards stay empty.
+    A range is overfull beyond twice its share of the bytes or twice ``range_rows``. A shard ends within one
+    range's share, or the size of the largest document, of where it ideally would. Groups of equal texts that are
+    small enough for that stay whole. With fewer documents than shards, or none, some shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -75,7 +75,8 @@ def plan_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 64, rang
         parts = np.maximum(ranges["bytes"] * ranges_per_shard / share, ranges["rows"] / range_rows)
         overfull = (parts > 2) & (ranges["low"] < ranges["high"])
         if not overfull.any():
-            return ShardPlan(_deal(ranges, share), n_shards)
+            leeway = max(share / ranges_per_shard, ranges["largest"].max())
+            return ShardPlan(_deal(ranges, share, leeway), n_shards)
         ranges["parts"] = np.where(overfull, np.ceil(parts), 0).astype(np.int64)
         splitters = pd.DataFrame({"low": np.union1d(ranges["low"], _splitters(records, ranges))})
         ranges = _weigh(records.withColumn("range", _range_of(splitters, "low long")["low"]))
@@ -99,10 +100,10 @@ def _range_of(ranges: pd.DataFrame, fields: str) -> Column:
 
 
 def _weigh(records: DataFrame) -> pd.DataFrame:
-    """The lowest and highest key, the rows and the bytes of every range that has rows, in key order."""
-    measures = {"low": F.min("key"), "high": F.max("key"), "rows": F.count("*"), "bytes": F.sum("size")}
-    weighed = records.groupBy("range").agg(*[measure.alias(name) for name, measure in measures.items()])
-    return weighed.drop("range").toArrow().to_pandas().sort_values("low", ignore_index=True)
+    """The ends, the totals and the largest record of every range that has rows, in key order."""
+    measures = records.groupBy("range").agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size"))
+    weighed = measures.drop("range").toDF("low", "high", "rows", "bytes", "largest")
+    return weighed.toArrow().to_pandas().sort_values("low", ignore_index=True)
 
 
 def _splitters(records: DataFrame, ranges: pd.DataFrame) -> np.ndarray:
@@ -131,11 +132,11 @@ def _splitters(records: DataFrame, ranges: pd.DataFrame) -> np.ndarray:
     return np.concatenate(splitters)
 
 
-def _deal(ranges: pd.DataFrame, share: float) -> pd.DataFrame:
-    """Give each range to the shard that its middle falls in, or the middle of its group of equal texts."""
+def _deal(ranges: pd.DataFrame, share: float, leeway: float) -> pd.DataFrame:
+    """Give each range to the shard that its middle falls in, or the middle of its small group of equal texts."""
     groups = ranges["bytes"].groupby(ranges["low"].to_numpy() >> _ID_BITS)
     group_bytes, ends = groups.transform("sum"), ranges["bytes"].cumsum()
-    middles = (ends - groups.cumsum() + group_bytes / 2).where(group_bytes <= share, ends - ranges["bytes"] / 2)
+    middles = (ends - groups.cumsum() + group_bytes / 2).where(group_bytes <= 2 * leeway, ends - ranges["bytes"] / 2)
     shards = (middles // share).astype(np.int32)
     first_slots = ranges["rows"].groupby(shards).cumsum() - ranges["rows"]
     return pd.DataFrame({"low": ranges["low"], "shard": shards, "first_slot": first_slots})

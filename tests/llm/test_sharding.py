@@ -24,15 +24,15 @@ def shard_sizes(rows):
     return {shard: sum(size_of(row["text"]) for row in own) for shard, own in shards.items()}
 
 
-def test_the_sample_corpus_is_even_up_to_a_group_of_equal_texts(spark, sample_dir, sample_texts):
+def test_the_sample_corpus_is_even_up_to_its_largest_document(spark, sample_dir, sample_texts):
     rows = [row | {"text": sample_texts[row["doc_id"]]} for row in records(queries.shard_assignment(spark, sample_dir))]
     assert sorted(row["doc_id"] for row in rows) == sorted(sample_texts)
     for row in rows:
         assert (row["size"], row["text_crc32"]) == (size_of(row["text"]), zlib.crc32(row["text"].encode()))
     sizes = shard_sizes(rows)
-    largest_group = max(size_of(text) * copies for text, copies in Counter(sample_texts.values()).items())
+    largest = max(map(size_of, sample_texts.values()))
     assert sorted(sizes) == list(range(40))
-    assert all(abs(size - sum(sizes.values()) / 40) <= largest_group for size in sizes.values())
+    assert all(abs(size - sum(sizes.values()) / 40) <= largest for size in sizes.values())
 
 
 def test_hot_groups_are_subdivided_and_small_groups_stay_together(spark):
