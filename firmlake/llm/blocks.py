@@ -81,9 +81,12 @@ class WordMemo:
         if self._known is None or self._known.nbytes > self._capacity:
             self._known = pa.record_batch({"word": words.column, "result": compute(words)})
             return self._known["result"]
-        places = pc.index_in(words.column, self._known["word"]).fill_null(-1).to_numpy()
+        # Arrow builds a hash table of its second argument on every call, so that is the shorter list.
+        asked = pc.index_in(self._known["word"], words.column)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
         is_new = places < 0
-        places = np.where(is_new, len(self._known) + np.cumsum(is_new) - 1, places)
+        places[is_new] = len(self._known) + np.arange(is_new.sum())
         new = words.column.filter(is_new)
         self._known = pa.concat_batches([self._known, pa.record_batch({"word": new, "result": compute(Texts(new))})])
         return self._known["result"].take(places)

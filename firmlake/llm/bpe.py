@@ -2,11 +2,13 @@
 
 A list of tokens is the encoding of its word exactly if every two neighbours are the encoding of their own
 bytes (van Antwerpen and Neubeck, 2024). So greedy longest match proposes tokens for all distinct words of a
-block at once, all neighbours are tested together, and only words with a failing pair are merged one by one.
+block at once, all neighbours are tested together, and only words with a failing pair are really merged.
 
 Encoding and decoding work where the rows are read, without a shuffle.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -18,6 +20,8 @@ from firmlake.llm.blocks import LARGE_BLOCK_BYTES, Texts, WordMemo, per_text, sh
 from firmlake.llm.vocabulary import MergeRules, Trie
 from firmlake.llm.word_splitter import WordSplitter
 
+_LONGEST_MERGED_TOGETHER = 100
+
 
 def encode_texts(docs: DataFrame, rules: MergeRules) -> DataFrame:
     """Adds ``token_ids``, empty for a null or empty text. A special string in a text becomes its token."""
@@ -113,14 +117,44 @@ class Codec:
 
     def _encode_words(self, words: Texts) -> pa.ListArray:
         word_of, tokens = self._propose(words)
-        counts = np.bincount(word_of, minlength=len(words))
-        starts = offsets_of(counts)[:-1]
-
-        pairs = np.flatnonzero(word_of[:-1] == word_of[1:])
-        failed = np.unique(word_of[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]])
-        merged = pa.array(map(self._rules.merge, words.column.take(failed).to_pylist()), pa.list_(pa.int32()))
-        starts[failed], counts[failed] = len(tokens) + merged.offsets.to_numpy()[:-1], merged.value_lengths()
-        return list_array(self._rules.ids[np.append(tokens, merged.values)[spread(starts, counts)]], offsets_of(counts))
+        pairs, failed = np.flatnonzero(word_of[:-1] == word_of[1:]), np.zeros(len(words), bool)
+        failed[word_of[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]]] = True
+
+        verified = ~failed[word_of]
+        word_of, tokens = map(np.concatenate, zip((word_of[verified], tokens[verified]), *self._merge(words, failed)))
+        ids = self._rules.ids[tokens[np.argsort(word_of, kind="stable")]]
+        return list_array(ids, offsets_of(np.bincount(word_of, minlength=len(words))))
+
+    def _merge(self, words: Texts, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Exact merging of the chosen words: each token's word and the tokens, for some whole words at a time.
+
+        Every pass makes the next merge in all unfinished words. Long words, which would take many, go one by one.
+        """
+        is_long = np.diff(words.offsets) > _LONGEST_MERGED_TOGETHER
+        for word in np.flatnonzero(chosen & is_long):
+            merged = np.array(self._rules.merge(words.column[word].as_py()))
+            yield np.full(len(merged), word), merged
+
+        word_of = owners(words.offsets)
+        taken = (chosen & ~is_long)[word_of]
+        word_of, tokens = word_of[taken], words.data[taken].astype(np.int64)
+        nothing, made, stale = len(self._halves), np.empty_like(tokens), np.arange(len(tokens))
+        while len(tokens):
+            # What each token would make with the next; only the entries beside a merge are looked up again.
+            is_last = np.append(word_of[:-1] != word_of[1:], True)
+            merge = self._merges.get_indexer(tokens[stale] << 32 | tokens.take(stale + 1, mode="clip"))
+            made[stale] = np.where((merge < 0) | is_last[stale], nothing, merge + 256)
+            offsets = np.append(0, np.flatnonzero(is_last) + 1)
+            earliest = np.minimum.reduceat(made << 32 | np.arange(len(made)), offsets[:-1])
+            is_finished = earliest >> 32 == nothing
+            places, leaves = earliest[~is_finished] & 0xFFFFFFFF, np.repeat(is_finished, np.diff(offsets))
+            yield word_of[leaves], tokens[leaves]
+
+            tokens[places], leaves[places + 1] = made[places], True
+            made[places] = made[places - 1] = -1
+            staying = np.flatnonzero(~leaves)
+            word_of, tokens, made = word_of[staying], tokens[staying], made[staying]
+            stale = np.flatnonzero(made < 0)
 
     def _propose(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Greedy longest match on all words together: each token's word, and the tokens, in order."""
