@@ -12,7 +12,8 @@ from firmlake.scratch import materialize
 def _join(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """The documents, packed into ``doc``, joined to findings. If those prove few, no text is shuffled."""
     packed = docs.select("doc_id", F.struct("*").alias("doc"))
-    return attach_small(packed, materialize(findings, "findings"), ["doc_id"], how)
+    alike = findings.withColumn("doc_id", F.col("doc_id").cast(packed.schema[0].dataType))
+    return attach_small(packed, materialize(alike, "findings"), ["doc_id"], how)
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def near_duplicate_classes(
     blank text has no shingles and no links. A row without an id has no links and no component, and is
     kept. Repeats of a row get the same answer. ``chunk_shingles`` bounds memory and changes no result.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = per_text(scheme.sketch, "n_shingles long, digest binary, buckets array<long>")
     sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"), "sketches")
     distinct_sets = (
@@ -156,7 +156,7 @@ class _Linker:
         n_batches = 16 * total // self.chunk_shingles + 1
         batches = F.array_distinct(F.transform(tiles, lambda tile: F.pmod(tile, F.lit(n_batches))))
         visits = attach_small(self.texts, visitors, ["doc_id"], "inner").withColumn("batch", F.explode(batches))
-        visits = visits.select("batch", F.col("component").cast("long"), valid_text().alias("text"))
+        visits = visits.select("batch", "component", valid_text().alias("text"))
         return visits.groupBy("batch").applyInArrow(verify, "node long, component long")
 
     def _chunks_for(self, weight: Column) -> Column:

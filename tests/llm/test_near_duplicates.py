@@ -72,7 +72,8 @@ def test_odd_rows(spark):
 
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     text = prose(7, 100)
-    kept = drop_near_duplicates(with_clashes(documents(spark, [None, None, text, edited(text, 8, 1), text, "other"])))
+    docs = documents(spark, [None, None, text, edited(text, 8, 1), text, "other"])
+    kept = drop_near_duplicates(with_clashes(docs.selectExpr("int(doc_id) AS doc_id", "text")))
     assert tuples(kept, "doc_id") == [(0,), (1,), (2,), (5,)]
     assert keeps_clashes(kept)
 

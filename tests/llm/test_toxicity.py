@@ -1,5 +1,6 @@
 import random
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -26,7 +27,7 @@ def model(spark):
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
-    folder = sample_dir.removesuffix("0.01") + "0.1"
+    folder = str(Path(sample_dir).with_name("sf0.1"))
     truth = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
     rows = records(queries.toxicity_scores(spark, folder))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
