@@ -1,6 +1,6 @@
 """Positions, running totals, ordered lists and exact medians within groups of any size.
 
-A window sends a whole group to one task. These operators count the groups first. Ordinary groups
+A window sends a whole group to one task. These operators gauge the groups first. Ordinary groups
 get a plain window; a hot one is cut into ordered slices that are handled side by side, and each
 slice then starts from the total of the slices before it.
 """
@@ -19,15 +19,19 @@ HOT_GROUP_ROWS = 50_000
 # With more hot groups than this, they are not singled out: every group is sliced.
 MOST_HOT_GROUPS = 1000
 
+# This many sampled rows tell the size of a group to within about a tenth.
+_SAMPLED_AT_LIMIT = 100
+
 
 class HotGroups:
-    """The groups that have too many rows for one task, found by counting them."""
+    """The groups that have too many rows for one task, found by counting a sample of the rows."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-        # Both ways are exact, so it does no harm if an ordinary key shares its hash with a hot one.
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("group")).count()
-        self._hashes = [row.group for row in sizes.where(F.col("count") > limit).take(MOST_HOT_GROUPS + 1)]
+        # Both ways are exact. So it does no harm if a group near the limit is misjudged, or shares a hot one's hash.
+        rate = min(1.0, _SAMPLED_AT_LIMIT / limit)
+        sizes = rows.select(F.xxhash64(*keys).alias("group")).sample(rate, seed=0).groupBy("group").count()
+        self._hashes = [row.group for row in sizes.where(F.col("count") > rate * limit).take(MOST_HOT_GROUPS + 1)]
 
     def __bool__(self) -> bool:
         return bool(self._hashes)

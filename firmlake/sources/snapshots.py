@@ -4,7 +4,7 @@ New rows are written aside and then take the folder's name, so a write that stop
 old rows in place. Nothing is deleted: the old folder is kept among the table's earlier versions::
 
     gold/geo_stats/
-    gold/_versions/geo_stats/00000002-retired/
+    gold/_versions/geo_stats/00000001-retired/
 """
 
 import json

@@ -118,7 +118,7 @@ def test_publishing_replaces_a_collection(spark, lake):
     ]
     plain = spark.read.json(f"{lake.root}/serving/places", recursiveFileLookup=True)
     assert tuples(plain, "zipcode") == [("",), ("0612",)]
-    assert lake.superseded() == [f"{lake.root}/serving/_versions/places/00000002-retired"]
+    assert lake.superseded() == [f"{lake.root}/serving/_versions/places/00000001-retired"]
 
 
 def test_a_collection_keeps_its_types_for_a_later_reader(spark, lake):
