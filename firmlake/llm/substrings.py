@@ -115,8 +115,9 @@ def _cuts(texts: Texts, window: int) -> np.ndarray:
     own[spread(texts.offsets[:-1], np.minimum(np.diff(texts.offsets), _GEAR_BYTES))] = -1
     is_lowest = _sliding(np.maximum, _sliding(np.minimum, merit, window), window) == own
     cuts = np.flatnonzero(is_lowest & (own >= 0) & (own < 2 << 16))
-    # Among others, this leaves a run of one repeated character in one piece.
-    cuts = cuts[np.diff(cuts, prepend=0) >= _SHORTEST_CHUNK_BYTES]
+    # Close cuts are dropped, which leaves a run of one character in one piece. A run of one word is cut all the same.
+    repeats_word = (np.diff(own[cuts], prepend=-1) == 0) & (data[cuts - 1] <= 0x20) & (data[cuts] > 0x20)
+    cuts = cuts[(np.diff(cuts, prepend=0) >= _SHORTEST_CHUNK_BYTES) | repeats_word]
     return np.union1d(cuts, texts.offsets)
 
 

@@ -66,6 +66,11 @@ def test_the_sample_corpus_matches_one_pass_over_its_chunks(spark, sample_dir, s
     assert by_id(queries.deduplicated_passages(spark, sample_dir), "text") == expected
 
 
+def test_a_run_of_one_short_word_is_found_whatever_its_length(spark):
+    docs = documents(spark, [f"{prose(6, 30)} {'as ' * 60}", f"{prose(7, 30)} {'as ' * 75}{prose(8, 30)}"])
+    assert all(removed >= 100 for removed in by_id(remove_repeated_passages(docs), "n_removed_bytes").values())
+
+
 def test_odd_rows(spark):
     text, long = "é" + prose(4, 100), prose(5, 150_000)
     copies = [(10, text), (10, text), (11, text), (None, text), (12, "one"), (13, f"{long} {long}")]
