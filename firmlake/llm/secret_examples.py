@@ -23,6 +23,8 @@ _KEY_SHAPES = (
     ("eyJ", _ALPHANUMERIC + "-_", (33, 60, 43), "."),
     ("", _ALPHANUMERIC + "+/", (40,), ""),
     ("", _ALPHANUMERIC, (32,), ""),
+    ("", _HEX, (32,), ""),
+    ("", _HEX.upper(), (40,), ""),
 )
 _SECRET_NAMES = (
     "password", "passwd", "pwd", "passphrase", "db_pass", "secret", "client_secret", "token", "auth_token",

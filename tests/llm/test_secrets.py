@@ -80,6 +80,11 @@ def test_the_tagger_finds_unseen_kinds_of_key_and_spares_look_alikes(spark, scan
     assert sum(map(bool, scanned(spark, scanner, clean))) <= 0.02 * len(clean)
 
 
+def test_the_tagger_adds_what_the_patterns_miss_for_its_case(spark, scanner):
+    key = "9F3A07C1B54E8D26A0F17B3C9E45D8A21C6B7F04"
+    assert scanned(spark, scanner, [f"É, THE KEY WAS {key}!"]) == [[("crf", 15, 55)]]
+
+
 def test_overlapping_secrets_get_one_mask_and_other_rows_stay(spark, scanner):
     rows = [(1, f'é token = "{HEX}" or {HEX}.'), (2, "Nothing here."), (2, "Nothing here."), (3, ""), (None, None)]
     redacted = scanner.redact(with_clashes(documents(spark, rows)))
