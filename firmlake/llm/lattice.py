@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from firmlake.llm.arrays import owners
+from firmlake.llm.arrays import owners, row_sums
 from firmlake.llm.blocks import Texts
 from firmlake.llm.vocabulary import Trie
 
@@ -12,7 +12,8 @@ from firmlake.llm.vocabulary import Trie
 class Lattice:
     """A node for every place in a word, from its start to its end, and an edge for every piece between two.
 
-    The vocabulary must hold every single byte, so that each node can be reached.
+    The vocabulary must hold every single byte, so that each node can be reached. All spellings pass through a
+    place that no piece spans. The stretches between such places are summed apart, which keeps long words shallow.
     """
 
     def __init__(self, words: Texts, trie: Trie):
@@ -21,26 +22,31 @@ class Lattice:
         starts, self.pieces = map(np.concatenate, zip(*matches))
         lengths = np.repeat(np.arange(1, len(matches) + 1), [len(found) for found, _ in matches])
         self.words = word_of[starts]
-        self._sources = starts + self.words
+
+        reach = np.zeros_like(places)
+        np.maximum.at(reach, starts, starts + lengths)
+        stretches = np.append(0, np.flatnonzero(np.maximum.accumulate(reach) == places + 1) + 1)
+        self._stretch, self._word_offsets = owners(stretches)[starts], np.searchsorted(stretches, words.offsets)
+        self._sources = starts + self._stretch
         self._targets = self._sources + lengths
-        self._firsts = words.offsets[:-1] + np.arange(len(words))
-        self._lasts = self._firsts + np.diff(words.offsets)
+        self._firsts = stretches[:-1] + np.arange(len(stretches) - 1)
+        self._lasts = self._firsts + np.diff(stretches)
 
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
         """Per word, the sum over all its spellings of the product of their edges' weights, as a logarithm.
 
         ``log_weights`` has a row per edge, and may have a column per model.
         """
-        return self._forward(log_weights)[self._lasts]
+        return row_sums(self._forward(log_weights)[self._lasts], self._word_offsets)
 
     def posteriors(self, log_weights: np.ndarray) -> np.ndarray:
         """Per edge, the probability that its word is spelled with it."""
-        forward = self._forward(log_weights)
-        backward = self._sweep(self._targets, self._sources, self._lasts[self.words] - self._sources, log_weights)
-        return np.exp(forward[self._sources] + log_weights + backward[self._targets] - forward[self._lasts[self.words]])
+        forward, lasts = self._forward(log_weights), self._lasts[self._stretch]
+        backward = self._sweep(self._targets, self._sources, lasts - self._sources, log_weights)
+        return np.exp(forward[self._sources] + log_weights + backward[self._targets] - forward[lasts])
 
     def _forward(self, log_weights: np.ndarray) -> np.ndarray:
-        return self._sweep(self._sources, self._targets, self._targets - self._firsts[self.words], log_weights)
+        return self._sweep(self._sources, self._targets, self._targets - self._firsts[self._stretch], log_weights)
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Sum the paths into every node, taking the nodes of one depth in all words together."""
