@@ -17,6 +17,8 @@ SMALL_BLOCK_BYTES = 512 * 1024
 LARGE_BLOCK_BYTES = 4 * 1024 * 1024
 BLOCK_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Texts:
     """An Arrow column of strings or bytes, seen as one byte array ``data`` with ``offsets``. Null is empty."""
@@ -92,6 +94,15 @@ class WordMemo:
         return self._known["result"].take(places)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python about a block at a time, unless the session sets a size of its own.
+
+    By default a batch holds up to 64 MB, of which the JVM and the worker each keep several copies off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, LARGE_BLOCK_BYTES - SMALL_BLOCK_BYTES)
+
+
 def valid_text(column: Column | str = "text") -> Column:
     """The text with any bytes that are not UTF-8 turned into the replacement character."""
     return F.make_valid_utf8(column)
@@ -103,7 +114,9 @@ def per_text(compute: Callable[[Texts], pa.Array], result_type: str, block_bytes
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, Texts(batch).blocks(block_bytes))
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     # The result is repeatable. The flag only keeps the optimizer from running the function once per use.
     return F.arrow_udf(over_blocks, result_type).asNondeterministic()(valid_text())
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import owners, row_sums, struct_array
-from firmlake.llm.blocks import LARGE_BLOCK_BYTES, Texts, WordMemo, per_text, share, valid_text
+from firmlake.llm.blocks import LARGE_BLOCK_BYTES, Texts, WordMemo, limit_batches, per_text, share, valid_text
 from firmlake.llm.lattice import Lattice
 from firmlake.llm.vocabulary import Trie
 from firmlake.scratch import materialize
@@ -136,6 +136,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch({"lang": languages.dictionary.take(pairs >> 32), "word": word, "count": counts})
                 first += len(texts)
 
+    limit_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", valid_text().alias("text"))
     partial = labelled.mapInArrow(count_words, "lang string, word binary, count long")
     return partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))

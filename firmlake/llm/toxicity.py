@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import list_array, owners, span_hashes, struct_array
-from firmlake.llm.blocks import Texts, per_text, share, valid_text
+from firmlake.llm.blocks import Texts, limit_batches, per_text, share, valid_text
 from firmlake.llm.factorization import FactorizationMachine, SparseRows
 from firmlake.llm.sampling import bounded_sample
 from firmlake.scratch import materialize
@@ -128,6 +128,7 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
     # The continuity correction keeps a term that was seen once or twice from looking significant.
     difference = F.greatest(F.abs(toxic * n_clean - clean * n_toxic) - n_all / 2, F.lit(0.0))
     evidence = F.try_divide(n_all * difference**2, n_toxic * n_clean * (toxic + clean) * (n_all - toxic - clean))
+    limit_batches(examples.sparkSession)
     partial = examples.mapInArrow(count_texts, "term long, clean int, toxic int")
     return partial.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= _LEAST_EVIDENCE)
 

@@ -21,7 +21,7 @@ def words_of(text):
 
 
 def brute_force(texts, items):
-    """Per document: its id, words, hit words, items and verdict."""
+    """Per document: its id, words, hit words, items and whether it is contaminated."""
     windows = defaultdict(set)
     for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
         for start in range(max(len(words) - 12, bool(words))):
@@ -38,7 +38,7 @@ def brute_force(texts, items):
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_texts):
     items = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()]
     rows = brute_force(sample_texts.items(), items)
-    expected = [(*counts, len(found), sha256(",".join(found)), verdict) for *counts, found, verdict in rows]
+    expected = [(*counts, len(found), sha256(",".join(found)), flagged) for *counts, found, flagged in rows]
     assert any(row[-1] for row in expected)
     assert tuples(queries.benchmark_contamination(spark, sample_dir)) == sorted(expected, key=repr)
 
