@@ -9,7 +9,6 @@ The second machine is too large to build in full. Its transitions are compiled w
 """
 
 from functools import reduce
-from itertools import accumulate
 from operator import and_
 
 import numpy as np
@@ -62,6 +61,7 @@ class CountingTransducer:
 
     def __init__(self, rules: MergeRules, capacity: int = COMPILED_TRANSITIONS):
         self._rules, self._capacity = rules, capacity
+        self._tokens = set(rules.spellings)
         self._beginnings = {token[:length] for token in rules.spellings for length in range(len(token) + 1)}
         self._states: dict[bytes, _State] = {}
         self._forget()
@@ -85,7 +85,9 @@ class CountingTransducer:
             self._forget()
         pending = state.pending + bytes([byte])
         prefixes = [ends for ends in state.open_prefixes if pending[ends.bit_length() :] in self._beginnings]
-        prefixes.append(self._token_ends(pending))
+        # The new encoding is one of these plus a token. If it is none of the others, that token is the byte itself.
+        before_last = next((ends for ends in prefixes[:-1] if self._is_one_token_short(ends, pending)), prefixes[-1])
+        prefixes.append(before_last | 1 << len(state.pending))
         agreed = reduce(and_, prefixes)
         rest = pending[agreed.bit_length() :]
         if rest not in self._states:
@@ -94,12 +96,19 @@ class CountingTransducer:
         self._compiled += 1
         return state[byte]
 
-    def _token_ends(self, word: bytes) -> int:
-        lengths = (len(self._rules.spellings[token]) for token in self._rules.merge(word))
-        return sum(1 << end - 1 for end in accumulate(lengths))
+    def _is_one_token_short(self, ends: int, pending: bytes) -> bool:
+        """Whether the bytes after an encoded prefix stay one token when merged together with its last token."""
+        cut = ends.bit_length()
+        if pending[cut:] not in self._tokens:
+            return False
+        last = pending[(ends ^ 1 << cut - 1).bit_length() : cut] if ends else b""
+        pair = last, pending[cut:]
+        if pair not in self._compatible:
+            self._compatible[pair] = self._rules.spellings[self._rules.merge(b"".join(pair))[-1]] == pair[1]
+        return self._compatible[pair]
 
     def _forget(self) -> None:
         for state in self._states.values():
             state.clear()
         self._start, self._compiled = _State(), 0
-        self._states = {b"": self._start}
+        self._states, self._compatible = {b"": self._start}, {}
