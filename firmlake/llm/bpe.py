@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import list_array, offsets_of, owners, spread, struct_array
+from firmlake.llm.arrays import list_array, offsets_of, owners, struct_array
 from firmlake.llm.blocks import LARGE_BLOCK_BYTES, Texts, WordMemo, per_text, share
 from firmlake.llm.vocabulary import MergeRules, Trie
 from firmlake.llm.word_splitter import WordSplitter
