@@ -3,6 +3,9 @@
 Toxic documents go first, then near duplicates, then documents contaminated by benchmark items. Secrets are
 masked in what remains, and it is encoded. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the
 folder of corpus tables, and works on all that the stage before it kept.
+
+An id names one text. In every stage, repeats of a row stay or go together, a null text counts as empty, further
+columns pass through until the last stage, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
