@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Regex, normalizers
 
 from firmlake.llm.arrays import spread
-from firmlake.llm.blocks import Texts
+from firmlake.llm.blocks import SMALL_BLOCK_BYTES, Texts
 from firmlake.llm.transducers import Transducer
 
 Kind = IntEnum("Kind", "SIGN QUOTE DIGIT SPACE BLANK LETTER STMD RV E L", start=0)
@@ -25,6 +25,9 @@ State = IntEnum("State", "START LETTERS DIGITS SIGNS SPACE BLANK QUOTE QUOTE_RV
 
 _NO_CUT, _CUT_HERE, _CUT_BEFORE_LAST = 0, 1, 2
 
+# White space after a visible character begins a word, in the state that it would have at the start of a text.
+_RESTART = re.compile(rb"(?<=[!-~])[ \n]")
+
 # Later entries override earlier ones; any other character is a sign.
 _KINDS = {
     r"\p{L}": Kind.LETTER,
@@ -64,12 +67,22 @@ class WordSplitter:
         self._machine, self._kinds, self._first = Transducer(targets, outputs), _character_kinds(), len(Kind)
         longest_first = sorted(special, key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or rb"\A(?!)")
+        self._can_restart = not any(map(_RESTART.search, longest_first))
 
-    def cuts(self, texts: Texts) -> np.ndarray:
-        """The sorted byte positions at which words start or end."""
-        is_cut = [self._word_starts(block) for block in texts.blocks()]
+    def cuts(self, texts: Texts, piece_bytes: int = SMALL_BLOCK_BYTES) -> np.ndarray:
+        """The sorted byte positions at which words start or end. ``piece_bytes`` bounds memory and moves no cut."""
+        is_cut = [self._word_starts(block) for block in self._pieces(texts, piece_bytes).blocks()]
         return np.flatnonzero(np.concatenate([*is_cut, [True]]))
 
+    def _pieces(self, texts: Texts, size: int) -> Texts:
+        """The texts, with those longer than ``size`` cut at places where the transducer may start afresh."""
+        restarts = []
+        for row in np.flatnonzero((np.diff(texts.offsets) > size) & self._can_restart):
+            place, end = texts.offsets[row : row + 2].tolist()
+            while found := _RESTART.search(texts.data, place + size, end):
+                restarts.append(place := found.start())
+        return Texts.cut(texts.data, np.union1d(texts.offsets, restarts)) if restarts else texts
+
     def _word_starts(self, texts: Texts) -> np.ndarray:
         # One more character, as a text of its own, makes the transducer settle a cut that is still open.
         raw = texts.data.tobytes() + b" "

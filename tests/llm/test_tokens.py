@@ -14,6 +14,7 @@ from firmlake.llm.bpe import Codec, decode_tokens, encode_texts
 from firmlake.llm.token_counts import CountingTransducer, count_tokens
 from firmlake.llm.transducers import Transducer
 from firmlake.llm.vocabulary import MergeRules
+from firmlake.llm.word_splitter import WordSplitter
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clashes, prose, sha256, with_clashes
 from tests.support import frame, tuples
 
@@ -52,6 +53,13 @@ def test_awkward_texts_are_counted_like_the_library_however_little_is_remembered
     assert by_id(counted, "n_tokens") == {n: len(ids_of(tokenizer, text)) for n, text in enumerate(texts)}
 
 
+@pytest.mark.parametrize("special", [b"<|endoftext|>", b"a "])
+def test_cutting_long_texts_into_pieces_moves_no_word(special):
+    draw, splitter = random.Random(5), WordSplitter([special])
+    texts = Texts(pa.array([*awkward_texts(), "".join(draw.choices(PIECES, k=50_000))]))
+    assert np.array_equal(splitter.cuts(texts, piece_bytes=3), splitter.cuts(texts, piece_bytes=len(texts.data)))
+
+
 def test_any_ids_are_decoded_like_the_library(spark, rules, tokenizer):
     draw = random.Random(3)
     lists = [[draw.randrange(draw.choice([300, 50_300])) for _ in range(draw.randint(0, 6))] for _ in range(500)]
