@@ -4,8 +4,10 @@ Tokens come as ``features``, with a row per kind of feature and a column per tok
 the sequences. Every sequence starts from the outside and returns to it.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from operator import iadd
 
 import numpy as np
 
@@ -52,17 +54,27 @@ class ChainModel:
                 model.transitions[:] += learning_rate * by_transition / np.sqrt(transition_squares)
         return model
 
-    def emissions(self, features: np.ndarray) -> np.ndarray:
+    def emissions(self, features: Iterable[np.ndarray]) -> np.ndarray:
         """The score of each tag for each token."""
-        return reduce(np.add, (self.weights.take(kind, axis=0) for kind in features))
+        return reduce(iadd, (self.weights.take(kind, axis=0) for kind in features))
 
-    def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def decode(self, features: Iterable[np.ndarray], offsets: np.ndarray) -> np.ndarray:
         """The tags of the best-scoring path through every sequence."""
         # A token that can only be outside follows each sequence, so that all of them form one chain.
-        places = np.arange(features.shape[1]) + owners(offsets)
+        places = np.arange(offsets[-1]) + owners(offsets)
         chain = np.repeat(_ONLY_OUTSIDE[:, None], len(places) + len(offsets), axis=1)
         chain[:, places] = self.emissions(features).T
-        return _viterbi(self.transitions[:, :, None] + chain)[places]
+        # All good paths cross a run of plainly outside tokens alike, so its first token can stand for it.
+        plain, tags = self._plainly_outside(chain), np.full(chain.shape[1], OUTSIDE)
+        needed = np.flatnonzero(np.append(True, ~(plain[1:] & plain[:-1])))
+        tags[needed] = _viterbi(self.transitions[:, :, None] + chain[:, needed])
+        return tags[places]
+
+    def _plainly_outside(self, chain: np.ndarray) -> np.ndarray:
+        """The tokens at which any path gains by changing to the outside, whatever the tags beside them."""
+        into = (self.transitions - self.transitions[:, OUTSIDE, None]).max(axis=0)
+        out_of = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
+        return np.all([chain[OUTSIDE] > chain[tag] + into[tag] + out_of[tag] for tag in (BEGIN, INSIDE)], axis=0)
 
     def _surprises(self, features: np.ndarray, tags: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Observed less expected tags per token, and the same for transitions, by forward-backward."""

@@ -112,6 +112,21 @@ def test_decoding_finds_the_best_of_all_paths():
     assert model.decode(features, offsets).tolist() == [tag for path in paths for tag in path]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_skipping_plain_tokens_gives_the_path_of_a_step_by_step_search(seed):
+    draw, n_tokens = np.random.default_rng(seed), 3000
+    model = ChainModel(draw.normal([4, 0, 0], 3, (n_tokens, 3)), draw.normal(size=(3, 3)))
+    scores, choices = np.array([0, -np.inf, -np.inf]), []
+    for emission in model.weights:
+        arrivals = scores[:, None] + model.transitions + emission
+        scores = arrivals.max(axis=0)
+        choices.append(arrivals.argmax(axis=0))
+    path = [(scores + model.transitions[:, 0]).argmax()]
+    for choice in choices[:0:-1]:
+        path.append(choice[path[-1]])
+    assert model.decode([np.arange(n_tokens)], np.array([0, n_tokens])).tolist() == path[::-1]
+
+
 def test_training_learns_what_only_transitions_can_express():
     # Feature 0 is inside a span right after feature 1, and outside everywhere else.
     features, tags, offsets = np.array([[0, 1, 0, 0, 0] * 400]), np.array([0, 1, 2, 0, 0] * 400), np.arange(401) * 5
