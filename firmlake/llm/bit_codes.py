@@ -6,6 +6,7 @@ product unbiased, and the same alignment bounds its error.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -19,6 +20,12 @@ class Codes:
     shift: np.ndarray
     error: np.ndarray
 
+    @cached_property
+    def factors(self) -> np.ndarray:
+        """Per vector, its scaled signs, its shift, its error and a one, which make an estimate one inner product."""
+        signs = np.where(np.unpackbits(self.bits, axis=1), self.scale[:, None], -self.scale[:, None])
+        return np.column_stack([signs, self.shift, self.error, np.ones_like(self.shift)])
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -44,14 +51,13 @@ class Quantizer:
         scalars = (values.astype(np.float32) for values in (scale, offsets @ self.centre, error))
         return Codes(np.packbits(rotated > 0, axis=1), *scalars)
 
-    def estimate(self, queries: np.ndarray, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
-        """The estimated cosine of every query with every coded vector, and a bound on its standard error."""
+    def estimate(self, queries: np.ndarray, codes: Codes, deviations: float = 0) -> np.ndarray:
+        """The estimated cosine of every query with every coded vector, plus ``deviations`` standard errors."""
         units = directions(queries)
         offsets = units - self.centre
-        signs = np.unpackbits(codes.bits, axis=1).astype(np.float32) * 2 - 1
-        cosines = (offsets @ self.rotation).astype(np.float32) @ signs.T * codes.scale + codes.shift
-        cosines += (units @ self.centre).astype(np.float32)[:, None]
-        return cosines, np.outer(np.linalg.norm(offsets, axis=1).astype(np.float32), codes.error)
+        margins = deviations * np.linalg.norm(offsets, axis=1)
+        factors = np.column_stack([offsets @ self.rotation, np.ones(len(units)), margins, units @ self.centre])
+        return factors.astype(np.float32) @ codes.factors.T
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:

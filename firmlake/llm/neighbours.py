@@ -10,13 +10,14 @@ null, zero, of another length than the index, or has a component that is null or
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import struct_array
+from firmlake.llm.arrays import spread, struct_array
 from firmlake.llm.bit_codes import Codes, Quantizer, directions, rescaled
 from firmlake.llm.blocks import Texts, share
 from firmlake.scratch import materialize
@@ -25,6 +26,8 @@ from firmlake.scratch import materialize
 BLOCK_CELLS = 4 * 1024 * 1024
 
 _WORKING_CELLS = 2 * 1024 * 1024
+_CACHED_CELLS = 32 * 1024
+_STRIPES_PER_NEIGHBOUR = 8
 _ROUNDING_ERROR = 1e-5
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -110,31 +113,60 @@ def _search_block(
 ) -> Iterator[pa.RecordBatch]:
     if not len(indexed):
         return
-    ids, vectors = indexed["vec_id"].to_numpy(), rescaled(_matrix(indexed["embedding"].combine_chunks()))
+    # Equal vectors tie, so only the lowest ids among them can be found; one of those may be the query's own.
+    indexed = _first_copies(indexed, k + 1)
+    ids, vectors = indexed["vec_id"].to_numpy(), _Originals(indexed["embedding"].combine_chunks())
     bits, *scalars = indexed["code"].combine_chunks().flatten()
     codes = Codes(Texts(bits).data.reshape(len(ids), -1), *(values.to_numpy() for values in scalars))
     for batch in filter(len, asked.to_batches(max(1, _WORKING_CELLS // len(ids)))):
-        query_ids, queries = batch["vec_id"].to_numpy(), rescaled(_matrix(batch["embedding"]))
-        estimates, errors = quantizer.estimate(queries, codes)
-        contends = query_ids[:, None] != ids
-        if len(ids) > 4 * k:
-            # The true scores of the most promising vectors set the bar that any other's upper bound must reach.
-            promising = np.argpartition(np.where(contends, -estimates, np.inf), 4 * k - 1, axis=1)[:, : 4 * k]
-            scores = _cosines(queries, np.repeat(np.arange(len(queries)), 4 * k), vectors, promising.ravel())
-            bar = np.sort(scores.reshape(promising.shape), axis=1)[:, -k, None]
-            contends &= estimates + deviations * errors >= bar - _ROUNDING_ERROR
-        rows, columns = np.nonzero(contends)
-        scores = _cosines(queries, rows, vectors, columns)
+        query_ids, queries = batch["vec_id"].to_numpy(), _Originals(batch["embedding"])
+        ceilings = quantizer.estimate(queries.values, codes, deviations)
+        own = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
+        is_here = ids[own] == query_ids
+        ceilings[is_here, own[is_here]] = -np.inf
+        contends = ceilings >= _bars(ceilings, queries, vectors, k)[:, None] - _ROUNDING_ERROR
+        rows, columns = np.divmod(np.flatnonzero(contends), len(ids))
+        scores = queries.cosines(rows, vectors, columns)
         order = np.lexsort((ids[columns], -scores, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         yield pa.record_batch([query_ids[rows[best]], ids[columns[best]], scores[best]], schema=_FOUND)
 
 
-def _cosines(queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Exact cosines of the listed pairs. Each is summed in the same order, so equal vectors tie exactly."""
-    scores, step = np.empty(len(rows)), max(1, _WORKING_CELLS // queries.shape[1])
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        left, right = queries[rows[part]], vectors[columns[part]]
-        scores[part] = (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
-    return scores
+def _first_copies(indexed: pa.Table, most: int) -> pa.Table:
+    """In order of id, the rows that have fewer than ``most`` equal vectors before them."""
+    indexed = indexed.sort_by("vec_id")
+    raw = _matrix(indexed["embedding"].combine_chunks()).view(np.uint8)
+    groups = Texts.cut(raw.ravel(), np.arange(len(raw) + 1) * raw.shape[1]).column.dictionary_encode().indices
+    order = np.argsort(groups.to_numpy(), kind="stable")
+    return indexed.take(np.sort(order[spread(0, np.bincount(groups)) < most]))
+
+
+class _Originals:
+    """Vectors in double precision, with their lengths."""
+
+    def __init__(self, embeddings: pa.Array):
+        self.values = rescaled(_matrix(embeddings))
+        self.lengths = np.linalg.norm(self.values, axis=1)
+
+    def cosines(self, rows: np.ndarray, others: "_Originals", columns: np.ndarray) -> np.ndarray:
+        """Exact cosines of the listed pairs. Each is summed in the same order, so equal vectors tie exactly."""
+        products, step = np.empty(len(rows)), max(1, _CACHED_CELLS // self.values.shape[1])
+        for start in range(0, len(rows), step):
+            part = slice(start, start + step)
+            products[part] = (self.values[rows[part]] * others.values[columns[part]]).sum(axis=1)
+        return products / (self.lengths[rows] * others.lengths[columns])
+
+
+def _bars(ceilings: np.ndarray, queries: _Originals, vectors: _Originals, k: int) -> np.ndarray:
+    """Per query, a cosine that ``k`` vectors are known to reach, and that any other's ceiling must reach too.
+
+    It comes from the true scores of the most promising vector in each of some stripes of the block, which
+    takes no sorting. Every stripe holds two vectors or more, so a query's own is never chosen.
+    """
+    n_stripes = min(_STRIPES_PER_NEIGHBOUR * k, ceilings.shape[1] // 2)
+    if n_stripes < k:
+        return np.full(len(ceilings), -1, np.float32)
+    edges = np.arange(n_stripes + 1) * ceilings.shape[1] // n_stripes
+    promising = np.stack([start + ceilings[:, start:end].argmax(axis=1) for start, end in pairwise(edges)], axis=1)
+    scores = queries.cosines(np.repeat(np.arange(len(ceilings)), n_stripes), vectors, promising.ravel())
+    return np.sort(scores.reshape(promising.shape), axis=1)[:, -k].astype(np.float32)

@@ -46,7 +46,8 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     data = np.random.default_rng(2).normal(size=(600, 64)) + 0.5
     quantizer = Quantizer.around(directions(data).mean(axis=0), least_bits=256, seed=3)
     codes = quantizer.encode(data[100:])
-    estimates, errors = quantizer.estimate(data[:100], codes)
+    estimates = quantizer.estimate(data[:100], codes)
+    errors = quantizer.estimate(data[:100], codes, deviations=1) - estimates
     misses = estimates - directions(data[:100]) @ directions(data[100:]).T
     assert codes.bits.shape == (500, 32)
     assert abs(misses.mean()) < 0.002 and errors.max() < 0.07
@@ -67,6 +68,18 @@ def test_among_many_equal_vectors_the_lowest_ids_win(spark):
     assert tuples(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
+def test_groups_of_equal_vectors_over_several_blocks_match_brute_force(spark):
+    draw = np.random.default_rng(4)
+    matrix = draw.normal(size=(60, 8))[draw.integers(60, size=400) * (np.arange(400) % 3 > 0)]
+    rows = vectors(spark, list(enumerate(matrix.tolist())))
+    found = VectorIndex.build(rows).search(rows, k=5, deviations=6, block_cells=256 * 150)
+    units, expected = directions(matrix), []
+    for query, unit in enumerate(units):
+        nearest = np.argsort(-(units * unit).sum(axis=1), kind="stable")
+        expected += [(query, rank, other) for rank, other in enumerate(nearest[nearest != query][:5].tolist(), 1)]
+    assert sorted(tuples(found, "query_id", "rank", "vec_id")) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_nothing_is_found(spark, rows):
     assert tuples(VectorIndex.build(vectors(spark, rows)).search(vectors(spark, rows), k=5)) == []
