@@ -28,12 +28,16 @@ def neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    return neighbours(edges).groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+    """Per ``node``, the ``lowest`` of it and its neighbours, and whether it is a star's centre or leaf: ``settled``."""
+    lowest = F.least("node", F.min("neighbour"))
+    settled = (lowest == F.col("node")) | (F.count("*") == 1)
+    around = neighbours(edges).groupBy("node").agg(lowest.alias("lowest"), settled.alias("settled"))
+    return materialize(around, "neighbourhoods")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node around it."""
-    lowest = _neighbourhoods(edges).select(F.col("node").alias("low"), F.least("node", "lowest").alias("lowest"))
+    lowest = neighbourhoods.select(F.col("node").alias("low"), "lowest")
     return attach(edges, lowest, ["low"]).select("high", F.col("lowest").alias("low"))
 
 
@@ -50,9 +54,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The edges are rewired until every component is a star around that node (Kiveris et al., 2014,
     "Connected Components in MapReduce and Beyond"). Only minima are aggregated, never neighbour lists.
     """
-    while not _neighbourhoods(edges).where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
-        edges = materialize(_small_star(_large_star(edges)), "stars")
-    return neighbours(edges).select("node", F.least("node", "neighbour").alias("component")).distinct()
+    while not (around := _neighbourhoods(edges)).where("not settled").isEmpty():
+        edges = materialize(_small_star(_large_star(edges, around)), "stars")
+    return around.select("node", F.col("lowest").alias("component"))
 
 
 def chain_tops(parents: DataFrame) -> DataFrame:
