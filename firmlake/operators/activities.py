@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.lists import or_empty, ordered_list
+from firmlake.functions.lists import or_empty
 from firmlake.functions.text import empty_to_null, matches_whole
 from firmlake.operators.attributes import MAIN
 from firmlake.operators.cleaning import drop_blank_keys
 from firmlake.operators.codes import decode_or_bracket, label_nace_versioned
 from firmlake.operators.merges import attach
 from firmlake.operators.picks import top_n_per_key
-from firmlake.operators.ranking import with_position
+from firmlake.operators.ranking import HotGroups, gather, with_position
 from firmlake.operators.registry import COMPANY, ENTITY, Registry, by_company
+from firmlake.scratch import materialize
 
 ACTIVITY_FIELDS = ("activity_group", "nace_version", "nace_code", "classification")
 
@@ -49,15 +50,18 @@ def dedup_activities(activities: DataFrame, labels: DataFrame) -> DataFrame:
 
 def split_activities(registry: Registry, n_other: int = 3) -> DataFrame:
     """Each company's main activities, its first ``n_other`` others, and how many more it has."""
-    is_main = F.col("classification") == MAIN
-    activities = by_company(distinct_activities(registry.activities, registry.labels))
-    # Each main activity is a group of its own, so the limit applies to the others only.
-    grouped = activities.withColumn("main_line", F.when(is_main, F.col("line_no")))
-    shown = top_n_per_key(grouped, [COMPANY, "main_line"], max(n_other, 1), "line_no")
     item = F.struct("nace_code", "nace_version", F.coalesce(empty_to_null("nace_label"), "nace_code").alias("label"))
-    lists = shown.groupBy(COMPANY).agg(
-        ordered_list(item, "line_no", where=is_main).alias("main"),
-        ordered_list(item, "line_no", where=~is_main & (F.col("position") <= n_other)).alias("others"),
+    distinct = by_company(distinct_activities(registry.of_companies.activities, registry.labels))
+    columns = [COMPANY, "line_no", (F.col("classification") == MAIN).alias("is_main"), item.alias("item")]
+    activities, is_main = materialize(distinct.select(columns), "activities"), F.col("is_main")
+    first_others = top_n_per_key(activities.where(~is_main), [COMPANY], n_other, "line_no").select(activities.columns)
+    lists = gather(
+        activities.where(is_main).unionByName(first_others),
+        [COMPANY],
+        ["line_no"],
+        HotGroups(activities.where(is_main), [COMPANY]),
+        main=F.when(is_main, F.col("item")),
+        others=F.when(~is_main, F.col("item")),
     )
     other_counts = activities.where(~is_main).groupBy(COMPANY).count()
     return (

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators import documents, kpis, sheets
+from firmlake.operators.activities import split_activities
 from firmlake.operators.filings import locate_filings
 from firmlake.operators.merges import attach, attach_small
 from firmlake.operators.picks import top_n_per_key
@@ -98,6 +99,19 @@ def test_the_list_of_a_hot_company_is_sorted_in_slices_and_comes_out_whole(spark
     assert sum("/slices-" in file for file in result.inputFiles()) >= 4
 
 
+@pytest.mark.parametrize("n_other", [3, 0])
+def test_a_hot_list_of_main_activities_is_sorted_in_slices(spark, small_hot_groups, n_other):
+    trades = [("hot", "001", "2025", str(n), ("MAIN", "SECO")[n % 2]) for n in range(400)]
+    rows = {"enterprises": [("hot",), ("idle",)], "activities": trades}
+    result = split_activities(Registry(lambda name: table(spark, name, rows.get(name, []))), n_other)
+    codes = [F.col(f"{kind}_activities.nace_code").alias(kind) for kind in ("main", "other")]
+    assert tuples(result, "enterprise_number", *codes, "hidden_count") == [
+        ("hot", [str(n) for n in range(0, 400, 2)], ["1", "3", "5"][:n_other], 200 - n_other),
+        ("idle", [], [], 0),
+    ]
+    assert sum("/slices-" in file for file in result.inputFiles()) >= 4
+
+
 def test_hot_owners_and_the_missing_owner_are_sorted_in_slices(spark, small_hot_groups):
     owners, blank = [("hot", None, str(n))[n % 3] for n in range(300)], F.lit(None).cast("string")
     sites = frame(spark, enterprise_number=owners, establishment_number=[None, *range(1, 300)], line_no=range(300))
