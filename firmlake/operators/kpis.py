@@ -74,10 +74,16 @@ def resolve_accounts(
 
     A measure takes the first amount along its own code and its ``stand_ins``; 0 is an amount.
     """
-    codes = {measure: (ACCOUNTS[measure], *(stand_ins or {}).get(measure, ())) for measure in measures}
+    return _with_measures(readable_filings(files), measures, description, stand_ins or {})
+
+
+def _with_measures(
+    filings: DataFrame, measures: Sequence[str], description: Sequence[str], stand_ins: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    codes = {measure: (ACCOUNTS[measure], *stand_ins.get(measure, ())) for measure in measures}
     texts = {column: METADATA_KEYS[column] for column in description}
-    filings = with_entries(readable_filings(files), texts, [code for chain in codes.values() for code in chain])
-    return filings.withColumns({name: F.coalesce(*map(account_column, chain)) for name, chain in codes.items()})
+    parsed = with_entries(filings, texts, [code for chain in codes.values() for code in chain])
+    return parsed.withColumns({name: F.coalesce(*map(account_column, chain)) for name, chain in codes.items()})
 
 
 def with_percentages(df: DataFrame, specs: Mapping[str, tuple[str, str]], decimals: int) -> DataFrame:
@@ -97,9 +103,15 @@ def filing_kpis(files: DataFrame, rules: RatioRules = BUILD_RULES, keep: Sequenc
     Filers leave out what they need not publish, so a zero amount is shown as null, and so is a margin
     whose base is unreported. ``keep`` names columns of ``files`` to carry along.
     """
+    figures = with_kpis(readable_filings(files), rules)
+    return figures.select(*FILING_KEY, *DESCRIPTION, *INCOME, *BALANCE, *RATIOS, *keep).fillna("", list(DESCRIPTION))
+
+
+def with_kpis(filings: DataFrame, rules: RatioRules = BUILD_RULES) -> DataFrame:
+    """Add to every row the figures that :func:`filing_kpis` takes from its ``body``; all are null without one."""
     read = [measure for measure in (*INCOME, *BALANCE) if measure in ACCOUNTS]
     parts = ("depreciation", "long_term_debt", "short_term_debt")
-    amounts = resolve_accounts(files, [*read, *parts], DESCRIPTION, STAND_INS).withColumns(
+    amounts = _with_measures(filings, [*read, *parts], DESCRIPTION, STAND_INS).withColumns(
         {
             **{measure: F.nullifzero(measure) for measure in read},
             "gross_margin": F.when(F.col("revenue") != 0, _total("revenue", "stock_change", less="purchases")),
@@ -115,8 +127,7 @@ def filing_kpis(files: DataFrame, rules: RatioRules = BUILD_RULES, keep: Sequenc
         name: percentage(numerator(name, top), bottom, 2) for name, (top, bottom) in (MARGINS | EQUITY_RATIOS).items()
     }
     ratios["liquidity"] = ratio(numerator("liquidity", "cash"), "financial_debt", rules.liquidity_decimals)
-    figures = amounts.withColumns(ratios).select(*FILING_KEY, *DESCRIPTION, *INCOME, *BALANCE, *RATIOS, *keep)
-    return figures.fillna("", list(DESCRIPTION))
+    return amounts.withColumns(ratios)
 
 
 def solvency_kpis(files: DataFrame) -> DataFrame:

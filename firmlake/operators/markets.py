@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import matches_whole, or_else
-from firmlake.operators.kpis import RATIOS, yearly_filings
+from firmlake.operators.filings import readable_filings
+from firmlake.operators.kpis import RATIOS, with_kpis, yearly_filings
 from firmlake.operators.merges import attach
 from firmlake.operators.ranking import exact_medians, value_distribution
 from firmlake.operators.registry import COMPANY
@@ -17,18 +18,20 @@ QUANTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
 QUANTILE_ACCURACY = 1000
 
 
-def latest_kpis(cohort: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Each cohort company's number of filings and the headline figures of its latest one.
+def latest_kpis(cohort: DataFrame, files: DataFrame) -> DataFrame:
+    """Each cohort company's number of readable filings and the headline figures of its latest one.
 
-    The latest filing counts even if it is bare: figures of different years are never mixed.
+    The latest filing counts even if it is bare: figures of different years are never mixed. It is chosen
+    by its path before the shuffle, so a task sends one body per company, and only the cohort's are parsed.
     """
-    latest = kpis.groupBy(COMPANY).agg(
-        F.count("*").alias("filing_count"),
-        F.min_by(F.struct(*HEADLINE), F.struct(-F.col("fiscal_year"), "reference")).alias("latest"),
+    filing, newest_first = F.struct("fiscal_year", "reference", "body"), F.struct(-F.col("fiscal_year"), "reference")
+    latest = readable_filings(files).groupBy(COMPANY).agg(
+        F.count("*").alias("filing_count"), F.min_by(filing, newest_first).alias("latest")
     )
-    return cohort.join(latest, COMPANY, "left").select(
+    members = cohort.join(latest, COMPANY, "left").select(
         COMPANY, "primary_name", F.zeroifnull("filing_count").alias("filing_count"), "latest.*"
     )
+    return with_kpis(members).select(COMPANY, "primary_name", "filing_count", *HEADLINE)
 
 
 def market_rollup(companies: DataFrame, kpis: DataFrame) -> DataFrame:

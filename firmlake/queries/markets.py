@@ -26,7 +26,7 @@ def notary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lodging_latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active lodging company's latest revenue, margin, return on equity and debt ratio."""
-    return markets.latest_kpis(lodging_cohort(spark, data_dir), filing_kpis(spark, data_dir))
+    return markets.latest_kpis(lodging_cohort(spark, data_dir), load_filings(spark, data_dir))
 
 
 def lodging_market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from firmlake.operators.picks import top_n_per_key
 from firmlake.operators.ranking import exact_medians, value_distribution, with_position
 from firmlake.operators.registry import Registry
 from firmlake.operators.statistics import establishment_stats
-from firmlake.queries.markets import lodging_cohort
+from firmlake.queries.markets import lodging_cohort, lodging_latest_kpis
 from firmlake.queries.statistics import legal_form_distribution
 from firmlake.sources.datasets import load_table
 from firmlake.sources.lake import FilingStore
@@ -148,6 +148,13 @@ def test_filings_are_parsed_once_and_without_a_shuffle(spark, sample_dir):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_a_cohorts_filings_are_parsed_only_after_the_latest_are_chosen_and_joined(spark, sample_dir):
+    after_joins, _, before_joins = plan_of(lodging_latest_kpis(spark, sample_dir)).partition("Join ")
+    assert after_joins.count("regexp_extract_all") == 1
+    assert "regexp_extract_all" not in before_joins
+    assert "partial_min_by(struct(fiscal_year" in before_joins
+
+
 def test_picking_the_files_of_a_few_companies_shuffles_no_body(spark, sample_dir, lake):
     files = load_table(spark, sample_dir, "filing_files")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
