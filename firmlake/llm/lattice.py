@@ -50,13 +50,14 @@ class Lattice:
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Sum the paths into every node, taking the nodes of one depth in all words together."""
-        order = np.argsort(depths << 32 | targets)
-        sources, targets, weights = sources[order], targets[order], weights[order]
+        # Both passes are nearly linear: targets come as one sorted run per piece length, and depths are narrow.
+        order = np.lexsort((targets, depths.astype(np.min_scalar_type(depths.max()))))
+        sources, targets, weights = sources[order], targets[order], weights.take(order, axis=0)
         node_starts = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
         nodes, node_depths = targets[node_starts[:-1]], depths[order[node_starts[:-1]]]
         sums = np.zeros((self._lasts[-1] + 1, *weights.shape[1:]))
         for first, last in pairwise(np.flatnonzero(np.diff(node_depths, prepend=-1, append=-1)).tolist()):
             edges = slice(node_starts[first], node_starts[last])
-            arriving = sums[sources[edges]] + weights[edges]
+            arriving = sums.take(sources[edges], axis=0) + weights[edges]
             sums[nodes[first:last]] = np.logaddexp.reduceat(arriving, node_starts[first:last] - edges.start)
         return sums

@@ -40,6 +40,13 @@ def test_the_lattice_sums_over_all_segmentations():
     assert np.bincount(lattice.pieces, lattice.posteriors(log_weights)) == pytest.approx(uses)
 
 
+@pytest.mark.parametrize("length", [255, 256, 65_536])
+def test_a_long_run_of_one_letter_has_a_fibonacci_number_of_spellings(length):
+    lattice = Lattice(Texts(pa.array(["aaa", "a" * length])), Trie({b"a": 0, b"aa": 1}))
+    log_fibonacci = (length + 1) * np.log((1 + 5**0.5) / 2) - np.log(5) / 2
+    assert lattice.log_likelihoods(np.zeros(len(lattice.pieces))) == pytest.approx([np.log(3), log_fibonacci])
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
     rows = records(queries.languages(spark, sample_dir))
