@@ -5,27 +5,37 @@ is the lowest in some window of ``window_bytes``, so equal passages are cut alik
 and an insertion disturbs only the cuts beside it. Compared with cutting where some bits of the hash are
 zero, this leaves no long gaps by chance. Cuts fall at the start of a word if the window has one.
 
-Chunks are deduplicated by digest: the first copy stays, by ``doc_id`` and then by place. Only digests and
-offsets are shuffled.
+Chunks are deduplicated by digest: the first copy stays, by ``doc_id`` and then by place. That leaves out the
+ends of a repeat, whose chunks hold other text too, and can leave out all of a repeat of short words. So phrases,
+the stretches of ``shortest_words`` words that begin at each word, are deduplicated in the same way. A phrase
+is passed over only if a chunk well inside it occurs once, which proves that the phrase does too. Copies meet
+as digests and offsets.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import GOLDEN_RATIO, list_array, mix, owners, span_hashes, spread, struct_array
+from firmlake.llm.arrays import GOLDEN_RATIO, list_array, mix, offsets_of, owners, span_hashes, spread, struct_array
 from firmlake.llm.blocks import Texts, per_text, valid_text
 from firmlake.llm.findings import apply_findings
 from firmlake.scratch import materialize
 
-# Chunks average half a window. With these two values a repeat of about 45 words is found, and a stock phrase is not.
+# Chunks average half a window. A run of them is measured in bytes, which also serves text without spaces.
 WINDOW_BYTES = 80
 SHORTEST_PASSAGE_BYTES = 100
+# Of a passage of over 50 words, this many are alike in every copy, even if quotes or brackets cling to its ends.
+SHORTEST_PASSAGE_WORDS = 49
 
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_INVERSE_RATIO = np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64))
 _GEAR_BYTES = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN_RATIO).astype(np.uint16)
 _SHORTEST_CHUNK_BYTES = 8
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_chunks(window_bytes: int = WINDOW_BYTES) -> Column:
@@ -39,8 +49,7 @@ def text_chunks(window_bytes: int = WINDOW_BYTES) -> Column:
         cuts = _cuts(texts, window_bytes)
         offsets = np.searchsorted(cuts, texts.offsets)
         text_of, digests = owners(offsets), span_hashes(texts.data, cuts[:-1], cuts[1:])
-        echo = np.ones(len(digests), bool)
-        echo[np.unique(digests + text_of.astype(np.uint64) * GOLDEN_RATIO, return_index=True)[1]] = False
+        echo = _echoes(digests, text_of)
         starts, sizes = (cuts[:-1] - texts.offsets[text_of]).astype(np.int32), np.diff(cuts).astype(np.int32)
         return list_array(struct_array(start=starts, size=sizes, digest=digests.view(np.int64), echo=echo), offsets)
 
@@ -48,38 +57,57 @@ def text_chunks(window_bytes: int = WINDOW_BYTES) -> Column:
 
 
 def repeated_passages(
-    docs: DataFrame, window_bytes: int = WINDOW_BYTES, shortest_bytes: int = SHORTEST_PASSAGE_BYTES
+    docs: DataFrame,
+    window_bytes: int = WINDOW_BYTES,
+    shortest_bytes: int = SHORTEST_PASSAGE_BYTES,
+    shortest_words: int = SHORTEST_PASSAGE_WORDS,
 ) -> DataFrame:
-    """One row per document that has a passage, a run of ``shortest_bytes`` or more, of chunks that occur twice.
+    """One row per document that has a passage which occurs twice, byte for byte.
+
+    Every repeat of ``shortest_words`` or more words is a passage, from its first word to its last. Whatever its
+    number of words, so is a run of ``shortest_bytes`` or more of chunks that occur twice.
 
     ``repeated`` lists those passages and ``removed`` the ones made of later copies, both as (``start``,
     ``end``) in UTF-8 bytes. Repeats of a row are one document, and rows without an id take no part.
     """
-    chunked = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_chunks(window_bytes).alias("chunks"))
-    chunks = materialize(chunked, "chunks").select("doc_id", F.inline("chunks"))
-    holders = chunks.groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.bool_or("echo").alias("echoes")
-    )
-    # Once stored, this side of the join is shuffled too, which lets Spark split the rows of a hot digest.
-    firsts = materialize(holders.where("first < last or echoes").select("digest", "first"), "repeated-chunks")
-    chunk, is_later = F.struct("start", "size"), F.col("echo") | (F.col("doc_id") > F.col("first"))
-    copies = (
-        chunks.join(firsts, "digest")
+    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    chunked = named.select("doc_id", text_chunks(window_bytes).alias("chunks"))
+    stored = _store(chunked.select("doc_id", "chunks.digest", "chunks.echo"), "chunks")
+    chunks = stored.select("doc_id", F.posexplode(F.arrays_zip("digest", "echo"))).select("doc_id", "pos", "col.*")
+    is_later = F.col("echo") | (F.col("doc_id") > F.col("first"))
+    marks = (
+        chunks.join(_first_holders(chunks, F.lit(True), "repeated-chunks"), "digest")
         .groupBy("doc_id")
-        .agg(F.collect_list(chunk).alias("repeated"), F.collect_list(F.when(is_later, chunk)).alias("removed"))
+        .agg(F.collect_list(2 * F.col("pos") + is_later.cast("int")).alias("marks"))
     )
-    passages = {name: _passages(F.col(name), shortest_bytes) for name in ("repeated", "removed")}
-    return copies.withColumns(passages).where(F.size("repeated") > 0)
+    # Most documents share some short chunk with another, so the marks grow with the corpus.
+    marked = named.join(marks, "doc_id", "left").withColumn("marks", F.coalesce("marks", F.array()))
+    found = _runs_and_phrases(window_bytes, shortest_bytes, shortest_words).alias("found")
+    examined = _store(marked.select("doc_id", found).select("doc_id", "found.*"), "phrases")
+
+    phrases, in_doubt = examined.select("doc_id", F.inline("phrases")), F.col("start").isNotNull()
+    copies = phrases.where(in_doubt).join(_first_holders(phrases, in_doubt, "repeated-phrases"), "digest")
+    spans = copies.select("doc_id", "start", "end", is_later.alias("later"))
+    for name, later in (("repeated", False), ("removed", True)):
+        spans = spans.union(examined.select("doc_id", F.inline(name), F.lit(later)))
+    span = F.struct("start", "end")
+    lists = spans.groupBy("doc_id").agg(
+        F.collect_list(span).alias("repeated"), F.collect_list(F.when(F.col("later"), span)).alias("removed")
+    )
+    return lists.withColumns({name: _passages(F.col(name)) for name in ("repeated", "removed")})
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_bytes: int = WINDOW_BYTES, shortest_bytes: int = SHORTEST_PASSAGE_BYTES
+    docs: DataFrame,
+    window_bytes: int = WINDOW_BYTES,
+    shortest_bytes: int = SHORTEST_PASSAGE_BYTES,
+    shortest_words: int = SHORTEST_PASSAGE_WORDS,
 ) -> DataFrame:
     """Every row, with the later copies of :func:`repeated_passages` cut out of its ``text``.
 
     Adds ``removed_spans`` (in bytes of the old text), ``n_removed_bytes``, and ``n_repeated_bytes``, which
-    includes first copies. Up to a window of a repeat can remain at either end. An exact copy of an earlier
-    text becomes empty, unless it is shorter than a passage. A null text stays null.
+    includes first copies. Only a repeat of fewer than ``shortest_words`` can remain, whole or at its ends. An exact
+    copy of an earlier text becomes empty, unless it is shorter than a passage. A null text stays null.
     """
 
     def revise(text: Column) -> dict[str, Column]:
@@ -90,7 +118,7 @@ def remove_repeated_passages(
             "n_repeated_bytes": _total_size("repeated"),
         }
 
-    return apply_findings(docs, repeated_passages(docs, window_bytes, shortest_bytes), revise)
+    return apply_findings(docs, repeated_passages(docs, window_bytes, shortest_bytes, shortest_words), revise)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -130,15 +158,122 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
-def _passages(chunks: Column, shortest: int) -> Column:
-    """Join chunks that touch. A passage starts where no chunk ends, and ends where none starts."""
-    starts, ends = chunks["start"], F.transform(chunks, lambda chunk: chunk["start"] + chunk["size"])
-    runs = F.zip_with(
-        F.sort_array(F.array_except(starts, ends)),
-        F.sort_array(F.array_except(ends, starts)),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+def _echoes(digests: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Whether the same text holds each digest earlier too."""
+    echo = np.ones(len(digests), bool)
+    echo[np.unique(digests + text_of.astype(np.uint64) * GOLDEN_RATIO, return_index=True)[1]] = False
+    return echo
+
+
+def _store(df: DataFrame, label: str) -> DataFrame:
+    """Materialize a step, and have Spark free its shuffle space at once instead of at a later garbage collection."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP_SETTING)
+    conf.set(_CLEANUP_SETTING, True)
+    try:
+        return materialize(df, label)
+    finally:
+        conf.set(_CLEANUP_SETTING, before)
+
+
+def _first_holders(parts: DataFrame, wanted: Column, label: str) -> DataFrame:
+    """The ``first`` document of every ``digest`` that occurs twice and has a ``wanted`` row."""
+    holders = parts.groupBy("digest").agg(
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.bool_or("echo").alias("echoes"),
+        F.bool_or(wanted).alias("wanted"),
     )
-    return F.filter(runs, lambda run: run["end"] - run["start"] >= shortest)
+    # Once stored, this side of the join is shuffled too, which lets Spark split the rows of a hot digest.
+    return _store(holders.where("wanted and (first < last or echoes)").select("digest", "first"), label)
+
+
+def _runs_and_phrases(window: int, shortest_bytes: int, n_words: int) -> Column:
+    """The ``repeated`` and ``removed`` runs of chunks of ``text``, and those of its ``phrases`` that may occur twice.
+
+    ``marks`` has twice the number of each repeated chunk, plus one for a later copy. A phrase that cannot add
+    to the runs has no ``start`` and ``end``: it is listed for its copies to be found by.
+    """
+
+    def examine(texts: Texts, marks: pa.ListArray) -> pa.Array:
+        cuts, values = _cuts(texts, window), marks.flatten().to_numpy()
+        chunk_offsets = np.searchsorted(cuts, texts.offsets)
+        marked_text = owners(marks.offsets.to_numpy())
+        marked = chunk_offsets[marked_text] + values // 2
+        in_text = marked < chunk_offsets[marked_text + 1]
+        text_of, starts, ends, digests = _phrases(texts, n_words)
+        # Cuts this far inside a phrase depend on nothing outside it, so every copy has the chunks between them.
+        last = np.maximum(np.searchsorted(cuts, ends - window, "right") - 1, 0)
+        first = np.minimum(np.searchsorted(cuts, starts + window + _GEAR_BYTES + _SHORTEST_CHUNK_BYTES), last)
+
+        runs, may_repeat, in_doubt = {}, np.zeros(len(starts), bool), np.zeros(len(starts), bool)
+        for name, chosen in (("repeated", in_text), ("removed", in_text & (values % 2 == 1))):
+            is_copy = np.zeros(len(cuts) - 1, bool)
+            is_copy[marked[chosen]] = True
+            run_starts, run_ends, offsets = texts.runs(np.repeat(is_copy, np.diff(cuts)))
+            long = np.flatnonzero(run_ends - run_starts >= shortest_bytes)
+            run_starts, run_ends, origins = run_starts[long], run_ends[long], texts.offsets[owners(offsets)[long]]
+            spans = struct_array(**_bounds(run_starts - origins, run_ends - origins))
+            runs[name] = list_array(spans, np.searchsorted(long, offsets))
+            others_before = offsets_of(~is_copy)
+            possible = np.flatnonzero(others_before[first] == others_before[last])
+            covered_to = np.append(0, run_ends)[np.searchsorted(run_starts, starts[possible], "right")]
+            may_repeat[possible] = True
+            in_doubt[possible[covered_to < ends[possible]]] = True
+
+        kept = np.flatnonzero(may_repeat)
+        text_of, digests, origins = text_of[kept], digests[kept], texts.offsets[text_of[kept]]
+        bounds = _bounds(starts[kept] - origins, ends[kept] - origins, ~in_doubt[kept])
+        phrases = struct_array(**bounds, digest=digests.view(np.int64), echo=_echoes(digests, text_of))
+        return struct_array(**runs, phrases=list_array(phrases, np.searchsorted(text_of, np.arange(len(texts) + 1))))
+
+    def over_blocks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for column, marks in batches:
+            first = 0
+            for texts in Texts(column).blocks():
+                yield examine(texts, marks.slice(first, len(texts)))
+                first += len(texts)
+        pa.default_memory_pool().release_unused()
+
+    run_list = "array<struct<start:int, end:int>>"
+    phrase_list = "array<struct<start:int, end:int, digest:long, echo:boolean>>"
+    result_type = f"struct<repeated:{run_list}, removed:{run_list}, phrases:{phrase_list}>"
+    return F.arrow_udf(over_blocks, result_type).asNondeterministic()(valid_text(), "marks")
+
+
+def _phrases(texts: Texts, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start, end and 64-bit digest of every stretch of ``n_words`` words."""
+    starts, ends, offsets = texts.runs(_IN_WORD.take(texts.data))
+    counts = np.maximum(np.diff(offsets) - n_words + 1, 0)
+    first = spread(offsets[:-1], counts)
+    last = first + n_words - 1
+    # A polynomial in the words, each with the space after it, taken from prefix sums; then the last word alone.
+    spaced = span_hashes(texts.data, starts[:-1], starts[1:])
+    sums = np.append(np.uint64(0), np.cumsum(spaced * np.cumprod(np.full(len(spaced), GOLDEN_RATIO))))
+    leading = (sums[last] - sums[first]) * np.cumprod(np.full(len(starts), _INVERSE_RATIO))[first]
+    digests = leading + span_hashes(texts.data, starts[last], ends[last]) * _INVERSE_RATIO
+    return owners(offsets_of(counts)), starts[first], ends[last], digests
+
+
+def _bounds(starts: np.ndarray, ends: np.ndarray, is_null: np.ndarray | None = None) -> dict[str, pa.Array]:
+    return {"start": pa.array(starts, pa.int32(), mask=is_null), "end": pa.array(ends, pa.int32(), mask=is_null)}
+
+
+def _passages(spans: Column) -> Column:
+    """Join spans that touch or overlap. With starts and ends sorted apart, a gap is an end before the next start."""
+    ends = F.array_prepend(F.sort_array(spans["end"]), -1).alias("end")
+    starts = F.array_append(F.sort_array(spans["start"]), 2**31 - 1).alias("start")
+    gaps = F.filter(F.arrays_zip(ends, starts), lambda gap: gap["end"] < gap["start"])
+
+    def between(gaps: Column) -> Column:
+        count = F.size(gaps) - 1
+        return F.zip_with(
+            F.slice(gaps, 1, count),
+            F.slice(gaps, 2, count),
+            lambda before, after: F.struct(before["start"].alias("start"), after["end"].alias("end")),
+        )
+
+    return F.transform(F.array(gaps), between)[0]
 
 
 def _total_size(spans: str) -> Column:

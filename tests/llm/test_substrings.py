@@ -1,4 +1,7 @@
 import random
+import re
+import string
+from collections import defaultdict
 
 import numpy as np
 
@@ -15,6 +18,50 @@ def chunks_of(spark, texts):
     return [[data[c["start"] : c["start"] + c["size"]].decode() for c in found[n]] for n, data in enumerate(encoded)]
 
 
+def copies_among(texts, spans):
+    """Per text, a row that marks the bytes of the spans which occur twice, and one for the later copies."""
+    places, masks = defaultdict(list), [np.zeros((2, len(data)), bool) for data in texts]
+    for number, data in enumerate(texts):
+        for start, end in spans[number]:
+            places[data[start:end]].append((number, start, end))
+    for copies in places.values():
+        for turn, (number, start, end) in enumerate(copies if len(copies) > 1 else []):
+            masks[number][: 2 if turn else 1, start:end] = True
+    return masks
+
+
+def runs_of(mask):
+    return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+
+def brute_force(spark, texts):
+    """The expected columns per text, from comparing every stretch of 49 words and every chunk."""
+    encoded = [text.encode() for text in texts]
+    words = [list(re.finditer(rb"\S+", data)) for data in encoded]
+    by_words = copies_among(encoded, [[(a.start(), b.end()) for a, b in zip(row, row[48:])] for row in words])
+    cuts = [np.cumsum([0, *(len(chunk.encode()) for chunk in chunks)]) for chunks in chunks_of(spark, texts)]
+    by_chunks = copies_among(encoded, [zip(row, row[1:]) for row in cuts])
+    for data, masks, chunk_masks in zip(encoded, by_words, by_chunks):
+        for mask, chunk_mask in zip(masks, chunk_masks):
+            for start, end in runs_of(chunk_mask):
+                mask[start:end] |= end - start >= 100
+        repeated, removed = masks
+        yield {
+            "text": np.frombuffer(data, np.uint8)[~removed].tobytes().decode(),
+            "removed_spans": [{"start": start, "end": end} for start, end in runs_of(removed)],
+            "n_removed_bytes": removed.sum(),
+            "n_repeated_bytes": repeated.sum(),
+        }
+
+
+def assert_matches_brute_force(spark, result, texts_by_id):
+    ids, texts = zip(*sorted(texts_by_id.items()))
+    rows = {row.pop("doc_id"): row for row in records(result)}
+    assert rows.keys() == texts_by_id.keys() and any(row["n_removed_bytes"] for row in rows.values())
+    for doc_id, expected in zip(ids, brute_force(spark, texts)):
+        assert rows[doc_id] == expected
+
+
 def test_the_hash_rolls():
     data = np.random.default_rng(1).integers(256, size=200, dtype=np.uint8)
     rolled = [0]
@@ -50,20 +97,40 @@ def test_later_copies_of_a_passage_go_and_clean_documents_are_left_alone(spark):
             assert (row["text"], row["n_removed_bytes"]) == (original, 0)
 
 
-def test_the_sample_corpus_matches_one_pass_over_its_chunks(spark, sample_dir, sample_texts):
-    seen, expected = set(), {}
-    ids, texts = zip(*sorted(sample_texts.items()))
-    for doc_id, chunks in zip(ids, chunks_of(spark, texts)):
-        kept = run = ""
-        for chunk in [*chunks, None]:
-            if chunk is not None and chunk in seen:
-                run += chunk
-            else:
-                kept, run = kept + (run if len(run.encode()) < 100 else "") + (chunk or ""), ""
-                seen.add(chunk)
-        expected[doc_id] = kept
-    assert expected != sample_texts
-    assert by_id(queries.deduplicated_passages(spark, sample_dir), "text") == expected
+def test_the_sample_corpus_matches_one_pass_over_its_chunks_and_words(spark, sample_dir, sample_texts):
+    assert_matches_brute_force(spark, queries.deduplicated_passages(spark, sample_dir), sample_texts)
+
+
+def test_passages_of_51_short_words_go_from_end_to_end(spark):
+    draw, letters = random.Random(9), string.ascii_letters
+    passages = [" ".join("".join(draw.choices(letters, k=1 + n % 4)) for _ in range(51)) for n in range(80)]
+    texts = [f"{prose(n, 30)} {passages[n % 80]} {prose(1000 + n, 30)}" for n in range(160)]
+    texts += [f"{prose(n, 30)} ({passages[n % 80]}) {prose(1000 + n, 30)}" for n in range(160, 240)]
+    result = remove_repeated_passages(documents(spark, texts))
+    for row in records(result):
+        number = row["doc_id"]
+        assert (row["n_removed_bytes"] > 0) == (number >= 80)
+        if number < 160:
+            # The spaces on both sides of a passage repeat with it.
+            assert 0 <= row["n_repeated_bytes"] - len(passages[number % 80]) <= 2
+        if 80 <= number < 160:
+            assert row["text"].split() == texts[number].replace(passages[number % 80], "").split()
+    assert_matches_brute_force(spark, result, dict(enumerate(texts)))
+
+
+def test_overlapping_repeats_within_and_between_texts_match_brute_force(spark):
+    draw = random.Random(10)
+
+    def word(longest):
+        return "".join(draw.choices("abcdeé漢", k=draw.randint(1, longest))) + draw.choice([" ", " ", "\n", " \t"])
+
+    def excerpt():
+        start = draw.randrange(3000)
+        return "".join(draw.choice(sources)[start : start + draw.choice([5, 30, 48, 49, 50, 51, 120])])
+
+    sources = [[word(longest) for _ in range(3000)] for longest in (1, 2, 4, 8, 16, 100)]
+    texts = ["".join(excerpt() * draw.choice([1, 1, 1, 2]) for _ in range(draw.randint(1, 4))) for _ in range(200)]
+    assert_matches_brute_force(spark, remove_repeated_passages(documents(spark, texts)), dict(enumerate(texts)))
 
 
 def test_a_run_of_one_short_word_is_found_whatever_its_length(spark):
