@@ -1,12 +1,15 @@
 """A tree of small filing files, read as one row per file."""
 
-from urllib.parse import unquote
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.errors import MissingInput
+from firmlake.scratch import materialize
 from firmlake.sources import filesystem
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,9 +27,10 @@ def read_filing_folder(spark: SparkSession, root: str, streaming: bool = False)
         raise MissingInput(f"There is no folder of filings at {root}.")
     reader = filesystem.file_stream(spark) if streaming else spark.read
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
-    if not streaming:
-        files = files.drop("length").union(_empty_files(files))
     prefix = filesystem.absolute(spark, root).rstrip("/") + "/"
+    if not streaming:
+        empty = _empty_files(spark, prefix) if _tasks_can_list(spark, prefix) else _files_without_rows(files)
+        files = files.drop("length").union(empty.select("path", F.timestamp_seconds(F.lit(0)), F.lit(b"")))
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("modificationTime").alias("stored_at"),
@@ -34,8 +38,54 @@ def read_filing_folder(spark: SparkSession, root: str, streaming: bool = False)
     )
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The files that Spark has listed but gives no row for, because they have no bytes."""
+def _open(prefix: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a folder, and the folder's path there. Python tasks cannot reach Hadoop's."""
+    store, folder = fs.FileSystem.from_uri(quote(prefix, safe="/:@"))
+    return store, folder.rstrip("/") + "/"
+
+
+def _tasks_can_list(spark: SparkSession, prefix: str) -> bool:
+    def can_list(_: int) -> bool:
+        try:
+            store, folder = _open(prefix)
+            return store.get_file_info(folder).type == fs.FileType.Directory
+        except (pa.ArrowException, OSError):
+            return False
+
+    return spark.sparkContext.range(1, numSlices=1).map(can_list).first()
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
+
+
+def _empty_files(spark: SparkSession, prefix: str) -> DataFrame:
+    """The ``path`` of each file without bytes, for which Spark gives no row. Tasks share out the company folders."""
+
+    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _open(prefix)
+        entries = pa.array([entry.path for entry in store.get_file_info(fs.FileSelector(folder))], pa.string())
+        yield from pa.table({"entry": entries}).to_batches(10_000)
+
+    def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _open(prefix)
+        for batch in batches:
+            names = []
+            for entry in store.get_file_info(batch["entry"].to_pylist()):
+                descend = entry.type == fs.FileType.Directory and not _is_hidden(entry.base_name)
+                found = store.get_file_info(fs.FileSelector(entry.path, recursive=True)) if descend else [entry]
+                names += [file.path.removeprefix(folder) for file in found if file.is_file and file.size == 0]
+            paths = [prefix + name for name in names if not any(map(_is_hidden, name.split("/")))]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    entries = spark.range(1, numPartitions=1).mapInArrow(list_root, "entry string")
+    shares = entries.repartition(spark.sparkContext.defaultParallelism, "entry")
+    return materialize(shares.mapInArrow(list_empty, "path string"), "empty-files")
+
+
+def _files_without_rows(files: DataFrame) -> DataFrame:
+    """The empty files of a file system that only Hadoop can open, from Spark's own listing."""
     paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
     listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listed.join(files, "path", "left_anti").select("path", F.timestamp_seconds(F.lit(0)), F.lit(b""))
+    return listed.join(files, "path", "left_anti")
