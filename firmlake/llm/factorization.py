@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from firmlake.llm.arrays import offsets_of, owners, row_sums, spread
+from firmlake.llm.arrays import offsets_of, row_sums, spread
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,10 @@ class FactorizationMachine:
         random = np.random.default_rng(seed)
         is_factor = np.arange(1 + rank) > 0
         odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)
-        model = cls(np.log([odds]), random.normal(0, 0.02, (n_features, 1 + rank)) * is_factor)
+        # A feature that no example holds has no say in any score.
+        is_seen = np.zeros((n_features, 1), bool)
+        is_seen[rows.features] = True
+        model = cls(np.log([odds]), random.normal(0, 0.02, (n_features, 1 + rank)) * is_factor * is_seen)
         rates, penalties = np.where(is_factor, 0.3, 1) * learning_rate, np.where(is_factor, 10, 1) * penalty
         squares, bias_square = np.full_like(model.parameters, 1e-6), 1e-6
         for _ in range(steps if len(labels) else 0):
@@ -69,18 +72,23 @@ class FactorizationMachine:
         """The probability of class 1 for each row."""
         return self._evaluate(rows)[0]
 
-    def _evaluate(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _evaluate(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """All pairs in linear time: the square of a sum, less the sum of the squares, is twice the cross terms."""
-        terms = self.parameters[rows.features] * rows.values[:, None]
-        sums = row_sums(terms, rows.offsets)
-        pairs = (sums[:, 1:] ** 2).sum(axis=1) - row_sums((terms[:, 1:] ** 2).sum(axis=1), rows.offsets)
-        return np.exp(-np.logaddexp(0, -(self.bias + sums[:, 0] + pairs / 2))), terms, sums
+        features, values, factors = rows.features.astype(np.intp), rows.values.astype(float), self.parameters[:, 1:]
+        sums = np.stack([row_sums(column.take(features) * values, rows.offsets) for column in self.parameters.T])
+        squares = row_sums(np.einsum("ij,ij->i", factors, factors).take(features) * values**2, rows.offsets)
+        pairs = (sums[1:] ** 2).sum(axis=0) - squares
+        return np.exp(-np.logaddexp(0, -(self.bias + sums[0] + pairs / 2))), sums[1:]
 
     def _slopes(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        probabilities, terms, sums = self._evaluate(rows)
-        errors, row_of = (probabilities - labels) / len(labels), owners(rows.offsets)
-        by_cell = sums[row_of] - terms
-        by_cell[:, 0] = 1
-        by_cell *= (errors[row_of] * rows.values)[:, None]
-        slopes = [np.bincount(rows.features, column, len(self.parameters)) for column in by_cell.T]
-        return errors.sum(), np.stack(slopes, axis=1, dtype=np.float64)
+        probabilities, sums = self._evaluate(rows)
+        errors, lengths = (probabilities - labels) / len(labels), np.diff(rows.offsets)
+        features, by_cell = rows.features.astype(np.intp), np.repeat(errors, lengths) * rows.values
+
+        def by_feature(weights: np.ndarray) -> np.ndarray:
+            return np.bincount(features, weights, len(self.parameters))
+
+        columns = [by_feature(by_cell), *(by_feature(by_cell * np.repeat(total, lengths)) for total in sums)]
+        slopes = np.stack(columns, axis=1, dtype=np.float64)
+        slopes[:, 1:] -= self.parameters[:, 1:] * by_feature(by_cell * rows.values)[:, None]
+        return errors.sum(), slopes

@@ -2,8 +2,9 @@
 
 Besides a weight per term, the machine learns which terms are toxic together, such as an insult and the name
 of a group. Terms are lower-cased words and their stems. Spark counts them over a bounded sample of labelled
-texts, and those most associated with the label become the features. Scoring reads whole texts where they
-lie, without a shuffle.
+texts, and those most associated with the label become features of their own. All others share a bounded number
+of buckets, which have weights and factors too, since a term that says nothing alone can matter in a pair.
+Scoring reads whole texts where they lie, without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import list_array, owners, span_hashes, struct_array
+from firmlake.llm.arrays import list_array, offsets_of, owners, span_hashes, struct_array
 from firmlake.llm.blocks import Texts, limit_batches, per_text, share, valid_text
 from firmlake.llm.factorization import FactorizationMachine, SparseRows
 from firmlake.llm.sampling import bounded_sample
@@ -23,33 +24,34 @@ from firmlake.scratch import materialize
 THRESHOLD = 0.5
 
 _HASH_BITS = 22
+_BUCKETS = 1 << 14
+_SLICE_CELLS = 2_000_000
 _STEM_BYTES = 6
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
-# A term is a feature from this chi-squared statistic on, and counts in full from the second.
+# A term can be a feature of its own from this chi-squared statistic on, and counts in full from the second.
 _LEAST_EVIDENCE, _FULL_EVIDENCE = 6.0, 30.0
 
 
 @dataclass(frozen=True)
 class TermFeatures:
-    """``feature_of`` numbers the chosen term hashes, with -1 for the others. ``scales`` damps doubtful features."""
+    """``feature_of`` gives each term hash its own feature or a bucket. ``scales`` damps doubtful features."""
 
     feature_of: np.ndarray
     scales: np.ndarray
 
     @classmethod
     def of(cls, terms: np.ndarray, evidence: np.ndarray) -> "TermFeatures":
-        """Features for these terms, in this order."""
-        feature_of = np.full(1 << _HASH_BITS, -1, np.int32)
+        """Features for these terms, in this order, and then the buckets, damped like the most doubtful term."""
+        feature_of = len(terms) + np.arange(1 << _HASH_BITS, dtype=np.int32) % _BUCKETS
         feature_of[terms] = np.arange(len(terms))
+        evidence = np.append(evidence, np.full(_BUCKETS, _LEAST_EVIDENCE))
         return cls(feature_of, np.minimum(evidence / _FULL_EVIDENCE, 1))
 
     def rows(self, texts: Texts) -> SparseRows:
         """Per text, its features. A value grows with the term's count and shrinks with the length of the text."""
         text_of, terms, n_words = _terms(texts)
-        features = self.feature_of[terms]
-        chosen = np.flatnonzero(features >= 0)
-        cells, counts = np.unique(text_of[chosen] << 32 | features[chosen], return_counts=True)
+        cells, counts = np.unique(text_of << 32 | self.feature_of[terms], return_counts=True)
         text_of, features = cells >> 32, cells.astype(np.int32)
         values = self.scales[features] * np.sqrt(counts * 1000 / (n_words[text_of] + 100))
         return SparseRows(features, values.astype(np.float32), np.searchsorted(text_of, np.arange(len(texts) + 1)))
@@ -57,7 +59,7 @@ class TermFeatures:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chosen terms and the machine over them."""
+    """The features of all terms and the machine over them."""
 
     features: TermFeatures
     machine: FactorizationMachine
@@ -68,9 +70,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) and the texts of those documents.
 
-        At most ``most_examples`` labels are used, chosen by their hash, and each text is collected as at
-        most ``most_terms`` numbers. Other labels, null texts and repeats of a labelled text are ignored. Without
-        any example, every score is 1/3.
+        At most ``most_examples`` labels are used, chosen by their hash. At most ``most_terms`` terms are features
+        of their own, and each text is collected as one number per feature or bucket that it holds. Other labels,
+        null texts and repeats of a labelled text are ignored. Without any example, every score is 1/3.
         """
         known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
         sample = bounded_sample(known, most_examples)
@@ -79,7 +81,7 @@ class ToxicityModel:
 
         chosen = _term_evidence(examples).orderBy(F.desc("evidence"), "term").limit(most_terms).toArrow()
         features = TermFeatures.of(chosen["term"].to_numpy(), chosen["evidence"].to_numpy())
-        return cls(features, FactorizationMachine.fit(*_collect_rows(examples, features), len(chosen), rank))
+        return cls(features, FactorizationMachine.fit(*_collect_rows(examples, features), len(features.scales), rank))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Adds ``score`` from 0 to 1, from the text alone. A null or empty text scores like one without features."""
@@ -142,8 +144,19 @@ def _collect_rows(examples: DataFrame, features: TermFeatures) -> tuple[SparseRo
         return list_array(struct_array(feature=rows.features, value=rows.values), rows.offsets)
 
     cells = per_text(cells_of, "array<struct<feature:int, value:float>>")
-    table = examples.select(F.xxhash64("text", "toxic").alias("order"), "toxic", cells.alias("cells")).toArrow()
-    table = table.sort_by("order")
-    lists = table["cells"].combine_chunks()
-    columns = (column.to_numpy() for column in lists.flatten().flatten())
-    return SparseRows(*columns, lists.offsets.to_numpy()), table["toxic"].to_numpy()
+    order = F.xxhash64("text", "toxic").alias("order")
+    stored = materialize(examples.select(order, "toxic", cells.alias("cells")), "toxicity-rows")
+    n_cells = stored.agg(F.sum(F.size("cells"))).first()[0] or 0
+    # Collecting and sorting make several copies, so the rows come a slice at a time.
+    numbers, values = np.empty(n_cells, np.min_scalar_type(len(features.scales))), np.empty(n_cells, np.float32)
+    n_slices, filled, lengths, labels = n_cells // _SLICE_CELLS + 1, 0, [], []
+    for part in range(n_slices):
+        table = stored.where(F.pmod("order", F.lit(n_slices)) == part).toArrow().sort_by("order")
+        lists = table["cells"].combine_chunks()
+        flat = lists.flatten()
+        for target, column in zip((numbers, values), flat.flatten()):
+            target[filled : filled + len(flat)] = column.to_numpy()
+        filled += len(flat)
+        lengths.append(np.diff(lists.offsets.to_numpy()))
+        labels.append(table["toxic"].to_numpy())
+    return SparseRows(numbers, values, offsets_of(np.concatenate(lengths))), np.concatenate(labels)

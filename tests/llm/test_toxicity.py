@@ -53,6 +53,17 @@ def test_pairs_of_terms_are_learned_where_added_weights_fail(spark):
     assert accuracy(rank=0) <= 0.8
 
 
+@pytest.mark.parametrize("most_terms", [1024, 0])
+def test_a_pair_is_learned_whose_words_are_each_neutral_alone(spark, most_terms):
+    # Made-up words: each is in exactly half of the toxic texts and half of the clean ones.
+    slights, groups = ["grobnik", "snarvel"], ["zorbians", "quellites"]
+    docs = documents(spark, [f"{prose(n, 10)} {slights[n % 2]} {groups[n // 2 % 2]}" for n in range(2400)])
+    truth = [int(n % 2 == n // 2 % 2) for n in range(2400)]
+    fitted = ToxicityModel.fit(docs, labels(spark, list(enumerate(truth[:2000]))), most_terms=most_terms)
+    scores = by_id(fitted.score(docs), "score")
+    assert sum((scores[n] >= 0.5) == truth[n] for n in range(2000, 2400)) / 400 >= 0.99
+
+
 def test_odd_rows_are_scored_and_whole_texts_are_read(spark, model):
     late = prose(1000, 100_000) + " grobnik" * 5000
     rows = [*enumerate(ODD_TEXTS), (20, late), (21, "GROBNIK!"), (21, "GROBNIK!"), (None, "")]
