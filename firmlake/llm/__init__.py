@@ -10,6 +10,9 @@
 ``token_counts``     token counts by finite-state transducers
 ``neighbours``       nearest vectors by one-bit codes
 ``sharding``         shards of equal size by sampled splitters
+``periodic_runs``    stretches of repeating words, from Lyndon arrays
+``quality``          a regularised quadratic discriminant over document statistics
+``pair_index``       how two tokenizers' tokens line up, in inverted bitmaps
 ``queries``          each of these applied to a folder of corpus tables
 
 Documents are rows with a string ``text`` and a bigint ``doc_id`` that names it, so rows which share

@@ -65,7 +65,7 @@ class Codec:
         self._lengths = np.array([len(spelling) for spelling in rules.spellings])
         self._trie = Trie({rules.spellings[token]: token for token in self._reachable()} | rules.special)
         by_id = dict(zip(rules.ids.tolist(), rules.spellings))
-        self._spelling_by_id = pa.array([by_id.get(id_, b"") for id_ in range(max(by_id) + 2)], pa.large_binary())
+        self.spelling_by_id = pa.array([by_id.get(id_, b"") for id_ in range(max(by_id) + 2)], pa.large_binary())
         self._memo = WordMemo()
 
     def encode(self, texts: Texts) -> pa.ListArray:
@@ -76,9 +76,9 @@ class Codec:
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
-        unknown = len(self._spelling_by_id) - 1
+        unknown = len(self.spelling_by_id) - 1
         ids = token_ids.flatten().fill_null(unknown).to_numpy()
-        spelled = Texts(self._spelling_by_id.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+        spelled = Texts(self.spelling_by_id.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
         counts = token_ids.value_lengths().fill_null(0).to_numpy()
         texts = Texts.cut(spelled.data, spelled.offsets[offsets_of(counts)]).column
         try:

@@ -8,10 +8,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import offsets_of, struct_array
+from firmlake.llm.alignment import Aligner, Alignment
+from firmlake.llm.arrays import offsets_of, owners, struct_array
 from firmlake.llm.blocks import Texts
 from firmlake.llm.bpe import round_trip
 from firmlake.llm.decontamination import find_contamination
@@ -19,13 +21,25 @@ from firmlake.llm.language import LanguageModel
 from firmlake.llm.minhash import MinHash
 from firmlake.llm.near_duplicates import near_duplicate_classes
 from firmlake.llm.neighbours import VectorIndex
+from firmlake.llm.pair_index import PairIndex
+from firmlake.llm.periodic_runs import find_runs
+from firmlake.llm.quality import THRESHOLD as QUALITY_THRESHOLD
+from firmlake.llm.quality import QualityModel, describe
 from firmlake.llm.secret_scan import PATTERNS, TAGGED, SecretScanner
 from firmlake.llm.sharding import plan_shards, record_size
 from firmlake.llm.substrings import remove_repeated_passages
 from firmlake.llm.tables import load_table
 from firmlake.llm.token_counts import count_tokens
 from firmlake.llm.toxicity import THRESHOLD, ToxicityModel
-from firmlake.llm.vocabulary import MERGES_FILE, PIECES_FILE, MergeRules, read_rank_file, tokenizer_file
+from firmlake.llm.vocabulary import (
+    MERGES_FILE,
+    PIECES_FILE,
+    SENTENCEPIECE_FILE,
+    MergeRules,
+    read_rank_file,
+    tokenizer_file,
+)
+from firmlake.scratch import materialize
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +130,47 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024, tokenize
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's stretches of repeating words, as by :func:`run_report`."""
+    return run_report(find_runs(load_table(spark, data_dir, "documents")))
+
+
+def run_report(found: DataFrame) -> DataFrame:
+    """Per row of ``find_runs``: the number of runs, the first of the longest, and digests of all and of the rest."""
+
+    def longer(best: Column, run: Column) -> Column:
+        return F.when(run.length > best.length, run).otherwise(best)
+
+    longest = F.aggregate("runs", F.get("runs", 0), longer)
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("collapsed", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of the held-out fifth."""
+    docs, held_out = load_table(spark, data_dir, "documents"), _fold(5) == 0
+    described = materialize(describe(docs).select("doc_id", "statistics"), "document-statistics")
+    model = QualityModel.fit(described, load_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return model.score(described).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in the corpus."""
+    aligner = Aligner(tokenizer_file(MERGES_FILE, tokenizer_dir), tokenizer_file(SENTENCEPIECE_FILE, tokenizer_dir))
+    scores = PairIndex.build(load_table(spark, data_dir, "documents"), aligner, _groups_digests).scores()
+    digest = F.col("summary").alias("groups_sha256")
+    return scores.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest, "n_private")
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
@@ -124,11 +179,30 @@ def _text_crc() -> Column:
     return F.crc32(F.coalesce("text", F.lit("")))
 
 
-def _digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    def sha256(values: Texts) -> pa.Array:
-        return pa.array([hashlib.sha256(value.as_buffer()).hexdigest() for value in values.column], pa.string())
+def _sha256(values: Texts) -> pa.Array:
+    return pa.array([hashlib.sha256(value.as_buffer()).hexdigest() for value in values.column], pa.string())
 
+
+def _digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for token_ids, decoded in (batch.flatten() for batch in batches):
         counts = token_ids.value_lengths().to_numpy().astype(np.int64)
         packed = Texts.cut(token_ids.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * offsets_of(counts))
-        yield struct_array(n_tokens=counts, ids_sha256=sha256(packed), decoded_sha256=sha256(Texts(decoded)))
+        yield struct_array(n_tokens=counts, ids_sha256=_sha256(packed), decoded_sha256=_sha256(Texts(decoded)))
+
+
+def _groups_digests(aligned: Alignment) -> pa.Array:
+    """The digest of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty for a text without tokens."""
+    a, b, marks = aligned.a, aligned.b, (",", "|", ";", "")
+    group_offsets = a.offsets + b.offsets
+    text_offsets, ids = group_offsets[aligned.offsets], np.empty(group_offsets[-1], np.int32)
+    ids[np.arange(len(a.ids)) + b.offsets[:-1][owners(a.offsets)]] = a.ids
+    ids[np.arange(len(b.ids)) + a.offsets[1:][owners(b.offsets)]] = b.ids
+    has_tokens, mark_after = np.diff(text_offsets) > 0, np.zeros(len(ids), np.int32)
+    mark_after[a.offsets[1:] + b.offsets[:-1] - 1] = marks.index("|")
+    mark_after[group_offsets[1:] - 1] = marks.index(";")
+    mark_after[text_offsets[1:][has_tokens] - 1] = marks.index("")
+
+    marked = pa.array(ids * len(marks) + mark_after).dictionary_encode()
+    spellings = [f"{code // len(marks)}{marks[code % len(marks)]}" for code in marked.dictionary.to_numpy().tolist()]
+    written = Texts(pa.array(spellings, pa.large_binary()).take(marked.indices))
+    return pc.if_else(has_tokens, _sha256(Texts.cut(written.data, written.offsets[text_offsets])), "")

@@ -1,7 +1,7 @@
 """The corpus tables, each a Parquet file or folder ``{data_dir}/{name}.parquet``.
 
 ``documents``   ``doc_id``, ``text``, and for learning languages ``lang``
-``labels``      ``doc_id`` and ``toxic``, 0 or 1, for some of the documents
+``labels``      ``doc_id``, and ``toxic`` and ``quality`` as 0 or 1, for some of the documents
 ``benchmark``   ``item_id`` and ``text`` of the test items that must not be trained on
 ``embeddings``  ``vec_id`` and ``embedding``, a list of floats
 """

@@ -10,9 +10,10 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 
-# The vocabularies that the ready-made queries use: one to encode with, and one that covers many languages.
+# The vocabularies that the ready-made queries use: one to encode with, one for many languages, one to align with.
 MERGES_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
 NO_TOKEN = -1
 
@@ -94,6 +95,11 @@ class MergeRules:
             {content.encode(): id_ for content, id_ in special.items()},
         )
 
+    def without_special(self) -> "MergeRules":
+        """The same vocabulary, but with the spellings of its special tokens as ordinary text."""
+        merges = [(self.spellings[left], self.spellings[right]) for left, right in self.merged]
+        return MergeRules(merges, dict(zip(self.spellings[: 256 + len(merges)], self.ids.tolist())), {})
+
     def merge(self, word: bytes) -> list[int]:
         """The tokens of one word by the definition: apply the earliest merge, leftmost first, until none applies."""
         tokens, merged = [*word, NO_TOKEN], self.merged

@@ -12,7 +12,7 @@ ODD_TEXTS = [None, "", " \t\n", "one", "Ünï 漢字 😀", "nul\0inside", "<|en
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_COLUMNS = (
     "doc", "key", "hash", "start", "length", "window", "words", "spans", "removed", "range", "site", "component",
-    "node", "chunks", "count", "toxic", "kept", "_key_hash", "a.b",
+    "node", "chunks", "count", "toxic", "kept", "_key_hash", "a.b", "quality", "fold", "segment", "number",
 )
 
 
@@ -29,15 +29,15 @@ def documents(spark, texts):
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
-def with_clashes(docs):
-    """The documents with extra columns, each of which holds its own name."""
-    return docs.select("*", *[F.lit(name).alias(name) for name in CLASHING_COLUMNS])
+def with_clashes(docs, *outputs):
+    """The documents with extra columns, each of which holds its own name. The ``outputs`` are to be replaced."""
+    return docs.select("*", *[F.lit(name).alias(name) for name in (*CLASHING_COLUMNS, *outputs)])
 
 
 def keeps_clashes(result):
-    """Whether the columns of :func:`with_clashes` came through unchanged."""
-    rows = result.toArrow().to_pylist()
-    return bool(rows) and all(row[name] == name for row in rows for name in CLASHING_COLUMNS)
+    """Whether the columns of :func:`with_clashes` came through unchanged, and no name occurs twice."""
+    rows, are_distinct = result.toArrow().to_pylist(), len(set(result.columns)) == len(result.columns)
+    return bool(rows) and are_distinct and all(row[name] == name for row in rows for name in CLASHING_COLUMNS)
 
 
 def by_id(result, column):

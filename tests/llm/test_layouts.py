@@ -44,6 +44,9 @@ def rounded_rows(result):
         queries.languages,
         queries.shard_assignment,
         queries.token_counts,
+        queries.periodic_runs,
+        queries.quality_scores,
+        queries.token_alignment,
         corpus_pipeline.run,
     ],
 )
