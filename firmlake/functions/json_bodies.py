@@ -2,6 +2,9 @@
 
 Spark's parser reads nearly every body. It turns down some valid ones too: those with a repeated key, a very
 long value or very deep nesting. So what it turns down gets a second reading, by Python's parser.
+
+A field's text is its value as written, and for a list or an object without the white space between its parts. Spark
+would spell fractions, exponents and nested values its own way, so bodies with one of those in a field go to Python too.
 """
 
 import json
@@ -18,8 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 _END_MARK = uuid.uuid4().hex
 _STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[\[\]{}])', re.DOTALL)
 
-# Fields lie three levels down. What is nested deeper than this is checked, and then read as null.
-_KEPT_DEPTH = 100
+# What follows the name of a member whose value is not a string, a whole number, a truth value or null.
+_RESPELLED_VALUE = r'"\s*+:\s*+(?:[\[{]|-0|-?[0-9]++[.eE]|-?[0-9]{19})'
 
 
 def json_root(body: Column | str) -> Column:
@@ -41,8 +44,8 @@ class ListShape:
     """Where a kind of response has its list, and what is read from it.
 
     The list is the first of the root's ``members`` that is present and not null or, if ``bare``, may be
-    the root itself. Both readings give a struct of ``records``, null without a list, and the root's whole
-    numbers ``totals``. A record has its ``fields`` as text, and ``flags`` that say whether a value is true.
+    the root itself. Both readings give a struct of ``records``, null without a list, and the root's
+    ``totals`` as text. A record has its ``fields`` as text, and ``flags`` that say whether a value is true.
     """
 
     members: Sequence[str]
@@ -51,6 +54,15 @@ class ListShape:
     totals: Sequence[str] = ()
     bare: bool = False
 
+    def is_plain(self, body: Column | str) -> Column:
+        """Whether Spark gives the text of all fields and totals as written. An escaped name might be any of them."""
+        names = "|".join(map(re.escape, (*self.fields, *self.totals)))
+        return ~F.rlike(body, F.lit(rf'"(?:{names}|\w*+\\u[\w\\]*+){_RESPELLED_VALUE}'))
+
+    def whole_totals(self) -> dict[str, Column]:
+        """The columns of ``totals`` as whole numbers; null where they are no numbers."""
+        return {name: F.col(name).try_cast("decimal(38, 18)").try_cast("bigint") for name in self.totals}
+
     def from_root(self, root: Column) -> Column:
         """The reading of a :func:`json_root`."""
         values = [F.try_variant_get(root, f"$.{member}", "variant") for member in self.members]
@@ -62,13 +74,13 @@ class ListShape:
             flags = [F.to_json(record[name]).eqNullSafe("true").alias(name) for name in self.flags]
             return F.struct(*[record[name].alias(name) for name in self.fields], *flags)
 
-        totals = [F.try_variant_get(root, f"$.{name}", "bigint").alias(name) for name in self.totals]
+        totals = [F.try_variant_get(root, f"$.{name}", "string").alias(name) for name in self.totals]
         return F.struct((F.transform(records, with_flags) if self.flags else records).alias("records"), *totals)
 
     def from_text(self, body: Column) -> Column:
         """The reading of a body by Python; null if the body is null or not valid JSON."""
         record = pa.struct(dict.fromkeys(self.fields, pa.string()) | dict.fromkeys(self.flags, pa.bool_()))
-        reading = pa.struct({"records": pa.list_(record)} | dict.fromkeys(self.totals, pa.int64()))
+        reading = pa.struct({"records": pa.list_(record)} | dict.fromkeys(self.totals, pa.string()))
 
         @F.arrow_udf(from_arrow_type(reading))
         def read_json(bodies: pa.Array) -> pa.Array:
@@ -78,16 +90,17 @@ class ListShape:
 
     def _read(self, body: str) -> dict | None:
         try:
-            root = _parse(_without_depths(body))
+            root = _parse(_with_flat_fields(body))
         except (ValueError, RecursionError):
             return None
         values = (_member(root, name) for name in self.members)
         found = next((value for value in values if value is not None), root if self.bare else None)
-        totals = {name: _whole_number(_member(root, name)) for name in self.totals}
+        totals = {name: _text(_member(root, name)) for name in self.totals}
         return {"records": list(map(self._record, found)) if isinstance(found, list) else None, **totals}
 
     def _record(self, element: object) -> dict:
-        texts = {name: _text(_member(element, name)) for name in self.fields}
+        values = {name: _member(element, name) for name in self.fields}
+        texts = {name: _text(value[0] if isinstance(value, list) else value) for name, value in values.items()}
         return texts | {name: _member(element, name) is True for name in self.flags}
 
 
@@ -96,32 +109,34 @@ def _parse(text: str) -> object:
     return json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
 
 
-def _without_depths(body: str) -> str:
-    """The body with its deepest lists and objects checked one at a time, innermost first, and replaced by null."""
-    parts, openings = [], []
-    for part in _STRING_OR_BRACKET.split(body):
+def _with_flat_fields(body: str) -> str:
+    """The body with every list or object that is a record's field turned into a list of one string, its text.
+
+    What lies inside those is checked one at a time, innermost first, so that no nesting is too deep.
+    """
+    field_depth = 2 if body.lstrip().startswith("[") else 3
+    written, parts, openings = _STRING_OR_BRACKET.split(body), [], []
+    for place, part in enumerate(written):
         parts.append(part)
         if part in ("[", "{"):
-            openings.append(len(parts) - 1)
+            openings.append((len(parts) - 1, place))
         elif part in ("]", "}") and openings:
-            start = openings.pop()
-            if len(openings) >= _KEPT_DEPTH:
+            start, first = openings.pop()
+            if len(openings) >= field_depth:
                 _parse("".join(parts[start:]))
-                parts[start:] = [" null "]
+                own = written[first : place + 1] if len(openings) == field_depth else []
+                parts[start:] = [f"[{json.dumps(''.join(map(_compact, own)))}]"]
     return "".join(parts)
 
 
+def _compact(part: str) -> str:
+    return part if part.startswith('"') else "".join(part.split())
+
+
 def _member(value: object, name: str) -> object:
     return value.get(name) if isinstance(value, dict) else None
 
 
 def _text(value: object) -> bytes | None:
-    if value is None:
-        return None
-    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    return text.encode(errors="replace")
-
-
-def _whole_number(value: object) -> int | None:
-    match = re.fullmatch(r"(-?[0-9]{1,18})(\.[0-9]*)?", value) if isinstance(value, str) else None
-    return int(match[1]) if match else None
+    text = json.dumps(value) if isinstance(value, bool) else value
+    return text.encode(errors="replace") if isinstance(text, str) else None

@@ -50,10 +50,10 @@ def good_responses(payloads: DataFrame, source: str) -> DataFrame:
 def with_records(responses: DataFrame, shape: ListShape) -> DataFrame:
     """Replace the body by the ``records`` and totals of its JSON list, which are null for an invalid body."""
     root = F.col("root")
-    parsed = responses.withColumn("root", computed_once(json_root("body")))
+    parsed = responses.withColumn("root", computed_once(F.when(shape.is_plain("body"), json_root("body"))))
     tried = parsed.withColumns({"body": F.when(root.isNull(), F.col("body")), "root": shape.from_root(root)})
     read = tried.withColumn("read", computed_once(F.coalesce(shape.from_text(F.col("body")), root)))
-    return read.select(*responses.drop("body").columns, "read.*")
+    return read.select(*responses.drop("body").columns, "read.*").withColumns(shape.whole_totals())
 
 
 def with_table_rows(responses: DataFrame, heading_words: Sequence[str] = ()) -> DataFrame:

@@ -88,7 +88,7 @@ def listed_deposits(payloads):
     return deposits.extract_deposits(deposits.current_listings(payloads))
 
 
-@pytest.mark.parametrize(
+every_json_list = pytest.mark.parametrize(
     ("extract", "source", "member", "field", "column"),
     [
         (listed_deposits, "deposits", "content", "id", "deposit_id"),
@@ -97,6 +97,33 @@ def listed_deposits(payloads):
         (statutes.extract_statute_summaries, "statute_summary", "items", "title", "description"),
     ],
 )
+
+
+@every_json_list
+def test_a_value_stays_as_written_whatever_else_its_body_holds(spark, extract, source, member, field, column):
+    deep = "[" * 5000 + "1.0" + "]" * 5000
+    numbers = ["2024", "2024.0", "1.50", "1e3", "1E+3", "-0", "-7", "9" * 18, "9" * 45, "true", deep]
+    texts = {text: text for text in numbers} | {'{"b": 1.0, "a": [" x "]}': '{"b":1.0,"a":[" x "]}', '"\\u00e9"': "é"}
+    names = (field, f"\\u{ord(field[0]):04x}{field[1:]}")
+    # Spark's parser turns down a repeated key.
+    forms = [(name, other) for name in names for other in ('"x": 0.5', '"x": 1, "x": 2')]
+    payloads = [
+        response(f"{n}:{value}", source, f'{{{other}, "{member}": [{{"documentStatus": "DONE", "{name}" : {value}}}]}}')
+        for value in texts
+        for n, (name, other) in enumerate(forms)
+    ]
+    found = dict(tuples(extract(table(spark, "payloads", payloads)), "enterprise_number", column))
+    assert found == {f"{n}:{value}": text for value, text in texts.items() for n in range(len(forms))}
+
+
+@pytest.mark.parametrize("other", ['"x": 1', '"x": 1, "x": 2'])
+def test_totals_are_read_alike_by_both_parsers(spark, other):
+    totals = {"2": 2, "2.9": 2, "1e3": 1000, '" 12 "': 12, "true": None, "[1]": None, "9" * 30: None, "null": None}
+    payloads = [response(text, "deposits", f'{{{other}, "totalPages": {text}, "content": [{{}}]}}') for text in totals]
+    assert dict(tuples(listed_deposits(table(spark, "payloads", payloads)), "enterprise_number", "total_pages")) == totals
+
+
+@every_json_list
 def test_any_valid_json_is_read_and_nothing_else(spark, extract, source, member, field, column):
     def body(other="0", value="d"):
         return f'{{"x": {other}, "{member}": [{{"documentStatus": "DONE", "{field}": "{value}"}}]}}'
