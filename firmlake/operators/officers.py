@@ -6,7 +6,7 @@ keeping people separate, since a wrong merge would credit somebody with a strang
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import plain_words, without_accents
@@ -40,28 +40,40 @@ def name_key(name: Column | str) -> Column:
 def _words(mandates: DataFrame) -> DataFrame:
     """One row per word of each key, with a hash of the ``rest`` of the key and the mandates of key and word."""
     names = mandates.groupBy("key").agg(F.count("*").alias("name_uses")).withColumn("words", F.split("key", " "))
-    rest = F.xxhash64(F.filter("words", lambda _, place: place != F.col("place")))
-    words = names.select("*", F.posexplode("words").alias("place", "word")).select(
-        F.sha2("key", 256).alias("name"), F.length("key").alias("letters"), "name_uses", "word", rest.alias("rest")
-    )
+    whole = F.aggregate("words", F.lit(0).cast("decimal(38)"), lambda total, word: total + F.xxhash64(word))
+    described = names.withColumns({"name": F.sha2("key", 256), "letters": F.length("key"), "whole": whole})
+    words = described.select("name", "letters", "name_uses", "whole", F.explode("words").alias("word"))
+    words = words.withColumn("rest", F.xxhash64(F.col("whole") - F.xxhash64("word"))).drop("whole")
     uses = words.groupBy("word").agg(F.sum("name_uses").alias("word_uses"))
     return materialize(attach(words, uses, ["word"]), "words")
 
 
+def _form(word: Column) -> Column:
+    """A word's hash, made so that :func:`_shortened_forms` can take a letter out: the XOR of its placed letters'."""
+    placed = F.transform(F.split(word, ""), lambda letter, place: F.xxhash64(letter, place))
+    return F.aggregate(placed, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
+
+
+def _shortened_forms(words: DataFrame, *keep: str) -> DataFrame:
+    """One row per letter of each ``word``, with the ``form`` that it has without that letter, in linear time."""
+    spelled = F.posexplode(F.split("word", "")).alias("place", "letter")
+    letters = words.select(*keep, "word").distinct().withColumn("own", F.xxhash64("word")).select(*keep, "own", spelled)
+    staying, moved_up = F.xxhash64("letter", "place"), F.xxhash64("letter", F.col("place") - 1)
+    word = Window.partitionBy(*keep, "own")
+    put_back = F.bit_xor(staying.bitwiseXOR(moved_up)).over(word.orderBy("place"))
+    return letters.select(*keep, F.bit_xor(moved_up).over(word).bitwiseXOR(put_back).bitwiseXOR(staying).alias("form"))
+
+
 def _slips(mandates: DataFrame, rules: SlipRules) -> DataFrame:
     """(``node``, ``parent``, ``matched_by``) for each name that is a slip of exactly one other.
 
     Every name is looked up under hashes of its one-letter-shorter forms, so names are never compared in pairs.
     """
-    words, word, letter = _words(mandates), F.col("word"), F.col("letter")
+    words, word = _words(mandates), F.col("word")
     can_slip = (F.col("letters") >= rules.shortest_name) & (F.length(word) >= rules.shortest_word)
-    letters = words.where(can_slip & ~word.rlike("[0-9]")).withColumn(
-        "letter", F.explode(F.sequence(F.lit(1), F.length(word)))
-    )
-    shortened = F.concat(F.left(word, letter - 1), F.substr(word, letter + 1))
     usage = F.struct("name", "name_uses", "word_uses")
-    forms = letters.select("rest", F.xxhash64(shortened).alias("form"), usage.alias("full"))
-    seen = words.select("rest", F.xxhash64(word).alias("form"), usage.alias("short"))
+    forms = _shortened_forms(words.where(can_slip & ~word.rlike("[0-9]")).withColumn("full", usage), "rest", "full")
+    seen = words.select("rest", _form(word).alias("form"), usage.alias("short"))
     is_rare = (F.col("full.name_uses") >= rules.name_ratio * F.col("short.name_uses")) & (
         F.col("full.word_uses") >= rules.word_ratio * F.col("short.word_uses")
     )
