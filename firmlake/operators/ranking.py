@@ -5,7 +5,7 @@ get a plain window; a hot one is cut into ordered slices that are handled side b
 slice then starts from the total of the slices before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,21 +66,24 @@ def with_running(
     order: Sequence[Column | str],
     measures: Mapping[str, Column],
     sized_by: DataFrame | None = None,
+    peaks: Collection[str] = (),
 ) -> DataFrame:
     """Sum each measure over a row's group: ``{name}_before`` over earlier rows, ``{name}_total`` over all.
 
+    Of the measures named in ``peaks``, the greatest value is taken instead of the sum.
     ``{name}_before`` is null on a group's first row. Keys must not be null, and ``order`` must tell
     the rows of a group apart. If ``df`` is costly, pass as ``sized_by`` a cheaper frame that has at
     least as many rows for every key.
     """
     hot = HotGroups((df if sized_by is None else sized_by).dropna(subset=list(keys)), keys)
     if not hot:
-        return _windowed(df, keys, order, measures)
+        return _windowed(df, keys, order, measures, peaks)
     ordinary, sliced = hot.split(df, keys, order)
-    return _windowed(ordinary, keys, order, measures).unionByName(_across_slices(sliced, keys, order, measures))
+    shared = keys, order, measures, peaks
+    return _windowed(ordinary, *shared).unionByName(_across_slices(sliced, *shared))
 
 
-def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence, measures: Mapping) -> DataFrame:
+def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence, measures: Mapping, peaks: Collection) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     frames = {
         "before": group.rowsBetween(Window.unboundedPreceding, -1),
@@ -88,22 +91,27 @@ def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence, measures: Map
     }
     return df.withColumns(
         {
-            f"{name}_{span}": F.sum(measure).over(frame)
+            f"{name}_{span}": (F.max if name in peaks else F.sum)(measure).over(frame)
             for name, measure in measures.items()
             for span, frame in frames.items()
         }
     )
 
 
-def _across_slices(rows: DataFrame, keys: Sequence[str], order: Sequence, measures: Mapping) -> DataFrame:
+def _across_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence, measures: Mapping, peaks: Collection
+) -> DataFrame:
     def before(name: str) -> Column:
         earlier_slices, own_slice = F.col(f"_{name}_before"), F.col(f"{name}_before")
-        return F.coalesce(earlier_slices + own_slice, earlier_slices, own_slice).alias(f"{name}_before")
+        both = F.greatest(earlier_slices, own_slice) if name in peaks else earlier_slices + own_slice
+        return F.coalesce(both, earlier_slices, own_slice).alias(f"{name}_before")
 
     slice_keys = [*keys, "_slice"]
-    totals = rows.groupBy(*slice_keys).agg(*[F.sum(value).alias(f"_{name}") for name, value in measures.items()])
-    offsets = _windowed(totals, keys, ["_slice"], {f"_{name}": F.col(f"_{name}") for name in measures})
-    within = _windowed(rows, slice_keys, order, measures).join(offsets, slice_keys)
+    subtotals = [(F.max if name in peaks else F.sum)(value).alias(f"_{name}") for name, value in measures.items()]
+    carried = {f"_{name}": F.col(f"_{name}") for name in measures}
+    totals = rows.groupBy(*slice_keys).agg(*subtotals)
+    offsets = _windowed(totals, keys, ["_slice"], carried, [f"_{name}" for name in peaks])
+    within = _windowed(rows, slice_keys, order, measures, peaks).join(offsets, slice_keys)
     return within.select(
         *rows.drop("_slice").columns,
         *map(before, measures),
