@@ -5,26 +5,33 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
 from typing import get_args, get_origin
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.errors import LayerFailed, MissingInput
 from firmlake.operators import search as searches
+from firmlake.operators.audits import filing_damage
+from firmlake.operators.filings import with_text
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.reports import count_as, stack, table_census
+from firmlake.operators.search_terms import CompanyFilter
 from firmlake.plans import acquisition, archives, companies, financials, layers, serving
 from firmlake.plans.documents import PASSES, ingest_documents, rebuild_clean_documents
-from firmlake.plans.filing_loads import store_filings
+from firmlake.plans.filing_loads import load_filing_folder
 from firmlake.plans.lodging import STAGES as LODGING_STAGES
 from firmlake.plans.lodging import run_lodging
+from firmlake.plans.search_index import SearchIndex, build_search_index
+from firmlake.plans.updates import apply_registry_update
 from firmlake.queries.catalog import all_queries
 from firmlake.session import build_session
-from firmlake.sources.datasets import empty_input, read_input
-from firmlake.sources.filing_folder import read_filing_folder
+from firmlake.sources.datasets import read_input
+from firmlake.sources.folders import read_files
 from firmlake.sources.lake import FilingStore, Lake
-from firmlake.sources.registry_csv import read_registry_file_lenient
+from firmlake.sources.registry_csv import read_extract_lines, read_registry_file_lenient
 from firmlake.streaming.financials import stream_financials
 from firmlake.streaming.responses import stream_fetch_health, stream_new_deposits
 from firmlake.streaming.runner import read_stream
@@ -55,14 +62,23 @@ def _payloads(lake: Lake, args: Namespace) -> DataFrame:
 
 def _filing_store(lake: Lake, args: Namespace) -> FilingStore:
     if args.filings is None:
-        outside = empty_input(lake.spark, "filing_files")
+        outside = None
     elif args.filings.endswith(".parquet"):
         outside = read_input(lake.spark, args.filings, "filing_files")
     else:
-        outside = read_filing_folder(lake.spark, args.filings)
+        outside = with_text(read_files(lake.spark, args.filings))
     return FilingStore(outside, lake.filings)
 
 
+def _column(lake: Lake, name: str, values: Sequence[str]) -> DataFrame:
+    return lake.spark.createDataFrame(pa.table({name: values}))
+
+
+def _delivered(result: DataFrame, args: Namespace) -> DataFrame | None:
+    """Write the result to ``--output`` if that is given, or else return it to be shown."""
+    return result.write.save(args.output, args.format) if args.output else result
+
+
 def build(lake: Lake, args: Namespace) -> DataFrame:
     """Build the bronze, silver and gold layers from a registry extract."""
     return layers.run_lake(lake, args.extract, args.now, args.stage, args.multi_line)
@@ -76,6 +92,11 @@ def merge(lake: Lake, args: Namespace) -> DataFrame:
     return companies.upsert_companies(lake, records).groupBy("outcome").count()
 
 
+def update(lake: Lake, args: Namespace) -> DataFrame:
+    """Apply a later, partial extract to the bronze layer, and bring silver and gold up to date."""
+    return apply_registry_update(lake, read_extract_lines(lake.spark, args.extract), args.now)
+
+
 def documents(lake: Lake, args: Namespace) -> DataFrame:
     """Rebuild the raw and clean company documents from the bronze layer."""
     registry = layers.bronze_registry(lake)
@@ -84,10 +105,37 @@ def documents(lake: Lake, args: Namespace) -> DataFrame:
     return table_census({"raw": lake.raw_documents.read(), "clean": lake.clean_documents.read()})
 
 
+def index(lake: Lake, args: Namespace) -> DataFrame:
+    """Build the search index of the clean documents. From then on it is rebuilt with them."""
+    build_search_index(lake)
+    return table_census({name: lake.snapshot("search", name).read() for name in ("entries", "terms", "postings")})
+
+
 def search(lake: Lake, args: Namespace) -> DataFrame:
-    """Search the clean documents by number prefix or name pattern."""
-    cards = searches.search_cards(lake.clean_documents.read())
-    return searches.search_enterprises(cards, args.texts, literal=args.literal).orderBy("search_text", COMPANY)
+    """Search the companies by number prefix or name pattern."""
+    try:
+        hits = SearchIndex(lake).search(args.texts, literal=args.literal)
+    except MissingInput as error:
+        log.warning("%s Reading all of them instead.", error)
+        cards = searches.search_cards(lake.clean_documents.read())
+        hits = searches.search_enterprises(cards, args.texts, literal=args.literal)
+    return hits.orderBy("search_text", COMPANY)
+
+
+def find(lake: Lake, args: Namespace) -> DataFrame | None:
+    """List from the search index all companies that meet the given conditions."""
+    wanted = CompanyFilter(**{field.name: getattr(args, field.name) for field in fields(CompanyFilter)})
+    return _delivered(SearchIndex(lake).filter({"": wanted}).drop("request"), args)
+
+
+def match(lake: Lake, args: Namespace) -> DataFrame | None:
+    """List from the search index all companies whose name contains a line of a text file."""
+    return _delivered(SearchIndex(lake).find_names(lake.spark.read.text(args.names)), args)
+
+
+def lookup(lake: Lake, args: Namespace) -> DataFrame | None:
+    """List the stored profile, establishments, activities and filings of the given companies."""
+    return _delivered(serving.lookup_records(lake, _column(lake, COMPANY, args.numbers)), args)
 
 
 def dossiers(lake: Lake, args: Namespace) -> None:
@@ -102,7 +150,13 @@ def progress(lake: Lake, args: Namespace) -> DataFrame:
 
 def load(lake: Lake, args: Namespace) -> DataFrame:
     """Add the new filings in a folder to the lake's table, which the other jobs then use in its place."""
-    return store_filings(lake, read_filing_folder(lake.spark, args.folder))
+    manifest = lake.spark.read.text(args.manifest).toDF("file_path") if args.manifest else None
+    return load_filing_folder(lake, args.folder, manifest)
+
+
+def damage(lake: Lake, args: Namespace) -> DataFrame | None:
+    """List the stored filings that are not valid UTF-8, with what could be read of them."""
+    return _delivered(filing_damage(lake.filings.read().dropna(subset="damaged_content")), args)
 
 
 def enqueue(lake: Lake, args: Namespace) -> DataFrame:
@@ -118,9 +172,9 @@ def acquire(lake: Lake, args: Namespace) -> DataFrame:
 def history(lake: Lake, args: Namespace) -> DataFrame:
     """Build the financial history of all companies, or of those with newly stored filings."""
     store = _filing_store(lake, args)
-    if args.since:
+    if args.incremental or args.since:
         return financials.refresh_financials(lake, store, args.since, args.now)
-    return financials.build_history(lake, store.read(), args.now)
+    return financials.rebuild_history(lake, store, args.now)
 
 
 def lodging(lake: Lake, args: Namespace) -> DataFrame | None:
@@ -143,6 +197,23 @@ def archive(lake: Lake, args: Namespace) -> DataFrame:
     return stack("archive", {name: job(lake, payloads).groupBy("is_stored").count() for name, job in jobs.items()})
 
 
+def archive_folder(lake: Lake, args: Namespace) -> DataFrame:
+    """Archive the new files in a folder of downloaded PDFs."""
+    return archives.archive_pdf_folder(lake, args.pdfs, args.kind)
+
+
+def restore(lake: Lake, args: Namespace) -> DataFrame:
+    """Write archived files back to a folder."""
+    kinds, _, names = zip(*(path.partition("/") for path in args.files))
+    wanted = lake.spark.createDataFrame(pa.table({"document_kind": kinds, "file_name": names}))
+    return archives.restore_files(lake, wanted, args.pdfs)
+
+
+def verify(lake: Lake, args: Namespace) -> DataFrame | None:
+    """List the archived files whose bytes no longer have their recorded digest."""
+    return _delivered(archives.archive_inventory(lake).where("NOT is_intact"), args)
+
+
 def officers(lake: Lake, args: Namespace) -> DataFrame:
     """Add fetched officer lists to the cache."""
     companies.merge_officers(lake, _payloads(lake, args))
@@ -161,24 +232,37 @@ def stream(lake: Lake, args: Namespace) -> None:
     job(lake, read_stream(lake.spark, args.inbox, table, args.files_per_batch), args.every).awaitTermination()
 
 
+OUTPUT_OPTIONS = ("--output", "--format")
+CODE_OPTIONS = ("--status", "--juridical-form", "--type-of-enterprise", "--nace-code", "--classification")
 ARGUMENTS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--now": {"type": _moment, "help": "time of the run (ISO, UTC by default); give the same one to retry a run"},
     "--extract": {"help": "folder of registry CSV files"},
-    "extract": {"help": "folder that holds the later enterprise.csv"},
+    "extract": {"help": "folder that holds the CSV files of the later extract"},
+    "--output": {"help": "new folder to write the result to, instead of showing its first rows"},
+    "--format": {"default": "parquet", "choices": ("parquet", "json", "orc")},
     "--stage": {"choices": layers.STAGES, "default": "all"},
     "--multi-line": {"action": "store_true", "help": "quoted fields can hold line breaks"},
     "--from-pass": {"type": int, "choices": range(len(PASSES)), "default": 0, "help": "pass to resume from"},
     "--payloads": {"required": True, "help": "Parquet log of fetched responses"},
     "--filings": {"help": "filings held outside the lake: a tree of CSV files, or a table ending in .parquet"},
     "folder": {"help": "tree of files laid out as {company}/{year}/{reference}.csv"},
+    "--manifest": {"help": "text file of paths relative to the folder, to use instead of listing it"},
+    "pdfs": {"help": "folder of files laid out as {kind}/{name}"},
+    "--kind": {"help": "the kind of all the files, which then lie in the folder itself"},
+    "files": {"nargs": "+", "metavar": "kind/name"},
     "--step": {"choices": LODGING_STAGES, "default": "all", "help": "the one stage to run, on what is stored"},
     "numbers": {"nargs": "+"},
     "--year": {"type": int, "help": "fiscal year to select a filing of; by default the latest"},
-    "--since": {"type": _moment, "help": "rebuild only companies with a filing stored from this time on"},
+    "--incremental": {"action": "store_true", "help": "rebuild only companies with a filing new since the last run"},
+    "--since": {"type": _moment, "help": "the same, but take the filings stored from this time on for new"},
     "--compare-paths": {"action": "store_true", "help": "detect changes by missing files instead of by counts"},
     "texts": {"nargs": "+"},
     "--literal": {"action": "store_true", "help": "search for plain text instead of a pattern"},
+    "names": {"help": "text file with one name per line"},
+    "--name": {"help": "part of the primary name"},
+    **dict.fromkeys(CODE_OPTIONS, {"metavar": "CODE"}),
+    "--started": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "ISO dates"},
     "stream": {"choices": STREAMS},
     "--inbox": {"required": True, "help": "folder in which the input arrives"},
     "--files-per-batch": {"type": int},
@@ -187,17 +271,26 @@ ARGUMENTS = {
 JOBS = {
     build: ("--extract", "--stage", "--multi-line", "--now"),
     merge: ("extract",),
+    update: ("extract", "--now"),
     documents: ("--from-pass",),
+    index: (),
     search: ("texts", "--literal"),
+    find: ("--name", *CODE_OPTIONS, "--started", *OUTPUT_OPTIONS),
+    match: ("names", *OUTPUT_OPTIONS),
+    lookup: ("numbers", *OUTPUT_OPTIONS),
     dossiers: ("numbers", "--year"),
     progress: (),
-    load: ("folder",),
+    load: ("folder", "--manifest"),
+    damage: OUTPUT_OPTIONS,
     lodging: ("--payloads", "--filings", "--step", "--now"),
     enqueue: ("--now",),
     acquire: ("--payloads", "--filings", "--now"),
-    history: ("--filings", "--since", "--now"),
+    history: ("--filings", "--incremental", "--since", "--now"),
     refresh: ("--payloads", "--filings", "--compare-paths", "--now"),
     archive: ("--payloads",),
+    archive_folder: ("pdfs", "--kind"),
+    restore: ("pdfs", "files"),
+    verify: OUTPUT_OPTIONS,
     officers: ("--payloads",),
     superseded: (),
     stream: ("stream", "--inbox", "--files-per-batch", "--every"),
@@ -211,8 +304,8 @@ def _options(query: Callable) -> list[inspect.Parameter]:
 
 def _add_query_arguments(parser: argparse.ArgumentParser, query: Callable) -> None:
     parser.add_argument("--data", required=True, help="folder of {table}.parquet")
-    parser.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
-    parser.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
+    for name in OUTPUT_OPTIONS:
+        parser.add_argument(name, **ARGUMENTS[name])
     for option in _options(query):
         kind = next(iter(get_args(option.annotation)), option.annotation)
         parser.add_argument(
@@ -233,7 +326,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, query in all_queries().items():
         _add_query_arguments(queries.add_parser(name, description=query.__doc__), query)
     for job, names in JOBS.items():
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         for name in ("--lake", *names):
             command.add_argument(name, **ARGUMENTS[name])
         command.set_defaults(job=job, now=datetime.now(UTC))
@@ -247,7 +340,7 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
         return args.job(Lake(spark, args.lake), args)
     query = all_queries()[args.query]
     result = query(spark, args.data, **{option.name: getattr(args, option.name) for option in _options(query)})
-    return result.write.save(args.output, args.format) if args.output else result
+    return _delivered(result, args)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

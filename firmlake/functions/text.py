@@ -1,5 +1,6 @@
 """Trimming, defaults and joining for text columns."""
 
+import re
 import unicodedata
 
 import pyarrow as pa
@@ -26,6 +27,26 @@ def without(text: Column | str, characters: str) -> Column:
     return text
 
 
+def sql_literal(text: str) -> str:
+    """The text as a quoted literal of Spark SQL, in which no ``${variable}`` is substituted."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
+def readable_text(content: Column) -> Column:
+    """Bytes read as UTF-8, leaving out each one that is not part of a well-formed sequence.
+
+    Spark can only put U+FFFD in their place. So any that the text really has are hidden while those are removed.
+    """
+    replacement, text = "\N{REPLACEMENT CHARACTER}", content.cast("string")
+    disguises = {"\1": "\1\2", replacement: "\1\3"}
+    for character, disguise in disguises.items():
+        text = F.replace(text, F.lit(character), F.lit(disguise))
+    text = without(F.make_valid_utf8(text), replacement)
+    for character, disguise in reversed(disguises.items()):
+        text = F.replace(text, F.lit(disguise), F.lit(character))
+    return F.coalesce(F.try_validate_utf8(content.cast("string")), text)
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of empty text."""
     return F.nullif(text, F.lit(""))

@@ -5,18 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.entries import body_lines
+from firmlake.functions.entries import body_lines, entry_count
 from firmlake.functions.identifiers import bare_number
+from firmlake.functions.text import or_else
 from firmlake.operators.filings import (
     METADATA_KEYS,
     account_column,
     has_account,
     is_filing_path,
     locate_filings,
+    original_content,
     with_entries,
     with_filing_key,
     with_final_entries,
 )
+from firmlake.operators.kpis import with_kpis
 from firmlake.operators.registry import COMPANY, COMPANY_TABLES, ENTITY, ENTITY_TABLES, Registry
 from firmlake.operators.reports import stack
 
@@ -103,3 +106,12 @@ def filing_coverage(companies: DataFrame, files: DataFrame, missing: DataFrame,
     expected = companies.select(COMPANY, F.explode(F.lit(list(years))).alias("fiscal_year"))
     covered = expected.join(counts, keys, "left").fillna(0)
     return covered.select(*keys, "stored_filings", "missing_count", coverage.alias("coverage"))
+
+
+def filing_damage(stored: DataFrame) -> DataFrame:
+    """Per filing of the lake's table, how many of its bytes were not UTF-8, and the figures that the rest gives."""
+    size = F.length(original_content()).cast("bigint")
+    counts = {"size_bytes": size, "dropped_bytes": size - F.octet_length("body"), "entry_count": entry_count("body")}
+    name = F.when(F.col("entry_count") > 0, or_else("entity_name", "")).alias("entity_name")
+    figures = with_kpis(stored.withColumns(counts))
+    return figures.select("file_path", *counts, name, "revenue", "ebitda", "net_result", "equity", "financial_debt")

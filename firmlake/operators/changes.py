@@ -31,3 +31,11 @@ def registry_changes(old: Registry, new: Registry, fields: Sequence[str] = WATCH
     change_type = F.when(F.isnull("old"), "new_company").when(F.isnull("old_value"), "filled").otherwise("changed")
     differing = values.where(F.isnotnull("new_value") & ~F.equal_null("new_value", "old_value"))
     return differing.select(COMPANY, "field_name", change_type.alias("change_type"), "old_value", "new_value")
+
+
+def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Add whether each company's row was ``inserted``, ``updated`` or is ``unchanged``; null equals null."""
+    fields, earlier = F.struct(*after.drop(COMPANY).columns), F.col("before")
+    outcome = F.when(earlier.isNull(), "inserted").when(earlier == fields, "unchanged").otherwise("updated")
+    compared = after.join(before.select(COMPANY, fields.alias("before")), COMPANY, "left")
+    return compared.select(*after.columns, outcome.alias("outcome"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmlake.functions import entries
 from firmlake.functions.amounts import is_amount, parse_amount
 from firmlake.functions.lists import computed_once, or_empty
-from firmlake.functions.text import matches_whole
+from firmlake.functions.text import matches_whole, readable_text
 from firmlake.operators.registry import COMPANY
 
 FILING_KEY = (COMPANY, "fiscal_year", "reference")
@@ -50,6 +50,21 @@ def locate_filings(files: DataFrame) -> DataFrame:
     return with_filing_key(files.where(is_filing_path()))
 
 
+def with_text(files: DataFrame) -> DataFrame:
+    """Replace each file's bytes, its ``content``, by the ``body`` that can be read from them. Null is an empty file.
+
+    Bytes that are not UTF-8 are left out and never guessed at. A file that has any keeps its ``damaged_content``.
+    """
+    content = F.coalesce("content", F.lit(b""))
+    damaged = F.when(~F.is_valid_utf8(content.cast("string")), content)
+    return files.withColumns({"body": readable_text(content), "damaged_content": damaged}).drop("content")
+
+
+def original_content() -> Column:
+    """The bytes that :func:`with_text` was given."""
+    return F.coalesce("damaged_content", F.col("body").cast("binary"))
+
+
 def readable_filings(files: DataFrame) -> DataFrame:
     """The filings that have at least one entry."""
     return locate_filings(files).where(entries.has_entry("body"))

@@ -49,8 +49,14 @@ class KeySet:
 
     def filter(self, rows: DataFrame, key: str | None = None) -> DataFrame:
         """The rows whose column ``key``, by default the one of the same name, is in the set."""
-        key = key or self.key
-        return attach_small(rows, self.rows.toDF(key), [key], "left_semi").select(rows.columns)
+        return self._joined(rows, key or self.key, "left_semi")
+
+    def exclude(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """The rows that :meth:`filter` leaves out."""
+        return self._joined(rows, key or self.key, "left_anti")
+
+    def _joined(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        return attach_small(rows, self.rows.toDF(key), [key], how).select(rows.columns)
 
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

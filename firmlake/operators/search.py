@@ -11,7 +11,7 @@ from firmlake.functions.text import or_else
 from firmlake.operators.activities import distinct_activities
 from firmlake.operators.attributes import REGISTERED_OFFICE, with_primary_name
 from firmlake.operators.codes import decode_padded
-from firmlake.operators.merges import KeySet
+from firmlake.operators.lookups import KeyLookup
 from firmlake.operators.picks import first_per_key, top_n_per_key
 from firmlake.operators.registry import COMPANY, Registry, by_company
 from firmlake.operators.reports import stack
@@ -20,13 +20,18 @@ SHORTEST_SEARCH = 2
 LABELS_ON_A_CARD = 2
 
 
+def number_prefix(text: str) -> str | None:
+    """The digits of a search text that is made of nothing but digits, dots and dashes."""
+    digits = re.sub(r"[.-]", "", text.strip())
+    return digits if digits.isdigit() else None
+
+
 def _matches(text: str, literal: bool) -> Column:
     if len(text) < SHORTEST_SEARCH:
         return F.lit(False)
+    if prefix := number_prefix(text):
+        return F.col(COMPANY).startswith(prefix)
     text = text.strip()
-    digits = re.sub(r"[.-]", "", text)
-    if digits.isdigit():
-        return F.col(COMPANY).startswith(digits)
     # The flags fold the case of accented letters too, and make only LF a line break.
     return F.col("primary_name").rlike("(?iud)" + (re.escape(text) if literal else text))
 
@@ -48,10 +53,10 @@ def _card(city: str, zipcode: str, labels: Column) -> list[Column | str]:
     return [COMPANY, "primary_name", "status_label", "form_label", *place, labels.alias("activity_labels")]
 
 
-def search_cards(documents: DataFrame) -> DataFrame:
-    """What a list of results shows of each clean document."""
+def search_cards(documents: DataFrame, *keep: str) -> DataFrame:
+    """What a list of results shows of each clean document, and any more columns to ``keep``."""
     labels = F.slice(F.array_remove("activities.nace_label", ""), 1, LABELS_ON_A_CARD)
-    return documents.select(_card("address.municipality_fr", "address.zipcode", labels))
+    return documents.select(*_card("address.municipality_fr", "address.zipcode", labels), *keep)
 
 
 def registry_cards(registry: Registry) -> DataFrame:
@@ -72,4 +77,4 @@ def registry_cards(registry: Registry) -> DataFrame:
 def lookup_enterprises(wanted: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """The records of the wanted companies in several sources of (company, key, label) rows."""
     records = stack("record_type", {name: rows.toDF(COMPANY, "record_key", "label") for name, rows in sources.items()})
-    return KeySet(wanted, COMPANY).filter(records).select(COMPANY, "record_type", "record_key", "label")
+    return KeyLookup(wanted, COMPANY).filter(records).select(COMPANY, "record_type", "record_key", "label")

@@ -13,7 +13,7 @@ from firmlake.concurrency import for_each
 from firmlake.errors import MissingInput
 from firmlake.operators import deposits
 from firmlake.operators.cohorts import sector_cohort
-from firmlake.operators.filings import FILING_KEY
+from firmlake.operators.filings import FILING_KEY, with_text
 from firmlake.operators.kpis import REFRESH_RULES, RatioRules, filing_kpis
 from firmlake.operators.merges import present_in
 from firmlake.operators.registry import COMPANY, Registry
@@ -83,7 +83,8 @@ def land_filings(store: FilingStore, eligible: DataFrame, payloads: DataFrame, n
     """
     fetched = deposits.with_downloads(deposits.missing_filings(eligible, store.read()), payloads).where(is_good())
     stamps = [F.lit(None).cast("int").alias("load_no"), F.lit(now).alias("stored_at")]
-    return store.stored.append(fetched.select("file_path", *FILING_KEY, "payload_id", *stamps, "body"))
+    content = F.col("body").cast("binary").alias("content")
+    return store.stored.append(with_text(fetched.select("file_path", *FILING_KEY, "payload_id", *stamps, content)))
 
 
 def _work_list(lake: Lake, job: str, now: datetime, companies: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Archiving downloaded PDFs under their standard names.
+"""Archiving downloaded PDFs byte for byte, each once under its kind and name, with its size and SHA-256 digest.
 
-An archive is a table keyed by file name rather than a folder of small files, so that it can be
-listed, joined and copied at any size.
+The archive is a table rather than a folder of small files, so that it can be listed, joined and copied at any size.
+A stored file is never replaced.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,57 +9,107 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.text import or_else, without
 from firmlake.operators.deposits import current_listings, extract_deposits
-from firmlake.operators.merges import absent_from
+from firmlake.operators.lookups import KeyLookup
+from firmlake.operators.merges import absent_from, attach, present_in
 from firmlake.operators.picks import first_per_key
 from firmlake.operators.registry import COMPANY
+from firmlake.operators.reports import count_as, side_by_side
 from firmlake.operators.responses import good_responses
 from firmlake.operators.statutes import extract_statutes
 from firmlake.scratch import materialize
+from firmlake.sources import folders
 from firmlake.sources.lake import Lake
-from firmlake.sources.tables import Table
 
 # A smaller body that does not claim to be a PDF is taken for an error page.
 SMALLEST_UNTYPED_PDF = 1000
 
+PDF_SIGNATURE = b"%PDF-"
 
-def catalog_documents(archive: Table, records: DataFrame, downloads: DataFrame, id_column: str) -> DataFrame:
-    """Store the download of each record under its ``file_name``, and say which records are held.
+_KEY = ("file_name", "document_kind")
+
+
+def archive_files(lake: Lake, files: DataFrame) -> DataFrame:
+    """Archive rows of ``document_kind``, ``file_name`` and binary ``content``, whether or not they are PDFs.
 
-    Adds ``is_stored`` and ``size_bytes``. Records with the same name share one file, a stored file is
-    never replaced, and it stays held when a later download of it fails.
+    Without a column ``enterprise_number``, a file belongs to the number that its name begins with. Of several new files
+    with one name, that with the lowest number and then digest counts. Returns one row: the names added and known
+    already, and the stray rows that lack a kind, a name or content.
     """
-    request = [COMPANY, id_column]
-    downloads = downloads.withColumnRenamed("resource_id", id_column)
-    matched = materialize(records.join(downloads.select(*request, "size_bytes"), request, "left"), "archive-records")
-
-    # Which download becomes which file is settled without the bodies, so that they move only once.
-    files = first_per_key(matched.dropna(subset=["file_name", "size_bytes"]), ["file_name"], COMPANY, "position")
-    if archive.exists():
-        files = absent_from(files, archive.read(), ["file_name"])
-    bodies = downloads.select(*request, F.col("body").cast("binary").alias("content"))
-    archive.append(files.select(*request, "file_name", "size_bytes").join(bodies, request))
+    if COMPANY not in files.columns:
+        files = files.withColumn(COMPANY, _named_company())
+    described = _described(files.select(*_KEY, COMPANY, "content").dropna(subset=[*_KEY, "content"]))
+    added = _append(lake, first_per_key(_unknown(lake, described), _KEY, COMPANY, "digest"))
+    return _report(files.withColumn("file_name", F.when(F.col("content").isNotNull(), F.col("file_name"))), added)
 
-    held = archive.read().select(*request, "file_name", F.col("size_bytes").alias("held_bytes"))
-    size = F.when(F.col("file_name").isNotNull(), F.coalesce("held_bytes", "size_bytes"))
-    catalog = matched.join(held, [*request, "file_name"], "left")
-    return catalog.select(*records.columns, size.isNotNull().alias("is_stored"), size.alias("size_bytes"))
 
+def archive_pdf_folder(lake: Lake, root: str, kind: str | None = None) -> DataFrame:
+    """:func:`archive_files` for a folder of one ``kind``, or else of ``{kind}/{name}``. Only new files are opened."""
+    parts = F.split("file_path", "/", 2) if kind is None else F.array(F.lit(kind), "file_path")
+    key = {"document_kind": F.get(parts, 0), "file_name": F.get(parts, 1)}
+    offered = folders.list_files(lake.spark, root).withColumns(key)
+    files = folders.open_files(_unknown(lake, offered.dropna()), root).withColumns(key)
+    return _report(offered, _append(lake, _described(files.withColumn(COMPANY, _named_company()))))
 
-def _downloads(payloads: DataFrame, source: str) -> DataFrame:
-    return good_responses(payloads.withColumn("size_bytes", F.octet_length("body").cast("bigint")), source)
 
+def archived_files(lake: Lake, wanted: DataFrame) -> DataFrame:
+    """The stored rows of the wanted (``document_kind``, ``file_name``), without reading the other files' bytes."""
+    return present_in(lake.pdfs.read_of(KeyLookup(wanted, "file_name")), wanted, _KEY)
 
-def _pdf_name(*parts: Column | str) -> Column:
-    """The parts joined by underscores as a ``file_name``; null if any part is."""
-    separated = [piece for part in parts for piece in (F.lit("_"), part)][1:]
-    return F.concat(*separated, F.lit(".pdf")).alias("file_name")
+
+def restore_files(lake: Lake, wanted: DataFrame, root: str) -> DataFrame:
+    """Write the wanted files to ``{root}/{kind}/{name}``, and return each ``file_path`` with its ``outcome``.
+
+    That is ``unknown`` for a file that is not archived; see :func:`firmlake.sources.folders.write_files` for the rest.
+    """
+    path = F.concat_ws("/", "document_kind", "file_name").alias("file_path")
+    outcomes = folders.write_files(archived_files(lake, wanted).select(path, "content"), root)
+    return wanted.select(path).distinct().join(outcomes, "file_path", "left").fillna({"outcome": "unknown"})
+
+
+def archive_inventory(lake: Lake) -> DataFrame:
+    """What the stored bytes of each file are now: their size and digest, and whether they begin like a PDF.
+
+    ``is_intact`` compares them with what was recorded, and ``copy_count`` is the files that have the same bytes.
+    """
+    stored = lake.pdfs.read().withColumn("recorded", F.struct("size_bytes", "digest"))
+    checks = {
+        "is_pdf": F.substring("content", 1, len(PDF_SIGNATURE)) == F.lit(PDF_SIGNATURE),
+        "is_intact": F.col("recorded").eqNullSafe(F.struct("size_bytes", "digest")),
+    }
+    columns = ["document_kind", "file_name", COMPANY, "size_bytes", "digest", *checks]
+    files = materialize(_described(stored).withColumns(checks).select(columns), "archived-files")
+    copies = files.groupBy("digest").agg(F.count("*").alias("copy_count"))
+    return attach(files, copies, ["digest"]).select(*columns, "copy_count")
+
+
+def catalog_documents(lake: Lake, kind: str, records: DataFrame, downloads: DataFrame, id_column: str) -> DataFrame:
+    """Store the download of each record under its ``file_name``, and say which records are held.
+
+    Adds ``is_stored`` and ``size_bytes``. Records with the same name share one file, and it stays held when a later
+    download of it fails. A file that came from a folder is held for every record of its name.
+    """
+    request, named = [COMPANY, "resource_id"], {"resource_id": F.col(id_column), "document_kind": F.lit(kind)}
+    matched = records.withColumns(named).join(downloads.select(*request, "size_bytes"), request, "left")
+    matched = materialize(matched, "archive-records")
+
+    # Which download becomes which file is settled without the bodies.
+    files = first_per_key(matched.dropna(subset=["file_name", "size_bytes"]), _KEY, COMPANY, "position")
+    bodies = downloads.select(*request, F.col("body").cast("binary").alias("content"))
+    _append(lake, _described(_unknown(lake, files).select(*request, *_KEY).join(bodies, request)))
+
+    source = F.when(F.col("resource_id").isNotNull(), F.struct(*request)).alias("source")
+    held = lake.pdfs.read().select(*_KEY, source, F.col("size_bytes").alias("held_bytes"))
+    is_own = F.col("source").isNull() | (F.col("source") == F.struct(*request))
+    size = F.when(F.col("file_name").isNotNull(), F.coalesce(F.when(is_own, F.col("held_bytes")), "size_bytes"))
+    catalog = attach(matched, held, _KEY)
+    return catalog.select(*records.columns, size.isNotNull().alias("is_stored"), size.alias("size_bytes"))
 
 
 def archive_deposit_pdfs(lake: Lake, payloads: DataFrame) -> DataFrame:
     """Archive the PDF of every listed deposit as ``{number}_{year}_{reference}.pdf``."""
     name = _pdf_name("listed_number", "period_end_year", "reference")
     listed = extract_deposits(current_listings(payloads)).select(COMPANY, "position", "deposit_id", name)
-    return catalog_documents(lake.deposit_pdfs, listed, _downloads(payloads, "deposit_pdf"), "deposit_id")
+    return catalog_documents(lake, "deposit", listed, _downloads(payloads, "deposit_pdf"), "deposit_id")
 
 
 def archive_statutes(lake: Lake, payloads: DataFrame) -> DataFrame:
@@ -68,4 +118,38 @@ def archive_statutes(lake: Lake, payloads: DataFrame) -> DataFrame:
     deeds = extract_statutes(payloads).select(COMPANY, "position", "document_id", "deed_date", "title", name)
     is_document = F.col("content_type").contains("pdf") | (F.col("size_bytes") >= SMALLEST_UNTYPED_PDF)
     downloads = _downloads(payloads, "statute_pdf").where(is_document)
-    return catalog_documents(lake.statute_pdfs, deeds, downloads, "document_id")
+    return catalog_documents(lake, "statute", deeds, downloads, "document_id")
+
+
+def _unknown(lake: Lake, files: DataFrame) -> DataFrame:
+    return absent_from(files, lake.pdfs.read(), _KEY) if lake.pdfs.exists() else files
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.withColumns({"size_bytes": F.length("content").cast("bigint"), "digest": F.sha2("content", 256)})
+
+
+def _append(lake: Lake, files: DataFrame) -> DataFrame:
+    request = "resource_id" if "resource_id" in files.columns else F.lit(None).cast("string").alias("resource_id")
+    return lake.pdfs.append(files.select(*_KEY, COMPANY, request, "size_bytes", "digest", "content"))
+
+
+def _report(offered: DataFrame, added: DataFrame) -> DataFrame:
+    names = offered.select(*_KEY)
+    stray = count_as(names.where(F.concat(*_KEY).isNull()), "files_stray")
+    counts = side_by_side(count_as(added, "files_added"), count_as(names.dropna().distinct(), "files_known"), stray)
+    return counts.withColumn("files_known", F.col("files_known") - F.col("files_added"))
+
+
+def _named_company() -> Column:
+    return F.substring_index(F.substring_index("file_name", "/", -1), "_", 1)
+
+
+def _downloads(payloads: DataFrame, source: str) -> DataFrame:
+    return good_responses(payloads.withColumn("size_bytes", F.octet_length("body").cast("bigint")), source)
+
+
+def _pdf_name(*parts: Column | str) -> Column:
+    """The parts joined by underscores as a ``file_name``; null if any part is."""
+    separated = [piece for part in parts for piece in (F.lit("_"), part)][1:]
+    return F.concat(*separated, F.lit(".pdf")).alias("file_name")

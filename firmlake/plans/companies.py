@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.changes import with_outcome
 from firmlake.operators.merges import absent_from
 from firmlake.operators.pages import first_officer_lists
 from firmlake.operators.picks import first_per_key
@@ -23,12 +24,8 @@ def upsert_companies(lake: Lake, records: DataFrame) -> DataFrame:
     ``inserted``, ``updated`` or ``unchanged``. Unchanged rows are not written again.
     """
     stored = lake.companies.read()
-    fields = F.struct(*stored.drop(COMPANY).columns)
     incoming = first_per_key(records, [COMPANY], "line_no").select(stored.columns).replace("", None)
-    before = F.col("before")
-    outcome = F.when(before.isNull(), "inserted").when(before == fields, "unchanged").otherwise("updated")
-    compared = incoming.join(stored.select(COMPANY, fields.alias("before")), COMPANY, "left")
-    changes = materialize(compared.select(*stored.columns, outcome.alias("outcome")), "company-changes")
+    changes = materialize(with_outcome(incoming, stored), "company-changes")
     lake.companies.upsert(changes.where(F.col("outcome") != "unchanged").drop("outcome"))
     return changes.select(COMPANY, "outcome")
 

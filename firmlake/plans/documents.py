@@ -8,6 +8,7 @@ from firmlake.concurrency import for_each
 from firmlake.errors import MissingInput
 from firmlake.operators.documents import CHILD_LISTS, assemble, child_list, clean_documents, document_roots
 from firmlake.operators.registry import Registry
+from firmlake.plans.search_index import build_search_index, has_search_index
 from firmlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -38,10 +39,15 @@ def ingest_documents(lake: Lake, registry: Registry, from_pass: int = 0) -> int:
 
 
 def rebuild_clean_documents(lake: Lake, labels: DataFrame) -> int:
-    """Replace the clean documents by those of the stored raw ones, and return how many there are."""
+    """Replace the clean documents by those of the stored raw ones, and return how many there are.
+
+    If the lake has a search index, that is rebuilt too.
+    """
     raw = lake.raw_documents.read()
     if raw.isEmpty():
         raise MissingInput("There are no raw documents to clean.")
     stored = lake.clean_documents.replace(clean_documents(raw, labels)).count()
     log.info("Stored %d clean documents.", stored)
+    if has_search_index(lake):
+        build_search_index(lake)
     return stored

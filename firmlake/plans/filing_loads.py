@@ -1,32 +1,66 @@
-"""Loading a tree of small filing files into the lake's table, so that no other job has to list the tree."""
+"""Loading small filing files into the lake's table, so that no other job has to list or open them.
+
+Every filing is stored once, however malformed, as its text and so that its bytes can be had back. A load returns one
+row: its ``load_no``, and how many files were added, known already, stray, or gone when they were to be opened. The
+added ones are also counted as intact or damaged. A load that is run again after a stop keeps its number.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.text import or_else
-from firmlake.operators.filings import FILING_KEY, is_filing_path, locate_filings
+from firmlake.operators.filings import FILING_KEY, is_filing_path, locate_filings, with_text
 from firmlake.operators.merges import KeySet, absent_from
-from firmlake.operators.reports import count_as, side_by_side
+from firmlake.operators.reports import side_by_side
+from firmlake.sources import folders
 from firmlake.sources.lake import Lake
 
 
+def load_filing_folder(lake: Lake, root: str, manifest: DataFrame | None = None) -> DataFrame:
+    """Add the filings under ``root`` that the table lacks. No other file is opened.
+
+    With a ``manifest`` of paths relative to ``root``, such as a storage inventory, the tree is not even listed.
+    """
+    folders.require_folder(lake.spark, root)
+    offered = folders.list_files(lake.spark, root) if manifest is None else manifest.select("file_path").distinct()
+    return _load(lake, offered, lambda new: folders.open_files(new, root))
+
+
 def store_filings(lake: Lake, files: DataFrame) -> DataFrame:
-    """Add the filings among ``files`` that the table lacks, however malformed; a null body is stored as empty.
+    """Add the filings that the table lacks, from one row per ``file_path`` with its ``content`` or its text ``body``.
 
-    Returns one row: the ``load_no``, and how many files were added, known already and stray. A load
-    that is run again after a stop keeps its number.
+    Null stands for an empty file. Without a column ``stored_at``, files count as stored now.
     """
-    load_no = (lake.filing_loads.read().count() if lake.filing_loads.exists() else 0) + 1
-    new = locate_filings(files)
-    if lake.filings.exists():
-        # Which files are new is settled on their paths, so that the bodies of known ones are not shuffled.
-        new = KeySet(absent_from(new, lake.filings.read(), ["file_path"]), "file_path").filter(new)
-    origin = [F.lit(None).cast("bigint").alias("payload_id"), F.lit(load_no).alias("load_no")]
-    lake.filings.append(new.select("file_path", *FILING_KEY, *origin, "stored_at", or_else("body", "").alias("body")))
-
-    seen = files.agg(F.count_if(is_filing_path()).alias("filings"), F.count_if(~is_filing_path()).alias("files_stray"))
-    added = count_as(lake.filings.read().where(F.col("load_no") == load_no), "files_added")
-    known = (F.col("filings") - F.col("files_added")).alias("files_known")
-    return lake.filing_loads.append(
-        side_by_side(seen, added).select(F.lit(load_no).alias("load_no"), "files_added", known, "files_stray")
+    if "content" not in files.columns:
+        files = files.withColumn("content", F.col("body").cast("binary"))
+    if "stored_at" not in files.columns:
+        files = files.withColumn("stored_at", F.current_timestamp())
+    # Which files are new is settled on their paths, so that the bodies of known ones are not shuffled.
+    return _load(lake, files, lambda new: KeySet(new, "file_path").filter(files) if lake.filings.exists() else files)
+
+
+def completed_loads(lake: Lake) -> int:
+    """The number of the last load that ran to its end, or 0."""
+    return lake.filing_loads.read().count() if lake.filing_loads.exists() else 0
+
+
+def _load(lake: Lake, offered: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    load_no, paths = completed_loads(lake) + 1, offered.select("file_path")
+    filings = paths.where(is_filing_path())
+    new = absent_from(filings, lake.filings.read(), ["file_path"]) if lake.filings.exists() else filings
+    origin = F.lit(None).cast("bigint").alias("payload_id"), F.lit(load_no).alias("load_no")
+    files = locate_filings(with_text(fetch(new)))
+    lake.filings.append(files.select("file_path", *FILING_KEY, *origin, "stored_at", "body", "damaged_content"))
+
+    stored, is_damaged = lake.filings.read(), F.col("damaged_content").isNotNull()
+    seen = paths.join(stored.select("file_path", F.zeroifnull("load_no").alias("load_no")), "file_path", "left").agg(
+        F.count_if(F.col("load_no") < load_no).alias("files_known"),
+        F.count_if(~is_filing_path()).alias("files_stray"),
+        F.count_if(is_filing_path() & F.col("load_no").isNull()).alias("files_gone"),
+    )
+    added = stored.where(F.col("load_no") == load_no).agg(
+        F.count_if(~is_damaged).alias("files_intact"), F.count_if(is_damaged).alias("files_damaged")
     )
+    total = (F.col("files_intact") + F.col("files_damaged")).alias("files_added")
+    return lake.filing_loads.append(side_by_side(seen, added).select(F.lit(load_no).alias("load_no"), total, "*"))

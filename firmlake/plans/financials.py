@@ -10,6 +10,7 @@ from firmlake.operators.history import financial_history
 from firmlake.operators.kpis import BUILD_RULES, RatioRules, filing_kpis
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.reports import count_as, side_by_side
+from firmlake.plans.filing_loads import completed_loads
 from firmlake.sources.lake import FilingStore, Lake
 
 
@@ -30,10 +31,30 @@ def build_history(lake: Lake, files: DataFrame, now: datetime, rules: RatioRules
     )
 
 
-def refresh_financials(lake: Lake, store: FilingStore, since: datetime, now: datetime) -> DataFrame:
-    """Rebuild, from all their files, only the companies with a filing stored at or after ``since``.
+def rebuild_history(lake: Lake, store: FilingStore, now: datetime) -> DataFrame:
+    """:func:`build_history` from all filings on hand, noting the run for the next refresh to start from."""
+    loads = completed_loads(lake)
+    report = build_history(lake, store.read(), now)
+    note_history_run(lake, loads, now)
+    return report
 
-    Those are found from paths and times alone, and no other company's filing is parsed.
+
+def refresh_financials(lake: Lake, store: FilingStore, since: datetime | None, now: datetime) -> DataFrame:
+    """Rebuild, from all their files, only the companies that have a new filing. No other company's is read.
+
+    A filing is new if it was stored at or after ``since``, by default the time of the last rebuild or refresh. A copied
+    file can carry any time, so it is also new if a load has added it since that run.
     """
-    changed = locate_filings(store.read().where(F.col("stored_at") >= F.lit(since)))
-    return build_history(lake, store.read_of(changed), now)
+    loads, runs = completed_loads(lake), lake.history_runs
+    covered, last_run = runs.read().toArrow().to_pylist()[0].values() if runs.exists() else (0, None)
+    is_recent = F.col("stored_at") >= F.lit(since or last_run) if since or last_run else F.lit(True)
+    changed = locate_filings(store.read().where(is_recent | (F.col("load_no") > covered)))
+    report = build_history(lake, store.read_of(changed), now)
+    note_history_run(lake, loads, now)
+    return report
+
+
+def note_history_run(lake: Lake, loads: int, now: datetime) -> None:
+    """Record that the history holds the filings of this many loads, and those stored before ``now``."""
+    run = lake.spark.range(1, numPartitions=1).select(F.lit(loads).alias("load_no"), F.lit(now).alias("run_at"))
+    lake.history_runs.replace(run)

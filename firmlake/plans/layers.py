@@ -17,7 +17,7 @@ from firmlake.concurrency import for_each
 from firmlake.errors import LayerFailed, MissingInput
 from firmlake.operators import profiles, statistics
 from firmlake.operators.cleaning import with_lineage
-from firmlake.operators.registry import Registry
+from firmlake.operators.registry import COMPANY, ENTITY, REGISTRY_TABLES, Registry
 from firmlake.operators.reports import count_as, stack, table_census
 from firmlake.sources.lake import Lake
 from firmlake.sources.registry_csv import read_registry_file
@@ -32,6 +32,8 @@ SILVER_TABLES = {
     "all_activities": ("company_name", "nace_label"),
     "branch_profile": ("parent_name", "parent_form_label"),
 }
+# The column by which each silver table is looked up.
+SILVER_KEYS = dict.fromkeys(SILVER_TABLES, COMPANY) | {"all_activities": ENTITY}
 GOLD_INPUTS = ("enterprise_profile", "establishment_profile", "all_activities")
 
 # Each gold table, with the column that is summed as its control total.
@@ -88,10 +90,19 @@ def bronze_registry(lake: Lake) -> Registry:
     return Registry(load)
 
 
+def replace_table(lake: Lake, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace one table of a layer, and return it as stored."""
+    return lake.snapshot(layer, name).replace(rows, SILVER_KEYS.get(name), one_each=name == "enterprise_profile")
+
+
 def _store(lake: Lake, layer: str, tables: Mapping[str, DataFrame], now: datetime) -> dict[str, DataFrame]:
-    return for_each(
-        lake.spark, tables, lambda name: lake.snapshot(layer, name).replace(with_lineage(tables[name], layer, now))
-    )
+    stamped = {name: with_lineage(rows, layer, now) for name, rows in tables.items()}
+    return for_each(lake.spark, stamped, lambda name: replace_table(lake, layer, name, stamped[name]))
+
+
+def store_bronze(lake: Lake, registry: Registry, now: datetime) -> None:
+    """Make a registry that is already held as tables the bronze layer."""
+    _store(lake, "bronze", {name: registry.table(name) for name in REGISTRY_TABLES}, now)
 
 
 def build_silver(lake: Lake, registry: Registry, now: datetime, tables: Collection[str] = SILVER_TABLES) -> DataFrame:
@@ -112,17 +123,25 @@ def build_silver(lake: Lake, registry: Registry, now: datetime, tables: Collecti
     return stack("table_name", {table: filled(rows, *SILVER_TABLES[table]) for table, rows in stored.items()})
 
 
-def gold_tables(profile: DataFrame, establishments: DataFrame, activities: DataFrame) -> dict[str, DataFrame]:
-    """The four aggregates of the silver profiles."""
-    sector_labels = activities.select("nace_code", "nace_label").distinct()
+def company_aggregates(profile: DataFrame, establishments: DataFrame, activities: DataFrame) -> dict[str, DataFrame]:
+    """The gold tables in which each row rests on the silver rows of one company."""
     return {
         "company_directory": statistics.with_child_counts(profile, establishments, activities),
-        "activity_stats": statistics.activity_stats(activities, sector_labels),
         "establishment_stats": statistics.establishment_stats(establishments),
-        "geo_stats": statistics.geo_stats(profile),
     }
 
 
+def market_aggregates(profile: DataFrame, activities: DataFrame) -> dict[str, DataFrame]:
+    """The gold tables that count across companies."""
+    labels = activities.select("nace_code", "nace_label").distinct()
+    return {"activity_stats": statistics.activity_stats(activities, labels), "geo_stats": statistics.geo_stats(profile)}
+
+
+def gold_tables(profile: DataFrame, establishments: DataFrame, activities: DataFrame) -> dict[str, DataFrame]:
+    """The four aggregates of the silver profiles."""
+    return company_aggregates(profile, establishments, activities) | market_aggregates(profile, activities)
+
+
 def export_documents(lake: Lake, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Replace each table's serving collection by one JSON document per row, and count the documents.
 

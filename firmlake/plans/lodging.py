@@ -11,7 +11,7 @@ from firmlake.operators.documents import NOT_SCRAPED
 from firmlake.operators.registry import COMPANY, Registry
 from firmlake.plans.acquisition import acquire_filings, enqueue
 from firmlake.plans.documents import ingest_documents, rebuild_clean_documents
-from firmlake.plans.financials import build_history
+from firmlake.plans.financials import rebuild_history
 from firmlake.sources.lake import FilingStore, Lake
 
 STAGES = ("nest", "clean", "enqueue", "acquire", "history", "all")
@@ -35,7 +35,7 @@ def run_lodging(
     if stage in ("acquire", "all"):
         acquire_filings(lake, store, payloads, now)
     if stage in ("history", "all"):
-        build_history(lake, store.read(), now)
+        rebuild_history(lake, store, now)
 
 
 def lodging_overview(lake: Lake) -> DataFrame:

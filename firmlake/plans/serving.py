@@ -9,28 +9,46 @@ from pyspark.sql import functions as F
 from firmlake.functions.lists import or_empty
 from firmlake.functions.text import strip
 from firmlake.operators.documents import enterprise_dossier
-from firmlake.operators.history import aligned_lists, financial_history
+from firmlake.operators.history import aligned_lists, financial_history, history_filings
 from firmlake.operators.kpis import filing_kpis
-from firmlake.operators.merges import KeySet
+from firmlake.operators.lookups import KeyLookup
 from firmlake.operators.pages import first_officer_lists
-from firmlake.operators.registry import COMPANY
+from firmlake.operators.registry import COMPANY, ENTITY, ESTABLISHMENT
 from firmlake.operators.reports import count_as, side_by_side
+from firmlake.operators.search import lookup_enterprises
 from firmlake.operators.state import acquisition_state, progress_stats
 from firmlake.sources.datasets import empty_input
 from firmlake.sources.lake import Lake
 
+# Each kind of record in the silver layer: its table, and the columns of its company, its key and its label.
+SILVER_RECORDS = {
+    "profile": ("enterprise_profile", (COMPANY, COMPANY, "legal_name")),
+    "establishment": ("establishment_profile", (COMPANY, ESTABLISHMENT, "establishment_name")),
+    "activity": ("all_activities", (ENTITY, "nace_code", "nace_label")),
+}
+
+
+def lookup_records(lake: Lake, wanted: DataFrame) -> DataFrame:
+    """The profile, establishments and activities of the wanted companies, and their filings if there is a history."""
+    sources = {
+        kind: lake.snapshot("silver", name).read().select(*columns) for kind, (name, columns) in SILVER_RECORDS.items()
+    }
+    if lake.history.exists():
+        sources["filing"] = history_filings(lake.history.read()).select(COMPANY, "reference", "entity_name")
+    return lookup_enterprises(wanted, sources)
+
 
 def open_dossiers(lake: Lake, numbers: Sequence[str], year: int | None = None) -> DataFrame:
     """One row per distinct request: the company's document, history, fetch status and cached officers.
 
     A number matches exactly, but for white space around it. History and officers are shown even if there is
-    no document. The selected filing is the first of ``year``, or else of the latest year. Only the buckets
+    no document. The selected filing is the first of ``year``, or else of the latest year. Only the row groups
     of the requested companies are read, and only the documents need to have been stored.
     """
     spark = lake.spark
     requests = spark.createDataFrame(pa.table({"requested": pa.array(dict.fromkeys(numbers), pa.string())}))
     requests = requests.withColumn(COMPANY, strip("requested"))
-    wanted = KeySet(requests, COMPANY)
+    wanted = KeyLookup(requests, COMPANY)
 
     if lake.history.exists():
         history = lake.history.read_of(wanted).select(COMPANY, "years")

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.concurrency import for_each
-from firmlake.operators import documents, profiles, search
-from firmlake.operators.attributes import with_primary_name
-from firmlake.operators.codes import label_nace
+from firmlake.operators import documents, search
 from firmlake.operators.history import aligned_lists, financial_history
 from firmlake.operators.kpis import filing_kpis
-from firmlake.operators.registry import COMPANY, ENTITY
+from firmlake.operators.merges import attach
+from firmlake.operators.registry import COMPANY
+from firmlake.operators.reports import stack
 from firmlake.operators.responses import from_source
+from firmlake.operators.search_terms import CompanyFilter
 from firmlake.operators.state import acquisition_state
 from firmlake.plans import serving
 from firmlake.plans.acquisition import restore_state
 from firmlake.plans.companies import merge_officers
 from firmlake.plans.documents import ingest_documents, rebuild_clean_documents
 from firmlake.plans.financials import build_history
+from firmlake.plans.layers import GOLD_INPUTS, build_silver
+from firmlake.plans.search_index import SearchIndex, build_search_index
 from firmlake.queries import RUN_TIME
 from firmlake.scratch import materialize
 from firmlake.sources.datasets import load_filings, load_registry, load_table
@@ -27,6 +30,14 @@ from firmlake.sources.lake import Lake
 # A word, a pattern, a name in capitals, a number prefix, a whole number, and a text that is too short.
 SEARCHES = (" hôtel ", "^gîte .*n$", "QUORVANTEL", "04.1", "0200-000-123", "e")
 
+# Active hotels, recently founded legal entities, and two that combine a code with a part of the name.
+FILTERS = {
+    "hotels": CompanyFilter(status="AC", nace_code="55100", classification="MAIN"),
+    "young": CompanyFilter(type_of_enterprise="2", started=("2020-01-01", "2025-12-31")),
+    "named": CompanyFilter(juridical_form="610", name="hôtel"),
+    "short": CompanyFilter(status="ST", name="qu"),
+}
+
 # A number with white space around it, the same with dots, which does not match, and an unknown one.
 TYPED_NUMBERS = (" 0200000123 ", "0200.000.123", "0999999999")
 
@@ -78,23 +89,35 @@ def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.registry_cards(load_registry(spark, data_dir))
 
 
+def _search_index(spark: SparkSession, data_dir: str) -> SearchIndex:
+    lake = Lake.scratch(spark)
+    lake.clean_documents.replace(documents.enterprise_documents(load_registry(spark, data_dir)))
+    build_search_index(lake)
+    return SearchIndex(lake)
+
+
 def search_enterprises(spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCHES) -> DataFrame:
-    """The first twenty matches of each search as result cards. Only those cards are built."""
-    registry = load_registry(spark, data_dir)
-    names = with_primary_name(registry.companies.select(COMPANY), registry.denominations)
-    hits = materialize(search.search_enterprises(names, texts).drop("primary_name"), "hits")
-    cards = search.registry_cards(registry.only(hits))
-    return hits.join(cards, COMPANY).select("search_text", "position", *cards.columns)
+    """Index all companies, and return the first twenty matches of each search as result cards."""
+    return _search_index(spark, data_dir).search(texts)
+
+
+def company_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all companies, and return all matches of every name that a filing states and of four filters."""
+    index, names = _search_index(spark, data_dir), filing_kpis(load_filings(spark, data_dir)).select("entity_name")
+    answers = {"name": lambda: index.find_names(names), "filter": lambda: index.filter(FILTERS)}
+    shown = F.col("request").alias("request_text"), COMPANY, "primary_name", "status"
+    found = stack("request_kind", for_each(spark, answers, lambda kind: answers[kind]().select(*shown)))
+    found, request = materialize(found, "matches"), ["request_kind", "request_text"]
+    counts = found.groupBy(request).agg(F.count("*").alias("match_count"))
+    return attach(found, counts, request, "inner")
 
 
 def lookup_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile, establishments, activities and filings of every company whose page was requested."""
-    registry = load_registry(spark, data_dir)
-    sites = profiles.establishments_with(registry, profiles.establishment_names(registry))
-    sources = {
-        "profile": profiles.enterprise_profile(registry, ["legal_name"]).select(COMPANY, COMPANY, "legal_name"),
-        "establishment": sites.select(COMPANY, "establishment_number", "establishment_name"),
-        "activity": label_nace(registry.activities, registry.labels).select(ENTITY, "nace_code", "nace_label"),
-        "filing": filing_kpis(load_filings(spark, data_dir)).select(COMPANY, "reference", "entity_name"),
-    }
-    return search.lookup_enterprises(from_source(load_table(spark, data_dir, "payloads"), "company_page"), sources)
+    """Store profiles and history, and fetch from them the records of every company whose page was requested."""
+    lake = Lake.scratch(spark)
+    jobs = (
+        lambda: build_silver(lake, load_registry(spark, data_dir), RUN_TIME, GOLD_INPUTS),
+        lambda: build_history(lake, load_filings(spark, data_dir), RUN_TIME),
+    )
+    for_each(spark, jobs, lambda job: job())
+    return serving.lookup_records(lake, from_source(load_table(spark, data_dir, "payloads"), "company_page"))

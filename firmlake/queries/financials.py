@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.concurrency import for_each
 from firmlake.operators import audits, filings, kpis, trends
 from firmlake.operators.history import aligned_lists
 from firmlake.plans import financials
@@ -68,11 +69,16 @@ def financial_history(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
 def refresh_financials(
     spark: SparkSession, data_dir: str, last_build: datetime = LAST_BUILD, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Store the history as of ``last_build``, refresh the companies with newer files, and return it."""
-    lake = Lake.scratch(spark)
-    files = load_filings(spark, data_dir)
-    financials.build_history(lake, files.where(F.col("stored_at") < F.lit(last_build)), last_build)
-    financials.refresh_financials(lake, FilingStore(files, lake.filings), last_build, now)
+    """Load and build what there was at ``last_build``, load the rest, refresh its companies, and return the history."""
+    lake, files = Lake.scratch(spark), load_filings(spark, data_dir)
+    earlier = files.where(F.col("stored_at") < F.lit(last_build))
+    jobs = (
+        lambda: [store_filings(lake, offered) for offered in (earlier, files)],
+        lambda: financials.build_history(lake, earlier, last_build),
+        lambda: financials.note_history_run(lake, 1, last_build),
+    )
+    for_each(spark, jobs, lambda job: job())
+    financials.refresh_financials(lake, FilingStore(None, lake.filings), None, now)
     return aligned_lists(lake.history.read()).drop("last_stored_at")
 
 

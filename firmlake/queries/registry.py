@@ -1,12 +1,18 @@
 """Reading, checking and updating the registry itself."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmlake.operators import audits, changes, reports
+from firmlake.concurrency import for_each
+from firmlake.operators import audits, changes, reports, timeline
 from firmlake.operators.cleaning import normalize_dates
 from firmlake.operators.registry import COMPANY, REGISTRY_TABLES
+from firmlake.plans import layers, updates
 from firmlake.plans.companies import store_companies, upsert_companies
+from firmlake.queries import RUN_TIME
+from firmlake.scratch import materialize
 from firmlake.sources import registry_csv
 from firmlake.sources.datasets import SCHEMAS, load_registry, load_table
 from firmlake.sources.lake import Lake
@@ -39,6 +45,23 @@ def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.registry_changes(load_registry(spark, data_dir), later)
 
 
+def apply_registry_update(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Store the three layers, apply the later extract, and return the directory with what became of each company."""
+    lake, registry = Lake.scratch(spark), load_registry(spark, data_dir)
+    for_each(spark, (layers.store_bronze, layers.build_silver), lambda store: store(lake, registry, now))
+    layers.build_gold(lake, now)
+    directory = lake.snapshot("gold", "company_directory")
+    before = materialize(directory.read(), "earlier-directory")
+    updates.apply_registry_update(lake, load_table(spark, data_dir, "extract_lines"), now)
+    return changes.with_outcome(directory.read().drop("gold_loaded_at"), before)
+
+
+def company_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's start, site openings, deposits, deeds, notices, appointments and links in order of date."""
+    events = timeline.company_events(load_registry(spark, data_dir), load_table(spark, data_dir, "payloads"))
+    return timeline.company_timeline(events)
+
+
 def normalize_start_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start date of every enterprise, establishment and branch row as ISO text and as a date."""
     dates = {

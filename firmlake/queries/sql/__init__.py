@@ -1,7 +1,8 @@
 """What the queries return, stated a second time as plain DuckDB SQL that the tests compare them with.
 
 Each file holds one statement over the input tables and is named for what it computes. A statement
-reads another file's result by that name, after listing it in a comment ``-- uses: a, b``.
+reads another file's result by that name, after listing it in a comment ``-- uses: a, b``. Where it writes
+``{name}`` instead, that statement is put in whole, and so runs on any tables that the file has redefined.
 """
 
 import re
@@ -20,6 +21,7 @@ def statements(*more_folders: Path) -> dict[str, str]:
 
     def compose(name: str) -> str:
         steps = [f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(needs(name)).static_order()]
-        return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+        statement = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+        return re.sub(r"(?<=\()\{(\w+)\}(?=\))", lambda inner: compose(inner[1]), statement)
 
     return {name: compose(name) for name in texts}

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a block. This leaves no files, so a stream can do it forever.
+
+    Lineage stays, and what a lost executor held is computed again.
+    """
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -7,36 +7,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators.filings import FILING_KEY, locate_filings
-from firmlake.operators.merges import KeySet
+from firmlake.operators.lookups import KeyLookup
+from firmlake.operators.merges import KeySet, present_in
 from firmlake.operators.registry import COMPANY
 from firmlake.scratch import scratch_folder
 from firmlake.sources import filesystem
+from firmlake.sources.datasets import empty_input
 from firmlake.sources.snapshots import Snapshot
 from firmlake.sources.tables import Table
 
 
-def _named(layer: str, name: str, *key: str, bucketed_by: str | None = None) -> property:
-    return property(lambda lake: lake.table(layer, name, key, bucketed_by), doc=f"The table ``{layer}/{name}``.")
+def _named(layer: str, name: str, *key: str, bucketed_by: Sequence[str] | None = None) -> property:
+    """A table that is bucketed by its key, unless said otherwise."""
+    columns = key if bucketed_by is None else bucketed_by
+    return property(lambda lake: lake.table(layer, name, key, columns), doc=f"The table ``{layer}/{name}``.")
 
 
 class Lake:
     """The stored tables under one root folder, at ``{layer}/{name}``."""
 
     companies = _named("registry", "companies", COMPANY)
-    raw_documents = _named("documents", "raw", COMPANY)
-    clean_documents = _named("documents", "clean", COMPANY, bucketed_by=COMPANY)
-    officers = _named("documents", "officers", COMPANY, bucketed_by=COMPANY)
-    history = _named("documents", "financial_history", COMPANY, bucketed_by=COMPANY)
-    state = _named("fetch", "state", COMPANY, bucketed_by=COMPANY)
-    events = _named("fetch", "events", bucketed_by=COMPANY)
-    bucket_progress = _named("fetch", "bucket_progress")
+    raw_documents = _named("documents", "raw", COMPANY, bucketed_by=())
+    clean_documents = _named("documents", "clean", COMPANY)
+    officers = _named("documents", "officers", COMPANY)
+    history = _named("documents", "financial_history", COMPANY)
+    state = _named("fetch", "state", COMPANY)
+    events = _named("fetch", "events", bucketed_by=(COMPANY,))
     progress = _named("fetch", "progress")
     offered_filings = _named("fetch", "offered_filings", *FILING_KEY)
-    fetch_health = _named("fetch", "health", "source_name", "hour_start")
-    filings = _named("archive", "filings", "file_path", bucketed_by=COMPANY)
+    fetch_health = _named("fetch", "health", "source_name", "hour_start", bucketed_by=())
+    filings = _named("archive", "filings", "file_path", bucketed_by=(COMPANY,))
+    pdfs = _named("archive", "pdfs", "file_name", "document_kind")
     filing_loads = _named("runs", "filing_loads")
-    deposit_pdfs = _named("archive", "deposit_pdfs", "file_name")
-    statute_pdfs = _named("archive", "statute_pdfs", "file_name")
+    history_runs = _named("runs", "history")
+    pending_update = _named("runs", "pending_update")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -47,12 +51,12 @@ class Lake:
         """A new, empty lake in the shared checkpoint folder."""
         return cls(spark, scratch_folder(spark, "lake"))
 
-    def table(self, layer: str, name: str, key: Sequence[str] = (), bucketed_by: str | None = None) -> Table:
+    def table(self, layer: str, name: str, key: Sequence[str] = (), bucketed_by: Sequence[str] = ()) -> Table:
         """The table ``{layer}/{name}`` that jobs merge into, whether or not it has been written yet."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", key, bucketed_by)
 
     def snapshot(self, layer: str, name: str) -> Snapshot:
-        """A table of the bronze, silver or gold layer."""
+        """A table that is only ever replaced, such as those of the bronze, silver and gold layers."""
         return Snapshot(self.spark, f"{self.root}/{layer}/{name}")
 
     def collection(self, name: str) -> Snapshot:
@@ -74,23 +78,31 @@ class Lake:
 
 
 class FilingStore:
-    """All filings on hand: those held outside the lake, which are only read, and those in its table."""
+    """All filings on hand: those in the lake's table, and any that are held ``outside``, which are only read.
 
-    def __init__(self, outside: DataFrame, stored: Table):
-        self.outside = outside.select("file_path", "stored_at", "body")
-        self.stored = stored
+    A path that is in both places counts once, as the table has it.
+    """
+
+    def __init__(self, outside: DataFrame | None, stored: Table):
+        self.outside, self.stored = outside, stored
 
     def read(self) -> DataFrame:
-        """One row per file: ``file_path``, ``stored_at`` and ``body``."""
-        if not self.stored.exists():
-            return self.outside
-        return self.outside.unionByName(self.stored.read().select(self.outside.columns))
+        """One row per file: ``file_path``, ``stored_at``, ``body``, and the ``load_no`` that added it, if any."""
+        return self._united(self.outside, self.stored.read() if self.stored.exists() else None)
 
     def read_of(self, companies: DataFrame) -> DataFrame:
-        """The filings of some companies. Of the lake's table, only their buckets are read."""
-        wanted = KeySet(companies, COMPANY)
-        files = wanted.filter(locate_filings(self.outside)).select(self.outside.columns)
-        return files.unionByName(self.stored.read_of(wanted).select(files.columns)) if self.stored.exists() else files
+        """The filings of some companies. Of the table, only their row groups are read, and of a tree their files."""
+        wanted = KeyLookup(companies, COMPANY)
+        outside = None if self.outside is None else wanted.filter(locate_filings(self.outside))
+        return self._united(outside, self.stored.read_of(wanted) if self.stored.exists() else None)
+
+    def _united(self, outside: DataFrame | None, stored: DataFrame | None) -> DataFrame:
+        if outside is None:
+            outside = empty_input(self.stored.spark, "filing_files")
+        elif stored is not None:
+            outside = KeySet(present_in(stored, outside, ["file_path"]), "file_path").exclude(outside)
+        files = outside.select("file_path", "stored_at", "body", F.lit(None).cast("int").alias("load_no"))
+        return files if stored is None else files.unionByName(stored.select(files.columns))
 
     def landed_at(self, now: datetime) -> DataFrame:
         """The downloads landed by the run of that time, in any of its attempts."""

@@ -10,15 +10,18 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.errors import MissingInput
 from firmlake.functions.identifiers import bare_number
 from firmlake.functions.text import strip
 from firmlake.operators.cleaning import drop_blank_keys, number_columns
+from firmlake.operators.merges import attach_small, union_all
 from firmlake.operators.registry import Registry
+from firmlake.scratch import materialize
 from firmlake.sources import filesystem
+from firmlake.sources.csv_records import ends_inside_quotes, whole_records
 from firmlake.sources.registry_layout import REGISTRY_FILES, column_name
 
 # Quotes are doubled inside quoted fields; a backslash is an ordinary character.
@@ -26,30 +29,37 @@ DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 _LINE_COLUMNS = ("file_name", "line_no", "line_text")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_URI_SCHEME = "^[^/]*/+"
 
 
 def read_registry_file(spark: SparkSession, folder: str, name: str, multi_line: bool = False) -> DataFrame:
     """Every record of ``{folder}/{name}.csv``: short ones padded with nulls, long ones cut.
 
     The path can also be a folder of parts, each with the header, which are taken in name order.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    ``multi_line`` allows line breaks inside quotes; a large file is still read by many tasks.
     """
     path = _delivered(spark, folder, name)
-    records = spark.read.csv(path, header=True, multiLine=multi_line, recursiveFileLookup=True, **DIALECT)
+    records = spark.read.csv(path, header=True, recursiveFileLookup=True, **DIALECT)
     if not (header := records.columns):
         raise MissingInput(f"{name}.csv is empty, without even a header.")
+    if multi_line:
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        if not lines.where(ends_inside_quotes("value")).isEmpty():
+            return _parse(_spread_records(lines), name, header)
     fields = [F.col("`" + title.replace("`", "``") + "`") for title in header]
     return _bind(_in_file_order(records), name, header, fields)
 
 
 def read_registry_file_lenient(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The records of ``{folder}/{name}.csv``, or of its parts, by the rules of :func:`read_registry_lenient`."""
-    text = spark.read.text(_delivered(spark, folder, name), recursiveFileLookup=True)
-    lines = _in_file_order(text).select(F.lit(f"{name}.csv"), "_line_no", "value").toDF(*_LINE_COLUMNS)
-    if len(text.inputFiles()) > 1 and (header := lines.orderBy("line_no").first()):
-        lines = lines.where((F.col("line_no") == header.line_no) | (F.col("line_text") != header.line_text))
-    return read_registry_lenient(lines, name)
+    return read_registry_lenient(_file_lines(spark, folder, name), name)
+
+
+def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry files that a folder holds, as one table of (``file_name``, ``line_no``, ``line_text``)."""
+    if not (names := [name for name in REGISTRY_FILES if filesystem.exists(spark, f"{folder}/{name}.csv")]):
+        raise MissingInput(f"There are no registry files in {folder}.")
+    # Line numbers depend on how Spark splits the files, so they are stored before several steps rely on them.
+    return materialize(union_all(_file_lines(spark, folder, name) for name in names), "extract-lines")
 
 
 def read_registry(lines: DataFrame, name: str) -> DataFrame:
@@ -74,6 +84,11 @@ def read_registry_lenient(lines: DataFrame, name: str) -> DataFrame:
     return drop_blank_keys(rows, keys[0]) if keys else rows
 
 
+def count_records(lines: DataFrame, name: str) -> int:
+    """How many lines of one file are neither its header nor blank."""
+    return _header_and_records(lines, name)[1].count()
+
+
 def extract_registry(lines: DataFrame) -> Registry:
     """The files in a table of lines as a registry. They are read leniently, and empty fields are null."""
     files = {layout.table: name for name, layout in REGISTRY_FILES.items()}
@@ -92,6 +107,37 @@ def _delivered(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def _file_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The lines of a file, or those of its parts with the header only once."""
+    text = spark.read.text(_delivered(spark, folder, name), recursiveFileLookup=True)
+    lines = _in_file_order(text).select(F.lit(f"{name}.csv"), "_line_no", "value").toDF(*_LINE_COLUMNS)
+    if len(text.inputFiles()) > 1 and (header := lines.orderBy("line_no").first()):
+        lines = lines.where((F.col("line_no") == header.line_no) | (F.col("line_text") != header.line_text))
+    return lines
+
+
+def _spread_records(text: DataFrame) -> DataFrame:
+    """The ``line_no`` and ``line_text`` of the records after each file's header, from lines that were cut at LF."""
+    located = _in_file_order(text.withColumn("split", F.col("_metadata.file_block_start")))
+    lines = located.select("_start", "split", "_line_no", "value").toDF("file", "split", "line_no", "text")
+    lines, is_filled = materialize(lines, "csv-lines"), strip("text") != ""
+
+    # Closing the gaps between splits takes only a table with one row for each.
+    splits = lines.groupBy("file", "split").agg(
+        F.count("*").alias("size"), F.max("line_no").alias("last"), F.min(F.when(is_filled, lines.line_no)).alias("top")
+    )
+    file = Window.partitionBy("file")
+    shift = F.col("file") - F.col("last") + F.sum("size").over(file.orderBy("split"))
+    splits = splits.withColumn("shift", shift).withColumn("header", F.min(F.col("top") + F.col("shift")).over(file))
+    placed = attach_small(lines, materialize(splits, "csv-splits"), ["file", "split"], "inner")
+    placed = placed.withColumn("place", F.col("line_no") + F.col("shift")).where("place > header")
+
+    # As in Spark's own multi-line mode, a file with CRLF has LF inside its fields.
+    record = F.regexp_replace("text", r"\r(?=\n|\z)", "").alias("line_text")
+    records = whole_records(placed.select("file", "place", "text")).where(is_filled)
+    return records.select(F.col("place").alias("line_no"), record)
+
+
 def _header_and_records(lines: DataFrame, name: str) -> tuple[list[str], DataFrame]:
     """The titles in a file's lowest line, and its later lines that are not blank."""
     lines = lines.where(F.col("file_name") == f"{name}.csv")
@@ -130,19 +176,19 @@ def _natural_order(path: str) -> list[str | int]:
 def _in_file_order(records: DataFrame) -> DataFrame:
     """Add ``_line_no``, with gaps, in the same pass that reads the files.
 
-    Each file gets its own range of numbers. Within it a row is numbered from the byte offset of its
+    Each file gets its own range of numbers, from its ``_start``. A row is numbered from the byte offset of its
     split; a task reads fewer rows than a split has bytes, so neighbouring splits cannot overlap.
     """
     row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     numbered = records.withColumns(
         {
-            "_file": F.regexp_replace("_metadata.file_path", _URI_SCHEME, ""),
+            "_file": F.regexp_replace("_metadata.file_path", filesystem.URI_SCHEME, ""),
             "_line_no": F.col("_metadata.file_block_start") + row_in_task + 1,
         }
     )
-    files = sorted((re.sub(_URI_SCHEME, "", uri) for uri in records.inputFiles()), key=_natural_order)
+    files = sorted((re.sub(filesystem.URI_SCHEME, "", uri) for uri in records.inputFiles()), key=_natural_order)
     if len(files) <= 1:
-        return numbered
+        return numbered.withColumn("_start", F.lit(0).cast("bigint"))
     starts = pa.table({"_file": files, "_start": [place * ((1 << 62) // len(files)) for place in range(len(files))]})
     placed = numbered.join(records.sparkSession.createDataFrame(starts), "_file", "left")
     return placed.withColumn("_line_no", F.col("_start") + F.col("_line_no"))

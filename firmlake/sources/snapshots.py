@@ -1,7 +1,8 @@
 """Tables that are only ever replaced, and that any tool can read straight from their folder.
 
 New rows are written aside and then take the folder's name, so a write that stops halfway leaves the
-old rows in place. Nothing is deleted: the old folder is kept among the table's earlier versions::
+old rows in place. After a stop between the two renames, the new rows are read from where they were written.
+Nothing is deleted: the old folder is kept among the table's earlier versions::
 
     gold/geo_stats/
     gold/_versions/geo_stats/00000001-retired/
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from firmlake.errors import MissingInput
 from firmlake.sources import filesystem
+from firmlake.sources.keyed_files import lookup_options
 
 # JSON carries no types. Spark passes over files whose name starts with an underscore.
 _SCHEMA_FILE = "_schema.json"
@@ -34,20 +36,25 @@ class Snapshot:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return filesystem.exists(self.spark, f"{self.path}/{_SCHEMA_FILE}")
+        return self._current_folder() is not None
 
     def read(self) -> DataFrame:
         """The rows with the types that they were written with. The DataFrame is good until the next write."""
-        if not self.exists():
+        if not (folder := self._current_folder()):
             raise MissingInput(f"Nothing is stored at {self.path}.")
-        schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, f"{self.path}/{_SCHEMA_FILE}")))
-        return self.spark.read.load(self.path, self.file_format, schema, **_OPTIONS[self.file_format])
+        schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, f"{folder}/{_SCHEMA_FILE}")))
+        return self.spark.read.load(folder, self.file_format, schema, **_OPTIONS[self.file_format])
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def replace(self, rows: DataFrame, looked_up_by: str | None = None, one_each: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Files can be laid out to be ``looked_up_by`` a column, of whose values there may be only ``one_each``.
+        """
         numbers = [int(name.partition("-")[0]) for name in filesystem.list_names(self.spark, self._versions)]
-        version = f"{self._versions}/{max(numbers, default=0) + 1:08d}"
-        rows.write.save(f"{version}-incoming", self.file_format, **_OPTIONS[self.file_format])
+        version, options = f"{self._versions}/{max(numbers, default=0) + 1:08d}", _OPTIONS[self.file_format]
+        if looked_up_by:
+            rows, options = rows.sortWithinPartitions(looked_up_by), lookup_options(self.spark, looked_up_by, one_each)
+        rows.write.save(f"{version}-incoming", self.file_format, **options)
         filesystem.write_text(self.spark, f"{version}-incoming/{_SCHEMA_FILE}", rows.schema.json())
         if filesystem.exists(self.spark, self.path):
             filesystem.rename(self.spark, self.path, f"{version}-retired")
@@ -55,10 +62,19 @@ class Snapshot:
         return self.read()
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions, which no reader needs."""
-        names = filesystem.list_names(self.spark, self._versions)
+        """The folders of earlier versions, which no reader needs. None is named while the table's own is missing."""
+        names = filesystem.list_names(self.spark, self._versions) if filesystem.exists(self.spark, self.path) else []
         return [f"{self._versions}/{name}" for name in names if name.endswith("retired")]
 
+    def _current_folder(self) -> str | None:
+        def is_complete(folder: str) -> bool:
+            return filesystem.exists(self.spark, f"{folder}/{_SCHEMA_FILE}")
+
+        if is_complete(self.path):
+            return self.path
+        names = [name for name in filesystem.list_names(self.spark, self._versions) if name.endswith("incoming")]
+        return next(filter(is_complete, [*(f"{self._versions}/{name}" for name in reversed(names)), self.path]), None)
+
     @property
     def _versions(self) -> str:
         layer, _, name = self.path.rpartition("/")

@@ -1,29 +1,25 @@
-"""Tables on plain Parquet folders that can be merged into safely, and read a few companies at a time.
+"""Tables on Parquet folders that can be merged into safely, and read a few keys at a time.
 
-Plain files have no ``MERGE``. So every write goes to a new numbered folder, and counts once its
-description lies beside the rows::
-
-    documents/financial_history/00000001-replace/bucket=0/
-    documents/financial_history/00000002-upsert/bucket=5/
-
-A write that stops halfway is never read, and a merge writes only the rows that it changes. Nothing
-is deleted here: :meth:`Table.superseded` names the folders that a retention job may remove. A table
-has one writer at a time.
+Plain files have no ``MERGE``. So every write goes to a new numbered folder, such as ``00000002-upsert``, and counts
+once its description lies beside the rows. A write that stops halfway is never read, and a merge writes only the rows
+that it changes. Nothing is deleted here: :meth:`Table.superseded` names the folders that a retention job may remove.
+A table has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.errors import MissingInput
-from firmlake.operators.merges import KeySet, absent_from, union_all, upsert
-from firmlake.operators.picks import last_per_key
+from firmlake.operators.lookups import KeyLookup
+from firmlake.operators.merges import absent_from
 from firmlake.sources import filesystem
+from firmlake.sources.keyed_files import FOLDER, Buckets
 
 BUCKETS_SETTING = "spark.firmlake.tableBuckets"
 
@@ -39,41 +35,32 @@ _DESCRIPTION = "_table.json"
 class Table:
     """A stored table. Merges need a ``key`` that is unique and never null in the rows given to them.
 
-    With ``bucketed_by``, rows are filed by a hash of that column and sorted by it. The number of buckets
-    is fixed when the table is replaced: that of ``spark.firmlake.tableBuckets``, or else of shuffle partitions.
+    All writes share the buckets of ``bucketed_by``, so merges and joins on those columns move no stored row. Their
+    number is fixed when the table is replaced: that of ``spark.firmlake.tableBuckets``, or else of shuffle partitions.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    bucketed_by: str | None = None
+    bucketed_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._live_folders())
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows as they are now, all or those of some buckets. Later writes do not affect the DataFrame."""
-        return self._merged(self._stored_folders(), buckets)
-
-    def read_of(self, wanted: KeySet) -> DataFrame:
-        """The rows whose ``bucketed_by`` column is wanted. The files of other buckets are not even listed."""
-        buckets = [row[0] for row in wanted.rows.select(self.bucket()).distinct().collect()]
-        return wanted.filter(self.read(buckets))
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not affect the DataFrame."""
+        if not (folders := self._live_folders()):
+            raise MissingInput(f"Nothing is stored at {self.path}.")
+        return self._merged(folders)
 
-    def bucket(self) -> Column:
-        """The bucket that a row is filed in."""
-        return _bucket(self.bucketed_by, self._description(self._stored_folders()[0])["buckets"])
+    def read_of(self, wanted: KeyLookup) -> DataFrame:
+        """The rows of the wanted keys."""
+        return wanted.filter(self.read(), one_each=list(self.key) == [wanted.key])
 
     def last_write(self) -> int:
-        """The number of the latest complete write."""
-        return _number(self._stored_folders()[-1])
-
-    def buckets_changed_after(self, write: int) -> set[int] | None:
-        """The buckets that later writes have touched, or None if the whole table was replaced since."""
-        folders = self._stored_folders()
-        later = [folder for folder in folders if _number(folder) > write]
-        return None if later == folders else {bucket for folder in later for bucket in self._buckets_in(folder)}
+        """The number of the latest complete write, or 0."""
+        return max(map(_number, self._live_folders()), default=0)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -110,51 +97,42 @@ class Table:
             self.replace(self.read())
         if not (folders := self._live_folders()):
             return self.replace(rows)
-        changes, description = folders[1:], self._description(folders[0])
+        changes, (schema, buckets) = folders[1:], self._description(folders[0])
         if len(changes) >= CHANGES_BEFORE_FOLDING:
             folded = "all-upsert" if any(folder.endswith("upsert") for folder in changes) else "all-append"
-            self._write(self._merged(changes), folded, description["buckets"])
-        schema = StructType.fromJson(description["schema"]).toNullable()
-        return self._write(rows.select(schema.names).to(schema), kind, description["buckets"])
+            self._write(self._merged(changes), folded, buckets)
+        return self._write(rows.select(schema.names).to(schema), kind, buckets)
 
     def _write(self, rows: DataFrame, kind: str, buckets: int) -> DataFrame:
         folder = f"{max(map(_number, self._folders()), default=0) + 1:08d}-{kind}"
-        writer = self._bucketed(rows, buckets).write.partitionBy("bucket") if self.bucketed_by else rows.write
-        writer.parquet(f"{self.path}/{folder}")
+        path = filesystem.absolute(self.spark, f"{self.path}/{folder}")
+        if self.bucketed_by:
+            Buckets(self.bucketed_by, buckets).write(rows, path, one_each=list(self.key) == list(self.bucketed_by))
+        else:
+            rows.write.parquet(path)
         description = {"schema": rows.schema.jsonValue(), "buckets": buckets}
-        filesystem.write_text(self.spark, f"{self.path}/{folder}/{_DESCRIPTION}", json.dumps(description))
-        return self._scan([folder], rows.schema)
-
-    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        rows = rows.withColumn("bucket", _bucket(self.bucketed_by, buckets))
-        # A bucket is one of Spark's own hash partitions, so rows that were just grouped by their key do not move
-        # again. Where a company has many rows, rebalancing lets Spark split the bucket of a hot one.
-        one_each = list(self.key) == [self.bucketed_by]
-        dealt = rows.repartition(buckets, self.bucketed_by) if one_each else rows.hint("rebalance", "bucket")
-        return dealt.sortWithinPartitions("bucket", self.bucketed_by)
-
-    def _merged(self, folders: Sequence[str], buckets: Collection[int] | None = None) -> DataFrame:
-        schema = StructType.fromJson(self._description(folders[0])["schema"])
-        upserts = [folder for folder in folders if folder.endswith("upsert")]
-        rows = self._scan([folder for folder in folders if folder not in upserts], schema, buckets)
-        if not upserts:
-            return rows
-        changes = union_all(self._scan([name], schema, buckets).withColumn("_write", F.lit(name)) for name in upserts)
-        newest = last_per_key(changes, self.key, "_write") if len(upserts) > 1 else changes
-        return upsert(rows, newest.drop("_write"), self.key)
-
-    def _scan(self, folders: Sequence[str], schema: StructType, buckets: Collection[int] | None = None) -> DataFrame:
-        if buckets is not None:
-            folders = [f"{folder}/bucket={n}" for folder in folders for n in self._buckets_in(folder) & set(buckets)]
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-    def _description(self, folder: str) -> dict:
-        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{folder}/{_DESCRIPTION}"))
-
-    def _buckets_in(self, folder: str) -> set[int]:
-        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
-        return {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
+        filesystem.write_text(self.spark, f"{path}/{_DESCRIPTION}", json.dumps(description))
+        return self._scan([folder]).drop(FOLDER)
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of the folders, but for those whose key a later upsert holds."""
+        rows = self._scan(folders)
+        if upserts := [folder for folder in folders[1:] if folder.endswith("upsert")]:
+            later = self._scan(upserts).select([F.col(name).alias(f"_later{name}") for name in (*self.key, FOLDER)])
+            same_key = [F.col(name) == F.col(f"_later{name}") for name in self.key]
+            rows = rows.join(later, [*same_key, F.col(FOLDER) < F.col(f"_later{FOLDER}")], "left_anti")
+        return rows.drop(FOLDER)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        root, (schema, buckets) = filesystem.absolute(self.spark, self.path), self._description(folders[0])
+        if self.bucketed_by:
+            return Buckets(self.bucketed_by, buckets).read(self.spark, root, folders, schema)
+        rows = self.spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
+        return rows.withColumn(FOLDER, F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+
+    def _description(self, folder: str) -> tuple[StructType, int]:
+        description = json.loads(filesystem.read_text(self.spark, f"{self.path}/{folder}/{_DESCRIPTION}"))
+        return StructType.fromJson(description["schema"]).toNullable(), description["buckets"]
 
     def _folders(self) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, self.path) if _WRITE_FOLDER.fullmatch(name)]
@@ -170,15 +148,6 @@ class Table:
                     break
         return live
 
-    def _stored_folders(self) -> list[str]:
-        if not (folders := self._live_folders()):
-            raise MissingInput(f"Nothing is stored at {self.path}.")
-        return folders
-
 
 def _number(folder: str) -> int:
     return int(folder.partition("-")[0])
-
-
-def _bucket(column: str, buckets: int) -> Column:
-    return F.pmod(F.hash(column), F.lit(buckets))

@@ -5,13 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.operators.filings import FILING_KEY
+from firmlake.operators.filings import FILING_KEY, with_text
 from firmlake.operators.history import history_filings
 from firmlake.operators.kpis import filing_kpis
-from firmlake.operators.merges import KeySet, upsert
+from firmlake.operators.lookups import KeyLookup
+from firmlake.operators.merges import upsert
 from firmlake.operators.registry import COMPANY
 from firmlake.plans.financials import store_history
-from firmlake.scratch import materialize
+from firmlake.scratch import cached
 from firmlake.sources.lake import Lake
 from firmlake.streaming.runner import start
 
@@ -23,14 +24,16 @@ def apply_filings(lake: Lake, files: DataFrame, now: datetime) -> None:
     is already there is replaced, which makes a repeated batch harmless.
     """
     kpis = filing_kpis(files, keep=["stored_at"])
-    if lake.history.exists():
-        kpis = materialize(kpis, "landed-figures")
-        documents = lake.history.read_of(KeySet(kpis, COMPANY))
+    if not lake.history.exists():
+        store_history(lake, kpis, now)
+        return
+    with cached(kpis):
+        documents = lake.history.read_of(KeyLookup(kpis, COMPANY))
         earlier = history_filings(documents).withColumnRenamed("last_stored_at", "stored_at")
-        kpis = upsert(earlier.select(kpis.columns), kpis, FILING_KEY)
-    store_history(lake, kpis, now)
+        store_history(lake, upsert(earlier.select(kpis.columns), kpis, FILING_KEY), now)
 
 
 def stream_financials(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the history current from a stream of (``file_path``, ``stored_at``, ``body``), however late."""
+    """Keep the history current from a stream of (``file_path``, ``stored_at``, ``body`` or ``content``)."""
+    files = files if "body" in files.columns else with_text(files)
     return start(files, lake.checkpoint("history"), lambda batch: apply_filings(lake, batch, datetime.now(UTC)), every)

@@ -5,9 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from firmlake.session import by_default
 from firmlake.sources.datasets import SCHEMAS
 from firmlake.sources.filesystem import file_stream
 
+# State grows with the companies, so it is kept off the heap, and a checkpoint holds only what a batch changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the declared schema of ``table``."""
@@ -25,4 +34,5 @@ def start(
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, _: step(batch)).start()
+    with by_default(stream.sparkSession, STATE_STORE):
+        return writer.foreachBatch(lambda batch, _: step(batch)).start()

@@ -1,95 +1,41 @@
 """Keeping the fetch state and the progress figures current from the stream of events.
 
-An event may be weeks late and an interrupt concerns every running company, so a state row cannot be
-updated from a new event alone. Events are therefore kept in a table, without a watermark, and the
-companies that a batch can affect are folded again from their buckets of it. The batch jobs record
+Spark's state store holds the five latest events that a company's state rests on, without a watermark, so an event
+may be any number of weeks late. A batch folds the companies whose events changed, and no others.
+
+An interrupt concerns companies that the batch does not name, whose stored state Spark does not visit. So the lake's
+event table keeps the interrupts and the events of unfinished companies, and is read by company. The batch jobs record
 their outcomes in the same table, so a fold never undoes them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.functions.lists import ordered_list
-from firmlake.operators.merges import KeySet
-from firmlake.operators.picks import top_n_per_key
+from firmlake.operators.lookups import KeyLookup
+from firmlake.operators.merges import attach, union_all
 from firmlake.operators.registry import COMPANY
-from firmlake.operators.reports import side_by_side
 from firmlake.operators.state import (
-    DONE,
     EVERY_COMPANY,
     IN_PROGRESS,
     INTERRUPT,
     INTERRUPTED,
-    RECENT_COMPLETIONS,
     acquisition_state,
     decisive_events,
     filed_by_company,
-    in_status,
-    progress_stats,
-    recent_completions,
+    latest_events,
+    running_companies,
 )
 from firmlake.plans.acquisition import COHORT_DETAILS, without_details
+from firmlake.scratch import cached
 from firmlake.sources.lake import Lake
+from firmlake.streaming.progress import StateChange, update_progress
 from firmlake.streaming.runner import start
 
-_COMPLETION = (COMPANY, "filings_count", "updated_at")
-
-
-def apply_events(lake: Lake, events: DataFrame) -> None:
-    """Record a batch of events and upsert the state of the companies that it can have changed.
-
-    Repeated events do not change a fold, so neither does a repeated batch. Only a batch with an
-    interrupt has to look through the whole state, for the companies that are unfinished.
-    """
-    if lake.events.is_due_for_rewrite():
-        lake.events.replace(decisive_events(lake.events.read()))
-    batch = lake.events.append(filed_by_company(events))
-    if not lake.state.exists():
-        lake.state.replace(without_details(acquisition_state(lake.events.read())))
-        return
-    affected = batch.select(COMPANY).union(lake.spark.range(1).select(F.lit(EVERY_COMPANY)))
-    if not batch.where(F.col("kind") == INTERRUPT).isEmpty():
-        unfinished = (F.col("status") == IN_PROGRESS) | (F.col("error_text") == INTERRUPTED)
-        affected = affected.union(lake.state.read().where(unfinished).select(COMPANY))
-    wanted = KeySet(affected, COMPANY)
-    details = lake.state.read_of(wanted).select(COMPANY, *COHORT_DETAILS)
-    lake.state.upsert(acquisition_state(lake.events.read_of(wanted)).join(details, COMPANY, "left"))
-
-
-def progress_snapshot(state: DataFrame) -> DataFrame:
-    """One row with the progress figures and the ``recent`` completions."""
-    return _snapshot(progress_stats(state), state)
-
-
-def update_progress(lake: Lake) -> None:
-    """Replace the stored :func:`progress_snapshot`, reading only the buckets of the state that have changed.
-
-    For that, a few rows are kept per bucket: a total for each status, and its latest completions.
-    """
-    earlier = lake.bucket_progress.read() if lake.bucket_progress.exists() else None
-    summarized = 0 if earlier is None else earlier.agg(F.zeroifnull(F.max("state_write"))).first()[0]
-    changed = lake.state.buckets_changed_after(summarized)
-    state = lake.state.read(changed).withColumn("bucket", lake.state.bucket())
-    sums = F.count("*").alias("companies"), F.sum("filings_count").alias("filings")
-    totals = state.groupBy("bucket", "status").agg(*sums)
-    latest = top_n_per_key(in_status(state, DONE), ["bucket"], RECENT_COMPLETIONS, F.desc("updated_at"), COMPANY)
-    rows = totals.unionByName(latest.select("bucket", "status", *_COMPLETION), allowMissingColumns=True)
-    if changed is not None:
-        rows = rows.unionByName(earlier.where(~F.col("bucket").isin(list(changed))).drop("state_write"))
-    rows = lake.bucket_progress.replace(rows.withColumn("state_write", F.lit(lake.state.last_write())))
-    figures = progress_stats(rows, companies=F.col("companies"), filings=F.col("filings"))
-    lake.progress.replace(_snapshot(figures, rows.dropna(subset=COMPANY)))
-
-
-def _snapshot(figures: DataFrame, companies: DataFrame) -> DataFrame:
-    recent = recent_completions(companies).agg(ordered_list(F.struct(*_COMPLETION), "position").alias("recent"))
-    return side_by_side(figures, recent)
-
 
 def stream_acquisition_state(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the state table current."""
-    return start(events, lake.checkpoint("state"), lambda batch: apply_events(lake, batch), every)
+    return start(_with_memory(events), lake.checkpoint("fetch_state"), lambda batch: _apply(lake, batch), every)
 
 
 def stream_progress(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -99,7 +45,44 @@ def stream_progress(lake: Lake, events: DataFrame, every: str | None = None) ->
     """
 
     def step(batch: DataFrame) -> None:
-        apply_events(lake, batch)
-        update_progress(lake)
+        update_progress(lake, _apply(lake, batch))
+
+    return start(_with_memory(events), lake.checkpoint("fetch_state"), step, every)
 
-    return start(events, lake.checkpoint("state"), step, every)
+
+def _with_memory(events: DataFrame) -> DataFrame:
+    """A stream whose batches hold the new starts and interrupts, and the latest events ever of each changed company."""
+    marks = filed_by_company(events).where(F.col("kind").isin("start", INTERRUPT))
+    remembered = latest_events(events)
+    return remembered.unionByName(marks.select(remembered.columns))
+
+
+def _apply(lake: Lake, batch: DataFrame) -> StateChange | None:
+    """Upsert the state of the companies that a batch can have changed. Repeating a batch changes nothing."""
+    if lake.events.is_due_for_rewrite():
+        lake.events.replace(decisive_events(lake.events.read()))
+    everyone, base = lake.spark.range(1).select(F.lit(EVERY_COMPANY).alias(COMPANY)), lake.state.last_write()
+    with cached(batch), cached(_concerned(lake, batch).union(everyone).distinct()) as concerned:
+        wanted = KeyLookup(concerned, COMPANY)
+        events = batch.unionByName(lake.events.read_of(wanted)) if lake.events.exists() else batch
+        old = lake.state.read_of(wanted) if base else None
+        watched = [everyone, running_companies(batch), *([old.where(_is_unfinished()).select(COMPANY)] if base else [])]
+        lake.events.append(attach(batch, union_all(watched), [COMPANY], "left_semi"))
+        if not base:
+            lake.state.replace(without_details(acquisition_state(events)))
+            return None
+        new = acquisition_state(events).join(old.select(COMPANY, *COHORT_DETAILS), COMPANY, "left")
+        return StateChange(base, old, lake.state.upsert(new))
+
+
+def _concerned(lake: Lake, batch: DataFrame) -> DataFrame:
+    """A batch's own companies, and those that its interrupts may stop, or stop earlier than was thought."""
+    earliest = batch.where(F.col("kind") == INTERRUPT).agg(F.min(F.unix_micros("ts"))).first()[0]
+    if earliest is None or not lake.state.exists():
+        return batch.select(COMPANY)
+    is_exposed = (F.col("status") == IN_PROGRESS) | (F.unix_micros("updated_at") >= earliest)
+    return batch.select(COMPANY).union(lake.state.read().where(_is_unfinished() & is_exposed).select(COMPANY))
+
+
+def _is_unfinished() -> Column:
+    return (F.col("status") == IN_PROGRESS) | (F.col("error_text") == INTERRUPTED)

@@ -62,6 +62,14 @@ def write_extract(folder, tables):
     return str(folder)
 
 
+def write_tree(root, contents):
+    """Write bytes by relative path, and return the root as text."""
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
 def body(entries):
     """The text of a filing."""
     return "\n" + "".join(f'"{key}","{value}"\n' for key, value in entries.items())
@@ -123,17 +131,36 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(df, metric="numOutputRows"):
+    """Run the DataFrame, and total a metric of its file scans: by default the rows that they did not skip."""
+
+    def total(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply(metric).value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    df.collect()
+    return total(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def watching_reads():
-    """Gives a dict that fills with the buckets which the block reads of each stored table, by table name."""
-    read, seen = Table.read, {}
+    """Gives a counter that fills with the rows which the block reads of each stored table, by table name."""
+    read, read_of, seen = Table.read, Table.read_of, Counter()
+
+    def whole(stored):
+        seen[Path(stored.path).name] += read(stored).count()
+        return read(stored)
 
-    def watched(stored, buckets=None):
-        rows = read(stored, buckets)
-        seen.setdefault(Path(stored.path).name, set()).update(Path(file).parent.name for file in rows.inputFiles())
-        return rows
+    def part(stored, wanted):
+        with patch.object(Table, "read", read):
+            seen[Path(stored.path).name] += scanned(read_of(stored, wanted))
+            return read_of(stored, wanted)
 
-    with patch.object(Table, "read", watched):
+    with patch.object(Table, "read", whole), patch.object(Table, "read_of", part):
         yield seen
 
 
@@ -158,15 +185,20 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at_write(nth):
-    """Stop whatever runs in the block right after its ``nth`` write to a stored table."""
-    write, numbers = Table._write, count(1)
+def stopping_after(owner, name, nth):
+    """Stop whatever runs in the block right after its ``nth`` call of a function."""
+    function, numbers = getattr(owner, name), count(1)
 
-    def write_then_stop(*arguments):
-        stored = write(*arguments)
+    def call_then_stop(*arguments, **options):
+        result = function(*arguments, **options)
         if next(numbers) == nth:
             raise Stopped
-        return stored
+        return result
 
-    with patch.object(Table, "_write", write_then_stop):
+    with patch.object(owner, name, call_then_stop):
         yield
+
+
+def stopping_at_write(nth):
+    """Stop whatever runs in the block right after its ``nth`` write to a stored table."""
+    return stopping_after(Table, "_write", nth)

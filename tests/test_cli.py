@@ -1,7 +1,7 @@
 """The command line, from a registry extract to a financial history. The company is made up for the test."""
 
 from firmlake.cli import main
-from tests.support import body, filing, html_table, response, tuples, write_extract, write_tables
+from tests.support import body, filing, html_table, response, tuples, write_extract, write_tables, write_tree
 
 NUMBER = "0400000001"
 
@@ -18,12 +18,20 @@ def test_the_jobs_chain_from_an_extract_to_a_history(lake, tmp_path, capsys):
         response(NUMBER, "officers", html_table([("Exemple, Ana", "Gérante", "2020")], " class=table")),
     ]
     payloads = ["--payloads", write_tables(tmp_path, {"payloads": responses}) + "/payloads.parquet"]
-    (tmp_path / "filings").mkdir()
+    filings = write_tree(tmp_path / "filings", {"9/2024/latin.csv": "Gîte".encode("latin-1")})
+    pdfs = write_tree(tmp_path / "pdfs", {f"{NUMBER}_2024_d1.pdf": b"%PDF-\xff"})
+    (tmp_path / "names.txt").write_text("exemple\n")
     commands = [
         ["build", "--stage", "bronze", "--extract", write_extract(tmp_path / "extract", registry)],
         ["merge", write_extract(tmp_path / "later", {"enterprises": [("0400.000.002", "ST")]})],
         ["documents"],
         ["search", "HÔTEL"],
+        ["index"],
+        ["search", "HÔTEL"],
+        ["find", "--status", "AC", "--nace-code", "55100", "--started", "", "2030"],
+        ["match", str(tmp_path / "names.txt")],
+        ["build", "--stage", "silver"],
+        ["lookup", NUMBER],
         ["enqueue"],
         ["acquire", *payloads, "--now", "2027-01-01"],
         ["enqueue"],
@@ -31,7 +39,12 @@ def test_the_jobs_chain_from_an_extract_to_a_history(lake, tmp_path, capsys):
         ["refresh", *payloads],
         ["archive", *payloads],
         ["officers", *payloads],
-        ["load", str(tmp_path / "filings")],
+        ["load", filings],
+        ["damage"],
+        ["history", "--incremental", "--filings", filings],
+        ["archive-folder", pdfs, "--kind", "deposit"],
+        ["restore", str(tmp_path / "restored"), f"deposit/{NUMBER}_2024_d1.pdf"],
+        ["verify"],
         ["lodging", *payloads, "--step", "history"],
         ["dossiers", NUMBER, "--year", "2024"],
         ["progress"],
@@ -40,7 +53,8 @@ def test_the_jobs_chain_from_an_extract_to_a_history(lake, tmp_path, capsys):
     ]
     assert [main([*command, "--lake", lake.root]) for command in commands] == [0] * len(commands)
     printed = capsys.readouterr().out
-    assert "|Hôtel Exemple|" in printed and '"selected_reference":"d1"' in printed
+    assert printed.count("|Hôtel Exemple|") == 5 and '"selected_reference":"d1"' in printed
+    assert "|9/2024/latin.csv|" in printed and "|written|" in printed
     assert tuples(lake.companies.read(), "enterprise_number", "status") == [(NUMBER, "AC"), ("0400000002", "ST")]
     assert tuples(lake.state.read(), "status", "filings_count", "nace_codes") == [("done", 1, ["55100"])]
     assert tuples(lake.history.read(), "years.ratios.net_margin_pct") == [([25.0],)]

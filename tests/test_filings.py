@@ -4,12 +4,10 @@ from decimal import Decimal
 
 import pytest
 
-from firmlake.errors import MissingInput
 from firmlake.operators import kpis, trends
 from firmlake.operators.audits import validate_filings
 from firmlake.operators.filings import pivot_filings, read_filings
 from firmlake.operators.history import financial_history, history_filings
-from firmlake.sources.filing_folder import read_filing_folder
 from tests.support import assert_same_rows, body, filing, minute, records, table, tuples
 
 WITH_REVENUE = {
@@ -87,42 +85,3 @@ def test_a_history_unfolds_into_the_filings_that_it_was_made_of(spark):
     history = financial_history(figures)
     assert tuples(history, "enterprise_number", "years.reference") == [("1", ["z", "a", "b"]), ("2", ["a"])]
     assert_same_rows(records(history_filings(history)), records(figures))
-
-
-def test_a_tree_of_files_reads_like_the_table(spark, tmp_path):
-    root = tmp_path / "annual accounts"
-    contents = {
-        "0400/2024/ré 100%.csv": body({"70": 5}).encode(),
-        "0400/2023/latin.csv": b'"70","\xe9"',
-        "0400/2022/empty.csv": b"",
-        "0400/unknown/a.csv": body({"70": 6}).encode(),
-    }
-    for path, content in contents.items():
-        (root / path).parent.mkdir(parents=True)
-        (root / path).write_bytes(content)
-    assert tuples(read_filings(read_filing_folder(spark, f"{root}/"))) == [("0400", 2024, "ré 100%", 2, "70", "5", 5)]
-    with pytest.raises(MissingInput):
-        read_filing_folder(spark, str(tmp_path / "nowhere"))
-
-
-def test_empty_files_are_found_without_collecting_the_listing(spark, tmp_path, monkeypatch):
-    root = tmp_path / "dépôts 100% #1"
-    empty = [*(f"{number:04}/2024/ré 100%+.csv" for number in range(20)), "stray.csv", "0001/_year=2024/a/b.csv"]
-    hidden = ["_SUCCESS", ".trash/2024/a.csv", "0001/_temporary/a.csv", "0001/2024/.a.csv", "0001/2024/a._COPYING_"]
-    for path in empty + hidden:
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).touch()
-    (root / "0001/2024/full.csv").write_text("text")
-    (root / "0002/2023").mkdir()
-    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("The listing was collected."))
-    rows = tuples(read_filing_folder(spark, str(root)), "file_path", "body")
-    assert sorted(rows) == sorted([("0001/2024/full.csv", "text"), *((path, "") for path in empty)])
-
-
-def test_empty_files_are_found_on_a_file_system_that_only_hadoop_opens(spark, tmp_path):
-    (tmp_path / "0001/2024").mkdir(parents=True)
-    (tmp_path / "0001/2024/empty.csv").touch()
-    (tmp_path / "0001/2024/full.csv").write_text("text")
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.filings.link./tree", tmp_path.as_uri())
-    rows = tuples(read_filing_folder(spark, "viewfs://filings/tree"), "file_path", "body")
-    assert rows == [("0001/2024/empty.csv", ""), ("0001/2024/full.csv", "text")]

@@ -170,5 +170,5 @@ def test_an_archived_deed_is_stored_once_and_never_replaced(spark, lake):
     assert run(("a", "%PDF é", "application/pdf"), ("b", "try later", "text/html")) == [7, 7, None]
     assert run(("a", "%PDF another", "application/pdf"), ("b", "x" * 1000, None)) == [7, 7, 1000]
     assert run() == [7, 7, 1000]
-    stored = tuples(lake.statute_pdfs.read(), "file_name", "content")
+    stored = tuples(lake.pdfs.read(), "file_name", "content")
     assert stored == [("1_unknown_a.pdf", "%PDF é".encode()), ("1_unknown_b.pdf", b"x" * 1000)]

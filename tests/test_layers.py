@@ -1,6 +1,8 @@
 """From CSV files through bronze, silver and gold, and on to the company documents."""
 
+import csv
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from firmlake.queries.sql import statements
 from firmlake.sources.datasets import load_registry
 from firmlake.sources.lake import Lake
 from firmlake.sources.registry_csv import (
+    DIALECT,
     read_registry,
     read_registry_file,
     read_registry_file_lenient,
@@ -67,6 +70,38 @@ def test_file_order_survives_splits_and_parts(spark, tmp_path, read_file):
     assert len(dict(read)) == 3010
 
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "10"}
+
+
+def in_file_order(rows):
+    return [tuple(row.values()) for row in records(rows.orderBy("line_no").drop("line_no"))]
+
+
+@pytest.mark.parametrize(("line_end", "parts"), [("\n", 1), ("\r\n", 1), ("\n", 3)])
+def test_quoted_line_breaks_are_read_in_splits_as_spark_reads_whole_files(spark, tmp_path, line_end, parts):
+    # Made-up values with everything that CSV has to protect, and one that is longer than several splits.
+    draw, pieces = random.Random(parts), ["a", "é", " ", ",", '"', '""', '","', "\\", line_end, line_end * 2]
+    files = [tmp_path / "meta.csv" / f"part-{part}" for part in range(parts)]
+    files[0].parent.mkdir()
+    for path in files:
+        rows = [["x" + "".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in "ab"] for _ in range(600)]
+        with open(path, "w", newline="", encoding="utf-8-sig") as file:
+            long = ["long", f"line{line_end}" * 2000]
+            csv.writer(file, lineterminator=line_end).writerows([["Variable", "Value"], *rows, long, ["short"]])
+    whole = [spark.read.csv(str(path), header=True, multiLine=True, **DIALECT) for path in files]
+    with configured(spark, SMALL_SPLITS):
+        read = read_registry_file(spark, str(tmp_path), "meta", multi_line=True)
+    assert in_file_order(read) == [tuple(row) for file in whole for row in file.collect()]
+    assert sum("csv-lines" in file for file in read.inputFiles()) > 5 * parts
+
+
+def test_a_stray_or_unclosed_quote_costs_only_its_line(spark, tmp_path, small_hot_groups):
+    wrapped = [f'{n},"two\nlines"' for n in range(10)]
+    (tmp_path / "meta.csv").write_text("\n".join(["Variable,Value", 'size,5" wide', *wrapped, 'cut,"off', "last,row"]))
+    read = in_file_order(read_registry_file(spark, str(tmp_path), "meta", multi_line=True))
+    assert read == [("size", '5" wide'), *[(str(n), "two\nlines") for n in range(10)], ("cut", "off"), ("last", "row")]
+
+
 def test_the_layers_hold_what_the_sql_computes_whether_run_together_or_apart(lake, tmp_path):
     drawn = OddTables(seed=2).registry()
     tables = {name: [tuple(value or None for value in row) for row in rows] for name, rows in drawn.items()}

@@ -1,69 +1,30 @@
-"""Loading a folder of filings, the full lodging run, and opening companies. All input is made up for the tests."""
+"""The full lodging run, and opening companies. All input is made up for the tests."""
 
 import pytest
 
 from firmlake.errors import MissingInput
-from firmlake.plans import financials
-from firmlake.plans.filing_loads import store_filings
 from firmlake.plans.lodging import STAGES, lodging_overview, run_lodging
 from firmlake.plans.serving import open_dossiers, stored_progress
 from firmlake.queries.acquisition import lodging_full_run
 from firmlake.queries.sql import statements
-from firmlake.sources.datasets import empty_input, load_registry, load_table
-from firmlake.sources.filing_folder import read_filing_folder
+from firmlake.sources.datasets import load_registry, load_table
 from firmlake.sources.lake import FilingStore
 from tests.support import (
     NOW,
-    Stopped,
     assert_same_rows,
     body,
+    configured,
     filing,
-    minute,
+    plan_of,
     records,
     response,
     run_sql,
-    stopping_at_write,
     table,
     tuples,
-    watching_reads,
     write_tables,
 )
 
 
-def test_a_growing_folder_is_loaded_once_also_after_a_stop(spark, lake, tmp_path):
-    root = tmp_path / "filings"
-
-    def load(**files):
-        for path, content in files.items():
-            (root / path).parent.mkdir(parents=True, exist_ok=True)
-            (root / path).write_bytes(content.encode())
-        return tuples(store_filings(lake, read_filing_folder(spark, str(root))))
-
-    with pytest.raises(MissingInput):
-        load()
-    text = '\r\n"Entity name","Le ""Gîte"""\r\n'
-    assert load(**{"1/2024/a.csv": text, "1/2024/empty.csv": "", "1/notes.txt": "stray"}) == [(1, 2, 0, 1)]
-    with pytest.raises(Stopped), stopping_at_write(1):
-        load(**{"2/2023/b é.csv": text, "1/2024/a.csv": "changed"})
-    assert load() == [(2, 1, 2, 1)]
-    assert load() == [(3, 0, 3, 1)]
-    assert tuples(lake.filings.read(), "file_path", "load_no", "body") == [
-        ("1/2024/a.csv", 1, text),
-        ("1/2024/empty.csv", 1, ""),
-        ("2/2023/b é.csv", 2, text),
-    ]
-
-
-def test_a_refresh_reads_the_bodies_of_one_bucket(spark, lake):
-    files = [filing(f"{number}/2023/a.csv", {"70": 1}) for number in range(50)] + [filing("7/2024/b.csv", {"70": 2}, 9)]
-    store_filings(lake, table(spark, "filing_files", files))
-    store = FilingStore(empty_input(spark, "filing_files"), lake.filings)
-    picked = store.read_of(table(spark, "enterprises", [("7",)]))
-    assert sum("bucket=" in file for file in picked.inputFiles()) == 1
-    financials.refresh_financials(lake, store, minute(9), NOW)
-    assert tuples(lake.history.read(), "enterprise_number", "years.revenue") == [("7", [2, 1])]
-
-
 def test_the_stages_run_one_by_one_and_companies_open_from_their_buckets(spark, lake, tmp_path):
     tables = {
         "enterprises": [(str(number), "AC") for number in range(50)],
@@ -98,9 +59,13 @@ def test_the_stages_run_one_by_one_and_companies_open_from_their_buckets(spark,
         ("9", True, "", "not_scraped", None, None),
         ("unregistered", False, None, None, 2022, "a"),
     ]
-    with watching_reads() as buckets:
-        assert tuples(open_dossiers(lake, ["7"]), "selected_year") == [(2025,)]
-    assert {name: len(read) for name, read in buckets.items()} == {"clean": 1, "financial_history": 1, "state": 1}
+    # The plan names the selected buckets only where Spark also keeps them as its partitions.
+    with configured(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        opened = open_dossiers(lake, ["7"])
+        scans = [line for line in plan_of(opened).splitlines() if "FileScan" in line]
+    assert tuples(opened, "selected_year") == [(2025,)]
+    assert len(scans) >= 3
+    assert all("EqualTo(enterprise_number,7)" in scan and "SelectedBucketsCount: 1 " in scan for scan in scans)
 
 
 def test_the_full_run_equals_the_sql_of_its_stages(spark, sample_dir, tmp_path_factory):

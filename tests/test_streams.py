@@ -1,7 +1,10 @@
 """Each stream ends where its batch form does, despite late rows, a crash inside a batch and a restart."""
 
 import os
+import random
 from datetime import datetime
+from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,25 +15,22 @@ from firmlake.operators.deposits import offered_filings
 from firmlake.operators.history import financial_history
 from firmlake.operators.kpis import filing_kpis
 from firmlake.operators.responses import fetch_health
-from firmlake.operators.state import acquisition_state
-from firmlake.plans.acquisition import acquire_filings
-from firmlake.sources.filing_folder import read_filing_folder
+from firmlake.operators.state import STATE_COLUMNS, acquisition_state
+from firmlake.plans.acquisition import acquire_filings, restore_state
+from firmlake.sources.folders import read_files
+from firmlake.sources.keyed_files import ROW_GROUP_SETTING
 from firmlake.sources.lake import FilingStore, Lake
 from firmlake.streaming.financials import apply_filings, stream_financials
+from firmlake.streaming.progress import BOOKKEEPING, progress_snapshot
 from firmlake.streaming.responses import stream_fetch_health, stream_new_deposits
-from firmlake.streaming.runner import read_stream
-from firmlake.streaming.state import (
-    apply_events,
-    progress_snapshot,
-    stream_acquisition_state,
-    stream_progress,
-    update_progress,
-)
+from firmlake.streaming.runner import STATE_STORE, read_stream
+from firmlake.streaming.state import stream_acquisition_state, stream_progress
 from tests.odd_tables import OddTables
 from tests.support import (
     arrow_table,
     assert_same_rows,
     body,
+    configured,
     filing,
     minute,
     records,
@@ -40,6 +40,23 @@ from tests.support import (
     tuples,
     watching_reads,
 )
+from tests.test_state import replay
+
+
+@pytest.fixture
+def deliver(spark, lake, tmp_path):
+    """Puts events into the inbox, and starts a stream that takes them as one batch."""
+    inbox, numbers = tmp_path / "events", count()
+    inbox.mkdir()
+
+    def run(events, job=stream_acquisition_state):
+        if events:
+            pq.write_table(arrow_table("state_events", events), inbox / f"{next(numbers)}.parquet")
+        stream = job(lake, read_stream(spark, str(inbox), "state_events"))
+        stream.awaitTermination()
+        return stream
+
+    return run
 
 
 def whole_history(files):
@@ -77,7 +94,7 @@ def test_a_stream_equals_its_batch_form(spark, lake, tmp_path, job, source, targ
     assert_same_rows(records(getattr(lake, target).read().select(expected.columns)), records(expected))
 
 
-def test_late_events_can_bring_on_move_and_undo_an_interrupt(spark, lake, monkeypatch):
+def test_late_events_can_bring_on_move_and_undo_an_interrupt(lake, deliver, monkeypatch):
     monkeypatch.setattr("firmlake.sources.tables.CHANGES_BEFORE_FOLDING", 3)
     arrivals = [
         ((10, "1", "start"), ("in_progress", None, minute(10))),
@@ -87,36 +104,87 @@ def test_late_events_can_bring_on_move_and_undo_an_interrupt(spark, lake, monkey
         ((15, "1", "success"), ("in_progress", None, minute(40))),
     ]
     for (at, number, kind), expected in arrivals:
-        apply_events(lake, table(spark, "state_events", [(at, minute(at), number, kind)]))
+        deliver([(at, minute(at), number, kind)])
         assert tuples(lake.state.read(), "status", "error_text", "updated_at") == [expected]
 
 
-def test_a_redelivered_event_does_not_undo_a_batch_job(spark, lake):
-    enqueued = table(spark, "state_events", [(1, minute(0), "1", "enqueue")])
+def test_a_late_interrupt_finds_the_starts_between_the_latest_events(spark, lake, deliver):
+    def events(*listed):
+        return [(at, minute(at), number, kind, count, None) for at, number, kind, count in listed]
+
+    restored = events((1, "restored", "start", None))
+    batches = [
+        events((10, "retried", "start", None), (20, "retried", "start", None), (40, "retried", "start", None)),
+        events((15, "retried", "success", 3), (2, "restored", "refresh", 5)),
+        events((30, None, "interrupt", None)),
+    ]
+    restore_state(lake, table(spark, "state_events", restored))
+    for batch in batches:
+        deliver(batch)
+    state = tuples(lake.state.read(), *STATE_COLUMNS)
+    assert state == replay(sum(batches, restored))
+    assert [row[1:4] for row in state] == [("failed", 5, "interrupted"), ("in_progress", 3, "interrupted")]
+
+
+def test_a_redelivered_event_does_not_undo_a_batch_job(spark, lake, deliver):
+    enqueued = [(1, minute(0), "1", "enqueue")]
     listing = response("1", "deposits", {"content": [{"id": "a", "periodEndDateYear": 2024}]})
     store = FilingStore(table(spark, "filing_files", [filing("1/2024/a.csv", {})]), lake.filings)
-    apply_events(lake, enqueued)
+    deliver(enqueued, stream_progress)
     acquire_filings(lake, store, table(spark, "payloads", [listing]), minute(5))
-    apply_events(lake, enqueued)
+    deliver(enqueued, stream_progress)
     assert tuples(lake.state.read(), "status", "filings_count", "updated_at") == [("done", 1, minute(5))]
+    assert tuples(lake.progress.read(), "pending", "done", "filings_counted") == [(0, 1, 1)]
 
 
-def test_a_batch_for_one_company_reads_only_its_bucket(spark, lake):
+def test_a_batch_reads_only_the_rows_of_its_companies_and_leaves_no_scratch(spark, lake, deliver):
     def run(at, numbers, kind):
-        apply_events(lake, table(spark, "state_events", [(at + n, minute(at), str(n), kind, 2) for n in numbers]))
-        update_progress(lake)
         files = [filing(f"{n}/{at}/a.csv", {"70": 1}) for n in numbers]
         apply_filings(lake, table(spark, "filing_files", files), minute(at))
-
-    run(2000, range(50), "enqueue")
-    with watching_reads() as buckets:
-        run(2100, [7], "success")
-    # The state and the events are also read in the one bucket that holds the interrupts.
-    assert len(buckets["financial_history"]) == 1 and len(buckets["state"] | buckets["events"]) <= 2
-    progress = tuples(lake.progress.read(), "pending", "done", "filings_counted", "recent.enterprise_number")
-    assert progress == [(49, 1, 2, ["7"])]
+        return deliver([(at * 10_000 + n, minute(at), str(n), kind, 2) for n in numbers], stream_progress)
+
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    with configured(spark, {ROW_GROUP_SETTING: "10"}):
+        run(2000, range(4000), "start")
+        with watching_reads() as rows:
+            stream = run(2100, [7, 3007], "success")
+    assert rows.keys() == {"financial_history", "state", "events", "progress"}
+    assert rows["financial_history"] <= 20 and rows["state"] <= 20 and rows["events"] <= 400
+    assert set(scratch.iterdir()) == before
+    progress = tuples(lake.progress.read(), "in_progress", "done", "filings_counted", "recent.enterprise_number")
+    assert progress == [(3998, 2, 4, ["3007", "7"])]
     assert ("7", [2100, 2000]) in tuples(lake.history.read(), "enterprise_number", "years.fiscal_year")
 
+    (store,) = stream.lastProgress.stateOperators
+    assert (store.numRowsTotal, store.numRowsUpdated) == (4000, 2) and "rocksdbPutCount" in store.customMetrics
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_STORE)
+
+
+def test_progress_stays_right_when_completions_drop_out_and_a_batch_is_replayed(spark, lake, deliver, monkeypatch):
+    monkeypatch.setattr("firmlake.streaming.progress.RESERVED_COMPLETIONS", 12)
+    draw, ids, log = random.Random(1), count(), []
+    batches = [
+        [(n // 2, n, "success") for n in range(40)],
+        [(100, 39, "start"), (100, 38, "failure"), (3, 41, "success"), (14, 1, "refresh"), (14, 42, "success")],
+        [(101, n, "start") for n in range(25, 38)],
+    ]
+    for batch in batches:
+        events = [(next(ids), minute(at), str(n), kind, draw.randrange(5)) for at, n, kind in batch]
+        log += events
+        deliver(events, stream_progress)
+        expected = records(whole_progress(table(spark, "state_events", log)))
+        assert records(lake.progress.read().drop(*BOOKKEEPING)) == expected
+
+    # The snapshot is the third write of a batch, so this one is wholly applied and then given again.
+    log.append((next(ids), minute(200), "39", "success", 9))
+    with pytest.raises(StreamingQueryException), stopping_at_write(3):
+        deliver(log[-1:], stream_progress)
+    applied = records(lake.progress.read().drop(*BOOKKEEPING))
+    deliver([], stream_progress)
+    expected = records(whole_progress(table(spark, "state_events", log)))
+    assert records(lake.progress.read().drop(*BOOKKEEPING)) == applied == expected
+
 
 def test_many_sightings_of_a_filing_leave_one_row_of_state(spark, lake, tmp_path):
     listing = {"content": [{"id": "a", "periodEndDateYear": 2024}]}
@@ -147,5 +215,5 @@ def test_files_dropped_into_a_tree_reach_the_history_however_old_they_are(spark,
         file.parent.mkdir(parents=True)
         file.write_text(body({"70": year}))
         os.utime(file, (0, datetime(year, 12, 31).timestamp()))
-        stream_financials(lake, read_filing_folder(spark, str(root), streaming=True)).awaitTermination()
+        stream_financials(lake, read_files(spark, str(root), streaming=True)).awaitTermination()
         assert tuples(lake.history.read(), "enterprise_number", "years.revenue") == [("0400", years)]

@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.errors import MissingInput
-from firmlake.operators.merges import KeySet, upsert
+from firmlake.operators.merges import upsert
 from firmlake.scratch import materialize, scratch_folder
-from firmlake.sources import tables
+from firmlake.sources import filesystem, tables
 from firmlake.sources.snapshots import Snapshot
 from firmlake.sources.tables import Table
-from tests.support import configured, frame, tuples
+from tests.support import Stopped, frame, stopping_after, tuples
 
 
-@pytest.fixture(params=[None, "key"], ids=["plain", "bucketed"])
+@pytest.fixture(params=[(), ("key",)], ids=["plain", "bucketed"])
 def stored(request, spark, tmp_path):
     return Table(spark, str(tmp_path / "table"), ["key"], request.param)
 
@@ -78,17 +78,6 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, stored,
     assert (stored.read().count(), len(stored.superseded())) == (5004, 4)
 
 
-def test_one_key_is_read_from_its_bucket_whatever_the_settings_are_now(spark, tmp_path):
-    stored = Table(spark, str(tmp_path / "table"), ["key"], bucketed_by="key")
-    with configured(spark, {tables.BUCKETS_SETTING: "5"}):
-        stored.replace(rows(spark, **{f"k{n}": n for n in range(100)}))
-    stored.upsert(rows(spark, k7=-7, k8=-8))
-    found = stored.read_of(KeySet(rows(spark, k7=0), "key"))
-    assert tuples(found) == [("k7", -7)]
-    assert len({Path(file).parent.name for file in found.inputFiles() if stored.path in file}) == 1
-    assert tuples(stored.read_of(KeySet(rows(spark, k7=0).limit(0), "key"))) == []
-
-
 def test_a_snapshot_outlasts_a_write_that_stops_halfway(spark, tmp_path):
     snapshot = Snapshot(spark, str(tmp_path / "layer" / "table"))
     snapshot.replace(rows(spark, a=1))
@@ -100,6 +89,18 @@ def test_a_snapshot_outlasts_a_write_that_stops_halfway(spark, tmp_path):
     assert [tuples(spark.read.parquet(folder)) for folder in snapshot.superseded()] == [[("a", 1)]]
 
 
+@pytest.mark.parametrize(("renames", "value"), [(1, 1), (2, 2), (3, 2)])
+def test_a_snapshot_is_readable_after_a_stop_at_any_step(spark, tmp_path, renames, value):
+    snapshot = Snapshot(spark, str(tmp_path / "layer" / "table"))
+    snapshot.replace(rows(spark, a=1))
+    with pytest.raises(Stopped), stopping_after(filesystem, "rename", renames):
+        snapshot.replace(rows(spark, a=2))
+    assert snapshot.exists() and tuples(snapshot.read()) == [("a", value)]
+    assert len(snapshot.superseded()) == (renames == 3)
+    snapshot.replace(snapshot.read().withColumn("value", F.col("value") * 10))
+    assert tuples(spark.read.parquet(snapshot.path)) == [("a", value * 10)]
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3), "numbers").inputFiles())
