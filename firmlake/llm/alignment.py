@@ -1,6 +1,6 @@
 """Lining up the tokens that two tokenizers make of the same bytes.
 
-Tokenizer A is a byte-level BPE and tokenizer B a SentencePiece model. Both encode a space followed by the text, and
+Tokenizer A is a byte-level BPE and tokenizer B a SentencePiece BPE. Both encode a space followed by the text, and
 take the spelling of a special token for plain text. The offsets at which tokens of both end cut the text into *groups*,
 and the last A and B tokens of a group are a *link*.
 """
@@ -19,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from firmlake.llm.arrays import list_array, offsets_of, struct_array
 from firmlake.llm.blocks import Texts, WordMemo, per_text, share
 from firmlake.llm.bpe import Codec
+from firmlake.llm.long_words import WINDOW_BYTES, encode_in_windows
 from firmlake.llm.vocabulary import MergeRules
 
 BLOCK_BYTES = 1024 * 1024
@@ -34,6 +35,11 @@ class Tokens:
     ids: np.ndarray
     offsets: np.ndarray
 
+    def of_groups(self, first: int, last: int) -> "Tokens":
+        """The tokens of a range of groups, the last excluded."""
+        offsets = self.offsets[first : last + 1]
+        return Tokens(self.ids[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def linked(self) -> np.ndarray:
         """The last id of each group."""
         return self.ids[self.offsets[1:] - 1]
@@ -49,7 +55,7 @@ class Alignment:
 
 
 class PieceCodec:
-    """A SentencePiece model that puts a space before each text, with the bytes that its tokens stand for."""
+    """A SentencePiece BPE model that puts a space before each text, with the bytes that its tokens stand for."""
 
     def __init__(self, model: bytes):
         self._model, self._memo = model, WordMemo()
@@ -70,8 +76,7 @@ class PieceCodec:
         """The token ids of texts that already have the model's space before them, or are empty."""
         cuts, is_space = np.zeros(len(spaced.data) + 1, bool), spaced.data == _SPACE
         cuts[1:-1] = is_space[1:] & ~is_space[:-1] & self._by_word
-        # A space alone would be taken for an empty text.
-        cuts[spaced.offsets - 1], cuts[spaced.offsets] = False, True
+        cuts[spaced.offsets] = True
         words, sequence, text_offsets = spaced.distinct_parts(np.flatnonzero(cuts))
         by_word = self._memo.results(words, self._encode_words).take(sequence)
         return list_array(by_word.values, by_word.offsets.to_numpy()[text_offsets])
@@ -80,8 +85,16 @@ class PieceCodec:
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
+    def _encode_parts(self, parts: list[bytes]) -> list[list[int]]:
+        """The tokens of parts of a text. No piece can hold a NUL, so one keeps the model's own space away from each."""
+        leading, *encoded = self._processor.encode(["\0" + part.decode() for part in (b"", *parts)], num_threads=1)
+        return [tokens[len(leading) :] for tokens in encoded]
+
     def _encode_words(self, words: Texts) -> pa.ListArray:
-        encoded = self._processor.encode([word[1:] for word in words.strings().to_pylist()], num_threads=1)
+        is_long, lengths = np.diff(words.offsets) > WINDOW_BYTES, pc.binary_length(self.spelling_by_id).to_numpy()
+        encoded = self._encode_parts(pc.if_else(is_long, b"", words.column).to_pylist())
+        for n in np.flatnonzero(is_long):
+            encoded[n] = encode_in_windows(words.column[n].as_py(), lambda part: self._encode_parts([part])[0], lengths)
         return list_array(np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded))))
 
 
@@ -103,7 +116,7 @@ class Aligner:
         sides, endings = [], np.zeros(byte_offsets[-1] + 1, np.uint8)
         for ids, spellings in encodings:
             ids = ids.filter(is_faithful).flatten().to_numpy()
-            ends = offsets_of(pc.binary_length(spellings).to_numpy()[ids])
+            ends = offsets_of(pc.binary_length(spellings).to_numpy().astype(np.int32)[ids]).astype(np.uint32)
             endings[ends] += 1
             sides.append((ids, ends))
         a, b = (Tokens(ids, np.flatnonzero(endings[ends] == 2)) for ids, ends in sides)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import list_array, offsets_of, owners, struct_array
-from firmlake.llm.blocks import LARGE_BLOCK_BYTES, Texts, WordMemo, per_text, share
+from firmlake.llm.blocks import LARGE_BLOCK_BYTES, SMALL_BLOCK_BYTES, Texts, WordMemo, per_text, share
+from firmlake.llm.long_words import encode_in_windows
 from firmlake.llm.vocabulary import MergeRules, Trie
 from firmlake.llm.word_splitter import WordSplitter
 
@@ -24,7 +25,10 @@ _LONGEST_MERGED_TOGETHER = 100
 
 
 def encode_texts(docs: DataFrame, rules: MergeRules) -> DataFrame:
-    """Adds ``token_ids``, empty for a null or empty text. A special string in a text becomes its token."""
+    """Adds ``token_ids``, empty for a null or empty text. A special string in a text becomes its token.
+
+    No rows give none. A very long text, with or without spaces, takes about 20 bytes of memory per byte.
+    """
     codec = share(docs.sparkSession, Codec(rules))
     token_ids = per_text(lambda texts: codec.value.encode(texts), "array<int>", LARGE_BLOCK_BYTES)
     return docs.withColumn("token_ids", token_ids)
@@ -63,7 +67,7 @@ class Codec:
         self._halves = np.array([*((byte, byte) for byte in range(256)), *rules.merged], np.int64)
         self._merges = pd.Index(self._halves[256:, 0] << 32 | self._halves[256:, 1])
         self._lengths = np.array([len(spelling) for spelling in rules.spellings])
-        self._trie = Trie({rules.spellings[token]: token for token in self._reachable()} | rules.special)
+        self._trie = Trie({rules.spellings[token]: token for token in rules.reachable()} | rules.special)
         by_id = dict(zip(rules.ids.tolist(), rules.spellings))
         self.spelling_by_id = pa.array([by_id.get(id_, b"") for id_ in range(max(by_id) + 2)], pa.large_binary())
         self._memo = WordMemo()
@@ -86,15 +90,11 @@ class Codec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def compatible(self, left: np.ndarray, right: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
-        """Whether merging the bytes of each pair gives that pair, using the merges ``before`` a token or all.
-
-        The merges that made the two tokens are undone, latest first. The pair fails if the two tokens at
-        the seam ever had a merge of their own that would have come first.
-        """
+    def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the bytes of each pair gives that pair: :meth:`MergeRules.stay_apart` for many at once."""
         compatible, pairs = np.ones(len(left), bool), np.arange(len(left))
         left, right = left.astype(np.int64), right.astype(np.int64)
-        before = np.full(len(left), len(self._halves)) if before is None else before
+        before = np.full(len(left), len(self._halves))
         while len(pairs):
             merge = self._merges.get_indexer(left << 32 | right)
             fails = (merge >= 0) & (merge + 256 < before)
@@ -108,14 +108,17 @@ class Codec:
             right = np.where(undo_left, right, self._halves[right, 0])
         return compatible
 
-    def _reachable(self) -> list[int]:
-        """The tokens that are the encoding of their own bytes. No other is ever part of an encoding."""
-        reachable = self.compatible(*self._halves.T, before=np.arange(len(self._halves))).tolist()
-        for (left, right), token in self._rules.merged.items():
-            reachable[token] &= reachable[left] and reachable[right]
-        return np.flatnonzero(reachable).tolist()
-
     def _encode_words(self, words: Texts) -> pa.ListArray:
+        def encode_block(block: Texts) -> pa.ListArray:
+            if len(block.data) <= SMALL_BLOCK_BYTES:
+                return self._encode_together(block)
+            tokens = encode_in_windows(block.data.tobytes(), self._rules.merge, self._lengths)
+            return list_array(self._rules.ids[tokens], np.array([0, len(tokens)]))
+
+        encoded = map(encode_block, words.blocks(SMALL_BLOCK_BYTES, rows=len(words)))
+        return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+
+    def _encode_together(self, words: Texts) -> pa.ListArray:
         word_of, tokens = self._propose(words)
         pairs, failed = np.flatnonzero(word_of[:-1] == word_of[1:]), np.zeros(len(words), bool)
         failed[word_of[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]]] = True

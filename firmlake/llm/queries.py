@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.llm.alignment import Aligner, Alignment
+from firmlake.llm.alignment import Aligner, Alignment, Tokens
 from firmlake.llm.arrays import offsets_of, owners, struct_array
 from firmlake.llm.blocks import Texts
 from firmlake.llm.bpe import round_trip
@@ -41,6 +41,8 @@ from firmlake.llm.vocabulary import (
 )
 from firmlake.scratch import materialize
 
+_GROUPS_AT_ONCE = 200_000
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, linked by 85% of their three-word shingles."""
@@ -192,17 +194,26 @@ def _digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _groups_digests(aligned: Alignment) -> pa.Array:
     """The digest of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty for a text without tokens."""
-    a, b, marks = aligned.a, aligned.b, (",", "|", ";", "")
-    group_offsets = a.offsets + b.offsets
-    text_offsets, ids = group_offsets[aligned.offsets], np.empty(group_offsets[-1], np.int32)
-    ids[np.arange(len(a.ids)) + b.offsets[:-1][owners(a.offsets)]] = a.ids
-    ids[np.arange(len(b.ids)) + a.offsets[1:][owners(b.offsets)]] = b.ids
-    has_tokens, mark_after = np.diff(text_offsets) > 0, np.zeros(len(ids), np.int32)
-    mark_after[a.offsets[1:] + b.offsets[:-1] - 1] = marks.index("|")
-    mark_after[group_offsets[1:] - 1] = marks.index(";")
-    mark_after[text_offsets[1:][has_tokens] - 1] = marks.index("")
-
-    marked = pa.array(ids * len(marks) + mark_after).dictionary_encode()
+    digests = [hashlib.sha256() for _ in aligned.offsets[1:]]
+    for first in range(0, aligned.offsets[-1], _GROUPS_AT_ONCE):
+        last = min(first + _GROUPS_AT_ONCE, aligned.offsets[-1])
+        written = _written_groups(aligned.a.of_groups(first, last), aligned.b.of_groups(first, last))
+        bounds = written.offsets[aligned.offsets.clip(first, last) - first]
+        for text in np.flatnonzero(np.diff(bounds)):
+            ends_here = aligned.offsets[text + 1] <= last
+            digests[text].update(written.data[bounds[text] : bounds[text + 1] - ends_here])
+    return pc.if_else(np.diff(aligned.offsets) > 0, pa.array([digest.hexdigest() for digest in digests]), "")
+
+
+def _written_groups(a: Tokens, b: Tokens) -> Texts:
+    """Each group as ``a1,a2|b1;``."""
+    offsets, marks = a.offsets + b.offsets, ",|;"
+    codes = np.empty(offsets[-1], np.int32)
+    codes[np.arange(len(a.ids)) + b.offsets[:-1][owners(a.offsets)]] = a.ids * len(marks)
+    codes[np.arange(len(b.ids)) + a.offsets[1:][owners(b.offsets)]] = b.ids * len(marks)
+    codes[a.offsets[1:] + b.offsets[:-1] - 1] += marks.index("|")
+    codes[offsets[1:] - 1] += marks.index(";")
+    marked = pa.array(codes).dictionary_encode()
     spellings = [f"{code // len(marks)}{marks[code % len(marks)]}" for code in marked.dictionary.to_numpy().tolist()]
     written = Texts(pa.array(spellings, pa.large_binary()).take(marked.indices))
-    return pc.if_else(has_tokens, _sha256(Texts.cut(written.data, written.offsets[text_offsets])), "")
+    return Texts.cut(written.data, written.offsets[offsets])

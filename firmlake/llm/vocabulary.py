@@ -41,6 +41,7 @@ class Trie:
             for byte in token:
                 node = edges.setdefault(node << 8 | byte, len(edges) + 1)
             ends[node] = number
+        self.depth = max(map(len, tokens), default=0)
         self._edges = pd.Index(np.fromiter(edges, np.int64))
         self._token_at = np.full(len(edges) + 1, NO_TOKEN, np.int32)
         self._token_at[list(ends)] = list(ends.values())
@@ -70,6 +71,7 @@ class MergeRules:
         self.merged = {(number[left], number[right]): n for n, (left, right) in enumerate(merges, 256)}
         if len(number) < len(ordinary) or any(max(pair) > n for pair, n in self.merged.items()):
             raise ValueError("Every merge must make a new token out of earlier ones.")
+        self._halves = [*zip(range(256), range(256)), *self.merged]
         self.special = {spelling: n for n, spelling in enumerate(special, len(ordinary))}
         self.spellings = [*ordinary, *special]
         self.ids = np.array([*(ids[spelling] for spelling in ordinary), *special.values()], np.int32)
@@ -100,6 +102,29 @@ class MergeRules:
         merges = [(self.spellings[left], self.spellings[right]) for left, right in self.merged]
         return MergeRules(merges, dict(zip(self.spellings[: 256 + len(merges)], self.ids.tolist())), {})
 
+    def stay_apart(self, left: int, right: int, before: int | None = None) -> bool:
+        """Whether no merge joins two tokens at their seam, of all merges or of those ``before`` a token.
+
+        The merges that made the two are undone, latest first, to see whether one across the seam would have come first.
+        """
+        before = len(self._halves) if before is None else before
+        while self.merged.get((left, right), before) >= before:
+            if left < 256 and right < 256:
+                return True
+            if left > right:
+                before, left = left, self._halves[left][1]
+            else:
+                before, right = right + 1, self._halves[right][0]
+        return False
+
+    def reachable(self) -> list[int]:
+        """The tokens that are the encoding of their own bytes. No other is ever part of an encoding."""
+        found = dict.fromkeys(range(256))
+        for (left, right), token in self.merged.items():
+            if left in found and right in found and self.stay_apart(left, right, token):
+                found[token] = None
+        return list(found)
+
     def merge(self, word: bytes) -> list[int]:
         """The tokens of one word by the definition: apply the earliest merge, leftmost first, until none applies."""
         tokens, merged = [*word, NO_TOKEN], self.merged

@@ -85,7 +85,8 @@ def plain_scores(rows, groups_of):
 
 
 def test_groups_are_those_of_the_libraries(spark, aligner, groups_of):
-    docs = with_clashes(documents(spark, [*awkward_texts(), prose(1, 200_000)]), "groups")
+    unspaced = [prose(2, 5000).replace(" ", "é😀"), prose(3, 5000).replace(" ", ""), "a" + "=" * 20_000]
+    docs = with_clashes(documents(spark, [*awkward_texts(), prose(1, 100_000), *unspaced]), "groups")
     aligned = align_tokens(docs, aligner)
     assert all(row["groups"] == groups_of(row["text"]) for row in records(aligned))
     assert keeps_clashes(aligned.drop("groups")) and aligned.columns == docs.columns
