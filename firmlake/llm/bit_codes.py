@@ -5,11 +5,19 @@ the sign of every coordinate. Dividing by the code's alignment with the offset m
 product unbiased, and the same alignment bounds its error.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 import numpy as np
 
+# An entry of a lookup table holds a byte for each of this many queries, so that one lookup serves them all.
+QUERIES_AT_ONCE = 128
+
+# Entries are so coarse that this many add up within a byte. That adds less than a hundredth to the error.
+_ENTRIES_PER_SUM = 8
+_LARGEST_ENTRY = 127 // _ENTRIES_PER_SUM
+_CODES_AT_ONCE = 2048
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
+
 
 @dataclass(frozen=True)
 class Codes:
@@ -20,12 +28,6 @@ class Codes:
     shift: np.ndarray
     error: np.ndarray
 
-    @cached_property
-    def factors(self) -> np.ndarray:
-        """Per vector, its scaled signs, its shift, its error and a one, which make an estimate one inner product."""
-        signs = np.where(np.unpackbits(self.bits, axis=1), self.scale[:, None], -self.scale[:, None])
-        return np.column_stack([signs, self.shift, self.error, np.ones_like(self.shift)])
-
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -52,12 +54,52 @@ class Quantizer:
         return Codes(np.packbits(rotated > 0, axis=1), *scalars)
 
     def estimate(self, queries: np.ndarray, codes: Codes, deviations: float = 0) -> np.ndarray:
-        """The estimated cosine of every query with every coded vector, plus ``deviations`` standard errors."""
+        """The estimated cosine of every query with every coded vector, plus ``deviations`` standard errors.
+
+        Codes stay packed: each of their bytes looks up the product of its eight signs with the queries in a table.
+        """
         units = directions(queries)
         offsets = units - self.centre
+        by_byte = (offsets @ self.rotation).T.reshape(-1, 8, len(units)).astype(np.float32)
+        steps = np.maximum(np.abs(by_byte).sum(axis=1).max(axis=0), 1e-12) / _LARGEST_ENTRY
+        tables = np.stack([np.rint(_SIGNS @ coordinates).astype(np.int8) for coordinates in by_byte / steps])
         margins = deviations * np.linalg.norm(offsets, axis=1)
-        factors = np.column_stack([offsets @ self.rotation, np.ones(len(units)), margins, units @ self.centre])
-        return factors.astype(np.float32) @ codes.factors.T
+        by_query = np.stack([np.ones(len(units)), margins, units @ self.centre], dtype=np.float32)
+        by_code = np.column_stack([codes.shift, codes.error, np.ones_like(codes.shift)])
+        estimates = np.empty((len(by_code), len(units)), np.float32)
+        for first in range(0, len(estimates), _CODES_AT_ONCE):
+            part = slice(first, first + _CODES_AT_ONCE)
+            products = _summed_entries(tables, codes.bits[part]).astype(np.float32)
+            products *= steps
+            products *= codes.scale[part, None]
+            np.add(products, by_code[part] @ by_query, out=estimates[part])
+        return estimates.T
+
+
+@dataclass(frozen=True)
+class Quantizers:
+    """A quantizer for each length of vector. Only their centres are sent to tasks, which draw the rotations anew."""
+
+    centres: dict[int, np.ndarray]
+    least_bits: int
+    seed: int
+    _drawn: dict[int, Quantizer] = field(default_factory=dict)
+
+    def of(self, dimension: int) -> Quantizer:
+        """The quantizer for vectors of this length."""
+        if dimension not in self._drawn:
+            self._drawn[dimension] = Quantizer.around(self.centres[dimension], self.least_bits, self.seed)
+        return self._drawn[dimension]
+
+
+def _summed_entries(tables: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    total, places = np.zeros((len(bits), tables.shape[2]), np.int16), bits.T.astype(np.intp, order="C")
+    for first in range(0, len(tables), _ENTRIES_PER_SUM):
+        narrow = tables[first].take(places[first], axis=0)
+        for byte in range(first + 1, min(first + _ENTRIES_PER_SUM, len(tables))):
+            narrow += tables[byte].take(places[byte], axis=0)
+        total += narrow
+    return total
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:

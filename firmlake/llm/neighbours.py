@@ -1,172 +1,256 @@
 """Nearest neighbours by cosine: one-bit codes pick the contenders, and original vectors rank them.
 
-Queries and indexed vectors are each cut into blocks of bounded size, and one task searches one block with
-one block of queries. It returns ``k`` rows per query, so no list of pairs is ever shuffled.
+1. Blocks of queries meet blocks of codes. Each query gets a *shortlist* per block of the vectors with the highest
+   ceilings, the most that their cosines can be, and a *floor* that no other ceiling in the block exceeds.
+2. The true cosines of a query's few most promising vectors set a *bar* that its neighbours must reach.
+3. The listed vectors whose ceilings reach the bar are ranked. So is all of a block whose floor reaches it.
 
-Vectors are rows of ``vec_id`` and ``embedding``. A row takes no part if it has no id, or if its vector is
-null, zero, of another length than the index, or has a component that is null or not finite.
+Only codes are copied for each block of queries. Original vectors are shuffled twice, however many queries there are.
+
+Vectors are rows of ``vec_id`` and ``embedding``, and meet those of their own length. A row takes no part if it has no
+id, or if its vector is null, zero, or has a component that is null or not finite.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import spread, struct_array
-from firmlake.llm.bit_codes import Codes, Quantizer, directions, rescaled
+from firmlake.llm.arrays import list_array, offsets_of, struct_array
+from firmlake.llm.bit_codes import QUERIES_AT_ONCE, Codes, Quantizer, Quantizers, directions, rescaled
 from firmlake.llm.blocks import Texts, share
+from firmlake.operators.merges import attach_small
+from firmlake.operators.picks import top_n_per_key
 from firmlake.scratch import materialize
 
-# Rows times code bits in a block. For vectors with a bit per dimension, that is 32 MB of doubles.
+# Rows times dimensions in a block, which makes 32 MB of doubles. A short vector counts as one of 64 dimensions.
 BLOCK_CELLS = 4 * 1024 * 1024
 
-_WORKING_CELLS = 2 * 1024 * 1024
+# About this many vectors are on the shortlists of one query, per neighbour that it asks for.
+LISTED_PER_NEIGHBOUR = 256
+
+_SHORTEST_SHORTLIST = 16
+_PROMISING_PER_NEIGHBOUR = 8
 _CACHED_CELLS = 32 * 1024
-_STRIPES_PER_NEIGHBOUR = 8
 _ROUNDING_ERROR = 1e-5
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
+_BLOCK = ("dimension", "block")
+_CODE = "bits binary, scale float, shift float, error float"
+_SHORTLISTS = "dimension int, block int, vec_id long, floor float, listed array<struct<ceiling:float, id:long>>"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``rows`` of ``vec_id``, ``embedding`` and ``code``, with the quantizer that made the codes."""
+    """Stored ``vectors``, their stored ``codes``, and the quantizers that made those."""
 
-    rows: DataFrame
-    quantizer: Quantizer
+    vectors: DataFrame
+    codes: DataFrame
+    quantizers: Quantizers
 
     @classmethod
     def build(cls, vectors: DataFrame, least_bits: int = 256, seed: int = 1) -> "VectorIndex":
-        """Index every usable vector of the commonest length. Of rows that share an id, the least vector counts."""
+        """Index every usable vector, of which there may be none. Of rows that share an id, the least vector counts."""
         usable = materialize(_usable(vectors), "vectors")
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)
-        usable = usable.where(F.size("embedding") == dimension)
-        quantizer = Quantizer.around(_sum_of_directions(usable, dimension) / count, least_bits, seed)
-        shared = share(vectors.sparkSession, quantizer)
-
-        def encode(embeddings: pa.Array) -> pa.Array:
-            codes = shared.value.encode(_matrix(embeddings))
-            bits = Texts.cut(codes.bits.ravel(), np.arange(len(embeddings) + 1) * codes.bits.shape[1]).column
-            return struct_array(bits=bits.cast(pa.binary()), scale=codes.scale, shift=codes.shift, error=codes.error)
-
-        code = F.arrow_udf(encode, "bits binary, scale float, shift float, error float")("embedding")
-        return cls(materialize(usable.withColumn("code", code), "vector-index"), quantizer)
-
-    def search(self, queries: DataFrame, k: int, deviations: float = 3.0, block_cells: int = BLOCK_CELLS) -> DataFrame:
+        quantizers = Quantizers(_centres(usable), least_bits, seed)
+        shared = share(vectors.sparkSession, quantizers)
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for dimension, rows in _by_dimension(batches):
+                codes = shared.value.of(dimension).encode(_matrix(rows["embedding"]))
+                bits = Texts.cut(codes.bits.ravel(), np.arange(len(rows) + 1) * codes.bits.shape[1]).column
+                kept = {name: rows[name] for name in ("vec_id", "dimension", "fingerprint")}
+                yield pa.record_batch(kept | vars(codes) | {"bits": bits.cast(pa.binary())})
+
+        marked = usable.withColumn("fingerprint", F.xxhash64("embedding"))
+        codes = marked.mapInArrow(encode, f"vec_id long, dimension int, fingerprint long, {_CODE}")
+        return cls(usable, materialize(codes, "vector-codes"), quantizers)
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        deviations: float = 3.0,
+        block_cells: int = BLOCK_CELLS,
+        listed_per_neighbour: int = LISTED_PER_NEIGHBOUR,
+    ) -> DataFrame:
         """Each query's ``k`` nearest vectors, or all if there are fewer, leaving out the one with its own id.
 
-        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact cosine; ties go to the lower
-        id. A vector is passed over only if its estimate is more than ``deviations`` standard errors too low.
+        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact cosine; ties go to the lower id. A
+        vector is passed over only if its estimate is more than ``deviations`` standard errors too low. The last two
+        parameters change the cost and not the result. Without queries or candidates there are no rows.
         """
-        dimension, n_bits = self.quantizer.rotation.shape
-        queries = materialize(_usable(queries).where(F.size("embedding") == dimension), "query-vectors")
-        n_query_blocks, n_blocks = (rows.count() * n_bits // block_cells + 1 for rows in (queries, self.rows))
-        quantizer = share(queries.sparkSession, self.quantizer)
-
-        def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_search_block(quantizer.value, asked, indexed, k, deviations), _FOUND)
-
-        asked = queries.withColumn("query_block", _one_of(n_query_blocks)).withColumn("block", _each_of(n_blocks))
-        indexed = self.rows.withColumn("query_block", _each_of(n_query_blocks)).withColumn("block", _one_of(n_blocks))
-        tiles = asked.groupBy("query_block", "block").cogroup(indexed.groupBy("query_block", "block"))
-        found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        queries = materialize(_usable(queries), "query-vectors")
+        counts = _block_counts(self.codes, "n_blocks", block_cells), _block_counts(queries, "n_tiles", block_cells)
+        layout = materialize(counts[0].join(counts[1], "dimension"), "block-counts")
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return attach_small(rows, layout, ["dimension"], "inner")
+
+        # Equal vectors tie, so only the lowest ids among them can be found; one of those may be the query's own.
+        codes = placed(top_n_per_key(self.codes, ["fingerprint", "bits"], k + 1, "vec_id").drop("fingerprint"))
+        shortlists = self._shortlists(placed(queries), codes, k * listed_per_neighbour, deviations)
+        originals = placed(self.vectors).select("dimension", _one_of("n_blocks").alias("block"), "vec_id", "embedding")
+
+        def ranked(requests: DataFrame) -> DataFrame:
+            return _ranked(requests.join(queries.drop("dimension"), "vec_id"), originals, k)
+
+        n_promising = k * _PROMISING_PER_NEIGHBOUR
+        heads = shortlists.select(*_BLOCK, "vec_id", F.inline(F.slice("listed", 1, n_promising)))
+        promising = top_n_per_key(heads, ["vec_id"], n_promising, F.desc("ceiling"), "id").groupBy(*_BLOCK, "vec_id")
+        kth = ranked(promising.agg(F.collect_list("id").alias("ids"))).where(F.col("rank") == k)
+        barred = shortlists.join(kth.select(F.col("query_id").alias("vec_id"), "score"), "vec_id", "left")
+        bar = F.coalesce("score", F.lit(-2.0)) - _ROUNDING_ERROR
+        contenders = F.when(F.col("floor") < bar, F.filter("listed", lambda entry: entry.ceiling >= bar)["id"])
+        return ranked(barred.select(*_BLOCK, "vec_id", contenders.alias("ids")).where("ids IS NULL OR size(ids) > 0"))
+
+    def _shortlists(self, queries: DataFrame, codes: DataFrame, length: int, deviations: float) -> DataFrame:
+        quantizers = share(queries.sparkSession, self.quantizers)
+
+        def sweep(key: tuple, asked: pa.Table, coded: pa.Table) -> pa.Table:
+            dimension, block, _, n_blocks = (part.as_py() for part in key)
+            own_length = max(length // n_blocks, _SHORTEST_SHORTLIST)
+            lists = _sweep(quantizers.value.of(dimension), asked, coded.sort_by("vec_id"), own_length, deviations)
+            place = {name: np.full(len(lists), value, np.int32) for name, value in zip(_BLOCK, (dimension, block))}
+            return pa.table(place | dict(zip(lists.column_names, lists.columns)))
+
+        asked = queries.withColumn("tile", _one_of("n_tiles")).withColumn("block", _each_of("n_blocks"))
+        coded = codes.withColumn("tile", _each_of("n_tiles")).withColumn("block", _one_of("n_blocks"))
+        key = [F.col(name).alias(name) for name in (*_BLOCK, "tile", "n_blocks")]
+        sides = asked.select(*key, "vec_id", "embedding"), coded.select(*key, "vec_id", *Codes.__annotations__)
+        asked, coded = (side.groupBy(side.columns[: len(key)]) for side in sides)
+        return materialize(asked.cogroup(coded).applyInArrow(sweep, _SHORTLISTS), "shortlists")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_direction = is_finite & F.exists("embedding", lambda value: value != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & has_direction)
-    return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    distinct = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return distinct.withColumn("dimension", F.size("embedding"))
+
+
+def _block_counts(rows: DataFrame, name: str, block_cells: int) -> DataFrame:
+    cells = F.count("*") * F.greatest("dimension", F.lit(64))
+    return rows.groupBy("dimension").agg(F.ceil(cells / block_cells).cast("int").alias(name))
+
 
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
 
-def _one_of(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
 
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-def _each_of(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1)
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
 
+def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for dimension in batch["dimension"].unique():
+            yield dimension.as_py(), batch.filter(pc.equal(batch["dimension"], dimension))
+
+
+def _centres(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The mean direction of the vectors of each length."""
 
-def _sum_of_directions(vectors: DataFrame, dimension: int) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((directions(_matrix(batch[0])).sum(axis=0) for batch in batches), np.zeros(dimension))
-        yield pa.record_batch({"axis": np.arange(dimension), "total": total})
-
-    partial = vectors.select("embedding").mapInArrow(partial_sums, "axis long, total double")
-    sums = partial.groupBy("axis").agg(F.sum("total").alias("total")).toArrow()
-    return np.bincount(sums["axis"].to_numpy(), sums["total"].to_numpy(), dimension)
-
-
-def _search_block(
-    quantizer: Quantizer, asked: pa.Table, indexed: pa.Table, k: int, deviations: float
-) -> Iterator[pa.RecordBatch]:
-    if not len(indexed):
-        return
-    # Equal vectors tie, so only the lowest ids among them can be found; one of those may be the query's own.
-    indexed = _first_copies(indexed, k + 1)
-    ids, vectors = indexed["vec_id"].to_numpy(), _Originals(indexed["embedding"].combine_chunks())
-    bits, *scalars = indexed["code"].combine_chunks().flatten()
-    codes = Codes(Texts(bits).data.reshape(len(ids), -1), *(values.to_numpy() for values in scalars))
-    for batch in filter(len, asked.to_batches(max(1, _WORKING_CELLS // len(ids)))):
-        query_ids, queries = batch["vec_id"].to_numpy(), _Originals(batch["embedding"])
-        ceilings = quantizer.estimate(queries.values, codes, deviations)
-        own = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
-        is_here = ids[own] == query_ids
-        ceilings[is_here, own[is_here]] = -np.inf
-        contends = ceilings >= _bars(ceilings, queries, vectors, k)[:, None] - _ROUNDING_ERROR
-        rows, columns = np.divmod(np.flatnonzero(contends), len(ids))
-        scores = queries.cosines(rows, vectors, columns)
-        order = np.lexsort((ids[columns], -scores, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        yield pa.record_batch([query_ids[rows[best]], ids[columns[best]], scores[best]], schema=_FOUND)
-
-
-def _first_copies(indexed: pa.Table, most: int) -> pa.Table:
-    """In order of id, the rows that have fewer than ``most`` equal vectors before them."""
-    indexed = indexed.sort_by("vec_id")
-    raw = _matrix(indexed["embedding"].combine_chunks()).view(np.uint8)
-    groups = Texts.cut(raw.ravel(), np.arange(len(raw) + 1) * raw.shape[1]).column.dictionary_encode().indices
-    order = np.argsort(groups.to_numpy(), kind="stable")
-    return indexed.take(np.sort(order[spread(0, np.bincount(groups)) < most]))
+        for dimension, rows in _by_dimension(batches):
+            sums = {"axis": np.arange(dimension), "total": directions(_matrix(rows["embedding"])).sum(axis=0)}
+            yield pa.record_batch({"dimension": [dimension] * dimension, "rows": [len(rows)] * dimension, **sums})
+
+    partial = vectors.mapInArrow(partial_sums, "dimension long, rows long, axis long, total double")
+    means = partial.groupBy("dimension", "axis").agg((F.sum("total") / F.sum("rows")).alias("mean")).toArrow()
+    by_length = means.sort_by("axis").to_pandas().groupby("dimension")["mean"]
+    return {int(dimension): centre.to_numpy() for dimension, centre in by_length}
+
+
+def _sweep(quantizer: Quantizer, asked: pa.Table, coded: pa.Table, length: int, deviations: float) -> pa.Table:
+    """Each query's floor and shortlist in one block. An even sample of the ceilings says where to put the floor."""
+    asked = asked if len(coded) else asked[:0]
+    ids, stride = coded["vec_id"].to_numpy(), length // _SHORTEST_SHORTLIST
+    bits = Texts(coded["bits"]).data.reshape(len(ids), quantizer.rotation.shape[1] // 8)
+    codes = Codes(bits, *(coded[name].to_numpy() for name in ("scale", "shift", "error")))
+    floors, lists = [], []
+    for batch in filter(len, asked.combine_chunks().to_batches(QUERIES_AT_ONCE)):
+        ceilings = quantizer.estimate(_matrix(batch["embedding"]), codes, deviations)
+        floor = np.full(len(batch), -np.inf, np.float32)
+        if len(ids) > length:
+            floor = np.partition(ceilings[:, ::stride], -_SHORTEST_SHORTLIST)[:, -_SHORTEST_SHORTLIST].copy()
+        columns, rows = np.divmod(np.flatnonzero(ceilings.T > floor), len(batch))
+        order = np.lexsort((-ceilings[rows, columns], rows))
+        entries = struct_array(ceiling=ceilings[rows, columns][order], id=ids[columns[order]])
+        lists.append(list_array(entries, offsets_of(np.bincount(rows, minlength=len(batch)))))
+        floors.append(floor)
+    listed = pa.chunked_array(lists, pa.list_(pa.struct({"ceiling": pa.float32(), "id": pa.int64()})))
+    return pa.table({"vec_id": asked["vec_id"], "floor": pa.chunked_array(floors, pa.float32()), "listed": listed})
+
+
+def _ranked(requests: DataFrame, originals: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each query among the ``ids`` that it requests in some blocks; null stands for a whole block.
+
+    A task holds one block of originals at a time, and its requests stream past.
+    """
+
+    def rank_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        for (*_, is_request), parts in groupby(_even_parts(batches), lambda part: part[0]):
+            if is_request:
+                yield from (block.best(part, k) for _, part in parts)
+            else:
+                block = _Originals(pa.Table.from_batches(part for _, part in parts))
+
+    rows = requests.withColumn("is_request", F.lit(1)).unionByName(originals, allowMissingColumns=True).fillna(0)
+    ordered = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "is_request", "vec_id")
+    found = ordered.mapInArrow(rank_blocks, "query_id long, vec_id long, score double")
+    best = top_n_per_key(found, ["query_id"], k, F.desc("score"), "vec_id")
+    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+
+def _even_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The batches, cut wherever the block or the kind of row changes."""
+    for batch in batches:
+        keys = np.column_stack([batch[name].to_numpy() for name in (*_BLOCK, "is_request")])
+        for first, end in pairwise(np.flatnonzero(np.diff(keys, axis=0, prepend=-1, append=-1).any(axis=1))):
+            yield keys[first].tolist(), batch[first:end]
 
 
 class _Originals:
-    """Vectors in double precision, with their lengths."""
+    """Vectors in double precision, with their ids and lengths."""
 
-    def __init__(self, embeddings: pa.Array):
-        self.values = rescaled(_matrix(embeddings))
+    def __init__(self, rows: pa.Table | pa.RecordBatch):
+        self.ids, self.values = rows["vec_id"].to_numpy(), rescaled(_matrix(rows["embedding"]))
         self.lengths = np.linalg.norm(self.values, axis=1)
 
-    def cosines(self, rows: np.ndarray, others: "_Originals", columns: np.ndarray) -> np.ndarray:
+    def best(self, requests: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """The ``k`` best for each request, among vectors that are sorted by id."""
+        queries, wanted = _Originals(requests), requests["ids"]
+        rows, columns = [wanted.value_parent_indices().to_numpy()], [self.ids.searchsorted(wanted.flatten().to_numpy())]
+        for row in np.flatnonzero(wanted.is_null()):
+            rough = self.values @ queries.values[row] / (self.lengths * queries.lengths[row])
+            enough = min(k + 1, len(rough))
+            columns.append(np.flatnonzero(rough >= np.partition(rough, -enough)[-enough] - 1e-12))
+            rows.append(np.full(len(columns[-1]), row))
+        rows, columns = np.concatenate(rows), np.concatenate(columns)
+        is_other = self.ids[columns] != queries.ids[rows]
+        rows, columns = rows[is_other], columns[is_other]
+        scores = queries._cosines(rows, self, columns)
+        order = np.lexsort((columns, -scores, rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+        found = {"query_id": queries.ids[rows[best]], "vec_id": self.ids[columns[best]], "score": scores[best]}
+        return pa.record_batch(found)
+
+    def _cosines(self, rows: np.ndarray, others: "_Originals", columns: np.ndarray) -> np.ndarray:
         """Exact cosines of the listed pairs. Each is summed in the same order, so equal vectors tie exactly."""
         products, step = np.empty(len(rows)), max(1, _CACHED_CELLS // self.values.shape[1])
         for start in range(0, len(rows), step):
             part = slice(start, start + step)
             products[part] = (self.values[rows[part]] * others.values[columns[part]]).sum(axis=1)
         return products / (self.lengths[rows] * others.lengths[columns])
-
-
-def _bars(ceilings: np.ndarray, queries: _Originals, vectors: _Originals, k: int) -> np.ndarray:
-    """Per query, a cosine that ``k`` vectors are known to reach, and that any other's ceiling must reach too.
-
-    It comes from the true scores of the most promising vector in each of some stripes of the block, which
-    takes no sorting. Every stripe holds two vectors or more, so a query's own is never chosen.
-    """
-    n_stripes = min(_STRIPES_PER_NEIGHBOUR * k, ceilings.shape[1] // 2)
-    if n_stripes < k:
-        return np.full(len(ceilings), -1, np.float32)
-    edges = np.arange(n_stripes + 1) * ceilings.shape[1] // n_stripes
-    promising = np.stack([start + ceilings[:, start:end].argmax(axis=1) for start, end in pairwise(edges)], axis=1)
-    scores = queries.cosines(np.repeat(np.arange(len(ceilings)), n_stripes), vectors, promising.ravel())
-    return np.sort(scores.reshape(promising.shape), axis=1)[:, -k].astype(np.float32)

@@ -38,7 +38,7 @@ def test_recall_over_many_blocks_with_a_hot_cluster_far_from_the_origin(spark):
     matrix = np.random.default_rng(1).normal(size=(3000, 48)) + 2
     matrix[::3] = matrix[0] + matrix[::3] / 100
     rows = vectors(spark, list(enumerate(matrix.tolist())))
-    found = VectorIndex.build(rows).search(rows.where("vec_id % 5 = 0"), k=10, block_cells=256 * 400)
+    found = VectorIndex.build(rows).search(rows.where("vec_id % 5 = 0"), k=10, block_cells=64 * 400)
     assert recall(found, matrix, every=5, k=10) >= 0.99
 
 
@@ -62,17 +62,24 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     assert tuples(found) == [(0, 1, 7, 0.6), (0, 2, 9, 0.6), (0, 3, 8, -1.0)]
 
 
+def test_vectors_of_every_length_find_their_own_kind(spark):
+    rows = vectors(spark, [*[(n, [1.0, n]) for n in range(4)], (50, [0.0, 3.0, 4.0]), (51, [0.0, 0.0, 2.0]), (52, [1.0])])
+    found = VectorIndex.build(rows).search(rows.where("vec_id IN (0, 50, 52)"), k=1)
+    assert tuples(found) == [(0, 1, 1, pytest.approx(0.5**0.5)), (50, 1, 51, 0.8)]
+
+
 def test_among_many_equal_vectors_the_lowest_ids_win(spark):
     rows = vectors(spark, [(number, [0.1, 0.7, -0.3]) for number in range(200)])
     found = VectorIndex.build(rows).search(rows.where("vec_id = 1"), k=3)
     assert tuples(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
-def test_groups_of_equal_vectors_over_several_blocks_match_brute_force(spark):
+@pytest.mark.parametrize("listed_per_neighbour", [1, 256])
+def test_groups_of_equal_vectors_over_several_blocks_match_brute_force(spark, listed_per_neighbour):
     draw = np.random.default_rng(4)
     matrix = draw.normal(size=(60, 8))[draw.integers(60, size=400) * (np.arange(400) % 3 > 0)]
     rows = vectors(spark, list(enumerate(matrix.tolist())))
-    found = VectorIndex.build(rows).search(rows, k=5, deviations=6, block_cells=256 * 150)
+    found = VectorIndex.build(rows).search(rows, 5, 6, block_cells=64 * 150, listed_per_neighbour=listed_per_neighbour)
     units, expected = directions(matrix), []
     for query, unit in enumerate(units):
         nearest = np.argsort(-(units * unit).sum(axis=1), kind="stable")
