@@ -12,8 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.lists import or_empty
 from firmlake.llm.findings import apply_findings, drop_documents
-from firmlake.operators.merges import union_all
+from firmlake.operators.merges import attach, attach_small, union_all
 from firmlake.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -41,23 +42,57 @@ def find_contamination(
     ``item_ids``      the items whose windows occur, sorted as strings; one without an id hits but is not listed
     ``contaminated``  whether some words, and at least ``percent`` of them, are hit
 
-    Repeats of a document or an item count once. Documents without an id are left out.
+    Repeats of a document or an item count once. Documents without an id are left out. No documents give no rows, and
+    no items no hits. A very long text takes about 50 bytes of the JVM's memory per word.
     """
-    windows = materialize(_benchmark_windows(benchmark, window_words), "benchmark-windows")
+    windows = _benchmark_windows(benchmark, window_words)
+    found = materialize(_hits(docs, windows, percent, broadcast_hashes), "benchmark-hits")
+    # Documents that hit the same circles of items share one list, however many items a common passage is in.
+    members = windows.select("circle", "item_id").distinct()
+    combinations = found.select("circles").distinct().select(_combination(), F.explode("circles").alias("circle"))
+    items = attach(combinations, members, ["circle"], "inner").groupBy("combination")
+    lists = materialize(items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "item-lists")
+    listed = attach_small(found.select("*", _combination()), lists, ["combination"])
+    return listed.select("doc_id", "n_words", "spans", "n_hit", or_empty("item_ids").alias("item_ids"), "contaminated")
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT
+) -> DataFrame:
+    """All rows but those of contaminated documents. Rows without an id or a text stay."""
+    return drop_documents(docs, _hits(docs, _benchmark_windows(benchmark, window_words), percent).where("contaminated"))
+
+
+def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """All rows, with each hit word and the separators after it cut out of ``text``. Other texts stay as they are."""
+
+    def revise(text: Column) -> dict[str, Column]:
+        # The first part is what precedes the first word; a space is lent to it so that it is never empty.
+        parts = F.split(F.concat(F.lit(" "), text), f"(?<=[{_SEPARATORS}])(?=[^{_SEPARATORS}])")
+        kept = F.filter(parts, lambda _, n: ~F.exists("spans", lambda span: (span["start"] < n) & (n <= span["end"])))
+        return {"text": F.when(F.col("spans").isNull(), text).otherwise(F.substr(F.array_join(kept, ""), F.lit(2)))}
+
+    found = _hits(docs, _benchmark_windows(benchmark, window_words), CONTAMINATED_PERCENT)
+    return apply_findings(docs, found.where("n_hit > 0").select("doc_id", "spans"), revise)
+
+
+def _hits(docs: DataFrame, windows: DataFrame, percent: int, broadcast_hashes: int = BROADCAST_HASHES) -> DataFrame:
+    """The columns of :func:`find_contamination`, with ``circles`` for the items. A hit meets one benchmark row."""
+    windows = materialize(windows.drop("item_id").distinct(), "distinct-windows")
     count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
     scans = max(1, math.ceil(count / broadcast_hashes))
     words = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _words("text").alias("words"))
 
     def suspects(scan: int) -> DataFrame:
         hashes = windows.where(F.pmod("hash", F.lit(scans)) == scan).select("hash").distinct()
-        return materialize(_suspect_windows(words, hashes, sorted(lengths) or [window_words]), "suspect-windows")
+        return materialize(_suspect_windows(words, hashes, sorted(lengths) or [WINDOW_WORDS]), "suspect-windows")
 
     verified = union_all(map(suspects, range(scans))).join(windows.drop("hash"), "window", "left")
     span = F.when(F.col("length").isNotNull(), F.struct("start", (F.col("start") + F.col("length")).alias("end")))
     found = verified.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.collect_set(span).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("circle")).alias("circles"),
     )
     covered = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
     n_hit = F.size("hits").cast("long")
@@ -66,29 +101,13 @@ def find_contamination(
         "n_words",
         _stretches(F.col("hits")).alias("spans"),
         n_hit.alias("n_hit"),
-        "item_ids",
+        "circles",
         ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT
-) -> DataFrame:
-    """All rows but those of contaminated documents. Rows without an id or a text stay."""
-    return drop_documents(docs, find_contamination(docs, benchmark, window_words, percent).where("contaminated"))
-
-
-def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """All rows, with each hit word and the separators after it cut out of ``text``. Other texts stay as they are."""
-
-    def revise(text: Column) -> dict[str, Column]:
-        # The first part is what precedes the first word; a space is lent to it so that it is never empty.
-        parts = F.split(F.concat(F.lit(" "), text), f"(?<=[{_SEPARATORS}])(?=[^{_SEPARATORS}])")
-        kept = F.filter(parts, lambda _, n: ~F.exists("spans", lambda span: (span["start"] < n) & (n <= span["end"])))
-        return {"text": F.when(F.col("spans").isNull(), text).otherwise(F.substr(F.array_join(kept, ""), F.lit(2)))}
-
-    found = find_contamination(docs, benchmark, window_words)
-    return apply_findings(docs, found.where("n_hit > 0").select("doc_id", "spans"), revise)
+def _combination() -> Column:
+    return F.md5(F.array_join("circles", "")).alias("combination")
 
 
 def _words(text: str) -> Column:
@@ -107,10 +126,14 @@ def _window() -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The distinct windows of each item. A window's ``circle`` is a 128-bit digest of the set of items that have it."""
     items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
     sized = items.withColumn("length", F.least(F.size("words"), F.lit(window_words))).where("length > 0")
     columns = ["item_id", "length", F.array_join(_window(), " ").alias("window"), F.xxhash64(_window()).alias("hash")]
-    return _with_starts(sized).select(columns).distinct()
+    windows = materialize(_with_starts(sized).select(columns).distinct(), "benchmark-windows")
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in (1, 2)]
+    circles = windows.groupBy("window").agg(F.format_string("%016x%016x", *halves).alias("circle"))
+    return attach(windows, circles, ["window"])
 
 
 def _suspect_windows(words: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataFrame:

@@ -54,6 +54,18 @@ def test_odd_rows_in_one_scan_or_several(spark, broadcast_hashes):
     assert tuples(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == expected
 
 
+def test_a_preamble_that_all_items_share_multiplies_no_rows(spark, monkeypatch):
+    items = [(n, f"{prose(0, 16)} {prose(n, 5)}") for n in range(1, 201)] + [(201, ITEM)]
+    texts = [(n, f"{prose(1000 + n, 3)} {prose(0, 16)} {prose(n % 3, 5)} {ITEM * (n % 2)}") for n in range(200)]
+    docs, joined = documents(spark, texts), []
+    join = type(docs).join
+    monkeypatch.setattr(type(docs), "join", lambda *given: joined.append(join(*given)) or joined[-1])
+    found = find_contamination(docs, benchmark(spark, items))
+    expected = sorted(brute_force(texts, items), key=repr)
+    assert tuples(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == expected
+    assert max(rows.count() for rows in joined) <= sum(len(text.split()) for _, text in texts) < 200 * 200
+
+
 def test_a_document_goes_from_a_twentieth_of_its_words_on(spark):
     docs = documents(spark, [f"{ITEM} {prose(3, 380)}", f"{ITEM} {prose(3, 381)}", None, (None, ITEM)])
     kept = drop_contaminated(with_clashes(docs), benchmark(spark, [ITEM]))
