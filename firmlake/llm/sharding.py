@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import struct_array
+from firmlake.llm.arrays import offsets_of, struct_array
 from firmlake.scratch import materialize
 
 # What a record takes besides its text: an id and a length.
@@ -59,12 +59,15 @@ class ShardPlan:
         ordered.select("doc.*", "shard").write.partitionBy("shard").parquet(folder)
 
 
-def plan_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 64, range_rows: int = 1_000_000) -> ShardPlan:
+def plan_shards(
+    docs: DataFrame, n_shards: int, tolerance: float = 0.02, ranges_per_shard: int = 64, range_rows: int = 1_000_000
+) -> ShardPlan:
     """Choose the key ranges of ``n_shards`` shards for these documents.
 
-    A range is overfull beyond twice its share of the bytes or twice ``range_rows``. A shard ends within one
-    range's share, or the size of the largest document, of where it ideally would. Groups of equal texts that are
-    small enough for that stay whole. With fewer documents than shards, or none, some shards stay empty.
+    A shard ends between two groups of equal texts if that is possible within ``tolerance``, a share of a shard's
+    bytes, of where it ideally would. Only otherwise is a group split, at the nearest end of a range. A range is
+    overfull beyond twice its share of the bytes or twice ``range_rows``, but a document, however long, is never cut.
+    With fewer documents than shards, or none, some shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -75,8 +78,7 @@ def plan_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 64, rang
         parts = np.maximum(ranges["bytes"] * ranges_per_shard / share, ranges["rows"] / range_rows)
         overfull = (parts > 2) & (ranges["low"] < ranges["high"])
         if not overfull.any():
-            leeway = max(share / ranges_per_shard, ranges["largest"].max())
-            return ShardPlan(_deal(ranges, share, leeway), n_shards)
+            return ShardPlan(_deal(ranges, n_shards, tolerance), n_shards)
         ranges["parts"] = np.where(overfull, np.ceil(parts), 0).astype(np.int64)
         splitters = pd.DataFrame({"low": np.union1d(ranges["low"], _splitters(records, ranges))})
         ranges = _weigh(records.withColumn("range", _range_of(splitters, "low long")["low"]))
@@ -100,9 +102,9 @@ def _range_of(ranges: pd.DataFrame, fields: str) -> Column:
 
 
 def _weigh(records: DataFrame) -> pd.DataFrame:
-    """The ends, the totals and the largest record of every range that has rows, in key order."""
-    measures = records.groupBy("range").agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size"))
-    weighed = measures.drop("range").toDF("low", "high", "rows", "bytes", "largest")
+    """The ends and the totals of every range that has rows, in key order."""
+    measures = records.groupBy("range").agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"))
+    weighed = measures.drop("range").toDF("low", "high", "rows", "bytes")
     return weighed.toArrow().to_pandas().sort_values("low", ignore_index=True)
 
 
@@ -132,11 +134,17 @@ def _splitters(records: DataFrame, ranges: pd.DataFrame) -> np.ndarray:
     return np.concatenate(splitters)
 
 
-def _deal(ranges: pd.DataFrame, share: float, leeway: float) -> pd.DataFrame:
-    """Give each range to the shard that its middle falls in, or the middle of its small group of equal texts."""
-    groups = ranges["bytes"].groupby(ranges["low"].to_numpy() >> _ID_BITS)
-    group_bytes, ends = groups.transform("sum"), ranges["bytes"].cumsum()
-    middles = (ends - groups.cumsum() + group_bytes / 2).where(group_bytes <= 2 * leeway, ends - ranges["bytes"] / 2)
-    shards = (middles // share).astype(np.int32)
+def _deal(ranges: pd.DataFrame, n_shards: int, tolerance: float) -> pd.DataFrame:
+    """End each shard at the nearest seam between ranges that parts two texts, if within tolerance, or else at any."""
+    seams, texts = offsets_of(ranges["bytes"].to_numpy()), ranges["low"].to_numpy() >> _ID_BITS
+    between_texts = seams[np.union1d([0, len(texts)], np.flatnonzero(np.diff(texts)) + 1)]
+    share = seams[-1] / n_shards
+    ideal = share * np.arange(1, n_shards)
+
+    def nearest(places: np.ndarray) -> np.ndarray:
+        return places[np.searchsorted((places[:-1] + places[1:]) / 2, ideal)]
+
+    ends = np.where(abs(nearest(between_texts) - ideal) <= tolerance * share, nearest(between_texts), nearest(seams))
+    shards = np.searchsorted(np.sort(ends), seams[:-1], "right").astype(np.int32)
     first_slots = ranges["rows"].groupby(shards).cumsum() - ranges["rows"]
     return pd.DataFrame({"low": ranges["low"], "shard": shards, "first_slot": first_slots})

@@ -1,9 +1,11 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.llm import queries
 from firmlake.llm.sharding import plan_shards
@@ -49,6 +51,27 @@ def test_hot_groups_are_subdivided_and_small_groups_stay_together(spark):
     assert tuples(plan_shards(docs.repartition(5), 10, range_rows=100).assign(docs)) == tuples(plan.assign(docs))
 
 
+@pytest.mark.parametrize("tolerance", [0, 0.02, 0.1])
+def test_shards_equal_cutting_the_sorted_documents_by_the_stated_rule(spark, tolerance):
+    draw = random.Random(2)
+    texts = [text for seed in range(100) for text in [prose(seed, draw.randint(5, 15))] * draw.randint(5, 12)]
+    docs = documents(spark, texts)
+    # With this many ranges, each document is one.
+    placed = plan_shards(docs, 10, tolerance, ranges_per_shard=1000).assign(docs)
+    rows = records(placed.orderBy(F.shiftright(F.xxhash64("text"), 24), F.pmod(F.xxhash64("doc_id"), F.lit(2**24))))
+    before = [0, *accumulate(size_of(row["text"]) for row in rows)]
+
+    def cut(shard):
+        distance = {n: abs(before[n] - shard * before[-1] / 10) for n in range(1, len(rows))}
+        near = [n for n in distance if distance[n] <= tolerance * before[-1] / 10]
+        return min([n for n in near if rows[n - 1]["text"] != rows[n]["text"]] or distance, key=distance.get)
+
+    cuts = pairwise([0, *map(cut, range(1, 10)), len(rows)])
+    expected = [(shard, slot) for shard, (first, end) in enumerate(cuts) for slot in range(end - first)]
+    assert [(row["shard"], row["slot"]) for row in rows] == expected
+    assert (len({(row["text"], row["shard"]) for row in rows}) == 100) == (tolerance == 0.1)
+
+
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     docs = with_clashes(documents(spark, [prose(seed, 20) for seed in range(300)]))
     plan = plan_shards(docs, 4)
@@ -61,7 +84,7 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
 
 def test_odd_rows_and_more_shards_than_documents(spark):
     rows = [*enumerate(ODD_TEXTS), *[(3, "one")] * 50, (None, None), (None, None)]
-    docs = with_clashes(documents(spark, rows))
+    docs = with_clashes(documents(spark, rows), "shard", "slot")
     placed = plan_shards(docs, 100).assign(docs)
     assert tuples(placed, "doc_id", "text") == sorted(rows, key=repr)
     assert set(shard_sizes(records(placed))) <= set(range(100))
