@@ -10,35 +10,43 @@ smaller table, and only a count per language and piece is ever collected.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import owners, row_sums, struct_array
 from firmlake.llm.blocks import LARGE_BLOCK_BYTES, Texts, WordMemo, limit_batches, per_text, share, valid_text
-from firmlake.llm.lattice import Lattice
+from firmlake.llm.lattice import Lattice, LongLattice, unspanned_places
 from firmlake.llm.vocabulary import Trie
 from firmlake.scratch import materialize
 
 UNDETERMINED = "und"
 
-# With 50,000 pieces, this many languages make a model of 100 MB.
-MOST_LANGUAGES = 500
-
 # Bytes of words times languages in one lattice.
 _LATTICE_CELLS = 256 * 1024
+_LANGUAGES_AT_ONCE = 16
+_MEMO_BYTES = 32 * 1024 * 1024
+_LONG_WORD_BYTES = 4096
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row per piece of the ``trie`` and a column per language."""
+    """``log_probabilities`` holds the pieces that each language has used, by sorted *cell*: its number and theirs.
+
+    Every other piece of the ``trie`` has the log probability ``unused``, so the model grows with the text that it has
+    seen and not with languages times pieces.
+    """
 
     languages: list[str]
     trie: Trie
-    log_probabilities: np.ndarray
-    _memo: WordMemo = field(default_factory=WordMemo)
+    log_probabilities: pd.Series
+    unused: float
+    _memos: dict[int, WordMemo] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, docs: DataFrame, pieces: Sequence[bytes], passes: int = 3, smoothing: float = 0.01) -> "LanguageModel":
@@ -49,24 +57,24 @@ class LanguageModel:
         usable = {piece for piece in pieces if piece and min(piece[1:], default=0xFF) > 0x20}
         vocabulary = sorted(usable | {bytes([byte]) for byte in range(256)})
         trie = Trie({piece: number for number, piece in enumerate(vocabulary)})
-        words = materialize(_word_counts(docs), "word-counts")
-        languages = sorted(row.lang for row in words.select("lang").distinct().take(MOST_LANGUAGES + 1))
-        if len(languages) > MOST_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MOST_LANGUAGES} values.")
+        words = materialize(_word_counts(docs, trie), "word-counts")
+        languages = sorted(row.lang for row in words.select("lang").distinct().collect())
 
         even = 1 / len(vocabulary)
-        model = cls(languages, trie, np.full((len(vocabulary), len(languages)), np.log(even), np.float32))
+        model = cls(languages, trie, pd.Series([], np.empty(0, np.int64), np.float32), np.log(even))
         for _ in range(passes if languages else 0):
             counts = model._expected_counts(words)
-            probabilities = (1 - smoothing) * counts / counts.sum(axis=0) + smoothing * even
-            model = cls(languages, trie, np.log(probabilities).astype(np.float32))
+            shares = counts / counts.groupby(counts.index.to_numpy() >> 32).transform("sum")
+            logs = np.log((1 - smoothing) * shares + smoothing * even).astype(np.float32)
+            model = cls(languages, trie, logs, np.log(smoothing * even))
         return model
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Adds ``language``, a struct of the likeliest ``name`` and its posterior ``score``, from the text alone.
 
         Languages are equally likely beforehand, and ties go to the first by name. The answer is ``und`` with
-        score 0 for a text that is null or has no letter, and for all texts if no language was learned.
+        score 0 for a text that is null or has no letter, and for all texts if no language was learned. No rows give
+        none. A very long text, with or without spaces, takes about 10 bytes of memory per byte.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("name"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -77,24 +85,41 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: Texts) -> np.ndarray:
         """A row per text and a column per language."""
-        words, sequence, text_offsets = _words(texts)
-        by_word = self._memo.results(words, self._score_words).flatten().to_numpy().reshape(-1, len(self.languages))
-        return np.stack([row_sums(column[sequence], text_offsets) for column in by_word.T], axis=1)
-
-    def _score_words(self, words: Texts) -> pa.Array:
-        scored = [np.empty(0)]
-        for part in words.blocks(_LATTICE_CELLS // len(self.languages), rows=len(words)):
-            lattice = Lattice(part, self.trie)
-            scored.append(lattice.log_likelihoods(self.log_probabilities[lattice.pieces]).ravel())
-        return pa.FixedSizeListArray.from_arrays(np.concatenate(scored), len(self.languages))
+        (words, sequence, text_offsets), columns = _words(texts, self.trie), []
+        groups = list(batched(range(len(self.languages)), _LANGUAGES_AT_ONCE))
+        for group in groups:
+            memo = self._memos.setdefault(group[0], WordMemo(_MEMO_BYTES // len(groups)))
+            by_word = memo.results(words, partial(self._score_words, np.array(group))).flatten().to_numpy()
+            columns += [row_sums(column[sequence], text_offsets) for column in by_word.reshape(-1, len(group)).T]
+        return np.stack(columns, axis=1)
+
+    def _weights(self, cells: np.ndarray) -> np.ndarray:
+        found = self.log_probabilities.index.get_indexer(cells.ravel())
+        weights = np.full(len(found), self.unused, np.float32)
+        weights[found >= 0] = self.log_probabilities.to_numpy()[found[found >= 0]]
+        return weights.reshape(cells.shape)
+
+    def _score_words(self, languages: np.ndarray, words: Texts) -> pa.Array:
+        def weigh(pieces: np.ndarray) -> np.ndarray:
+            places, distinct = pd.factorize(pieces)
+            return self._weights(languages << 32 | distinct[:, None])[places]
+
+        scored, size = [np.empty(0)], _LATTICE_CELLS // len(languages)
+        for part in words.blocks(size, rows=len(words)):
+            if len(part.data) > size:
+                scored.append(LongLattice(part.data, self.trie, size).log_likelihood(weigh))
+            else:
+                lattice = Lattice(part, self.trie)
+                scored.append(lattice.log_likelihoods(weigh(lattice.pieces)).ravel())
+        return pa.FixedSizeListArray.from_arrays(np.concatenate(scored), len(languages))
 
     def _guess(self, texts: Texts) -> pa.Array:
         likelihoods = self.log_likelihoods(texts)
         score = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
         return struct_array(name=pa.array(self.languages).take(likelihoods.argmax(axis=1)), score=score)
 
-    def _expected_counts(self, words: DataFrame) -> np.ndarray:
-        """How often each language is expected to use each piece in spelling its words."""
+    def _expected_counts(self, words: DataFrame) -> pd.Series:
+        """By cell, how often each language is expected to use each piece in spelling its words."""
         shared = share(words.sparkSession, self)
 
         def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,33 +128,50 @@ class LanguageModel:
                 language = np.searchsorted(np.array(model.languages, object), batch["lang"].to_pylist())
                 counts, first = batch["count"].to_numpy(), 0
                 for part in Texts(batch["word"]).blocks(_LATTICE_CELLS, rows=len(batch)):
-                    lattice = Lattice(part, model.trie)
-                    rows, first = first + lattice.words, first + len(part)
-                    cells = lattice.pieces * len(model.languages) + language[rows]
-                    expected = lattice.posteriors(model.log_probabilities.take(cells)) * counts[rows]
-                    used, index = np.unique(cells, return_inverse=True)
-                    yield pa.record_batch({"cell": used, "count": np.bincount(index, expected)})
-
-        partial = words.mapInArrow(count_pieces, "cell long, count double")
-        sums = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-        flat = np.bincount(sums["cell"].to_numpy(), sums["count"].to_numpy(), self.log_probabilities.size)
-        return flat.reshape(self.log_probabilities.shape)
-
-
-def _words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
-    """:meth:`Texts.distinct_parts` of the lower-cased texts, cut before every space or control character."""
+                    rows, first = slice(first, first + len(part)), first + len(part)
+                    for cells, expected in model._uses(part, language[rows], counts[rows]):
+                        yield pa.record_batch({"cell": cells, "count": expected})
+
+        uses = words.mapInArrow(count_pieces, "cell long, count double")
+        sums = uses.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().sort_by("cell")
+        return pd.Series(sums["count"].to_numpy(), sums["cell"].to_numpy())
+
+    def _uses(self, words: Texts, languages: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cells, and how often they are expected in words that their ``languages`` have used ``counts`` times."""
+        if len(words.data) > _LATTICE_CELLS:
+            language, lattice = languages[:1] << 32, LongLattice(words.data, self.trie, _LATTICE_CELLS)
+            for pieces, chances in lattice.posteriors(lambda pieces: self._weights(language | pieces)):
+                places, cells = pd.factorize(language | pieces)
+                yield cells, np.bincount(places, chances * counts[0])
+        else:
+            lattice = Lattice(words, self.trie)
+            places, cells = pd.factorize(languages[lattice.words] << 32 | lattice.pieces)
+            yield cells, np.bincount(places, lattice.posteriors(self._weights(cells)[places]) * counts[lattice.words])
+
+
+def _words(texts: Texts, trie: Trie) -> tuple[Texts, np.ndarray, np.ndarray]:
+    """:meth:`Texts.distinct_parts` of the lower-cased texts, cut before every space or control character.
+
+    Long words are also cut wherever no piece reaches across, which changes no sum.
+    """
     lowered = texts.lowered()
     is_cut = np.append(lowered.data <= 0x20, True)
     is_cut[lowered.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    for word in np.flatnonzero(np.diff(cuts) > _LONG_WORD_BYTES):
+        start, end = cuts[word : word + 2]
+        is_cut[start + 1 : end + 1] = unspanned_places(lowered.data[start:end], trie, _LATTICE_CELLS)
     return lowered.distinct_parts(np.flatnonzero(is_cut))
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
+def _word_counts(docs: DataFrame, trie: Trie) -> DataFrame:
+    shared = share(docs.sparkSession, trie)
+
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, first = batch["lang"].dictionary_encode(), 0
             for texts in Texts(batch["text"]).blocks(LARGE_BLOCK_BYTES):
-                words, sequence, text_offsets = _words(texts)
+                words, sequence, text_offsets = _words(texts, shared.value)
                 language = languages.indices.to_numpy()[first + owners(text_offsets)].astype(np.int64)
                 pairs, counts = np.unique(language << 32 | sequence, return_counts=True)
                 word = words.column.take(pairs & 0xFFFFFFFF).cast(pa.binary())
@@ -138,5 +180,5 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
     limit_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", valid_text().alias("text"))
-    partial = labelled.mapInArrow(count_words, "lang string, word binary, count long")
-    return partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    counted = labelled.mapInArrow(count_words, "lang string, word binary, count long")
+    return counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))

@@ -1,5 +1,6 @@
 """All ways to spell words with the pieces of a vocabulary, and sums over them."""
 
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,9 +19,7 @@ class Lattice:
 
     def __init__(self, words: Texts, trie: Trie):
         word_of, places = owners(words.offsets), np.arange(len(words.data))
-        matches = list(trie.matches(words.data, places, words.offsets[word_of + 1]))
-        starts, self.pieces = map(np.concatenate, zip(*matches))
-        lengths = np.repeat(np.arange(1, len(matches) + 1), [len(found) for found, _ in matches])
+        starts, lengths, self.pieces = _edges(trie, words.data, words.offsets[word_of + 1])
         self.words = word_of[starts]
 
         reach = np.zeros_like(places)
@@ -42,22 +41,92 @@ class Lattice:
     def posteriors(self, log_weights: np.ndarray) -> np.ndarray:
         """Per edge, the probability that its word is spelled with it."""
         forward, lasts = self._forward(log_weights), self._lasts[self._stretch]
-        backward = self._sweep(self._targets, self._sources, lasts - self._sources, log_weights)
+        backward = _sweep(self._targets, self._sources, lasts - self._sources, log_weights)
         return np.exp(forward[self._sources] + log_weights + backward[self._targets] - forward[lasts])
 
     def _forward(self, log_weights: np.ndarray) -> np.ndarray:
-        return self._sweep(self._sources, self._targets, self._targets - self._firsts[self._stretch], log_weights)
-
-    def _sweep(self, sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Sum the paths into every node, taking the nodes of one depth in all words together."""
-        # Both passes are nearly linear: targets come as one sorted run per piece length, and depths are narrow.
-        order = np.lexsort((targets, depths.astype(np.min_scalar_type(depths.max()))))
-        sources, targets, weights = sources[order], targets[order], weights.take(order, axis=0)
-        node_starts = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
-        nodes, node_depths = targets[node_starts[:-1]], depths[order[node_starts[:-1]]]
-        sums = np.zeros((self._lasts[-1] + 1, *weights.shape[1:]))
-        for first, last in pairwise(np.flatnonzero(np.diff(node_depths, prepend=-1, append=-1)).tolist()):
-            edges = slice(node_starts[first], node_starts[last])
-            arriving = sums.take(sources[edges], axis=0) + weights[edges]
-            sums[nodes[first:last]] = np.logaddexp.reduceat(arriving, node_starts[first:last] - edges.start)
-        return sums
+        return _sweep(self._sources, self._targets, self._targets - self._firsts[self._stretch], log_weights)
+
+
+class LongLattice:
+    """The lattice of one word of any length, which is built and summed a window at a time.
+
+    A window holds the edges that begin in it. Their sums at the nodes beyond its end are carried into the next.
+    """
+
+    def __init__(self, data: np.ndarray, trie: Trie, window: int):
+        self._data, self._trie, self._window = data, trie, window
+
+    def log_likelihood(self, weigh: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """As :meth:`Lattice.log_likelihoods`, with a function that gives the log weights of some pieces."""
+        return self._entries(weigh)[-1][0]
+
+    def posteriors(self, weigh: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pieces and the :meth:`Lattice.posteriors` of the edges of each window, from the last to the first."""
+        *entries, (total,) = self._entries(weigh)
+        onward = np.zeros(1)
+        for number, entry in reversed(list(enumerate(entries))):
+            size, sources, targets, pieces = self._edges(number)
+            weights, last = weigh(pieces), size + len(onward) - 1
+            forward = _continued(entry, sources, targets, weights)
+            backward = _continued(onward[::-1], last - targets, last - sources, weights)[::-1]
+            yield pieces, np.exp(forward[sources] + weights + backward[targets] - total)
+            onward = backward[: self._trie.depth]
+
+    def _entries(self, weigh: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
+        """What the earlier windows have summed into the first nodes of each window, and into the last node."""
+        entries = [np.zeros_like(weigh(np.zeros(1, np.int32)), float)]
+        for number in range(-(-len(self._data) // self._window)):
+            size, sources, targets, pieces = self._edges(number)
+            entries.append(_continued(entries[-1], sources, targets, weigh(pieces))[size:].copy())
+        return entries
+
+    def _edges(self, number: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        rest = self._data[number * self._window :]
+        size = min(self._window, len(rest))
+        starts, lengths, pieces = _edges(self._trie, rest, np.full(size, len(rest)))
+        return size, starts, starts + lengths, pieces
+
+
+def unspanned_places(data: np.ndarray, trie: Trie, window: int) -> np.ndarray:
+    """For the place after each byte of a word, whether no piece reaches across it."""
+    found, furthest = [], 0
+    for first in range(0, len(data), window):
+        places = np.arange(first, min(first + window, len(data)))
+        starts, lengths, _ = _edges(trie, data[first:], np.full(len(places), len(data) - first))
+        reach = np.full(len(places), furthest)
+        np.maximum.at(reach, starts, first + starts + lengths)
+        reach = np.maximum.accumulate(reach)
+        found.append(reach == places + 1)
+        furthest = reach[-1]
+    return np.concatenate(found)
+
+
+def _edges(trie: Trie, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, length and piece of every edge from the first places of ``data``, each up to its entry in ``ends``."""
+    matches = list(trie.matches(data, np.arange(len(ends)), ends))
+    starts, pieces = map(np.concatenate, zip(*matches))
+    return starts, np.repeat(np.arange(1, len(matches) + 1), [len(found) for found, _ in matches]), pieces
+
+
+def _continued(begun: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sums into a row of nodes, the first of which have ``begun`` with these. Those enter from one more node."""
+    begun = np.concatenate([begun, np.full((max(targets.max() + 1 - len(begun), 0), *begun.shape[1:]), -np.inf)])
+    targets = np.append(np.arange(len(begun)), targets) + 1
+    sources = np.append(np.zeros(len(begun), int), sources + 1)
+    return _sweep(sources, targets, targets, np.concatenate([begun, weights]))[1:]
+
+
+def _sweep(sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sum the paths into every node, taking the nodes of one depth in all words together."""
+    # Both passes are nearly linear: targets come as one sorted run per piece length, and depths are narrow.
+    order = np.lexsort((targets, depths.astype(np.min_scalar_type(depths.max()))))
+    sources, targets, weights = sources[order], targets[order], weights.take(order, axis=0)
+    node_starts = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
+    nodes, node_depths = targets[node_starts[:-1]], depths[order[node_starts[:-1]]]
+    sums = np.zeros((max(sources.max(), nodes.max()) + 1, *weights.shape[1:]))
+    for first, last in pairwise(np.flatnonzero(np.diff(node_depths, prepend=-1, append=-1)).tolist()):
+        edges = slice(node_starts[first], node_starts[last])
+        arriving = sums.take(sources[edges], axis=0) + weights[edges]
+        sums[nodes[first:last]] = np.logaddexp.reduceat(arriving, node_starts[first:last] - edges.start)
+    return sums

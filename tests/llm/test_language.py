@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmlake.llm import queries
 from firmlake.llm.blocks import Texts
 from firmlake.llm.language import LanguageModel
-from firmlake.llm.lattice import Lattice
+from firmlake.llm.lattice import Lattice, LongLattice, unspanned_places
 from firmlake.llm.vocabulary import Trie
 from tests.llm.corpus import by_id, documents, keeps_clashes, with_clashes
 from tests.support import frame, records, tuples
@@ -47,6 +47,49 @@ def test_a_long_run_of_one_letter_has_a_fibonacci_number_of_spellings(length):
     assert lattice.log_likelihoods(np.zeros(len(lattice.pieces))) == pytest.approx([np.log(3), log_fibonacci])
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 1000])
+def test_a_word_is_summed_in_windows_as_it_is_whole(window):
+    draw = np.random.default_rng(window)
+    word, log_weights = Texts(pa.array(["".join(draw.choice(["a", "b"], 100))])), np.log(draw.random((len(PIECES), 2)))
+    trie = Trie({piece: n for n, piece in enumerate(PIECES)})
+    whole, windowed = Lattice(word, trie), LongLattice(word.data, trie, window)
+    expected = whole.log_likelihoods(log_weights[whole.pieces])[0]
+    assert windowed.log_likelihood(lambda pieces: log_weights[pieces]) == pytest.approx(expected)
+    uses = sum(np.bincount(*part, len(PIECES)) for part in windowed.posteriors(lambda pieces: log_weights[pieces, 0]))
+    assert uses == pytest.approx(np.bincount(whole.pieces, whole.posteriors(log_weights[whole.pieces, 0])))
+    parts = Lattice(Texts.cut(word.data, np.flatnonzero([True, *unspanned_places(word.data, trie, window)])), trie)
+    assert parts.log_likelihoods(log_weights[parts.pieces]).sum(axis=0) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("lattice_cells", [4, 1000])
+def test_fitting_and_predicting_equal_sums_over_every_spelling(spark, monkeypatch, lattice_cells):
+    monkeypatch.setattr("firmlake.llm.language._LATTICE_CELLS", lattice_cells)
+    monkeypatch.setattr("firmlake.llm.language._LONG_WORD_BYTES", lattice_cells)
+    examples, texts = {"x": [b"ababab", b"aab", b"aab"], "y": [b"bbbbab", b"ba"]}, [b"abab", b"bbbba", b"aabba"]
+    even, likelihoods = 1 / (256 + 4), []
+    for words in examples.values():
+        weights = np.full(len(PIECES), even)
+        for _ in range(3):
+            chances = [{tuple(way): math.prod(weights[way]) for way in spellings(word)} for word in words]
+            shares = [(way, chance / sum(ways.values())) for ways in chances for way, chance in ways.items()]
+            uses = sum(np.bincount(way, minlength=len(PIECES)) * share for way, share in shares)
+            weights = 0.99 * uses / uses.sum() + 0.01 * even
+        likelihoods.append([sum(math.prod(weights[way]) for way in spellings(text)) for text in texts])
+
+    rows = [(lang, word.decode()) for lang, words in examples.items() for word in words]
+    model = LanguageModel.fit(spark.createDataFrame(rows, "lang string, text string"), PIECES)
+    guesses = by_id(model.predict(documents(spark, [text.decode().upper() for text in texts])), "language")
+    for number, (x, y) in enumerate(zip(*likelihoods)):
+        assert guesses[number] == {"name": "x" if x > y else "y", "score": pytest.approx(max(x, y) / (x + y), 1e-5)}
+
+
+def test_any_number_of_languages_is_learned(spark):
+    texts = [f"{chr(0x4E00 + n)} " * 5 for n in range(700)]
+    model = LanguageModel.fit(frame(spark, text=texts, lang=texts), [text[0].encode() for text in texts])
+    assert all(row["language"]["name"] == row["text"] for row in records(model.predict(documents(spark, texts))))
+    assert len(model.log_probabilities) <= 5 * len(texts)
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
     rows = records(queries.languages(spark, sample_dir))
@@ -63,7 +106,7 @@ def test_odd_rows(spark):
     assert model.languages == ["en", "en-twin", "ru"]
 
     texts = [None, "", "12 - 34 😀", "СОБАКА", "the " * 1000 + "кошка " * 200_000, "cat" * 3000, "the cat and the dog"]
-    predicted = model.predict(with_clashes(documents(spark, [*enumerate(texts), (3, "СОБАКА"), (None, "и")])))
+    predicted = model.predict(with_clashes(documents(spark, [*enumerate(texts), (3, "СОБАКА"), (None, "и")]), "language"))
     guesses = by_id(predicted, "language")
     assert [guesses[n]["name"] for n in [*range(7), None]] == ["und", "und", "und", "ru", "ru", "en", "en", "ru"]
     assert [guesses[n]["score"] for n in (0, 4, 6)] == pytest.approx([0, 1, 0.5])
