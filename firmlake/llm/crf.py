@@ -60,10 +60,18 @@ class ChainModel:
 
     def decode(self, features: Iterable[np.ndarray], offsets: np.ndarray) -> np.ndarray:
         """The tags of the best-scoring path through every sequence."""
+        return self.best_path(self.emissions(features), offsets)
+
+    def best_path(self, emissions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """:meth:`decode` from the tokens' :meth:`emissions`.
+
+        Where tags of a token are equally good, outside goes before a beginning and that before inside. So a sequence
+        has no span unless that is strictly better than having none.
+        """
         # A token that can only be outside follows each sequence, so that all of them form one chain.
         places = np.arange(offsets[-1]) + owners(offsets)
         chain = np.repeat(_ONLY_OUTSIDE[:, None], len(places) + len(offsets), axis=1)
-        chain[:, places] = self.emissions(features).T
+        chain[:, places] = emissions.T
         # All good paths cross a run of plainly outside tokens alike, so its first token can stand for it.
         plain, tags = self._plainly_outside(chain), np.full(chain.shape[1], OUTSIDE)
         needed = np.flatnonzero(np.append(True, ~(plain[1:] & plain[:-1])))

@@ -6,12 +6,14 @@ import string
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from firmlake.llm import queries
 from firmlake.llm.arrays import offsets_of
+from firmlake.llm.blocks import Texts
 from firmlake.llm.crf import OUTSIDE, TAGS, ChainModel
-from firmlake.llm.secret_scan import SecretScanner
+from firmlake.llm.secret_scan import SecretScanner, _Tokens
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clashes, sha256, with_clashes
 from tests.support import records, tuples
 
@@ -96,6 +98,24 @@ def test_an_empty_corpus_can_be_fitted_and_scanned(spark):
     assert tuples(SecretScanner.fit(documents(spark, []), n_examples=200).scan(documents(spark, []))) == []
 
 
+def test_a_long_text_is_scored_in_parts_as_it_is_whole(scanner, sample_texts, monkeypatch):
+    tokens = _Tokens(Texts(pa.array(["-- " + " ".join(list(sample_texts.values())[:10])])))
+    whole = tokens.emissions(scanner.tagger)
+    monkeypatch.setattr("firmlake.llm.secret_scan._TOKENS_AT_ONCE", 7)
+    assert np.array_equal(tokens.emissions(scanner.tagger), whole)
+
+
+def test_longer_passages_can_be_learned_from_and_an_output_column_is_replaced(spark, sample_texts):
+    docs = with_clashes(documents(spark, list(sample_texts.values())[:100]), "secrets")
+    scanned = SecretScanner.fit(docs, n_examples=1000, passage_characters=1000).scan(docs)
+    assert keeps_clashes(scanned) and np.mean([not spans for spans in by_id(scanned, "secrets").values()]) > 0.8
+
+
+def test_a_tie_makes_no_span():
+    indifferent = ChainModel(np.zeros((1, len(TAGS))), np.zeros((len(TAGS), len(TAGS))))
+    assert indifferent.decode(np.zeros((1, 12), int), offsets_of([5, 0, 7])).tolist() == [OUTSIDE] * 12
+
+
 def test_decoding_finds_the_best_of_all_paths():
     draw, offsets = np.random.default_rng(2), offsets_of([3, 0, 1, 7, 4, 0, 6])
     model = ChainModel(draw.normal(size=(50, 3)), draw.normal(size=(3, 3)))
