@@ -26,7 +26,6 @@ def apply_findings(docs: DataFrame, findings: DataFrame, revise: Callable[[Colum
 
     The columns of ``findings`` are null for a document that has no row there.
     """
-    doc = F.col("doc")
-    for name, value in revise(F.col("doc.text")).items():
-        doc = doc.withField(name, value)
-    return _join(docs, findings, "left").select(F.inline(F.array(doc)))
+    revised = revise(F.col("doc.text"))
+    kept = {name: F.col("doc")[name] for name in docs.columns if name in revised or name.lower() not in revised}
+    return _join(docs, findings, "left").select([value.alias(name) for name, value in (kept | revised).items()])
