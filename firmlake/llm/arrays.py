@@ -65,14 +65,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, read eight bytes at a time."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, factor: int = GOLDEN_RATIO) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, read eight bytes at a time. Each odd ``factor`` gives another hash."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
     def hashes_at(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         content = eights[places] & _LOW_BYTES[np.minimum(remaining, 8)]
-        return mix(content ^ remaining.astype(np.uint64) * GOLDEN_RATIO)
+        return mix(content ^ remaining.astype(np.uint64) * np.uint64(factor))
 
     lengths = ends - starts
     hashes = hashes_at(starts, lengths)

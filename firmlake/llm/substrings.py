@@ -9,29 +9,34 @@ Chunks are deduplicated by digest: the first copy stays, by ``doc_id`` and then
 ends of a repeat, whose chunks hold other text too, and can leave out all of a repeat of short words. So phrases,
 the stretches of ``shortest_words`` words that begin at each word, are deduplicated in the same way. A phrase
 is passed over only if a chunk well inside it occurs once, which proves that the phrase does too. Copies meet
-as digests and offsets.
+as offsets and digests, which have 128 bits so that none collide among trillions, in one shuffle for each kind.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import GOLDEN_RATIO, list_array, mix, offsets_of, owners, span_hashes, spread, struct_array
 from firmlake.llm.blocks import Texts, per_text, valid_text
 from firmlake.llm.findings import apply_findings
+from firmlake.operators.merges import attach_small
+from firmlake.operators.ranking import HOT_GROUP_ROWS, HOT_GROUP_SETTING
 from firmlake.scratch import materialize
 
-# Chunks average half a window. A run of them is measured in bytes, which also serves text without spaces.
+# Chunks average half a window.
 WINDOW_BYTES = 80
-SHORTEST_PASSAGE_BYTES = 100
 # Of a passage of over 50 words, this many are alike in every copy, even if quotes or brackets cling to its ends.
 SHORTEST_PASSAGE_WORDS = 49
+# A run of chunks is measured in bytes, which also serves text without spaces. This many stand for a word.
+BYTES_PER_WORD = 8
 
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
-_INVERSE_RATIO = np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64))
+# The two halves of a digest, each with the odd factor that it is hashed by.
+_DIGEST = {"high": int(GOLDEN_RATIO), "low": 0xD1342543DE82EF95}
+_SAMPLED_WHEN_HOT = 20
 _GEAR_BYTES = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN_RATIO).astype(np.uint16)
 _SHORTEST_CHUNK_BYTES = 8
@@ -41,53 +46,43 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def text_chunks(window_bytes: int = WINDOW_BYTES) -> Column:
     """The chunks of ``text`` in order; none for a null or empty one.
 
-    Each has its ``start`` and ``size`` in UTF-8 bytes, a 64-bit ``digest``, and ``echo``: whether the
-    same text holds it earlier too.
+    Each has its ``start`` and ``size`` in UTF-8 bytes, and the halves ``high`` and ``low`` of its digest.
     """
 
     def chunk(texts: Texts) -> pa.Array:
         cuts = _cuts(texts, window_bytes)
         offsets = np.searchsorted(cuts, texts.offsets)
-        text_of, digests = owners(offsets), span_hashes(texts.data, cuts[:-1], cuts[1:])
-        echo = _echoes(digests, text_of)
-        starts, sizes = (cuts[:-1] - texts.offsets[text_of]).astype(np.int32), np.diff(cuts).astype(np.int32)
-        return list_array(struct_array(start=starts, size=sizes, digest=digests.view(np.int64), echo=echo), offsets)
+        digests = {half: span_hashes(texts.data, cuts[:-1], cuts[1:], factor) for half, factor in _DIGEST.items()}
+        starts, sizes = (cuts[:-1] - texts.offsets[owners(offsets)]).astype(np.int32), np.diff(cuts).astype(np.int32)
+        return list_array(struct_array(start=starts, size=sizes, **_signed(digests)), offsets)
 
-    return per_text(chunk, "array<struct<start:int, size:int, digest:long, echo:boolean>>")
+    return per_text(chunk, "array<struct<start:int, size:int, high:long, low:long>>")
 
 
 def repeated_passages(
-    docs: DataFrame,
-    window_bytes: int = WINDOW_BYTES,
-    shortest_bytes: int = SHORTEST_PASSAGE_BYTES,
-    shortest_words: int = SHORTEST_PASSAGE_WORDS,
+    docs: DataFrame, window_bytes: int = WINDOW_BYTES, shortest_words: int = SHORTEST_PASSAGE_WORDS
 ) -> DataFrame:
-    """One row per document that has a passage which occurs twice, byte for byte.
+    """One row per document that has a passage which occurs twice.
 
     Every repeat of ``shortest_words`` or more words is a passage, from its first word to its last. Whatever its
-    number of words, so is a run of ``shortest_bytes`` or more of chunks that occur twice.
+    number of words, so is a run of chunks that occur twice if it has :data:`BYTES_PER_WORD` times as many bytes.
 
     ``repeated`` lists those passages and ``removed`` the ones made of later copies, both as (``start``,
     ``end``) in UTF-8 bytes. Repeats of a row are one document, and rows without an id take no part.
     """
     named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     chunked = named.select("doc_id", text_chunks(window_bytes).alias("chunks"))
-    stored = _store(chunked.select("doc_id", "chunks.digest", "chunks.echo"), "chunks")
-    chunks = stored.select("doc_id", F.posexplode(F.arrays_zip("digest", "echo"))).select("doc_id", "pos", "col.*")
-    is_later = F.col("echo") | (F.col("doc_id") > F.col("first"))
-    marks = (
-        chunks.join(_first_holders(chunks, F.lit(True), "repeated-chunks"), "digest")
-        .groupBy("doc_id")
-        .agg(F.collect_list(2 * F.col("pos") + is_later.cast("int")).alias("marks"))
-    )
+    stored = _store(chunked.select("doc_id", "chunks.high", "chunks.low"), "chunks")
+    chunks = stored.select("doc_id", F.posexplode(F.arrays_zip(*_DIGEST))).select("doc_id", "pos", "col.*")
+    mark = 2 * F.col("pos") + F.col("later").cast("int")
+    marks = _copies(chunks, "pos").groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
     # Most documents share some short chunk with another, so the marks grow with the corpus.
     marked = named.join(marks, "doc_id", "left").withColumn("marks", F.coalesce("marks", F.array()))
-    found = _runs_and_phrases(window_bytes, shortest_bytes, shortest_words).alias("found")
+    found = _runs_and_phrases(window_bytes, BYTES_PER_WORD * shortest_words, shortest_words).alias("found")
     examined = _store(marked.select("doc_id", found).select("doc_id", "found.*"), "phrases")
 
-    phrases, in_doubt = examined.select("doc_id", F.inline("phrases")), F.col("start").isNotNull()
-    copies = phrases.where(in_doubt).join(_first_holders(phrases, in_doubt, "repeated-phrases"), "digest")
-    spans = copies.select("doc_id", "start", "end", is_later.alias("later"))
+    phrases = _copies(examined.select("doc_id", F.inline("phrases")), "start")
+    spans = phrases.dropna(subset="start").select("doc_id", "start", "end", "later")
     for name, later in (("repeated", False), ("removed", True)):
         spans = spans.union(examined.select("doc_id", F.inline(name), F.lit(later)))
     span = F.struct("start", "end")
@@ -98,16 +93,14 @@ def repeated_passages(
 
 
 def remove_repeated_passages(
-    docs: DataFrame,
-    window_bytes: int = WINDOW_BYTES,
-    shortest_bytes: int = SHORTEST_PASSAGE_BYTES,
-    shortest_words: int = SHORTEST_PASSAGE_WORDS,
+    docs: DataFrame, window_bytes: int = WINDOW_BYTES, shortest_words: int = SHORTEST_PASSAGE_WORDS
 ) -> DataFrame:
     """Every row, with the later copies of :func:`repeated_passages` cut out of its ``text``.
 
     Adds ``removed_spans`` (in bytes of the old text), ``n_removed_bytes``, and ``n_repeated_bytes``, which
     includes first copies. Only a repeat of fewer than ``shortest_words`` can remain, whole or at its ends. An exact
-    copy of an earlier text becomes empty, unless it is shorter than a passage. A null text stays null.
+    copy of an earlier text becomes empty, unless it is shorter than a passage. A null text stays null, and no rows
+    give none. A very long text takes about 30 bytes of memory per byte.
     """
 
     def revise(text: Column) -> dict[str, Column]:
@@ -118,7 +111,7 @@ def remove_repeated_passages(
             "n_repeated_bytes": _total_size("repeated"),
         }
 
-    return apply_findings(docs, repeated_passages(docs, window_bytes, shortest_bytes, shortest_words), revise)
+    return apply_findings(docs, repeated_passages(docs, window_bytes, shortest_words), revise)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -158,11 +151,14 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
-def _echoes(digests: np.ndarray, text_of: np.ndarray) -> np.ndarray:
-    """Whether the same text holds each digest earlier too."""
-    echo = np.ones(len(digests), bool)
-    echo[np.unique(digests + text_of.astype(np.uint64) * GOLDEN_RATIO, return_index=True)[1]] = False
-    return echo
+def _signed(digests: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {half: values.view(np.int64) for half, values in digests.items()}
+
+
+def _first_in_text(digests: dict[str, np.ndarray], text_of: np.ndarray) -> np.ndarray:
+    """For each digest, the index of the first like it in the same text."""
+    _, firsts, which = np.unique(digests["high"] + text_of.astype(np.uint64) * GOLDEN_RATIO, True, True)
+    return np.where(digests["low"][firsts[which]] == digests["low"], firsts[which], np.arange(len(which)))
 
 
 def _store(df: DataFrame, label: str) -> DataFrame:
@@ -176,23 +172,34 @@ def _store(df: DataFrame, label: str) -> DataFrame:
         conf.set(_CLEANUP_SETTING, before)
 
 
-def _first_holders(parts: DataFrame, wanted: Column, label: str) -> DataFrame:
-    """The ``first`` document of every ``digest`` that occurs twice and has a ``wanted`` row."""
-    holders = parts.groupBy("digest").agg(
-        F.min("doc_id").alias("first"),
-        F.max("doc_id").alias("last"),
-        F.bool_or("echo").alias("echoes"),
-        F.bool_or(wanted).alias("wanted"),
-    )
-    # Once stored, this side of the join is shuffled too, which lets Spark split the rows of a hot digest.
-    return _store(holders.where("wanted and (first < last or echoes)").select("digest", "first"), label)
+def _copies(parts: DataFrame, place: str) -> DataFrame:
+    """The stored parts whose digest occurs at two places, and whether each is ``later`` than the first of those.
+
+    The copies of a digest are sorted side by side. Those of one that a sample shows to be hot are instead compared with
+    their first, which gives the same result without bringing them together.
+    """
+    limit = int(parts.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+    sampled = parts.select(*_DIGEST).sample(min(1.0, _SAMPLED_WHEN_HOT / limit), seed=0).groupBy(*_DIGEST).count()
+    hot = _store(sampled.where(F.col("count") > min(limit, _SAMPLED_WHEN_HOT)).drop("count"), "hot-digests")
+    ordinary, common = (attach_small(parts, hot, _DIGEST, how) for how in ("left_anti", "left_semi"))
+
+    in_order = Window.partitionBy(*_DIGEST).orderBy("doc_id", place)
+    later, following = F.rank().over(in_order) > 1, [F.lead(name).over(in_order) for name in ("doc_id", place)]
+    has_later = (following[0] > F.col("doc_id")) | (following[1] > F.coalesce(place, F.lit(-1)))
+    copies = ordinary.withColumns({"later": later, "is_copy": later | has_later})
+    if not hot.isEmpty():
+        here = F.struct("doc_id", place)
+        extremes = _store(common.groupBy(*_DIGEST).agg(F.min(here).alias("first"), F.max(here).alias("last")), "firsts")
+        flags = {"later": here > F.col("first"), "is_copy": F.col("last") > F.col("first")}
+        copies = copies.union(attach_small(common, extremes, _DIGEST).withColumns(flags).select(copies.columns))
+    return copies.where("is_copy")
 
 
 def _runs_and_phrases(window: int, shortest_bytes: int, n_words: int) -> Column:
     """The ``repeated`` and ``removed`` runs of chunks of ``text``, and those of its ``phrases`` that may occur twice.
 
     ``marks`` has twice the number of each repeated chunk, plus one for a later copy. A phrase that cannot add
-    to the runs has no ``start`` and ``end``: it is listed for its copies to be found by.
+    to the runs has no ``start`` and ``end``: it is listed, if it is the first in its text, for its copies to find.
     """
 
     def examine(texts: Texts, marks: pa.ListArray) -> pa.Array:
@@ -222,9 +229,12 @@ def _runs_and_phrases(window: int, shortest_bytes: int, n_words: int) -> Column:
             in_doubt[possible[covered_to < ends[possible]]] = True
 
         kept = np.flatnonzero(may_repeat)
-        text_of, digests, origins = text_of[kept], digests[kept], texts.offsets[text_of[kept]]
+        firsts = kept[_first_in_text({half: values[kept] for half, values in digests.items()}, text_of[kept])]
+        in_doubt[kept] |= in_doubt[firsts]
+        kept = kept[in_doubt[kept] | (kept == firsts)]
+        text_of, origins = text_of[kept], texts.offsets[text_of[kept]]
         bounds = _bounds(starts[kept] - origins, ends[kept] - origins, ~in_doubt[kept])
-        phrases = struct_array(**bounds, digest=digests.view(np.int64), echo=_echoes(digests, text_of))
+        phrases = struct_array(**bounds, **_signed({half: values[kept] for half, values in digests.items()}))
         return struct_array(**runs, phrases=list_array(phrases, np.searchsorted(text_of, np.arange(len(texts) + 1))))
 
     def over_blocks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -236,22 +246,28 @@ def _runs_and_phrases(window: int, shortest_bytes: int, n_words: int) -> Column:
         pa.default_memory_pool().release_unused()
 
     run_list = "array<struct<start:int, end:int>>"
-    phrase_list = "array<struct<start:int, end:int, digest:long, echo:boolean>>"
+    phrase_list = "array<struct<start:int, end:int, high:long, low:long>>"
     result_type = f"struct<repeated:{run_list}, removed:{run_list}, phrases:{phrase_list}>"
     return F.arrow_udf(over_blocks, result_type).asNondeterministic()(valid_text(), "marks")
 
 
-def _phrases(texts: Texts, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The text, start, end and 64-bit digest of every stretch of ``n_words`` words."""
+def _phrases(texts: Texts, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """The text, start, end and digest of every stretch of ``n_words`` words."""
     starts, ends, offsets = texts.runs(_IN_WORD.take(texts.data))
     counts = np.maximum(np.diff(offsets) - n_words + 1, 0)
     first = spread(offsets[:-1], counts)
     last = first + n_words - 1
-    # A polynomial in the words, each with the space after it, taken from prefix sums; then the last word alone.
-    spaced = span_hashes(texts.data, starts[:-1], starts[1:])
-    sums = np.append(np.uint64(0), np.cumsum(spaced * np.cumprod(np.full(len(spaced), GOLDEN_RATIO))))
-    leading = (sums[last] - sums[first]) * np.cumprod(np.full(len(starts), _INVERSE_RATIO))[first]
-    digests = leading + span_hashes(texts.data, starts[last], ends[last]) * _INVERSE_RATIO
+
+    def hashes(factor: int) -> np.ndarray:
+        """A polynomial in the words, each with the space after it, taken from prefix sums; then the last word alone."""
+        bases = (factor, pow(factor, -1, 1 << 64))
+        powers, inverses = (np.cumprod(np.full(len(starts), base, np.uint64)) for base in bases)
+        spaced = span_hashes(texts.data, starts[:-1], starts[1:], factor)
+        sums = np.append(np.uint64(0), np.cumsum(spaced * powers[:-1]))
+        whole = sums[last] - sums[first] + span_hashes(texts.data, starts[last], ends[last], factor) * powers[last]
+        return whole * inverses[first]
+
+    digests = {half: hashes(factor) for half, factor in _DIGEST.items()}
     return owners(offsets_of(counts)), starts[first], ends[last], digests
 
 

@@ -2,13 +2,18 @@ import random
 import re
 import string
 from collections import defaultdict
+from itertools import accumulate, pairwise, takewhile
 
 import numpy as np
+import pytest
 
 from firmlake.llm import queries
 from firmlake.llm.substrings import gear_hashes, remove_repeated_passages, text_chunks
+from firmlake.operators.ranking import HOT_GROUP_SETTING
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clashes, prose, with_clashes
-from tests.support import records, tuples
+from tests.support import configured, records, tuples
+
+GEAR = [int(gear_hashes(np.array([byte], np.uint8))[0]) for byte in range(256)]
 
 
 def chunks_of(spark, texts):
@@ -18,6 +23,25 @@ def chunks_of(spark, texts):
     return [[data[c["start"] : c["start"] + c["size"]].decode() for c in found[n]] for n, data in enumerate(encoded)]
 
 
+def plain_cuts(data):
+    """A text's cuts by their definition: where the merit is the lowest of some 80 bytes after the first 16."""
+    merits, rolled = {}, 0
+    for place in range(1, len(data)):
+        rolled = (2 * rolled + GEAR[data[place - 1]]) % 2**16
+        merits[place] = (data[place - 1] > 0x20) + (data[place] & 0xC0 == 0x80), rolled
+
+    def reach(place, step):
+        others = range(place + step, len(data) if step > 0 else 15, step)[:80]
+        return sum(1 for _ in takewhile(lambda other: merits[other] >= merits[place], others))
+
+    lowest = [n for n in range(16, len(data)) if merits[n][0] < 2 and reach(n, -1) + 1 + reach(n, 1) >= 80]
+
+    def is_kept(before, cut):
+        return cut - before >= 8 or (merits[before] == merits[cut] and data[cut - 1] <= 0x20 < data[cut])
+
+    return sorted({0, *(cut for before, cut in pairwise([0, *lowest]) if is_kept(before, cut)), len(data)})
+
+
 def copies_among(texts, spans):
     """Per text, a row that marks the bytes of the spans which occur twice, and one for the later copies."""
     places, masks = defaultdict(list), [np.zeros((2, len(data)), bool) for data in texts]
@@ -44,7 +68,7 @@ def brute_force(spark, texts):
     for data, masks, chunk_masks in zip(encoded, by_words, by_chunks):
         for mask, chunk_mask in zip(masks, chunk_masks):
             for start, end in runs_of(chunk_mask):
-                mask[start:end] |= end - start >= 100
+                mask[start:end] |= end - start >= 8 * 49
         repeated, removed = masks
         yield {
             "text": np.frombuffer(data, np.uint8)[~removed].tobytes().decode(),
@@ -75,6 +99,8 @@ def test_chunks_make_up_their_text_and_an_insertion_disturbs_few(spark):
     texts = [text, text[:5000] + "shifted " + text[5000:], unspaced, *ODD_TEXTS, text]
     chunks = chunks_of(spark, texts)
     assert ["".join(parts) for parts in chunks] == [text or "" for text in texts]
+    cuts = [list(accumulate((len(part.encode()) for part in parts), initial=0)) for parts in chunks]
+    assert cuts == [plain_cuts((text or "").encode()) for text in texts]
     assert chunks[0] == chunks[-1]
     assert len(chunks[0]) > 200 and len(set(chunks[0]) - set(chunks[1])) <= 5
     assert len(chunks[2]) > 100
@@ -118,7 +144,8 @@ def test_passages_of_51_short_words_go_from_end_to_end(spark):
     assert_matches_brute_force(spark, result, dict(enumerate(texts)))
 
 
-def test_overlapping_repeats_within_and_between_texts_match_brute_force(spark):
+@pytest.mark.parametrize("hot_rows", ["2", "50000"])
+def test_overlapping_repeats_within_and_between_texts_match_brute_force(spark, hot_rows):
     draw = random.Random(10)
 
     def word(longest):
@@ -130,7 +157,9 @@ def test_overlapping_repeats_within_and_between_texts_match_brute_force(spark):
 
     sources = [[word(longest) for _ in range(3000)] for longest in (1, 2, 4, 8, 16, 100)]
     texts = ["".join(excerpt() * draw.choice([1, 1, 1, 2]) for _ in range(draw.randint(1, 4))) for _ in range(200)]
-    assert_matches_brute_force(spark, remove_repeated_passages(documents(spark, texts)), dict(enumerate(texts)))
+    with configured(spark, {HOT_GROUP_SETTING: hot_rows}):
+        result = remove_repeated_passages(documents(spark, [*enumerate(texts), *enumerate(texts[:50])]))
+    assert_matches_brute_force(spark, result, dict(enumerate(texts)))
 
 
 def test_a_run_of_one_short_word_is_found_whatever_its_length(spark):
@@ -142,7 +171,7 @@ def test_odd_rows(spark):
     text, long = "é" + prose(4, 100), prose(5, 150_000)
     copies = [(10, text), (10, text), (11, text), (None, text), (12, "one"), (13, f"{long} {long}")]
     rows = [*enumerate(ODD_TEXTS), *copies]
-    result = remove_repeated_passages(with_clashes(documents(spark, rows)))
+    result = remove_repeated_passages(with_clashes(documents(spark, rows), "removed_spans", "n_removed_bytes"))
     expected = [*rows[:-4], (11, ""), (None, text), (12, "one")]
     assert tuples(result.where("doc_id is distinct from 13"), "doc_id", "text") == sorted(expected, key=repr)
     halved = by_id(result, "text")[13]
