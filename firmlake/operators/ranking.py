@@ -7,7 +7,7 @@ slice then starts from the total of the slices before it.
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.lists import ordered_list
@@ -23,11 +23,16 @@ MOST_HOT_GROUPS = 1000
 _SAMPLED_AT_LIMIT = 100
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that one task should get."""
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+
+
 class HotGroups:
     """The groups that have too many rows for one task, found by counting a sample of the rows."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+        limit = hot_group_rows(rows.sparkSession)
         # Both ways are exact. So it does no harm if a group near the limit is misjudged, or shares a hot one's hash.
         rate = min(1.0, _SAMPLED_AT_LIMIT / limit)
         sizes = rows.select(F.xxhash64(*keys).alias("group")).sample(rate, seed=0).groupBy("group").count()
