@@ -43,7 +43,7 @@ def read_registry_file(spark: SparkSession, folder: str, name: str, multi_line:
         raise MissingInput(f"{name}.csv is empty, without even a header.")
     if multi_line:
         lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        if not lines.where(ends_inside_quotes("value")).isEmpty():
+        if not lines.where(ends_inside_quotes("value") | F.col("value").rlike(r"\r(?!\z)")).isEmpty():
             return _parse(_spread_records(lines), name, header)
     fields = [F.col("`" + title.replace("`", "``") + "`") for title in header]
     return _bind(_in_file_order(records), name, header, fields)
@@ -123,19 +123,19 @@ def _spread_records(text: DataFrame) -> DataFrame:
     lines, is_filled = materialize(lines, "csv-lines"), strip("text") != ""
 
     # Closing the gaps between splits takes only a table with one row for each.
-    splits = lines.groupBy("file", "split").agg(
-        F.count("*").alias("size"), F.max("line_no").alias("last"), F.min(F.when(is_filled, lines.line_no)).alias("top")
-    )
+    top = F.when(is_filled, F.struct("line_no", F.col("text").endswith("\r").alias("has_crlf")))
+    sizes = F.count("*").alias("size"), F.max("line_no").alias("last"), F.min(top).alias("header")
     file = Window.partitionBy("file")
     shift = F.col("file") - F.col("last") + F.sum("size").over(file.orderBy("split"))
-    splits = splits.withColumn("shift", shift).withColumn("header", F.min(F.col("top") + F.col("shift")).over(file))
-    placed = attach_small(lines, materialize(splits, "csv-splits"), ["file", "split"], "inner")
-    placed = placed.withColumn("place", F.col("line_no") + F.col("shift")).where("place > header")
+    splits = lines.groupBy("file", "split").agg(*sizes)
+    splits = materialize(splits.withColumns({"shift": shift, "header": F.min("header").over(file)}), "csv-splits")
+    placed = attach_small(lines, splits, ["file", "split"], "inner").where("line_no > header.line_no")
 
     # As in Spark's own multi-line mode, a file with CRLF has LF inside its fields.
-    record = F.regexp_replace("text", r"\r(?=\n|\z)", "").alias("line_text")
-    records = whole_records(placed.select("file", "place", "text")).where(is_filled)
-    return records.select(F.col("place").alias("line_no"), record)
+    bare = F.regexp_replace("text", r"\r\z", "")
+    part = F.when(F.col("header.has_crlf"), bare).otherwise(F.col("text"))
+    parts = placed.select("file", (F.col("line_no") + F.col("shift")).alias("place"), part.alias("text"))
+    return whole_records(parts).where(is_filled).select(F.col("place").alias("line_no"), bare.alias("line_text"))
 
 
 def _header_and_records(lines: DataFrame, name: str) -> tuple[list[str], DataFrame]:

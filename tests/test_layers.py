@@ -80,7 +80,7 @@ def in_file_order(rows):
 @pytest.mark.parametrize(("line_end", "parts"), [("\n", 1), ("\r\n", 1), ("\n", 3)])
 def test_quoted_line_breaks_are_read_in_splits_as_spark_reads_whole_files(spark, tmp_path, line_end, parts):
     # Made-up values with everything that CSV has to protect, and one that is longer than several splits.
-    draw, pieces = random.Random(parts), ["a", "é", " ", ",", '"', '""', '","', "\\", line_end, line_end * 2]
+    draw, pieces = random.Random(parts), ["a", "é", " ", ",", '"', '""', '","', "\\", "\n", "\r\n", "\rx", line_end * 2]
     files = [tmp_path / "meta.csv" / f"part-{part}" for part in range(parts)]
     files[0].parent.mkdir()
     for path in files:
