@@ -110,7 +110,7 @@ class Table:
             Buckets(self.bucketed_by, buckets).write(rows, path, one_each=list(self.key) == list(self.bucketed_by))
         else:
             rows.write.parquet(path)
-        description = {"schema": rows.schema.jsonValue(), "buckets": buckets}
+        description = {"schema": rows.schema.jsonValue(), "buckets": buckets, "bucketed_by": list(self.bucketed_by)}
         filesystem.write_text(self.spark, f"{path}/{_DESCRIPTION}", json.dumps(description))
         return self._scan([folder]).drop(FOLDER)
 
@@ -132,6 +132,8 @@ class Table:
 
     def _description(self, folder: str) -> tuple[StructType, int]:
         description = json.loads(filesystem.read_text(self.spark, f"{self.path}/{folder}/{_DESCRIPTION}"))
+        if self.bucketed_by and description.get("bucketed_by") != list(self.bucketed_by):
+            raise ValueError(f"{self.path} was not stored in buckets of {', '.join(self.bucketed_by)}.")
         return StructType.fromJson(description["schema"]).toNullable(), description["buckets"]
 
     def _folders(self) -> list[str]:

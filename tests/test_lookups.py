@@ -1,6 +1,7 @@
 """Reading and merging by key costs what was asked for, not what is stored."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,29 +72,34 @@ def test_too_many_keys_to_push_are_joined_with_the_same_result(spark, stored, mo
     assert tuples(found, "key") == [("1",), ("2",), ("3",), ("4",)] and "LeftSemi" in plan_of(found)
 
 
-def test_merges_move_no_stored_row(spark, stored, monkeypatch):
+def test_merges_move_no_stored_row(spark, stored):
     stored.replace(numbered(spark, 0, 100))
     stored.upsert(numbered(spark, 90, 110, 1))
     stored.append(numbered(spark, 110, 115, 2))
     stored.upsert(numbered(spark, 105, 112, 3))
-    plans, write = [], Buckets.write
-    monkeypatch.setattr(Buckets, "write", lambda *given, **named: (plans.append(plan_of(given[1])), write(*given, **named)))
-    with configured(spark, NO_BROADCASTS):
+    spy = patch.object(Buckets, "write", autospec=True, side_effect=Buckets.write)
+    with configured(spark, NO_BROADCASTS), spy as write:
         assert "Exchange" not in plan_of(stored.read())
         assert stored.insert_absent(numbered(spark, 100, 120, 4)).count() == 5
-    (plan,) = plans
+        plan = plan_of(write.call_args.args[1])
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("Range") < plan.index("FileScan")
     assert dict(tuples(stored.read().groupBy("value").count())) == {0: 90, 1: 15, 2: 3, 3: 7, 4: 5}
 
 
-def test_comparing_an_extract_shuffles_only_the_extract(spark, lake, monkeypatch):
+def test_comparing_an_extract_shuffles_only_the_extract(spark, lake):
     lake.companies.replace(table(spark, "enterprises", [("1", "AC"), ("2", "AC")]).drop("line_no"))
-    plans, materialize = [], companies.materialize
-    monkeypatch.setattr(companies, "materialize", lambda rows, label: plans.append(plan_of(rows)) or materialize(rows, label))
-    with configured(spark, NO_BROADCASTS):
+    with configured(spark, NO_BROADCASTS), patch.object(companies, "materialize", wraps=companies.materialize) as store:
         for status in ("ST", "AC"):
-            assert tuples(companies.upsert_companies(lake, table(spark, "enterprises", [("1", status)]))) == [("1", "updated")]
-    assert all("Exchange" not in plan.partition("LocalTableScan")[2] and "FileScan" in plan for plan in plans)
+            outcomes = companies.upsert_companies(lake, table(spark, "enterprises", [("1", status)]))
+            stored_side = plan_of(store.call_args.args[0]).partition("LocalTableScan")[2]
+            assert tuples(outcomes) == [("1", "updated")]
+            assert "FileScan" in stored_side and "Exchange" not in stored_side
+
+
+def test_files_of_another_layout_are_refused(spark, stored):
+    Table(spark, stored.path).replace(numbered(spark, 0, 3))
+    with pytest.raises(ValueError, match="buckets of key"):
+        stored.read()
 
 
 def test_a_refresh_reads_the_bodies_of_the_changed_companies(spark, lake):
