@@ -13,7 +13,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Tasks carry the code that they need with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -93,7 +93,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
         store, folder = fs.FileSystem.from_uri(uri)
         for batch in batches:
             rows = zip(*batch.to_pydict().values())
-            outcomes = [write(store, f"{folder}/{path}", content) if fits else "refused" for path, content, fits in rows]
+            outcomes = [write(store, f"{folder}/{path}", data) if fits else "refused" for path, data, fits in rows]
             yield pa.record_batch({"file_path": batch[0], "outcome": pa.array(outcomes, pa.string())})
 
     checked = files.select("file_path", "content", _stays_inside().alias("fits"))

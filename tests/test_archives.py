@@ -35,7 +35,8 @@ def test_a_folder_is_archived_once_and_restored_byte_for_byte(spark, lake, tmp_p
     assert tuples(archives.archive_pdf_folder(lake, root)) == [(1, 5, 1)]
 
     files, target = FILES | {"deposit/0600_2024_c.pdf": PDF}, tmp_path / "out"
-    assert dict(tuples(archives.restore_files(lake, wanted(spark, files), str(target)))) == dict.fromkeys(files, "written")
+    outcomes = archives.restore_files(lake, wanted(spark, files), str(target))
+    assert dict(tuples(outcomes)) == dict.fromkeys(files, "written")
     assert {str(path.relative_to(target)): path.read_bytes() for path in target.rglob("*") if path.is_file()} == files
     described = archives.archive_inventory(lake).withColumn("path", F.concat_ws("/", "document_kind", "file_name"))
     assert tuples(described, "path", "enterprise_number", "size_bytes", "digest", "is_pdf", "copy_count") == [
@@ -76,7 +77,8 @@ def test_a_name_keeps_its_first_content_and_decay_is_noticed(spark, lake):
 def test_downloads_and_folders_share_one_archive(spark, lake, tmp_path):
     archives.archive_pdf_folder(lake, write_tree(tmp_path / "deeds", {"1_unknown_a.pdf": b"by hand"}), "statute")
     deeds = {"statutes": [{"documentId": name, "documentStatus": "DONE"} for name in "abc"]}
-    responses = [response("1", "statutes", deeds), response("1", "statute_pdf", "", resource_id="b", content_type="pdf")]
+    download = response("1", "statute_pdf", "", resource_id="b", content_type="pdf")
+    responses = [response("1", "statutes", deeds), download]
     as_fetched = F.when(F.col("resource_id") == "b", F.lit(PDF).cast("string")).otherwise(F.col("body"))
     catalog = archives.archive_statutes(lake, table(spark, "payloads", responses).withColumn("body", as_fetched))
     assert tuples(catalog, "document_id", "size_bytes") == [("a", 7), ("b", len(PDF)), ("c", None)]

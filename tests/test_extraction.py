@@ -120,7 +120,8 @@ def test_a_value_stays_as_written_whatever_else_its_body_holds(spark, extract, s
 def test_totals_are_read_alike_by_both_parsers(spark, other):
     totals = {"2": 2, "2.9": 2, "1e3": 1000, '" 12 "': 12, "true": None, "[1]": None, "9" * 30: None, "null": None}
     payloads = [response(text, "deposits", f'{{{other}, "totalPages": {text}, "content": [{{}}]}}') for text in totals]
-    assert dict(tuples(listed_deposits(table(spark, "payloads", payloads)), "enterprise_number", "total_pages")) == totals
+    found = listed_deposits(table(spark, "payloads", payloads))
+    assert dict(tuples(found, "enterprise_number", "total_pages")) == totals
 
 
 @every_json_list

@@ -8,7 +8,7 @@ from firmlake.operators import kpis, trends
 from firmlake.operators.audits import validate_filings
 from firmlake.operators.filings import pivot_filings, read_filings
 from firmlake.operators.history import financial_history, history_filings
-from tests.support import assert_same_rows, body, filing, minute, records, table, tuples
+from tests.support import assert_same_rows, filing, minute, records, table, tuples
 
 WITH_REVENUE = {
     **{"70": 16029, "9901": 1732, "630": 1291, "9904": 1676, "54/58": 24566},

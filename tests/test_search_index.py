@@ -19,8 +19,8 @@ from firmlake.sources.lake import Lake
 from tests.support import Stopped, configured, frame, records, scanned, stopping_at_write, tuples, write_tables
 
 ODD_NAMES = [
-    "HÔTEL Quorvantel", "Ho\N{COMBINING CIRCUMFLEX ACCENT}tel", "Gîte du Moulin", "ΟΔΟΣ Α", "οδοσα", "İSTANBUL", "ıstanbul",
-    "Straße", "µ-Lab", "C++ (Sud)", "😀😀 bar", "two\nlines", "x", "", None, "long " * 8000 + "tail",
+    "HÔTEL Quorvantel", "Ho\N{COMBINING CIRCUMFLEX ACCENT}tel", "Gîte du Moulin", "ΟΔΟΣ Α", "οδοσα", "İSTANBUL",
+    "ıstanbul", "Straße", "µ-Lab", "C++ (Sud)", "😀😀 bar", "two\nlines", "x", "", None, "long " * 8000 + "tail",
 ]
 COMPANIES = 2000
 
@@ -124,7 +124,7 @@ def test_filters_equal_testing_every_document(spark, indexed):
     }
     documents, index = records(indexed.clean_documents.read()), SearchIndex(indexed)
     for tests in (*({wanted: test} for wanted, test in cases.items()), cases | {CompanyFilter(): lambda row: True}):
-        expected = [(str(wanted), row["enterprise_number"]) for wanted in tests for row in filter(tests[wanted], documents)]
+        expected = [(str(one), row["enterprise_number"]) for one in tests for row in filter(tests[one], documents)]
         found = index.filter({str(wanted): wanted for wanted in tests})
         assert sorted(tuples(found, "request", "enterprise_number")) == sorted(expected)
     hotels = sum(has(row, nace_code="55100", classification="MAIN") for row in documents)

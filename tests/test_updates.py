@@ -25,13 +25,15 @@ from tests.support import (
     write_tables,
 )
 
+COMPANIES = ("renamed", "seller", "buyer", "untouched")
+SITES = [("sold", "seller"), ("kept", "renamed"), ("moved", "untouched"), ("adopted",), (None, "renamed")]
 STORED = {
-    "enterprises": [(name, "AC", "000", "2", "610") for name in ("renamed", "seller", "buyer", "untouched")],
-    "denominations": [(name, "1", "001", name.title()) for name in ("renamed", "seller", "buyer", "untouched", "moved")],
+    "enterprises": [(name, "AC", "000", "2", "610") for name in COMPANIES],
+    "denominations": [(name, "1", "001", name.title()) for name in (*COMPANIES, "moved")],
     "addresses": [("renamed", "REGO", "1000", "Ici"), ("untouched", "REGO", "1000", "Ici"), ("moved", "REGO", "2000")],
     "activities": [(name, "001", "2025", "55100", "MAIN") for name in ("renamed", "buyer", "buyer", "untouched")],
     "contacts": [("untouched", "ENT", "TEL", "1")],
-    "establishments": [("sold", "seller"), ("kept", "renamed"), ("moved", "untouched"), ("adopted",), (None, "renamed")],
+    "establishments": SITES,
     "branches": [("b1", "renamed"), ("b2", "untouched"), ("b3", "new")],
     "code_labels": [("JuridicalForm", "610", "FR", "SRL"), ("JuridicalForm", "014", "FR", "SA")],
 }
