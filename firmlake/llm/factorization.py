@@ -1,5 +1,7 @@
 """A second-order factorization machine for two classes (Rendle, 2010)."""
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,11 +37,12 @@ class FactorizationMachine:
     @classmethod
     def fit(
         cls,
-        rows: SparseRows,
-        labels: np.ndarray,
+        load_slice: Callable[[int], tuple[SparseRows, np.ndarray]],
+        n_slices: int,
         n_features: int,
         rank: int = 8,
         steps: int = 800,
+        epochs: int = 4,
         batch_rows: int = 256,
         learning_rate: float = 0.3,
         penalty: float = 0.3,
@@ -47,25 +50,31 @@ class FactorizationMachine:
     ) -> "FactorizationMachine":
         """Minimize the logistic loss by AdaGrad on random batches. With ``rank`` 0, the model is linear.
 
+        The examples come in random slices of rows and labels. Each epoch loads them in turn and holds one at a time.
         ``penalty`` weighs the squared weights against the summed loss. Factors are held back harder
         and learn more slowly, so that they take on only what the weights cannot explain.
         """
         random = np.random.default_rng(seed)
         is_factor = np.arange(1 + rank) > 0
-        odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)
-        # A feature that no example holds has no say in any score.
-        is_seen = np.zeros((n_features, 1), bool)
-        is_seen[rows.features] = True
-        model = cls(np.log([odds]), random.normal(0, 0.02, (n_features, 1 + rank)) * is_factor * is_seen)
+        model = cls(np.zeros(1), np.zeros((n_features, 1 + rank)))
+        initial, is_unseen = random.normal(0, 0.02, model.parameters.shape) * is_factor, np.ones(n_features, bool)
         rates, penalties = np.where(is_factor, 0.3, 1) * learning_rate, np.where(is_factor, 10, 1) * penalty
         squares, bias_square = np.full_like(model.parameters, 1e-6), 1e-6
-        for _ in range(steps if len(labels) else 0):
-            chosen = random.integers(len(labels), size=batch_rows)
-            bias_slope, slopes = model._slopes(rows.take(chosen), labels[chosen])
-            slopes += penalties / len(labels) * model.parameters
-            squares, bias_square = squares + slopes**2, bias_square + bias_slope**2
-            model.parameters[:] -= rates * slopes / np.sqrt(squares)
-            model.bias[:] -= learning_rate * bias_slope / np.sqrt(bias_square)
+        visits = epochs * n_slices if n_slices > 1 else 1
+        for visit in range(visits):
+            rows, labels = load_slice(visit % n_slices)
+            if not visit:
+                model.bias[:] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
+            # A feature that no example holds has no say in any score.
+            new = is_unseen & (np.bincount(rows.features, minlength=n_features) > 0)
+            model.parameters[new], is_unseen[new] = initial[new], False
+            for _ in range(math.ceil(steps / visits) if len(labels) else 0):
+                chosen = random.integers(len(labels), size=batch_rows)
+                bias_slope, slopes = model.slopes(rows.take(chosen), labels[chosen])
+                slopes += penalties / (n_slices * len(labels)) * model.parameters
+                squares, bias_square = squares + slopes**2, bias_square + bias_slope**2
+                model.parameters[:] -= rates * slopes / np.sqrt(squares)
+                model.bias[:] -= learning_rate * bias_slope / np.sqrt(bias_square)
         return model
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
@@ -80,7 +89,8 @@ class FactorizationMachine:
         pairs = (sums[1:] ** 2).sum(axis=0) - squares
         return np.exp(-np.logaddexp(0, -(self.bias + sums[0] + pairs / 2))), sums[1:]
 
-    def _slopes(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    def slopes(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """The gradient of the mean logistic loss by the bias and by the parameters."""
         probabilities, sums = self._evaluate(rows)
         errors, lengths = (probabilities - labels) / len(labels), np.diff(rows.offsets)
         features, by_cell = rows.features.astype(np.intp), np.repeat(errors, lengths) * rows.values

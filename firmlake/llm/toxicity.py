@@ -7,7 +7,7 @@ of buckets, which have weights and factors too, since a term that says nothing a
 Scoring reads whole texts where they lie, without a shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import list_array, offsets_of, owners, span_hashes, struct_array
-from firmlake.llm.blocks import Texts, limit_batches, per_text, share, valid_text
+from firmlake.llm.arrays import owners, span_hashes
+from firmlake.llm.blocks import Texts, per_text, share, valid_text
 from firmlake.llm.factorization import FactorizationMachine, SparseRows
 from firmlake.llm.sampling import bounded_sample
 from firmlake.scratch import materialize
@@ -25,7 +25,8 @@ THRESHOLD = 0.5
 
 _HASH_BITS = 22
 _BUCKETS = 1 << 14
-_SLICE_CELLS = 2_000_000
+_SLICE_TEXT_BYTES = 16 * 1024 * 1024
+_CELL = np.dtype([("feature", "<i4"), ("value", "<f4")])
 _STEM_BYTES = 6
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
@@ -71,7 +72,7 @@ class ToxicityModel:
         """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) and the texts of those documents.
 
         At most ``most_examples`` labels are used, chosen by their hash. At most ``most_terms`` terms are features
-        of their own, and each text is collected as one number per feature or bucket that it holds. Other labels,
+        of their own. The features of about 16 MB of texts are collected at a time, whatever the total. Other labels,
         null texts and repeats of a labelled text are ignored. Without any example, every score is 1/3.
         """
         known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
@@ -81,10 +82,13 @@ class ToxicityModel:
 
         chosen = _term_evidence(examples).orderBy(F.desc("evidence"), "term").limit(most_terms).toArrow()
         features = TermFeatures.of(chosen["term"].to_numpy(), chosen["evidence"].to_numpy())
-        return cls(features, FactorizationMachine.fit(*_collect_rows(examples, features), len(features.scales), rank))
+        return cls(features, FactorizationMachine.fit(*_stored_slices(examples, features), len(features.scales), rank))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Adds ``score`` from 0 to 1, from the text alone. A null or empty text scores like one without features."""
+        """Adds ``score`` from 0 to 1, from the text alone. A null or empty text scores like one without features.
+
+        No rows give none. A very long text takes about 15 bytes of memory per byte.
+        """
         return docs.withColumn("score", self._score(docs))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -130,33 +134,28 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
     # The continuity correction keeps a term that was seen once or twice from looking significant.
     difference = F.greatest(F.abs(toxic * n_clean - clean * n_toxic) - n_all / 2, F.lit(0.0))
     evidence = F.try_divide(n_all * difference**2, n_toxic * n_clean * (toxic + clean) * (n_all - toxic - clean))
-    limit_batches(examples.sparkSession)
     partial = examples.mapInArrow(count_texts, "term long, clean int, toxic int")
     return partial.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= _LEAST_EVIDENCE)
 
 
-def _collect_rows(examples: DataFrame, features: TermFeatures) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of the examples, in an order that does not depend on partitioning."""
+def _stored_slices(examples: DataFrame, features: TermFeatures) -> tuple[Callable, int]:
+    """Store the examples' features in slices, and return a function that loads one, with the number of slices."""
     shared = share(examples.sparkSession, features)
 
     def cells_of(texts: Texts) -> pa.Array:
         rows = shared.value.rows(texts)
-        return list_array(struct_array(feature=rows.features, value=rows.values), rows.offsets)
-
-    cells = per_text(cells_of, "array<struct<feature:int, value:float>>")
-    order = F.xxhash64("text", "toxic").alias("order")
-    stored = materialize(examples.select(order, "toxic", cells.alias("cells")), "toxicity-rows")
-    n_cells = stored.agg(F.sum(F.size("cells"))).first()[0] or 0
-    # Collecting and sorting make several copies, so the rows come a slice at a time.
-    numbers, values = np.empty(n_cells, np.min_scalar_type(len(features.scales))), np.empty(n_cells, np.float32)
-    n_slices, filled, lengths, labels = n_cells // _SLICE_CELLS + 1, 0, [], []
-    for part in range(n_slices):
-        table = stored.where(F.pmod("order", F.lit(n_slices)) == part).toArrow().sort_by("order")
-        lists = table["cells"].combine_chunks()
-        flat = lists.flatten()
-        for target, column in zip((numbers, values), flat.flatten()):
-            target[filled : filled + len(flat)] = column.to_numpy()
-        filled += len(flat)
-        lengths.append(np.diff(lists.offsets.to_numpy()))
-        labels.append(table["toxic"].to_numpy())
-    return SparseRows(numbers, values, offsets_of(np.concatenate(lengths))), np.concatenate(labels)
+        cells = np.rec.fromarrays([rows.features, rows.values], _CELL).view(np.uint8, np.ndarray)
+        return Texts.cut(cells, rows.offsets * _CELL.itemsize).column.cast(pa.binary())
+
+    n_slices = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SLICE_TEXT_BYTES + 1
+    order = F.xxhash64("text", "toxic")
+    columns = {"order": order, "slice": F.pmod(order, F.lit(n_slices)), "cells": per_text(cells_of, "binary")}
+    stored = materialize(examples.withColumns(columns).drop("text").sortWithinPartitions("slice"), "toxicity-rows")
+
+    def load_slice(number: int) -> tuple[SparseRows, np.ndarray]:
+        table = stored.where(F.col("slice") == number).toArrow().sort_by("order")
+        packed = Texts(table["cells"])
+        cells = np.frombuffer(packed.data, _CELL)
+        return SparseRows(cells["feature"], cells["value"], packed.offsets // _CELL.itemsize), table["toxic"].to_numpy()
+
+    return load_slice, n_slices

@@ -1,12 +1,16 @@
 import random
 import zlib
+from itertools import combinations
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from firmlake.llm import queries
+from firmlake.llm.arrays import offsets_of
+from firmlake.llm.factorization import FactorizationMachine, SparseRows
 from firmlake.llm.sampling import bounded_sample
 from firmlake.llm.toxicity import ToxicityModel
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clashes, prose, with_clashes
@@ -37,6 +41,33 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     assert caught / (caught + missed) >= 0.9 and caught / (caught + wronged) >= 0.95
 
 
+def test_scores_and_slopes_equal_an_explicit_sum_over_pairs():
+    draw = np.random.default_rng(1)
+    dense, labels = draw.random((20, 6)) * (draw.random((20, 6)) < 0.5), draw.integers(2, size=20)
+    rows = SparseRows(np.nonzero(dense)[1], dense[dense > 0], offsets_of((dense > 0).sum(axis=1)))
+    flat = draw.normal(size=1 + 6 * 4)
+
+    def probabilities(flat):
+        bias, weights, factors = flat[0], flat[1::4], flat[1:].reshape(6, 4)[:, 1:]
+        pairs = sum(factors[i] @ factors[j] * dense[:, i] * dense[:, j] for i, j in combinations(range(6), 2))
+        return 1 / (1 + np.exp(-(bias + dense @ weights + pairs)))
+
+    def loss(flat):
+        return -np.log(np.where(labels, probabilities(flat), 1 - probabilities(flat))).mean()
+
+    machine = FactorizationMachine(flat[:1], flat[1:].reshape(6, 4))
+    assert machine.probabilities(rows) == pytest.approx(probabilities(flat))
+    differences = [(loss(flat + nudge) - loss(flat - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(flat))]
+    assert np.append(*machine.slopes(rows, labels)) == pytest.approx(differences, abs=1e-7)
+
+
+def test_training_a_slice_at_a_time_learns_the_same(spark, sample_dir, monkeypatch):
+    whole = by_id(queries.toxicity_scores(spark, sample_dir), "predicted")
+    monkeypatch.setattr("firmlake.llm.toxicity._SLICE_TEXT_BYTES", 300_000)
+    sliced = by_id(queries.toxicity_scores(spark, sample_dir), "predicted")
+    assert any(sliced.values()) and np.mean([sliced[doc_id] == whole[doc_id] for doc_id in whole]) >= 0.98
+
+
 def test_pairs_of_terms_are_learned_where_added_weights_fail(spark):
     # Made-up words: each is an insult to one made-up group only, so that no word is toxic by itself.
     draw, slights, groups = random.Random(1), ["grobnik", "snarvel", "plimsy"], ["zorbians", "quellites", "vandrish"]
@@ -67,7 +98,7 @@ def test_a_pair_is_learned_whose_words_are_each_neutral_alone(spark, most_terms)
 def test_odd_rows_are_scored_and_whole_texts_are_read(spark, model):
     late = prose(1000, 100_000) + " grobnik" * 5000
     rows = [*enumerate(ODD_TEXTS), (20, late), (21, "GROBNIK!"), (21, "GROBNIK!"), (None, "")]
-    docs = with_clashes(documents(spark, rows))
+    docs = with_clashes(documents(spark, rows), "score")
     scores = by_id(model.score(docs), "score")
     assert scores[0] == scores[1] == scores[None] and all(0 <= score <= 1 for score in scores.values())
     kept = model.drop_toxic(docs)
