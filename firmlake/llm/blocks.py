@@ -98,6 +98,7 @@ def limit_batches(spark: SparkSession) -> None:
     """Have Spark send texts to Python about a block at a time, unless the session sets a size of its own.
 
     By default a batch holds up to 64 MB, of which the JVM and the worker each keep several copies off the heap.
+    The setting has to last until the results are computed, so operators leave it to their caller.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, LARGE_BLOCK_BYTES - SMALL_BLOCK_BYTES)
@@ -116,7 +117,6 @@ def per_text(compute: Callable[[Texts], pa.Array], result_type: str, block_bytes
             yield from map(compute, Texts(batch).blocks(block_bytes))
         pa.default_memory_pool().release_unused()
 
-    limit_batches(SparkSession.active())
     # The result is repeatable. The flag only keeps the optimizer from running the function once per use.
     return F.arrow_udf(over_blocks, result_type).asNondeterministic()(valid_text())
 

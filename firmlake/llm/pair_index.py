@@ -22,7 +22,7 @@ from firmlake.llm import bitmaps
 from firmlake.llm.alignment import BLOCK_BYTES, Aligner, Alignment
 from firmlake.llm.arrays import owners, row_ranges
 from firmlake.llm.bitmaps import BITMAP_COLUMNS, SEGMENT_DOCUMENTS, WORD_BITS, BitmapWords
-from firmlake.llm.blocks import Texts, limit_batches, share, valid_text
+from firmlake.llm.blocks import Texts, share, valid_text
 from firmlake.operators.merges import attach, attach_small
 from firmlake.scratch import materialize
 
@@ -87,7 +87,6 @@ class PairIndex:
                 yield rows(segment, _postings(parts))
             pa.default_memory_pool().release_unused()
 
-        limit_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
         stored = materialize(texts.mapInArrow(invert, columns), "pair-index")
         kinds = (StructType.fromDDL(kind).names for kind in (_DOCUMENT_COLUMNS, _POSTING_COLUMNS))

@@ -28,7 +28,7 @@ from firmlake.llm.quality import QualityModel, describe
 from firmlake.llm.secret_scan import PATTERNS, TAGGED, SecretScanner
 from firmlake.llm.sharding import plan_shards, record_size
 from firmlake.llm.substrings import remove_repeated_passages
-from firmlake.llm.tables import load_table
+from firmlake.llm.tables import load_documents, load_table
 from firmlake.llm.token_counts import count_tokens
 from firmlake.llm.toxicity import THRESHOLD, ToxicityModel
 from firmlake.llm.vocabulary import (
@@ -46,12 +46,12 @@ _GROUPS_AT_ONCE = 200_000
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, linked by 85% of their three-word shingles."""
-    return near_duplicate_classes(load_table(spark, data_dir, "documents"), MinHash(shingle_words=3, percent=85))
+    return near_duplicate_classes(load_documents(spark, data_dir), MinHash(shingle_words=3, percent=85))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from benchmark items, and from which."""
-    found = find_contamination(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+    found = find_contamination(load_documents(spark, data_dir), load_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -66,7 +66,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Every document encoded and decoded again: its number of tokens, and digests of the ids and of the text."""
     coded = round_trip(spark, MergeRules.read(tokenizer_file(MERGES_FILE, tokenizer_dir)))
     digests = F.arrow_udf(_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")(coded)
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
@@ -78,7 +78,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_eve
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus, and what was cut."""
-    return remove_repeated_passages(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_passages(load_documents(spark, data_dir).select("doc_id", "text"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     by_pattern = listed(F.filter("secrets", lambda span: span.kind != TAGGED))
     columns = [*map(count_of, PATTERNS), F.sha2(by_pattern, 256).alias("base_sha256"), listed("secrets").alias("spans")]
     return SecretScanner.fit(docs).scan(docs).select("doc_id", *columns)
@@ -98,7 +98,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the held-out fifth."""
-    docs, held_out = load_table(spark, data_dir, "documents"), _fold(5) == 0
+    docs, held_out = load_documents(spark, data_dir), _fold(5) == 0
     model = ToxicityModel.fit(docs, load_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -106,7 +106,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's language, by a model that has not seen the held-out quarter."""
-    docs, held_out = load_table(spark, data_dir, "documents"), _fold(4) == 2
+    docs, held_out = load_documents(spark, data_dir), _fold(4) == 2
     model = LanguageModel.fit(docs.where(~held_out), read_rank_file(tokenizer_file(PIECES_FILE, tokenizer_dir)))
     name = F.col("language.name").alias("lang_pred")
     return model.predict(docs).select("doc_id", held_out.alias("held_out"), name, "language.score")
@@ -117,7 +117,7 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 40) ->
 
     ``grown_shard`` is null because with one more shard, every boundary would be drawn anew.
     """
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     described = docs.select("doc_id", "text", record_size().alias("size"), _text_crc().alias("text_crc32"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     placed = plan_shards(docs, n_shards).assign(described)
@@ -127,14 +127,14 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 40) ->
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it has more than ``limit`` tokens."""
     rules = MergeRules.read(tokenizer_file(MERGES_FILE, tokenizer_dir))
-    counted = count_tokens(load_table(spark, data_dir, "documents"), rules)
+    counted = count_tokens(load_documents(spark, data_dir), rules)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's stretches of repeating words, as by :func:`run_report`."""
-    return run_report(find_runs(load_table(spark, data_dir, "documents")))
+    return run_report(find_runs(load_documents(spark, data_dir)))
 
 
 def run_report(found: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def run_report(found: DataFrame) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the labels of the held-out fifth."""
-    docs, held_out = load_table(spark, data_dir, "documents"), _fold(5) == 0
+    docs, held_out = load_documents(spark, data_dir), _fold(5) == 0
     described = materialize(describe(docs).select("doc_id", "statistics"), "document-statistics")
     model = QualityModel.fit(described, load_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
@@ -168,7 +168,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common its links are in the corpus."""
     aligner = Aligner(tokenizer_file(MERGES_FILE, tokenizer_dir), tokenizer_file(SENTENCEPIECE_FILE, tokenizer_dir))
-    scores = PairIndex.build(load_table(spark, data_dir, "documents"), aligner, _groups_digests).scores()
+    scores = PairIndex.build(load_documents(spark, data_dir), aligner, _groups_digests).scores()
     digest = F.col("summary").alias("groups_sha256")
     return scores.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest, "n_private")
 

@@ -8,7 +8,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.llm.blocks import limit_batches
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table, with all the columns that it is stored with."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for a ready-made query, which also sets up its session by :func:`limit_batches`."""
+    limit_batches(spark)
+    return load_table(spark, data_dir, "documents")
