@@ -127,7 +127,7 @@ def align_tokens(docs: DataFrame, aligner: Aligner) -> DataFrame:
     """Adds ``groups``, the token ids ``a`` and ``b`` of each group of the ``text`` in turn. Nothing is shuffled.
 
     A null or empty text has none, and neither has one that a tokenizer would change, such as one with U+2581. Repeated
-    rows get equal results, and no rows give none. A very long text takes about 40 bytes of memory per byte.
+    rows get equal results, and no rows give none. A very long text takes about 30 bytes of memory per byte.
     """
     shared = share(docs.sparkSession, aligner)
 

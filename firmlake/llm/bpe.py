@@ -27,7 +27,7 @@ _LONGEST_MERGED_TOGETHER = 100
 def encode_texts(docs: DataFrame, rules: MergeRules) -> DataFrame:
     """Adds ``token_ids``, empty for a null or empty text. A special string in a text becomes its token.
 
-    No rows give none. A very long text, with or without spaces, takes about 20 bytes of memory per byte.
+    No rows give none. A very long text, with or without spaces, takes up to 30 bytes of memory per byte.
     """
     codec = share(docs.sparkSession, Codec(rules))
     token_ids = per_text(lambda texts: codec.value.encode(texts), "array<int>", LARGE_BLOCK_BYTES)

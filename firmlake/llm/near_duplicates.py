@@ -35,6 +35,7 @@ def near_duplicate_classes(
     ``component_id`` is the lowest id that links lead to, and that document is the one kept. A null or
     blank text has no shingles and no links. A row without an id has no links and no component, and is
     kept. Repeats of a row get the same answer. ``chunk_shingles`` bounds memory and changes no result.
+    No rows give none. A very long text is sketched whole, with memory in proportion to its words.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = per_text(scheme.sketch, "n_shingles long, digest binary, buckets array<long>")

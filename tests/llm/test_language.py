@@ -106,7 +106,8 @@ def test_odd_rows(spark):
     assert model.languages == ["en", "en-twin", "ru"]
 
     texts = [None, "", "12 - 34 😀", "СОБАКА", "the " * 1000 + "кошка " * 200_000, "cat" * 3000, "the cat and the dog"]
-    predicted = model.predict(with_clashes(documents(spark, [*enumerate(texts), (3, "СОБАКА"), (None, "и")]), "language"))
+    docs = with_clashes(documents(spark, [*enumerate(texts), (3, "СОБАКА"), (None, "и")]), "language")
+    predicted = model.predict(docs)
     guesses = by_id(predicted, "language")
     assert [guesses[n]["name"] for n in [*range(7), None]] == ["und", "und", "und", "ru", "ru", "en", "en", "ru"]
     assert [guesses[n]["score"] for n in (0, 4, 6)] == pytest.approx([0, 1, 0.5])

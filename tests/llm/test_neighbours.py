@@ -63,7 +63,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
 
 
 def test_vectors_of_every_length_find_their_own_kind(spark):
-    rows = vectors(spark, [*[(n, [1.0, n]) for n in range(4)], (50, [0.0, 3.0, 4.0]), (51, [0.0, 0.0, 2.0]), (52, [1.0])])
+    commonest = [(n, [1.0, n]) for n in range(4)]
+    rows = vectors(spark, [*commonest, (50, [0.0, 3.0, 4.0]), (51, [0.0, 0.0, 2.0]), (52, [1.0])])
     found = VectorIndex.build(rows).search(rows.where("vec_id IN (0, 50, 52)"), k=1)
     assert tuples(found) == [(0, 1, 1, pytest.approx(0.5**0.5)), (50, 1, 51, 0.8)]
 
