@@ -5,12 +5,14 @@ masked in what remains, and it is encoded. Each stage takes ``(spark, docs, sf_d
 folder of corpus tables, and works on all that the stage before it kept.
 
 An id names one text. In every stage, repeats of a row stay or go together, a null text counts as empty, further
-columns pass through until the last stage, and no documents give no rows.
+columns pass through until the last stage, and no documents give no rows. A very long text is processed whole, and
+takes up to about 30 bytes of an executor's memory per byte.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.llm.blocks import limit_batches
 from firmlake.llm.bpe import round_trip
 from firmlake.llm.decontamination import drop_contaminated
 from firmlake.llm.near_duplicates import drop_near_duplicates
@@ -23,12 +25,14 @@ from firmlake.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Without labels, all documents stay."""
+    limit_batches(spark)
     model = ToxicityModel.fit(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "labels"))
     return model.drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by 80% of their five-word shingles. Texts without words stay."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,12 +43,14 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and bring ``n_chars`` up to date if there is such a column. Null texts stay null."""
+    limit_batches(spark)
     masked = SecretScanner.fit(docs).redact(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document, its ``token_ids``, their number, and whether they decode to its text. Null counts as empty."""
+    limit_batches(spark)
     coded = round_trip(spark, MergeRules.read(tokenizer_file(MERGES_FILE)))
     return docs.select("doc_id", "text", coded.alias("coded")).select(
         "doc_id",
