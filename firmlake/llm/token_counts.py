@@ -1,58 +1,68 @@
 """Counting tokens with a tokenizer compiled into two deterministic transducers. No token is ever listed.
 
-The first finds the words. It has nine states, so the state maps of chunks of text are composed by a
-parallel prefix scan (see ``transducers``). The second reads the bytes of a word, and each of its transitions
-carries the number of tokens that it settles. It restarts at every word, so a word's state map is a constant
-with a count, and composing those maps is a prefix sum.
+The first finds the words. The second reads the bytes of a block's distinct words, and each of its transitions carries
+the number of tokens that it settles. Both inputs are cut into chunks whose state maps, for the second with their
+counts, are composed by a parallel prefix scan (see ``transducers``).
 
-The second machine is too large to build in full. Its transitions are compiled when they are first taken.
+The second machine is too large to build in full. Its transitions are compiled when they are first taken, and a chunk's
+map is made only for the states that the chunk before it can end in.
 """
 
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from firmlake.llm.arrays import offsets_of
-from firmlake.llm.blocks import LARGE_BLOCK_BYTES, Texts, WordMemo, per_text, share
+from firmlake.llm.arrays import offsets_of, spread
+from firmlake.llm.blocks import LARGE_BLOCK_BYTES, Texts, per_text, share
+from firmlake.llm.transducers import TransitionTable, running_counts
 from firmlake.llm.vocabulary import MergeRules
 from firmlake.llm.word_splitter import WordSplitter
 
-# About 100 MB. A worker that has compiled more starts afresh, which changes no count.
-COMPILED_TRANSITIONS = 400_000
+# About 200 MB. A worker that has compiled more starts afresh, which changes no count.
+COMPILED_TRANSITIONS = 800_000
+
+CHUNK_BYTES = 16
+
+_CHUNKS_AT_ONCE = 32 * 1024
+_GUESS_EVERY = 8
+_START = 0
+_LOW_HALF = 0xFFFFFFFF
 
 
 def count_tokens(docs: DataFrame, rules: MergeRules, compiled_transitions: int = COMPILED_TRANSITIONS) -> DataFrame:
-    """Adds ``n_tokens``, which is 0 for a null or empty text. A special string in a text is one token."""
-    compiled = WordSplitter(rules.special), CountingTransducer(rules, compiled_transitions), WordMemo()
-    machines = share(docs.sparkSession, compiled)
+    """Adds ``n_tokens``, which is 0 for a null or empty text. A special string in a text is one token.
+
+    No rows give none. A very long text, with or without spaces, takes up to 30 bytes of memory per byte.
+    """
+    machines = share(docs.sparkSession, (WordSplitter(rules.special), CountingTransducer(rules, compiled_transitions)))
 
     def count(texts: Texts) -> pa.Array:
-        splitter, counter, memo = machines.value
+        splitter, counter = machines.value
         words, sequence, text_offsets = texts.distinct_parts(splitter.cuts(texts))
-        counts = memo.results(words, counter.count_each).to_numpy()
-        return pa.array(np.diff(offsets_of(counts[sequence])[text_offsets]))
+        return pa.array(np.diff(offsets_of(counter.count_each(words)[sequence])[text_offsets]))
 
     return docs.withColumn("n_tokens", per_text(count, "long", LARGE_BLOCK_BYTES))
 
 
-class _State(dict):
-    """Bytes that have been read but whose tokens are not settled, with the transitions out of them.
+class _State(NamedTuple):
+    """Bytes that have been read but whose tokens are not settled.
 
     ``open_prefixes`` are the prefixes that a word's encoding may still begin with, the longest last. Each
     is given by its own encoding, as an integer with a bit for every byte that ends a token.
     """
 
-    __slots__ = ("open_prefixes", "pending")
-
-    def __init__(self, pending: bytes = b"", open_prefixes: tuple[int, ...] = (0,)):
-        self.pending, self.open_prefixes = pending, open_prefixes
+    pending: bytes = b""
+    open_prefixes: tuple[int, ...] = (0,)
 
 
 class CountingTransducer:
-    """Counts the tokens of one word, a byte at a time.
+    """Counts the tokens of words.
 
     Cutting an encoding between two tokens leaves the encodings of both parts. Whatever follows, the word's
     encoding therefore begins with that of some prefix read so far, whose remainder begins a token. The tokens
@@ -61,54 +71,101 @@ class CountingTransducer:
 
     def __init__(self, rules: MergeRules, capacity: int = COMPILED_TRANSITIONS):
         self._rules, self._capacity = rules, capacity
-        self._tokens = set(rules.spellings)
+        self._tokens = {rules.spellings[token]: token for token in rules.reachable()}
         self._beginnings = {token[:length] for token in rules.spellings for length in range(len(token) + 1)}
-        self._states: dict[bytes, _State] = {}
-        self._forget()
+        self._forget_all_but(_State())
 
-    def count_each(self, words: Texts) -> pa.Array:
+    def count_each(self, words: Texts) -> np.ndarray:
         """The number of tokens of every word."""
-        return pa.array(map(self.count, words.column.to_pylist()), pa.int64())
-
-    def count(self, word: bytes) -> int:
-        """The counts on the transitions that the word takes, plus the tokens of the bytes left pending."""
-        if word in self._rules.special:
-            return 1
-        state, total = self._start, 0
-        for byte in word:
-            state, settled = state.get(byte) or self._compile(state, byte)
-            total += settled
-        return total + state.open_prefixes[-1].bit_count()
-
-    def _compile(self, state: _State, byte: int) -> tuple[_State, int]:
-        if self._compiled >= self._capacity:
-            self._forget()
-        pending = state.pending + bytes([byte])
+        n_chunks = -(-np.diff(words.offsets) // CHUNK_BYTES)
+        places = spread(0, n_chunks)
+        cuts = np.append(np.repeat(words.offsets[:-1], n_chunks) + places * CHUNK_BYTES, len(words.data))
+        ends_word, totals, state = np.append(places[1:] == 0, True), np.zeros(len(cuts), np.int64), _START
+        for first in range(0, len(places), _CHUNKS_AT_ONCE):
+            if self._table.size >= self._capacity:
+                state = self._forget_all_but(self._states[state])
+            part = slice(first, first + _CHUNKS_AT_ONCE)
+            chunks = Texts.cut(words.data, cuts[first : part.stop + 1])
+            state, running = self._scan(chunks, ends_word[part], places[part] % _GUESS_EVERY == 0, state)
+            totals[1:][part] = totals[first] + running
+        is_special = pc.is_in(words.column, pa.array(self._rules.special, pa.large_binary()))
+        return np.where(is_special, 1, np.diff(totals[offsets_of(n_chunks)]))
+
+    def _scan(self, chunks: Texts, ends_word: np.ndarray, may_start: np.ndarray, state: int) -> tuple[int, np.ndarray]:
+        """The state after the chunks, and the tokens up to the end of each."""
+        encoded = chunks.column.dictionary_encode()
+        kinds = 2 * encoded.indices.to_numpy().astype(np.int64) + ends_word
+        tried = np.append(kinds[may_start] << 32 | _START, kinds[0] << 32 | state)
+        tried, exits, counts = self._state_maps(Texts(encoded.dictionary), kinds, tried)
+
+        # Between two chunks, a state goes by its number among those that the first can end in.
+        endings, ending_of = np.unique(tried & ~_LOW_HALF | exits, return_inverse=True)
+        bounds = offsets_of(np.bincount(endings >> 32))
+        firsts, lasts = bounds[kinds, None], bounds[kinds + 1, None] - 1
+        after = endings[np.minimum(firsts + np.arange(np.diff(bounds).max()), lasts)] & _LOW_HALF
+        before = np.vstack([np.full_like(after[:1], state), after[:-1]])
+        cells = pd.Index(tried).get_indexer((kinds[:, None] << 32 | before).ravel()).reshape(before.shape)
+        numbers, running = running_counts(ending_of[cells] - firsts, counts[cells])
+        return int(after[-1, numbers[-1]]), running
+
+    def _state_maps(self, contents: Texts, kinds: np.ndarray, guesses: np.ndarray) -> list[np.ndarray]:
+        """Pairs of a kind of chunk and a state before it, with the state after it and the tokens settled.
+
+        Whatever a chunk ends in is tried on the chunks that follow it, until nothing new turns up. The machine soon
+        forgets where it began, so guessing the start state inside a long word lets that end after a few rounds.
+        """
+        successions = np.sort(pd.unique((kinds[:-1] << 32 | kinds[1:])[kinds[:-1] % 2 == 0]))
+        known, new = [np.empty(0, np.int64)] * 3, pd.unique(guesses)
+        while len(new):
+            exits, counts = self._run(contents, new >> 32, new & _LOW_HALF)
+            known = [np.append(*parts) for parts in zip(known, (new, exits, counts))]
+            endings = pd.unique((new & ~_LOW_HALF | exits)[new >> 32 & 1 == 0])
+            firsts, ends = np.searchsorted(successions, [endings & ~_LOW_HALF, endings | _LOW_HALF])
+            following = successions[spread(firsts, ends - firsts)] << 32 | np.repeat(endings & _LOW_HALF, ends - firsts)
+            new = pd.unique(following[~np.isin(following, known[0])])
+        return known
+
+    def _run(self, contents: Texts, kinds: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Step through many chunks together. The end of a word is one more symbol, which settles what is pending."""
+        places, ends = contents.offsets[kinds // 2], contents.offsets[kinds // 2 + 1]
+        going, counts = np.arange(len(kinds)), np.zeros(len(kinds), np.int64)
+
+        def step(rows: np.ndarray, symbols: np.ndarray) -> None:
+            states[rows], settled = self._table.step(states[rows], symbols, self._compile)
+            counts[rows] += settled
+
+        for depth in range(CHUNK_BYTES):
+            going = going[places[going] + depth < ends[going]]
+            step(going, contents.data[places[going] + depth])
+        ending = np.flatnonzero(kinds % 2)
+        step(ending, np.full(len(ending), TransitionTable.END))
+        return states, counts
+
+    def _compile(self, number: int, symbol: int) -> tuple[int, int]:
+        state = self._states[number]
+        if symbol == TransitionTable.END:
+            return _START, state.open_prefixes[-1].bit_count()
+        pending = state.pending + bytes([symbol])
         prefixes = [ends for ends in state.open_prefixes if pending[ends.bit_length() :] in self._beginnings]
         # The new encoding is one of these plus a token. If it is none of the others, that token is the byte itself.
         before_last = next((ends for ends in prefixes[:-1] if self._is_one_token_short(ends, pending)), prefixes[-1])
         prefixes.append(before_last | 1 << len(state.pending))
         agreed = reduce(and_, prefixes)
         rest = pending[agreed.bit_length() :]
-        if rest not in self._states:
-            self._states[rest] = _State(rest, tuple(ends >> agreed.bit_length() for ends in prefixes))
-        state[byte] = self._states[rest], agreed.bit_count()
-        self._compiled += 1
-        return state[byte]
+        if self._numbers.setdefault(rest, len(self._states)) == len(self._states):
+            self._states.append(_State(rest, tuple(ends >> agreed.bit_length() for ends in prefixes)))
+        return self._numbers[rest], agreed.bit_count()
 
     def _is_one_token_short(self, ends: int, pending: bytes) -> bool:
         """Whether the bytes after an encoded prefix stay one token when merged together with its last token."""
         cut = ends.bit_length()
-        if pending[cut:] not in self._tokens:
-            return False
-        last = pending[(ends ^ 1 << cut - 1).bit_length() : cut] if ends else b""
-        pair = last, pending[cut:]
-        if pair not in self._compatible:
-            self._compatible[pair] = self._rules.spellings[self._rules.merge(b"".join(pair))[-1]] == pair[1]
-        return self._compatible[pair]
-
-    def _forget(self) -> None:
-        for state in self._states.values():
-            state.clear()
-        self._start, self._compiled = _State(), 0
-        self._states, self._compatible = {b"": self._start}, {}
+        token = self._tokens.get(pending[cut:])
+        if token is None or not ends:
+            return token is not None
+        return self._rules.stay_apart(self._tokens[pending[(ends ^ 1 << cut - 1).bit_length() : cut]], token)
+
+    def _forget_all_but(self, state: _State) -> int:
+        """Start with empty tables, and return the new number of one state."""
+        self._states, self._table = list(dict.fromkeys([_State(), state])), TransitionTable()
+        self._numbers = {kept.pending: number for number, kept in enumerate(self._states)}
+        return self._numbers[state.pending]

@@ -1,11 +1,13 @@
-"""Running a small deterministic transducer over a long input without stepping through it.
+"""Running a deterministic transducer over a long input without stepping through it.
 
 A chunk of input acts on the machine as a *state map*: the state after the chunk for every state before
 it. Maps compose associatively, so a parallel prefix scan (Blelloch, 1990) gives the state before every
-symbol in a logarithmic number of array operations. The maps that can arise are listed in advance, which
-makes composing two of them one table lookup.
+symbol in a logarithmic number of array operations. For a small machine, the maps that can arise are listed in
+advance, which makes composing two of them one table lookup.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -40,6 +42,58 @@ class Transducer:
         return states
 
 
+class TransitionTable:
+    """The transitions of a large machine over bytes and :attr:`END`, each a target and a count, filled in on demand.
+
+    A state has few of them. So it points to a row for each sixteen symbols, and rows without any are all row 0.
+    """
+
+    END = 256
+
+    _ROW = 16
+    _ROWS_PER_STATE = END // _ROW + 1
+
+    def __init__(self):
+        self.size, self._n_rows = 0, 1
+        self._rows, self._cells = np.zeros(0, np.int32), np.zeros(self._ROW, np.int32)
+        self._results = np.zeros((1, 2), np.int32)
+
+    def step(self, states: np.ndarray, symbols: np.ndarray, compile_one: Callable[[int, int], tuple]) -> np.ndarray:
+        """The targets and the counts of the transitions from these states, of which the new ones are compiled."""
+        self._rows = _with_room(self._rows, (states.max(initial=0) + 1) * self._ROWS_PER_STATE)
+        pointers, columns = states * self._ROWS_PER_STATE + symbols // self._ROW, symbols % self._ROW
+        found = self._cells.take(self._rows.take(pointers) * self._ROW + columns)
+        if len(missing := np.flatnonzero(found == 0)):
+            _, firsts, which = np.unique(pointers[missing] * self._ROW + columns[missing], True, True)
+            new, found[missing] = missing[firsts], self.size + 1 + which
+            self._results = _with_room(self._results, self.size + 1 + len(new))
+            self._results[found[new]] = list(map(compile_one, states[new].tolist(), symbols[new].tolist()))
+            unset = np.unique(pointers[new][self._rows[pointers[new]] == 0])
+            self._rows[unset] = self._n_rows + np.arange(len(unset))
+            self.size, self._n_rows = self.size + len(new), self._n_rows + len(unset)
+            self._cells = _with_room(self._cells, self._n_rows * self._ROW)
+            self._cells[self._rows[pointers[new]] * self._ROW + columns[new]] = found[new]
+        return self._results.take(found, axis=0).T
+
+
+def running_counts(targets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The state and the total count after each chunk, from state 0. Both maps have a row per chunk."""
+    states, totals = targets[:, 0].copy(), counts[:, 0].copy()
+    if len(targets) > 1:
+        middles = targets[:-1:2]
+        joined_counts = counts[:-1:2] + np.take_along_axis(counts[1::2], middles, 1)
+        states[1::2], totals[1::2] = running_counts(np.take_along_axis(targets[1::2], middles, 1), joined_counts)
+        rest = np.arange(2, len(targets), 2), states[1:-1:2]
+        states[2::2], totals[2::2] = targets[rest], totals[1:-1:2] + counts[rest]
+    return states, totals
+
+
+def _with_room(table: np.ndarray, size: int) -> np.ndarray:
+    if len(table) >= size:
+        return table
+    return np.concatenate([table, np.zeros((size + size // 2 - len(table), *table.shape[1:]), table.dtype)])
+
+
 def _then(first: tuple[int, ...], second: tuple[int, ...]) -> tuple[int, ...]:
     return tuple(second[state] for state in first)
 

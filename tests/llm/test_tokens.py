@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from firmlake.llm import queries
 from firmlake.llm.blocks import Texts, WordMemo
 from firmlake.llm.bpe import Codec, decode_tokens, encode_texts
+from firmlake.llm.long_words import encode_in_windows
 from firmlake.llm.token_counts import CountingTransducer, count_tokens
-from firmlake.llm.transducers import Transducer
+from firmlake.llm.transducers import Transducer, running_counts
 from firmlake.llm.vocabulary import MergeRules
 from firmlake.llm.word_splitter import WordSplitter
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clashes, prose, sha256, with_clashes
@@ -60,6 +61,18 @@ def test_cutting_long_texts_into_pieces_moves_no_word(special):
     assert np.array_equal(splitter.cuts(texts, piece_bytes=3), splitter.cuts(texts, piece_bytes=len(texts.data)))
 
 
+@pytest.mark.parametrize("window", [3, 20, 4096])
+def test_a_word_is_encoded_in_windows_as_it_is_whole(rules, window):
+    lengths = np.array(list(map(len, rules.spellings)))
+    for word in map(str.encode, (prose(1, 1500).replace(" ", ""), "a" + "-" * 9000, "漢字é😀" * 700, "x" * 5001 + "y")):
+        assert encode_in_windows(word, rules.merge, lengths, window).tolist() == rules.merge(word)
+
+
+def test_a_word_longer_than_a_block_is_encoded_like_the_library(rules, tokenizer):
+    texts = ["before", prose(2, 100_000).replace(" ", "") + " after"]
+    assert Codec(rules).encode(Texts(pa.array(texts))).to_pylist() == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_any_ids_are_decoded_like_the_library(spark, rules, tokenizer):
     draw = random.Random(3)
     lists = [[draw.randrange(draw.choice([300, 50_300])) for _ in range(draw.randint(0, 6))] for _ in range(500)]
@@ -69,7 +82,7 @@ def test_any_ids_are_decoded_like_the_library(spark, rules, tokenizer):
 
 
 def test_repeated_rows_other_columns_broken_bytes_and_empty_tables(spark, rules, tokenizer):
-    docs = with_clashes(documents(spark, [(1, "a b"), (1, "a b"), (None, None)]))
+    docs = with_clashes(documents(spark, [(1, "a b"), (1, "a b"), (None, None)]), "token_ids", "n_tokens")
     counted = count_tokens(encode_texts(docs, rules), rules)
     assert tuples(counted, "doc_id", "token_ids", "n_tokens") == [(1, [64, 275], 2), (1, [64, 275], 2), (None, [], 0)]
     assert keeps_clashes(counted)
@@ -97,9 +110,10 @@ def test_both_methods_agree_with_plain_merging_on_random_vocabularies(seed):
         return [spellings.index(token) for token in spaced.split()]
 
     words = [bytes(letters) for length in range(1, 10) for letters in product(b"ab", repeat=length)]
+    words += [bytes(draw.choices(b"ab", k=500)), b"b" + b"a" * 700, b"ab" * 300 + b"b", b""]
     expected = [merged(word) for word in words]
     assert [rules.merge(word) for word in words] == expected
-    assert list(map(CountingTransducer(rules).count, words)) == list(map(len, expected))
+    assert CountingTransducer(rules).count_each(Texts(pa.array(words))).tolist() == list(map(len, expected))
     assert Codec(rules).encode(Texts(pa.array(words))).to_pylist() == expected
 
 
@@ -110,6 +124,23 @@ def test_the_prefix_scan_equals_stepping_through_a_machine_that_never_forgets(le
     assert counter.run(symbols).tolist() == ((np.cumsum(symbols) - symbols) % 3).tolist()
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 1000])
+def test_composed_state_maps_carry_their_counts(length):
+    targets, counts = np.random.default_rng(length).integers(5, size=(2, length, 5))
+    state, total, expected = 0, 0, []
+    for chunk in range(length):
+        state, total = targets[chunk, state], total + counts[chunk, state]
+        expected.append((state, total))
+    assert list(zip(*running_counts(targets, counts))) == expected
+
+
+def test_long_words_are_counted_across_scans_and_fresh_starts(rules, tokenizer, monkeypatch):
+    monkeypatch.setattr("firmlake.llm.token_counts._CHUNKS_AT_ONCE", 101)
+    words = [prose(3, 3000).replace(" ", ""), "." + "-" * 20_001, "漢字" * 2000, "word"]
+    counts = CountingTransducer(rules, capacity=500).count_each(Texts(pa.array(words)))
+    assert counts.tolist() == [len(ids_of(tokenizer, word)) for word in words]
+
+
 def test_remembered_words_are_not_computed_again_until_the_memo_is_full():
     memo, computed = WordMemo(capacity=60), []
 
