@@ -76,14 +76,15 @@ def _replace_keys(lake: Lake, name: str, incoming: DataFrame, now: datetime) ->
         return 0, 0
     table, key = lake.snapshot("bronze", REGISTRY_FILES[name].table), UPDATED_FILES[name]
     stored = table.read()
-    before, last_line = stored.agg(F.count("*"), F.zeroifnull(F.max("line_no"))).first()
+    remaining = attach_small(stored, incoming.select(key), [key], "left_anti").select(stored.columns)
+    kept, last_line = remaining.agg(F.count("*"), F.zeroifnull(F.max("line_no"))).first()
+    removed = stored.count() - kept
     # Line numbers can have wide gaps. Those of each update are closed, so that they never run out.
     stamped = with_lineage(incoming, "bronze", now, f"{name}.csv")
     ranked = with_running(stamped, ["bronze_source"], ["line_no"], {"lines": F.lit(1)})
     following = ranked.withColumn("line_no", F.zeroifnull("lines_before") + last_line + 1).select(stamped.columns)
-    remaining = attach_small(stored, incoming.select(key), [key], "left_anti").select(stored.columns)
-    after = table.replace(remaining.unionByName(following, allowMissingColumns=True)).count()
-    return before + added - after, added
+    table.replace(remaining.unionByName(following, allowMissingColumns=True))
+    return removed, added
 
 
 def _revise(

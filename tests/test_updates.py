@@ -96,7 +96,10 @@ def test_an_update_equals_a_rebuild_and_recomputes_only_what_it_affects(spark, l
     stamps = dict(tuples(lake.snapshot("silver", "enterprise_profile").read(), "enterprise_number", "silver_loaded_at"))
     assert stamps == {"renamed": NOW, "buyer": NOW, "new": NOW, "seller": minute(0), "untouched": minute(0)}
 
+    names = lake.snapshot("bronze", "denominations")
+    lines = tuples(names.read(), "line_no", "denomination")
     assert main(["update", extract, "--lake", lake.root]) == 0
+    assert tuples(names.read(), "line_no", "denomination") == lines
     assert_equals_a_rebuild(lake, tmp_path)
     assert lake.pending_update.read().isEmpty()
 
