@@ -23,7 +23,7 @@ from firmlake.llm.arrays import GOLDEN_RATIO, list_array, mix, offsets_of, owner
 from firmlake.llm.blocks import Texts, per_text, valid_text
 from firmlake.llm.findings import apply_findings
 from firmlake.operators.merges import attach_small
-from firmlake.operators.ranking import HOT_GROUP_ROWS, HOT_GROUP_SETTING
+from firmlake.operators.ranking import hot_group_rows
 from firmlake.scratch import materialize
 
 # Chunks average half a window.
@@ -72,7 +72,9 @@ def repeated_passages(
     """
     named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     chunked = named.select("doc_id", text_chunks(window_bytes).alias("chunks"))
-    stored = _store(chunked.select("doc_id", "chunks.high", "chunks.low"), "chunks")
+    # The digest of the whole text follows as one more chunk.
+    listed = [F.array_append(f"chunks.{half}", F.xxhash64(f"chunks.{half}")).alias(half) for half in _DIGEST]
+    stored = _store(chunked.select("doc_id", *listed), "chunks")
     chunks = stored.select("doc_id", F.posexplode(F.arrays_zip(*_DIGEST))).select("doc_id", "pos", "col.*")
     mark = 2 * F.col("pos") + F.col("later").cast("int")
     marks = _copies(chunks, "pos").groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
@@ -178,7 +180,7 @@ def _copies(parts: DataFrame, place: str) -> DataFrame:
     The copies of a digest are sorted side by side. Those of one that a sample shows to be hot are instead compared with
     their first, which gives the same result without bringing them together.
     """
-    limit = int(parts.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+    limit = hot_group_rows(parts.sparkSession)
     sampled = parts.select(*_DIGEST).sample(min(1.0, _SAMPLED_WHEN_HOT / limit), seed=0).groupBy(*_DIGEST).count()
     hot = _store(sampled.where(F.col("count") > min(limit, _SAMPLED_WHEN_HOT)).drop("count"), "hot-digests")
     ordinary, common = (attach_small(parts, hot, _DIGEST, how) for how in ("left_anti", "left_semi"))
@@ -199,7 +201,8 @@ def _runs_and_phrases(window: int, shortest_bytes: int, n_words: int) -> Column:
     """The ``repeated`` and ``removed`` runs of chunks of ``text``, and those of its ``phrases`` that may occur twice.
 
     ``marks`` has twice the number of each repeated chunk, plus one for a later copy. A phrase that cannot add
-    to the runs has no ``start`` and ``end``: it is listed, if it is the first in its text, for its copies to find.
+    to the runs has no ``start`` and ``end``: it is listed for its copies to find, unless its own text or
+    an earlier twin of that text lists it already.
     """
 
     def examine(texts: Texts, marks: pa.ListArray) -> pa.Array:
@@ -231,7 +234,8 @@ def _runs_and_phrases(window: int, shortest_bytes: int, n_words: int) -> Column:
         kept = np.flatnonzero(may_repeat)
         firsts = kept[_first_in_text({half: values[kept] for half, values in digests.items()}, text_of[kept])]
         in_doubt[kept] |= in_doubt[firsts]
-        kept = kept[in_doubt[kept] | (kept == firsts)]
+        is_twin = np.bincount(marked_text[~in_text], values[~in_text] % 2, len(texts)) > 0
+        kept = kept[in_doubt[kept] | ((kept == firsts) & ~is_twin[text_of[kept]])]
         text_of, origins = text_of[kept], texts.offsets[text_of[kept]]
         bounds = _bounds(starts[kept] - origins, ends[kept] - origins, ~in_doubt[kept])
         phrases = struct_array(**bounds, **_signed({half: values[kept] for half, values in digests.items()}))
