@@ -1,6 +1,7 @@
 """Picking the rows of some keys out of large stored tables, at a cost that follows the number of keys."""
 
 from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +28,22 @@ class KeyLookup:
     """
 
     def __init__(self, wanted: DataFrame, key: str):
-        self.key, self._keys = key, wanted.select(key).dropna().distinct()
+        self.key, self._keys, self._is_cached = key, wanted.select(key).dropna().distinct(), wanted.is_cached
         self._values = [row[0] for row in self._keys.take(MOST_PUSHED_KEYS + 1)]
         self._is_pushed = len(self._values) <= MOST_PUSHED_KEYS
-        if not (self._is_pushed or wanted.is_cached):
-            self._keys = materialize(self._keys, "wanted-keys")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the wanted rows, and no others unless that takes a join. For rows that are joined next anyway."""
+        return rows.where(one_of(self.key, self._values)) if self._is_pushed else rows
 
     def filter(self, rows: DataFrame, one_each: bool = False) -> DataFrame:
         """The rows whose key is wanted. With ``one_each`` no key is hot, so a join may leave them in their buckets."""
         if self._is_pushed:
-            return rows.where(one_of(self.key, self._values))
+            return self.narrow(rows)
         if one_each:
-            return present_in(rows, self._keys, [self.key])
-        return attach_small(rows, self._keys, [self.key], "left_semi").select(rows.columns)
+            return present_in(rows, self._sized_keys, [self.key])
+        return attach_small(rows, self._sized_keys, [self.key], "left_semi").select(rows.columns)
+
+    @cached_property
+    def _sized_keys(self) -> DataFrame:
+        return self._keys if self._is_cached else materialize(self._keys, "wanted-keys")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.filings import FILING_KEY, is_filing_path, locate_filings, with_text
+from firmlake.operators.lookups import KeyLookup
 from firmlake.operators.merges import KeySet, absent_from
+from firmlake.operators.registry import COMPANY
 from firmlake.operators.reports import side_by_side
 from firmlake.sources import folders
 from firmlake.sources.lake import Lake
@@ -47,19 +49,26 @@ def completed_loads(lake: Lake) -> int:
 
 def _load(lake: Lake, offered: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
     load_no, paths = completed_loads(lake) + 1, offered.select("file_path")
-    filings = paths.where(is_filing_path())
-    new = absent_from(filings, lake.filings.read(), ["file_path"]) if lake.filings.exists() else filings
+    new = paths.where(is_filing_path())
+    companies = KeyLookup(locate_filings(paths), COMPANY) if lake.filings.exists() else None
+
+    def held() -> DataFrame:
+        rows = companies.narrow(lake.filings.read()) if companies else lake.filings.read()
+        return rows.select("file_path", F.zeroifnull("load_no").alias("load_no"))
+
+    if companies:
+        new = absent_from(new, held(), ["file_path"])
     origin = F.lit(None).cast("bigint").alias("payload_id"), F.lit(load_no).alias("load_no")
     files = locate_filings(with_text(fetch(new)))
     lake.filings.append(files.select("file_path", *FILING_KEY, *origin, "stored_at", "body", "damaged_content"))
 
-    stored, is_damaged = lake.filings.read(), F.col("damaged_content").isNotNull()
-    seen = paths.join(stored.select("file_path", F.zeroifnull("load_no").alias("load_no")), "file_path", "left").agg(
+    is_damaged = F.col("damaged_content").isNotNull()
+    seen = paths.join(held(), "file_path", "left").agg(
         F.count_if(F.col("load_no") < load_no).alias("files_known"),
         F.count_if(~is_filing_path()).alias("files_stray"),
         F.count_if(is_filing_path() & F.col("load_no").isNull()).alias("files_gone"),
     )
-    added = stored.where(F.col("load_no") == load_no).agg(
+    added = lake.filings.read().where(F.col("load_no") == load_no).agg(
         F.count_if(~is_damaged).alias("files_intact"), F.count_if(is_damaged).alias("files_damaged")
     )
     total = (F.col("files_intact") + F.col("files_damaged")).alias("files_added")

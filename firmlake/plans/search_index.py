@@ -140,7 +140,7 @@ class SearchIndex:
             .select("request", "need", F.count("*").over(request).alias("lists"))
         )
         sought = materialize(needs.join(chosen, ["request", "need"]).drop("need"), "sought-terms")
-        hits = attach_small(KeyLookup(sought, "term").filter(self._postings), sought, ["term"], "inner")
+        hits = attach_small(KeyLookup(sought, "term").narrow(self._postings), sought, ["term"], "inner")
         in_all = hits.groupBy("request", COMPANY, "lists").count().where("count = lists")
         return materialize(in_all.select("request", COMPANY), "candidates")
 

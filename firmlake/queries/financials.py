@@ -71,9 +71,10 @@ def refresh_financials(
 ) -> DataFrame:
     """Load and build what there was at ``last_build``, load the rest, refresh its companies, and return the history."""
     lake, files = Lake.scratch(spark), load_filings(spark, data_dir)
-    earlier = files.where(F.col("stored_at") < F.lit(last_build))
+    is_earlier = F.col("stored_at") < F.lit(last_build)
+    earlier, later = files.where(is_earlier), files.where(~is_earlier)
     jobs = (
-        lambda: [store_filings(lake, offered) for offered in (earlier, files)],
+        lambda: [store_filings(lake, offered) for offered in (earlier, later)],
         lambda: financials.build_history(lake, earlier, last_build),
         lambda: financials.note_history_run(lake, 1, last_build),
     )

@@ -79,8 +79,8 @@ def test_searches_equal_a_scan(indexed, literal):
 
 
 def test_a_literal_search_reads_only_its_postings_and_any_other_still_scans(indexed, monkeypatch):
-    read, pick = [], KeyLookup.filter
-    monkeypatch.setattr(KeyLookup, "filter", lambda *given: read.append(scanned(pick(*given))) or pick(*given))
+    read, pick = [], KeyLookup.narrow
+    monkeypatch.setattr(KeyLookup, "narrow", lambda *given: read.append(scanned(pick(*given))) or pick(*given))
     index = SearchIndex(indexed)
     assert tuples(index.search(["quorvantel$"]), "primary_name") == [("HÔTEL Quorvantel",)]
     terms, postings, entries = read
