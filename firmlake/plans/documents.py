@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from firmlake.concurrency import for_each
 from firmlake.errors import MissingInput
 from firmlake.operators.documents import CHILD_LISTS, assemble, child_list, clean_documents, document_roots
-from firmlake.operators.registry import Registry
+from firmlake.operators.registry import COMPANY, Registry
 from firmlake.plans.search_index import build_search_index, has_search_index
 from firmlake.sources.lake import Lake
 
@@ -21,11 +21,12 @@ def ingest_documents(lake: Lake, registry: Registry, from_pass: int = 0) -> int:
 
     Pass 0 stores the roots, and passes 1 to 4 store one list each. They run side by side, and each replaces
     its own part instead of adding to the documents. So after a stop, ``from_pass`` can skip those that are
-    logged as stored, and no child is repeated. The old collection stays until the parts are put together.
+    logged as stored, and no child is repeated. The old collection stays until the parts are put together,
+    which takes no shuffle because they share their buckets.
     """
     if from_pass not in range(len(PASSES)):
         raise ValueError(f"There is no pass {from_pass}; passes run from 0 to {len(PASSES) - 1}.")
-    parts, due = {name: lake.table("document_parts", name) for name in PASSES}, PASSES[from_pass:]
+    parts, due = {name: lake.table("document_parts", name, [COMPANY], [COMPANY]) for name in PASSES}, PASSES[from_pass:]
     rows = {name: child_list(registry, name) if name in CHILD_LISTS else document_roots(registry) for name in due}
 
     def store(name: str) -> None:
