@@ -57,7 +57,7 @@ class ListShape:
     def is_plain(self, body: Column | str) -> Column:
         """Whether Spark gives the text of all fields and totals as written. An escaped name might be any of them."""
         names = "|".join(map(re.escape, (*self.fields, *self.totals)))
-        return ~F.rlike(body, F.lit(rf'"(?:{names}|\w*+\\u[\w\\]*+){_RESPELLED_VALUE}'))
+        return ~F.rlike(body, F.lit(rf'"(?=[^"]++{_RESPELLED_VALUE})(?:(?:{names})"|\w*+\\u)'))
 
     def whole_totals(self) -> dict[str, Column]:
         """The columns of ``totals`` as whole numbers; null where they are no numbers."""

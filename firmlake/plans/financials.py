@@ -55,6 +55,6 @@ def refresh_financials(lake: Lake, store: FilingStore, since: datetime | None, n
 
 
 def note_history_run(lake: Lake, loads: int, now: datetime) -> None:
-    """Record that the history holds the filings of this many loads, and those stored before ``now``."""
+    """Record that the history holds all filings stored before ``now``, but for any that later loads add."""
     run = lake.spark.range(1, numPartitions=1).select(F.lit(loads).alias("load_no"), F.lit(now).alias("run_at"))
     lake.history_runs.replace(run)

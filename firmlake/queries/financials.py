@@ -69,13 +69,11 @@ def financial_history(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
 def refresh_financials(
     spark: SparkSession, data_dir: str, last_build: datetime = LAST_BUILD, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Load and build what there was at ``last_build``, load the rest, refresh its companies, and return the history."""
+    """Load the files, store the history as of ``last_build``, refresh the companies with newer files, and return it."""
     lake, files = Lake.scratch(spark), load_filings(spark, data_dir)
-    is_earlier = F.col("stored_at") < F.lit(last_build)
-    earlier, later = files.where(is_earlier), files.where(~is_earlier)
     jobs = (
-        lambda: [store_filings(lake, offered) for offered in (earlier, later)],
-        lambda: financials.build_history(lake, earlier, last_build),
+        lambda: store_filings(lake, files),
+        lambda: financials.build_history(lake, files.where(F.col("stored_at") < F.lit(last_build)), last_build),
         lambda: financials.note_history_run(lake, 1, last_build),
     )
     for_each(spark, jobs, lambda job: job())
