@@ -122,23 +122,24 @@ class CountingTransducer:
             endings = pd.unique((new & ~_LOW_HALF | exits)[new >> 32 & 1 == 0])
             firsts, ends = np.searchsorted(successions, [endings & ~_LOW_HALF, endings | _LOW_HALF])
             following = successions[spread(firsts, ends - firsts)] << 32 | np.repeat(endings & _LOW_HALF, ends - firsts)
-            new = pd.unique(following[~np.isin(following, known[0])])
+            new = np.setdiff1d(following, known[0][pd.Index(known[0]).isin(following)])
         return known
 
     def _run(self, contents: Texts, kinds: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Step through many chunks together. The end of a word is one more symbol, which settles what is pending."""
-        places, ends = contents.offsets[kinds // 2], contents.offsets[kinds // 2 + 1]
-        going, counts = np.arange(len(kinds)), np.zeros(len(kinds), np.int64)
+        lengths = np.diff(contents.offsets).astype(np.uint8)[kinds // 2]
+        order = np.argsort(lengths, kind="stable")
+        places, states, counts = contents.offsets[kinds[order] // 2], states[order], np.zeros(len(kinds), np.int64)
 
-        def step(rows: np.ndarray, symbols: np.ndarray) -> None:
+        def step(rows: slice | np.ndarray, symbols: np.ndarray) -> None:
             states[rows], settled = self._table.step(states[rows], symbols, self._compile)
             counts[rows] += settled
 
-        for depth in range(CHUNK_BYTES):
-            going = going[places[going] + depth < ends[going]]
-            step(going, contents.data[places[going] + depth])
-        ending = np.flatnonzero(kinds % 2)
+        for depth, finished in enumerate(np.searchsorted(lengths[order], range(lengths.max()), "right")):
+            step(slice(finished, None), contents.data[depth:].take(places[finished:]))
+        ending = np.flatnonzero(kinds[order] % 2)
         step(ending, np.full(len(ending), TransitionTable.END))
+        states[order], counts[order] = states.copy(), counts.copy()
         return states, counts
 
     def _compile(self, number: int, symbol: int) -> tuple[int, int]:
