@@ -66,7 +66,10 @@ def _apply(lake: Lake, batch: DataFrame) -> StateChange | None:
         wanted = KeyLookup(concerned, COMPANY)
         events = batch.unionByName(lake.events.read_of(wanted)) if lake.events.exists() else batch
         old = lake.state.read_of(wanted) if base else None
-        watched = [everyone, running_companies(batch), *([old.where(_is_unfinished()).select(COMPANY)] if base else [])]
+        # A failure can have the very text of an interrupt, and its company is then taken for unfinished too.
+        watched = [everyone, running_companies(batch), batch.where(F.col("error_text") == INTERRUPTED).select(COMPANY)]
+        if base:
+            watched.append(old.where(_is_unfinished()).select(COMPANY))
         lake.events.append(attach(batch, union_all(watched), [COMPANY], "left_semi"))
         if not base:
             lake.state.replace(without_details(acquisition_state(events)))

@@ -126,6 +126,13 @@ def test_a_late_interrupt_finds_the_starts_between_the_latest_events(spark, lake
     assert [row[1:4] for row in state] == [("failed", 5, "interrupted"), ("in_progress", 3, "interrupted")]
 
 
+def test_a_failure_that_reads_like_an_interrupt_outlasts_a_real_one(lake, deliver):
+    deliver([(1, minute(10), "1", "failure", None, "interrupted")], stream_progress)
+    deliver([(2, minute(5), None, "interrupt")], stream_progress)
+    assert tuples(lake.state.read(), "status", "updated_at") == [("failed", minute(10))]
+    assert tuples(lake.progress.read(), "total_companies", "failed") == [(1, 1)]
+
+
 def test_a_redelivered_event_does_not_undo_a_batch_job(spark, lake, deliver):
     enqueued = [(1, minute(0), "1", "enqueue")]
     listing = response("1", "deposits", {"content": [{"id": "a", "periodEndDateYear": 2024}]})
