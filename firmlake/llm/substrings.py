@@ -77,9 +77,9 @@ def repeated_passages(
     stored = _store(chunked.select("doc_id", *listed), "chunks")
     chunks = stored.select("doc_id", F.posexplode(F.arrays_zip(*_DIGEST))).select("doc_id", "pos", "col.*")
     mark = 2 * F.col("pos") + F.col("later").cast("int")
-    marks = _copies(chunks, "pos").groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
+    marks = _store(_copies(chunks, "pos").groupBy("doc_id").agg(F.collect_list(mark).alias("marks")), "marks")
     # Most documents share some short chunk with another, so the marks grow with the corpus.
-    marked = named.join(marks, "doc_id", "left").withColumn("marks", F.coalesce("marks", F.array()))
+    marked = named.join(marks.hint("merge"), "doc_id", "left").withColumn("marks", F.coalesce("marks", F.array()))
     found = _runs_and_phrases(window_bytes, BYTES_PER_WORD * shortest_words, shortest_words).alias("found")
     examined = _store(marked.select("doc_id", found).select("doc_id", "found.*"), "phrases")
 
