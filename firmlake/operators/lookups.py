@@ -2,17 +2,22 @@
 
 from collections.abc import Collection
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import sql_literal
-from firmlake.operators.merges import attach_small, present_in
+from firmlake.operators.merges import attach_small, present_in, union_all
 from firmlake.scratch import materialize
 
 # Every pushed key is tried on each row group's Bloom filter. With many more, that takes as long as reading the rows.
 MOST_PUSHED_KEYS = 5000
 
+# A bucketed table can take that many in each of several scans. This pays only if it holds enough bytes per wanted key.
+MOST_BUCKET_SCANS = 40
+LEAST_BYTES_PER_KEY = 256 * 1024
+
 
 def one_of(column: str, values: Collection[str]) -> Column:
     """Like ``isin`` for text, but built in one call to the JVM instead of one for every value."""
@@ -30,20 +35,32 @@ class KeyLookup:
     def __init__(self, wanted: DataFrame, key: str):
         self.key, self._keys, self._is_cached = key, wanted.select(key).dropna().distinct(), wanted.is_cached
         self._values = [row[0] for row in self._keys.take(MOST_PUSHED_KEYS + 1)]
-        self._is_pushed = len(self._values) <= MOST_PUSHED_KEYS
+        self.is_pushed = len(self._values) <= MOST_PUSHED_KEYS
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """At least the wanted rows, and no others unless that takes a join. For rows that are joined next anyway."""
-        return rows.where(one_of(self.key, self._values)) if self._is_pushed else rows
+        return rows.where(one_of(self.key, self._values)) if self.is_pushed else rows
 
     def filter(self, rows: DataFrame, one_each: bool = False) -> DataFrame:
         """The rows whose key is wanted. With ``one_each`` no key is hot, so a join may leave them in their buckets."""
-        if self._is_pushed:
+        if self.is_pushed:
             return self.narrow(rows)
         if one_each:
             return present_in(rows, self._sized_keys, [self.key])
         return attach_small(rows, self._sized_keys, [self.key], "left_semi").select(rows.columns)
 
+    def filter_buckets(self, rows: DataFrame, n_buckets: int, n_bytes: int, one_each: bool = False) -> DataFrame:
+        """:meth:`filter` for a table of ``n_bytes`` that is bucketed by the key, which far more keys can be pushed to.
+
+        The keys are put in order of their buckets and dealt out to several scans. Spark opens only the buckets of a
+        scan's own keys, so all scans together still try each row group about once.
+        """
+        if self._sized_keys.count() > min(MOST_BUCKET_SCANS * MOST_PUSHED_KEYS, n_bytes // LEAST_BYTES_PER_KEY):
+            return self.filter(rows, one_each)
+        placed = self._sized_keys.select(F.pmod(F.hash(self.key), F.lit(n_buckets)), self.key).toDF("bucket", "key")
+        shares = list(batched(placed.toArrow().sort_by("bucket")["key"].to_pylist(), MOST_PUSHED_KEYS))
+        return union_all(rows.where(one_of(self.key, share)) for share in shares or [()])
+
     @cached_property
     def _sized_keys(self) -> DataFrame:
         return self._keys if self._is_cached else materialize(self._keys, "wanted-keys")

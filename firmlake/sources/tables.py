@@ -56,7 +56,11 @@ class Table:
 
     def read_of(self, wanted: KeyLookup) -> DataFrame:
         """The rows of the wanted keys."""
-        return wanted.filter(self.read(), one_each=list(self.key) == [wanted.key])
+        rows, one_each = self.read(), list(self.key) == [wanted.key]
+        if wanted.is_pushed or list(self.bucketed_by) != [wanted.key]:
+            return wanted.filter(rows, one_each)
+        folders = self._live_folders()
+        return wanted.filter_buckets(rows, self._description(folders[0])[1], sum(map(self._size, folders)), one_each)
 
     def last_write(self) -> int:
         """The number of the latest complete write, or 0."""
@@ -84,7 +88,7 @@ class Table:
         folders = self._live_folders()
         if len(folders) <= CHANGES_BEFORE_FOLDING:
             return False
-        base, *changes = (filesystem.size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
+        base, *changes = map(self._size, folders)
         return 2 * sum(changes) >= base
 
     def superseded(self) -> list[str]:
@@ -136,6 +140,9 @@ class Table:
             raise ValueError(f"{self.path} was not stored in buckets of {', '.join(self.bucketed_by)}.")
         return StructType.fromJson(description["schema"]).toNullable(), description["buckets"]
 
+    def _size(self, folder: str) -> int:
+        return filesystem.size_in_bytes(self.spark, f"{self.path}/{folder}")
+
     def _folders(self) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, self.path) if _WRITE_FOLDER.fullmatch(name)]
 

@@ -1,6 +1,7 @@
 """Reading and merging by key costs what was asked for, not what is stored."""
 
 import random
+import re
 from unittest.mock import patch
 
 import pytest
@@ -72,6 +73,24 @@ def test_too_many_keys_to_push_are_joined_with_the_same_result(spark, stored, mo
     assert tuples(found, "key") == [("1",), ("2",), ("3",), ("4",)] and "LeftSemi" in plan_of(found)
 
 
+def test_more_keys_than_one_scan_takes_are_pushed_bucket_by_bucket(spark, stored, monkeypatch):
+    monkeypatch.setattr("firmlake.operators.lookups.MOST_PUSHED_KEYS", 100)
+    wanted = random.Random(3).sample(range(20_000), 400)
+    with configured(spark, {ROW_GROUP_SETTING: "8", BUCKETS_SETTING: "16"}):
+        stored.replace(numbered(spark, 0, 20_000))
+    lookup = KeyLookup(keys(spark, wanted * 2), "key")
+    assert "LeftSemi" in plan_of(stored.read_of(lookup))
+
+    monkeypatch.setattr("firmlake.operators.lookups.LEAST_BYTES_PER_KEY", 1)
+    with configured(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        opened = re.findall(r"SelectedBucketsCount: (\d+) out of 16", plan_of(stored.read_of(lookup)))
+    assert len(opened) == 4 and sum(map(int, opened)) <= 16 + 3
+    assert scanned(stored.read_of(lookup)) <= 8 * 400 * 1.05
+
+    stored.upsert(numbered(spark, 0, 1000, 1))
+    assert sorted(tuples(stored.read_of(lookup))) == sorted((str(key), int(key < 1000)) for key in wanted)
+
+
 def test_merges_move_no_stored_row(spark, stored):
     stored.replace(numbered(spark, 0, 100))
     stored.upsert(numbered(spark, 90, 110, 1))
