@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.text import matches_whole, or_else
 from firmlake.operators.filings import readable_filings
 from firmlake.operators.kpis import RATIOS, with_kpis, yearly_filings
-from firmlake.operators.merges import attach
+from firmlake.operators.merges import attach, attach_small, is_small
 from firmlake.operators.ranking import exact_medians, value_distribution
 from firmlake.operators.registry import COMPANY
 from firmlake.scratch import materialize
@@ -23,9 +23,14 @@ def latest_kpis(cohort: DataFrame, files: DataFrame) -> DataFrame:
 
     The latest filing counts even if it is bare: figures of different years are never mixed. It is chosen
     by its path before the shuffle, so a task sends one body per company, and only the cohort's are parsed.
+    If the cohort's numbers are few enough to broadcast, no other company's body is sent at all.
     """
+    cohort = materialize(cohort.select(COMPANY, "primary_name"), "cohort")
+    own = readable_filings(files)
+    if is_small(numbers := cohort.select(COMPANY)):
+        own = attach_small(own, numbers, [COMPANY], "left_semi")
     filing, newest_first = F.struct("fiscal_year", "reference", "body"), F.struct(-F.col("fiscal_year"), "reference")
-    latest = readable_filings(files).groupBy(COMPANY).agg(
+    latest = own.groupBy(COMPANY).agg(
         F.count("*").alias("filing_count"), F.min_by(filing, newest_first).alias("latest")
     )
     members = cohort.join(latest, COMPANY, "left").select(

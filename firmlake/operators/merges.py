@@ -28,9 +28,14 @@ def attach(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.withColumns(key_hash).join(dimension.withColumns(key_hash), [*key_hash, *keys], how).drop(*key_hash)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size allows a broadcast."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= LARGEST_BROADCAST_BYTES
+
+
 def attach_small(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table that is expected to be small: by broadcast if it really is, else by :func:`attach`."""
-    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= LARGEST_BROADCAST_BYTES:
+    if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return attach(facts, dimension, keys, how)
 
