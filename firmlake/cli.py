@@ -93,7 +93,7 @@ def merge(lake: Lake, args: Namespace) -> DataFrame:
 
 
 def update(lake: Lake, args: Namespace) -> DataFrame:
-    """Apply a later, partial extract to the bronze layer, and bring silver and gold up to date."""
+    """Apply a later, partial extract to bronze, and bring silver, gold, documents and index up to date."""
     return apply_registry_update(lake, read_extract_lines(lake.spark, args.extract), args.now)
 
 

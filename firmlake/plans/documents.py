@@ -1,4 +1,4 @@
-"""Building the stored collections of raw and clean company documents."""
+"""Building and updating the stored collections of raw and clean company documents."""
 
 import logging
 
@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame
 
 from firmlake.concurrency import for_each
 from firmlake.errors import MissingInput
-from firmlake.operators.documents import CHILD_LISTS, assemble, child_list, clean_documents, document_roots
+from firmlake.operators.changes import with_outcome
+from firmlake.operators.documents import (
+    CHILD_LISTS,
+    assemble,
+    child_list,
+    clean_documents,
+    document_roots,
+    nest_enterprises,
+)
+from firmlake.operators.lookups import KeyLookup
 from firmlake.operators.registry import COMPANY, Registry
-from firmlake.plans.search_index import build_search_index, has_search_index
+from firmlake.plans.search_index import build_search_index, extend_search_index, has_search_index, is_index_current
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
+from firmlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -52,3 +63,31 @@ def rebuild_clean_documents(lake: Lake, labels: DataFrame) -> int:
     if has_search_index(lake):
         build_search_index(lake)
     return stored
+
+
+def update_documents(lake: Lake, registry: Registry, changed: DataFrame) -> None:
+    """Bring whichever of raw documents, clean documents and search index the lake has up to date with ``registry``.
+
+    Only the ``changed`` companies are nested again, and only documents that come out different are written and indexed.
+    Other numbers among them are ignored. After a stop, the same call finishes the work; an index that was left behind
+    its documents is then built anew.
+    """
+    if not (lake.raw_documents.exists() or lake.clean_documents.exists()):
+        return
+    raw = materialize(nest_enterprises(registry.only(changed)), "changed-documents")
+    wanted, was_current = KeyLookup(raw, COMPANY), is_index_current(lake)
+    if lake.raw_documents.exists():
+        _store_differences(lake.raw_documents, raw, wanted)
+    if lake.clean_documents.exists():
+        stored = _store_differences(lake.clean_documents, clean_documents(raw, registry.labels), wanted)
+        if was_current and stored is not None:
+            extend_search_index(lake, stored)
+        elif has_search_index(lake) and not was_current:
+            build_search_index(lake)
+
+
+def _store_differences(table: Table, documents: DataFrame, wanted: KeyLookup) -> DataFrame | None:
+    """Upsert the documents that are new or differ from the stored ones, and return them if there are any."""
+    compared = with_outcome(documents, table.read_of(wanted))
+    differing = materialize(compared.where("outcome != 'unchanged'").drop("outcome"), "differing-documents")
+    return None if differing.isEmpty() else table.upsert(differing)

@@ -161,6 +161,12 @@ def build_gold(lake: Lake, now: datetime) -> DataFrame:
     return stack("table_name", totals).join(export_documents(lake, stored), "table_name")
 
 
+def store_layers(lake: Lake, registry: Registry, now: datetime) -> None:
+    """Build all three layers from a registry that is already held as tables."""
+    for_each(lake.spark, (store_bronze, build_silver), lambda store: store(lake, registry, now))
+    build_gold(lake, now)
+
+
 def lake_census(lake: Lake) -> DataFrame:
     """The rows and columns of every table stored in the bronze, silver and gold layers."""
     layers = {}

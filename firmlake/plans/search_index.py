@@ -7,6 +7,9 @@
 
 The tables are sorted by their keys and split by range, so a term that most companies have spreads over many files. A
 request reads the counts of its terms, the postings of the rarest, and the entries of the companies in all of those.
+
+Documents that changed later are indexed in a small second segment, ``search/recent_*``, whose entries hide the main
+ones. The outdated postings stay, since they only propose candidates that are then tested on their current entry.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from firmlake.concurrency import for_each
 from firmlake.errors import MissingInput
 from firmlake.operators.lookups import KeyLookup
-from firmlake.operators.merges import attach, attach_small, union_all
+from firmlake.operators.merges import attach, attach_small, union_all, upsert
 from firmlake.operators.picks import top_n_per_key
 from firmlake.operators.registry import COMPANY
 from firmlake.operators.search import SHORTEST_SEARCH, number_prefix, search_cards, search_enterprises
@@ -40,42 +43,84 @@ from firmlake.sources.lake import Lake
 LISTS_PER_REQUEST = 3
 LONGEST_LIST_RATIO = 8
 
+# The index is built anew once the recent segment would hold more than this share of the main one's companies.
+LARGEST_RECENT_SHARE = 0.25
+
 _FILTERED_FIELDS = (*CODED_FIELDS, "start_date", "activities")
+_MAIN, _RECENT = "", "recent_"
 
 
 def build_search_index(lake: Lake) -> None:
     """Replace the index by that of the stored clean documents. It counts only once all of it is written."""
-    source = lake.clean_documents.last_write()
+    _store_segment(lake, _MAIN, _entries(lake.clean_documents.read()))
+
+
+def extend_search_index(lake: Lake, documents: DataFrame) -> None:
+    """Index ``documents``, which must be all the clean ones that were stored since the index was last current.
+
+    Only the recent segment is written, unless it has outgrown :data:`LARGEST_RECENT_SHARE`.
+    """
+    entries = _entries(documents)
+    if _source(lake).get("has_recent"):
+        entries = upsert(lake.snapshot("search", f"{_RECENT}entries").read(), entries, [COMPANY])
+    if entries.count() > LARGEST_RECENT_SHARE * lake.snapshot("search", "entries").read().count():
+        build_search_index(lake)
+    else:
+        _store_segment(lake, _RECENT, entries)
+
+
+def has_search_index(lake: Lake) -> bool:
+    """Whether an index was ever built, be it of earlier documents."""
+    return lake.snapshot("search", "source").exists()
+
+
+def is_index_current(lake: Lake) -> bool:
+    """Whether there is an index of the clean documents as they are now."""
+    return _source(lake).get("documents_write") == lake.clean_documents.last_write()
+
+
+def _source(lake: Lake) -> dict[str, object]:
+    return lake.snapshot("search", "source").read().first().asDict() if has_search_index(lake) else {}
+
+
+def _entries(documents: DataFrame) -> DataFrame:
     trades = F.transform("activities", lambda one: one.dropFields("activity_group", "nace_version", "nace_label"))
-    cards = search_cards(lake.clean_documents.read(), *_FILTERED_FIELDS).withColumn("activities", trades)
-    entries = lake.snapshot("search", "entries").replace(cards.repartitionByRange(COMPANY), COMPANY, one_each=True)
+    return search_cards(documents, *_FILTERED_FIELDS).withColumn("activities", trades)
+
+
+def _store_segment(lake: Lake, segment: str, entries: DataFrame) -> None:
+    def store(name: str, rows: DataFrame, key: str) -> DataFrame:
+        return lake.snapshot("search", segment + name).replace(rows, key, one_each=name != "postings")
+
+    source = {"documents_write": [lake.clean_documents.last_write()], "has_recent": [segment == _RECENT]}
+    entries = store("entries", entries.repartitionByRange(COMPANY), COMPANY)
     postings = materialize(entries.select(F.explode(company_terms()).alias("term"), COMPANY), "postings")
     tables = {
         "postings": postings.repartitionByRange("term", COMPANY),
         "terms": postings.groupBy("term").agg(F.count("*").alias("companies")).repartitionByRange("term"),
     }
-    for_each(
-        lake.spark, tables, lambda name: lake.snapshot("search", name).replace(tables[name], "term", name == "terms")
-    )
-    lake.snapshot("search", "source").replace(lake.spark.range(source, source + 1, 1, 1).toDF("documents_write"))
+    for_each(lake.spark, tables, lambda name: store(name, tables[name], "term"))
+    lake.snapshot("search", "source").replace(lake.spark.createDataFrame(pa.table(source)))
 
 
-def has_search_index(lake: Lake) -> bool:
-    """Whether an index was ever built, be it of earlier documents."""
-    return lake.snapshot("search", "source").exists()
+def _read_segment(lake: Lake, segment: str) -> list[DataFrame]:
+    return [lake.snapshot("search", segment + name).read() for name in ("entries", "terms", "postings")]
 
 
 class SearchIndex:
     """The stored index. One that is missing or is not that of the current documents is refused."""
 
     def __init__(self, lake: Lake):
-        source = lake.snapshot("search", "source")
-        if not source.exists() or source.read().first()[0] != lake.clean_documents.last_write():
+        source = _source(lake)
+        if source.get("documents_write") != lake.clean_documents.last_write():
             raise MissingInput("The clean documents have not been indexed since they were stored.")
         self._spark = lake.spark
-        self._entries, self._terms, self._postings = (
-            lake.snapshot("search", name).read() for name in ("entries", "terms", "postings")
-        )
+        self._entries, self._terms, self._postings = _read_segment(lake, _MAIN)
+        if source.get("has_recent"):
+            entries, terms, postings = _read_segment(lake, _RECENT)
+            unchanged = attach_small(self._entries, entries.select(COMPANY), [COMPANY], "left_anti")
+            self._entries = unchanged.unionByName(entries)
+            self._terms, self._postings = self._terms.unionByName(terms), self._postings.unionByName(postings)
 
     def lookup(self, companies: DataFrame) -> DataFrame:
         """The entries of some companies, by their numbers."""
@@ -98,7 +143,7 @@ class SearchIndex:
             needs.append(_one_term_each(one_row.select(request, wanted.terms().alias("terms"))))
             if wanted.started:
                 first, last = (term("start_date", F.lit(bound)) for bound in wanted.started)
-                days = self._terms.where(F.col("term").between(first, last)).select("term")
+                days = self._terms.where(F.col("term").between(first, last)).select("term").distinct()
                 # A term that nobody has keeps the need in place if nobody started in that time.
                 needs.append(days.union(one_row.select(F.lit(""))).select(request, F.lit("").alias("need"), "term"))
         is_open = any(wanted in (CompanyFilter(), CompanyFilter(name="")) for wanted in filters.values())
@@ -141,7 +186,8 @@ class SearchIndex:
         )
         sought = materialize(needs.join(chosen, ["request", "need"]).drop("need"), "sought-terms")
         hits = attach_small(KeyLookup(sought, "term").narrow(self._postings), sought, ["term"], "inner")
-        in_all = hits.groupBy("request", COMPANY, "lists").count().where("count = lists")
+        # A changed company can be in one list twice, once in each segment.
+        in_all = hits.groupBy("request", COMPANY, "lists").count().where("count >= lists")
         return materialize(in_all.select("request", COMPANY), "candidates")
 
 

@@ -1,6 +1,6 @@
 """Applying a later, partial registry extract to a stored lake, with the same result as a rebuild.
 
-The numbers that an extract affects are noted before anything is changed, and struck off only once gold is published.
+The numbers that an extract affects are noted before anything is changed, and struck off only after the last step.
 So the next update, of the same extract or another, finishes one that stopped.
 """
 
@@ -19,6 +19,7 @@ from firmlake.operators.merges import KeySet, attach_small, union_all
 from firmlake.operators.ranking import with_running
 from firmlake.operators.registry import COMPANY, ENTITY, ESTABLISHMENT, Registry
 from firmlake.plans import layers
+from firmlake.plans.documents import update_documents
 from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
 from firmlake.sources.registry_csv import count_records, read_registry_lenient
@@ -36,7 +37,8 @@ def apply_registry_update(lake: Lake, lines: DataFrame, now: datetime) -> DataFr
     """Apply the ``lines`` of an extract's files, and report the rows removed, added and skipped per bronze table.
 
     In each table, the delivered rows of a key replace all its stored ones and follow the others in file order. Lines
-    without a key or with too many fields are skipped. Profiles are computed again only for the delivered numbers.
+    without a key or with too many fields are skipped. Profiles are computed again only for the delivered numbers,
+    and so are the company documents and their search index, if the lake has them.
     """
     stored = [lake.snapshot(layer, name) for layer in ("silver", "gold") for name in layers.LAYER_TABLES[layer]]
     if missing := [table.path for table in stored if not table.exists()]:
@@ -55,8 +57,10 @@ def apply_registry_update(lake: Lake, lines: DataFrame, now: datetime) -> DataFr
         return {"table_name": REGISTRY_FILES[name].table, **counts}
 
     report = for_each(lake.spark, UPDATED_FILES, apply)
-    _update_silver(lake, KeySet(pending.where("is_delivered"), "number"), now)
+    delivered = KeySet(pending.where("is_delivered"), "number")
+    _update_silver(lake, delivered, now)
     _update_gold(lake, KeySet(pending, "number"), now)
+    update_documents(lake, layers.bronze_registry(lake), delivered.rows.toDF(COMPANY))
     lake.pending_update.replace(pending.limit(0))
     return lake.spark.createDataFrame(pa.Table.from_pylist(list(report.values())))
 

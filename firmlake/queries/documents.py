@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlake.concurrency import for_each
 from firmlake.operators import documents, search
+from firmlake.operators.changes import with_outcome
 from firmlake.operators.history import aligned_lists, financial_history
 from firmlake.operators.kpis import filing_kpis
 from firmlake.operators.merges import attach
@@ -20,8 +21,9 @@ from firmlake.plans.acquisition import restore_state
 from firmlake.plans.companies import merge_officers
 from firmlake.plans.documents import ingest_documents, rebuild_clean_documents
 from firmlake.plans.financials import build_history
-from firmlake.plans.layers import GOLD_INPUTS, build_silver
+from firmlake.plans.layers import GOLD_INPUTS, build_silver, store_layers
 from firmlake.plans.search_index import SearchIndex, build_search_index
+from firmlake.plans.updates import apply_registry_update
 from firmlake.queries import RUN_TIME
 from firmlake.scratch import materialize
 from firmlake.sources.datasets import load_filings, load_registry, load_table
@@ -112,6 +114,32 @@ def company_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(found, counts, request, "inner")
 
 
+def _lake_with_documents(spark: SparkSession, data_dir: str) -> Lake:
+    lake, registry = Lake.scratch(spark), load_registry(spark, data_dir)
+    jobs = (
+        lambda: store_layers(lake, registry, RUN_TIME),
+        lambda: lake.clean_documents.replace(documents.enterprise_documents(registry)),
+    )
+    for_each(spark, jobs, lambda job: job())
+    return lake
+
+
+def updated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lake and its documents, apply the later extract, and return each document with what became of it."""
+    lake = _lake_with_documents(spark, data_dir)
+    before = lake.clean_documents.read()
+    apply_registry_update(lake, load_table(spark, data_dir, "extract_lines"), RUN_TIME)
+    return with_outcome(lake.clean_documents.read(), before)
+
+
+def search_after_update(spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCHES) -> DataFrame:
+    """Index all companies, apply the later extract, and return the first twenty matches of each search."""
+    lake = _lake_with_documents(spark, data_dir)
+    build_search_index(lake)
+    apply_registry_update(lake, load_table(spark, data_dir, "extract_lines"), RUN_TIME)
+    return SearchIndex(lake).search(texts)
+
+
 def lookup_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store profiles and history, and fetch from them the records of every company whose page was requested."""
     lake = Lake.scratch(spark)

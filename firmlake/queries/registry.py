@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmlake.concurrency import for_each
 from firmlake.operators import audits, changes, reports, timeline
 from firmlake.operators.cleaning import normalize_dates
 from firmlake.operators.registry import COMPANY, REGISTRY_TABLES
@@ -47,9 +46,8 @@ def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_registry_update(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Store the three layers, apply the later extract, and return the directory with what became of each company."""
-    lake, registry = Lake.scratch(spark), load_registry(spark, data_dir)
-    for_each(spark, (layers.store_bronze, layers.build_silver), lambda store: store(lake, registry, now))
-    layers.build_gold(lake, now)
+    lake = Lake.scratch(spark)
+    layers.store_layers(lake, load_registry(spark, data_dir), now)
     directory = lake.snapshot("gold", "company_directory")
     before = materialize(directory.read(), "earlier-directory")
     updates.apply_registry_update(lake, load_table(spark, data_dir, "extract_lines"), now)

@@ -1,55 +1,12 @@
--- uses: company_directory, extract_records
--- uses: clean_enterprises, clean_establishments, clean_denominations, clean_addresses, clean_activities, clean_contacts
-WITH records AS (
-    SELECT file_name, line_no + (1::BIGINT << 50) AS line_no,
-        map(header, [fields[i] FOR i IN range(1, len(header) + 1)]) AS f
-    FROM extract_records
-    WHERE len(fields) <= len(header) AND file_name[:-5] IN (
-        'enterprise', 'establishment', 'denomination', 'address', 'activity', 'contact')),
-incoming AS (
-    SELECT *, regexp_replace(
-        f[CASE file_name WHEN 'enterprise.csv' THEN 'EnterpriseNumber'
-            WHEN 'establishment.csv' THEN 'EstablishmentNumber' ELSE 'EntityNumber' END],
-        '[. \t\r\n]', '', 'g') AS number
-    FROM records
-    WHERE number <> ''),
-enterprises AS (
-    FROM clean_enterprises ANTI JOIN incoming ON file_name = 'enterprise.csv' AND number = enterprise_number
-    UNION ALL BY NAME
-    SELECT line_no, number AS enterprise_number, f['Status'] AS status, f['JuridicalSituation'] AS juridical_situation,
-        f['TypeOfEnterprise'] AS type_of_enterprise, f['JuridicalForm'] AS juridical_form, f['StartDate'] AS start_date
-    FROM incoming WHERE file_name = 'enterprise.csv'),
-establishments AS (
-    FROM clean_establishments ANTI JOIN incoming ON file_name = 'establishment.csv' AND number = establishment_number
-    UNION ALL BY NAME
-    SELECT line_no, number AS establishment_number, f['EnterpriseNumber'] AS enterprise_number
-    FROM incoming WHERE file_name = 'establishment.csv'),
-denominations AS (
-    FROM clean_denominations ANTI JOIN incoming ON file_name = 'denomination.csv' AND number = entity_number
-    UNION ALL BY NAME
-    SELECT line_no, number AS entity_number, f['Language'] AS lang, f['TypeOfDenomination'] AS type_of_denomination,
-        f['Denomination'] AS denomination
-    FROM incoming WHERE file_name = 'denomination.csv'),
-addresses AS (
-    FROM clean_addresses ANTI JOIN incoming ON file_name = 'address.csv' AND number = entity_number
-    UNION ALL BY NAME
-    SELECT line_no, number AS entity_number, f['TypeOfAddress'] AS type_of_address, f['Zipcode'] AS zipcode,
-        f['MunicipalityFR'] AS municipality_fr, f['MunicipalityNL'] AS municipality_nl, f['StreetFR'] AS street_fr,
-        f['StreetNL'] AS street_nl, f['HouseNumber'] AS house_number, f['Box'] AS box, f['CountryFR'] AS country_fr,
-        f['CountryNL'] AS country_nl
-    FROM incoming WHERE file_name = 'address.csv'),
-activities AS (
-    FROM clean_activities ANTI JOIN incoming ON file_name = 'activity.csv' AND number = entity_number
-    UNION ALL BY NAME
-    SELECT line_no, number AS entity_number, f['NaceVersion'] AS nace_version, f['NaceCode'] AS nace_code,
-        f['Classification'] AS classification
-    FROM incoming WHERE file_name = 'activity.csv'),
-contacts AS (
-    FROM clean_contacts ANTI JOIN incoming ON file_name = 'contact.csv' AND number = entity_number
-    UNION ALL BY NAME
-    SELECT line_no, number AS entity_number, f['EntityContact'] AS entity_contact, f['ContactType'] AS contact_type,
-        f['Value'] AS contact_value
-    FROM incoming WHERE file_name = 'contact.csv')
+-- uses: company_directory
+-- uses: updated_enterprises, updated_establishments, updated_denominations
+-- uses: updated_addresses, updated_activities, updated_contacts
+WITH enterprises AS (FROM updated_enterprises),
+establishments AS (FROM updated_establishments),
+denominations AS (FROM updated_denominations),
+addresses AS (FROM updated_addresses),
+activities AS (FROM updated_activities),
+contacts AS (FROM updated_contacts)
 SELECT rebuilt.*,
     CASE WHEN earlier.enterprise_number IS NULL THEN 'inserted'
         WHEN rebuilt IS DISTINCT FROM earlier THEN 'updated' ELSE 'unchanged' END AS outcome

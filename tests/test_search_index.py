@@ -2,21 +2,37 @@
 
 import random
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from firmlake.errors import MissingInput
+from firmlake.operators.documents import enterprise_documents, nest_enterprises
 from firmlake.operators.lookups import KeyLookup
+from firmlake.operators.registry import Registry
 from firmlake.operators.search import search_cards, search_enterprises
 from firmlake.operators.search_terms import CompanyFilter, required_texts
-from firmlake.plans.documents import ingest_documents, rebuild_clean_documents
+from firmlake.plans.documents import ingest_documents, rebuild_clean_documents, update_documents
 from firmlake.plans.search_index import SearchIndex, build_search_index
 from firmlake.queries.documents import SEARCHES
 from firmlake.sources.datasets import load_registry
 from firmlake.sources.keyed_files import ROW_GROUP_SETTING
 from firmlake.sources.lake import Lake
-from tests.support import Stopped, configured, frame, records, scanned, stopping_at_write, tuples, write_tables
+from firmlake.sources.snapshots import Snapshot
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    configured,
+    frame,
+    records,
+    scanned,
+    stopping_after,
+    stopping_at_write,
+    table,
+    tuples,
+    write_tables,
+)
 
 ODD_NAMES = [
     "HÔTEL Quorvantel", "Ho\N{COMBINING CIRCUMFLEX ACCENT}tel", "Gîte du Moulin", "ΟΔΟΣ Α", "οδοσα", "İSTANBUL",
@@ -147,3 +163,70 @@ def test_the_index_follows_the_documents_and_is_never_used_when_behind(spark, la
         SearchIndex(lake)
     rebuild_clean_documents(lake, renamed.labels)
     assert tuples(SearchIndex(lake).search(["name"]), "primary_name") == [("New Name",)]
+
+
+@pytest.fixture
+def copied(spark, indexed, tmp_path):
+    """A copy of the indexed lake, and the registry that it was built from."""
+    lake = Lake(spark, str(shutil.copytree(indexed.root, tmp_path / "copy")))
+    return lake, load_registry(spark, indexed.root.removesuffix("/lake"))
+
+
+def amended(spark, registry, companies):
+    """The registry with another (name, status, start date) for some numbers, and those numbers."""
+    rows = {
+        "enterprises": [(n, status, "0", "2", "610", "0", start) for n, (_, status, start) in companies.items()],
+        "denominations": [(n, "1", "001", name) for n, (name, _, _) in companies.items()],
+    }
+
+    def load(name):
+        stored = registry.table(name)
+        return stored.where(~stored[1].isin(*companies)).union(table(spark, name, rows[name])) if name in rows else stored
+
+    return Registry(load), frame(spark, enterprise_number=[*companies, "0400000009", "nobody", None])
+
+
+def test_updates_write_only_the_changed_companies_and_answer_as_a_rebuild(spark, copied):
+    (lake, registry), main_files = copied, copied[0].snapshot("search", "postings").read().inputFiles()
+    first = {"0400000000": ("Auberge Zelvorin", "ST", "02-02-2021"), "0500000000": ("Interim", "AC", "03-03-2021")}
+    second = {"0500000000": ("New Quorvantel", "AC", "04-04-2021"), "0400000002": ("Gîte du Moulin II", "ST", None)}
+    for companies in (first, second, second):
+        registry, changed = amended(spark, registry, companies)
+        update_documents(lake, registry, changed)
+
+    assert lake.raw_documents.last_write() == lake.clean_documents.last_write() == 3
+    assert lake.snapshot("search", "postings").read().inputFiles() == main_files
+    assert lake.snapshot("search", "recent_entries").read().count() == 3
+    assert_same_rows(records(lake.raw_documents.read()), records(nest_enterprises(registry)))
+    assert_same_rows(records(lake.clean_documents.read()), records(enterprise_documents(registry)))
+
+    documents, index = lake.clean_documents.read(), SearchIndex(lake)
+    texts = ["quorvantel", "zelvorin", "interim", "du moulin", "05", "0400.0000", "ii$|^new"]
+    assert tuples(index.search(texts)) == tuples(search_enterprises(search_cards(documents), texts))
+    assert tuples(index.find_names(frame(spark, name=texts[:4])), "primary_name") == [
+        ("Auberge Zelvorin",), ("Gîte du Moulin II",), ("New Quorvantel",)
+    ]
+    wanted = CompanyFilter(status="ST", started=("2020-01-01", "2026-12-31"))
+    passing = tuples(documents.where(wanted.condition()), "enterprise_number")
+    assert ("0400000000",) in passing and tuples(index.filter({"stopped": wanted}), "enterprise_number") == passing
+    assert scanned(index.search(["zelvorin"])) <= 20 + 2 * 3
+
+
+def test_an_index_that_an_update_left_behind_is_refused_and_then_rebuilt(spark, copied):
+    lake, (registry, changed) = copied[0], amended(spark, copied[1], {"0400000000": ("Zelvorin", "AC", None)})
+    with pytest.raises(Stopped), stopping_after(Snapshot, "replace", 1):
+        update_documents(lake, registry, changed)
+    with pytest.raises(MissingInput):
+        SearchIndex(lake)
+    update_documents(lake, registry, changed)
+    assert tuples(SearchIndex(lake).search(["zelvorin", "quorvantel"]), "search_text") == [("zelvorin",)]
+
+
+def test_a_recent_segment_that_grows_too_large_is_folded_into_the_main_one(spark, copied, monkeypatch):
+    monkeypatch.setattr("firmlake.plans.search_index.LARGEST_RECENT_SHARE", 1.5 / COMPANIES)
+    lake, registry = copied
+    for name, numbers in (("Interim", "0"), ("Zelvorin", "01"), ("Zelvorin Bis", "2")):
+        registry, changed = amended(spark, registry, {f"040000000{n}": (name, "AC", None) for n in numbers})
+        update_documents(lake, registry, changed)
+    assert tuples(lake.snapshot("search", "recent_entries").read(), "primary_name") == [("Zelvorin Bis",)]
+    assert tuples(SearchIndex(lake).search(["zelvorin", "interim"]), "search_text") == [("zelvorin",)] * 3

@@ -7,6 +7,7 @@ import pytest
 from firmlake.cli import main
 from firmlake.errors import MissingInput
 from firmlake.plans import layers
+from firmlake.plans.search_index import SearchIndex
 from firmlake.plans.updates import apply_registry_update
 from firmlake.queries.sql import statements
 from firmlake.sources.lake import Lake
@@ -20,6 +21,7 @@ from tests.support import (
     records,
     run_sql,
     stopping_after,
+    stopping_at_write,
     tuples,
     write_extract,
     write_tables,
@@ -114,6 +116,17 @@ def test_the_next_update_finishes_one_that_stopped(spark, lake, extract, tmp_pat
     assert_equals_a_rebuild(lake, tmp_path)
 
 
+def test_documents_and_index_follow_an_update_that_stopped_between_them(spark, lake, extract, tmp_path):
+    assert main(["documents", "--lake", lake.root]) == main(["index", "--lake", lake.root]) == 0
+    with pytest.raises(Stopped), stopping_at_write(2):
+        apply_registry_update(lake, read_extract_lines(spark, extract), minute(1))
+    assert (lake.raw_documents.last_write(), lake.clean_documents.last_write()) == (2, 1)
+    assert main(["update", write_extract(tmp_path / "empty", {"contacts": []}), "--lake", lake.root]) == 0
+    assert_equals_a_rebuild(lake, tmp_path)
+    assert_same_rows(records(lake.clean_documents.read()), run_sql(tmp_path, statements()["enterprise_documents"]))
+    assert tuples(SearchIndex(lake).search(["first", "renamed"]), "search_text") == [("first",)]
+
+
 def test_an_update_refuses_a_missing_extract_or_lake(spark, extract, tmp_path):
     with pytest.raises(MissingInput):
         read_extract_lines(spark, str(tmp_path / "nowhere"))
