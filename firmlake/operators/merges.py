@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from firmlake.scratch import materialize
 
@@ -24,7 +25,14 @@ def attach(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     a shuffle. A dimension that was just aggregated by its key would skip that shuffle, and all rows
     of a hot key would meet in one task. Joining on the key's hash as well brings the shuffle back.
     """
-    key_hash = {"_key_hash": F.xxhash64(*keys)}
+
+    def hashed(key: str) -> Column:
+        """Equal numbers of two types, such as int and bigint, would have different hashes."""
+        own, other = facts.schema[key].dataType, dimension.schema[key].dataType
+        is_mixed = own != other and any(isinstance(kind, NumericType) for kind in (own, other))
+        return F.col(key).try_cast("double") if is_mixed else F.col(key)
+
+    key_hash = {"_key_hash": F.xxhash64(*map(hashed, keys))}
     return facts.withColumns(key_hash).join(dimension.withColumns(key_hash), [*key_hash, *keys], how).drop(*key_hash)
 
 

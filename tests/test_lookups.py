@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators.lookups import KeyLookup, one_of
+from firmlake.operators.merges import attach
 from firmlake.plans import companies, financials
 from firmlake.plans.filing_loads import store_filings
 from firmlake.plans.layers import GOLD_INPUTS, build_silver
@@ -91,6 +92,12 @@ def test_more_keys_than_one_scan_takes_are_pushed_bucket_by_bucket(spark, stored
     assert sorted(tuples(stored.read_of(lookup))) == sorted((str(key), int(key < 1000)) for key in wanted)
 
 
+@pytest.mark.parametrize("kind", ["int", "decimal(12, 2)", "string"])
+def test_a_splittable_join_matches_keys_of_two_types_as_a_plain_one_does(spark, kind):
+    facts, dimension = spark.range(5), spark.range(3).select(F.col("id").cast(kind), F.lit("found").alias("mark"))
+    assert tuples(attach(facts, dimension, ["id"])) == tuples(facts.join(dimension, "id", "left"))
+
+
 def test_merges_move_no_stored_row(spark, stored):
     stored.replace(numbered(spark, 0, 100))
     stored.upsert(numbered(spark, 90, 110, 1))
