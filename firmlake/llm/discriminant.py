@@ -41,6 +41,11 @@ class Gaussian:
         whitened = np.einsum("ij,nj->ni", self.whitener, vectors - self.mean)
         return -((whitened**2).sum(axis=1) + self.log_determinant) / 2
 
+    def distance_parts(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's squared Mahalanobis distance as a sum of one part per component."""
+        centred = vectors - self.mean
+        return centred * np.einsum("ij,nj->ni", self.whitener.T @ self.whitener, centred)
+
 
 @dataclass(frozen=True)
 class QuadraticDiscriminant:
@@ -73,3 +78,8 @@ class QuadraticDiscriminant:
         """The chance that each vector is of class 1."""
         negative, positive = (density.log_density(vectors) for density in self.densities)
         return np.exp(-np.logaddexp(0, negative - positive - self.prior_log_odds))
+
+    def evidence(self, vectors: np.ndarray) -> np.ndarray:
+        """What each component adds to a vector's log odds of class 1. The remainder is the same for all vectors."""
+        negative, positive = (density.distance_parts(vectors) for density in self.densities)
+        return (negative - positive) / 2

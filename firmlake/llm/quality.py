@@ -5,20 +5,22 @@ needs only sums, which tasks add up over all labelled documents: nothing is samp
 a fixed size. Texts are read once, by :func:`describe`, and are never shuffled.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import list_array
+from firmlake.llm.arrays import list_array, struct_array
 from firmlake.llm.blocks import Texts, per_text
-from firmlake.llm.discriminant import QuadraticDiscriminant, Shrinkage, moments_of
+from firmlake.llm.discriminant import Gaussian, QuadraticDiscriminant, Shrinkage, moments_of
 from firmlake.llm.text_statistics import STATISTICS, text_statistics
 from firmlake.operators.merges import attach
 from firmlake.scratch import materialize
+from firmlake.sources import filesystem
 
 THRESHOLD = 0.3
 VALIDATION_FOLDS = 5
@@ -76,6 +78,24 @@ class QualityModel:
         best = shrinkages[np.argmin(_summed(examples, squared_errors).sum(axis=0).round(3))]
         return cls(QuadraticDiscriminant.fit(moments, best), best)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that :meth:`save` wrote. One that was fitted on other statistics is refused."""
+        saved = json.loads(filesystem.read_text(spark, path))
+        if saved["statistics"] != list(STATISTICS):
+            raise ValueError(f"The model at {path} was fitted on other statistics.")
+        densities = tuple(
+            Gaussian(np.array(density["mean"]), np.array(density["whitener"]), density["log_determinant"])
+            for density in saved["discriminant"]["densities"]
+        )
+        discriminant = QuadraticDiscriminant(densities, saved["discriminant"]["prior_log_odds"])
+        return cls(discriminant, Shrinkage(**saved["shrinkage"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model with its factored covariances to a new JSON file, for jobs on corpora without labels."""
+        saved = {"statistics": STATISTICS, **asdict(self)}
+        filesystem.write_text(spark, path, json.dumps(saved, default=np.ndarray.tolist))
+
     def score(self, described: DataFrame) -> DataFrame:
         """Adds ``score`` from 0 to 1 to the rows of :func:`describe`: the higher, the likelier a good document."""
 
@@ -84,6 +104,18 @@ class QualityModel:
 
         return described.withColumn("score", F.arrow_udf(probabilities, "double").asNondeterministic()("statistics"))
 
+    def explain(self, described: DataFrame) -> DataFrame:
+        """Adds ``evidence`` to the rows of :func:`describe`: what each statistic adds to the log odds of the score.
+
+        The most negative field says why a document was rejected. A model that lacks a class has zeros throughout.
+        """
+
+        def evidence(statistics: pa.Array) -> pa.Array:
+            return struct_array(**dict(zip(STATISTICS, self.discriminant.evidence(_vectors(statistics)).T)))
+
+        fields = ", ".join(f"{name} double" for name in STATISTICS)
+        return described.withColumn("evidence", F.arrow_udf(evidence, fields).asNondeterministic()("statistics"))
+
     def drop_low_quality(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows whose ``text`` scores at least ``threshold``. Repeated rows stay or go together."""
         return docs.where(self._text_score() >= threshold)

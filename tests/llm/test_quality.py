@@ -107,6 +107,43 @@ def test_without_both_labels_all_texts_get_one_score(spark, marks, score):
     assert records(model.score(describe(documents(spark, [])))) == []
 
 
+@pytest.fixture(scope="module")
+def fitted(spark):
+    marks = labels(spark, list(enumerate([1] * len(GOOD) + [0] * len(JUNK))))
+    return QualityModel.fit(describe(documents(spark, GOOD + JUNK)), marks)
+
+
+def test_labels_count_whatever_the_integer_type_of_their_ids(spark, fitted):
+    marks = spark.createDataFrame(list(enumerate([1] * len(GOOD) + [0] * len(JUNK))), "doc_id int, quality int")
+    model = QualityModel.fit(describe(documents(spark, GOOD + JUNK)), marks)
+    assert model.discriminant.densities[1].mean == pytest.approx(fitted.discriminant.densities[1].mean)
+
+
+def test_a_saved_model_gives_the_same_scores_and_is_never_overwritten(spark, fitted, tmp_path, monkeypatch):
+    path, described = str(tmp_path / "quality.json"), describe(documents(spark, [*GOOD[:3], *JUNK[:3], *ODD_TEXTS]))
+    fitted.save(spark, path)
+    loaded = QualityModel.load(spark, path)
+    assert loaded.shrinkage == fitted.shrinkage
+    assert by_id(loaded.score(described), "score") == by_id(fitted.score(described), "score")
+    with pytest.raises(OSError):
+        fitted.save(spark, path)
+    monkeypatch.setattr("firmlake.llm.quality.STATISTICS", STATISTICS[::-1])
+    with pytest.raises(ValueError, match="other statistics"):
+        QualityModel.load(spark, path)
+
+
+def test_evidence_adds_up_to_the_log_odds_and_names_the_fault(spark, fitted):
+    texts = [GOOD[20].upper(), re.sub("[aeiou]", "7", GOOD[21]), GOOD[22], GOOD[22], *ODD_TEXTS]
+    explained = fitted.explain(describe(with_clashes(documents(spark, texts), "evidence")))
+    rows = records(explained.orderBy("doc_id"))
+    assert [min(row["evidence"], key=row["evidence"].get) for row in rows[:2]] == ["capitals", "digits"]
+
+    vectors, (bad, good) = np.array([row["statistics"] for row in rows]), fitted.discriminant.densities
+    totals = [sum(row["evidence"].values()) + (bad.log_determinant - good.log_determinant) / 2 for row in rows]
+    assert totals == pytest.approx(good.log_density(vectors) - bad.log_density(vectors))
+    assert keeps_clashes(explained) and records(fitted.explain(describe(documents(spark, [])))) == []
+
+
 def test_held_out_documents_are_classified_without_their_labels(spark, sample_dir, tmp_path):
     result, known = queries.quality_scores(spark, sample_dir), load_table(spark, sample_dir, "labels")
     judged = records(result.where("held_out").join(known, "doc_id"))
