@@ -13,18 +13,20 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from firmlake.errors import MissingInput
 from firmlake.llm import bitmaps
 from firmlake.llm.alignment import BLOCK_BYTES, Aligner, Alignment
 from firmlake.llm.arrays import owners, row_ranges
 from firmlake.llm.bitmaps import BITMAP_COLUMNS, SEGMENT_DOCUMENTS, WORD_BITS, BitmapWords
 from firmlake.llm.blocks import Texts, share, valid_text
-from firmlake.operators.merges import attach, attach_small
-from firmlake.scratch import materialize
+from firmlake.operators.merges import attach, attach_small, union_all
+from firmlake.scratch import materialize, scratch_folder
+from firmlake.sources import filesystem
 
 # A segment is also closed once its blocks have made this many words of bitmaps, which bounds a task's memory.
 SEGMENT_WORDS = 8_000_000
@@ -34,6 +36,7 @@ _POSTINGS_AT_ONCE = 256
 
 _DOCUMENT_COLUMNS = "number int, doc_id long, n_a long, n_b long, n_groups long, summary string"
 _POSTING_COLUMNS = f"a_id int, b_id int, {BITMAP_COLUMNS}"
+_STORED_COLUMNS = f"segment long, {_DOCUMENT_COLUMNS}, {_POSTING_COLUMNS}"
 
 # The sums over a document's links, each with the column of the pair counts that a link adds to it.
 _SCORES = {"n_links": "one", "n_best": "is_best", "count_sum": "link_count", "n_private": "is_private"}
@@ -53,15 +56,16 @@ class PairIndex:
         aligner: Aligner,
         summarize: Callable[[Alignment], pa.Array] | None = None,
         segment_words: int = SEGMENT_WORDS,
+        folder: str | None = None,
     ) -> "PairIndex":
-        """Index the links of all texts in one pass, into the shared checkpoint folder.
+        """Index the links of all texts in one pass, into a new ``folder``, by default in the shared checkpoint one.
 
         Every row is a document, so repeated rows and rows without an id count like any other, and no rows give an
         empty index. For odd and very long texts see :func:`firmlake.llm.alignment.align_tokens`. ``summarize`` can
         make a string of each text's alignment while that is at hand; it is kept as the document's ``summary``.
         """
         shared = share(docs.sparkSession, aligner)
-        columns = StructType.fromDDL(f"segment long, {_DOCUMENT_COLUMNS}, {_POSTING_COLUMNS}")
+        columns = StructType.fromDDL(_STORED_COLUMNS)
         schema = to_arrow_schema(columns)
 
         def rows(segment: int, given: dict) -> pa.RecordBatch:
@@ -88,7 +92,29 @@ class PairIndex:
             pa.default_memory_pool().release_unused()
 
         texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-        stored = materialize(texts.mapInArrow(invert, columns), "pair-index")
+        folder = folder or scratch_folder(docs.sparkSession, "pair-index")
+        texts.mapInArrow(invert, columns).write.parquet(folder)
+        return cls._of(docs.sparkSession.read.schema(columns).parquet(folder))
+
+    @classmethod
+    def open(cls, spark: SparkSession, *folders: str) -> "PairIndex":
+        """One index of all the documents that :meth:`build` wrote to ``folders`` with the same two tokenizers.
+
+        So a corpus can grow by deliveries, each tokenized once, while counts and scores stay those of the whole.
+        A folder that is named twice counts once, and one whose write did not finish is refused.
+        """
+        folders = tuple(dict.fromkeys(folders))
+        if unfinished := [folder for folder in folders if not filesystem.exists(spark, f"{folder}/_SUCCESS")]:
+            raise MissingInput(f"No complete index is stored at {', '.join(unfinished)}.")
+
+        def renumbered(place: int) -> DataFrame:
+            stored = spark.read.schema(_STORED_COLUMNS).parquet(folders[place])
+            return stored.withColumn("segment", F.concat_ws("/", F.lit(place), "segment"))
+
+        return cls._of(union_all(map(renumbered, range(len(folders)))))
+
+    @classmethod
+    def _of(cls, stored: DataFrame) -> "PairIndex":
         kinds = (StructType.fromDDL(kind).names for kind in (_DOCUMENT_COLUMNS, _POSTING_COLUMNS))
         return cls(*(stored.where(F.col(names[0]).isNotNull()).select("segment", *names) for names in kinds))
 

@@ -10,6 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from firmlake.errors import MissingInput
 from firmlake.llm import queries
 from firmlake.llm.alignment import Aligner, align_tokens
 from firmlake.llm.bitmaps import SEGMENT_DOCUMENTS, BitmapWords, unpack
@@ -124,8 +125,24 @@ def test_counts_and_scores_cover_every_row(spark, aligner, groups_of, monkeypatc
 
     wanted = {pair[:2] for pair in pairs[::7]}
     holders = [(doc_id,) for doc_id, text in rows if wanted & set(links_of(groups_of(text)))]
-    a_ids, b_ids = (pa.array(ids, pa.int32()) for ids in zip(*wanted))
-    assert tuples(index.documents_with(frame(spark, a_id=a_ids, b_id=b_ids))) == sorted(holders, key=repr)
+    for kind in (pa.int32(), pa.int64()):
+        a_ids, b_ids = (pa.array(ids, kind) for ids in zip(*wanted))
+        assert tuples(index.documents_with(frame(spark, a_id=a_ids, b_id=b_ids))) == sorted(holders, key=repr)
+
+
+def test_deliveries_indexed_one_by_one_are_scored_as_one_corpus(spark, aligner, groups_of, tmp_path):
+    rows = list(enumerate(awkward_texts()))
+    deliveries = {str(tmp_path / name): part for name, part in zip("abc", (rows[::2], [], rows[1::2]))}
+    for folder, part in deliveries.items():
+        PairIndex.build(documents(spark, part).coalesce(1), aligner, folder=folder)
+    index, (scores, pairs) = PairIndex.open(spark, *deliveries, *deliveries), plain_scores(rows, groups_of)
+    found = index.scores().drop("summary")
+    assert_same_rows(records(found), [{name: row[name] for name in found.columns} for row in scores])
+
+    a_id, b_id, holders, *_ = pairs[0]
+    assert index.documents_with(frame(spark, a_id=[a_id], b_id=[b_id])).count() == holders
+    with pytest.raises(MissingInput):
+        PairIndex.open(spark, *deliveries, str(tmp_path))
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", SPACE_MARK]])
