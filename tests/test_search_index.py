@@ -181,7 +181,9 @@ def amended(spark, registry, companies):
 
     def load(name):
         stored = registry.table(name)
-        return stored.where(~stored[1].isin(*companies)).union(table(spark, name, rows[name])) if name in rows else stored
+        if name not in rows:
+            return stored
+        return stored.where(~stored[1].isin(*companies)).union(table(spark, name, rows[name]))
 
     return Registry(load), frame(spark, enterprise_number=[*companies, "0400000009", "nobody", None])
 
