@@ -28,7 +28,7 @@ def attach(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
     def hashed(key: str) -> Column:
         """Equal numbers of two types, such as int and bigint, would have different hashes."""
-        own, other = facts.schema[key].dataType, dimension.schema[key].dataType
+        own, other = (side.select(key).schema[0].dataType for side in (facts, dimension))
         is_mixed = own != other and any(isinstance(kind, NumericType) for kind in (own, other))
         return F.col(key).try_cast("double") if is_mixed else F.col(key)
 
