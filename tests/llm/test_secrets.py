@@ -32,7 +32,7 @@ def scanner(spark, sample_texts):
 
 def by_rules(text):
     matches = [(kind, m) for kind, (pattern, _, _) in RULES.items() for m in re.finditer(pattern, text or "")]
-    spans = [(kind, *m.span(RULES[kind][1])) for kind, m in matches if len(m[RULES[kind][1]]) >= RULES[kind][2]]
+    spans = [(kind, *m.span()) for kind, m in matches if len(m[RULES[kind][1]]) >= RULES[kind][2]]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -63,7 +63,13 @@ def test_the_rules_at_their_edges(spark, scanner):
     ]
     found = [[span for span in spans if span[0] != "crf"] for spans in scanned(spark, scanner, texts)]
     assert found == [by_rules(text) for text in texts]
-    assert found[0] == [("assign", 13, 29), ("hex", 13, 29)]
+    assert found[0] == [("assign", 3, 29), ("hex", 13, 29)]
+
+
+def test_an_assignment_is_reported_from_its_key_word_and_only_its_value_is_masked(spark, scanner):
+    text = "db_password = 'twelve_chars'"
+    assert scanned(spark, scanner, [text]) == [[("assign", 3, 27)]]
+    assert tuples(scanner.redact(documents(spark, [text])), "text") == [("db_password = '[SECRET]'",)]
 
 
 def test_the_tagger_finds_unseen_kinds_of_key_and_spares_look_alikes(spark, scanner, sample_texts):
