@@ -1,10 +1,11 @@
-"""Submitting independent Spark actions at the same time."""
+"""Submitting independent Spark actions at the same time, and dividing work among tasks."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def for_each[K, V](spark: SparkSession, keys: Iterable[K], action: Callable[[K], V]) -> dict[K, V]:
@@ -15,3 +16,8 @@ def for_each[K, V](spark: SparkSession, keys: Iterable[K], action: Callable[[K],
     with ThreadPoolExecutor() as pool:
         pending = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: future.result() for key, future in pending.items()}
+
+
+def task_count(stored: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks to use every core and to give none much more than ``rows_per_task`` of a stored table's rows."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, math.ceil(stored.count() / rows_per_task))

@@ -5,7 +5,8 @@
 ``search/entries``   each company's card and searchable fields
 ``search/source``    the write of the documents that the three were built from
 
-The tables are sorted by their keys and split by range, so a term that most companies have spreads over many files. A
+Every file is sorted by its key. One of postings covers a range of companies, so they are written by the task that
+makes them, and a term that most companies have spreads over all files. Bloom filters rule out the other row groups. A
 request reads the counts of its terms, the postings of the rarest, and the entries of the companies in all of those.
 
 Documents that changed later are indexed in a small second segment, ``search/recent_*``, whose entries hide the main
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.concurrency import for_each
+from firmlake.concurrency import task_count
 from firmlake.errors import MissingInput
 from firmlake.operators.lookups import KeyLookup
 from firmlake.operators.merges import attach, attach_small, union_all, upsert
@@ -46,6 +47,9 @@ LONGEST_LIST_RATIO = 8
 # The index is built anew once the recent segment would hold more than this share of the main one's companies.
 LARGEST_RECENT_SHARE = 0.25
 
+# A company has some sixty terms, which the task that makes them sorts in memory.
+COMPANIES_PER_TASK = 25_000
+
 _FILTERED_FIELDS = (*CODED_FIELDS, "start_date", "activities")
 _MAIN, _RECENT = "", "recent_"
 
@@ -94,12 +98,10 @@ def _store_segment(lake: Lake, segment: str, entries: DataFrame) -> None:
 
     source = {"documents_write": [lake.clean_documents.last_write()], "has_recent": [segment == _RECENT]}
     entries = store("entries", entries.repartitionByRange(COMPANY), COMPANY)
-    postings = materialize(entries.select(F.explode(company_terms()).alias("term"), COMPANY), "postings")
-    tables = {
-        "postings": postings.repartitionByRange("term", COMPANY),
-        "terms": postings.groupBy("term").agg(F.count("*").alias("companies")).repartitionByRange("term"),
-    }
-    for_each(lake.spark, tables, lambda name: store(name, tables[name], "term"))
+    searchable = entries.select(COMPANY, "primary_name", *_FILTERED_FIELDS)
+    ranges = searchable.repartitionByRange(task_count(entries, COMPANIES_PER_TASK), COMPANY)
+    postings = store("postings", ranges.select(F.explode(company_terms()).alias("term"), COMPANY), "term")
+    store("terms", postings.groupBy("term").agg(F.count("*").alias("companies")).repartitionByRange("term"), "term")
     lake.snapshot("search", "source").replace(lake.spark.createDataFrame(pa.table(source)))
 
 

@@ -12,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from firmlake.sources.datasets import SCHEMAS
 from firmlake.sources.registry_layout import REGISTRY_FILES
@@ -146,6 +147,36 @@ def scanned(df, metric="numOutputRows"):
     return total(df._jdf.queryExecution().executedPlan())
 
 
+def shuffled(df):
+    """Run the DataFrame, and count the rows that it writes to shuffles."""
+
+    def total(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    df.collect()
+    return total(df._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def watching_writes(measure):
+    """Gives a dict that fills, by path, with a ``measure`` of each DataFrame that the block saves to plain files."""
+    seen = {}
+
+    def watched(write):
+        def measure_and_write(writer, path, *arguments, **options):
+            seen[path] = measure(writer._df)
+            write(writer, path, *arguments, **options)
+
+        return measure_and_write
+
+    with patch.multiple(DataFrameWriter, save=watched(DataFrameWriter.save), parquet=watched(DataFrameWriter.parquet)):
+        yield seen
+
+
 @contextmanager
 def watching_reads():
     """Gives a counter that fills with the rows which the block reads of each stored table, by table name."""
