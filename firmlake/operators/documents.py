@@ -1,5 +1,8 @@
 """Nested company documents: raw as delivered, cleaned for display, and completed into dossiers."""
 
+from collections.abc import Callable, Collection
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,6 +13,7 @@ from firmlake.functions.text import or_else
 from firmlake.operators.activities import ACTIVITY_FIELDS, distinct_activities
 from firmlake.operators.attributes import REGISTERED_OFFICE, name_rank
 from firmlake.operators.codes import decode_padded
+from firmlake.operators.merges import Sieve
 from firmlake.operators.ranking import gather
 from firmlake.operators.registry import COMPANY, ENTITY, Registry, by_company
 
@@ -51,9 +55,28 @@ def assemble(roots: DataFrame, *lists: DataFrame) -> DataFrame:
     return documents.withColumns({name: or_empty(name) for name in documents.columns if name not in roots.columns})
 
 
-def nest_enterprises(registry: Registry) -> DataFrame:
-    """One raw document per company, with all its names, addresses, activities and contacts."""
-    return assemble(document_roots(registry), *[child_list(registry, name) for name in CHILD_LISTS])
+def nest_enterprises(registry: Registry, lists: Collection[str] = CHILD_LISTS) -> DataFrame:
+    """One raw document per company, with all its names, addresses, activities and contacts, or some of those lists."""
+
+    def children(source: Registry) -> DataFrame:
+        tables = [
+            source.table(name).select(ENTITY, "line_no", _element(*CHILD_LISTS[name]).alias(name)) for name in lists
+        ]
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+    rows, elements = by_company(_rows_to_nest(registry, children)), {name: F.col(name) for name in lists}
+    return assemble(document_roots(registry), gather(rows, [COMPANY], ["line_no"], registry.hot_entities, **elements))
+
+
+def _rows_to_nest(registry: Registry, rows_of: Callable[[Registry], DataFrame]) -> DataFrame:
+    """The companies' child rows, and possibly a few others, which will find no root.
+
+    They are shuffled by their number, which then serves every grouping and the join with the roots. That would put a
+    hot number in one task, so if there is one, they come from a join that Spark can split instead.
+    """
+    if registry.hot_entities:
+        return rows_of(registry.of_companies)
+    return Sieve(registry.enterprises, COMPANY).narrow(rows_of(registry), ENTITY).repartition(ENTITY)
 
 
 def rank_names(names: Column | str) -> Column:
@@ -91,7 +114,8 @@ def clean_documents(raw: DataFrame, labels: DataFrame) -> DataFrame:
 
 def enterprise_documents(registry: Registry) -> DataFrame:
     """:func:`clean_documents` straight from the tables, without first nesting repeated activities."""
-    return _clean(nest_enterprises(registry), registry.of_companies.activities, registry.labels)
+    raw = nest_enterprises(registry, [name for name in CHILD_LISTS if name != "activities"])
+    return _clean(raw, _rows_to_nest(registry, lambda source: source.activities), registry.labels)
 
 
 def enterprise_dossier(documents: DataFrame, history: DataFrame, state: DataFrame) -> DataFrame:

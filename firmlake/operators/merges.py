@@ -12,6 +12,9 @@ from firmlake.scratch import materialize
 # Spark's estimate starts from compressed file sizes, so this leaves room for a table to unpack.
 LARGEST_BROADCAST_BYTES = 8 * 1024 * 1024
 
+# A power of two. With five million keys, a sieve of this many 64-bit words lets about one in fifteen others pass.
+SIEVE_WORDS = 1 << 19
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -48,6 +51,37 @@ def attach_small(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], ho
     return attach(facts, dimension, keys, how)
 
 
+class Sieve:
+    """A Bloom filter of a text column, which is small enough to broadcast however many values there are.
+
+    It tells, where rows are read, which of them cannot have a wanted key, so that only the rest are shuffled for a
+    join. The more keys it holds, the more rows pass in vain; a wanted one always passes.
+    """
+
+    def __init__(self, wanted: DataFrame, key: str):
+        word, bits = self._place(key)
+        self._words = wanted.dropna(subset=key).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` may be wanted."""
+        return self.split(rows, key)[0]
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key`` may be wanted, and those whose key is null or certainly is not."""
+        word, bits = self._place(key)
+        marked = rows.join(F.broadcast(self._words), word == F.col("_word"), "left")
+        passes = F.when(F.isnull(key), False).otherwise(F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+        return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
+
+    @staticmethod
+    def _place(key: str) -> tuple[Column, Column]:
+        """The word of a key, and the three bits that it sets there."""
+        hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+        places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+        bits = [F.call_function("shiftleft", one, place) for place in places]
+        return hashed.bitwiseAND(SIEVE_WORDS - 1), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
+
 class KeySet:
     """The distinct values of one column, for picking their rows out of large tables.
 

@@ -76,8 +76,12 @@ class Registry:
     @cached_property
     def hot_numbers(self) -> HotGroups:
         """The numbers that have too many names, addresses, activities, contacts and establishments for one task."""
-        children = [by_company(self.table(name)).select(COMPANY) for name in (*ENTITY_TABLES, "establishments")]
-        return HotGroups(union_all(children).dropna(), [COMPANY])
+        return self._hot_in(*ENTITY_TABLES, "establishments")
+
+    @cached_property
+    def hot_entities(self) -> HotGroups:
+        """:attr:`hot_numbers` without regard to the establishments that a number owns."""
+        return self._hot_in(*ENTITY_TABLES)
 
     def only(self, companies: DataFrame) -> "Registry":
         """The part of the registry that is filed under the numbers of ``companies``."""
@@ -89,3 +93,7 @@ class Registry:
             return wanted.filter(rows, key) if key else rows
 
         return Registry(load, self.label_language)
+
+    def _hot_in(self, *tables: str) -> HotGroups:
+        children = [by_company(self.table(name)).select(COMPANY) for name in tables]
+        return HotGroups(union_all(children).dropna(), [COMPANY])
