@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import sql_literal
-from firmlake.operators.merges import attach_small, present_in, union_all
+from firmlake.operators.merges import Sieve, attach_small, is_small, present_in, union_all
 from firmlake.scratch import materialize
 
 # Every pushed key is tried on each row group's Bloom filter. With many more, that takes as long as reading the rows.
@@ -29,7 +29,8 @@ class KeyLookup:
 
     Up to :data:`MOST_PUSHED_KEYS` become a predicate that Spark pushes into the scan, which then skips buckets, and
     row groups by their Bloom filters. More are joined, with the same result. Those are first stored, unless
-    ``wanted`` is cached, so that their real size decides whether they are broadcast.
+    ``wanted`` is cached, so that their real size decides whether they are broadcast. If they are too many for that,
+    only the rows that pass their :class:`Sieve` are shuffled.
     """
 
     def __init__(self, wanted: DataFrame, key: str):
@@ -38,8 +39,10 @@ class KeyLookup:
         self.is_pushed = len(self._values) <= MOST_PUSHED_KEYS
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """At least the wanted rows, and no others unless that takes a join. For rows that are joined next anyway."""
-        return rows.where(one_of(self.key, self._values)) if self.is_pushed else rows
+        """At least the wanted rows, and few others, without a shuffle. For rows that are joined next anyway."""
+        if self.is_pushed:
+            return rows.where(one_of(self.key, self._values))
+        return Sieve(self._sized_keys, self.key).narrow(rows, self.key)
 
     def filter(self, rows: DataFrame, one_each: bool = False) -> DataFrame:
         """The rows whose key is wanted. With ``one_each`` no key is hot, so a join may leave them in their buckets."""
@@ -47,7 +50,8 @@ class KeyLookup:
             return self.narrow(rows)
         if one_each:
             return present_in(rows, self._sized_keys, [self.key])
-        return attach_small(rows, self._sized_keys, [self.key], "left_semi").select(rows.columns)
+        likely = rows if is_small(self._sized_keys) else self.narrow(rows)
+        return attach_small(likely, self._sized_keys, [self.key], "left_semi").select(rows.columns)
 
     def filter_buckets(self, rows: DataFrame, n_buckets: int, n_bytes: int, one_each: bool = False) -> DataFrame:
         """:meth:`filter` for a table of ``n_bytes`` that is bucketed by the key, which far more keys can be pushed to.
