@@ -11,10 +11,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.concurrency import task_count
 from firmlake.functions.lists import computed_once, ordered_list
 from firmlake.functions.text import composed
 from firmlake.operators.graph import connected_components, undirected
-from firmlake.operators.merges import attach
+from firmlake.operators.merges import attach, attach_small
 from firmlake.operators.registry import COMPANY
 from firmlake.scratch import materialize
 
@@ -27,6 +28,9 @@ LONGEST_PAIR_KEYED = 80
 # Names with one key, and companies with one name, are paired in tiles of about this many, each tile in its own task.
 TILE_SIZE = 1000
 
+# Each name becomes a row per piece or key, so Spark cannot tell the work of a task from the bytes that it is given.
+NAMES_PER_TASK = 25_000
+
 
 def _named_companies(companies: DataFrame) -> DataFrame:
     """Each company's ``pieces``, and a ``name_id`` that equal pieces in one postcode share."""
@@ -47,15 +51,17 @@ def _fingerprint() -> Column:
 
 
 def _distinct_names(named: DataFrame) -> DataFrame:
-    """One row per ``name_id``: its ``size``, ``bits`` and ``shared`` pieces, rarest in its postcode first.
+    """One row per ``name_id``: its ``size``, ``bits`` and ``shared`` pieces, rarest first.
 
-    Pieces that no other name in the postcode has can match nothing, so they are only counted.
+    Pieces that no other name has can match nothing, so they are only counted. Any order that all names agree on keeps
+    the search exact. Rarity among all names takes a table no larger than the vocabulary, so pieces need not move.
     """
     name = ["name_id", "zipcode", "size", "bits"]
-    names = named.dropDuplicates(["name_id"]).withColumns({"size": F.size("pieces"), "bits": _fingerprint()})
-    pieces = names.select(*name, F.explode("pieces").alias("piece"))
-    uses = pieces.groupBy("zipcode", "piece").agg(F.count("*").alias("uses")).where("uses > 1")
-    ranked = attach(pieces, uses, ["zipcode", "piece"], "inner").groupBy(*name)
+    names = named.repartition(task_count(named, NAMES_PER_TASK), "name_id").dropDuplicates(["name_id"])
+    piece = F.explode("pieces").alias("piece")
+    pieces = names.withColumns({"size": F.size("pieces"), "bits": _fingerprint()}).select(*name, piece)
+    uses = named.select(piece).groupBy("piece").agg(F.count("*").alias("uses")).where("uses > 1")
+    ranked = attach_small(pieces, materialize(uses, "piece-uses"), ["piece"], "inner").groupBy(*name)
     return materialize(ranked.agg(ordered_list(F.col("piece"), "uses").alias("shared")), "distinct-names")
 
 
