@@ -83,11 +83,11 @@ class Sieve:
 
 
 class KeySet:
-    """The distinct values of one column, for picking their rows out of large tables.
+    """The distinct values of a text column, for picking their rows out of large tables.
 
     Spark takes keys that come from a large table to be many, and would start shuffling the rows at once.
     They are stored first, so that their real size is known: if they are few, no row moves, and if they
-    are many, the join is one whose hot keys Spark can split.
+    are many, only those that pass their :class:`Sieve` do, in a join whose hot keys Spark can split.
     """
 
     def __init__(self, wanted: DataFrame, key: str):
@@ -103,7 +103,12 @@ class KeySet:
         return self._joined(rows, key or self.key, "left_anti")
 
     def _joined(self, rows: DataFrame, key: str, how: str) -> DataFrame:
-        return attach_small(rows, self.rows.toDF(key), [key], how).select(rows.columns)
+        keys = self.rows.toDF(key)
+        if is_small(keys):
+            return attach_small(rows, keys, [key], how).select(rows.columns)
+        likely, others = Sieve(keys, key).split(rows, key)
+        joined = attach(likely, keys, [key], how).select(rows.columns)
+        return others.unionByName(joined) if how == "left_anti" else joined
 
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -90,9 +90,10 @@ def bronze_registry(lake: Lake) -> Registry:
     return Registry(load)
 
 
-def replace_table(lake: Lake, layer: str, name: str, rows: DataFrame) -> DataFrame:
+def replace_table(lake: Lake, layer: str, name: str, rows: DataFrame, is_sorted: bool = False) -> DataFrame:
     """Replace one table of a layer, and return it as stored."""
-    return lake.snapshot(layer, name).replace(rows, SILVER_KEYS.get(name), one_each=name == "enterprise_profile")
+    one_each = name == "enterprise_profile"
+    return lake.snapshot(layer, name).replace(rows, SILVER_KEYS.get(name), one_each, is_sorted)
 
 
 def _store(lake: Lake, layer: str, tables: Mapping[str, DataFrame], now: datetime) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from firmlake.concurrency import for_each
 from firmlake.errors import MissingInput
 from firmlake.operators import profiles
 from firmlake.operators.cleaning import with_lineage
-from firmlake.operators.merges import KeySet, attach_small, union_all
+from firmlake.operators.merges import KeySet, union_all
 from firmlake.operators.ranking import with_running
 from firmlake.operators.registry import COMPANY, ENTITY, ESTABLISHMENT, Registry
 from firmlake.plans import layers
@@ -80,7 +80,7 @@ def _replace_keys(lake: Lake, name: str, incoming: DataFrame, now: datetime) ->
         return 0, 0
     table, key = lake.snapshot("bronze", REGISTRY_FILES[name].table), UPDATED_FILES[name]
     stored = table.read()
-    remaining = attach_small(stored, incoming.select(key), [key], "left_anti").select(stored.columns)
+    remaining = KeySet(incoming, key).exclude(stored)
     kept, last_line = remaining.agg(F.count("*"), F.zeroifnull(F.max("line_no"))).first()
     removed = stored.count() - kept
     # Line numbers can have wide gaps. Those of each update are closed, so that they never run out.
@@ -94,9 +94,11 @@ def _replace_keys(lake: Lake, name: str, incoming: DataFrame, now: datetime) ->
 def _revise(
     lake: Lake, layer: str, name: str, kept: Callable[[DataFrame], DataFrame], fresh: DataFrame, now: datetime
 ) -> DataFrame:
-    """Replace a table by the ``kept`` part of its rows, which keep their stamps, and the ``fresh`` rows."""
+    """Replace a table by the ``kept`` part of its rows, which keep their stamps and order, and the ``fresh`` rows."""
+    if name in layers.SILVER_KEYS:
+        fresh = fresh.sortWithinPartitions(layers.SILVER_KEYS[name])
     rows = kept(lake.snapshot(layer, name).read()).unionByName(with_lineage(fresh, layer, now))
-    return layers.replace_table(lake, layer, name, rows)
+    return layers.replace_table(lake, layer, name, rows, is_sorted=True)
 
 
 def _update_silver(lake: Lake, delivered: KeySet, now: datetime) -> None:

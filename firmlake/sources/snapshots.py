@@ -45,15 +45,19 @@ class Snapshot:
         schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, f"{folder}/{_SCHEMA_FILE}")))
         return self.spark.read.load(folder, self.file_format, schema, **_OPTIONS[self.file_format])
 
-    def replace(self, rows: DataFrame, looked_up_by: str | None = None, one_each: bool = False) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, looked_up_by: str | None = None, one_each: bool = False, is_sorted: bool = False
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
-        Files can be laid out to be ``looked_up_by`` a column, of whose values there may be only ``one_each``.
+        Files can be laid out to be ``looked_up_by`` a column, of whose values there may be only ``one_each``. Rows that
+        already come in runs sorted by it, such as those of an earlier version, say so by ``is_sorted``.
         """
         numbers = [int(name.partition("-")[0]) for name in filesystem.list_names(self.spark, self._versions)]
         version, options = f"{self._versions}/{max(numbers, default=0) + 1:08d}", _OPTIONS[self.file_format]
         if looked_up_by:
-            rows, options = rows.sortWithinPartitions(looked_up_by), lookup_options(self.spark, looked_up_by, one_each)
+            rows = rows if is_sorted else rows.sortWithinPartitions(looked_up_by)
+            options = lookup_options(self.spark, looked_up_by, one_each)
         rows.write.save(f"{version}-incoming", self.file_format, **options)
         filesystem.write_text(self.spark, f"{version}-incoming/{_SCHEMA_FILE}", rows.schema.json())
         if filesystem.exists(self.spark, self.path):
