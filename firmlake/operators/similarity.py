@@ -31,6 +31,9 @@ TILE_SIZE = 1000
 # Each name becomes a row per piece or key, so Spark cannot tell the work of a task from the bytes that it is given.
 NAMES_PER_TASK = 25_000
 
+# This many sampled names tell the size of a tile to within about a tenth.
+_SAMPLED_PER_TILE = 100
+
 
 def _named_companies(companies: DataFrame) -> DataFrame:
     """Each company's ``pieces``, and a ``name_id`` that equal pieces in one postcode share."""
@@ -94,6 +97,30 @@ def _tiled_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> D
     return left.repartition(tasks, key, "tile").join(right, [key, "tile"])
 
 
+def _meetings(names: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
+    """The ``name``, ``size`` and ``bits`` of sides ``_a`` and ``_b``, for every key that two names have in common.
+
+    Ordinary keys meet in one shuffle that both sides read. Crowded ones are found in a sample and paired in tiles;
+    both ways are exact, so it does no harm if a key near the limit is misjudged.
+    """
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("key", F.explode(_meeting_keys(threshold)))
+        return keyed.select(F.xxhash64("zipcode", "key").alias("key"), F.col("name_id").alias("name"), "size", "bits")
+
+    def sides(rows: DataFrame) -> list[DataFrame]:
+        return [rows.withColumnsRenamed({own: f"{own}_{side}" for own in ("name", "size", "bits")}) for side in "ab"]
+
+    rate = min(1.0, _SAMPLED_PER_TILE / tile_size)
+    sizes = with_keys(names.sample(rate, seed=0)).groupBy("key").count()
+    tiles = sizes.select("key", F.ceil(F.col("count") / (rate * tile_size)).alias("tiles")).where("tiles > 1")
+    tiles, keyed = materialize(tiles, "crowded-keys"), with_keys(names)
+    ordinary = attach_small(keyed, tiles, ["key"], "left_anti").repartition(task_count(names, NAMES_PER_TASK), "key")
+    side_a, side_b = sides(ordinary)
+    crowded = _tiled_join(*sides(attach_small(keyed, tiles, ["key"], "inner")), "key", "name_b")
+    return side_a.join(side_b.hint("merge"), "key").unionByName(crowded.drop("tile"))
+
+
 def _similar_names(named: DataFrame, at_least: float, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs (``name_a``, ``name_b``) of different names whose ``similarity`` is ``at_least`` that."""
     threshold = Fraction(at_least).limit_denominator(1000)
@@ -103,15 +130,9 @@ def _similar_names(named: DataFrame, at_least: float, tile_size: int = TILE_SIZE
         return common * threshold.denominator >= (both - common) * threshold.numerator
 
     names = _distinct_names(named)
-    keyed = names.withColumn("key", F.explode(_meeting_keys(threshold)))
-    keyed = keyed.select(F.xxhash64("zipcode", "key").alias("key"), "name_id", "size", "bits")
-    meetings = keyed.groupBy("key").count().where("count > 1")
-    tiles = meetings.select("key", F.ceil(F.col("count") / tile_size).alias("tiles"))
-    keyed = materialize(attach(keyed, tiles, ["key"], "inner"), "meetings")
-    side_a, side_b = (keyed.toDF("key", f"name_{side}", f"size_{side}", f"bits_{side}", "tiles") for side in "ab")
     # Sizes and fingerprints rule out nearly all chance meetings before a row is built for them.
     most_common = F.least("size_a", "size_b", (both - F.bit_count(F.expr("bits_a ^ bits_b"))) / 2)
-    met = _tiled_join(side_a, side_b, "key", "name_b").where(suffices(most_common)).where("name_a < name_b")
+    met = _meetings(names, threshold, tile_size).where(suffices(most_common)).where("name_a < name_b")
     candidates = met.select("name_a", "size_a", "name_b", "size_b").distinct()
     for side in "ab":
         shared = names.select("name_id", "shared").toDF(f"name_{side}", f"shared_{side}")
