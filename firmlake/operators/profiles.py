@@ -17,7 +17,7 @@ from firmlake.operators.attributes import (
     registered_address,
 )
 from firmlake.operators.codes import CODED_COLUMNS, decode_codes, label_nace
-from firmlake.operators.merges import attach
+from firmlake.operators.merges import Sieve, attach
 from firmlake.operators.registry import COMPANY, ENTITY, ESTABLISHMENT, Registry, by_company, by_establishment
 
 LEGAL_COLUMNS = (
@@ -38,6 +38,8 @@ _CHILDREN = {
 # The profile columns that describe an owner, and what they are called beside its establishments and branches.
 PARENT_COLUMNS = {"legal_name": "parent_name", "form_label": "parent_form_label"}
 
+_ESTABLISHMENT_NAME = {"establishment_name": LEGAL_NAME}
+
 
 def enterprise_profile(registry: Registry, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
     """One row per company: names, legal attributes, registered office, main activity and contacts.
@@ -65,7 +67,7 @@ def with_parent(children: DataFrame, profile: DataFrame) -> DataFrame:
 
 def establishment_names(registry: Registry) -> DataFrame:
     """The legal name of every entity, as the name that an establishment goes by."""
-    return preferred_name(registry.denominations, {"establishment_name": LEGAL_NAME})
+    return preferred_name(registry.denominations, _ESTABLISHMENT_NAME)
 
 
 def establishments_with(registry: Registry, attributes: DataFrame) -> DataFrame:
@@ -77,7 +79,9 @@ def establishment_profile(
     registry: Registry, profile: DataFrame, address_types: Sequence[str] = (REGISTERED_OFFICE,)
 ) -> DataFrame:
     """Every establishment row with its own name and address, and its owner's name and legal form."""
-    own = establishment_names(registry).join(registered_address(registry.addresses, address_types), ENTITY, "full")
+    sites = Sieve(registry.establishments, ESTABLISHMENT)
+    names = preferred_name(sites.narrow(registry.denominations, ENTITY), _ESTABLISHMENT_NAME)
+    own = names.join(registered_address(sites.narrow(registry.addresses, ENTITY), address_types), ENTITY, "full")
     return with_parent(establishments_with(registry, own), profile).select(
         "line_no", ESTABLISHMENT, COMPANY, "parent_name", "parent_form_label", "start_date",
         "establishment_name", "zipcode", "municipality", "street", "house_number", "country",

@@ -17,6 +17,7 @@ from firmlake.concurrency import for_each
 from firmlake.errors import LayerFailed, MissingInput
 from firmlake.operators import profiles, statistics
 from firmlake.operators.cleaning import with_lineage
+from firmlake.operators.merges import Sieve
 from firmlake.operators.registry import COMPANY, ENTITY, REGISTRY_TABLES, Registry
 from firmlake.operators.reports import count_as, stack, table_census
 from firmlake.sources.lake import Lake
@@ -126,8 +127,9 @@ def build_silver(lake: Lake, registry: Registry, now: datetime, tables: Collecti
 
 def company_aggregates(profile: DataFrame, establishments: DataFrame, activities: DataFrame) -> dict[str, DataFrame]:
     """The gold tables in which each row rests on the silver rows of one company."""
+    own_activities = Sieve(profile, COMPANY).narrow(activities, ENTITY)
     return {
-        "company_directory": statistics.with_child_counts(profile, establishments, activities),
+        "company_directory": statistics.with_child_counts(profile, establishments, own_activities),
         "establishment_stats": statistics.establishment_stats(establishments),
     }
 

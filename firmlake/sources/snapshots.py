@@ -16,13 +16,18 @@ from pyspark.sql.types import StructType
 
 from firmlake.errors import MissingInput
 from firmlake.sources import filesystem
-from firmlake.sources.keyed_files import lookup_options
+from firmlake.sources.keyed_files import PARQUET_CODEC, lookup_options
 
 # JSON carries no types. Spark passes over files whose name starts with an underscore.
 _SCHEMA_FILE = "_schema.json"
 _OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    "parquet": {"compression": PARQUET_CODEC},
+    "json": {
+        "compression": "gzip",
+        "ignoreNullFields": "false",
+        "timeZone": "UTC",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    },
 }
 
 
