@@ -101,7 +101,7 @@ def _store_segment(lake: Lake, segment: str, entries: DataFrame) -> None:
     searchable = entries.select(COMPANY, "primary_name", *_FILTERED_FIELDS)
     ranges = searchable.repartitionByRange(task_count(entries, COMPANIES_PER_TASK), COMPANY)
     postings = store("postings", ranges.select(F.explode(company_terms()).alias("term"), COMPANY), "term")
-    store("terms", postings.groupBy("term").agg(F.count("*").alias("companies")).repartitionByRange("term"), "term")
+    store("terms", postings.groupBy("term").agg(F.count("*").alias("companies")), "term")
     lake.snapshot("search", "source").replace(lake.spark.createDataFrame(pa.table(source)))
 
 
