@@ -26,7 +26,9 @@ def attach(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
     Adaptive execution spreads a skewed join over many tasks only when both sides come straight from
     a shuffle. A dimension that was just aggregated by its key would skip that shuffle, and all rows
-    of a hot key would meet in one task. Joining on the key's hash as well brings the shuffle back.
+    of a hot key would meet in one task. Joining on a flag derived from the key as well brings the shuffle back.
+    The flag is next to always false, so it compresses to nothing, and it comes last, so a merge join leaves the rows
+    sorted by ``keys``.
     """
 
     def hashed(key: str) -> Column:
@@ -35,8 +37,8 @@ def attach(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
         is_mixed = own != other and any(isinstance(kind, NumericType) for kind in (own, other))
         return F.col(key).try_cast("double") if is_mixed else F.col(key)
 
-    key_hash = {"_key_hash": F.xxhash64(*map(hashed, keys))}
-    return facts.withColumns(key_hash).join(dimension.withColumns(key_hash), [*key_hash, *keys], how).drop(*key_hash)
+    flag = {"_key_flag": F.xxhash64(*map(hashed, keys)) == 0}
+    return facts.withColumns(flag).join(dimension.withColumns(flag), [*keys, *flag], how).drop(*flag)
 
 
 def is_small(table: DataFrame) -> bool:
