@@ -115,7 +115,9 @@ def build_silver(lake: Lake, registry: Registry, now: datetime, tables: Collecti
         "all_activities": profiles.all_activities,
         "branch_profile": profiles.branch_profile,
     }
-    profile = stored["enterprise_profile"]
+    # A merge join sorts the rows by their key while they are narrow, in tasks that Spark sizes. After a broadcast,
+    # all rows of a file split would be sorted for storing, with their names and labels.
+    profile = stored["enterprise_profile"].hint("merge")
     built = {table: build(registry, profile) for table, build in dependants.items() if table in tables}
     stored |= _store(lake, "silver", built, now)
 
