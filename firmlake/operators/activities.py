@@ -30,7 +30,8 @@ def distinct_activities(activities: DataFrame, labels: DataFrame) -> DataFrame:
     The newest numeric edition is kept, unless the first row's edition is not a number: such a row
     cannot be compared and stays. ``line_no`` is where the activity first appeared.
     """
-    rows = drop_blank_keys(activities, ENTITY).fillna("")
+    # Filling the number too would make Spark forget that rows are partitioned by it, and shuffle them again.
+    rows = drop_blank_keys(activities, ENTITY).fillna("", list(ACTIVITY_FIELDS))
     variant = F.struct("activity_group", "nace_version")
     groups = rows.groupBy(ENTITY, "nace_code", "classification").agg(
         F.min("line_no").alias("line_no"),
