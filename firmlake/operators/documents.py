@@ -42,9 +42,9 @@ def _element(*fields: str) -> Column:
 
 
 def child_list(registry: Registry, name: str) -> DataFrame:
-    """The rows of one child table as one list per company, in file order."""
-    rows = by_company(registry.of_companies.table(name))
-    return gather(rows, [COMPANY], ["line_no"], registry.hot_numbers, **{name: _element(*CHILD_LISTS[name])})
+    """The rows of one child table as one list per company, in file order. A few other numbers may get one too."""
+    rows = by_company(_rows_to_nest(registry, lambda source: source.table(name)))
+    return gather(rows, [COMPANY], ["line_no"], registry.hot_entities, **{name: _element(*CHILD_LISTS[name])})
 
 
 def assemble(roots: DataFrame, *lists: DataFrame) -> DataFrame:
