@@ -1,5 +1,6 @@
 """Joins and keyed merges of two tables."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from firmlake.operators.ranking import estimated_sizes, hot_group_rows
 from firmlake.scratch import materialize
 
 # Spark's estimate starts from compressed file sizes, so this leaves room for a table to unpack.
@@ -15,6 +17,9 @@ LARGEST_BROADCAST_BYTES = 8 * 1024 * 1024
 # A power of two. With five million keys, a sieve of this many 64-bit words lets about one in fifteen others pass.
 SIEVE_WORDS = 1 << 19
 
+# Sorting this many rows of a few short texts takes about 100 MB.
+SORTED_ROWS_PER_TASK = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -41,6 +46,34 @@ def attach(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.withColumns(flag).join(dimension.withColumns(flag), [*keys, *flag], how).drop(*flag)
 
 
+def attach_evenly(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """:func:`attach` by a text key, in tasks that each sort about :data:`SORTED_ROWS_PER_TASK` facts at most.
+
+    Spark sizes tasks by their compressed bytes and makes no more than the session has shuffle partitions, so one task
+    would sort millions of rows that repeat a few codes. Here their number follows the facts. Spark does not split
+    such tasks, so the facts of a hot key are dealt into shares that each meet a copy of its row.
+    """
+    spark, size = facts.sparkSession, F.col("size")
+    shares = F.ceil(size / hot_group_rows(spark))
+    hot = F.collect_list(F.when(shares > 1, F.struct(F.col("group").alias("_group"), shares.alias("_shares"))))
+    gauged = estimated_sizes(facts, [key]).agg(F.zeroifnull(F.sum(size)).alias("rows"), hot.alias("hot")).toArrow()
+    tasks = math.ceil(gauged["rows"][0].as_py() / SORTED_ROWS_PER_TASK)
+    if tasks <= 1:
+        return attach(facts, dimension, [key])
+
+    keys = [key]
+    if len(gauged["hot"][0]):
+        hot_keys, is_listed = spark.createDataFrame(gauged).select(F.inline("hot")), F.xxhash64(key) == F.col("_group")
+        facts, dimension = (side.join(F.broadcast(hot_keys), is_listed, "left") for side in (facts, dimension))
+        count = F.coalesce("_shares", F.lit(1))
+        facts = facts.withColumn("_share", F.pmod(F.xxhash64(*facts.columns), count))
+        dimension = dimension.withColumn("_share", F.explode(F.sequence(F.lit(0), count - 1)))
+        keys.append("_share")
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    facts, dimension = (side.drop("_group", "_shares").repartition(tasks, *keys) for side in (facts, dimension))
+    return facts.join(dimension.hint("merge"), keys, "left").drop("_share")
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size allows a broadcast."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= LARGEST_BROADCAST_BYTES

@@ -17,7 +17,7 @@ from firmlake.operators.attributes import (
     registered_address,
 )
 from firmlake.operators.codes import CODED_COLUMNS, decode_codes, label_nace
-from firmlake.operators.merges import Sieve, attach
+from firmlake.operators.merges import Sieve, attach, attach_evenly
 from firmlake.operators.registry import COMPANY, ENTITY, ESTABLISHMENT, Registry, by_company, by_establishment
 
 LEGAL_COLUMNS = (
@@ -98,7 +98,7 @@ def all_activities(registry: Registry, profile: DataFrame) -> DataFrame:
     """Every activity row with its sector label and, if a company filed it, that company's name."""
     names = profile.select(F.col(COMPANY).alias(ENTITY), F.col("legal_name").alias("company_name"))
     # Labels are long, so they are added after the shuffle that brings in the names.
-    return label_nace(attach(registry.activities, names, [ENTITY]), registry.labels).select(
+    return label_nace(attach_evenly(registry.activities, names, ENTITY), registry.labels).select(
         "line_no", ENTITY, "company_name", "activity_group", "nace_version", "nace_code", "nace_label", "classification"
     )
 
