@@ -8,10 +8,14 @@ event table keeps the interrupts and the events of unfinished companies, and is
 their outcomes in the same table, so a fold never undoes them.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firmlake.concurrency import task_count
 from firmlake.operators.lookups import KeyLookup
 from firmlake.operators.merges import attach, union_all
 from firmlake.operators.registry import COMPANY
@@ -28,10 +32,13 @@ from firmlake.operators.state import (
 )
 from firmlake.plans.acquisition import COHORT_DETAILS, without_details
 from firmlake.scratch import cached
+from firmlake.sources.datasets import empty_input
 from firmlake.sources.lake import Lake
 from firmlake.streaming.progress import StateChange, update_progress
 from firmlake.streaming.runner import start
 
+ROWS_PER_TASK = 500_000
+
 
 def stream_acquisition_state(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the state table current."""
@@ -45,7 +52,7 @@ def stream_progress(lake: Lake, events: DataFrame, every: str | None = None) ->
     """
 
     def step(batch: DataFrame) -> None:
-        update_progress(lake, _apply(lake, batch))
+        _apply(lake, batch, lambda change: update_progress(lake, change))
 
     return start(_with_memory(events), lake.checkpoint("fetch_state"), step, every)
 
@@ -57,25 +64,47 @@ def _with_memory(events: DataFrame) -> DataFrame:
     return remembered.unionByName(marks.select(remembered.columns))
 
 
-def _apply(lake: Lake, batch: DataFrame) -> StateChange | None:
-    """Upsert the state of the companies that a batch can have changed. Repeating a batch changes nothing."""
+def _apply(lake: Lake, batch: DataFrame, then: Callable[[StateChange | None], None] = lambda change: None) -> None:
+    """Upsert the state of the companies that a batch can have changed. Repeating a batch changes nothing.
+
+    ``then`` gets the change while the batch is still cached, since the old rows are picked by its companies.
+    """
     if lake.events.is_due_for_rewrite():
         lake.events.replace(decisive_events(lake.events.read()))
     everyone, base = lake.spark.range(1).select(F.lit(EVERY_COMPANY).alias(COMPANY)), lake.state.last_write()
-    with cached(batch), cached(_concerned(lake, batch).union(everyone).distinct()) as concerned:
-        wanted = KeyLookup(concerned, COMPANY)
-        events = batch.unionByName(lake.events.read_of(wanted)) if lake.events.exists() else batch
-        old = lake.state.read_of(wanted) if base else None
+    with ExitStack() as caches:
+        # A union belongs to the session of its first part. The lake's merges small shuffle partitions, while that of
+        # a stateful stream has no adaptive execution and would run a task for each of them in every step.
+        batch = empty_input(lake.spark, "state_events").select(batch.columns).union(batch)
+        batch = caches.enter_context(_compacted(batch))
+        concerned = _concerned(lake, batch).union(everyone).distinct()
+        concerned = concerned.repartition(task_count(batch, ROWS_PER_TASK), COMPANY)
+        wanted = KeyLookup(caches.enter_context(cached(concerned)), COMPANY)
+        earlier = lake.events.read_of(wanted) if lake.events.exists() else None
+        old = caches.enter_context(_compacted(lake.state.read_of(wanted))) if base else None
         # A failure can have the very text of an interrupt, and its company is then taken for unfinished too.
         watched = [everyone, running_companies(batch), batch.where(F.col("error_text") == INTERRUPTED).select(COMPANY)]
         if base:
             watched.append(old.where(_is_unfinished()).select(COMPANY))
         lake.events.append(attach(batch, union_all(watched), [COMPANY], "left_semi"))
-        if not base:
+        # Spark drops what it has cached of a table that is written to, so the earlier events are cached only now.
+        events = batch if earlier is None else batch.unionByName(caches.enter_context(_compacted(earlier)))
+        if base:
+            new = acquisition_state(events).join(old.select(COMPANY, *COHORT_DETAILS), COMPANY, "left")
+            then(StateChange(base, old, lake.state.upsert(new)))
+        else:
             lake.state.replace(without_details(acquisition_state(events)))
-            return None
-        new = acquisition_state(events).join(old.select(COMPANY, *COHORT_DETAILS), COMPANY, "left")
-        return StateChange(base, old, lake.state.upsert(new))
+            then(None)
+
+
+@contextmanager
+def _compacted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for a block, which reads them in as many tasks as their number calls for.
+
+    They come in one part per state store or bucket, and each part would write to every partition of every shuffle.
+    """
+    with cached(rows):
+        yield rows.coalesce(task_count(rows, ROWS_PER_TASK))
 
 
 def _concerned(lake: Lake, batch: DataFrame) -> DataFrame:

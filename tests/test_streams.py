@@ -20,6 +20,7 @@ from firmlake.plans.acquisition import acquire_filings, restore_state
 from firmlake.sources.folders import read_files
 from firmlake.sources.keyed_files import ROW_GROUP_SETTING
 from firmlake.sources.lake import FilingStore, Lake
+from firmlake.sources.tables import BUCKETS_SETTING
 from firmlake.streaming.financials import apply_filings, stream_financials
 from firmlake.streaming.progress import BOOKKEEPING, progress_snapshot
 from firmlake.streaming.responses import stream_fetch_health, stream_new_deposits
@@ -144,6 +145,22 @@ def test_a_redelivered_event_does_not_undo_a_batch_job(spark, lake, deliver):
     assert tuples(lake.progress.read(), "pending", "done", "filings_counted") == [(0, 1, 1)]
 
 
+@pytest.mark.parametrize("job", [stream_acquisition_state, stream_progress])
+def test_few_steps_of_a_small_batch_run_a_task_per_shuffle_partition(spark, lake, deliver, job):
+    partitions, tracker = 8 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    starts = [(n, minute(0), str(n), "start", None, None) for n in range(400)]
+    successes = [(1000 + n, minute(1), str(n), "success", 2, None) for n in range(200)]
+    outcomes = [*successes, (2000, minute(2), None, "interrupt", None, None)]
+    with configured(spark, {"spark.sql.shuffle.partitions": str(partitions), BUCKETS_SETTING: "2"}):
+        deliver(starts, job)
+        stream = deliver(outcomes, job)
+    assert tuples(lake.state.read(), *STATE_COLUMNS) == replay(starts + outcomes)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(stream.runId)))
+    stages = map(tracker.getStageInfo, {number for info in jobs for number in info.stageIds})
+    # The state stores are updated, and what they gave is counted.
+    assert 1 <= sum(stage.numCompletedTasks >= partitions for stage in stages if stage) <= 2
+
+
 def test_a_batch_reads_only_the_rows_of_its_companies_and_leaves_no_scratch(spark, lake, deliver):
     def run(at, numbers, kind):
         files = [filing(f"{n}/{at}/a.csv", {"70": 1}) for n in numbers]
